@@ -1,0 +1,197 @@
+"""Improving a given set of centers."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballspark.arguments import require_integer
+from ballspark.checkpoints import checkpoint
+from ballspark.functions.vectors import squared_distance_between
+from ballspark.kernels import distances
+from ballspark.kernels.arrays import blocks, to_axes, to_vectors
+from ballspark.limits import Limits
+from ballspark.operators.centers import CenterSet, with_nearest
+from ballspark.operators.evaluation import farthest_first_order, with_outlier_flag
+from ballspark.operators.partitioning import (
+    GROUP,
+    group_over_tasks,
+    lookup_join,
+    small_table,
+    split_large_groups,
+    union_all,
+)
+from ballspark.operators.points import dimension_of, with_dimension
+from ballspark.operators.tiles import sum_arrays
+
+# Members of a large cluster that are tried as its center in one pass.
+TRIALS_PER_PASS = 16
+
+
+def mean_coords(dimension: int) -> Column:
+    """The mean position, as an aggregate named ``coords``."""
+    return F.expr(f"array({', '.join(f'avg(coords[{axis}])' for axis in range(dimension))})").alias("coords")
+
+
+def _members(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
+    assigned = with_nearest(points.select("point_id", "coords"), centers)
+    return with_outlier_flag(assigned, z).where(~F.col("is_outlier")).drop("is_outlier")
+
+
+def trimmed_kmeans(points: DataFrame, centers: DataFrame, z: int, iterations: int) -> DataFrame:
+    """Move every center to the mean of its points, again and again, leaving out the z farthest points.
+
+    Gives ``center_rank``, ``coords`` and the ``n_members`` averaged in the last iteration. A center
+    without members stays where it is. Each iteration is one scan, and they end early at a fixed point.
+    """
+    require_integer("z", z, 0)
+    require_integer("iterations", iterations, 1)
+    dimension = dimension_of(centers)
+    centers = centers.select("center_rank", "coords")
+    bound = Limits.of(centers, dimension).broadcast_rows // (z + 1)
+    rows = centers.take(bound + 1)
+    if not 0 < len(rows) <= bound:
+        for _ in range(iterations):
+            centers = checkpoint(_move_center_table(points, centers, z, dimension))
+        return centers
+    current = CenterSet.of(rows)
+    for _ in range(iterations):
+        counts, sums = _trimmed_sums(points, current, z)
+        means = np.where(counts > 0, sums / np.maximum(counts, 1), current.axes)
+        if np.array_equal(means, current.axes):
+            break
+        current = CenterSet(current.ids, means)
+    moved = zip(current.ids.tolist(), current.axes.T.tolist(), counts.astype(np.int64).tolist(), strict=True)
+    schema = "center_rank int, coords array<double>, n_members long"
+    return with_dimension(small_table(points.sparkSession, moved, schema), dimension)
+
+
+def _move_center_table(points: DataFrame, centers: DataFrame, z: int, dimension: int) -> DataFrame:
+    """One iteration for more centers than can be collected."""
+    means = _members(points, centers, z).groupBy("center_rank").agg(mean_coords(dimension), F.count("*").alias("n_members"))
+    moved = centers.select("center_rank", F.col("coords").alias("old")).join(means, "center_rank", "left")
+    return with_dimension(moved.select("center_rank", F.coalesce("coords", "old").alias("coords"), "n_members"), dimension).fillna(0)
+
+
+def _trimmed_sums(points: DataFrame, centers: CenterSet, z: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each cluster's size and coordinate sums without the z farthest points, from a single scan.
+
+    Points are pooled as soon as they cannot be among those z: first in each block, then in each
+    cluster. Nothing is subtracted, so a wild outlier cannot spoil the precision of a mean.
+    """
+    find, clusters = centers.finder(), len(centers.ids)
+
+    def pool(owner: np.ndarray, sums: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        pooled = np.delete(np.arange(len(owner)), apart)
+        return np.array([np.bincount(owner[pooled], values[pooled], clusters) for values in sums], dtype=np.float64)
+
+    def per_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            axes, ids = to_axes(block["coords"]), block["point_id"].to_numpy()
+            owner, squares = find(axes)
+            gaps, sums = np.sqrt(squares), np.vstack([np.ones(len(ids)), axes])
+            apart = distances.largest(gaps, ids, z)
+            yield pa.record_batch(
+                {
+                    "owner": np.concatenate([owner[apart], np.arange(clusters)]),
+                    "distance": np.concatenate([gaps[apart], np.full(clusters, -1.0)]),
+                    "point_id": np.concatenate([ids[apart], np.zeros(clusters, np.int64)]),
+                    "sums": to_vectors(np.hstack([sums[:, apart], pool(owner, sums, apart)])),
+                }
+            )
+
+    width = 1 + len(centers.axes)
+    place = F.least(F.row_number().over(Window.partitionBy("owner").orderBy(*farthest_first_order())), F.lit(z + 1))
+    found = (
+        points.select("point_id", "coords")
+        .mapInArrow(per_block, "owner long, distance double, point_id long, sums array<double>")
+        .withColumn("place", place)
+        .groupBy("owner", "place")
+        .agg(
+            F.max(F.when(F.col("place") <= z, F.col("distance")).otherwise(-1.0)).alias("distance"),
+            F.min("point_id").alias("point_id"),
+            sum_arrays("sums", width),
+        )
+        .toArrow()
+    )
+    totals = np.zeros((width, clusters))
+    if found.num_rows:
+        gaps = found["distance"].to_numpy()
+        farthest = distances.largest(gaps, found["point_id"].to_numpy(), z)
+        totals = pool(found["owner"].to_numpy(), to_axes(found["sums"]), farthest[gaps[farthest] >= 0])
+    return totals[0], totals[1:]
+
+
+def recenter_clusters(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
+    """For every cluster, without the z farthest points overall, the member that is its best center.
+
+    Gives ``old_radius``, ``new_center_id`` and ``new_radius``, exactly and without comparing all
+    pairs. A few far-out members serve as witnesses: the distance to the farthest witness is a lower
+    bound on a member's radius. The member with the lowest bound is measured in full. If it meets its
+    bound nobody can beat it, and otherwise its farthest member becomes one more witness.
+    """
+    dimension = dimension_of(points)
+    limits = Limits.of(points, dimension)
+    small, large = split_large_groups(_members(points, centers, z), ["center_rank"], limits.task_rows, limits.broadcast_rows)
+    schema = "center_rank int, old_radius double, new_center_id long, new_radius double"
+    in_tasks = group_over_tasks(small, ["center_rank"], F.col("center_rank")).applyInArrow(_recenter_in_task, schema)
+    return union_all([in_tasks, *(_recenter_spread(checkpoint(rows.drop(GROUP)), dimension) for _, rows in large)])
+
+
+def _recenter_in_task(cluster: pa.Table) -> pa.Table:
+    cluster = cluster.sort_by("point_id")
+    axes, bounds = to_axes(cluster["coords"]), np.zeros(cluster.num_rows)
+    while True:
+        best = bounds.argmin()
+        squares = distances.squared(axes, axes[:, best])
+        if squares.max() <= bounds[best]:
+            break
+        np.maximum(bounds, distances.squared(axes, axes[:, squares.argmax()]), out=bounds)
+    return pa.table(
+        {
+            "center_rank": cluster["center_rank"].take([best]),
+            "old_radius": [cluster["distance"].to_numpy().max()],
+            "new_center_id": cluster["point_id"].take([best]),
+            "new_radius": [np.sqrt(bounds[best])],
+        }
+    )
+
+
+def _recenter_spread(members: DataFrame, dimension: int) -> DataFrame:
+    """The witness search for clusters too large for a task, with several trials per pass."""
+    cluster = ["center_rank"]
+    state = members.groupBy(*cluster).agg(F.array(F.max_by("coords", "distance")).alias("witnesses"))
+    finished, witnesses = [], 1
+    while True:
+        bound = F.array_max(F.transform("witnesses", lambda far: squared_distance_between(F.col("coords"), far, dimension)))
+        trials = (
+            lookup_join(members, state, cluster, width=dimension * witnesses)
+            .groupBy(*cluster, F.pmod(F.xxhash64("point_id"), TRIALS_PER_PASS))
+            .agg(F.min(F.struct(bound.alias("bound"), "point_id", "coords")).alias("trial"))
+            .groupBy(*cluster)
+            .agg(F.collect_list("trial").alias("trials"))
+        )
+        square = squared_distance_between(F.col("coords"), F.col("trial.coords"), dimension)
+        measured = checkpoint(
+            lookup_join(members, trials, cluster, width=dimension * TRIALS_PER_PASS)
+            .withColumn("trial", F.explode("trials"))
+            .groupBy(*cluster, "trial.bound", "trial.point_id")
+            .agg(F.max(F.struct(square.alias("square"), "coords")).alias("far"), F.max("distance").alias("old_radius"))
+            .groupBy(*cluster, "old_radius")
+            .agg(F.min(F.struct("bound", "point_id", "far.square")).alias("best"), F.collect_set("far.coords").alias("new"))
+            .join(state, cluster)
+        )
+        proven = F.col("best.square") <= F.col("best.bound")
+        finished.append(
+            measured.where(proven).select(
+                *cluster, "old_radius", F.col("best.point_id").alias("new_center_id"), F.sqrt("best.square").alias("new_radius")
+            )
+        )
+        state = measured.where(~proven).select(*cluster, F.array_union("witnesses", "new").alias("witnesses"))
+        witnesses = state.agg(F.max(F.size("witnesses"))).first()[0]
+        if witnesses is None:
+            return union_all(finished)
