@@ -31,6 +31,12 @@ def dimension_of(points: DataFrame) -> int:
     return first[0] if first else 1
 
 
+def first_dimension(table: DataFrame) -> int:
+    """The dimension of the earliest row of an unchecked table that holds a point; 1 if none does."""
+    first = first_location(table.where(vectors.is_finite_vector(F.col("coords"))))
+    return len(first) if first else 1
+
+
 def valid_points(table: DataFrame, dimension: int, strict: bool = False) -> DataFrame:
     """The rows whose ``coords`` are ``dimension`` finite numbers. If ``strict``, others fail the job."""
     require_integer("dimension", dimension, 1)

@@ -150,26 +150,26 @@ def ball_sums(
         rows = np.arange(block.num_rows)
         inside, at_most = np.zeros((2, len(totals), len(rows)))
         # Each query hands its sums from the directory to one of its visits, or to any tile if it has none.
-        carrier = occupied[rows % len(occupied)]
+        carrier, cut = occupied[rows % len(occupied)], np.zeros(len(rows), dtype=bool)
         for row, tile in boxes.cut_leaves(axes, reach, totals, inside):
-            carrier[row] = tile
+            carrier[row], cut[row] = tile, True
             for bound, amount in zip(at_most, totals.take(tile, 1), strict=True):
                 np.add.at(bound, row, amount)
         if floors is not None:
             rows = rows[(inside + at_most >= floors[:, None]).any(axis=0)]
-        yield {"row": rows, "tile": carrier[rows], "inside": to_vectors(inside[:, rows])}
+        yield {"row": rows, "tile": carrier[rows], "inside": to_vectors(inside[:, rows]), "cut": cut[rows]}
         for row, tile in boxes.walk(axes[:, rows], lambda query, node, near, far: (near <= reach) & (far > reach)):
             further = (tile != carrier[rows[row]]) & has_amounts[tile]
             nothing = pa.nulls(further.sum(), pa.list_(pa.float64()))
-            yield {"row": rows[row[further]], "tile": tile[further], "inside": nothing}
+            yield {"row": rows[row[further]], "tile": tile[further], "inside": nothing, "cut": further[further]}
 
     def add_up(visitors: pa.Table, members: pa.Table) -> pa.Table:
         tree = PointTree(to_axes(members["coords"]))
-        sums = tree.ball_sums(to_axes(visitors["coords"]), reach, amounts(members), enough)
+        sums = tree.ball_sums(to_axes(visitors["coords"]), reach, amounts(members), enough) * visitors["cut"].to_numpy()
         return visitors.select(["point_id", "coords", "inside"]).append_column("sums", to_vectors(sums))
 
     schema = "point_id long, coords array<double>, inside array<double>, sums array<double>"
-    partial = tiling.meet(route(queries, visit, "inside array<double>"), add_up, schema)
+    partial = tiling.meet(route(queries, visit, "inside array<double>, cut boolean"), add_up, schema)
     coords = ", ".join(f"max(coords[{axis}])" for axis in range(len(tiling.sample)))
     sums = ", ".join(f"sum(sums[{i}]) + max(inside[{i}])" for i in range(len(totals)))
     return partial.groupBy("point_id").agg(F.expr(f"array({coords}) AS coords"), F.expr(f"array({sums}) AS sums"))

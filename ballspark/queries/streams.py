@@ -11,7 +11,7 @@ from ballspark.queries.sql_parts import ASSIGNED, CURRENT_CENTERS, POINTS, PURCH
 from ballspark.sources.tables import stream_table
 from ballspark.streaming import clustering, monitoring, retail
 
-TEXT_POPULARITY_SQL = f"""WITH {TRANSACTION_LINES}
+STREAM_PRODUCT_POPULARITY_SQL = f"""WITH {TRANSACTION_LINES}
 SELECT product_id, count(DISTINCT customer_id) AS popularity FROM parsed
 WHERE reason IS NULL AND quantity > 0 AND customer_id IS NOT NULL GROUP BY product_id"""
 
@@ -22,13 +22,16 @@ def stream_product_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return retail.stream_product_popularity(lines, scratch_folder(spark, "stream-popularity")).result()
 
 
+STREAM_DISTINCT_PAIRS_SQL = f"WITH {PURCHASES} SELECT DISTINCT product_id, customer_id FROM purchases"
+
+
 def stream_distinct_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product-customer pair, emitted once when its first purchase arrives."""
     transactions = stream_table(spark, sf_dir, "invoice_lines")
     return retail.stream_distinct_pairs(transactions, scratch_folder(spark, "stream-pairs")).result()
 
 
-DAILY_POPULARITY_SQL = f"""WITH {PURCHASES}
+STREAM_DAILY_POPULARITY_SQL = f"""WITH {PURCHASES}
 SELECT invoice_ts::DATE AS invoice_date, product_id, count(DISTINCT customer_id) AS popularity
 FROM purchases WHERE invoice_ts IS NOT NULL GROUP BY ALL"""
 
@@ -39,7 +42,7 @@ def stream_daily_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return retail.stream_daily_popularity(transactions, scratch_folder(spark, "stream-daily")).result()
 
 
-OUTLIER_ALERTS_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
+STREAM_OUTLIER_ALERTS_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
 SELECT point_id, source_id, center_rank, distance FROM assigned WHERE distance > 4000"""
 
 
@@ -49,7 +52,7 @@ def stream_outlier_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.stream_outlier_alerts(point_stream(spark, sf_dir), current, 4000, output).result()
 
 
-CLUSTER_LOAD_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
+STREAM_CLUSTER_LOAD_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
 SELECT seen_ts::DATE AS seen_date, center_rank, count(*) AS n_points, max(distance) AS radius
 FROM assigned WHERE seen_ts IS NOT NULL GROUP BY ALL"""
 
@@ -60,7 +63,7 @@ def stream_cluster_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.stream_cluster_load(point_stream(spark, sf_dir), current, output).result()
 
 
-WEEKLY_OBJECTIVE_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
+STREAM_WEEKLY_OBJECTIVE_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
 SELECT date_trunc('week', seen_ts)::DATE AS week_start, count(*) AS n_points,
        coalesce(list(distance ORDER BY distance DESC)[6], 0) AS objective
 FROM assigned WHERE seen_ts IS NOT NULL GROUP BY ALL"""
