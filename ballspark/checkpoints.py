@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +33,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the number of rows, counted while they are written."""
+    observation = Observation()
+    stored = checkpoint(df.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in shared storage for the output of one run."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -22,7 +22,7 @@ from ballspark.operators.popularity import ALL_COUNTRIES
 from ballspark.plans import clustering, customers, incremental, loading, models, retail
 from ballspark.queries.catalog import all_queries
 from ballspark.session import build_session
-from ballspark.sources.lines import read_lines, stream_lines
+from ballspark.sources.lines import read_lines, read_unordered_lines, stream_lines
 from ballspark.sources.outputs import SnapshotTable, publish
 from ballspark.sources.point_files import audit_point_files, point_set
 from ballspark.sources.tables import read_parquet, stream_parquet
@@ -95,7 +95,7 @@ def _center_set(spark: SparkSession, path: str, set_name: str, dimension: int) -
 
 def retail_report(spark, source, output, top, country=ALL_COUNTRIES, partitions=None):
     """Count transaction files and list their most popular products."""
-    retail.run_retail_report(read_lines(spark, source), output, top, country, partitions)
+    retail.run_retail_report(read_unordered_lines(spark, source), output, top, country, partitions)
 
 
 def load_transactions(spark, source, output, strict=False):

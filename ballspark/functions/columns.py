@@ -19,4 +19,4 @@ def evaluated_once(expression: Column) -> Column:
     The optimizer copies a projected expression into every filter term that reads it. It does not
     look through a generator, so exploding a one-element array keeps it to one evaluation per row.
     """
-    return F.explode(F.array(expression))
+    return F.explode_outer(F.array(expression))

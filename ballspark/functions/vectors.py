@@ -19,6 +19,9 @@ from ballspark.functions.columns import array_literal
 # Up to this dimension a distance is spelled out, which keeps it in whole-stage generated code.
 UNROLLED_DIMENSION = 16
 
+# Half a grid cell, with room for rounding.
+SNAP_ERROR = 0.5001
+
 
 def is_finite_vector(vector: Column) -> Column:
     """True for a non-empty array without null, NaN or infinity, and false for anything else."""
@@ -69,6 +72,25 @@ def distance(vector: str, target: Sequence[float] | Column) -> Column:
     return F.sqrt(squared_distance(vector, target))
 
 
+def per_axis(template: str, length: int) -> Column:
+    """An array of the SQL ``template`` for each index ``{i}``, such as ``"avg(coords[{i}])"``.
+
+    Aggregates over scalars run as hash aggregates, which those over whole arrays cannot.
+    """
+    return F.expr(f"array({', '.join(template.format(i=index) for index in range(length))})")
+
+
+def snap_to_grid(vector: str, dimension: int, side: float) -> Column:
+    """The nearest point of a square grid. No coordinate moves by more than ``SNAP_ERROR * side``."""
+
+    def snap(value: Column) -> Column:
+        # A value too large for the grid stays where it is. Adding 0 turns -0 into 0.
+        snapped = F.rint(F.try_divide(value, F.lit(side))) * side
+        return F.when(F.abs(snapped - value) <= SNAP_ERROR * side, snapped).otherwise(value) + 0.0
+
+    return F.array(*(snap(F.get(vector, axis)) for axis in range(dimension)))
+
+
 def axis_names(dimension: int) -> list[str]:
     """``x1``, ``x2``, ...: the names of the coordinates as scalar columns."""
     return [f"x{axis + 1}" for axis in range(dimension)]

@@ -7,6 +7,7 @@ The same structure routes queries to the tiles of a spatial join and searches in
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -72,6 +73,22 @@ class Boxes:
         return self.walk(queries, opens)
 
 
+@dataclass(frozen=True)
+class Splits:
+    """For every inner node, the axis and the value at which it is cut in two."""
+
+    axis: np.ndarray
+    value: np.ndarray
+
+    def leaf_of(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf on each query's side of every cut."""
+        leaves, everyone = len(self.axis), np.arange(queries.shape[1])
+        node = np.ones_like(everyone)
+        for _ in range(leaves.bit_length() - 1):
+            node = 2 * node + (queries[self.axis[node], everyone] >= self.value[node])
+        return node - leaves
+
+
 class PointTree:
     """Points halved again and again at the median of their widest axis.
 
@@ -80,13 +97,12 @@ class PointTree:
 
     def __init__(self, axes: np.ndarray, depth: int | None = None):
         count = axes.shape[1]
-        self.depth = ((count - 1) // LEAF_POINTS).bit_length() if depth is None else depth
-        leaves = 1 << self.depth
-        self.split_axis = np.zeros(leaves, dtype=np.int64)
-        self.split_value = np.zeros(leaves)
+        depth = ((count - 1) // LEAF_POINTS).bit_length() if depth is None else depth
+        leaves = 1 << depth
+        self.splits = Splits(np.zeros(leaves, dtype=np.int64), np.zeros(leaves))
         slots = np.arange(-(-count // leaves) * leaves)
         padded = axes.take(slots % count, 1)
-        for level in range(self.depth):
+        for level in range(depth):
             slots = self._split(padded, slots.reshape(1 << level, -1))
         slots = slots.reshape(leaves, -1)
         self.real = slots < count
@@ -102,18 +118,10 @@ class PointTree:
         axis = (probe[:, :, -1 - trim] - probe[:, :, trim]).argmax(axis=0)
         order = padded[axis[:, None], slots].argpartition(size // 2, axis=1)
         slots = np.take_along_axis(slots, order, axis=1)
-        self.split_axis[nodes : 2 * nodes] = axis
-        self.split_value[nodes : 2 * nodes] = padded[axis, slots[:, size // 2]]
+        self.splits.axis[nodes : 2 * nodes] = axis
+        self.splits.value[nodes : 2 * nodes] = padded[axis, slots[:, size // 2]]
         return slots
 
-    def leaf_of(self, queries: np.ndarray) -> np.ndarray:
-        """The leaf on each query's side of every split."""
-        everyone = np.arange(queries.shape[1])
-        node = np.ones_like(everyone)
-        for _ in range(self.depth):
-            node = 2 * node + (queries[self.split_axis[node], everyone] >= self.split_value[node])
-        return node - self.boxes.leaves
-
     def leaf_squares(self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         """For each (query, leaf) pair, the squared distances to the points of the leaf."""
         return squared(self.points.take(leaf, 1), queries.take(query, 1)[:, :, None])
@@ -122,7 +130,7 @@ class PointTree:
         """Yield ranges of queries with their own leaves and the squared distances within those."""
         for start in range(0, queries.shape[1], FRONTIER_PAIRS):
             query = np.arange(start, min(start + FRONTIER_PAIRS, queries.shape[1]))
-            leaf = self.leaf_of(queries[:, query])
+            leaf = self.splits.leaf_of(queries[:, query])
             yield query, leaf, self.leaf_squares(queries, query, leaf)
 
     def ball_sums(

@@ -10,8 +10,13 @@ import numpy as np
 
 from ballspark.kernels.distances import reach_of, slabs, squared
 
+# A search for the least workable radius stops when it is known up to this factor.
 TIGHTNESS = 1.1
 
+# Sums of the same weights in another order can differ in their last bits. A sum within this
+# factor of the greatest counts as tied with it, so that the earliest point still wins.
+TIED = 1 - 1e-12
+
 
 @dataclass(frozen=True)
 class Traversal:
@@ -81,6 +86,11 @@ class Cover:
     uncovered: float
 
 
+def first_heaviest(weights: np.ndarray) -> int:
+    """The position of the greatest weight, the first on ties."""
+    return int((weights >= TIED * weights.max()).argmax())
+
+
 def cover(squares: np.ndarray, weights: np.ndarray, k: int, guess: Guess) -> Cover:
     """Up to k times, pick the point with the most uncovered weight around it and cover its ball."""
     scored, covering = squares <= reach_of(guess.scoring_radius), reach_of(guess.covering_radius)
@@ -89,7 +99,7 @@ def cover(squares: np.ndarray, weights: np.ndarray, k: int, guess: Guess) -> Cov
     while len(picks) < k and left.any():
         for rows in slabs(len(stale), len(weights)):
             scores[stale[rows]] = np.einsum("ij,j->i", scored[stale[rows]].astype(np.float64), left)
-        picks.append(int(scores.argmax()))
+        picks.append(first_heaviest(scores))
         picked_for.append(float(scores.max()))
         covered = (squares[picks[-1]] <= covering) & (left > 0)
         left = np.where(covered, 0.0, left)

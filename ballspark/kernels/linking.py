@@ -6,7 +6,7 @@ import numpy as np
 
 from ballspark.kernels.boxes import PointTree, roll_up
 
-FIRST_WAVE = 256
+FIRST_WAVE = 32
 
 
 def link(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -34,7 +34,7 @@ def components_within(axes: np.ndarray, reach: float) -> np.ndarray:
     size = FIRST_WAVE
     while len(waiting):
         _link_wave(tree, axes, waiting[:size], reach, root)
-        waiting, size = waiting[size:], 2 * size
+        waiting, size = waiting[size:], 3 * size
     return root
 
 

@@ -35,6 +35,11 @@ class Limits:
     tile_rows: int = 50_000
     max_tiles: int = 131_072
 
+    @property
+    def small_rows(self) -> int:
+        """Up to this size, even the worst skew costs a table less than the jobs that guard against it."""
+        return self.task_rows // 4
+
     @classmethod
     def of(cls, df: DataFrame, dimension: int = 1) -> Limits:
         """The bounds of the session of ``df``, for points of the given dimension."""

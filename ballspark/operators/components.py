@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_non_negative
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
+from ballspark.functions.columns import evaluated_once
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import PointTree, roll_up
 from ballspark.kernels.distances import reach_of, squared_matrix
@@ -19,12 +21,14 @@ from ballspark.kernels.linking import components_within, link
 from ballspark.limits import Limits
 from ballspark.operators.centers import assign_nearest, uncovered_points
 from ballspark.operators.partitioning import group_over_tasks, lookup_join, union_all
-from ballspark.operators.points import dimension_of
-from ballspark.operators.tiles import Tiling, route_within
+from ballspark.operators.tiles import SMALLEST_TILE, Tiling, route
 
 # Points that are thinned against each other at a time while a tile picks its centers.
 THINNING_POINTS = 512
 
+# A connected group with more than this many tiles' worth of the sample is a hot spot.
+HOT_SPOT_TILES = 2
+
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give every ``node`` of the edges ``(a, b)`` a ``label`` that is shared by its component alone.
@@ -32,8 +36,9 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     Each node is merged into the member of its neighborhood with the lowest hash, which shrinks the
     graph by a constant factor. That repeats until the remaining edges fit into one task.
     """
-    edges = checkpoint(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if edges.count() <= Limits.of(edges).task_rows:
+    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    edges, size = checkpoint_counted(ordered.distinct())
+    if size <= Limits.of(edges).task_rows:
         return edges.coalesce(1).mapInArrow(_label_edges, "node long, label long")
     ends = F.explode(F.array("a", "b"))
     neighborhoods = edges.withColumn("node", ends).select("node", ends.alias("near"))
@@ -57,34 +62,105 @@ def radius_components(points: DataFrame, radius: float) -> DataFrame:
     """Groups of points joined by chains of steps of at most ``radius``.
 
     Every point gets ``component_id``, the lowest point id in its group, and ``component_size``. Each
-    tile finds the fragments among its members and visitors. A location seen by several tiles ties
+    tile finds the fragments among its members and visitors. A point seen by several tiles ties
     their fragments together, and only that much smaller graph needs a global pass.
     """
     require_non_negative("radius", radius)
-    tiling = Tiling.of(points.withColumn("rows", F.lit(1)), ["rows"])
+    tiling = Tiling.of(points)
     if tiling is None:
-        return points.select("point_id", F.col("point_id").alias("component_id"), F.lit(1).cast("long").alias("component_size"))
-    reach = reach_of(radius)
+        return points.selectExpr("point_id", "point_id AS component_id", "1L AS component_size")
+    # A point is in one fragment per tile that it visits, so its set is bounded by the directory.
+    seen = _fragments(points, tiling, reach_of(radius)).groupBy("point_id").agg(F.collect_set("fragment").alias("in"))
+    seen = checkpoint(seen.withColumn("node", F.array_min("in")))
+    labels = connected_components(seen.select(F.col("node").alias("a"), F.explode("in").alias("b")))
+    nodes = (
+        seen.groupBy("node")
+        .agg(F.min("point_id").alias("first"), F.count("*").alias("size"))
+        .join(labels, "node", "left")
+        .withColumn("label", F.coalesce("label", "node"))
+    )
+    groups = nodes.groupBy("label").agg(F.min("first").alias("component_id"), F.sum("size").alias("component_size"))
+    by_node = lookup_join(nodes.select("node", "label"), groups, ["label"]).drop("label")
+    return lookup_join(seen.select("point_id", "node"), by_node, ["node"]).drop("node")
+
+
+def _fragments(points: DataFrame, tiling: Tiling, reach: float) -> DataFrame:
+    """Rows of a ``point_id`` and a ``fragment``, a point connected to it, that together imply every link."""
+    boxes, spots = tiling.boxes, _HotSpots.of(tiling, reach)
+    hottest = roll_up(spots.hottest_per_tile(tiling), np.maximum)
+
+    def visit(axes: np.ndarray) -> Iterator[dict]:
+        spot = spots.number_of(axes)
+
+        def opens(query, node, near, far):
+            return (near <= reach) & ((spot[query] == 0) | (spot[query] < hottest[node]))
 
-    def fragments(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        for row, tile in boxes.walk(axes, opens):
+            yield {"row": row, "tile": tile}
+
+    def connect(visitors: pa.Table, members: pa.Table) -> pa.Table:
         sides = (visitors, members)
         ids, first = np.unique(np.concatenate([side["point_id"].to_numpy() for side in sides]), return_index=True)
         axes = np.hstack([to_axes(side["coords"]) for side in sides]).take(first, 1)
         return pa.table({"point_id": ids, "fragment": ids[components_within(axes, reach)]})
 
-    sightings = tiling.meet(route_within(tiling.members, tiling, reach), fragments, "point_id long, fragment long")
-    # A location is in one fragment per tile that it visits, so its set is bounded by the directory.
-    seen = sightings.groupBy("point_id").agg(F.collect_set("fragment").alias("fragments"))
-    locations = checkpoint(tiling.members.join(seen, "point_id").withColumn("node", F.array_min("fragments")))
-    ties = locations.select(F.col("node").alias("a"), F.explode("fragments").alias("b"))
-    labelled = lookup_join(locations, connected_components(ties), ["node"], "left").select(
-        "point_id", "coords", "rows", F.coalesce("label", "node").alias("label")
-    )
-    components = labelled.groupBy("label").agg(
-        F.min("point_id").alias("component_id"), F.sum("rows").alias("component_size")
-    )
-    by_location = lookup_join(labelled.select("coords", "label"), components, ["label"]).drop("label")
-    return lookup_join(points.select("point_id", "coords"), by_location, ["coords"], width=dimension_of(points)).drop("coords")
+    found = tiling.meet(route(points, visit), connect, "point_id long, fragment long")
+    return found if spots.tree is None else found.unionByName(spots.fragments(points))
+
+
+@dataclass(frozen=True)
+class _HotSpots:
+    """Connected groups of the sample that span several tiles, numbered from 1 with the largest last.
+
+    A point within reach of such a group belongs to it, which settles its links to the rest of the
+    spot. It then only has to visit tiles that hold a larger spot; all other links are found from
+    their other end. Without this, every point of a dense spot would visit every tile of that spot.
+    """
+
+    tree: PointTree | None
+    numbers: np.ndarray
+    anchors: np.ndarray
+    reach: float
+
+    @classmethod
+    def of(cls, tiling: Tiling, reach: float) -> _HotSpots:
+        axes = to_axes(tiling.sample["coords"])
+        root = components_within(axes, reach)
+        size = np.bincount(root)[root]
+        hot = size * len(tiling.sizes) > HOT_SPOT_TILES * len(root)
+        spots, numbers = np.unique((size * len(root) + root)[hot], return_inverse=True)
+        anchors = tiling.sample["point_id"].to_numpy()[spots % len(root)]
+        return cls(PointTree(axes[:, hot]) if hot.any() else None, numbers + 1, anchors, reach)
+
+    def number_of(self, axes: np.ndarray) -> np.ndarray:
+        """The spot of each point, 0 for none."""
+        if self.tree is None:
+            return np.zeros(axes.shape[1], dtype=np.int64)
+        position, _ = self.tree.nearest(axes, bound=self.reach)
+        return np.where(position < 0, 0, self.numbers[position])
+
+    def hottest_per_tile(self, tiling: Tiling) -> np.ndarray:
+        """The highest spot number among the members of each tile."""
+
+        @F.arrow_udf("long")
+        def spot_of(coords: pa.Array) -> pa.Array:
+            return pa.array(self.number_of(to_axes(coords)))
+
+        hottest = np.zeros_like(tiling.sizes)
+        if self.tree is not None:
+            tiles, spots = tiling.members.rows.groupBy("tile").agg(F.max(spot_of("coords"))).toArrow().columns
+            hottest[tiles.to_numpy()] = spots.to_numpy()
+        return hottest
+
+    def fragments(self, points: DataFrame) -> DataFrame:
+        """Every point of a spot, with one fixed point of that spot as its fragment."""
+
+        @F.arrow_udf("long")
+        def anchor_of(coords: pa.Array) -> pa.Array:
+            spot = self.number_of(to_axes(coords))
+            return pa.array(self.anchors[spot - 1], mask=spot == 0)
+
+        return points.select("point_id", evaluated_once(anchor_of("coords")).alias("fragment")).dropna()
 
 
 def net_centers(points: DataFrame, radius: float) -> DataFrame:
@@ -98,13 +174,14 @@ def net_centers(points: DataFrame, radius: float) -> DataFrame:
     left = points.select("point_id", "coords")
     centers = [left.withColumnRenamed("point_id", "center_id").where(F.lit(False))]
     for draw in count():
-        tiling = Tiling.of(left)
+        # Leftovers get large tiles, which have fewer seams.
+        tiling = Tiling.of(left, smallest_tile=Limits.of(left).tile_rows if draw else SMALLEST_TILE)
         if tiling is None:
             break
         centers.append(checkpoint(_pick_net(tiling, reach_of(radius), draw)))
         if len(tiling.sizes) == 1 and tiling.sizes[0] <= tiling.limits.task_rows:
             break
-        left = uncovered_points(tiling.members.drop("tile"), centers[-1], radius, "center_id")
+        left = uncovered_points(tiling.locations, centers[-1], radius, "center_id")
     return union_all(centers)
 
 
@@ -128,10 +205,10 @@ def _pick_net(tiling: Tiling, reach: float, draw: int) -> DataFrame:
         return members.select(["point_id", "coords"]).take(picks).rename_columns(["center_id", "coords"])
 
     # Of a tile too large for one task, only a share takes part in this draw; the rest waits.
-    sizes = pa.table({"tile": np.arange(len(lots)), "parts": -(-tiling.sizes // tiling.limits.task_rows)})
-    members = tiling.members.join(F.broadcast(tiling.members.sparkSession.createDataFrame(sizes)), "tile")
-    taking_part = members.where(F.pmod(F.xxhash64(F.lit(draw), "point_id"), F.greatest("parts", F.lit(1))) == 0)
-    return group_over_tasks(taking_part, ["tile"], F.col("tile")).applyInArrow(pick, "center_id long, coords array<double>")
+    parts = F.greatest(F.ceil(F.col("size") / tiling.limits.task_rows), F.lit(1))
+    shares = F.broadcast(tiling.members.sizes.select("tile", parts.alias("parts")))
+    drawn = tiling.members.rows.join(shares, "tile").where(F.pmod(F.xxhash64(F.lit(draw), "point_id"), F.col("parts")) == 0)
+    return group_over_tasks(drawn, ["tile"], "tile").applyInArrow(pick, "center_id long, coords array<double>")
 
 
 def _thin(axes: np.ndarray, rows: np.ndarray, reach: float) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_budget, require_integer, require_non_negative
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.functions.columns import array_literal
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import to_axes
@@ -91,7 +91,7 @@ def _tightest_covers(summary: DataFrame, k: int, trials: Sequence[tuple[float, f
 
     copies = summary.select("point_id", "coords", "weight", F.explode(array_literal(list(range(len(trials))), "int")).alias("trial"))
     schema = "set_name string, center_rank int, point_id long, coords array<double>, objective double"
-    covers = group_over_tasks(copies, ["trial"], F.col("trial")).applyInArrow(solve, schema)
+    covers = group_over_tasks(copies, ["trial"], "trial").applyInArrow(solve, schema)
     return keep_small(with_dimension(covers, dimension_of(summary)))
 
 
@@ -108,8 +108,8 @@ def fit_centers(summary: DataFrame, k: int, z: int) -> DataFrame:
     guarantee and with narrow ones, which usually do better; the better set wins.
     """
     require_budget(k, z)
-    locations = checkpoint(collapse_locations(summary))
-    if locations.count() <= Limits.of(summary).matrix_rows:
+    locations, count = checkpoint_counted(collapse_locations(summary))
+    if count <= Limits.of(summary).matrix_rows:
         covers = _tightest_covers(locations, k, [(z, 0.0), (z, CORESET_ALPHA)])
         return _best_set(covers, covers)
     heaviest = top_rows(locations, [F.desc("weight"), "point_id"], k).withColumn("center_rank", F.col("rank") - 1)

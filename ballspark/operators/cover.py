@@ -4,17 +4,17 @@ Up to k times, while weight is uncovered, the point with the most uncovered weig
 ball becomes a center, the earliest on ties, and everything in its covering ball is covered. Every
 point is a candidate, even a covered or weightless one.
 
-The picks depend on each other, but need not take a spatial join each. A draft of the sequence is
-made from the heaviest grid cells. One join then scores the candidates for all steps of the draft at
-once, leaving out those that the tile directory shows cannot match the drafted center. The winners
-are exact up to and including the first that differs from the draft, and the rest improve the draft.
+The picks depend on each other, but need not take a search each. A draft of the sequence is made
+from the heaviest grid cells, and one search then finds the best candidate for all steps of the draft
+at once. The winners are exact up to and including the first that differs from the draft, and the
+rest improve the next draft.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer, require_non_negative
+from ballspark.functions.vectors import per_axis
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import blocks, to_axes, to_vectors
 from ballspark.kernels.greedy import Guess
+from ballspark.operators.densest import NOBODY, Ball, BallSearch
 from ballspark.operators.partitioning import small_table
 from ballspark.operators.points import with_weights
-from ballspark.operators.tiles import Amounts, Tiling, ball_sums, sum_arrays
+from ballspark.operators.tiles import Amounts, Tiling
 
 DRAFT_CELLS = 2048
 CELLS_PER_RADIUS = 8
 
-# Most steps that one join checks; every visit carries one sum per step.
+# Most steps that one search checks; every visit to a tile carries one sum per step.
 LOOKAHEAD = 16
 
-# Bounds are eased by this factor, so that rounding in a sum or a distance never decides anything.
-ROUNDING = 1 + 1e-9
-
-
-@dataclass(frozen=True)
-class Pick:
-    """A point and the uncovered weight in its scoring ball."""
-
-    point_id: int
-    coords: tuple[float, ...]
-    ball_weight: float
+# A guess is ruled out only by this margin, so that rounding never decides it.
+MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
 class TableCover:
     """The picks of one guess, and the uncovered weight before the first and after each of them."""
 
-    picks: list[Pick]
+    picks: list[Ball]
     uncovered: list[float]
 
 
@@ -72,58 +65,58 @@ class HeavyCells:
     @classmethod
     def of(cls, tiling: Tiling, guess: Guess) -> HeavyCells:
         """Summarize the table on a grid that is fine compared with the balls of ``guess``."""
-        coords = [F.get("coords", axis) for axis in range(len(tiling.sample))]
-        side = F.lit(guess.scoring_radius / CELLS_PER_RADIUS)
+        cell = per_axis("rint(try_divide(coords[{i}], side))", tiling.dimension)
         cells = (
-            tiling.members.groupBy(F.xxhash64(*(F.rint(F.try_divide(value, side)) for value in coords)))
+            tiling.locations.withColumn("side", F.lit(guess.scoring_radius / CELLS_PER_RADIUS))
+            .groupBy(F.xxhash64(cell))
             .agg(
                 F.min("point_id").alias("point_id"),
-                F.array(*(F.min_by(value, "point_id") for value in coords)).alias("coords"),
+                per_axis("min_by(coords[{i}], point_id)", tiling.dimension).alias("coords"),
+                per_axis("max(coords[{i}]) - min(coords[{i}])", tiling.dimension).alias("extent"),
                 F.sum("weight").alias("weight"),
-                F.sqrt(sum(F.pow(F.max(value) - F.min(value), 2) for value in coords)).alias("spread"),
             )
             .orderBy(F.desc("weight"), "point_id")
             .limit(min(DRAFT_CELLS, tiling.limits.matrix_rows))
             .toArrow()
             .sort_by("point_id")
         )
-        axes = to_axes(cells["coords"])
-        squares, spread = distances.squared_matrix(axes, axes), cells["spread"].to_numpy().max()
+        axes, spread = to_axes(cells["coords"]), np.linalg.norm(to_axes(cells["extent"]), axis=0).max()
+        squares = distances.squared_matrix(axes, axes)
         return cls(cells["point_id"].to_numpy(), axes, cells["weight"].to_numpy(), squares, float(spread))
 
-    def continue_cover(self, picks: Sequence[Pick], count: int, guess: Guess) -> list[Pick]:
+    def continue_cover(self, picks: Sequence[Ball], count: int, guess: Guess) -> list[Ball]:
         """The next ``count`` picks after ``picks``, as far as the cells can tell."""
-        left = _uncovered(self.axes, self.weights, picks, guess, len(picks))[0]
+        left = _uncovered(self.axes, self.weights, picks, guess.covering_radius, len(picks))[0]
         found = greedy.cover(self.squares, left, count, guess)
         return [
-            Pick(int(self.ids[cell]), tuple(self.axes[:, cell].tolist()), score)
+            Ball(int(self.ids[cell]), tuple(self.axes[:, cell].tolist()), score)
             for cell, score in zip(found.picks, found.scores, strict=True)
         ]
 
-    def rule_out(self, guess: Guess, k: int, z: int) -> bool:
-        """Whether any k covering balls at all must leave more than weight z uncovered.
+    def rule_out(self, guess: Guess, k: int, z: float, picks: Sequence[Ball] = ()) -> bool:
+        """Whether k covering balls that begin with ``picks`` must leave more than weight z uncovered.
 
-        Of cells so far apart that no ball touches two, all but the k heaviest stay uncovered. The
-        same holds for further such sets among the remaining cells, and the losses add up.
+        Of cells so far apart that no ball touches two, each further ball helps only one. The same
+        holds for other such sets among the remaining cells, and the losses add up.
         """
-        apart = distances.reach_of(2 * (guess.covering_radius + self.spread) * ROUNDING)
-        unused, lost = self.weights > 0, 0.0
-        while lost <= z * ROUNDING:
+        touching, balls = (guess.covering_radius + self.spread) * MARGIN, k - len(picks)
+        apart = distances.reach_of(2 * touching)
+        unused, lost = _uncovered(self.axes, self.weights, picks, touching, len(picks))[0] > 0, 0.0
+        while lost <= z * MARGIN:
             gaps, separate = np.where(unused, np.inf, 0.0), []
             while gaps[cell := gaps.argmax()] > apart:
                 separate.append(cell)
                 np.minimum(gaps, self.squares[cell], out=gaps)
-            if len(separate) <= k:
+            if len(separate) <= balls:
                 return False
-            lost += np.sort(self.weights[separate])[:-k].sum()
+            lost += np.sort(self.weights[separate])[::-1][balls:].sum()
             unused[separate] = False
         return True
 
 
-def _uncovered(axes: np.ndarray, weights: np.ndarray, picks: Sequence[Pick], guess: Guess, start: int) -> np.ndarray:
+def _uncovered(axes: np.ndarray, weights: np.ndarray, picks: Sequence[Ball], radius: float, start: int) -> np.ndarray:
     """The uncovered weight of each point after ``start`` picks, after one more, and so on to the last."""
-    reach = distances.reach_of(guess.covering_radius)
-    steps = []
+    reach, steps = distances.reach_of(radius), []
     for done, pick in enumerate(picks):
         if done >= start:
             steps.append(weights)
@@ -131,70 +124,65 @@ def _uncovered(axes: np.ndarray, weights: np.ndarray, picks: Sequence[Pick], gue
     return np.array([*steps, weights])
 
 
-def _weigh(tiling: Tiling, uncovered: Amounts, draft: Sequence[Pick], guess: Guess) -> tuple[np.ndarray, np.ndarray]:
-    """The uncovered weight per step and tile, and the exact score of each drafted pick."""
+def _uncovered_weights(picks: Sequence[Ball], guess: Guess, start: int) -> Amounts:
+    """``_uncovered`` for a block of locations."""
+    radius = guess.covering_radius
+    return lambda block: _uncovered(to_axes(block["coords"]), block["weight"].to_numpy(), picks, radius, start)
+
+
+def _weigh(tiling: Tiling, picks: list[Ball], draft: list[Ball], guess: Guess) -> tuple[np.ndarray, list[Ball]]:
+    """The uncovered weight per tile before and after each drafted pick, and the draft with exact weights."""
+    uncovered, splits = _uncovered_weights(picks + draft, guess, len(picks)), tiling.splits
     reach = distances.reach_of(guess.scoring_radius)
 
     def per_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             axes, left = to_axes(block["coords"]), uncovered(block)
             scored = [left[step] * (distances.squared(axes, pick.coords) <= reach) for step, pick in enumerate(draft)]
-            tiles, position = np.unique(block["tile"].to_numpy(), return_inverse=True)
+            tiles, position = np.unique(splits.leaf_of(axes), return_inverse=True)
             sums = np.array([np.bincount(position, weights) for weights in (*left, *scored)])
             yield pa.record_batch({"tile": tiles, "sums": to_vectors(sums)})
 
     sums = np.zeros((2 * len(draft) + 1, len(tiling.sizes)))
-    partial = tiling.members.mapInArrow(per_tile, "tile long, sums array<double>")
-    found = partial.groupBy("tile").agg(sum_arrays("sums", len(sums))).toArrow()
+    partial = tiling.locations.mapInArrow(per_tile, "tile long, sums array<double>")
+    found = partial.groupBy("tile").agg(per_axis("sum(sums[{i}])", len(sums)).alias("sums")).toArrow()
     sums[:, found["tile"].to_numpy()] = to_axes(found["sums"])
-    return sums[: len(draft) + 1], sums[len(draft) + 1 :].sum(axis=1)
+    totals, scores = np.split(sums, [len(draft) + 1])
+    return totals, [replace(pick, weight=float(score.sum())) for pick, score in zip(draft, scores, strict=True)]
 
 
-def _winners(
-    candidates: DataFrame, tiling: Tiling, uncovered: Amounts, totals: np.ndarray, floors: np.ndarray, guess: Guess
-) -> list[Pick]:
-    """The best candidate at each step, given a score that some candidate is known to reach there."""
-    steps = len(floors)
-    reach = distances.reach_of(guess.scoring_radius)
-    scores = ball_sums(candidates, tiling, reach, lambda block: uncovered(block)[:steps], totals[:steps], floors / ROUNDING)
-    best = (F.expr(f"min(struct(-sums[{step}] AS negated, point_id, coords))") for step in range(steps))
-    return [Pick(row.point_id, tuple(row.coords), -row.negated) for row in scores.agg(*best).first() if row]
-
-
-def _redraft(cells: HeavyCells, settled: list[Pick], hints: list[Pick], count: int, guess: Guess) -> list[Pick]:
+def _redraft(cells: HeavyCells, picks: list[Ball], hints: list[Ball], count: int, guess: Guess) -> list[Ball]:
     """Likely next picks: the hints whose scoring ball is not already covered, topped up from the cells."""
-    swallowed = guess.covering_radius - guess.scoring_radius
-    draft = []
+    swallowed, draft = guess.covering_radius - guess.scoring_radius, []
     for hint in hints:
-        if all(math.dist(hint.coords, earlier.coords) > swallowed for earlier in settled + draft):
+        if all(math.dist(hint.coords, earlier.coords) > swallowed for earlier in picks + draft):
             draft.append(hint)
-    draft += cells.continue_cover(settled + draft, count - len(draft), guess)
-    return sorted(draft, key=lambda pick: (-pick.ball_weight, pick.point_id))
+    draft += cells.continue_cover(picks + draft, count - len(draft), guess)
+    return sorted(draft, key=lambda pick: (-pick.weight, pick.point_id))
+
 
+def cover_table(tiling: Tiling, cells: HeavyCells, k: int, guess: Guess, z: int | None = None) -> TableCover | None:
+    """The exact greedy cover of a tiled table with a summed ``weight``.
 
-def cover_table(tiling: Tiling, cells: HeavyCells, k: int, guess: Guess) -> TableCover:
-    """The exact greedy cover of a tiled table with a summed ``weight``."""
+    Given a budget z, the result is None as soon as it is clear that more will stay uncovered.
+    """
     picks, before, hints = [], [], []
-    while True:
+    while z is None or not cells.rule_out(guess, k, z, picks):
         draft = _redraft(cells, picks, hints, min(LOOKAHEAD, k - len(picks)), guess)
-        uncovered = _uncovered_in_block(picks + draft, guess, len(picks))
-        totals, scores = _weigh(tiling, uncovered, draft, guess)
+        totals, draft = _weigh(tiling, picks, draft, guess)
         left = totals.sum(axis=1).tolist()
-        if len(picks) == k or not left[0]:
-            return TableCover(picks, [*before, left[0]])
-        floors = scores[: np.count_nonzero(left)] if draft else np.zeros(1)
-        winners = _winners(tiling.members, tiling, uncovered, totals, floors, guess)
+        steps = min(max(len(draft), 1), np.count_nonzero(left), k - len(picks))
+        weights = _uncovered_weights(picks + draft[: steps - 1], guess, len(picks))
+        search = BallSearch(tiling, guess.scoring_radius, weights, totals[:steps])
+        winners = search.densest(tiling.locations, tiling.members.count, draft[:steps] or [NOBODY]) if steps else []
         agreed = 0
-        while agreed < min(len(draft), len(winners)) and winners[agreed].coords == draft[agreed].coords:
+        while agreed < min(len(draft), steps) and winners[agreed].coords == draft[agreed].coords:
             agreed += 1
         exact, hints = winners[: agreed + 1], winners[agreed + 1 :]
         picks, before = picks + exact, before + left[: len(exact)]
-        if agreed == len(exact) and (len(picks) == k or not left[agreed]):
-            return TableCover(picks, [*before, left[agreed]])
-
-
-def _uncovered_in_block(picks: Sequence[Pick], guess: Guess, start: int) -> Amounts:
-    return lambda block: _uncovered(to_axes(block["coords"]), block["weight"].to_numpy(), picks, guess, start)
+        if agreed == steps and (len(picks) == k or not left[agreed]):
+            return TableCover(picks, [*before, left[agreed]]) if z is None or left[agreed] <= z else None
+    return None
 
 
 def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -> DataFrame:
@@ -212,7 +200,7 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -
     return small_table(
         points.sparkSession,
         [
-            (rank, pick.point_id, pick.coords, pick.ball_weight, left[rank] - left[rank + 1], left[rank + 1])
+            (rank, pick.point_id, pick.coords, pick.weight, left[rank] - left[rank + 1], left[rank + 1])
             for rank, pick in enumerate(found.picks)
         ],
         "center_rank int, point_id long, coords array<double>, "
@@ -226,12 +214,10 @@ def densest_ball(points: DataFrame, radius: float, candidates: DataFrame | None
     The candidates are the points themselves unless given. No row if no ball has positive weight.
     """
     require_non_negative("radius", radius)
-    guess, tiling = Guess(radius), Tiling.of(with_weights(points), ["weight"])
-    best = []
+    tiling, best = Tiling.of(with_weights(points), ["weight"]), NOBODY
     if tiling:
-        weights, floor = _uncovered_in_block([], guess, 0), np.zeros(1)
-        if candidates is None and (draft := HeavyCells.of(tiling, guess).continue_cover([], 1, guess)):
-            _, floor = _weigh(tiling, _uncovered_in_block(draft, guess, 0), draft, guess)
-        best = _winners(tiling.members if candidates is None else candidates, tiling, weights, tiling.totals, floor, guess)
-    rows = [(pick.point_id, pick.ball_weight) for pick in best if pick.ball_weight > 0]
+        search = BallSearch(tiling, radius, _uncovered_weights([], Guess(radius), 0), tiling.totals)
+        pool = (tiling.locations, tiling.members.count) if candidates is None else (candidates, candidates.count())
+        (best,) = search.densest(*pool, [NOBODY])
+    rows = [(best.point_id, best.weight)] if best.weight > 0 else []
     return small_table(points.sparkSession, rows, "point_id long, ball_weight double")

@@ -65,17 +65,15 @@ def kcenter_outliers(points: DataFrame, k: int, z: int, alpha: float = 0.0) -> D
         guesses = [Guess(initial_radius(points, k, z), alpha)]
         while True:
             cells = HeavyCells.of(tiling, guesses[-1])
-            if not cells.rule_out(guesses[-1], k, z):
-                found = cover_table(tiling, cells, k, guesses[-1])
-                if found.uncovered[-1] <= z:
-                    break
+            if found := cover_table(tiling, cells, k, guesses[-1], z):
+                break
             guesses.append(guesses[-1].doubled())
             while cells.rule_out(guesses[-1], k, z):
                 guesses.append(guesses[-1].doubled())
         run = (guesses[0].radius, guesses[-1].radius, len(guesses), found.uncovered[-1])
         rows = [(rank, pick.point_id, pick.coords, *run) for rank, pick in enumerate(found.picks)]
     solution = small_table(points.sparkSession, rows, SOLUTION_SCHEMA)
-    return with_dimension(solution, len(tiling.sample) if tiling else dimension_of(points))
+    return with_dimension(solution, tiling.dimension if tiling else dimension_of(points))
 
 
 def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int, alpha: float = 0.0) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer, require_non_negative
+from ballspark.functions.vectors import SNAP_ERROR, snap_to_grid
+from ballspark.kernels.arrays import blocks, to_axes
+from ballspark.kernels.boxes import PointTree
 from ballspark.kernels.distances import reach_of
 from ballspark.operators.partitioning import lookup_join
 from ballspark.operators.points import dimension_of, with_dimension, with_unit_weights, with_weights
@@ -42,14 +46,26 @@ def ball_weights(candidates: DataFrame, points: DataFrame, radius: float, candid
 def isolated_points(points: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """The points with fewer than ``min_neighbors`` other points within ``radius``, and how many.
 
-    Counting stops once a point has enough, so dense spots cost no more than sparse ones.
+    A point that finds enough company in its own block is not even shuffled, and counting stops for
+    the others once they have enough, so dense spots cost less than sparse ones.
     """
     require_non_negative("radius", radius)
     require_integer("min_neighbors", min_neighbors, 1)
     tiling = Tiling.of(with_unit_weights(points), ["weight"])
     if tiling is None:
         return points.select("point_id", F.lit(0).cast("long").alias("n_neighbors"))
-    found = ball_sums(points, tiling, reach_of(radius), _columns("weight"), tiling.totals, enough=min_neighbors + 1)
+    reach, points = reach_of(radius), points.select("point_id", "coords")
+
+    def suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            axes = to_axes(block["coords"])
+            tree = PointTree(axes)
+            for rows, leaf, squares in tree.home_squares(axes):
+                company = ((squares <= reach) & tree.real[leaf]).sum(axis=1)
+                yield from block.take(rows[company <= min_neighbors]).to_batches()
+
+    queries = points.mapInArrow(suspects, points.schema)
+    found = ball_sums(queries, tiling, reach, _columns("weight"), tiling.totals, enough=min_neighbors + 1)
     counts = found.select("point_id", (F.get("sums", 0).cast("long") - 1).alias("n_neighbors"))
     return counts.where(F.col("n_neighbors") < min_neighbors)
 
@@ -71,18 +87,11 @@ def approx_ball_weights(points: DataFrame, radius: float, tolerance: float = 0.1
     require_non_negative("radius", radius)
     require_non_negative("tolerance", tolerance)
     dimension = dimension_of(points)
-    side = 0.999 * tolerance * radius / math.sqrt(dimension)
-
-    def snap(value: Column) -> Column:
-        # Adding 0 turns -0 into 0. A value too large for the grid stays where it is.
-        snapped = F.rint(F.try_divide(value, F.lit(side))) * side
-        return F.when(F.abs(snapped - value) <= 0.5001 * side, snapped).otherwise(value) + 0.0
-
-    cell = F.array(*(snap(F.get("coords", axis)) for axis in range(dimension)))
+    cell = snap_to_grid("coords", dimension, 0.999 * tolerance * radius / (2 * SNAP_ERROR * math.sqrt(dimension)))
     snapped = with_dimension(with_weights(points).select("point_id", cell.alias("coords"), "weight"), dimension)
     tiling = Tiling.of(snapped, ["weight"])
     if tiling is None:
         return snapped.select("point_id", F.col("weight").alias("ball_weight_estimate"))
-    weighed = ball_sums(tiling.members, tiling, reach_of(radius), _columns("weight"), tiling.totals)
+    weighed = ball_sums(tiling.locations, tiling, reach_of(radius), _columns("weight"), tiling.totals)
     estimates = weighed.select("coords", F.get("sums", 0).alias("ball_weight_estimate"))
     return lookup_join(snapped, estimates, ["coords"], width=dimension).select("point_id", "ball_weight_estimate")

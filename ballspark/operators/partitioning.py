@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_integer
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.limits import Limits, shuffle_partitions
 
 GROUP = "_group"
@@ -40,13 +40,10 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"))
 
 
-def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a scan at least ``partitions`` tasks, by default one per core.
-
-    A scan that already has as many, as any large one does, is not shuffled.
-    """
-    wanted = partitions or scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted)
+def spread(scan: DataFrame, partitions: int) -> DataFrame:
+    """Give a scan at least ``partitions`` tasks. One that has as many already is not shuffled."""
+    require_integer("partitions", partitions, 1)
+    return scan if scan.rdd.getNumPartitions() >= partitions else scan.repartition(partitions)
 
 
 def assign_shards(df: DataFrame, shards: int, id_col: str = "point_id", seed: int | None = None) -> DataFrame:
@@ -71,62 +68,17 @@ def hash_sample(df: DataFrame, key: str, size: int, rows: int, seed: int = 0) ->
     return hash_share(df, key, size, rows, seed).orderBy(F.xxhash64(key, F.lit(seed))).limit(size)
 
 
-def group_over_tasks(df: DataFrame, keys: Sequence[str], number: Column | None = None) -> GroupedData:
+def group_over_tasks(df: DataFrame, keys: Sequence[str], number: str | None = None) -> GroupedData:
     """Group by ``keys`` for heavy Python work, over all of the session's shuffle partitions.
 
     Left to itself, adaptive execution would merge small but slow groups into one task. Groups with
-    consecutive values of ``number`` go to different tasks; without it they are hashed.
+    consecutive values of the SQL ``number`` go to different tasks; without it they are hashed.
     """
     partitions = shuffle_partitions(df)
-    task = F.pmod(F.xxhash64(*keys) if number is None else number, partitions).cast("int")
+    task = F.pmod(F.xxhash64(*keys) if number is None else F.expr(number), partitions).cast("int")
     return df.withColumn("_task", task).repartitionById(partitions, "_task").groupBy("_task", *keys)
 
 
-def meet_in_tiles(
-    visits: DataFrame,
-    members: DataFrame,
-    sizes: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    limits: Limits,
-) -> DataFrame:
-    """Run ``work(visitors, members)`` for every ``tile`` that has both; ``sizes`` counts the members.
-
-    A tile with too many visitors is repeated in several lanes, each with a share of them, and one
-    with too many members is cut into parts, each of which sees every visitor of its lane. Both are
-    sized from exact counts, so neither side of a call outgrows a task.
-    """
-    parts = F.ceil(F.col("size") / limits.task_rows)
-    # A lane takes at least as many visitors as the members that have to be repeated for it.
-    lane_rows = F.least(F.greatest(2 * F.col("size"), F.lit(limits.tile_rows)), F.lit(limits.task_rows))
-    crowded = (
-        visits.groupBy("tile")
-        .count()
-        .join(sizes, "tile")
-        .select("tile", parts.alias("parts"), F.ceil(F.col("count") / lane_rows).alias("lanes"))
-        .where(F.col("parts") * F.col("lanes") > 1)
-        .orderBy(F.desc(F.col("parts") * F.col("lanes")), "tile")
-        .limit(limits.max_tiles)
-    )
-    # Neighboring tiles, lanes and parts go to different tasks; the factors are arbitrary primes.
-    number = F.pmod("tile", 1 << 31) + 7919 * F.col("lane") + 104_723 * F.col("part")
-
-    def side(rows: DataFrame, hashed: str, repeated: str) -> GroupedData:
-        placed = rows.join(F.broadcast(crowded), "tile", "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64("point_id"), F.coalesce(f"{hashed}s", F.lit(1))).alias(hashed),
-            F.explode(F.sequence(F.lit(0), F.coalesce(f"{repeated}s", F.lit(1)) - 1)).alias(repeated),
-        )
-        return group_over_tasks(placed, ["tile", "lane", "part"], number)
-
-    def work_if_both(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if visitors.num_rows and residents.num_rows:
-            return work(visitors, residents.sort_by("point_id"))
-        return pa.table({})
-
-    return side(visits, "lane", "part").cogroup(side(members, "part", "lane")).applyInArrow(work_if_both, schema)
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", width: int = 1) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however skewed the keys of ``rows`` are.
 
@@ -134,8 +86,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     its hot keys are, so that their rows stay where they lie, and the other keys are shuffled.
     """
     keys, limits = list(keys), Limits.of(rows, width)
-    lookup = checkpoint(lookup)
-    if lookup.count() <= limits.broadcast_rows:
+    lookup, count = checkpoint_counted(lookup)
+    if count <= limits.broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(checkpoint(_largest_groups(rows, keys, limits.task_rows, limits.broadcast_rows)))
     hot_rows = rows.join(hot, keys, "semi").join(F.broadcast(lookup.join(hot, keys, "semi")), keys, how)

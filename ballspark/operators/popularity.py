@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.operators.partitioning import small_table
 from ballspark.operators.ranking import top_per_group, top_rows, with_position
 
@@ -91,13 +91,14 @@ def top_products(popularity: DataFrame, count: int) -> DataFrame:
 
 def popularity_listing(popularity: DataFrame) -> DataFrame:
     """Every product with its ``position``, from 1, in the order of product ids as text."""
-    return with_position(checkpoint(popularity), F.col("product_id")).select("position", *popularity.columns)
+    listed = with_position(*checkpoint_counted(popularity), F.col("product_id"))
+    return listed.select("position", *popularity.columns)
 
 
-def with_popularity_rank(popularity: DataFrame, by: Sequence[str] = (), name: str = "rank") -> DataFrame:
+def with_popularity_rank(popularity: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Rank every product, however low, within each group of ``by``."""
     order = F.struct((-F.col("popularity")).alias("negated"), "product_id")
-    return with_position(popularity, order, by, name)
+    return with_position(*checkpoint_counted(popularity), order, by, name)
 
 
 def country_summary(transactions: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def country_summary(transactions: DataFrame) -> DataFrame:
 def top_products_per_country(transactions: DataFrame, count: int) -> DataFrame:
     """Each country's ``count`` most popular products, next to their rank over all countries."""
     leaders = top_per_group(popularity_per_country(transactions), ["country"], most_popular_first(), count)
-    overall = with_popularity_rank(checkpoint(product_popularity(transactions)), name="overall_rank")
+    overall = with_popularity_rank(product_popularity(transactions), "overall_rank")
     return leaders.join(overall.drop("popularity"), "product_id").select(
         "country", "rank", "product_id", "popularity", "overall_rank"
     )
@@ -147,10 +148,10 @@ def with_invoice_period(transactions: DataFrame, name: str, unit: str | None = N
 def monthly_top_products(transactions: DataFrame, count: int) -> DataFrame:
     """Each month's ``count`` most popular products, and their rank in the month before."""
     monthly = with_invoice_period(transactions, "month_start", "month")
-    popularity = checkpoint(product_popularity(monthly, by=["month_start"]))
-    leaders = top_per_group(popularity, ["month_start"], most_popular_first(), count)
-    previous = with_popularity_rank(popularity, ["month_start"], "previous_rank").select(
-        F.add_months("month_start", 1).alias("month_start"), "product_id", "previous_rank"
+    ranked = with_popularity_rank(product_popularity(monthly, by=["month_start"]), "rank", ["month_start"])
+    leaders = ranked.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("int"))
+    previous = ranked.select(
+        F.add_months("month_start", 1).alias("month_start"), "product_id", F.col("rank").alias("previous_rank")
     )
     return leaders.join(previous, ["month_start", "product_id"], "left").select(
         "month_start", "rank", "product_id", "popularity", "previous_rank"

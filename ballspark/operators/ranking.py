@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import array_literal
-from ballspark.limits import shuffle_partitions
+from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.partitioning import hash_sample, lookup_join
 
 SLICE = "_slice"
@@ -42,14 +42,16 @@ def top_per_group(
     return cut(df, keys)
 
 
-def with_slices(df: DataFrame, order: Column) -> DataFrame:
-    """Add ``SLICE``, the number of the range of ``order`` that a row falls in.
+def with_slices(df: DataFrame, rows: int, order: Column) -> DataFrame:
+    """Add ``SLICE``, the number of the range of ``order`` that each of the ``rows`` rows falls in.
 
     The ranges are cut from a sample, one per shuffle partition, and then fixed as constants, so a
-    recomputed partition falls into the same slices again.
+    recomputed partition falls into the same slices again. A small table is a single slice.
     """
+    if rows <= Limits.of(df).small_rows:
+        return df.withColumn(SLICE, F.lit(0))
     values = df.select(order.alias("value"))
-    sample = hash_sample(values, "value", SAMPLES_PER_SLICE * shuffle_partitions(df), df.count())
+    sample = hash_sample(values, "value", SAMPLES_PER_SLICE * shuffle_partitions(df), rows)
     ordered = F.sort_array(F.collect_list("value"))
     cuts = F.filter(ordered, lambda _, i: (i > 0) & (i % SAMPLES_PER_SLICE == 0))
     as_json, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
@@ -63,22 +65,25 @@ def with_slices(df: DataFrame, order: Column) -> DataFrame:
 
 
 def with_position(
-    df: DataFrame, order: Column, keys: Sequence[str] = (), name: str = "position", times: str | None = None
+    df: DataFrame, rows: int, order: Column, keys: Sequence[str] = (), name: str = "position", times: str | None = None
 ) -> DataFrame:
-    """Add each row's position, from 1, by ascending ``order`` within its group.
+    """Add the position of each of the ``rows`` rows, from 1, by ascending ``order`` within its group.
 
-    ``order`` must be unique within a group, and neither it nor a key may be null. Rows are numbered
-    slice by slice and shifted by the sizes of the earlier slices. A row counts as often as its
-    ``times`` column says, and then gets the position of its last copy.
+    ``order`` must be unique within a group, and neither it nor a key may be null. A large table is
+    numbered slice by slice and shifted by the sizes of the earlier slices. A row counts as often as
+    its ``times`` column says, and then gets the position of its last copy.
     """
     amount = F.col(times) if times else F.lit(1)
-    sliced = with_slices(df, order)
-    run = [*keys, SLICE]
+
+    def running(by: Sequence[str]) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+    if rows <= Limits.of(df).small_rows:
+        return df.withColumn(name, running(keys))
+    sliced, run = with_slices(df, rows, order), [*keys, SLICE]
     earlier = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_size")
     offsets = sliced.groupBy(*run).agg(F.sum(amount).alias("_size")).select(*run, earlier.alias("_earlier"))
-    so_far = Window.partitionBy(*run).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    position = F.col("_earlier") + F.sum(amount).over(so_far)
-    return sliced.join(offsets, run, "left").select(*df.columns, position.alias(name))
+    return sliced.join(offsets, run, "left").select(*df.columns, (F.col("_earlier") + running(run)).alias(name))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
@@ -100,7 +105,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapp
         .groupBy(*keys, "_share", "_n", clamped.alias(value))
         .agg(F.count("*").alias("_times"))
     )
-    placed = with_position(checkpoint(tallies), F.col(value), [*keys, "_share"], times="_times")
+    placed = with_position(*checkpoint_counted(tallies), F.col(value), [*keys, "_share"], times="_times")
 
     def quantile(index: int, share: Fraction) -> Column:
         position, total = (F.col(name).cast("decimal(19, 0)") for name in ("position", "_n"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
-from ballspark.functions.vectors import squared_distance_between
+from ballspark.functions.vectors import per_axis, squared_distance_between
 from ballspark.kernels import distances
 from ballspark.kernels.arrays import blocks, to_axes, to_vectors
 from ballspark.limits import Limits
@@ -26,7 +26,6 @@ from ballspark.operators.partitioning import (
     union_all,
 )
 from ballspark.operators.points import dimension_of, with_dimension
-from ballspark.operators.tiles import sum_arrays
 
 # Members of a large cluster that are tried as its center in one pass.
 TRIALS_PER_PASS = 16
@@ -34,7 +33,7 @@ TRIALS_PER_PASS = 16
 
 def mean_coords(dimension: int) -> Column:
     """The mean position, as an aggregate named ``coords``."""
-    return F.expr(f"array({', '.join(f'avg(coords[{axis}])' for axis in range(dimension))})").alias("coords")
+    return per_axis("avg(coords[{i}])", dimension).alias("coords")
 
 
 def _members(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
@@ -114,7 +113,7 @@ def _trimmed_sums(points: DataFrame, centers: CenterSet, z: int) -> tuple[np.nda
         .agg(
             F.max(F.when(F.col("place") <= z, F.col("distance")).otherwise(-1.0)).alias("distance"),
             F.min("point_id").alias("point_id"),
-            sum_arrays("sums", width),
+            per_axis("sum(sums[{i}])", width).alias("sums"),
         )
         .toArrow()
     )
@@ -138,7 +137,7 @@ def recenter_clusters(points: DataFrame, centers: DataFrame, z: int) -> DataFram
     limits = Limits.of(points, dimension)
     small, large = split_large_groups(_members(points, centers, z), ["center_rank"], limits.task_rows, limits.broadcast_rows)
     schema = "center_rank int, old_radius double, new_center_id long, new_radius double"
-    in_tasks = group_over_tasks(small, ["center_rank"], F.col("center_rank")).applyInArrow(_recenter_in_task, schema)
+    in_tasks = group_over_tasks(small, ["center_rank"], "center_rank").applyInArrow(_recenter_in_task, schema)
     return union_all([in_tasks, *(_recenter_spread(checkpoint(rows.drop(GROUP)), dimension) for _, rows in large)])
 
 

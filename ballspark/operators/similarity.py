@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_non_negative
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels import distances
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.limits import Limits
-from ballspark.operators.partitioning import hash_sample, hash_share, meet_in_tiles
+from ballspark.operators.cogroup import TiledRows
+from ballspark.operators.partitioning import hash_sample, hash_share
 from ballspark.operators.points import by_location, dimension_of
 from ballspark.operators.ranking import top_per_group
 from ballspark.timing import log
@@ -75,9 +76,8 @@ def _closest(queries: pa.Table, members: pa.Table, count: int, others_only: bool
 class _Cells:
     """Vectors in the cells of their pivots, which are either few or in cells themselves."""
 
-    members: DataFrame
+    members: TiledRows
     pivots: _Cells | pa.Table
-    limits: Limits
 
     @classmethod
     def of(cls, vectors: DataFrame, count: int, limits: Limits, level: int = 1) -> _Cells:
@@ -85,20 +85,20 @@ class _Cells:
         if wanted <= max(FEWEST_PROBES, min(BROADCAST_PIVOTS, limits.broadcast_rows)):
             pivots = hash_sample(vectors, "point_id", wanted, count, seed=level).toArrow()
         else:
-            drawn = checkpoint(hash_share(vectors, "point_id", wanted, count, seed=level))
-            pivots = cls.of(drawn, drawn.count(), limits, level + 1)
-        homes = _nearest_pivots(vectors, pivots, 1).select("point_id", "coords", "tile")
-        return cls(checkpoint(homes), pivots, limits)
+            drawn, wanted = checkpoint_counted(hash_share(vectors, "point_id", wanted, count, seed=level))
+            pivots = cls.of(drawn, wanted, limits, level + 1)
+        homes = checkpoint(_nearest_pivots(vectors, pivots, 1).select("point_id", "coords", "tile"))
+        sizes = homes.groupBy("tile").agg(F.count("*").alias("size"))
+        return cls(TiledRows(homes, count, sizes, wanted, limits), pivots)
 
     def search(self, queries: DataFrame, count: int, probes: int, others_only: bool = False) -> DataFrame:
         """The probed pivots, and the ``count`` closest members in each of their cells."""
-        visits = checkpoint(_nearest_pivots(queries, self.pivots, probes))
-        sizes = self.members.groupBy("tile").agg(F.count("*").alias("size"))
+        visits, visit_count = checkpoint_counted(_nearest_pivots(queries, self.pivots, probes))
 
         def closest(visitors: pa.Table, members: pa.Table) -> pa.Table:
             return _closest(visitors, members, count, others_only)
 
-        found = meet_in_tiles(visits, self.members, sizes, closest, MATCH_SCHEMA, self.limits).unionByName(visits)
+        found = self.members.meet(visits, visit_count, closest, MATCH_SCHEMA).unionByName(visits)
         return found.where(F.col("tile") != F.col("point_id")) if others_only else found
 
 
@@ -116,7 +116,7 @@ def _nearest_pivots(queries: DataFrame, pivots: _Cells | pa.Table, count: int) -
 
 def _probes_needed(cells: _Cells, count: int, tolerance: float, recall: float) -> int:
     """The fewest probes with which a share ``recall`` of a sample is within the tolerance."""
-    vectors = cells.members.drop("tile")
+    vectors = cells.members.rows.drop("tile")
     audited = hash_sample(vectors, "point_id", AUDITED_VECTORS, count).toArrow()
 
     def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +149,7 @@ def approx_nearest_vectors(points: DataFrame, tolerance: float = 0.1, recall: fl
     points = points.select("point_id", "coords")
     # Two copies of a vector are all that any query can need, however many there are.
     copies = by_location(points, F.array_distinct(F.array(F.min("point_id"), F.max("point_id"))).alias("ids"))
-    vectors = checkpoint(copies.select(F.explode("ids").alias("point_id"), "coords"))
-    count = vectors.count()
+    vectors, count = checkpoint_counted(copies.select(F.explode("ids").alias("point_id"), "coords"))
     if count < 2:
         return points.selectExpr("point_id", "bigint(null) AS neighbor_id", "double(null) AS distance")
     cells = _Cells.of(vectors, count, Limits.of(points, dimension_of(points)))

@@ -4,7 +4,8 @@ One side is merged by location and cut into tiles of about equal size, along spl
 sample. A directory with the bounding box of each tile, bounded by ``max_tiles``, goes to every
 task. Each row of the other side then visits only the tiles that can matter to it: tiles out of
 reach are skipped, and tiles wholly inside its ball are counted from the directory. Tiles and their
-visitors meet in one shuffle. Pairs of points are never listed.
+visitors meet in one shuffle. Pairs of points are never listed, and the sample steers only where the
+work is done, not its result.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint_counted
+from ballspark.functions.columns import evaluated_once
 from ballspark.kernels.arrays import blocks, to_axes, to_vectors
-from ballspark.kernels.boxes import Boxes, PointTree
+from ballspark.kernels.boxes import Boxes, PointTree, Splits
 from ballspark.limits import Limits, shuffle_partitions
-from ballspark.operators.partitioning import hash_sample, meet_in_tiles
+from ballspark.operators.cogroup import TiledRows, TileWork
+from ballspark.operators.partitioning import hash_sample
 from ballspark.operators.points import by_location, dimension_of
 
 SAMPLES_PER_TILE = 16
@@ -37,55 +40,71 @@ class Tiling:
     """Distinct locations in tiles.
 
     Attributes:
-        members: ``tile``, the lowest ``point_id`` at the location, ``coords`` and the summed columns.
-        sample: the sampled locations that the tiles were cut from.
+        locations: the lowest ``point_id`` at each location, its ``coords`` and the summed columns.
+        members: the locations with their ``tile``.
+        sample: ``point_id`` and ``coords`` of the locations that the tiles were cut from.
+        splits: the cuts that lead a point to its tile.
         boxes: the bounding box of every tile.
         sizes: the number of locations in every tile.
         totals: for each summed column, its total in every tile.
     """
 
-    members: DataFrame
-    sample: np.ndarray
+    locations: DataFrame
+    members: TiledRows
+    sample: pa.Table
+    splits: Splits
     boxes: Boxes
     sizes: np.ndarray
     totals: np.ndarray
-    limits: Limits
 
     @classmethod
-    def of(cls, points: DataFrame, sums: Sequence[str] = ()) -> Tiling | None:
-        """Tile a point table, adding up the columns ``sums`` per location. None if it is empty."""
+    def of(cls, points: DataFrame, sums: Sequence[str] = (), smallest_tile: int = SMALLEST_TILE) -> Tiling | None:
+        """Tile a point table, adding up the columns ``sums`` per location. None if it is empty.
+
+        A small table gets tiles down to ``smallest_tile`` locations, to keep all cores busy.
+        """
         dimension = dimension_of(points)
         limits = Limits.of(points, dimension)
         merged = [F.min("point_id").cast("long").alias("point_id"), *(F.sum(name).alias(name) for name in sums)]
-        locations = checkpoint(by_location(points, *merged))
-        count = locations.count()
+        locations, count = checkpoint_counted(by_location(points, *merged))
         if not count:
             return None
-        wanted = max(-(-count // limits.tile_rows), min(shuffle_partitions(points), count // SMALLEST_TILE))
+        wanted = max(-(-count // limits.tile_rows), min(shuffle_partitions(points), count // smallest_tile))
         depth = min((wanted - 1).bit_length(), limits.max_tiles.bit_length() - 1)
         drawn = hash_sample(locations, "point_id", max(SAMPLES_PER_TILE << depth, FEWEST_SAMPLES), count)
-        sample = to_axes(drawn.select("coords").toArrow()["coords"])
-        splits = PointTree(sample, depth)
+        sample = drawn.select("point_id", "coords").toArrow()
+        splits = PointTree(to_axes(sample["coords"]), depth).splits
 
         @F.arrow_udf("long")
         def tile_of(coords: pa.Array) -> pa.Array:
             return pa.array(splits.leaf_of(to_axes(coords)))
 
-        members = checkpoint(locations.withColumn("tile", tile_of("coords")))
-        return cls(members, sample, *_directory(members, 1 << depth, dimension, sums), limits)
+        tiled = locations.withColumn("tile", evaluated_once(tile_of("coords")))
+        boxes, sizes, totals = _directory(tiled, 1 << depth, dimension, sums)
+        size_table = points.sparkSession.createDataFrame(pa.table({"tile": np.arange(len(sizes)), "size": sizes}))
+        members = TiledRows(tiled, count, size_table, len(sizes), limits)
+        return cls(locations, members, sample, splits, boxes, sizes, totals)
+
+    @property
+    def dimension(self) -> int:
+        return len(self.boxes.low)
 
-    def meet(self, visits: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run ``work(visitors, members)`` for every tile named in ``visits``; members come in id order."""
-        sizes = visits.sparkSession.createDataFrame(pa.table({"tile": np.arange(len(self.sizes)), "size": self.sizes}))
-        return meet_in_tiles(visits, self.members, F.broadcast(sizes), work, schema, self.limits)
+    @property
+    def limits(self) -> Limits:
+        return self.members.limits
+
+    def meet(self, visits: DataFrame, work: TileWork, schema: str) -> DataFrame:
+        """Run ``work(visitors, members)`` for every tile named in ``visits``."""
+        return self.members.meet(*checkpoint_counted(visits), work, schema)
 
 
 def _directory(
-    members: DataFrame, tiles: int, dimension: int, sums: Sequence[str]
+    tiled: DataFrame, tiles: int, dimension: int, sums: Sequence[str]
 ) -> tuple[Boxes, np.ndarray, np.ndarray]:
+    """The boxes, sizes and totals of the tiles. An empty tile gets a box that nothing is near."""
     ends = [f"{end}(coords[{axis}])" for end in ("min", "max") for axis in range(dimension)]
     figures = ", ".join([*ends, "double(count(*))", *(f"double(sum(`{name}`))" for name in sums)])
-    found = members.groupBy("tile").agg(F.expr(f"array({figures})").alias("figures")).toArrow()
+    found = tiled.groupBy("tile").agg(F.expr(f"array({figures})").alias("figures")).toArrow()
     table = np.zeros((2 * dimension + 1 + len(sums), tiles))
     low, high, sizes, totals = np.split(table, [dimension, 2 * dimension, 2 * dimension + 1])
     low[:], high[:] = np.inf, -np.inf
@@ -93,39 +112,21 @@ def _directory(
     return Boxes(low, high), sizes[0].astype(np.int64), totals
 
 
-def route(
-    queries: DataFrame, visit: Callable[[pa.Table, np.ndarray], Iterable[dict]], extra_schema: str = ""
-) -> DataFrame:
+def route(queries: DataFrame, visit: Callable[[np.ndarray], Iterable[dict]], *extra_fields: str) -> DataFrame:
     """One row per query and tile that it visits.
 
-    ``visit(block, axes)`` yields the visits as columns: ``row``, the position of the query in the
-    block, ``tile``, and those of ``extra_schema``.
+    ``visit`` gets a block of queries and yields their visits as columns: ``row``, the position of
+    the query in the block, ``tile``, and the ``extra_fields``.
     """
 
     def visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            for columns in visit(block, to_axes(block["coords"])):
+            for columns in visit(to_axes(block["coords"])):
                 rows = block.take(columns.pop("row"))
                 yield from pa.table({"point_id": rows["point_id"], "coords": rows["coords"], **columns}).to_batches()
 
-    schema = ", ".join(filter(None, ["point_id long, coords array<double>, tile long", extra_schema]))
-    return queries.select(F.col("point_id").cast("long"), "coords").mapInArrow(visits, schema)
-
-
-def route_within(queries: DataFrame, tiling: Tiling, reach: float) -> DataFrame:
-    """Send every query to each tile whose box is within the squared distance ``reach``."""
-    boxes = tiling.boxes
-
-    def visit(block: pa.Table, axes: np.ndarray) -> Iterator[dict]:
-        for row, tile in boxes.walk(axes, lambda query, node, near, far: near <= reach):
-            yield {"row": row, "tile": tile}
-
-    return route(queries, visit)
-
-
-def sum_arrays(name: str, length: int) -> Column:
-    """The element-wise sum of an array column of known length, as an aggregate of the same name."""
-    return F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(length))})").alias(name)
+    schema = ", ".join(["point_id long, coords array<double>, tile long", *extra_fields])
+    return queries.selectExpr("bigint(point_id) AS point_id", "coords").mapInArrow(visits, schema)
 
 
 def ball_sums(
@@ -137,40 +138,44 @@ def ball_sums(
     floors: np.ndarray | None = None,
     enough: float = np.inf,
 ) -> DataFrame:
-    """For each query, ``sums``: the ``amounts`` summed over the squared distance ``reach``.
+    """Each query with ``sums``: the ``amounts`` summed within the squared distance ``reach``.
 
     ``totals`` holds the same amounts per tile. With ``floors``, one per sum, a query is left out if
     the directory shows that it reaches none of them. With ``enough``, a first sum that reaches it
     may be returned incomplete, though never below it.
     """
-    boxes, occupied = tiling.boxes, np.flatnonzero(tiling.sizes)
-    has_amounts = totals.any(axis=0)
-
-    def visit(block: pa.Table, axes: np.ndarray) -> Iterator[dict]:
-        rows = np.arange(block.num_rows)
-        inside, at_most = np.zeros((2, len(totals), len(rows)))
-        # Each query hands its sums from the directory to one of its visits, or to any tile if it has none.
-        carrier, cut = occupied[rows % len(occupied)], np.zeros(len(rows), dtype=bool)
+    boxes, occupied, has_amounts = tiling.boxes, np.flatnonzero(tiling.sizes), totals.any(axis=0)
+
+    def visit(axes: np.ndarray) -> Iterator[dict]:
+        rows = np.arange(axes.shape[1])
+        inside, undecided = np.zeros((2, len(totals), len(rows)))
+        # One visit carries what the directory settled. A ball that cuts no tile pays a token visit.
+        carrier, cuts = occupied[rows % len(occupied)], np.zeros(len(rows), dtype=bool)
         for row, tile in boxes.cut_leaves(axes, reach, totals, inside):
-            carrier[row], cut[row] = tile, True
-            for bound, amount in zip(at_most, totals.take(tile, 1), strict=True):
-                np.add.at(bound, row, amount)
+            carrier[row], cuts[row] = tile, True
+            for total, amount in zip(undecided, totals.take(tile, 1), strict=True):
+                np.add.at(total, row, amount)
         if floors is not None:
-            rows = rows[(inside + at_most >= floors[:, None]).any(axis=0)]
-        yield {"row": rows, "tile": carrier[rows], "inside": to_vectors(inside[:, rows]), "cut": cut[rows]}
+            rows = rows[(inside + undecided >= floors[:, None]).any(axis=0)]
+        yield {"row": rows, "tile": carrier[rows], "inside": to_vectors(inside[:, rows]), "cuts": cuts[rows]}
         for row, tile in boxes.walk(axes[:, rows], lambda query, node, near, far: (near <= reach) & (far > reach)):
-            further = (tile != carrier[rows[row]]) & has_amounts[tile]
-            nothing = pa.nulls(further.sum(), pa.list_(pa.float64()))
-            yield {"row": rows[row[further]], "tile": tile[further], "inside": nothing, "cut": further[further]}
+            further = np.flatnonzero((tile != carrier[rows[row]]) & has_amounts[tile])
+            yield {
+                "row": rows[row[further]],
+                "tile": tile[further],
+                "inside": pa.nulls(len(further), pa.list_(pa.float64())),
+                "cuts": np.ones(len(further), dtype=bool),
+            }
 
     def add_up(visitors: pa.Table, members: pa.Table) -> pa.Table:
         tree = PointTree(to_axes(members["coords"]))
-        sums = tree.ball_sums(to_axes(visitors["coords"]), reach, amounts(members), enough) * visitors["cut"].to_numpy()
+        sums = tree.ball_sums(to_axes(visitors["coords"]), reach, amounts(members), enough)
+        sums[:, ~visitors["cuts"].to_numpy()] = 0.0
         return visitors.select(["point_id", "coords", "inside"]).append_column("sums", to_vectors(sums))
 
     schema = "point_id long, coords array<double>, inside array<double>, sums array<double>"
-    partial = tiling.meet(route(queries, visit, "inside array<double>, cut boolean"), add_up, schema)
-    coords = ", ".join(f"max(coords[{axis}])" for axis in range(len(tiling.sample)))
+    partial = tiling.meet(route(queries, visit, "inside array<double>", "cuts boolean"), add_up, schema)
+    coords = ", ".join(f"max(coords[{axis}])" for axis in range(tiling.dimension))
     sums = ", ".join(f"sum(sums[{i}]) + max(inside[{i}])" for i in range(len(totals)))
     return partial.groupBy("point_id").agg(F.expr(f"array({coords}) AS coords"), F.expr(f"array({sums}) AS sums"))
 
@@ -181,16 +186,16 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
     With ``elsewhere``, members at the query's own location do not count, and both columns are null
     if there is no other. The nearest sampled member bounds the search, and so the tiles to visit.
     """
-    boxes, sample = tiling.boxes, PointTree(tiling.sample)
+    boxes, sample = tiling.boxes, PointTree(to_axes(tiling.sample["coords"]))
 
-    def visit(block: pa.Table, axes: np.ndarray) -> Iterator[dict]:
+    def visit(axes: np.ndarray) -> Iterator[dict]:
         _, bound = sample.nearest(axes, elsewhere)
         for row, tile in boxes.walk(axes, lambda query, node, near, far: near <= bound[query]):
             yield {"row": row, "tile": tile, "bound": bound[row]}
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        tree = PointTree(to_axes(members["coords"]))
-        position, squares = tree.nearest(to_axes(visitors["coords"]), elsewhere, visitors["bound"].to_numpy())
+        tree, bound = PointTree(to_axes(members["coords"])), visitors["bound"].to_numpy()
+        position, squares = tree.nearest(to_axes(visitors["coords"]), elsewhere, bound)
         missed = position < 0
         found = pa.table(
             {
@@ -199,7 +204,8 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
                 "nearest_id": pa.array(members["point_id"].to_numpy()[position], mask=missed),
             }
         )
-        return found.filter(~missed | np.isinf(visitors["bound"].to_numpy()))
+        # A query with a finite bound is sure to be answered by some other tile.
+        return found.filter(~missed | np.isinf(bound))
 
     found = tiling.meet(route(queries, visit, "bound double"), search, "point_id long, squared double, nearest_id long")
     best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))

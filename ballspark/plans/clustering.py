@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_budget, require_integer
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.operators.centers import assign_nearest
 from ballspark.operators.coresets import fit_centers, kcenter_outliers_coreset, solve_coreset, weighted_coreset
 from ballspark.operators.evaluation import farthest_per_set, objective, with_outlier_flag
@@ -49,8 +49,8 @@ def run_kcenter_file_reports(lines: DataFrame, output: str, k: int = 3, z: int =
     """Solve every point file of a line table on its own, and write one row each to ``output/reports``."""
     require_budget(k, z)
     with timed("k-center with outliers per file"):
-        points = checkpoint(points_per_file(lines).withColumnRenamed("point_no", "point_id"))
-        log.info("skipped %d lines that hold no point", lines.count() - points.count())
+        points, count = checkpoint_counted(points_per_file(lines).withColumnRenamed("point_no", "point_id"))
+        log.info("skipped %d lines that hold no point", lines.count() - count)
         reports = (
             kcenter_outliers_by(points, ["file_name"], k, z)
             .groupBy("file_name", "n_points", "initial_radius", "final_radius", "guesses")
@@ -84,9 +84,9 @@ def run_coreset_report(
     require_budget(k, z)
     require_integer("shards", shards, 1)
     with timed("reading points"):
-        points = checkpoint(point_set(lines, dimension))
+        points, count = checkpoint_counted(point_set(lines, dimension))
         points = with_dimension(points, dimension_of(points))
-        log.info("skipped %d lines that hold no point", lines.count() - points.count())
+        log.info("skipped %d lines that hold no point", lines.count() - count)
     return publish(coreset_report(points, k, z, shards), f"{output}/report")
 
 

@@ -11,47 +11,55 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.operators.partitioning import lookup_join
-from ballspark.sources.lines import refuse_rejected
+from ballspark.sources.lines import accepted, refuse_rejected, rejected, without_accepted_text
 from ballspark.sources.outputs import AppendTable
-from ballspark.sources.point_files import points_per_file, rejected_point_lines
-from ballspark.sources.transactions import rejected_transaction_lines, typed_transactions
+from ballspark.sources.point_files import numbered_points
+from ballspark.sources.transactions import numbered_transactions
 
 TRANSACTIONS = "file_name string, line_no bigint, product_id string, quantity int, customer_id bigint, country string"
 POINTS = "file_name string, point_no bigint, coords array<double>"
 QUARANTINE = "file_name string, line_no bigint, reason string, line string"
 
-Reader = Callable[[DataFrame], DataFrame]
-
 
 def load_transactions(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Add new transaction files to ``output/transactions``. If ``strict``, a faulty line stops the load."""
     table = AppendTable(lines.sparkSession, f"{output}/transactions", TRANSACTIONS)
-    return _load(lines, output, table, typed_transactions, rejected_transaction_lines, strict)
+    return _load(lines, output, table, numbered_transactions, strict)
 
 
 def load_points(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Add new point files to ``output/points``. If ``strict``, a faulty line stops the load."""
     table = AppendTable(lines.sparkSession, f"{output}/points", POINTS)
-    return _load(lines, output, table, points_per_file, rejected_point_lines, strict)
+    return _load(lines, output, table, numbered_points, strict)
 
 
-def _load(lines: DataFrame, output: str, table: AppendTable, accepted: Reader, rejected: Reader, strict: bool) -> DataFrame:
+def _load(
+    lines: DataFrame, output: str, table: AppendTable, parse: Callable[[DataFrame], DataFrame], strict: bool
+) -> DataFrame:
     ledger = AppendTable(lines.sparkSession, f"{output}/files", "file_name string")
     quarantine = AppendTable(lines.sparkSession, f"{output}/quarantine", QUARANTINE)
 
-    def lines_of(files: DataFrame) -> DataFrame:
-        return lookup_join(lines, files.select("file_name"), ["file_name"], "semi")
-
-    new_files = checkpoint(lines.select("file_name").distinct().join(ledger.read(), "file_name", "anti"))
-    if not new_files.isEmpty():
+    def parsed(files: DataFrame | None) -> DataFrame:
+        chosen = lines if files is None else lookup_join(lines, files.select("file_name"), ["file_name"], "semi")
+        rows = checkpoint(without_accepted_text(parse(chosen)))
         if strict:
-            refuse_rejected(rejected(lines_of(new_files)))
+            refuse_rejected(rows)
+        return rows
+
+    def store(rows: DataFrame, version: int) -> None:
+        quarantine.write(rejected(rows), version)
+        table.write(accepted(rows).select(*StructType.fromDDL(table.schema).names), version)
+
+    started = ledger.versions()
+    if started != table.versions():
+        store(parsed(ledger.read_versions(started[-1:])), started[-1])
+    new_files, count = checkpoint_counted(lines.select("file_name").distinct().join(ledger.read(), "file_name", "anti"))
+    if count:
+        rows = parsed(new_files if started else None)
         ledger.write(new_files)
-    for version in sorted(set(ledger.versions()) - set(table.versions())):
-        batch = lines_of(ledger.read_versions([version]))
-        quarantine.write(rejected(batch), version)
-        table.write(accepted(batch), version)
+        store(rows, ledger.versions()[-1])
     return table.read()

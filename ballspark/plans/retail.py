@@ -10,8 +10,9 @@ from ballspark.checkpoints import checkpoint
 from ballspark.operators import sketches
 from ballspark.operators.partitioning import small_table, spread
 from ballspark.operators.popularity import ALL_COUNTRIES, PAIR, in_country, is_purchase, popularity_listing, top_products
+from ballspark.sources.lines import rejected
 from ballspark.sources.outputs import AppendTable, publish
-from ballspark.sources.transactions import parse_transactions, rejected_transaction_lines
+from ballspark.sources.transactions import parse_transactions
 
 
 def retail_report(lines: DataFrame, top: int, country: str = ALL_COUNTRIES) -> DataFrame:
@@ -55,9 +56,9 @@ def run_retail_report(
     At least ``partitions`` tasks parse the lines; their number does not change the result.
     """
     if partitions is not None:
-        require_integer("partitions", partitions, 1)
-    report = retail_report(spread(lines.select("line"), partitions), top, country)
-    publish(rejected_transaction_lines(lines), f"{output}/quarantine")
+        lines = spread(lines, partitions)
+    report = retail_report(lines, top, country)
+    publish(rejected(parse_transactions(lines)), f"{output}/quarantine")
     return publish(report, f"{output}/report")
 
 

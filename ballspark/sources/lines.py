@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.operators.partitioning import lookup_join
 from ballspark.operators.ranking import with_position
 
@@ -33,26 +33,51 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("place"),
         F.col("value").alias("line"),
     )
-    splits = with_position(checkpoint(raw.select(*split).distinct()), F.struct(*split), name="split_no")
+    splits = with_position(*checkpoint_counted(raw.select(*split).distinct()), F.struct(*split), name="split_no")
     line_id = F.shiftleft("split_no", ROW_BITS) + F.col("place")
     return lookup_join(raw, splits, split, "left").select(line_id.alias("line_id"), "file_name", "line")
 
 
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def read_unordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as just ``file_name`` and ``line``, which saves a scan where order does not matter."""
+    return _named_lines(spark.read.text(path))
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The text files that arrive under ``path``, as a stream of ``file_name`` and ``line``."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return _named_lines(reader.text(path))
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the position of a line in its file, from 1."""
-    return with_position(lines, F.col("line_id"), ["file_name"], "line_no")
+    return with_position(lines, lines.count(), F.col("line_id"), ["file_name"], "line_no")
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that can be read: those without a ``reason`` to reject them."""
+    return parsed.where(F.col("reason").isNull())
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that cannot be read: their file, number if they have one, reason and text."""
+    columns = [name for name in ("file_name", "line_no", "reason", "line") if name in parsed.columns]
+    return parsed.where(F.col("reason").isNotNull()).select(*columns)
+
+
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Forget the text of the lines that can be read, once they are parsed."""
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
-def refuse_rejected(rejected: DataFrame) -> None:
-    """Raise UnreadableLine for the first of the rejected lines, if there is any."""
-    first = rejected.orderBy("file_name", "line_no").first()
+def refuse_rejected(numbered: DataFrame) -> None:
+    """Raise UnreadableLine for the first of the parsed and numbered lines that cannot be read."""
+    first = rejected(numbered).orderBy("file_name", "line_no").first()
     if first is not None:
         raise UnreadableLine(f"{first.file_name}, line {first.line_no}: {first.reason}: {first.line!r}")

@@ -13,7 +13,7 @@ from ballspark.functions.parsing import is_blank, parse_decimals
 from ballspark.functions.vectors import is_finite_vector
 from ballspark.operators.points import with_dimension
 from ballspark.operators.ranking import SLICE, with_slices
-from ballspark.sources.lines import read_lines, refuse_rejected, with_line_numbers
+from ballspark.sources.lines import accepted, read_lines, refuse_rejected, rejected, with_line_numbers
 
 # Values of ``width`` for lines that hold no point.
 BLANK = 0
@@ -34,45 +34,52 @@ def _dimension(keys: list[str]) -> Column:
     return F.min_by("width", F.when(F.col("width") > 0, F.col("first_line"))).over(Window.partitionBy(*keys))
 
 
-def _classify(lines: DataFrame, keys: list[str], dimension: int | None) -> DataFrame:
-    """Every line with either a ``reason`` to reject it or its ``point_no``.
+def numbered_points(lines: DataFrame, per_file: bool = True, dimension: int | None = None) -> DataFrame:
+    """A line table parsed: ``line_no`` from 1, and a ``reason`` to reject the line or its ``point_no`` from 0.
 
-    Each group of ``keys`` is one point set. Lines are numbered within slices of the line order, and
-    a summary of the slices supplies the offsets and the dimension, so a huge file is spread as well.
+    Each file is a point set of its own, or else all are one. Lines are numbered within slices of the
+    line order, and a summary of the slices supplies the offsets and the dimension, so that even one
+    huge file is spread over many tasks.
     """
-    parsed = _parse(with_slices(lines, F.col("line_id")))
-    run = [*keys, SLICE, "width"]
-    runs = parsed.groupBy(*run).agg(F.min("line_id").alias("first_line"), F.count("*").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy(*keys, "width").orderBy(SLICE)) - F.col("size")
-    runs = runs.select(
-        *run, earlier.alias("earlier"), (F.lit(dimension) if dimension else _dimension(keys)).alias("dimension")
+    keys = ["file_name"] if per_file else []
+    run = [*keys, SLICE]
+    parsed = _parse(with_slices(lines, lines.count(), F.col("line_id")))
+    usable = F.col("width").eqNullSafe(F.col("dimension"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        parsed.groupBy(*run, "width")
+        .agg(F.min("line_id").alias("first_line"), F.count("*").alias("size"))
+        .withColumn("dimension", F.lit(dimension) if dimension else _dimension(keys))
+        .groupBy(*run, "dimension")
+        .agg(F.sum("size").alias("lines"), F.sum(F.when(usable, F.col("size"))).alias("points"))
+        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("lines", "points")})
     )
-    reason = (
-        F.when(F.col("width") == BLANK, "blank")
-        .when(F.col("width") == UNREADABLE, "unreadable")
-        .when(F.col("width") != F.col("dimension"), "ragged")
+    in_order = Window.partitionBy(*run).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    reason = F.when(F.col("width") == BLANK, "blank").when(F.col("width") == UNREADABLE, "unreadable")
+    return parsed.join(offsets, run).select(
+        *lines.columns,
+        "coords",
+        reason.when(~usable, "ragged").alias("reason"),
+        (F.col("lines") + F.count("*").over(in_order)).alias("line_no" if per_file else "line_no_overall"),
+        (F.col("points") + F.count_if(usable).over(in_order) - 1).alias("point_no"),
     )
-    point_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*run).orderBy("line_id")) - 1
-    return parsed.join(runs, run).withColumns({"reason": reason, "point_no": point_no})
 
 
 def points_per_file(lines: DataFrame) -> DataFrame:
     """Each file as its own point set: ``file_name``, ``point_no`` from 0 without gaps, ``coords``."""
-    points = _classify(lines, ["file_name"], None).where(F.col("reason").isNull())
-    return points.select("file_name", "point_no", "coords")
+    return accepted(numbered_points(lines)).select("file_name", "point_no", "coords")
 
 
 def point_set(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     """All files as one point set: ``point_id`` from 0 in line order, and ``coords``."""
-    points = _classify(lines, [], dimension).where(F.col("reason").isNull())
+    points = accepted(numbered_points(lines, per_file=False, dimension=dimension))
     points = points.select(F.col("point_no").alias("point_id"), "coords")
     return with_dimension(points, dimension) if dimension else points
 
 
-def rejected_point_lines(lines: DataFrame, per_file: bool = True, dimension: int | None = None) -> DataFrame:
-    """Every line that is blank, unreadable or ragged, with its file and line number."""
-    classified = _classify(with_line_numbers(lines), ["file_name"] if per_file else [], dimension)
-    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+def rejected_point_lines(lines: DataFrame) -> DataFrame:
+    """Every line that is blank, unreadable or ragged for its file, with its line number."""
+    return rejected(numbered_points(lines))
 
 
 def audit_point_files(lines: DataFrame) -> DataFrame:
@@ -103,5 +110,5 @@ def read_points(spark: SparkSession, path: str, dimension: int | None = None, st
     """Point files as one point set. Faulty lines are left out, or refused if ``strict``."""
     lines = read_lines(spark, path)
     if strict:
-        refuse_rejected(rejected_point_lines(lines, per_file=False, dimension=dimension))
+        refuse_rejected(numbered_points(with_line_numbers(lines), per_file=False, dimension=dimension))
     return point_set(lines, dimension)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballspark.functions.columns import evaluated_once
 from ballspark.functions.parsing import is_blank, parse_integer
-from ballspark.sources.lines import read_lines, refuse_rejected, with_line_numbers
+from ballspark.sources.lines import accepted, read_lines, refuse_rejected, rejected, with_line_numbers
 
 # The fields of a line, in order. Any further fields are ignored.
 FIELDS = ("invoice_no", "product_id", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country")
@@ -38,31 +38,24 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     return split.withColumn("_typed", evaluated_once(typed)).select(*lines.columns, "_typed.*", reason.alias("reason"))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that can be read."""
-    return parsed.where(F.col("reason").isNull())
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be read."""
-    return parsed.where(F.col("reason").isNotNull())
+def numbered_transactions(lines: DataFrame) -> DataFrame:
+    """A line table parsed, with each line's ``line_no`` in its file."""
+    return parse_transactions(with_line_numbers(lines))
 
 
 def typed_transactions(lines: DataFrame) -> DataFrame:
     """One typed row per readable line of a line table, with its file and line number."""
-    return accepted(with_line_numbers(parse_transactions(lines))).select("file_name", "line_no", *TYPED_COLUMNS)
+    return accepted(numbered_transactions(lines)).select("file_name", "line_no", *TYPED_COLUMNS)
 
 
 def rejected_transaction_lines(lines: DataFrame) -> DataFrame:
     """Every unreadable line of a line table, with its file, line number and the reason."""
-    # Readable lines are needed for the numbering only, so their text is not shuffled.
-    parsed = parse_transactions(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    return rejected(with_line_numbers(parsed)).select("file_name", "line_no", "reason", "line")
+    return rejected(numbered_transactions(lines))
 
 
 def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Transaction files as a typed table. Unreadable lines are left out, or refused if ``strict``."""
     lines = read_lines(spark, path)
     if strict:
-        refuse_rejected(rejected_transaction_lines(lines))
+        refuse_rejected(numbered_transactions(lines))
     return typed_transactions(lines)

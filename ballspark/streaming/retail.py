@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballspark.operators.popularity import distinct_pairs, product_popularity, with_invoice_period
+from ballspark.sources.lines import accepted, rejected
 from ballspark.sources.outputs import AppendTable, UpsertTable
-from ballspark.sources.transactions import accepted, parse_transactions, rejected
+from ballspark.sources.transactions import parse_transactions
 from ballspark.streaming.jobs import StreamJob, start_query, write_stateful
 
 
@@ -22,7 +23,7 @@ def stream_product_popularity(lines: DataFrame, output: str, every: str | None =
     quarantine = AppendTable(spark, f"{output}/quarantine", "file_name string, reason string, line string")
     queries = [
         start_query(product_popularity(accepted(parsed)), write_stateful(table), output, "popularity", every, "update"),
-        start_query(rejected(parsed).select("file_name", "reason", "line"), quarantine.write, output, "quarantine", every),
+        start_query(rejected(parsed), quarantine.write, output, "quarantine", every),
     ]
     return StreamJob(queries, table)
 

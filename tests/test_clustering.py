@@ -76,6 +76,20 @@ def test_densest_ball(spark):
     assert cover.densest_ball(table.withColumn("weight", F.lit(0.0)), 5).isEmpty()
 
 
+def test_many_candidates_are_narrowed_down_by_cells(spark):
+    draw = random.Random(16)
+    points = {i: (draw.choice([0, 900]) + draw.gauss(0, 9), draw.gauss(0, 9)) for i in range(500)}
+    points |= {i: (draw.uniform(-200, 1100), draw.uniform(-200, 200)) for i in range(500, 580)}
+    with limited(spark, task_rows=200, tile_rows=100):
+        found = cover.greedy_cover(point_table(spark, points), 2, 150)
+        assert_rows(found.drop("coords"), brute_force.cover(points, [1.0] * len(points), 2, 150))
+
+
+def test_rounding_in_sums_does_not_break_a_tie(spark):
+    table = point_table(spark, on_a_line(0, 50, 51), [0.3, 0.1, 0.2])
+    assert_rows(cover.densest_ball(table, 5), [(0, 0.3)])
+
+
 @pytest.mark.parametrize(
     ("points", "weights", "k", "z", "chosen", "run"),
     [

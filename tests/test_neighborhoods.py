@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ballspark.operators import components, neighborhoods, similarity
+from ballspark.operators import components, neighborhoods, similarity, tiles
 from ballspark.operators.partitioning import small_table
 from tests import brute_force
 from tests.conftest import limited
@@ -79,6 +79,17 @@ def test_components_follow_a_long_chain(spark, either_route):
     assert_rows(components.radius_components(point_table(spark, points), 5), brute_force.components(points, 5))
 
 
+@pytest.mark.parametrize("gap", [5, 5.25], ids=["touching", "apart"])
+def test_dense_spots_are_linked_by_points_outside_the_sample(spark, monkeypatch, gap):
+    monkeypatch.setattr(tiles, "FEWEST_SAMPLES", 1)
+    monkeypatch.setattr(tiles, "SAMPLES_PER_TILE", 3)
+    spot = [(x / 4, y / 4) for x in range(-14, 0) for y in range(-7, 7)]
+    mirrored = [(2 + gap - x, y) for x, y in spot[40:]]
+    points = dict(enumerate([*spot, *mirrored, (1.0, 0.0), (1.0 + gap, 0.0), (-8.5, 0.0), (-13.5, 0.0), (99.0, 0.0), spot[0]]))
+    with limited(spark, tile_rows=25):
+        assert_rows(components.radius_components(point_table(spark, points), 5), brute_force.components(points, 5))
+
+
 def test_a_graph_too_large_for_a_task_is_contracted(spark, tiny_limits):
     path, star = [(n, n + 1) for n in range(90)], [(1000, n) for n in range(1001, 1060)]
     edges = small_table(spark, [*path, *star, (-5, -6), (-6, -5), (7, 7)], "a long, b long")

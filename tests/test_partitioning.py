@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ballspark.limits import Limits
 from ballspark.operators import partitioning, ranking
+from ballspark.operators.cogroup import TiledRows
 from ballspark.operators.partitioning import small_table
 from tests.conftest import TINY_LIMITS, configured
 from tests.helpers import assert_rows, rows_of
@@ -59,23 +60,24 @@ def test_a_crowded_tile_meets_every_pair_once_in_bounded_calls(spark, tiny_limit
         return pa.table({"visitors": [visitors.num_rows], "members": [members.num_rows]})
 
     sizes = small_table(spark, [(0, 100)], "tile long, size long")
-    calls = rows_of(partitioning.meet_in_tiles(crowd(300), crowd(100), sizes, sides, "visitors long, members long", Limits.of(sizes)))
+    members = TiledRows(crowd(100), 100, sizes, 1, Limits.of(sizes))
+    calls = rows_of(members.meet(crowd(300), 300, sides, "visitors long, members long"))
     assert sum(visitors * members for visitors, members in calls) == 300 * 100
     assert max(map(max, calls)) <= 2 * TINY_LIMITS["task_rows"]
 
 
-def test_positions_equal_a_plain_sort(spark, skewed):
+def test_positions_equal_a_plain_sort(spark, skewed, either_route):
     seen, expected = Counter(), []
     for row, key, value in sorted(SKEWED, key=lambda row: (-row[2], row[0])):
         seen[key] += 1
         expected.append((row, key, value, seen[key]))
     with configured(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.optimizer.windowGroupLimitThreshold": 2}):
-        assert_rows(ranking.with_position(skewed, F.struct((-F.col("value")).alias("negated"), "row"), ["key"]), expected)
+        assert_rows(ranking.with_position(skewed, len(SKEWED), F.struct((-F.col("value")).alias("negated"), "row"), ["key"]), expected)
         top = ranking.top_per_group(skewed, ["key"], [F.desc("value"), "row"], 5)
         assert_rows(top, [row for row in expected if row[3] <= 5])
 
 
-def test_quantiles_are_exact_where_a_sketch_is_not(spark):
+def test_quantiles_are_exact_where_a_sketch_is_not(spark, either_route):
     values = spark.range(150_000).select((F.col("id") < 7).alias("few"), (F.xxhash64("id") % 40_000 / 8).alias("value"))
     shares = {"low": Fraction(1, 10**6), "median": Fraction(1, 2), "high": Fraction(95, 100), "top": Fraction(1)}
     expected, rows = [], rows_of(values)

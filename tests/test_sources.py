@@ -51,7 +51,7 @@ def outcomes(cases, kind):
     return [(number, line, outcome) for number, (line, outcome) in enumerate(cases, 1) if isinstance(outcome, kind)]
 
 
-def test_transaction_lines_are_typed_or_rejected(spark):
+def test_transaction_lines_are_typed_or_rejected(spark, either_route):
     lines = line_table(spark, {"a": ["first,file"], "b": [line for line, _ in TRANSACTION_CASES]})
     typed = [("b", number, *fields) for number, _, fields in outcomes(TRANSACTION_CASES, tuple)]
     rejected = [("b", number, reason, line) for number, line, reason in outcomes(TRANSACTION_CASES, str)]
