@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 8 << 20
+# Large enough to hide the cost of a NumPy call, small enough for its temporaries to stay in cache.
+BLOCK_BYTES = 2 << 20
 
 
 def to_axes(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -37,9 +38,9 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending).combine_chunks()
 
 
-def runs(table: pa.Table, key: str, order: str) -> Iterator[tuple[int, pa.Table]]:
-    """Every value of an integer ``key`` with its rows, sorted by ``order``."""
+def groups(table: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
+    """Every value of an integer ``key`` with its rows, which keep their order."""
     keys = table[key].to_numpy()
-    rows = np.lexsort((table[order].to_numpy(), keys))
-    for run in np.split(rows, np.flatnonzero(np.diff(keys[rows])) + 1):
-        yield int(keys[run[0]]), table.take(run)
+    rows = np.argsort(keys, kind="stable")
+    for own in filter(len, np.split(rows, np.flatnonzero(np.diff(keys[rows])) + 1)):
+        yield int(keys[own[0]]), table if len(own) == len(keys) else table.take(own)

@@ -9,6 +9,9 @@ import numpy as np
 # Distances are worked out in slabs of about this many values, which stay in the CPU cache.
 SLAB_VALUES = 1 << 16
 
+# Products of coordinates up to this size cannot overflow.
+HUGE = 1e150
+
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared distances between points whose coordinates run along the first axis."""
@@ -38,13 +41,34 @@ def nearest(axes: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Position of each point's nearest center, the first on ties, and the squared distance."""
     owner = np.zeros(axes.shape[1], dtype=np.int64)
     best = np.full(axes.shape[1], np.inf)
-    for position, center in enumerate(centers.T):
-        squares = squared(axes, center)
-        owner[squares < best] = position
-        np.minimum(best, squares, out=best)
+    for rows in slabs(len(best), 4):
+        for position, center in enumerate(centers.T):
+            squares = squared(axes[:, rows], center)
+            np.putmask(owner[rows], squares < best[rows], position)
+            np.minimum(best[rows], squares, out=best[rows])
     return owner, best
 
 
+def closest_few(queries: np.ndarray, axes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the positions of up to ``count`` closest points and their squared distances.
+
+    A matrix product picks the points, which is much faster in high dimension but may settle a near
+    tie either way. Their distances are then worked out exactly.
+    """
+    count = min(count, axes.shape[1])
+    position = np.empty((queries.shape[1], count), dtype=np.int64)
+    origin = np.median(axes, axis=1, keepdims=True)
+    left, right = (np.clip(side - origin, -HUGE, HUGE) for side in (queries, axes))
+    half_norms = np.square(right).sum(axis=0) / 2
+    for rows in slabs(len(position), len(half_norms) // 4):
+        closeness = left[:, rows].T @ right
+        closeness -= half_norms
+        for rank in range(count):
+            position[rows, rank] = closeness.argmax(axis=1)
+            closeness[np.arange(len(closeness)), position[rows, rank]] = -np.inf
+    return position, np.column_stack([squared(queries, axes.take(column, 1)) for column in position.T])
+
+
 def reach_of(radius: float) -> float:
     """The largest squared distance whose root is at most ``radius``.
 

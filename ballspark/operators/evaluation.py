@@ -56,6 +56,12 @@ def with_outlier_flag(assigned: DataFrame, z: int) -> DataFrame:
     return assigned.withColumn("is_outlier", (F.col("distance") > last.distance) | tied)
 
 
+def cluster_members(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
+    """All points but the z outliers, with their ``center_rank`` and ``distance``."""
+    assigned = with_nearest(points.select("point_id", "coords"), centers)
+    return with_outlier_flag(assigned, z).where(~F.col("is_outlier")).drop("is_outlier")
+
+
 def objective(points: DataFrame, centers: DataFrame, z: int, center_id: str = "center_rank") -> float:
     """The objective of one center set. Outliers beyond the broadcast bound are counted, not listed."""
     require_integer("z", z, 0)

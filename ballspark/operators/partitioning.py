@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -13,10 +14,14 @@ from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint, checkpoint_counted
+from ballspark.kernels.arrays import blocks
 from ballspark.limits import Limits, shuffle_partitions
 
 GROUP = "_group"
 
+# Most partial results that one task is given to merge.
+MERGED_AT_ONCE = 256
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
@@ -79,6 +84,40 @@ def group_over_tasks(df: DataFrame, keys: Sequence[str], number: str | None = No
     return df.withColumn("_task", task).repartitionById(partitions, "_task").groupBy("_task", *keys)
 
 
+def fold_partitions(df: DataFrame, condense: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Shrink every partition to a summary of bounded size, without holding more than a block of it.
+
+    ``condense`` gets the summary so far followed by new rows, and returns the new summary.
+    """
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = None
+        for block in blocks(batches):
+            summary = condense(block if summary is None else pa.concat_tables([summary, block]))
+        if summary is not None:
+            yield from summary.to_batches()
+
+    return df.mapInArrow(fold, df.schema)
+
+
+def merge_summaries(partial: DataFrame, condense: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Fold the summaries of all partitions into one, by way of a middle layer if there are many."""
+    partitions = shuffle_partitions(partial)
+    if partitions > MERGED_AT_ONCE:
+        partial = fold_partitions(partial.repartition(math.isqrt(partitions)), condense)
+    return fold_partitions(partial.repartition(1), condense)
+
+
+def drop_nearby_repeats(df: DataFrame) -> DataFrame:
+    """Drop the rows that repeat within a block. Unlike a partial aggregate, this works on streams."""
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield from block.group_by(block.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct, df.schema)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", width: int = 1) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however skewed the keys of ``rows`` are.
 
@@ -95,25 +134,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def split_large_groups(
-    df: DataFrame, keys: Sequence[str], max_rows: int, batch_size: int
+    points: DataFrame, keys: Sequence[str], max_rows: int, batch_size: int
 ) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
-    """Separate the groups that are too large for one task.
+    """Separate the groups that are too large for one task, and store them for repeated scans.
 
     Returns the rows of the groups of at most ``max_rows``, and the other groups in batches of at
     most ``batch_size``. A batch is its keys and its rows, both with a number from 0 in ``GROUP``.
+    Its rows are cut by ``point_id`` into even partitions, each with long runs of a single group.
     """
     batches = []
     while True:
-        large = _largest_groups(df, keys, max_rows, batch_size).toArrow()
+        large = _largest_groups(points, keys, max_rows, batch_size).toArrow()
         if large.num_rows:
             numbers = pa.array(range(large.num_rows), pa.int32())
-            groups = df.sparkSession.createDataFrame(large.append_column(GROUP, numbers))
+            groups = points.sparkSession.createDataFrame(large.append_column(GROUP, numbers))
+            # Keys are joined as one struct, in which nulls are equal.
             lookup = F.broadcast(groups.select(F.struct(*keys).alias("_key"), GROUP))
-            keyed = df.withColumn("_key", F.struct(*keys))
-            batches.append((groups, keyed.join(lookup, "_key").drop("_key")))
-            df = keyed.join(lookup, "_key", "anti").drop("_key")
+            keyed = points.withColumn("_key", F.struct(*keys))
+            rows = keyed.join(lookup, "_key").drop("_key")
+            laid_out = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id").sortWithinPartitions(GROUP)
+            batches.append((groups, checkpoint(laid_out)))
+            points = keyed.join(lookup, "_key", "anti").drop("_key")
         if large.num_rows < batch_size:
-            return df, batches
+            return points, batches
 
 
 def _largest_groups(df: DataFrame, keys: Sequence[str], above: int, count: int) -> DataFrame:

@@ -64,7 +64,7 @@ def count_buyers(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def product_popularity(transactions: DataFrame, country: str = ALL_COUNTRIES, by: Sequence[str] = ()) -> DataFrame:
-    """The popularity of every purchased product, for each group of ``by``. Works on streams too."""
+    """The popularity of every purchased product, for each group of ``by``."""
     return count_buyers(distinct_pairs(transactions, country, by), by)
 
 

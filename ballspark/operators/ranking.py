@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import array_literal
 from ballspark.limits import Limits, shuffle_partitions
-from ballspark.operators.partitioning import hash_sample, lookup_join
+from ballspark.operators.partitioning import MERGED_AT_ONCE, hash_sample, lookup_join
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
@@ -29,16 +30,23 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of every group in ``order``, numbered from 1.
 
-    Spark cuts groups down before the shuffle if ``count`` is within its group-limit threshold.
-    Beyond that, every input partition's share of a group is ranked on its own first.
+    Spark cuts every task's share of a group down before the shuffle, if ``count`` is within its
+    group-limit threshold. Beyond that, or with very many tasks, salted steps come first, so that the
+    last one never sorts more than a few partial tops.
     """
 
     def cut(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
         return numbered.where(F.col(rank) <= count)
 
+    def salted_cut(rows: DataFrame, salts: int) -> DataFrame:
+        return cut(rows.withColumn("_salt", F.spark_partition_id() % salts), [*keys, "_salt"]).drop("_salt")
+
+    partitions = shuffle_partitions(df)
     if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = cut(df.withColumn("_salt", F.spark_partition_id()), [*keys, "_salt"]).drop("_salt")
+        df = salted_cut(df, partitions)
+    if partitions > MERGED_AT_ONCE:
+        df = salted_cut(df, math.isqrt(partitions))
     return cut(df, keys)
 
 

@@ -2,7 +2,7 @@
 
 A share of the vectors serve as pivots, and every vector lives in the cell of its nearest pivot. A
 query searches only the cells of its few nearest pivots. Pivots too many to broadcast are searched
-in the same way, one level up, so the work per vector grows with the logarithm of the table.
+in the same way, one level up, so cells stay small however large the table is.
 
 How many cells to probe is measured, not assumed: a sample of queries is answered exactly first.
 """
@@ -26,50 +26,29 @@ from ballspark.limits import Limits
 from ballspark.operators.cogroup import TiledRows
 from ballspark.operators.partitioning import hash_sample, hash_share
 from ballspark.operators.points import by_location, dimension_of
-from ballspark.operators.ranking import top_per_group
 from ballspark.timing import log
 
-CELL_VECTORS = 256
+# Searching a cell of the largest size costs a query about as much as being shuffled there.
+SMALLEST_CELL = 256
+LARGEST_CELL = 4096
 BROADCAST_PIVOTS = 4096
+
 AUDITED_VECTORS = 400
-AUDITED_PROBES = 64
+AUDITED_PROBES = 32
 
 # With two pivots in hand, every query has a candidate other than itself.
 FEWEST_PROBES = 2
 
-MATCH_SCHEMA = "point_id long, coords array<double>, tile long, squared double, probe int"
-
-
-def _closest(queries: pa.Table, members: pa.Table, count: int, others_only: bool = False) -> pa.Table:
-    """Each query with its ``count`` closest members: their id as ``tile``, ranked by ``probe`` from 1."""
-    here, there = to_axes(queries["coords"]), to_axes(members["coords"])
-    own_ids, ids = queries["point_id"].to_numpy(), members["point_id"].to_numpy()
-    wanted = min(count + others_only, len(ids))
-    # A matrix product shortlists the members; only their distances are worked out exactly.
-    with np.errstate(over="ignore", invalid="ignore"):
-        origin = np.median(there, axis=1, keepdims=True)
-        left, right = (here - origin).T, there - origin
-        norms = np.square(right).sum(axis=0) / 2
-        shortlist = np.vstack(
-            [
-                (norms - left[rows] @ right).argpartition(wanted - 1, axis=1)[:, :wanted].copy()
-                for rows in distances.slabs(len(left), len(ids))
-            ]
-        )
-    squares = np.column_stack([distances.squared(here, there.take(column, 1)) for column in shortlist.T])
-    excluded = (ids[shortlist] == own_ids[:, None]) & others_only
-    order = np.lexsort((ids[shortlist], squares, excluded), axis=1)[:, :count]
-    row, probe = np.nonzero(~np.take_along_axis(excluded, order, axis=1))
-    column = order[row, probe]
-    return pa.table(
-        {
-            "point_id": own_ids[row],
-            "coords": queries["coords"].take(row),
-            "tile": ids[shortlist[row, column]],
-            "squared": squares[row, column],
-            "probe": queries["probe"].take(row) if "probe" in queries.column_names else (probe + 1).astype(np.int32),
-        }
+MATCHES = "matches array<struct<squared: double, id: long>>"
+
+
+def _matches(queries: pa.Table, members: pa.Table, count: int) -> pa.Array:
+    """For each query, its ``count`` closest members in no particular order."""
+    position, squares = distances.closest_few(to_axes(queries["coords"]), to_axes(members["coords"]), count)
+    found = pa.StructArray.from_arrays(
+        [squares.ravel(), members["point_id"].to_numpy()[position.ravel()]], ["squared", "id"]
     )
+    return pa.ListArray.from_arrays(np.arange(0, position.size + 1, position.shape[1], dtype=np.int32), found)
 
 
 @dataclass(frozen=True)
@@ -81,58 +60,69 @@ class _Cells:
 
     @classmethod
     def of(cls, vectors: DataFrame, count: int, limits: Limits, level: int = 1) -> _Cells:
-        wanted = max(FEWEST_PROBES, count // CELL_VECTORS)
-        if wanted <= max(FEWEST_PROBES, min(BROADCAST_PIVOTS, limits.broadcast_rows)):
-            pivots = hash_sample(vectors, "point_id", wanted, count, seed=level).toArrow()
+        cells = max(FEWEST_PROBES, count // min(max(2 * math.isqrt(count), SMALLEST_CELL), LARGEST_CELL))
+        if cells <= max(FEWEST_PROBES, min(BROADCAST_PIVOTS, limits.broadcast_rows)):
+            pivots = hash_sample(vectors, "point_id", cells, count, seed=level).toArrow()
         else:
-            drawn, wanted = checkpoint_counted(hash_share(vectors, "point_id", wanted, count, seed=level))
-            pivots = cls.of(drawn, wanted, limits, level + 1)
-        homes = checkpoint(_nearest_pivots(vectors, pivots, 1).select("point_id", "coords", "tile"))
+            drawn, cells = checkpoint_counted(hash_share(vectors, "point_id", cells, count, seed=level))
+            pivots = cls.of(drawn, cells, limits, level + 1)
+        homes = checkpoint(_probes(vectors, pivots, 1).select("point_id", "coords", "tile"))
         sizes = homes.groupBy("tile").agg(F.count("*").alias("size"))
-        return cls(TiledRows(homes, count, sizes, wanted, limits), pivots)
+        return cls(TiledRows(homes, count, sizes, cells, limits), pivots)
 
-    def search(self, queries: DataFrame, count: int, probes: int, others_only: bool = False) -> DataFrame:
-        """The probed pivots, and the ``count`` closest members in each of their cells."""
-        visits, visit_count = checkpoint_counted(_nearest_pivots(queries, self.pivots, probes))
+    def search(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
+        """Per query and ``probe``, as ``matches``: the pivot, and the ``count`` closest in its cell."""
 
         def closest(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _closest(visitors, members, count, others_only)
+            return visitors.select(["point_id", "probe"]).append_column("matches", _matches(visitors, members, count))
 
-        found = self.members.meet(visits, visit_count, closest, MATCH_SCHEMA).unionByName(visits)
-        return found.where(F.col("tile") != F.col("point_id")) if others_only else found
+        visits, size = checkpoint_counted(_probes(queries, self.pivots, probes))
+        in_cells = self.members.meet(visits, size, closest, f"point_id long, probe int, {MATCHES}")
+        return in_cells.union(visits.selectExpr("point_id", "probe", "array(struct(squared, tile AS id))"))
 
 
-def _nearest_pivots(queries: DataFrame, pivots: _Cells | pa.Table, count: int) -> DataFrame:
-    if isinstance(pivots, _Cells):
-        found = pivots.search(queries, count, max(count, 2 * FEWEST_PROBES)).dropDuplicates(["point_id", "tile"])
-        return top_per_group(found, ["point_id"], ["squared", "tile"], count, "probe")
+def _probes(queries: DataFrame, pivots: _Cells | pa.Table, count: int) -> DataFrame:
+    """Each query with its ``count`` nearest pivots: their id as ``tile``, numbered by ``probe`` from 0."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield from _closest(pa.table(batch), pivots, count).to_batches()
+        for block in blocks(batches):
+            yield from block.append_column("matches", _matches(block, pivots, count)).to_batches()
+
+    if isinstance(pivots, _Cells):
+        found = pivots.search(queries, count, max(count, 2 * FEWEST_PROBES)).groupBy("point_id")
+        matched = queries.join(found.agg(F.flatten(F.collect_list("matches")).alias("matches")), "point_id")
+    else:
+        matched = queries.mapInArrow(scan, f"point_id long, coords array<double>, {MATCHES}")
+    nearest = F.posexplode(F.slice(F.array_distinct(F.sort_array("matches")), 1, count)).alias("probe", "pivot")
+    return matched.select("point_id", "coords", nearest).selectExpr(
+        "point_id", "coords", "probe", "pivot.id AS tile", "pivot.squared"
+    )
+
 
-    return queries.mapInArrow(scan, MATCH_SCHEMA)
+def _others(found: DataFrame) -> DataFrame:
+    """One row per match, without a query's match with itself."""
+    return found.select("*", F.inline("matches")).where(F.col("id") != F.col("point_id"))
 
 
-def _probes_needed(cells: _Cells, count: int, tolerance: float, recall: float) -> int:
+def _probes_needed(cells: _Cells, tolerance: float, recall: float) -> int:
     """The fewest probes with which a share ``recall`` of a sample is within the tolerance."""
     vectors = cells.members.rows.drop("tile")
-    audited = hash_sample(vectors, "point_id", AUDITED_VECTORS, count).toArrow()
+    audited = hash_sample(vectors, "point_id", AUDITED_VECTORS, cells.members.count).toArrow()
 
     def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            yield from _closest(audited, block, 1, others_only=True).to_batches()
+            yield from audited.select(["point_id"]).append_column("matches", _matches(audited, block, 2)).to_batches()
 
-    truth = vectors.mapInArrow(exact, MATCH_SCHEMA).groupBy("point_id").agg(F.min("squared").alias("least"))
+    truth = _others(vectors.mapInArrow(exact, f"point_id long, {MATCHES}"))
+    allowed = truth.groupBy("point_id").agg(((1 + tolerance) ** 2 * F.min("squared")).alias("allowed"))
     queries = vectors.sparkSession.createDataFrame(audited, vectors.schema)
-    good = F.col("squared") <= (1 + tolerance) ** 2 * F.col("least")
     wanted, probes = math.ceil(recall * audited.num_rows), AUDITED_PROBES
     while True:
-        found = cells.search(queries, 1, probes, others_only=True).join(truth, "point_id").where(good)
-        needed = sorted(row.probe for row in found.groupBy("point_id").agg(F.min("probe").alias("probe")).collect())
+        good = _others(cells.search(queries, 2, probes)).join(allowed, "point_id").where("squared <= allowed")
+        needed = sorted(first + 1 for _, first in good.groupBy("point_id").agg(F.min("probe")).collect())
         if len(needed) >= wanted:
             return max(FEWEST_PROBES, needed[wanted - 1])
-        if probes * CELL_VECTORS >= count:
+        if probes >= cells.members.tiles:
             return probes
         probes *= 4
 
@@ -146,15 +136,15 @@ def approx_nearest_vectors(points: DataFrame, tolerance: float = 0.1, recall: fl
     require_non_negative("tolerance", tolerance)
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-    points = points.select("point_id", "coords")
+    points = points.select(F.col("point_id").cast("long"), "coords")
     # Two copies of a vector are all that any query can need, however many there are.
     copies = by_location(points, F.array_distinct(F.array(F.min("point_id"), F.max("point_id"))).alias("ids"))
     vectors, count = checkpoint_counted(copies.select(F.explode("ids").alias("point_id"), "coords"))
     if count < 2:
         return points.selectExpr("point_id", "bigint(null) AS neighbor_id", "double(null) AS distance")
     cells = _Cells.of(vectors, count, Limits.of(points, dimension_of(points)))
-    probes = _probes_needed(cells, count, tolerance, recall)
+    probes = _probes_needed(cells, tolerance, recall)
     log.info("probing %d cells per vector", probes)
-    found = cells.search(points, 1, probes, others_only=True)
-    best = found.groupBy("point_id").agg(F.min(F.struct("squared", "tile")).alias("best"))
-    return best.select("point_id", F.col("best.tile").alias("neighbor_id"), F.sqrt("best.squared").alias("distance"))
+    found = _others(cells.search(points, 2, probes))
+    best = found.groupBy("point_id").agg(F.min(F.struct("squared", "id")).alias("best"))
+    return best.selectExpr("point_id", "best.id AS neighbor_id", "sqrt(best.squared) AS distance")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.kernels.arrays import to_axes
-from ballspark.limits import shuffle_partitions
+from ballspark.operators.partitioning import fold_partitions, merge_summaries
 from ballspark.operators.points import dimension_of, with_dimension, with_weights
 
 SUMMARY_SCHEMA = "point_id long, coords array<double>, weight double, level int"
@@ -45,22 +45,17 @@ def capacity_for(balls: int, dimension: int, cells_per_radius: int) -> int:
 def summarize(points: DataFrame, capacity: int, earlier: DataFrame | None = None) -> DataFrame:
     """The summary of ``points`` together with an ``earlier`` summary of the same capacity.
 
-    Every task summarizes its own rows, and only those summaries are shuffled, in two merge steps.
+    Every task summarizes its own rows, and only those summaries are shuffled.
     """
     require_integer("capacity", capacity, 1)
-
-    def absorb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = []
-        for batch in filter(len, batches):
-            summary = _coarsen(pa.Table.from_batches([*summary, batch]), capacity).to_batches()
-        yield from summary
-
-    rows = with_weights(points).select(F.col("point_id").cast("long"), "coords", "weight", F.lit(FINEST_LEVEL).alias("level"))
-    partial = rows.mapInArrow(absorb, SUMMARY_SCHEMA)
-    merged = partial.repartition(math.isqrt(shuffle_partitions(points)), "point_id").mapInArrow(absorb, SUMMARY_SCHEMA)
+    coarsen = partial(_coarsen, capacity=capacity)
+    rows = with_weights(points).select(
+        F.col("point_id").cast("long"), "coords", "weight", F.lit(FINEST_LEVEL).alias("level")
+    )
+    summaries = fold_partitions(rows, coarsen)
     if earlier is not None:
-        merged = merged.unionByName(earlier)
-    return with_dimension(merged.repartition(1).mapInArrow(absorb, SUMMARY_SCHEMA), dimension_of(points))
+        summaries = summaries.unionByName(earlier)
+    return with_dimension(merge_summaries(summaries, coarsen), dimension_of(points))
 
 
 def _cells(axes: np.ndarray, level: int) -> np.ndarray:

@@ -71,8 +71,8 @@ class Tiling:
             return None
         wanted = max(-(-count // limits.tile_rows), min(shuffle_partitions(points), count // smallest_tile))
         depth = min((wanted - 1).bit_length(), limits.max_tiles.bit_length() - 1)
-        drawn = hash_sample(locations, "point_id", max(SAMPLES_PER_TILE << depth, FEWEST_SAMPLES), count)
-        sample = drawn.select("point_id", "coords").toArrow()
+        size = max(FEWEST_SAMPLES, SAMPLES_PER_TILE << depth, min(count // 128, limits.broadcast_rows))
+        sample = hash_sample(locations.select("point_id", "coords"), "point_id", size, count).toArrow()
         splits = PointTree(to_axes(sample["coords"]), depth).splits
 
         @F.arrow_udf("long")

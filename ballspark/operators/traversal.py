@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_integer
 from ballspark.kernels import distances, greedy
-from ballspark.kernels.arrays import blocks, runs, to_axes
+from ballspark.kernels.arrays import blocks, groups, to_axes
 from ballspark.limits import Limits
 from ballspark.operators.partitioning import GROUP, group_over_tasks, split_large_groups, union_all
 from ballspark.operators.points import dimension_of, with_dimension, with_weights
@@ -71,32 +71,34 @@ def farthest_first_by(points: DataFrame, keys: Sequence[str], k: int, seed: int
     return with_dimension(union_all(parts), dimension)
 
 
-def _picks(group: pa.Table, keys: Sequence[str], walk: greedy.Traversal) -> pa.Table:
-    ranks = np.arange(len(walk.picks), dtype=np.int32)
-    picked = group.select([*keys, "point_id", "coords"]).take(walk.picks)
-    return picked.add_column(len(keys), "center_rank", pa.array(ranks)).append_column(
-        "gap", pa.array(np.sqrt(walk.gaps), mask=ranks == 0)
-    )
+def _picks(group: pa.Table, keys: Sequence[str], k: int) -> pa.Table:
+    """Traverse one group in memory. If it has weights, the picks get their weight and radius."""
+    order = np.argsort(group[ORDER].to_numpy())
+    walk = greedy.traverse(to_axes(group["coords"]).take(order, 1), k)
+    picked, ranks = pa.array(order[walk.picks]), np.arange(len(walk.picks), dtype=np.int32)
+    columns = {name: group[name].take(picked) for name in (*keys, "point_id", "coords")}
+    columns |= {"center_rank": ranks, "gap": pa.array(np.sqrt(walk.gaps), mask=ranks == 0)}
+    if "weight" in group.column_names:
+        weights = group["weight"].to_numpy()[order]
+        columns["weight"], columns["radius"] = greedy.cluster_totals(walk.owner, walk.squares, weights, len(ranks))
+    return pa.table(columns)
 
 
 def _traverse_in_tasks(rows: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     def traverse(group: pa.Table) -> pa.Table:
-        group = group.sort_by(ORDER)
-        walk = greedy.traverse(to_axes(group["coords"]), k)
-        weight, radius = greedy.cluster_totals(walk.owner, walk.squares, group["weight"].to_numpy(), len(walk.picks))
-        return _picks(group, keys, walk).append_column("weight", pa.array(weight)).append_column("radius", pa.array(radius))
+        return _picks(group, keys, k)
 
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(f"{PICK_SCHEMA}, weight double, radius double")])
     return group_over_tasks(rows, keys).applyInArrow(traverse, schema)
 
 
-def _traverse_spread(groups: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+def _traverse_spread(keys: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     picks = _traverse_by_drafts(rows, k)
     drafts = _drafts(picks)
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            for group, own in runs(block, GROUP, ORDER):
+            for group, own in groups(block, GROUP):
                 ranks = np.arange(drafts[group].shape[1], dtype=np.int32)
                 owner, squares = distances.nearest(to_axes(own["coords"]), drafts[group])
                 weight, radius = greedy.cluster_totals(owner, squares, own["weight"].to_numpy(), len(ranks))
@@ -105,25 +107,24 @@ def _traverse_spread(groups: DataFrame, rows: DataFrame, k: int) -> DataFrame:
                 )
 
     clusters = (
-        rows.select(GROUP, ORDER, "coords", "weight")
+        rows.select(GROUP, "coords", "weight")
         .mapInArrow(tally, f"{GROUP} int, center_rank int, weight double, radius double")
         .groupBy(GROUP, "center_rank")
         .agg(F.sum("weight").alias("weight"), F.max("radius").alias("radius"))
     )
-    centers = groups.join(rows.sparkSession.createDataFrame(picks, f"{GROUP} int, {PICK_SCHEMA}"), GROUP)
+    centers = keys.join(rows.sparkSession.createDataFrame(picks, f"{GROUP} int, {PICK_SCHEMA}"), GROUP)
     return centers.join(clusters, [GROUP, "center_rank"], "left").drop(GROUP)
 
 
 def _drafts(picks: pa.Table) -> Drafts:
-    return {group: to_axes(own["coords"]) for group, own in runs(picks, GROUP, "center_rank")} if picks.num_rows else {}
+    return {group: to_axes(own["coords"]) for group, own in groups(picks.sort_by("center_rank"), GROUP)}
 
 
 def _traverse_by_drafts(rows: DataFrame, k: int) -> pa.Table:
     """The exact picks of every numbered group; at most k rows per group are ever collected."""
 
     def redraft(nominees: pa.Table) -> pa.Table:
-        nominees = nominees.sort_by(ORDER)
-        return _picks(nominees, [GROUP], greedy.traverse(to_axes(nominees["coords"]), k))
+        return _picks(nominees, [GROUP], k)
 
     rows = rows.select(GROUP, ORDER, "point_id", "coords")
     drafts: Drafts = {}
@@ -143,12 +144,12 @@ def _nominate(rows: DataFrame, drafts: Drafts, k: int) -> DataFrame:
 
     def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            for group, own in runs(block, GROUP, ORDER):
+            for group, own in groups(block, GROUP):
                 axes = to_axes(own["coords"])
-                draft, positions = drafts.get(group, axes[:, :0]), np.arange(own.num_rows)
+                draft, order = drafts.get(group, axes[:, :0]), own[ORDER].to_numpy()
                 squares, named = np.full(own.num_rows, np.inf), []
                 for step in range(k):
-                    farthest = distances.largest(squares, positions, NOMINEES_PER_BLOCK) if step else positions[:1]
+                    farthest = distances.largest(squares, order, NOMINEES_PER_BLOCK) if step else [order.argmin()]
                     if squares[farthest[0]] == 0:
                         break
                     named.append((farthest, np.full(len(farthest), step), squares[farthest]))

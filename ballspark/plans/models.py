@@ -14,9 +14,9 @@ from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.limits import Limits
 from ballspark.operators.centers import assign_nearest, with_nearest
+from ballspark.operators.kmeans import mean_coords
 from ballspark.operators.partitioning import hash_sample, keep_small, lookup_join
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension
-from ballspark.operators.refinement import mean_coords
 from ballspark.operators.traversal import farthest_first
 
 SAMPLES_PER_PROTOTYPE = 5

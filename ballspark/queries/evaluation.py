@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballspark.operators import evaluation, refinement
+from ballspark.operators import evaluation, kmeans, recentering
 from ballspark.operators.points import with_axes
 from ballspark.operators.traversal import farthest_first
 from ballspark.queries.inputs import SPACE_DIMENSION, centers, points, weighted_points
@@ -138,7 +138,7 @@ QUALIFY row_number() OVER (PARTITION BY center_rank ORDER BY new_radius, new_cen
 
 def recenter_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every current cluster, the member that would be its best center and the radius it would give."""
-    return refinement.recenter_clusters(points(spark, sf_dir), centers(spark, sf_dir, "current"), OUTLIERS)
+    return recentering.recenter_clusters(points(spark, sf_dir), centers(spark, sf_dir, "current"), OUTLIERS)
 
 
 TRIMMED_KMEANS_SQL = f"""WITH RECURSIVE {POINTS}, {CURRENT_CENTERS}, moving AS (
@@ -159,7 +159,7 @@ SELECT center_rank, coords[1] AS x1, coords[2] AS x2, coords[3] AS x3, n_members
 
 def trimmed_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current centers after ten moves to the mean of their clusters, ignoring the outliers."""
-    moved = refinement.trimmed_kmeans(points(spark, sf_dir), centers(spark, sf_dir, "current"), OUTLIERS, iterations=10)
+    moved = kmeans.trimmed_kmeans(points(spark, sf_dir), centers(spark, sf_dir, "current"), OUTLIERS, iterations=10)
     return with_axes(moved, SPACE_DIMENSION)
 
 

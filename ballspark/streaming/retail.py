@@ -2,27 +2,33 @@
 
 A buyer may come back after any time and rows may be any amount late, so there is no watermark: the
 state store keeps one entry per distinct pair. It is keyed by product and customer, which spreads a
-hot product over all partitions.
+hot product over all partitions, and copies of a hot pair are thinned out before they get there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ballspark.operators.popularity import distinct_pairs, product_popularity, with_invoice_period
+from ballspark.operators.partitioning import drop_nearby_repeats
+from ballspark.operators.popularity import count_buyers, product_customer_pairs, with_invoice_period
 from ballspark.sources.lines import accepted, rejected
 from ballspark.sources.outputs import AppendTable, UpsertTable
 from ballspark.sources.transactions import parse_transactions
 from ballspark.streaming.jobs import StreamJob, start_query, write_stateful
 
 
+def _new_pairs(transactions: DataFrame, *by: str) -> DataFrame:
+    return drop_nearby_repeats(product_customer_pairs(transactions, by=by)).dropDuplicates()
+
+
 def stream_product_popularity(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Upsert changed products into ``output/popularity``; unreadable lines go to ``output/quarantine``."""
     spark, parsed = lines.sparkSession, parse_transactions(lines)
     table = UpsertTable(spark, f"{output}/popularity", "product_id string, popularity bigint", ["product_id"])
     quarantine = AppendTable(spark, f"{output}/quarantine", "file_name string, reason string, line string")
+    popularity = count_buyers(_new_pairs(accepted(parsed)))
     queries = [
-        start_query(product_popularity(accepted(parsed)), write_stateful(table), output, "popularity", every, "update"),
+        start_query(popularity, write_stateful(table), output, "popularity", every, "update"),
         start_query(rejected(parsed), quarantine.write, output, "quarantine", every),
     ]
     return StreamJob(queries, table)
@@ -31,12 +37,13 @@ def stream_product_popularity(lines: DataFrame, output: str, every: str | None =
 def stream_distinct_pairs(transactions: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Append each product-customer pair to ``output/pairs`` when its first purchase arrives."""
     table = AppendTable(transactions.sparkSession, f"{output}/pairs", "product_id string, customer_id bigint")
-    return StreamJob([start_query(distinct_pairs(transactions), write_stateful(table), output, "pairs", every)], table)
+    return StreamJob([start_query(_new_pairs(transactions), write_stateful(table), output, "pairs", every)], table)
 
 
 def stream_daily_popularity(transactions: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Upsert buyers per invoice date and product into ``output/daily_popularity``; late rows correct it."""
     schema = "invoice_date date, product_id string, popularity bigint"
     table = UpsertTable(transactions.sparkSession, f"{output}/daily_popularity", schema, ["invoice_date", "product_id"])
-    daily = product_popularity(with_invoice_period(transactions, "invoice_date"), by=["invoice_date"])
+    dated = with_invoice_period(transactions, "invoice_date")
+    daily = count_buyers(_new_pairs(dated, "invoice_date"), ["invoice_date"])
     return StreamJob([start_query(daily, write_stateful(table), output, "daily_popularity", every, "update")], table)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ballspark.operators import centers, evaluation, points, refinement
+from ballspark.operators import centers, evaluation, kmeans, points, recentering
 from tests import brute_force
 from tests.helpers import assert_rows, blobs, center_sets, center_table, on_a_line, point_table, rows_of, some_weights
 
@@ -148,7 +148,7 @@ def test_recentering_finds_the_best_member(spark, either_route):
         members = {i: gap for i, own, gap in brute_force.assigned(POINTS, few)[10:] if own == rank}
         radius, best = min((max(brute_force.distance(POINTS[a], POINTS[b]) for b in members), a) for a in members)
         expected.append((rank, max(members.values()), best, radius))
-    assert_rows(refinement.recenter_clusters(point_table(spark, POINTS), center_table(spark, few), 10), expected)
+    assert_rows(recentering.recenter_clusters(point_table(spark, POINTS), center_table(spark, few), 10), expected)
 
 
 @pytest.mark.parametrize("z", [0, 9])
@@ -158,4 +158,4 @@ def test_trimmed_kmeans(tables, either_route, z):
         kept = brute_force.assigned(POINTS, current)[z:]
         members = {rank: [POINTS[i] for i, own, _ in kept if own == rank] for rank in current}
         current |= {rank: [sum(axis) / len(own) for axis in zip(*own, strict=True)] for rank, own in members.items() if own}
-    assert_rows(refinement.trimmed_kmeans(*tables, z, 2), [(rank, current[rank], len(members[rank])) for rank in current])
+    assert_rows(kmeans.trimmed_kmeans(*tables, z, 2), [(rank, current[rank], len(members[rank])) for rank in current])

@@ -111,7 +111,7 @@ def test_net_separates_and_covers(spark, radius, limits):
 
 @pytest.mark.parametrize("broadcast_pivots", [4096, 8], ids=["one level", "two levels"])
 def test_approximate_neighbors_are_nearly_always_close(spark, monkeypatch, broadcast_pivots):
-    monkeypatch.setattr(similarity, "CELL_VECTORS", 24)
+    monkeypatch.setattr(similarity, "LARGEST_CELL", 24)
     monkeypatch.setattr(similarity, "BROADCAST_PIVOTS", broadcast_pivots)
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(1500, 20)) + 6 * draw.normal(size=(5, 20))[draw.integers(5, size=1500)]
