@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SETTING, None)
-        if folder is None:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="ballspark-")
-        context.setCheckpointDir(folder)
+    context, shared = spark.sparkContext, spark.conf.get(SETTING, None)
+    current = context.getCheckpointDir()
+    if shared and not (current and urlparse(shared).path in current):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ballspark-"))
     return context.getCheckpointDir()
 
 

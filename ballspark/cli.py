@@ -227,24 +227,28 @@ def stream_daily_popularity(spark, source, output, every=None, files_per_batch=N
 def stream_alerts(spark, source, output, dimension, centers, set_name, radius, every=None, files_per_batch=None):
     """Raise an alert for each arriving point outside every ball."""
     points = _point_stream(spark, source, dimension, files_per_batch)
-    monitoring.stream_outlier_alerts(points, _center_set(spark, centers, set_name, dimension), radius, output, every).result()
+    center_set = _center_set(spark, centers, set_name, dimension)
+    monitoring.stream_outlier_alerts(points, center_set, radius, output, every).result()
 
 
 def stream_cluster_load(spark, source, output, dimension, centers, set_name, every=None, files_per_batch=None):
     """Keep the daily size and radius of every cluster current while points arrive."""
     points = _point_stream(spark, source, dimension, files_per_batch)
-    monitoring.stream_cluster_load(points, _center_set(spark, centers, set_name, dimension), output, every).result()
+    center_set = _center_set(spark, centers, set_name, dimension)
+    monitoring.stream_cluster_load(points, center_set, output, every).result()
 
 
 def stream_weekly_objective(spark, source, output, dimension, centers, set_name, z, every=None, files_per_batch=None):
     """Keep each week's objective current while points arrive."""
     points = _point_stream(spark, source, dimension, files_per_batch)
-    monitoring.stream_weekly_objective(points, _center_set(spark, centers, set_name, dimension), z, output, every).result()
+    center_set = _center_set(spark, centers, set_name, dimension)
+    monitoring.stream_weekly_objective(points, center_set, z, output, every).result()
 
 
 def stream_coreset(spark, source, output, dimension, size, every=None, files_per_batch=None):
     """Keep a weighted summary of fixed size for arriving points."""
-    stream_clustering.stream_coreset(_point_stream(spark, source, dimension, files_per_batch), size, output, every).result()
+    points = _point_stream(spark, source, dimension, files_per_batch)
+    stream_clustering.stream_coreset(points, size, output, every).result()
 
 
 def stream_centers(spark, source, output, dimension, k, z, every=None, files_per_batch=None):
@@ -294,7 +298,7 @@ JOBS = (
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. An option without a default is required."""
-    parser = argparse.ArgumentParser(prog="ballspark", description="Product popularity and k-center clustering on Spark.")
+    parser = argparse.ArgumentParser(prog="ballspark", description="Product popularity and k-center clustering.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)

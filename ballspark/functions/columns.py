@@ -13,6 +13,11 @@ def array_literal(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def each_index(count: int) -> Column:
+    """Repeat every row ``count`` times, numbered from 0."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def evaluated_once(expression: Column) -> Column:
     """The value of a costly expression, for use in ``select`` or ``withColumn``.
 

@@ -38,7 +38,7 @@ class Boxes:
 
     def walk(self, queries: np.ndarray, opens: Opener) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the (query, leaf) pairs reached through opened nodes, a bounded number at a time."""
-        everyone = np.arange(queries.shape[1])
+        queries, everyone = np.ascontiguousarray(queries), np.arange(queries.shape[1])
         frontier = [(everyone, np.ones_like(everyone))]
         while frontier:
             query, node = frontier.pop()
@@ -88,6 +88,24 @@ class Splits:
             node = 2 * node + (queries[self.axis[node], everyone] >= self.value[node])
         return node - leaves
 
+    def leaves_near(self, queries: np.ndarray, node: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(query, leaf) pairs below each query's ``node``, crossing the cuts within its squared ``reach``."""
+        leaves, query = len(self.axis), np.arange(len(node))
+        while len(node) and node[0] < leaves:
+            offset = queries[self.axis[node], query] - self.value[node]
+            own_side, crosses = 2 * node + (offset >= 0), np.square(offset) <= reach[query]
+            query, node = np.concatenate([query, query[crosses]]), np.concatenate([own_side, own_side[crosses] ^ 1])
+        return query, node - leaves
+
+    def extended(self, axis: np.ndarray, value: np.ndarray) -> Splits:
+        """These cuts continued by those of one equally deep tree per leaf, given as one row each."""
+        levels = [slice(1 << level, 2 << level) for level in range(axis.shape[1].bit_length() - 1)]
+
+        def appended(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+            return np.concatenate([upper, *(lower[:, level].ravel() for level in levels)])
+
+        return Splits(appended(self.axis, axis), appended(self.value, value))
+
 
 class PointTree:
     """Points halved again and again at the median of their widest axis.
@@ -146,7 +164,7 @@ class PointTree:
             for query, leaf, squares in self.home_squares(queries):
                 sums[:, query] = (by_leaf.take(leaf, 1) * (squares <= reach)).sum(axis=2)
             short = sums[0] < enough
-            sums[:, short] = self.ball_sums(queries[:, short], reach, amounts)
+            sums[:, short] = self.ball_sums(queries.compress(short, 1), reach, amounts)
             return sums
         for query, leaf in self.boxes.cut_leaves(queries, reach, by_leaf.sum(axis=2), sums):
             within = (self.leaf_squares(queries, query, leaf) <= reach).astype(np.float64)

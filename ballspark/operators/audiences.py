@@ -10,7 +10,7 @@ from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
 from ballspark.functions.columns import array_literal
 from ballspark.operators.partitioning import lookup_join, small_table
-from ballspark.operators.popularity import count_buyers, most_popular_first, top_products
+from ballspark.operators.popularity import count_buyers, rank_products
 from ballspark.operators.ranking import top_per_group
 
 # Products weighed against each other in one pass of the cover. Their buyers fall into at most
@@ -28,7 +28,7 @@ def shared_buyer_products(pairs: DataFrame, anchors: int, partners: int) -> Data
     pairs = checkpoint(pairs)
     popularity = checkpoint(count_buyers(pairs))
     anchors_bought = (
-        lookup_join(pairs, top_products(popularity, anchors).drop("rank"), ["product_id"])
+        lookup_join(pairs, rank_products(popularity, anchors).drop("rank"), ["product_id"])
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("product_id", "popularity")).alias("anchors"))
     )
@@ -56,7 +56,7 @@ def buyer_coverage_products(pairs: DataFrame, count: int) -> DataFrame:
     """
     require_integer("count", count, 1)
     unreached, picks = checkpoint(pairs), []
-    while leaders := top_products(count_buyers(unreached), SHORTLIST + 1).orderBy("rank").collect():
+    while leaders := rank_products(count_buyers(unreached), SHORTLIST + 1).orderBy("rank").collect():
         shortlist = sorted(row.product_id for row in leaders[:SHORTLIST])
         place = F.array_position(array_literal(shortlist, "string"), F.col("product_id"))
         buyers = (

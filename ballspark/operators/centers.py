@@ -7,7 +7,7 @@ the broadcast bound travel to the points, which are then never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_non_negative
 from ballspark.functions.columns import array_literal
@@ -24,7 +23,7 @@ from ballspark.kernels import distances
 from ballspark.kernels.arrays import blocks, to_axes, to_vectors
 from ballspark.kernels.boxes import PointTree
 from ballspark.limits import Limits
-from ballspark.operators.partitioning import union_all
+from ballspark.operators.partitioning import schema_with, union_all
 from ballspark.operators.points import dimension_of
 from ballspark.operators.tiles import Tiling, nearest_members
 
@@ -52,7 +51,7 @@ class CenterSet:
         ids, coords = zip(*sorted(rows), strict=True)
         return cls(np.array(ids, dtype=np.int64), np.array(coords, dtype=np.float64).T.copy())
 
-    def finder(self):
+    def finder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function from a block of points to their centers' positions and squared distances."""
         if len(self.ids) > SCANNED_CENTERS:
             return PointTree(self.axes).nearest
@@ -183,10 +182,9 @@ def nearest_per_set(
     bound = Limits.of(centers, dimension_of(centers)).broadcast_rows
     rows = centers.take(bound + 1)
     if len(rows) > bound:
-        return union_all(
-            with_nearest(points, centers.where(F.col("set_name") == name)).select(F.lit(name).alias("set_name"), *columns)
-            for (name,) in centers.select("set_name").distinct().toLocalIterator()
-        )
+        names = (name for (name,) in centers.select("set_name").distinct().toLocalIterator())
+        found = ((name, with_nearest(points, centers.where(F.col("set_name") == name))) for name in names)
+        return union_all(assigned.select(F.lit(name).alias("set_name"), *columns) for name, assigned in found)
     sets = {name: CenterSet.of(row[1:] for row in own) for name, own in groupby(sorted(rows), lambda row: row.set_name)}
     finders = [(center_set.ids.astype(np.int32), center_set.finder()) for center_set in sets.values()]
 
@@ -195,12 +193,16 @@ def nearest_per_set(
             axes = to_axes(block["coords"])
             for number, (ranks, find) in enumerate(finders):
                 position, squares = find(axes)
-                found = [np.full(len(position), number, np.int32), ranks[position], np.sqrt(squares)]
-                table = pa.table([*found, *(block[name] for name in keep)], names=["set", *columns])
+                found = {
+                    "set": np.full(len(position), number, np.int32),
+                    "center_rank": ranks[position],
+                    "distance": np.sqrt(squares),
+                }
+                table = pa.table({name: block[name] for name in keep} | found)
                 if farthest is not None:
-                    table = table.take(distances.largest(found[-1], block["point_id"].to_numpy(), farthest))
+                    table = table.take(distances.largest(found["distance"], block["point_id"].to_numpy(), farthest))
                 yield from table.to_batches()
 
-    schema = StructType([*StructType.fromDDL("set int, center_rank int, distance double"), *points.select(*keep).schema])
+    schema = schema_with(points, keep, "set int, center_rank int, distance double")
     set_name = F.get(array_literal(list(sets), "string"), F.col("set"))
     return points.mapInArrow(assign, schema).select(set_name.alias("set_name"), *columns)

@@ -9,25 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.limits import Limits
 from ballspark.operators.partitioning import group_over_tasks
 
-# Gets the visitors of a tile and its members, the latter in id order. Neither is empty.
+# Gets the visitors of a tile and its members, the latter in id order.
 TileWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class TiledRows:
-    """``count`` rows with a ``point_id`` and a ``tile``, and the ``size`` of each of at most ``tiles`` tiles."""
+    """``count`` rows with a ``point_id`` and a ``tile``, and the ``size`` of each tile if that is known."""
 
     rows: DataFrame
     count: int
-    sizes: DataFrame
-    tiles: int
     limits: Limits
+    sizes: DataFrame | None = None
 
-    def meet(self, visits: DataFrame, count: int, work: TileWork, schema: str) -> DataFrame:
-        """Run ``work`` for every ``tile`` that one of the ``count`` stored visits names.
+    def meet(self, visits: DataFrame, count: int, work: TileWork, schema: str, outer: bool = False) -> DataFrame:
+        """Run ``work`` on each ``tile`` of the ``count`` stored visits; on those without members only if ``outer``.
 
         A tile with too many visitors is repeated in several lanes, each with a share of them, and
         one with too many members is cut into parts, each of which sees every visitor of its lane.
@@ -35,36 +35,41 @@ class TiledRows:
         if count + self.count <= self.limits.small_rows:
             visitors, members = (group_over_tasks(side, ["tile"], "tile") for side in (visits, self.rows))
         else:
-            layout = self._layout(visits)
-            visitors = self._lay_out(visits, layout, hashed="lane", repeated="part")
-            members = self._lay_out(self.rows, layout, hashed="part", repeated="lane")
+            layout, listed = checkpoint_counted(self._layout(visits))
+            # If the layout lists all visited tiles, the members of the others are not even shuffled.
+            how = "inner" if listed < self.limits.max_tiles else "left"
+            visitors = _lay_out(visits.join(F.broadcast(layout), "tile", how), hashed="lane", repeated="part")
+            members = _lay_out(self.rows.join(F.broadcast(layout), "tile", how), hashed="part", repeated="lane")
 
-        def work_if_both(left: pa.Table, right: pa.Table) -> pa.Table:
-            return work(left, right.sort_by("point_id")) if left.num_rows and right.num_rows else pa.table({})
+        def work_if_visited(left: pa.Table, right: pa.Table) -> pa.Table:
+            if left.num_rows and (outer or right.num_rows):
+                return work(left, right.sort_by("point_id"))
+            return pa.table({})
 
-        return visitors.cogroup(members).applyInArrow(work_if_both, schema)
+        return visitors.cogroup(members).applyInArrow(work_if_visited, schema)
 
     def _layout(self, visits: DataFrame) -> DataFrame:
         """The ``lanes`` and ``parts`` of the visited tiles, from exact counts, the most crowded first."""
-        limits = self.limits
+        limits, sizes = self.limits, self.sizes or self.rows.groupBy("tile").agg(F.count("*").alias("size"))
         # A lane should take more visitors than the members that have to be repeated for it.
         lane_rows = f"least(greatest(2 * size, {limits.tile_rows}), {limits.task_rows})"
         return (
             visits.groupBy("tile")
             .count()
-            .join(self.sizes, "tile")
+            .join(sizes, "tile", "left")
+            .fillna({"size": 1})
             .selectExpr("tile", f"ceil(count / {lane_rows}) AS lanes", f"ceil(size / {limits.task_rows}) AS parts")
             .orderBy(F.expr("-lanes * parts"), "tile")
             .limit(limits.max_tiles)
         )
 
-    def _lay_out(self, side: DataFrame, layout: DataFrame, hashed: str, repeated: str) -> GroupedData:
-        # If the layout has room for all tiles, those that nobody visits are not even shuffled.
-        placed = side.join(F.broadcast(layout), "tile", "inner" if self.tiles <= self.limits.max_tiles else "left")
-        placed = placed.selectExpr(
-            *side.columns,
-            f"pmod(xxhash64(point_id), coalesce({hashed}s, 1)) AS {hashed}",
-            f"explode(sequence(0, coalesce({repeated}s, 1) - 1)) AS {repeated}",
-        )
-        # Neighboring tiles, lanes and parts go to different tasks; the factors are arbitrary primes.
-        return group_over_tasks(placed, ["tile", "lane", "part"], "tile % 2147483647 + 7919 * lane + 104723 * part")
+
+def _lay_out(side: DataFrame, hashed: str, repeated: str) -> GroupedData:
+    """Group one side by tile, lane and part: a row goes to one ``hashed`` and to every ``repeated``."""
+    placed = side.selectExpr(
+        "* EXCEPT (lanes, parts)",
+        f"pmod(xxhash64(point_id), coalesce({hashed}s, 1)) AS {hashed}",
+        f"explode(sequence(0, coalesce({repeated}s, 1) - 1)) AS {repeated}",
+    )
+    # Neighboring tiles, lanes and parts go to different tasks; the factors are arbitrary primes.
+    return group_over_tasks(placed, ["tile", "lane", "part"], "tile % 2147483647 + 7919 * lane + 104723 * part")

@@ -1,10 +1,9 @@
-"""Structure at a fixed radius: groups joined by short steps, and well-separated covering centers."""
+"""Connected components, of an edge list and of points joined by short steps."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,11 @@ from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.functions.columns import evaluated_once
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import PointTree, roll_up
-from ballspark.kernels.distances import reach_of, squared_matrix
+from ballspark.kernels.distances import reach_of
 from ballspark.kernels.linking import components_within, link
 from ballspark.limits import Limits
-from ballspark.operators.centers import assign_nearest, uncovered_points
-from ballspark.operators.partitioning import group_over_tasks, lookup_join, union_all
-from ballspark.operators.tiles import SMALLEST_TILE, Tiling, route
-
-# Points that are thinned against each other at a time while a tile picks its centers.
-THINNING_POINTS = 512
+from ballspark.operators.partitioning import lookup_join
+from ballspark.operators.tiles import Tiling
 
 # A connected group with more than this many tiles' worth of the sample is a hot spot.
 HOT_SPOT_TILES = 2
@@ -42,7 +37,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         return edges.coalesce(1).mapInArrow(_label_edges, "node long, label long")
     ends = F.explode(F.array("a", "b"))
     neighborhoods = edges.withColumn("node", ends).select("node", ends.alias("near"))
-    merged = checkpoint(neighborhoods.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("into")))
+    lowest_hash = F.min_by("near", F.xxhash64(F.lit(seed), "near"))
+    merged = checkpoint(neighborhoods.groupBy("node").agg(lowest_hash.alias("into")))
     for end in ("a", "b"):
         edges = lookup_join(edges, merged.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
     labels = connected_components(edges, seed + 1).toDF("into", "label")
@@ -96,7 +92,7 @@ def _fragments(points: DataFrame, tiling: Tiling, reach: float) -> DataFrame:
             return (near <= reach) & ((spot[query] == 0) | (spot[query] < hottest[node]))
 
         for row, tile in boxes.walk(axes, opens):
-            yield {"row": row, "tile": tile}
+            yield {"row": row, "tile": tile, "reach": reach}
 
     def connect(visitors: pa.Table, members: pa.Table) -> pa.Table:
         sides = (visitors, members)
@@ -104,7 +100,7 @@ def _fragments(points: DataFrame, tiling: Tiling, reach: float) -> DataFrame:
         axes = np.hstack([to_axes(side["coords"]) for side in sides]).take(first, 1)
         return pa.table({"point_id": ids, "fragment": ids[components_within(axes, reach)]})
 
-    found = tiling.meet(route(points, visit), connect, "point_id long, fragment long")
+    found = tiling.join(points, visit, connect, "point_id long, fragment long")
     return found if spots.tree is None else found.unionByName(spots.fragments(points))
 
 
@@ -148,7 +144,7 @@ class _HotSpots:
 
         hottest = np.zeros_like(tiling.sizes)
         if self.tree is not None:
-            tiles, spots = tiling.members.rows.groupBy("tile").agg(F.max(spot_of("coords"))).toArrow().columns
+            tiles, spots = tiling.members.groupBy("tile").agg(F.max(spot_of("coords"))).toArrow().columns
             hottest[tiles.to_numpy()] = spots.to_numpy()
         return hottest
 
@@ -161,66 +157,3 @@ class _HotSpots:
             return pa.array(self.anchors[spot - 1], mask=spot == 0)
 
         return points.select("point_id", evaluated_once(anchor_of("coords")).alias("fragment")).dropna()
-
-
-def net_centers(points: DataFrame, radius: float) -> DataFrame:
-    """Points more than ``radius`` apart whose balls cover all points: ``center_id`` and ``coords``.
-
-    Tiles pick centers side by side. To stay clear of each other they draw lots, and a tile leaves
-    alone the points within ``radius`` of a tile with a better lot. What is still uncovered, mostly
-    along the seams, is tiled afresh.
-    """
-    require_non_negative("radius", radius)
-    left = points.select("point_id", "coords")
-    centers = [left.withColumnRenamed("point_id", "center_id").where(F.lit(False))]
-    for draw in count():
-        # Leftovers get large tiles, which have fewer seams.
-        tiling = Tiling.of(left, smallest_tile=Limits.of(left).tile_rows if draw else SMALLEST_TILE)
-        if tiling is None:
-            break
-        centers.append(checkpoint(_pick_net(tiling, reach_of(radius), draw)))
-        if len(tiling.sizes) == 1 and tiling.sizes[0] <= tiling.limits.task_rows:
-            break
-        left = uncovered_points(tiling.locations, centers[-1], radius, "center_id")
-    return union_all(centers)
-
-
-def radius_net(points: DataFrame, radius: float) -> DataFrame:
-    """Every point with the ``center_id`` of its nearest center of ``net_centers``, and the distance."""
-    return assign_nearest(points, net_centers(points, radius), "center_id")
-
-
-def _pick_net(tiling: Tiling, reach: float, draw: int) -> DataFrame:
-    boxes = tiling.boxes
-    lots = np.where(tiling.sizes > 0, np.random.default_rng(draw).permutation(len(tiling.sizes)), len(tiling.sizes))
-    best_lot = roll_up(lots, np.minimum)
-
-    def pick(members: pa.Table) -> pa.Table:
-        members = members.sort_by("point_id")
-        axes, lot = to_axes(members["coords"]), lots[members["tile"][0].as_py()]
-        free = np.ones(members.num_rows, dtype=bool)
-        for row, _ in boxes.walk(axes, lambda query, node, near, far: (near <= reach) & (best_lot[node] < lot) & free[query]):
-            free[row] = False
-        picks = _thin(axes, np.flatnonzero(free), reach)
-        return members.select(["point_id", "coords"]).take(picks).rename_columns(["center_id", "coords"])
-
-    # Of a tile too large for one task, only a share takes part in this draw; the rest waits.
-    parts = F.greatest(F.ceil(F.col("size") / tiling.limits.task_rows), F.lit(1))
-    shares = F.broadcast(tiling.members.sizes.select("tile", parts.alias("parts")))
-    drawn = tiling.members.rows.join(shares, "tile").where(F.pmod(F.xxhash64(F.lit(draw), "point_id"), F.col("parts")) == 0)
-    return group_over_tasks(drawn, ["tile"], "tile").applyInArrow(pick, "center_id long, coords array<double>")
-
-
-def _thin(axes: np.ndarray, rows: np.ndarray, reach: float) -> np.ndarray:
-    """Of ``rows``, keep each that is out of reach of all that were kept before it."""
-    if len(rows) > THINNING_POINTS:
-        earlier, later = np.array_split(rows, 2)
-        kept = _thin(axes, earlier, reach)
-        covering, _ = PointTree(axes[:, kept]).nearest(axes[:, later], bound=reach)
-        return np.concatenate([kept, _thin(axes, later[covering < 0], reach)])
-    apart = squared_matrix(axes[:, rows], axes[:, rows]) > reach
-    keep = np.ones(len(rows), dtype=bool)
-    for row in range(len(rows)):
-        if keep[row]:
-            keep[row + 1 :] &= apart[row, row + 1 :]
-    return rows[keep]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_budget, require_integer, require_non_negative
 from ballspark.checkpoints import checkpoint, checkpoint_counted
-from ballspark.functions.columns import array_literal
+from ballspark.functions.columns import each_index
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.limits import Limits
@@ -53,7 +53,7 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, shards: int, alpha: float
         solution = solve_in_tasks(coreset, [], ["shard", "center_rank"], k, z, alpha).drop("n_points", "objective")
     else:
         place = F.col("shard").cast("long") * size + F.col("center_rank")
-        ordered = checkpoint(coreset.select(place.alias("point_id"), F.col("point_id").alias("own_id"), "coords", "weight"))
+        ordered = checkpoint(coreset.withColumns({"own_id": F.col("point_id"), "point_id": place}))
         found = kcenter_outliers(ordered, k, z, alpha)
         named = found.join(ordered.select("point_id", "own_id"), "point_id").withColumn("point_id", F.col("own_id"))
         solution = named.select(*found.columns)
@@ -89,7 +89,7 @@ def _tightest_covers(summary: DataFrame, k: int, trials: Sequence[tuple[float, f
             }
         )
 
-    copies = summary.select("point_id", "coords", "weight", F.explode(array_literal(list(range(len(trials))), "int")).alias("trial"))
+    copies = summary.select("point_id", "coords", "weight", each_index(len(trials)).alias("trial"))
     schema = "set_name string, center_rank int, point_id long, coords array<double>, objective double"
     covers = group_over_tasks(copies, ["trial"], "trial").applyInArrow(solve, schema)
     return keep_small(with_dimension(covers, dimension_of(summary)))

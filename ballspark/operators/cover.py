@@ -174,7 +174,7 @@ def cover_table(tiling: Tiling, cells: HeavyCells, k: int, guess: Guess, z: int
         steps = min(max(len(draft), 1), np.count_nonzero(left), k - len(picks))
         weights = _uncovered_weights(picks + draft[: steps - 1], guess, len(picks))
         search = BallSearch(tiling, guess.scoring_radius, weights, totals[:steps])
-        winners = search.densest(tiling.locations, tiling.members.count, draft[:steps] or [NOBODY]) if steps else []
+        winners = search.densest(tiling.locations, tiling.count, draft[:steps] or [NOBODY]) if steps else []
         agreed = 0
         while agreed < min(len(draft), steps) and winners[agreed].coords == draft[agreed].coords:
             agreed += 1
@@ -217,7 +217,7 @@ def densest_ball(points: DataFrame, radius: float, candidates: DataFrame | None
     tiling, best = Tiling.of(with_weights(points), ["weight"]), NOBODY
     if tiling:
         search = BallSearch(tiling, radius, _uncovered_weights([], Guess(radius), 0), tiling.totals)
-        pool = (tiling.locations, tiling.members.count) if candidates is None else (candidates, candidates.count())
+        pool = (tiling.locations, tiling.count) if candidates is None else (candidates, candidates.count())
         (best,) = search.densest(*pool, [NOBODY])
     rows = [(best.point_id, best.weight)] if best.weight > 0 else []
     return small_table(points.sparkSession, rows, "point_id long, ball_weight double")

@@ -65,7 +65,8 @@ class BallSearch:
         while count > limits.small_rows and side > FINEST_CELL * self.radius:
             placed = candidates.select("point_id", "coords", snap_to_grid("coords", dimension, side).alias("cell"))
             earliest = per_axis("min_by(coords[{i}], point_id)", dimension).alias("coords")
-            cells, occupied = checkpoint_counted(placed.groupBy("cell").agg(F.min("point_id").alias("point_id"), earliest))
+            cells = placed.groupBy("cell").agg(F.min("point_id").alias("point_id"), earliest)
+            cells, occupied = checkpoint_counted(cells)
             if 2 * occupied > count:
                 break
             known = self._weigh_all(cells, known)

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_budget, require_non_negative
 from ballspark.checkpoints import checkpoint
@@ -26,7 +25,14 @@ from ballspark.limits import Limits
 from ballspark.operators.cover import HeavyCells, cover_table
 from ballspark.operators.evaluation import objective
 from ballspark.operators.neighborhoods import nearest_neighbors
-from ballspark.operators.partitioning import GROUP, group_over_tasks, small_table, split_large_groups, union_all
+from ballspark.operators.partitioning import (
+    GROUP,
+    group_over_tasks,
+    schema_with,
+    small_table,
+    split_large_groups,
+    union_all,
+)
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension, with_weights
 from ballspark.operators.tiles import Tiling
 
@@ -99,7 +105,9 @@ def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int,
     return union_all(parts)
 
 
-def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, z: int, alpha: float) -> DataFrame:
+def solve_in_tasks(
+    points: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, z: int, alpha: float
+) -> DataFrame:
     """``kcenter_outliers_by`` for groups known to be within ``matrix_rows``, in the given ``order``."""
 
     def solve(group: pa.Table) -> pa.Table:
@@ -123,5 +131,5 @@ def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Sequence[str],
             | {name: np.full(centers.num_rows, value) for name, value in run.items()}
         )
 
-    schema = StructType([*points.select(*keys).schema, *StructType.fromDDL(f"{SOLUTION_SCHEMA}, {SCORE_SCHEMA}")])
+    schema = schema_with(points, keys, f"{SOLUTION_SCHEMA}, {SCORE_SCHEMA}")
     return (group_over_tasks(points, keys) if keys else points.groupBy()).applyInArrow(solve, schema)

@@ -22,12 +22,20 @@ GROUP = "_group"
 # Most partial results that one task is given to merge.
 MERGED_AT_ONCE = 256
 
+# Most large groups that can share every partition and still each fill blocks of useful size.
+INTERLEAVED_GROUPS = 64
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
 
 
+def schema_with(df: DataFrame, columns: Sequence[str], fields: str) -> StructType:
+    """The given columns of ``df``, followed by further fields in DDL."""
+    return StructType([*(df.schema[name] for name in columns), *StructType.fromDDL(fields)])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting a Python worker."""
     struct = StructType.fromDDL(schema)
@@ -104,7 +112,9 @@ def merge_summaries(partial: DataFrame, condense: Callable[[pa.Table], pa.Table]
     """Fold the summaries of all partitions into one, by way of a middle layer if there are many."""
     partitions = shuffle_partitions(partial)
     if partitions > MERGED_AT_ONCE:
-        partial = fold_partitions(partial.repartition(math.isqrt(partitions)), condense)
+        # Each summary goes to one task as a whole, so that a recomputed one cannot be dealt out differently.
+        layer = partial.withColumn("_from", F.spark_partition_id()).repartitionById(math.isqrt(partitions), "_from")
+        partial = fold_partitions(layer.drop("_from"), condense)
     return fold_partitions(partial.repartition(1), condense)
 
 
@@ -118,7 +128,9 @@ def drop_nearby_repeats(df: DataFrame) -> DataFrame:
     return df.mapInArrow(distinct, df.schema)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", width: int = 1) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", width: int = 1
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however skewed the keys of ``rows`` are.
 
     A lookup within the broadcast bound, for rows of ``width`` values, is broadcast. Otherwise only
@@ -136,11 +148,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def split_large_groups(
     points: DataFrame, keys: Sequence[str], max_rows: int, batch_size: int
 ) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
-    """Separate the groups that are too large for one task, and store them for repeated scans.
+    """Separate the groups that are too large for one task.
 
     Returns the rows of the groups of at most ``max_rows``, and the other groups in batches of at
     most ``batch_size``. A batch is its keys and its rows, both with a number from 0 in ``GROUP``.
-    Its rows are cut by ``point_id`` into even partitions, each with long runs of a single group.
+    Its rows stay spread over many partitions, in long runs of one group each. For a few groups it is
+    enough to sort each partition; many are first cut into even ranges of ``point_id`` and stored.
     """
     batches = []
     while True:
@@ -152,8 +165,12 @@ def split_large_groups(
             lookup = F.broadcast(groups.select(F.struct(*keys).alias("_key"), GROUP))
             keyed = points.withColumn("_key", F.struct(*keys))
             rows = keyed.join(lookup, "_key").drop("_key")
-            laid_out = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id").sortWithinPartitions(GROUP)
-            batches.append((groups, checkpoint(laid_out)))
+            if large.num_rows <= INTERLEAVED_GROUPS:
+                rows = rows.sortWithinPartitions(GROUP)
+            else:
+                ranges = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id")
+                rows = checkpoint(ranges.sortWithinPartitions(GROUP))
+            batches.append((groups, rows))
             points = keyed.join(lookup, "_key", "anti").drop("_key")
         if large.num_rows < batch_size:
             return points, batches

@@ -83,18 +83,28 @@ def max_popularity(popularity: DataFrame, over: str = "country") -> DataFrame:
     )
 
 
-def top_products(popularity: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most popular products with their ``rank``, from 1."""
+def rank_products(popularity: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows of a popularity table with their ``rank``, from 1."""
     require_integer("count", count, 1)
     return top_rows(popularity, most_popular_first(), count).select("rank", *popularity.columns)
 
 
-def popularity_listing(popularity: DataFrame) -> DataFrame:
-    """Every product with its ``position``, from 1, in the order of product ids as text."""
+def list_products(popularity: DataFrame) -> DataFrame:
+    """A whole popularity table with each ``position``, from 1, in the order of product ids as text."""
     listed = with_position(*checkpoint_counted(popularity), F.col("product_id"))
     return listed.select("position", *popularity.columns)
 
 
+def top_products(transactions: DataFrame, count: int, country: str = ALL_COUNTRIES) -> DataFrame:
+    """The ``count`` products with the most distinct buyers."""
+    return rank_products(product_popularity(transactions, country), count)
+
+
+def popularity_listing(transactions: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
+    """The popularity of every purchased product, numbered in product order."""
+    return list_products(product_popularity(transactions, country))
+
+
 def with_popularity_rank(popularity: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Rank every product, however low, within each group of ``by``."""
     order = F.struct((-F.col("popularity")).alias("negated"), "product_id")

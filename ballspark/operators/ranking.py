@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ballspark.checkpoints import checkpoint_counted
-from ballspark.functions.columns import array_literal
+from ballspark.functions.columns import array_literal, each_index
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.partitioning import MERGED_AT_ONCE, hash_sample, lookup_join
 
@@ -109,7 +109,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapp
     clamped = F.least(F.greatest(value, F.get("_ends", 2 * number)), F.get("_ends", 2 * number + 1))
     tallies = (
         lookup_join(df.select(*keys, value), brackets, keys, width=len(ends))
-        .withColumn("_share", F.explode(array_literal(list(range(len(shares))), "int")))
+        .withColumn("_share", each_index(len(shares)))
         .groupBy(*keys, "_share", "_n", clamped.alias(value))
         .agg(F.count("*").alias("_times"))
     )

@@ -57,6 +57,7 @@ class _Cells:
 
     members: TiledRows
     pivots: _Cells | pa.Table
+    pivot_count: int
 
     @classmethod
     def of(cls, vectors: DataFrame, count: int, limits: Limits, level: int = 1) -> _Cells:
@@ -67,8 +68,7 @@ class _Cells:
             drawn, cells = checkpoint_counted(hash_share(vectors, "point_id", cells, count, seed=level))
             pivots = cls.of(drawn, cells, limits, level + 1)
         homes = checkpoint(_probes(vectors, pivots, 1).select("point_id", "coords", "tile"))
-        sizes = homes.groupBy("tile").agg(F.count("*").alias("size"))
-        return cls(TiledRows(homes, count, sizes, cells, limits), pivots)
+        return cls(TiledRows(homes, count, limits), pivots, cells)
 
     def search(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
         """Per query and ``probe``, as ``matches``: the pivot, and the ``count`` closest in its cell."""
@@ -122,7 +122,7 @@ def _probes_needed(cells: _Cells, tolerance: float, recall: float) -> int:
         needed = sorted(first + 1 for _, first in good.groupBy("point_id").agg(F.min("probe")).collect())
         if len(needed) >= wanted:
             return max(FEWEST_PROBES, needed[wanted - 1])
-        if probes >= cells.members.tiles:
+        if probes >= cells.pivot_count:
             return probes
         probes *= 4
 

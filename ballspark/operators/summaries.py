@@ -11,7 +11,6 @@ cell side below ``2 * r / c``: cells of half that side would already have been f
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
 from functools import partial
 
@@ -80,5 +79,5 @@ def _coarsen(rows: pa.Table, capacity: int) -> pa.Table:
         level += bisect_left(range(level, COARSEST_LEVEL), True, key=lambda trial: _cells(axes, trial).max() < capacity)
         cells = _cells(axes, level)
     kept = rows.take(np.unique(cells, return_index=True)[1])
-    weights = np.bincount(cells, rows["weight"].to_numpy())
-    return pa.table([kept["point_id"], kept["coords"], weights, np.full(len(weights), level, np.int32)], schema=rows.schema)
+    weights, levels = np.bincount(cells, rows["weight"].to_numpy()), np.full(kept.num_rows, level, np.int32)
+    return pa.table([kept["point_id"], kept["coords"], weights, levels], schema=rows.schema)

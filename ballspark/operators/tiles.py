@@ -6,6 +6,9 @@ task. Each row of the other side then visits only the tiles that can matter to i
 reach are skipped, and tiles wholly inside its ball are counted from the directory. Tiles and their
 visitors meet in one shuffle. Pairs of points are never listed, and the sample steers only where the
 work is done, not its result.
+
+If even ``max_tiles`` tiles would each be too large for a task, they are cut further into sub-tiles.
+Those are not in the directory: only their cuts are broadcast, which take far less room.
 """
 
 from __future__ import annotations
@@ -24,16 +27,21 @@ from ballspark.kernels.arrays import blocks, to_axes, to_vectors
 from ballspark.kernels.boxes import Boxes, PointTree, Splits
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.cogroup import TiledRows, TileWork
-from ballspark.operators.partitioning import hash_sample
+from ballspark.operators.partitioning import hash_sample, hash_share
 from ballspark.operators.points import by_location, dimension_of
 
 SAMPLES_PER_TILE = 16
 FEWEST_SAMPLES = 2048
 SMALLEST_TILE = 512
+MOST_SUB_TILES = 32
 
 # Maps a block of tile members to the amounts that are summed over balls, with shape (sums, rows).
 Amounts = Callable[[pa.Table], np.ndarray]
 
+# Gets a block of queries and yields their visits as columns: ``row``, the position of the query in
+# the block, ``tile``, ``reach``, the squared distance up to which members matter, and any others.
+Router = Callable[[np.ndarray], Iterable[dict]]
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -41,21 +49,22 @@ class Tiling:
 
     Attributes:
         locations: the lowest ``point_id`` at each location, its ``coords`` and the summed columns.
-        members: the locations with their ``tile``.
         sample: ``point_id`` and ``coords`` of the locations that the tiles were cut from.
         splits: the cuts that lead a point to its tile.
+        fine_splits: the cuts that lead it to its sub-tile; the same unless the table is huge.
         boxes: the bounding box of every tile.
         sizes: the number of locations in every tile.
         totals: for each summed column, its total in every tile.
     """
 
     locations: DataFrame
-    members: TiledRows
     sample: pa.Table
     splits: Splits
+    fine_splits: Splits
     boxes: Boxes
     sizes: np.ndarray
     totals: np.ndarray
+    limits: Limits
 
     @classmethod
     def of(cls, points: DataFrame, sums: Sequence[str] = (), smallest_tile: int = SMALLEST_TILE) -> Tiling | None:
@@ -74,28 +83,78 @@ class Tiling:
         size = max(FEWEST_SAMPLES, SAMPLES_PER_TILE << depth, min(count // 128, limits.broadcast_rows))
         sample = hash_sample(locations.select("point_id", "coords"), "point_id", size, count).toArrow()
         splits = PointTree(to_axes(sample["coords"]), depth).splits
-
-        @F.arrow_udf("long")
-        def tile_of(coords: pa.Array) -> pa.Array:
-            return pa.array(splits.leaf_of(to_axes(coords)))
-
-        tiled = locations.withColumn("tile", evaluated_once(tile_of("coords")))
-        boxes, sizes, totals = _directory(tiled, 1 << depth, dimension, sums)
-        size_table = points.sparkSession.createDataFrame(pa.table({"tile": np.arange(len(sizes)), "size": sizes}))
-        members = TiledRows(tiled, count, size_table, len(sizes), limits)
-        return cls(locations, members, sample, splits, boxes, sizes, totals)
+        fine_splits = _subdivide(locations, count, splits, limits)
+        directory = _directory(_with_tile(locations, splits), 1 << depth, dimension, sums)
+        return cls(locations, sample, splits, fine_splits, *directory, limits)
 
     @property
     def dimension(self) -> int:
         return len(self.boxes.low)
 
     @property
-    def limits(self) -> Limits:
-        return self.members.limits
+    def count(self) -> int:
+        return int(self.sizes.sum())
 
-    def meet(self, visits: DataFrame, work: TileWork, schema: str) -> DataFrame:
-        """Run ``work(visitors, members)`` for every tile named in ``visits``."""
-        return self.members.meet(*checkpoint_counted(visits), work, schema)
+    @property
+    def members(self) -> DataFrame:
+        """The locations with their ``tile``."""
+        return _with_tile(self.locations, self.splits)
+
+    @property
+    def size_table(self) -> DataFrame:
+        """The ``size`` of every ``tile``."""
+        sizes = pa.table({"tile": np.arange(len(self.sizes)), "size": self.sizes})
+        return self.locations.sparkSession.createDataFrame(sizes)
+
+    def join(
+        self, queries: DataFrame, router: Router, work: TileWork, schema: str, carried: str = "", outer: bool = False
+    ) -> DataFrame:
+        """Send the queries where ``router`` says, with the ``carried`` fields, for ``TiledRows.meet``."""
+        fine_splits, tiles = self.fine_splits, len(self.sizes)
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                axes = to_axes(block["coords"])
+                for columns in router(axes):
+                    row, node = columns.pop("row"), columns.pop("tile") + tiles
+                    columns["reach"] = np.full(len(row), columns["reach"])
+                    visit, tile = fine_splits.leaves_near(axes.take(row, 1), node, columns["reach"])
+                    visitors, others = block.take(row[visit]), pa.table(columns).take(visit)
+                    names = [*visitors.column_names, "tile", *others.column_names]
+                    yield from pa.table([*visitors.columns, tile, *others.columns], names).to_batches()
+
+        fields = ", ".join(filter(None, ["point_id long, coords array<double>, tile long, reach double", carried]))
+        visits = queries.selectExpr("bigint(point_id) AS point_id", "coords").mapInArrow(route, fields)
+        members = _with_tile(self.locations, fine_splits)
+        tiled = TiledRows(members, self.count, self.limits, self.size_table if fine_splits is self.splits else None)
+        return tiled.meet(*checkpoint_counted(visits), work, schema, outer)
+
+
+def _with_tile(points: DataFrame, splits: Splits) -> DataFrame:
+    @F.arrow_udf("long")
+    def tile_of(coords: pa.Array) -> pa.Array:
+        return pa.array(splits.leaf_of(to_axes(coords)))
+
+    return points.withColumn("tile", evaluated_once(tile_of("coords")))
+
+
+def _subdivide(locations: DataFrame, count: int, splits: Splits, limits: Limits) -> Splits:
+    """Cut oversized tiles further. Each learns its own cuts in a task, from a sample of its own."""
+    tiles = len(splits.axis)
+    depth = (min(MOST_SUB_TILES, -(-2 * count // (tiles * limits.task_rows))) - 1).bit_length()
+    if not depth:
+        return splits
+
+    def cut(sample: pa.Table) -> pa.Table:
+        own = PointTree(to_axes(sample.sort_by("point_id")["coords"]), depth).splits
+        return pa.table({"tile": sample["tile"][:1], "axis": [own.axis], "value": [own.value]})
+
+    sample = _with_tile(hash_share(locations, "point_id", SAMPLES_PER_TILE * tiles << depth, count), splits)
+    found = sample.groupBy("tile").applyInArrow(cut, "tile long, axis array<long>, value array<double>").toArrow()
+    axis, value = np.zeros((tiles, 1 << depth), dtype=np.int64), np.zeros((tiles, 1 << depth))
+    sampled = found["tile"].to_numpy()
+    axis[sampled], value[sampled] = to_axes(found["axis"]).T, to_axes(found["value"]).T
+    return splits.extended(axis, value)
 
 
 def _directory(
@@ -112,23 +171,6 @@ def _directory(
     return Boxes(low, high), sizes[0].astype(np.int64), totals
 
 
-def route(queries: DataFrame, visit: Callable[[np.ndarray], Iterable[dict]], *extra_fields: str) -> DataFrame:
-    """One row per query and tile that it visits.
-
-    ``visit`` gets a block of queries and yields their visits as columns: ``row``, the position of
-    the query in the block, ``tile``, and the ``extra_fields``.
-    """
-
-    def visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            for columns in visit(to_axes(block["coords"])):
-                rows = block.take(columns.pop("row"))
-                yield from pa.table({"point_id": rows["point_id"], "coords": rows["coords"], **columns}).to_batches()
-
-    schema = ", ".join(["point_id long, coords array<double>, tile long", *extra_fields])
-    return queries.selectExpr("bigint(point_id) AS point_id", "coords").mapInArrow(visits, schema)
-
-
 def ball_sums(
     queries: DataFrame,
     tiling: Tiling,
@@ -149,32 +191,30 @@ def ball_sums(
     def visit(axes: np.ndarray) -> Iterator[dict]:
         rows = np.arange(axes.shape[1])
         inside, undecided = np.zeros((2, len(totals), len(rows)))
-        # One visit carries what the directory settled. A ball that cuts no tile pays a token visit.
-        carrier, cuts = occupied[rows % len(occupied)], np.zeros(len(rows), dtype=bool)
+        # One visit carries what the directory settled. A ball that cuts no tile pays a token visit,
+        # whose negative reach counts nobody.
+        carrier, carrier_reach = occupied[rows % len(occupied)], np.full(len(rows), -1.0)
         for row, tile in boxes.cut_leaves(axes, reach, totals, inside):
-            carrier[row], cuts[row] = tile, True
+            carrier[row], carrier_reach[row] = tile, reach
             for total, amount in zip(undecided, totals.take(tile, 1), strict=True):
                 np.add.at(total, row, amount)
         if floors is not None:
             rows = rows[(inside + undecided >= floors[:, None]).any(axis=0)]
-        yield {"row": rows, "tile": carrier[rows], "inside": to_vectors(inside[:, rows]), "cuts": cuts[rows]}
+        yield {"row": rows, "tile": carrier[rows], "reach": carrier_reach[rows], "inside": to_vectors(inside[:, rows])}
         for row, tile in boxes.walk(axes[:, rows], lambda query, node, near, far: (near <= reach) & (far > reach)):
             further = np.flatnonzero((tile != carrier[rows[row]]) & has_amounts[tile])
-            yield {
-                "row": rows[row[further]],
-                "tile": tile[further],
-                "inside": pa.nulls(len(further), pa.list_(pa.float64())),
-                "cuts": np.ones(len(further), dtype=bool),
-            }
+            nothing = pa.nulls(len(further), pa.list_(pa.float64()))
+            yield {"row": rows[row[further]], "tile": tile[further], "reach": reach, "inside": nothing}
 
     def add_up(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        tree = PointTree(to_axes(members["coords"]))
-        sums = tree.ball_sums(to_axes(visitors["coords"]), reach, amounts(members), enough)
-        sums[:, ~visitors["cuts"].to_numpy()] = 0.0
+        sums, counting = np.zeros((len(totals), visitors.num_rows)), visitors["reach"].to_numpy() >= 0
+        if members.num_rows and counting.any():
+            tree, axes = PointTree(to_axes(members["coords"])), to_axes(visitors["coords"]).compress(counting, 1)
+            sums[:, counting] = tree.ball_sums(axes, reach, amounts(members), enough)
         return visitors.select(["point_id", "coords", "inside"]).append_column("sums", to_vectors(sums))
 
     schema = "point_id long, coords array<double>, inside array<double>, sums array<double>"
-    partial = tiling.meet(route(queries, visit, "inside array<double>", "cuts boolean"), add_up, schema)
+    partial = tiling.join(queries, visit, add_up, schema, carried="inside array<double>", outer=True)
     coords = ", ".join(f"max(coords[{axis}])" for axis in range(tiling.dimension))
     sums = ", ".join(f"sum(sums[{i}]) + max(inside[{i}])" for i in range(len(totals)))
     return partial.groupBy("point_id").agg(F.expr(f"array({coords}) AS coords"), F.expr(f"array({sums}) AS sums"))
@@ -191,10 +231,10 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
     def visit(axes: np.ndarray) -> Iterator[dict]:
         _, bound = sample.nearest(axes, elsewhere)
         for row, tile in boxes.walk(axes, lambda query, node, near, far: near <= bound[query]):
-            yield {"row": row, "tile": tile, "bound": bound[row]}
+            yield {"row": row, "tile": tile, "reach": bound[row]}
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        tree, bound = PointTree(to_axes(members["coords"])), visitors["bound"].to_numpy()
+        tree, bound = PointTree(to_axes(members["coords"])), visitors["reach"].to_numpy()
         position, squares = tree.nearest(to_axes(visitors["coords"]), elsewhere, bound)
         missed = position < 0
         found = pa.table(
@@ -207,7 +247,7 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
         # A query with a finite bound is sure to be answered by some other tile.
         return found.filter(~missed | np.isinf(bound))
 
-    found = tiling.meet(route(queries, visit, "bound double"), search, "point_id long, squared double, nearest_id long")
+    found = tiling.join(queries, visit, search, "point_id long, squared double, nearest_id long")
     best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
     return (
         found.groupBy("point_id")

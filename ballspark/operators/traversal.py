@@ -18,13 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_integer
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import blocks, groups, to_axes
 from ballspark.limits import Limits
-from ballspark.operators.partitioning import GROUP, group_over_tasks, split_large_groups, union_all
+from ballspark.operators.partitioning import GROUP, group_over_tasks, schema_with, split_large_groups, union_all
 from ballspark.operators.points import dimension_of, with_dimension, with_weights
 from ballspark.operators.ranking import top_per_group
 
@@ -88,7 +87,7 @@ def _traverse_in_tasks(rows: DataFrame, keys: Sequence[str], k: int) -> DataFram
     def traverse(group: pa.Table) -> pa.Table:
         return _picks(group, keys, k)
 
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(f"{PICK_SCHEMA}, weight double, radius double")])
+    schema = schema_with(rows, keys, f"{PICK_SCHEMA}, weight double, radius double")
     return group_over_tasks(rows, keys).applyInArrow(traverse, schema)
 
 
@@ -126,37 +125,42 @@ def _traverse_by_drafts(rows: DataFrame, k: int) -> pa.Table:
     def redraft(nominees: pa.Table) -> pa.Table:
         return _picks(nominees, [GROUP], k)
 
-    rows = rows.select(GROUP, ORDER, "point_id", "coords")
-    drafts: Drafts = {}
+    def unchanged(draft: np.ndarray, tried: np.ndarray) -> bool:
+        # The k-th center is right as soon as all before it are.
+        return np.array_equal(draft[:, : k - 1], tried[:, : k - 1])
+
+    rows, drafts = rows.select(GROUP, ORDER, "point_id", "coords"), {}
     while True:
-        nominees = top_per_group(_nominate(rows, drafts, k), [GROUP, "step"], [F.desc("square"), ORDER], NOMINEES_PER_STEP)
-        picks = nominees.groupBy(GROUP).applyInArrow(redraft, f"{GROUP} int, {PICK_SCHEMA}").toArrow()
-        tried, drafts = drafts, _drafts(picks)
-        # The last center is right as soon as all before it are.
-        if all(
-            np.array_equal(draft[:, : k - 1], tried.get(group, draft[:, :0])[:, : k - 1]) for group, draft in drafts.items()
-        ):
+        nominees = _nominees(rows, drafts, k)
+        shortlist = top_per_group(nominees, [GROUP, "step"], [F.desc("square"), ORDER], NOMINEES_PER_STEP)
+        picks = shortlist.groupBy(GROUP).applyInArrow(redraft, f"{GROUP} int, {PICK_SCHEMA}").toArrow()
+        earlier, drafts = drafts, _drafts(picks)
+        if all(unchanged(draft, earlier.get(group, draft[:, :0])) for group, draft in drafts.items()):
             return picks
 
 
-def _nominate(rows: DataFrame, drafts: Drafts, k: int) -> DataFrame:
-    """Each block's farthest points at every step of the draft, and past its end at steps of its own."""
+def _nominees(rows: DataFrame, drafts: Drafts, k: int) -> DataFrame:
+    """Each block's farthest points at every ``step``, with their ``square`` distance at that step."""
 
     def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             for group, own in groups(block, GROUP):
                 axes = to_axes(own["coords"])
-                draft, order = drafts.get(group, axes[:, :0]), own[ORDER].to_numpy()
-                squares, named = np.full(own.num_rows, np.inf), []
-                for step in range(k):
-                    farthest = distances.largest(squares, order, NOMINEES_PER_BLOCK) if step else [order.argmin()]
-                    if squares[farthest[0]] == 0:
-                        break
-                    named.append((farthest, np.full(len(farthest), step), squares[farthest]))
-                    center = draft[:, step] if step < draft.shape[1] else axes[:, farthest[0]]
-                    np.minimum(squares, distances.squared(axes, center), out=squares)
-                position, steps, named_squares = map(np.concatenate, zip(*named, strict=True))
-                nominees = own.take(position).append_column("step", pa.array(steps))
-                yield from nominees.append_column("square", pa.array(named_squares)).to_batches()
-
-    return rows.mapInArrow(nominate, StructType([*rows.schema, *StructType.fromDDL("step long, square double")]))
+                named = _follow_draft(axes, own[ORDER].to_numpy(), drafts.get(group, axes[:, :0]), k)
+                positions, steps, squares = (pa.array(np.concatenate(part)) for part in zip(*named, strict=True))
+                nominees = own.take(positions).append_column("step", steps).append_column("square", squares)
+                yield from nominees.to_batches()
+
+    return rows.mapInArrow(nominate, schema_with(rows, rows.columns, "step long, square double"))
+
+
+def _follow_draft(axes: np.ndarray, order: np.ndarray, draft: np.ndarray, k: int) -> Iterator[tuple]:
+    """Yield a block's nominees step by step. Past the end of the draft, it follows its own farthest points."""
+    squares = np.full(len(order), np.inf)
+    for step in range(k):
+        farthest = distances.largest(squares, order, NOMINEES_PER_BLOCK) if step else [order.argmin()]
+        if squares[farthest[0]] == 0:
+            return
+        yield farthest, np.full(len(farthest), step), squares[farthest]
+        center = draft[:, step] if step < draft.shape[1] else axes[:, farthest[0]]
+        np.minimum(squares, distances.squared(axes, center), out=squares)

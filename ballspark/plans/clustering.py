@@ -140,7 +140,8 @@ def compare_solvers(points: DataFrame, k: int, z: int, shards: int) -> DataFrame
     )
     best = scores.agg(F.min("objective")).scalar()
     direct = scores.agg(F.max(F.when(F.col("solver") == "direct", F.col("outliers")))).scalar()
-    return small_table(points.sparkSession, runs, "solver string, n_centers int, seconds double").join(scores, "solver").select(
+    timings = small_table(points.sparkSession, runs, "solver string, n_centers int, seconds double")
+    return timings.join(scores, "solver").select(
         "solver",
         "n_centers",
         "objective",

@@ -50,7 +50,8 @@ def customer_segments(transactions: DataFrame, segments: int) -> DataFrame:
     levels = [_doublings(count).alias(level) for level, count in LEVELS.items()]
     points = _as_points(customer_profiles(transactions).select("customer_id", *levels), list(map(F.col, LEVELS)))
     centers = farthest_first(checkpoint(collapse_locations(points)), segments)
-    return with_nearest(points, centers).select("customer_id", *LEVELS, F.col("center_rank").alias("segment"), "distance")
+    assigned = with_nearest(points, centers.withColumnRenamed("center_rank", "segment"), "segment")
+    return assigned.select("customer_id", *LEVELS, "segment", "distance")
 
 
 def customer_outliers(transactions: DataFrame, k: int, z: int, shards: int) -> DataFrame:

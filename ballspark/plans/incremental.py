@@ -23,12 +23,12 @@ class PopularityStore:
     """
 
     KEYS = ("country", "product_id")
+    BUYERS = "country string, product_id string, customer_id bigint"
+    POPULARITY = "country string, product_id string, popularity bigint, last_gain date"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.buyers = AppendTable(spark, f"{folder}/buyers", "country string, product_id string, customer_id bigint")
-        self.popularity = UpsertTable(
-            spark, f"{folder}/popularity", "country string, product_id string, popularity bigint, last_gain date", self.KEYS
-        )
+        self.buyers = AppendTable(spark, f"{folder}/buyers", self.BUYERS)
+        self.popularity = UpsertTable(spark, f"{folder}/popularity", self.POPULARITY, self.KEYS)
 
     @staticmethod
     def _version(month: datetime.date) -> int:
@@ -80,8 +80,8 @@ class DailyCoresets:
             if not dates:
                 return
             points = points.where(day.between(min(dates), max(dates)) & day.isin(dates))
-        coresets = farthest_first_by(points.select(day.alias("seen_date"), "point_id", "coords"), ["seen_date"], self.size)
-        self.days.write(coresets.drop("gap", "radius"))
+        dated = points.select(day.alias("seen_date"), "point_id", "coords")
+        self.days.write(farthest_first_by(dated, ["seen_date"], self.size).drop("gap", "radius"))
 
     def summary(self) -> DataFrame:
         """The stored coresets reduced to a single one: ``center_rank``, ``point_id``, ``coords``, ``weight``."""
@@ -99,8 +99,9 @@ class Assignments:
 
     @staticmethod
     def _rows(assigned: DataFrame, old_rank: str) -> DataFrame:
-        moved = F.col("center_rank") != F.col(old_rank)
-        return assigned.select("point_id", "coords", F.col(old_rank).alias("old_rank"), "center_rank", "distance", moved.alias("moved"))
+        old, new = F.col(old_rank), F.col("center_rank")
+        moved = (new != old).alias("moved")
+        return assigned.select("point_id", "coords", old.alias("old_rank"), new, "distance", moved)
 
     def assign(self, points: DataFrame, centers: DataFrame) -> None:
         """Store new points under the centers in use."""

@@ -34,7 +34,7 @@ def learn_prototypes(training: DataFrame, size: int) -> DataFrame:
     the occasional wrong label.
     """
     require_integer("size", size, 1)
-    sample = hash_sample(training.select("point_id", "coords"), "point_id", SAMPLES_PER_PROTOTYPE * size, training.count())
+    sample = hash_sample(training, "point_id", SAMPLES_PER_PROTOTYPE * size, training.count())
     prototypes = farthest_first(sample, size).select(F.col("point_id").alias("prototype_id"), "coords")
     votes = with_nearest(training, prototypes, "prototype_id").groupBy("prototype_id", "label").count()
     winners = votes.groupBy("prototype_id").agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))

@@ -9,7 +9,7 @@ from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
 from ballspark.operators import sketches
 from ballspark.operators.partitioning import small_table, spread
-from ballspark.operators.popularity import ALL_COUNTRIES, PAIR, in_country, is_purchase, popularity_listing, top_products
+from ballspark.operators.popularity import ALL_COUNTRIES, PAIR, in_country, is_purchase, list_products, rank_products
 from ballspark.sources.lines import rejected
 from ballspark.sources.outputs import AppendTable, publish
 from ballspark.sources.transactions import parse_transactions
@@ -33,7 +33,7 @@ def retail_report(lines: DataFrame, top: int, country: str = ALL_COUNTRIES) -> D
         .groupBy(*(F.when(counts, F.col(name)).alias(name) for name in PAIR))
         .agg(F.count("*").alias("lines"), F.count_if(is_rejected).alias("rejected"))
         .groupBy("product_id")
-        .agg(F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected"), F.count("customer_id").alias("popularity"))
+        .agg(*(F.sum(name).alias(name) for name in ("lines", "rejected")), F.count("customer_id").alias("popularity"))
     )
     sums = products.agg(F.sum("lines"), F.sum("rejected"), F.sum("popularity")).first()
     totals = dict(zip(("n_lines", "n_rejected", "n_distinct_pairs"), (value or 0 for value in sums), strict=True))
@@ -42,9 +42,9 @@ def retail_report(lines: DataFrame, top: int, country: str = ALL_COUNTRIES) -> D
         place = "position bigint" if top == 0 else "rank int"
         listed = small_table(lines.sparkSession, [(None, None, None)], f"{place}, product_id string, popularity bigint")
     elif top == 0:
-        listed = popularity_listing(popularity).orderBy("position")
+        listed = list_products(popularity).orderBy("position")
     else:
-        listed = top_products(popularity, top)
+        listed = rank_products(popularity, top)
     return listed.withColumns({name: F.lit(value).cast("bigint") for name, value in totals.items()})
 
 

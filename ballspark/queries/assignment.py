@@ -93,7 +93,8 @@ def center_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     return centers.center_distances(inputs.points(spark, sf_dir), inputs.centers(spark, sf_dir, "regional"))
 
 
-ASSIGN_NEAREST_SQL = f"WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED} SELECT point_id, center_rank, distance FROM assigned"
+ASSIGN_NEAREST_SQL = f"""WITH {POINTS}, {CURRENT_CENTERS}, {ASSIGNED}
+SELECT point_id, center_rank, distance FROM assigned"""
 
 
 def assign_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ FROM p WHERE NOT EXISTS (FROM c WHERE list_distance(p.coords, c.coords) <= 2000)
 
 def uncovered_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand locations farther than 2000 from every current center."""
-    outside = centers.uncovered_points(inputs.weighted_points(spark, sf_dir), inputs.centers(spark, sf_dir, "current"), 2000)
+    current = inputs.centers(spark, sf_dir, "current")
+    outside = centers.uncovered_points(inputs.weighted_points(spark, sf_dir), current, 2000)
     return points.with_axes(outside, SPACE_DIMENSION)
 
 

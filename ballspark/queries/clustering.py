@@ -38,7 +38,7 @@ SELECT grp AS source_id, center_rank, point_id, weight::BIGINT AS n_points, radi
 def farthest_first_per_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A clustering with four centers for the points of every source."""
     picks = traversal.farthest_first_by(points(spark, sf_dir).dropna(subset="source_id"), ["source_id"], 4)
-    return picks.select("source_id", "center_rank", "point_id", F.col("weight").cast("long").alias("n_points"), "radius")
+    return picks.selectExpr("source_id", "center_rank", "point_id", "bigint(weight) AS n_points", "radius")
 
 
 WEIGHTED_CORESET_SQL = f"""WITH RECURSIVE {sql.POINTS},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballspark.operators import components, cover, neighborhoods
+from ballspark.operators import components, cover, neighborhoods, nets
 from ballspark.operators.centers import assign_nearest
 from ballspark.operators.similarity import approx_nearest_vectors
 from ballspark.queries.inputs import feature_vectors, points, weighted_points
@@ -31,7 +31,8 @@ def densest_ball(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 NEAREST_NEIGHBORS_SQL = f"""WITH {POINTS}, closest AS (
-    SELECT a.point_id, a.coords, min(nullif(list_distance(a.coords, b.coords), 0)) AS distance FROM p a, p b GROUP BY ALL
+    SELECT a.point_id, a.coords, min(nullif(list_distance(a.coords, b.coords), 0)) AS distance
+    FROM p a, p b GROUP BY ALL
 )
 SELECT closest.point_id, min(p.point_id) AS neighbor_id, distance
 FROM closest LEFT JOIN p ON list_distance(closest.coords, p.coords) = distance GROUP BY ALL"""
@@ -79,7 +80,7 @@ def radius_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def radius_net(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every point's nearest among centers that are over 200 apart and leave no point beyond 200."""
-    return components.radius_net(points(spark, sf_dir), 200)
+    return nets.radius_net(points(spark, sf_dir), 200)
 
 
 def approx_ball_weights(spark: SparkSession, sf_dir: str) -> DataFrame:

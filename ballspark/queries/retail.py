@@ -37,7 +37,8 @@ def filter_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     return popularity.filter_country(invoices(spark, sf_dir), COUNTRY).select(*TYPED_COLUMNS)
 
 
-PRODUCT_CUSTOMER_PAIRS_SQL = f"WITH {PURCHASES} SELECT product_id, customer_id FROM purchases WHERE country = '{COUNTRY}'"
+PRODUCT_CUSTOMER_PAIRS_SQL = f"""WITH {PURCHASES}
+SELECT product_id, customer_id FROM purchases WHERE country = '{COUNTRY}'"""
 
 
 def product_customer_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,15 +70,16 @@ FROM ({PRODUCT_POPULARITY_SQL}) QUALIFY rank <= 10"""
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten products with the most distinct buyers."""
-    return popularity.top_products(product_popularity(spark, sf_dir), 10)
+    return popularity.top_products(invoices(spark, sf_dir), 10)
 
 
-POPULARITY_LISTING_SQL = f"SELECT row_number() OVER (ORDER BY product_id) AS position, * FROM ({PRODUCT_POPULARITY_SQL})"
+POPULARITY_LISTING_SQL = f"""
+SELECT row_number() OVER (ORDER BY product_id) AS position, * FROM ({PRODUCT_POPULARITY_SQL})"""
 
 
 def popularity_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product's popularity, numbered in product order."""
-    return popularity.popularity_listing(product_popularity(spark, sf_dir))
+    return popularity.popularity_listing(invoices(spark, sf_dir))
 
 
 MAX_POPULARITY_SQL = f"""WITH {PURCHASES}

@@ -85,7 +85,8 @@ PAIRS = """pairs AS MATERIALIZED (
 def cover(k: int, alpha: int) -> str:
     """``steps``: the greedy cover of ``input`` at every radius ``r`` in ``guesses``, pick by pick."""
     return f"""covering AS (
-    SELECT grp, guess, r, 0 AS step, NULL::BIGINT AS center, NULL::DOUBLE AS ball_weight, place, weight::DOUBLE AS weight
+    SELECT grp, guess, r, 0 AS step, NULL::BIGINT AS center, NULL::DOUBLE AS ball_weight,
+           place, weight::DOUBLE AS weight
     FROM input JOIN guesses USING (grp)
     UNION ALL
     SELECT grp, guess, r, step + 1, pick, score, place, CASE WHEN d <= {3 + 4 * alpha} * r THEN 0 ELSE weight END

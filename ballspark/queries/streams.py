@@ -83,5 +83,6 @@ def stream_coreset(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_kcenter_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight centers with 40 outliers, kept current without storing the stream."""
-    job = clustering.stream_kcenter_outliers(point_stream(spark, sf_dir), 8, 40, scratch_folder(spark, "stream-centers"))
+    output = scratch_folder(spark, "stream-centers")
+    job = clustering.stream_kcenter_outliers(point_stream(spark, sf_dir), k=8, z=40, output=output)
     return with_axes(job.result().drop("center_rank"), SPACE_DIMENSION)

@@ -28,7 +28,8 @@ def stream_coreset(points: DataFrame, size: int, output: str, every: str | None
     Every point is within 6 times the optimal radius for ``size`` centers of its representative.
     """
     require_integer("size", size, 1)
-    table = SnapshotTable(points.sparkSession, f"{output}/coreset", "point_id bigint, coords array<double>, weight double")
+    schema = "point_id bigint, coords array<double>, weight double"
+    table = SnapshotTable(points.sparkSession, f"{output}/coreset", schema)
 
     def shrink(summary: DataFrame) -> DataFrame:
         picks = farthest_first_by(summary.withColumn("whole", F.lit(True)), ["whole"], size)
@@ -40,7 +41,8 @@ def stream_coreset(points: DataFrame, size: int, output: str, every: str | None
 def stream_kcenter_outliers(points: DataFrame, k: int, z: int, output: str, every: str | None = None) -> StreamJob:
     """Keep up to k centers for all points so far in ``output/centers``, within 24 times the optimum."""
     require_budget(k, z)
-    table = SnapshotTable(points.sparkSession, f"{output}/centers", "center_rank int, point_id bigint, coords array<double>")
+    schema = "center_rank int, point_id bigint, coords array<double>"
+    table = SnapshotTable(points.sparkSession, f"{output}/centers", schema)
     capacity = capacity_for(k, dimension_of(points), 2) + z
     return _follow_summary(points, capacity, lambda summary: fit_centers(summary, k, z), table, output, every)
 

@@ -30,7 +30,8 @@ def stream_outlier_alerts(
     def alert(batch: DataFrame, batch_id: int) -> None:
         table.write(with_nearest(batch, centers).where(F.col("distance") > radius).drop("coords"), batch_id)
 
-    return StreamJob([start_query(points.select("point_id", "source_id", "coords"), alert, output, "alerts", every)], table)
+    readings = points.select("point_id", "source_id", "coords")
+    return StreamJob([start_query(readings, alert, output, "alerts", every)], table)
 
 
 def stream_cluster_load(points: DataFrame, centers: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -45,7 +46,9 @@ def stream_cluster_load(points: DataFrame, centers: DataFrame, output: str, ever
     return _accumulate(points, centers, load, merged, table, output, "cluster_load", every)
 
 
-def stream_weekly_objective(points: DataFrame, centers: DataFrame, z: int, output: str, every: str | None = None) -> StreamJob:
+def stream_weekly_objective(
+    points: DataFrame, centers: DataFrame, z: int, output: str, every: str | None = None
+) -> StreamJob:
     """Keep each week's objective with z outliers in ``output/weekly_objective``.
 
     A week stores only its z+1 ``farthest`` distances, which is all that a later batch can need.
@@ -87,5 +90,5 @@ def _accumulate(
         totals = both.groupBy(*table.keys).agg(*merged, F.bool_or("touched").alias("touched"))
         table.write(totals.where("touched").drop("touched"), batch_id)
 
-    dated = points.where(F.col("seen_ts").isNotNull()).select("point_id", "coords", F.col("seen_ts").cast("date").alias("seen_date"))
+    dated = points.dropna(subset="seen_ts").selectExpr("point_id", "coords", "date(seen_ts) AS seen_date")
     return StreamJob([start_query(dated, merge, output, name, every)], table)

@@ -71,7 +71,9 @@ def _plain(value):
 
 
 def _sort_key(row):
-    return [(0,) if value is None else (1, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
+    return [
+        (0,) if value is None else (1, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _same(a, b):
@@ -82,7 +84,9 @@ def _same(a, b):
 
 def assert_rows(actual, expected):
     """The same rows in any order, with floats equal up to rounding."""
-    actual, expected = (sorted((tuple(map(_plain, row)) for row in rows_of(side)), key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted((tuple(map(_plain, row)) for row in rows_of(side)), key=_sort_key) for side in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {actual[:5]} / {expected[:5]}"
     for got, wanted in zip(actual, expected, strict=True):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"

@@ -52,14 +52,18 @@ def test_distances_and_locations_in_any_dimension(spark, dimension):
     assert_rows(points.with_distance(table, [0.0]).select("distance").distinct(), [(None,)])
     assert points.ball_membership(table, origin, 5).where("in_ball").count() == 3
     merged = points.collapse_locations(table).orderBy("point_id").collect()
-    assert [(row.point_id, str(row.coords[:2]), row.weight) for row in merged] == [(5, "[0.0, 0.0]", 2), (7, "[3.0, -4.0]", 1)]
+    printed = [(row.point_id, str(row.coords[:2]), row.weight) for row in merged]
+    assert printed == [(5, "[0.0, 0.0]", 2), (7, "[3.0, -4.0]", 1)]
     assert_rows(points.non_center_points(table, center_table(spark, {0: origin})), [([3.0, -4.0, *rest],)])
 
 
 @pytest.mark.parametrize("count", [5, 100, 400])
 def test_nearest_center_for_every_size_of_set(spark, count):
     sites = dict(enumerate(blobs(1, count).values()))
-    assert_rows(centers.assign_nearest(point_table(spark, POINTS), center_table(spark, sites)), brute_force.assigned(POINTS, sites))
+    assert_rows(
+        centers.assign_nearest(point_table(spark, POINTS), center_table(spark, sites)),
+        brute_force.assigned(POINTS, sites),
+    )
 
 
 def test_joins_with_centers(tables, either_route):
@@ -90,7 +94,8 @@ def test_without_centers(spark):
     ],
 )
 def test_objective(spark, positions, chosen, z, expected):
-    assert evaluation.objective(point_table(spark, on_a_line(*positions)), center_table(spark, on_a_line(*chosen)), z) == expected
+    table = point_table(spark, on_a_line(*positions))
+    assert evaluation.objective(table, center_table(spark, on_a_line(*chosen)), z) == expected
 
 
 def test_objective_with_too_many_outliers_to_list(spark, tiny_limits):
@@ -105,8 +110,13 @@ def test_scores_of_several_sets(spark, either_route):
     assigned = {name: brute_force.assigned(POINTS, own) for name, own in SETS.items()}
     sizes = Counter((name, rank) for name, rows in assigned.items() for _, rank, _ in rows)
     scores = sorted((rows[6][2], name) for name, rows in assigned.items())
-    outside = {(name, r): [weights[i] for i, _, gap in rows if gap > r] for name, rows in assigned.items() for r in (5, 500)}
-    assert_rows(evaluation.center_weights(table, sets), [(name, rank, sizes[name, rank]) for name in SETS for rank in SETS[name]])
+    outside = {
+        (name, r): [weights[i] for i, _, gap in rows if gap > r] for name, rows in assigned.items() for r in (5, 500)
+    }
+    assert_rows(
+        evaluation.center_weights(table, sets),
+        [(name, rank, sizes[name, rank]) for name in SETS for rank in SETS[name]],
+    )
     assert_rows(evaluation.farthest_point(table, sets), [(name, *rows[0]) for name, rows in assigned.items()])
     assert_rows(
         evaluation.kcenter_objective(table, sets, 6),
@@ -122,7 +132,8 @@ def test_estimated_objective_is_exact_for_nearly_as_many_outliers(spark):
     estimates = rows_of(evaluation.approx_objective(point_table(spark, POINTS), center_sets(spark, SETS), [1, 50]))
     assert sorted(row[:3] for row in estimates) == [("many", 1, 0), ("many", 50, 12), ("one", 1, 0), ("one", 50, 12)]
     for name, _, z, estimate in estimates:
-        assert brute_force.objective(POINTS, SETS[name], z + 1) <= estimate <= brute_force.objective(POINTS, SETS[name], max(z - 1, 0))
+        least, most = (brute_force.objective(POINTS, SETS[name], dropped) for dropped in (z + 1, max(z - 1, 0)))
+        assert least <= estimate <= most
 
 
 def test_a_tie_at_the_cut_makes_the_earlier_point_the_outlier(spark):
@@ -157,5 +168,7 @@ def test_trimmed_kmeans(tables, either_route, z):
     for _ in range(2):
         kept = brute_force.assigned(POINTS, current)[z:]
         members = {rank: [POINTS[i] for i, own, _ in kept if own == rank] for rank in current}
-        current |= {rank: [sum(axis) / len(own) for axis in zip(*own, strict=True)] for rank, own in members.items() if own}
+        current |= {
+            rank: [sum(axis) / len(own) for axis in zip(*own, strict=True)] for rank, own in members.items() if own
+        }
     assert_rows(kmeans.trimmed_kmeans(*tables, z, 2), [(rank, current[rank], len(members[rank])) for rank in current])

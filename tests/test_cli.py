@@ -24,8 +24,13 @@ def run(spark, tmp_path):
 def test_retail_report_can_be_run_again(spark, run, tmp_path):
     lines = ["header", "1,9,x,2,d,1.0,10,Italy", "2,10,x,1,d,1.0,10,Italy", "3,9,x,1,d,1.0,11,France"]
     assert_rows(run("retail-report", lines, "--top 1 --partitions 2", "report"), [(1, "9", 2, 4, 1, 3)])
-    assert_rows(run("retail-report", lines, "--top 0 --country Italy", "report"), [(1, "10", 1, 4, 1, 2), (2, "9", 1, 4, 1, 2)])
-    assert_rows(SnapshotTable(spark, tmp_path / "retail-report/quarantine").read().select("reason", "line"), [("too_short", "header")])
+    assert_rows(
+        run("retail-report", lines, "--top 0 --country Italy", "report"), [(1, "10", 1, 4, 1, 2), (2, "9", 1, 4, 1, 2)]
+    )
+    assert_rows(
+        SnapshotTable(spark, tmp_path / "retail-report/quarantine").read().select("reason", "line"),
+        [("too_short", "header")],
+    )
 
 
 def test_point_reports_log_their_times_and_skipped_lines(run, caplog):
@@ -33,7 +38,9 @@ def test_point_reports_log_their_times_and_skipped_lines(run, caplog):
     with caplog.at_level(logging.INFO, "ballspark"):
         assert_rows(run("kcenter-report", lines, "--text", "report"), [(10, 3, 1, 1.0, 4.0, 3, 3, 10.0)])
         assert_rows(run("kcenter-file-reports", lines, "", "reports").drop("file_name"), [(10, 1.0, 4.0, 3, 3, 10.0)])
-        assert_rows(run("coreset-report", lines, "--k 3 --z 1 --shards 2", "report"), [(3, 1, 2, 10, 10, 2.0, 2.0, 1, 3, 9.0)])
+        assert_rows(
+            run("coreset-report", lines, "--k 3 --z 1 --shards 2", "report"), [(3, 1, 2, 10, 10, 2.0, 2.0, 1, 3, 9.0)]
+        )
     assert caplog.text.count("skipped 1 lines") == 3
     assert all(step in caplog.text for step in ("reading points took", "first round", "second round", "objective"))
 

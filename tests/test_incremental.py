@@ -19,11 +19,15 @@ DELIVERIES = [
     ("North", "B", 1, 1, date(2024, 3, 5)),
     ("North", "B", 4, -1, date(2024, 3, 5)),
 ]
-POPULARITY = [("North", "A", 2, date(2024, 1, 1)), ("North", "B", 1, date(2023, 12, 1)), ("South", "A", 1, date(2024, 1, 1))]
+POPULARITY = [
+    ("North", "A", 2, date(2024, 1, 1)), ("North", "B", 1, date(2023, 12, 1)), ("South", "A", 1, date(2024, 1, 1))
+]
 
 
 def test_popularity_resumes_after_a_crash_and_ignores_a_repeated_month(spark, tmp_path, monkeypatch):
-    table = small_table(spark, DELIVERIES, "country string, product_id string, customer_id long, quantity int, load_date date")
+    table = small_table(
+        spark, DELIVERIES, "country string, product_id string, customer_id long, quantity int, load_date date"
+    )
     store = PopularityStore(spark, str(tmp_path))
     assert store.catch_up(table, before=date(2024, 1, 20)).count() == 2
 

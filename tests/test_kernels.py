@@ -18,7 +18,9 @@ radii = st.sampled_from([0.0, 1.0, math.sqrt(2), 3.0, 5.0, 40.0])
 def point_sets(most):
     def of_dimension(dimension):
         coordinate = st.one_of(st.integers(-8, 8), st.integers(-300, 300)).map(float)
-        return st.integers(1, most).flatmap(lambda n: st.lists(st.tuples(*[coordinate] * dimension), min_size=n, max_size=n))
+        return st.integers(1, most).flatmap(
+            lambda n: st.lists(st.tuples(*[coordinate] * dimension), min_size=n, max_size=n)
+        )
 
     return st.integers(1, 4).flatmap(of_dimension).map(lambda coords: dict(enumerate(coords)))
 

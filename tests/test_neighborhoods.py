@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ballspark.operators import components, neighborhoods, similarity, tiles
+from ballspark.operators import components, neighborhoods, nets, similarity, tiles
 from ballspark.operators.partitioning import small_table
 from tests import brute_force
 from tests.conftest import limited
@@ -24,15 +24,21 @@ def weight_within(center, radius):
 @pytest.mark.parametrize("radius", [0, 5, 2500])
 def test_ball_weights(spark, either_route, radius):
     sites = {**blobs(2, 90), 10_000: (1e7, 1e7)}
-    expected = [(i, len(brute_force.within(POINTS, site, radius)), weight_within(site, radius)) for i, site in sites.items()]
-    assert_rows(neighborhoods.ball_weights(point_table(spark, sites), point_table(spark, POINTS, WEIGHTS), radius), expected)
+    expected = [
+        (i, len(brute_force.within(POINTS, site, radius)), weight_within(site, radius)) for i, site in sites.items()
+    ]
+    assert_rows(
+        neighborhoods.ball_weights(point_table(spark, sites), point_table(spark, POINTS, WEIGHTS), radius), expected
+    )
 
 
 def test_balls_that_swallow_whole_tiles(spark):
     grid = dict(enumerate(itertools.product(map(float, range(24)), repeat=2)))
     counts = {i: len(brute_force.within(grid, coords, 25)) for i, coords in grid.items()}
     with limited(spark, tile_rows=10, task_rows=6):
-        found = neighborhoods.ball_weights(point_table(spark, grid).where("point_id % 12 = 0"), point_table(spark, grid), 25)
+        found = neighborhoods.ball_weights(
+            point_table(spark, grid).where("point_id % 12 = 0"), point_table(spark, grid), 25
+        )
         assert_rows(found, [(i, count, float(count)) for i, count in counts.items() if i % 12 == 0])
 
 
@@ -52,7 +58,9 @@ def test_nearest_neighbors(spark, either_route, dimension):
 
 
 def test_one_location_has_no_neighbor(spark):
-    assert_rows(neighborhoods.nearest_neighbors(point_table(spark, on_a_line(4, 4))), [(0, None, None), (1, None, None)])
+    assert_rows(
+        neighborhoods.nearest_neighbors(point_table(spark, on_a_line(4, 4))), [(0, None, None), (1, None, None)]
+    )
 
 
 def test_empty_tables(spark):
@@ -63,7 +71,7 @@ def test_empty_tables(spark):
     assert neighborhoods.isolated_points(nobody, 1, 1).isEmpty()
     assert neighborhoods.approx_ball_weights(nobody, 1).isEmpty()
     assert components.radius_components(nobody, 1).isEmpty()
-    assert components.radius_net(nobody, 1).isEmpty()
+    assert nets.radius_net(nobody, 1).isEmpty()
     assert similarity.approx_nearest_vectors(nobody).isEmpty()
 
 
@@ -85,7 +93,9 @@ def test_dense_spots_are_linked_by_points_outside_the_sample(spark, monkeypatch,
     monkeypatch.setattr(tiles, "SAMPLES_PER_TILE", 3)
     spot = [(x / 4, y / 4) for x in range(-14, 0) for y in range(-7, 7)]
     mirrored = [(2 + gap - x, y) for x, y in spot[40:]]
-    points = dict(enumerate([*spot, *mirrored, (1.0, 0.0), (1.0 + gap, 0.0), (-8.5, 0.0), (-13.5, 0.0), (99.0, 0.0), spot[0]]))
+    points = dict(
+        enumerate([*spot, *mirrored, (1.0, 0.0), (1.0 + gap, 0.0), (-8.5, 0.0), (-13.5, 0.0), (99.0, 0.0), spot[0]])
+    )
     with limited(spark, tile_rows=25):
         assert_rows(components.radius_components(point_table(spark, points), 5), brute_force.components(points, 5))
 
@@ -99,10 +109,12 @@ def test_a_graph_too_large_for_a_task_is_contracted(spark, tiny_limits):
     assert sorted(groups.values()) == [[-6, -5], list(range(91)), list(range(1000, 1060))]
 
 
-@pytest.mark.parametrize(("radius", "limits"), [(3, {}), (3, {"tile_rows": 60}), (15, {"tile_rows": 40, "task_rows": 30})])
+@pytest.mark.parametrize(
+    ("radius", "limits"), [(3, {}), (3, {"tile_rows": 60}), (15, {"tile_rows": 40, "task_rows": 30})]
+)
 def test_net_separates_and_covers(spark, radius, limits):
     with limited(spark, **limits):
-        rows = rows_of(components.radius_net(point_table(spark, POINTS), radius))
+        rows = rows_of(nets.radius_net(point_table(spark, POINTS), radius))
     chosen = {center: POINTS[center] for _, center, _ in rows}
     assert_rows(rows, brute_force.assigned(POINTS, chosen))
     assert max(gap for _, _, gap in rows) <= radius

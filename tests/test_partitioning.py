@@ -52,15 +52,14 @@ def test_large_groups_are_split_off_in_batches(skewed):
     assert sum(rows.count() for _, rows in batches) == 590
 
 
-def test_a_crowded_tile_meets_every_pair_once_in_bounded_calls(spark, tiny_limits):
+def test_a_crowded_tile_meets_every_pair_once_in_bounded_calls(spark):
     def crowd(size):
         return spark.range(size).select(F.col("id").alias("point_id"), F.lit(0).cast("long").alias("tile"))
 
     def sides(visitors, members):
         return pa.table({"visitors": [visitors.num_rows], "members": [members.num_rows]})
 
-    sizes = small_table(spark, [(0, 100)], "tile long, size long")
-    members = TiledRows(crowd(100), 100, sizes, 1, Limits.of(sizes))
+    members = TiledRows(crowd(100), 100, Limits(**TINY_LIMITS))
     calls = rows_of(members.meet(crowd(300), 300, sides, "visitors long, members long"))
     assert sum(visitors * members for visitors, members in calls) == 300 * 100
     assert max(map(max, calls)) <= 2 * TINY_LIMITS["task_rows"]
@@ -72,7 +71,10 @@ def test_positions_equal_a_plain_sort(spark, skewed, either_route):
         seen[key] += 1
         expected.append((row, key, value, seen[key]))
     with configured(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.optimizer.windowGroupLimitThreshold": 2}):
-        assert_rows(ranking.with_position(skewed, len(SKEWED), F.struct((-F.col("value")).alias("negated"), "row"), ["key"]), expected)
+        assert_rows(
+            ranking.with_position(skewed, len(SKEWED), F.struct((-F.col("value")).alias("negated"), "row"), ["key"]),
+            expected,
+        )
         top = ranking.top_per_group(skewed, ["key"], [F.desc("value"), "row"], 5)
         assert_rows(top, [row for row in expected if row[3] <= 5])
 

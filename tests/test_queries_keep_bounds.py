@@ -40,7 +40,8 @@ def test_estimated_popularity(ask):
     exact = f"exact AS ({PRODUCT_POPULARITY_SQL})"
     wrong = "abs(popularity_estimate - popularity) > greatest(1, 0.05 * popularity)"
     every_product = ask("approx_product_popularity", exact)
-    assert every_product(f"SELECT count(*) FROM result FULL JOIN exact USING (product_id) WHERE ({wrong}) IS NOT false") == (0,)
+    mismatches = f"SELECT count(*) FROM result FULL JOIN exact USING (product_id) WHERE ({wrong}) IS NOT false"
+    assert every_product(mismatches) == (0,)
     top = ask("approx_top_products", exact)
     listed, weakest, strongest_left_out = top(
         "SELECT count(rank), min(popularity) FILTER (rank > 0), max(popularity) FILTER (rank IS NULL) "
@@ -53,7 +54,8 @@ def test_estimated_objective(ask):
     about = ask("approx_objective", sql_parts.POINTS, sql_parts.ALL_CENTERS, sql_parts.ASSIGNED)
     rows, close = about(
         """SELECT count(*), bool_and(close) FROM (
-            SELECT z = count(*) * outliers_per_mille // 1000 AND count(*) FILTER (distance > objective_estimate) <= z + 2
+            SELECT z = count(*) * outliers_per_mille // 1000
+                   AND count(*) FILTER (distance > objective_estimate) <= z + 2
                    AND count(*) FILTER (distance >= objective_estimate) >= z - 1 AS close
             FROM result JOIN nearest USING (set_name) GROUP BY set_name, outliers_per_mille, z, objective_estimate
         )"""
@@ -65,7 +67,8 @@ def test_estimated_ball_weights(ask):
     about = ask("approx_ball_weights", sql_parts.WEIGHTED_POINTS)
     assert about(
         """SELECT bool_and(coalesce(ball_weight_estimate BETWEEN least AND most, false)) FROM result FULL JOIN (
-            SELECT a.point_id, sum(b.weight) FILTER (list_distance(a.coords, b.coords) <= 900) AS least, sum(b.weight) AS most
+            SELECT a.point_id, sum(b.weight) FILTER (list_distance(a.coords, b.coords) <= 900) AS least,
+                   sum(b.weight) AS most
             FROM p a, p b WHERE list_distance(a.coords, b.coords) <= 1100 GROUP BY a.point_id
         ) USING (point_id)"""
     ) == (True,)
@@ -83,9 +86,12 @@ def test_approximate_neighbors(ask):
 
 
 def test_net(ask):
-    about = ask("radius_net", sql_parts.POINTS, "net AS MATERIALIZED (FROM p WHERE point_id IN (SELECT center_id FROM result))")
+    about = ask(
+        "radius_net", sql_parts.POINTS, "net AS MATERIALIZED (FROM p WHERE point_id IN (SELECT center_id FROM result))"
+    )
     assert about("SELECT max(distance) <= 200, count(*) = (SELECT count(*) FROM p) FROM result") == (True, True)
-    assert about("SELECT min(list_distance(a.coords, b.coords)) FROM net a, net b WHERE a.point_id < b.point_id")[0] > 200
+    (closest,) = about("SELECT min(list_distance(a.coords, b.coords)) FROM net a, net b WHERE a.point_id < b.point_id")
+    assert closest > 200
 
 
 def test_labelled_points(ask):

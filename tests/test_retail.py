@@ -26,7 +26,9 @@ LINES = [
     "11,D,x,1,d,1.0,,France",
     "12,D,x,1,d,1.0,guest,France",
 ]
-SCHEMA = "product_id string, customer_id long, quantity int, country string, invoice_ts timestamp_ntz, invoice_no string"
+SCHEMA = (
+    "product_id string, customer_id long, quantity int, country string, invoice_ts timestamp_ntz, invoice_no string"
+)
 
 
 def shop(seed, count):
@@ -81,10 +83,17 @@ def test_summary_keeps_the_total_apart_from_a_country_named_all(spark):
 
 
 def test_trailing_weeks_end_on_sunday_and_skip_gaps(spark):
-    times = [(1, datetime(2024, 1, 7, 23, 59)), (2, datetime(2024, 1, 8)), (1, datetime(2024, 1, 9)), (1, datetime(2024, 3, 1))]
+    times = [
+        (1, datetime(2024, 1, 7, 23, 59)),
+        (2, datetime(2024, 1, 8)),
+        (1, datetime(2024, 1, 9)),
+        (1, datetime(2024, 3, 1)),
+    ]
     table = small_table(spark, [("A", customer, 1, None, time, None) for customer, time in times], SCHEMA)
     expected = [((1, 7), 1, 1), ((1, 14), 2, 2), ((1, 21), 2, 2), ((3, 3), 1, 2), ((3, 10), 1, 2)]
-    assert_rows(popularity.trailing_popularity(table, weeks=2), [("A", date(2024, *day), *rest) for day, *rest in expected])
+    assert_rows(
+        popularity.trailing_popularity(table, weeks=2), [("A", date(2024, *day), *rest) for day, *rest in expected]
+    )
 
 
 def test_shared_buyers(spark, either_route):
@@ -92,25 +101,38 @@ def test_shared_buyers(spark, either_route):
     buyers, expected = buyers_of(rows), []
     for anchor in sorted(buyers, key=lambda product: (-len(buyers[product]), product))[:4]:
         shared = {other: len(own & buyers[anchor]) for other, own in buyers.items() if other != anchor}
-        overlaps = sorted((-count / len(buyers[other] | buyers[anchor]), other) for other, count in shared.items() if count)
-        expected += [(anchor, rank, other, shared[other], -overlap) for rank, (overlap, other) in enumerate(overlaps[:3], 1)]
-    assert_rows(audiences.shared_buyer_products(popularity.distinct_pairs(small_table(spark, rows, SCHEMA)), 4, 3), expected)
+        overlaps = sorted(
+            (-count / len(buyers[other] | buyers[anchor]), other) for other, count in shared.items() if count
+        )
+        expected += [
+            (anchor, rank, other, shared[other], -overlap) for rank, (overlap, other) in enumerate(overlaps[:3], 1)
+        ]
+    assert_rows(
+        audiences.shared_buyer_products(popularity.distinct_pairs(small_table(spark, rows, SCHEMA)), 4, 3), expected
+    )
 
 
 @pytest.mark.parametrize(("size", "count"), [(900, 6), (60, 50)])
 def test_buyer_coverage_is_the_plain_greedy_choice(spark, size, count):
     rows = shop(2, size)
     buyers, reached, expected = buyers_of(rows), set(), []
-    while len(expected) < count and (gains := sorted((-len(own - reached), p) for p, own in buyers.items() if own - reached)):
-        reached |= buyers[gains[0][1]]
-        expected.append((len(expected) + 1, gains[0][1], -gains[0][0], len(reached)))
-    assert_rows(audiences.buyer_coverage_products(popularity.distinct_pairs(small_table(spark, rows, SCHEMA)), count), expected)
+    while len(expected) < count and any(own - reached for own in buyers.values()):
+        negated_gain, product = min((-len(own - reached), product) for product, own in buyers.items())
+        reached |= buyers[product]
+        expected.append((len(expected) + 1, product, -negated_gain, len(reached)))
+    assert_rows(
+        audiences.buyer_coverage_products(popularity.distinct_pairs(small_table(spark, rows, SCHEMA)), count), expected
+    )
 
 
 def test_estimates_are_close_for_small_and_large_audiences(spark):
     audience = {"": 1, "few": 9, "some": 700, "many": 60_000}
     rows = [(product, customer, 1) for product, size in audience.items() for customer in range(size)]
-    table = small_table(spark, [*rows, *rows[:50], ("returned", 1, -1), ("guest", None, 1)], "product_id string, customer_id long, quantity int")
+    table = small_table(
+        spark,
+        [*rows, *rows[:50], ("returned", 1, -1), ("guest", None, 1)],
+        "product_id string, customer_id long, quantity int",
+    )
     estimates = dict(rows_of(sketches.approx_product_popularity(table)))
     assert estimates == pytest.approx(audience, rel=0.03)
     assert rows_of(sketches.approx_top_products(table, 2).select("rank", "product_id")) == [(1, "many"), (2, "some")]
@@ -124,20 +146,28 @@ def test_stored_sketches_roll_up_and_ignore_repeats(spark, tmp_path):
                 groups[key].add((product, customer))
     add_pair_sketches(small_table(spark, rows[:800], SCHEMA), str(tmp_path))
     estimates = add_pair_sketches(small_table(spark, rows[500:], SCHEMA), str(tmp_path))
-    assert_rows(estimates, [(*key, len({customer for _, customer in pairs}), len(pairs)) for key, pairs in groups.items()])
+    assert_rows(
+        estimates, [(*key, len({customer for _, customer in pairs}), len(pairs)) for key, pairs in groups.items()]
+    )
 
 
 def test_levels_step_up_exactly_at_powers_of_two(spark):
-    rows = [("A", customer, quantity, None, None, None) for customer, quantity in enumerate([6, 7, 2**29 - 2, 2**29 - 1])]
+    rows = [
+        ("A", customer, quantity, None, None, None) for customer, quantity in enumerate([6, 7, 2**29 - 2, 2**29 - 1])
+    ]
     segments = customers.customer_segments(small_table(spark, rows, SCHEMA), 2)
     assert_rows(segments, [(0, 1, 0, 2, 0, 0.0), (1, 1, 0, 3, 0, 1.0), (2, 1, 0, 28, 1, 1.0), (3, 1, 0, 29, 1, 0.0)])
 
 
 def test_unusual_buyers_are_the_outliers(spark):
-    usual = [(str(n), customer, 2, None, None, f"{customer}") for customer in range(100) for n in range(2 + customer % 3)]
+    usual = [
+        (str(n), customer, 2, None, None, f"{customer}") for customer in range(100) for n in range(2 + customer % 3)
+    ]
     bulk = [("A", 500, 1_000_000, None, None, None)]
     collector = [(str(n), 600, 1, None, None, f"c{n}") for n in range(900)]
     table = small_table(spark, [*usual, *bulk, *collector, ("A", None, 10**9, None, None, None)], SCHEMA)
     outliers = customers.customer_outliers(table, k=1, z=2, shards=4).orderBy("outlier_rank").collect()
-    assert [(row.customer_id, row.n_products, row.total_quantity) for row in outliers] == [(500, 1, 1_000_000), (600, 900, 900)]
+    assert [(row.customer_id, row.n_products, row.total_quantity) for row in outliers] == [
+        (500, 1, 1_000_000), (600, 900, 900)
+    ]
     assert all(row.typical_customer_id < 100 for row in outliers)

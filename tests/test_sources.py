@@ -26,8 +26,8 @@ TRANSACTION_CASES = [
     ("1,A,x, 2,d,1.0,10,Italy", "bad_quantity"),
     ("1,A,x,2.0,d,1.0,10,Italy", "bad_quantity"),
     ("1,A,x,2147483648,d,1.0,10,Italy", "bad_quantity"),
-    ("1,A,x,٢,d,1.0,10,Italy", "bad_quantity"),
-    ("1,A,x,2 ,d,1.0,10,Italy", "bad_quantity"),
+    ("1,A,x,\N{ARABIC-INDIC DIGIT TWO},d,1.0,10,Italy", "bad_quantity"),
+    ("1,A,x,2\N{LINE SEPARATOR},d,1.0,10,Italy", "bad_quantity"),
     ("1,A,x,2,d,1.0,9223372036854775808,Italy", "bad_customer"),
     ("1,A,x,2,d,1.0, ,Italy", "bad_customer"),
     ("1,A,x,2,d,1.0,+,Italy", "bad_customer"),
@@ -43,7 +43,10 @@ POINT_CASES = [
     ("  ", "blank"),
     ("3", "ragged"),
     (",".join(["1.5"] * 3000), "ragged"),
-    *((line, "unreadable") for line in ["1,", "nan,1", "1,-inf", "1e999,1", "1d,2", "0x1p1,2", "1;2", "1 2,3", ".,1", "\t1,2"]),
+    *(
+        (line, "unreadable")
+        for line in ["1,", "nan,1", "1,-inf", "1e999,1", "1d,2", "0x1p1,2", "1;2", "1 2,3", ".,1", "\t1,2"]
+    ),
 ]
 
 
@@ -64,7 +67,9 @@ def test_point_lines_are_numbered_or_rejected(spark):
     points = [("a", place, coords) for place, (_, _, coords) in enumerate(outcomes(POINT_CASES, tuple))]
     rejected = [("a", number, reason, line) for number, line, reason in outcomes(POINT_CASES, str)]
     assert_rows(point_files.points_per_file(lines), [*points, ("b", 0, [7.0])])
-    assert_rows(point_files.rejected_point_lines(lines), [*rejected, ("b", 2, "ragged", "8,9"), ("c", 1, "unreadable", "words")])
+    assert_rows(
+        point_files.rejected_point_lines(lines), [*rejected, ("b", 2, "ragged", "8,9"), ("c", 1, "unreadable", "words")]
+    )
     assert_rows(
         point_files.audit_point_files(lines),
         [("a", 2, 19, 5, 2, 1, 11, 3), ("b", 1, 2, 1, 1, 0, 0, 1), ("c", None, 1, 0, 0, 0, 1, 0)],

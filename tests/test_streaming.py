@@ -24,7 +24,17 @@ ASSIGNED = brute_force.assigned(POINTS, CENTERS)
 SEEN = {i: datetime(2024, 3, 1) + timedelta(hours=DRAW.randrange(400)) if i % 10 else None for i in POINTS}
 READINGS = [*((i, coords, i % 3 or None, SEEN[i]) for i, coords in POINTS.items()), (9999, [1.0], 1, None)]
 SALES = [
-    (None, DRAW.choice("AABC"), None, DRAW.choice([1, 1, -1]), DRAW.choice([None, datetime(2024, 1, 1 + n % 3)]), None, DRAW.choice([None, *range(9)]), None, None)
+    (
+        None,
+        DRAW.choice("AABC"),
+        None,
+        DRAW.choice([1, 1, -1]),
+        DRAW.choice([None, datetime(2024, 1, 1 + n % 3)]),
+        None,
+        DRAW.choice([None, *range(9)]),
+        None,
+        None,
+    )
     for n in range(150)
 ]
 PURCHASES = [(row[4], row[1], row[6]) for row in SALES if row[3] > 0 and row[6] is not None]
@@ -78,7 +88,11 @@ def grouped(pairs):
 
 def test_popularity_from_arriving_text(spark, interrupted, tmp_path):
     # Made-up exports, each with one unreadable line.
-    files = ["1,A,x,1,d,1,10,N\nheader\n2,B,x,1,d,1,10,N", "3,A,x,1,d,1,+10,N\n\n4,A,x,1,d,1,11,N", "5,A,x,1,d,1,11,N\n6,C,x,1,d,1,12,N\n7,B,x,many"]
+    files = [
+        "1,A,x,1,d,1,10,N\nheader\n2,B,x,1,d,1,10,N",
+        "3,A,x,1,d,1,+10,N\n\n4,A,x,1,d,1,11,N",
+        "5,A,x,1,d,1,11,N\n6,C,x,1,d,1,12,N\n7,B,x,many",
+    ]
     result = interrupted(
         lambda path, part: path.write_text(files[part]),
         lambda inbox, output: retail.stream_product_popularity(stream_lines(spark, inbox, 1), output),
@@ -94,12 +108,16 @@ def test_each_pair_is_emitted_once(streamed):
 
 def test_late_rows_correct_their_day(streamed):
     days = grouped(((time.date(), product), customer) for time, product, customer in PURCHASES if time)
-    assert_rows(streamed("invoice_lines", SALES, retail.stream_daily_popularity), [(*key, len(set(own))) for key, own in days])
+    assert_rows(
+        streamed("invoice_lines", SALES, retail.stream_daily_popularity), [(*key, len(set(own))) for key, own in days]
+    )
 
 
 def test_alerts(spark, streamed):
     centers = center_table(spark, CENTERS)
-    alerts = streamed("points", READINGS, lambda points, output: monitoring.stream_outlier_alerts(points, centers, 13, output))
+    alerts = streamed(
+        "points", READINGS, lambda points, output: monitoring.stream_outlier_alerts(points, centers, 13, output)
+    )
     assert_rows(alerts, [(i, i % 3 or None, rank, gap) for i, rank, gap in ASSIGNED if gap > 13])
 
 
@@ -112,7 +130,9 @@ def test_cluster_load(spark, streamed):
 
 def test_weekly_objective(spark, streamed):
     centers = center_table(spark, CENTERS)
-    weekly = streamed("points", READINGS, lambda points, output: monitoring.stream_weekly_objective(points, centers, 4, output))
+    weekly = streamed(
+        "points", READINGS, lambda points, output: monitoring.stream_weekly_objective(points, centers, 4, output)
+    )
     weeks = grouped((SEEN[i].date() - timedelta(SEEN[i].weekday()), gap) for i, _, gap in ASSIGNED if SEEN[i])
     assert_rows(weekly, [(monday, len(gaps), gaps[:5], gaps[4]) for monday, gaps in weeks])
 
@@ -123,12 +143,17 @@ def test_coreset_stands_for_every_point(streamed):
     allowed = 3 * brute_force.traversal(POINTS, 7)[-1][1]
     assert len({POINTS[i] for i, _, _ in rows}) == len(rows) == 6
     assert sum(weight for _, _, weight in rows) == len(POINTS)
-    assert all(tuple(coords) == POINTS[i] and 0 < weight <= len(brute_force.within(POINTS, coords, allowed)) for i, coords, weight in rows)
+    assert all(
+        tuple(coords) == POINTS[i] and 0 < weight <= len(brute_force.within(POINTS, coords, allowed))
+        for i, coords, weight in rows
+    )
     assert brute_force.objective(POINTS, {i: coords for i, coords, _ in rows}, 0) <= allowed
 
 
 def test_centers_stay_near_the_optimum_with_a_bounded_summary(spark, streamed, tmp_path):
-    rows = rows_of(streamed("points", READINGS, lambda points, output: clustering.stream_kcenter_outliers(points, 1, 30, output)))
+    rows = rows_of(
+        streamed("points", READINGS, lambda points, output: clustering.stream_kcenter_outliers(points, 1, 30, output))
+    )
     assert [tuple(coords) for _, _, coords in rows] == [POINTS[rows[0][1]]]
     assert brute_force.objective(POINTS, {0: rows[0][2]}, 30) <= 24 * brute_force.optimum(POINTS, 1, 30)
     assert spark.read.parquet(f"{tmp_path}/out/summary/version=2").count() <= 25 + 30
