@@ -7,6 +7,9 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's increasing ids count the rows of a partition in this many low bits.
+ROW_BITS = 33
+
 
 def array_literal(values: list, element_type: str) -> Column:
     """A constant array built in one call, however long it is."""
@@ -18,6 +21,11 @@ def each_index(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def place_in_partition() -> Column:
+    """The position of a row in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
+
+
 def evaluated_once(expression: Column) -> Column:
     """The value of a costly expression, for use in ``select`` or ``withColumn``.
 

@@ -72,6 +72,12 @@ def distance(vector: str, target: Sequence[float] | Column) -> Column:
     return F.sqrt(squared_distance(vector, target))
 
 
+def in_box(vector: str, low: Sequence[float], high: Sequence[float]) -> Column:
+    """True for a vector between two corners, both included."""
+    sides = enumerate(zip(low, high, strict=True))
+    return F.expr(" AND ".join(f"`{vector}`[{axis}] BETWEEN double('{a}') AND double('{b}')" for axis, (a, b) in sides))
+
+
 def per_axis(template: str, length: int) -> Column:
     """An array of the SQL ``template`` for each index ``{i}``, such as ``"avg(coords[{i}])"``.
 

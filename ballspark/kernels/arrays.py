@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +18,61 @@ def to_axes(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
 
 
+def axes_reader(vectors: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
+    """For a column of any lengths, a function from the positions of equally long vectors to their axes."""
+    vectors = vectors.combine_chunks()
+    values, starts = vectors.values.to_numpy(), vectors.offsets.to_numpy()
+    return lambda rows: values[starts[rows] + np.arange(starts[rows[0] + 1] - starts[rows[0]])[:, None]]
+
+
 def to_vectors(axes: np.ndarray) -> pa.ListArray:
     """The inverse of ``to_axes``."""
     width, count = axes.shape
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, axes.T.ravel())
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup the batches of a partition into non-empty tables of bounded size."""
+def to_rows(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Numeric columns as doubles, with one row per name."""
+    return np.array([table[name].to_numpy() for name in names], dtype=np.float64)
+
+
+def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """Regroup the batches of a partition into non-empty tables of about ``block_bytes``."""
     pending, size = [], 0
     for batch in batches:
         if batch.num_rows:
             pending.append(batch)
             size += batch.nbytes
-        if size >= BLOCK_BYTES:
+        if size >= block_bytes:
             yield pa.Table.from_batches(pending).combine_chunks()
             pending, size = [], 0
     if pending:
         yield pa.Table.from_batches(pending).combine_chunks()
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """``blocks`` for a partition sorted by ``key``, cut only where its value changes."""
+    pending = []
+    for block in blocks(batches):
+        keys = block[key].to_numpy()
+        if last_run := int(keys.searchsorted(keys[-1])):
+            yield pa.concat_tables([*pending, block.slice(0, last_run)]).combine_chunks()
+            pending = []
+        elif pending and pending[-1][key][0].as_py() != keys[0]:
+            yield pa.concat_tables(pending).combine_chunks()
+            pending = []
+        pending.append(block.slice(last_run))
+    if pending:
+        yield pa.concat_tables(pending).combine_chunks()
+
+
+def group_rows(table: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
+    """The positions of the rows of each group of a non-empty table."""
+    numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
+    lists = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])["_row_list"].combine_chunks()
+    return np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
+
+
 def groups(table: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
     """Every value of an integer ``key`` with its rows, which keep their order."""
     keys = table[key].to_numpy()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ballspark.kernels.distances import squared
+from ballspark.kernels.distances import box_squares, squared
 
 LEAF_POINTS = 16
 FRONTIER_PAIRS = 8192
@@ -45,11 +45,7 @@ class Boxes:
             if len(query) > FRONTIER_PAIRS:
                 frontier += zip(np.array_split(query, 2), np.array_split(node, 2), strict=True)
                 continue
-            near, far = np.zeros(len(query)), np.zeros(len(query))
-            for x, low, high in zip(queries.take(query, 1), self.low, self.high, strict=True):
-                below, above = low[node] - x, x - high[node]
-                near += np.square(np.maximum(np.maximum(below, above), 0.0))
-                far += np.square(np.minimum(below, above))
+            near, far = box_squares(queries.take(query, 1), self.low.take(node, 1), self.high.take(node, 1))
             opened = opens(query, node, near, far)
             query, node = query[opened], node[opened]
             if len(node) and node[0] >= self.leaves:
@@ -58,17 +54,17 @@ class Boxes:
                 frontier.append((query.repeat(2), (2 * node[:, None] + (0, 1)).ravel()))
 
     def cut_leaves(
-        self, queries: np.ndarray, reach: float, leaf_sums: np.ndarray, sums: np.ndarray
+        self, queries: np.ndarray, reach: np.ndarray, leaf_sums: np.ndarray, sums: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the leaves on the boundary of each query's ball; add those inside it to ``sums``."""
         node_sums = roll_up(leaf_sums, np.add)
 
         def opens(query, node, near, far):
-            inside = far <= reach
+            inside = far <= reach[query]
             if inside.any():
                 for total, amounts in zip(sums, node_sums.take(node[inside], 1), strict=True):
                     np.add.at(total, query[inside], amounts)
-            return (near <= reach) & ~inside
+            return (near <= reach[query]) & ~inside
 
         return self.walk(queries, opens)
 
@@ -151,27 +147,6 @@ class PointTree:
             leaf = self.splits.leaf_of(queries[:, query])
             yield query, leaf, self.leaf_squares(queries, query, leaf)
 
-    def ball_sums(
-        self, queries: np.ndarray, reach: float, amounts: np.ndarray, enough: float = np.inf
-    ) -> np.ndarray:
-        """Sum each row of ``amounts`` over the points within squared distance ``reach``.
-
-        The search for a query may stop early once its first sum has reached ``enough``.
-        """
-        by_leaf = amounts.take(self.positions, 1) * self.real
-        sums = np.zeros((len(amounts), queries.shape[1]))
-        if enough < np.inf:
-            for query, leaf, squares in self.home_squares(queries):
-                sums[:, query] = (by_leaf.take(leaf, 1) * (squares <= reach)).sum(axis=2)
-            short = sums[0] < enough
-            sums[:, short] = self.ball_sums(queries.compress(short, 1), reach, amounts)
-            return sums
-        for query, leaf in self.boxes.cut_leaves(queries, reach, by_leaf.sum(axis=2), sums):
-            within = (self.leaf_squares(queries, query, leaf) <= reach).astype(np.float64)
-            for total, values in zip(sums, by_leaf, strict=True):
-                np.add.at(total, query, np.einsum("ij,ij->i", within, values.take(leaf, 0)))
-        return sums
-
     def nearest(
         self, queries: np.ndarray, elsewhere: bool = False, bound: np.ndarray | float = np.inf
     ) -> tuple[np.ndarray, np.ndarray]:

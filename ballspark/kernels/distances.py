@@ -12,6 +12,9 @@ SLAB_VALUES = 1 << 16
 # Products of coordinates up to this size cannot overflow.
 HUGE = 1e150
 
+# A bound that follows from the triangle inequality is widened by this factor, to allow for rounding.
+MARGIN = 1 + 1e-9
+
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared distances between points whose coordinates run along the first axis."""
@@ -23,6 +26,16 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def box_squares(axes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest squared distance from each point to a box, or to a box of its own."""
+    near, far = np.zeros((2, axes.shape[1]))
+    for x, start, end in zip(axes, low, high, strict=True):
+        below, above = start - x, x - end
+        near += np.square(np.maximum(np.maximum(below, above), 0.0))
+        far += np.square(np.minimum(below, above))
+    return near, far
+
+
 def slabs(count: int, width: int) -> list[slice]:
     """Ranges of ``count`` rows, each holding about ``SLAB_VALUES`` when a row has ``width``."""
     rows = max(1, SLAB_VALUES // max(1, width))

@@ -25,6 +25,7 @@ class Limits:
         broadcast_rows: most rows that are collected or broadcast.
         task_rows: most rows of one group that a Python task holds in memory.
         matrix_rows: most points whose distance matrix a task holds in memory.
+        scanned_balls: most balls that are weighed by a plain scan, without a spatial join.
         tile_rows: number of locations that a tile of a spatial join aims for.
         max_tiles: most tiles in a spatial join, which bounds its broadcast directory.
     """
@@ -32,6 +33,7 @@ class Limits:
     broadcast_rows: int = 200_000
     task_rows: int = 1_000_000
     matrix_rows: int = 4096
+    scanned_balls: int = 65_536
     tile_rows: int = 50_000
     max_tiles: int = 131_072
 
@@ -46,10 +48,12 @@ class Limits:
         conf = df.sparkSession.conf
         limits = cls(**{f.name: int(conf.get(PREFIX + f.name, str(f.default))) for f in fields(cls)})
         width = max(dimension, NARROW_DIMENSION)
+        broadcast_rows = max(1, limits.broadcast_rows * NARROW_DIMENSION // width)
         return replace(
             limits,
-            broadcast_rows=max(1, limits.broadcast_rows * NARROW_DIMENSION // width),
+            broadcast_rows=broadcast_rows,
             task_rows=max(1, limits.task_rows * NARROW_DIMENSION // width),
+            scanned_balls=min(limits.scanned_balls, broadcast_rows),
         )
 
 

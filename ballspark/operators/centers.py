@@ -53,9 +53,17 @@ class CenterSet:
 
     def finder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function from a block of points to their centers' positions and squared distances."""
-        if len(self.ids) > SCANNED_CENTERS:
-            return PointTree(self.axes).nearest
-        return lambda axes: distances.nearest(axes, self.axes)
+        if len(self.ids) <= SCANNED_CENTERS:
+            return lambda axes: distances.nearest(axes, self.axes)
+        # Only the first center at a location can win. Its copies would all tie, and none could be skipped.
+        first = np.sort(np.unique(self.axes, axis=1, return_index=True)[1])
+        tree = PointTree(self.axes.take(first, 1))
+
+        def find(axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            position, squares = tree.nearest(axes)
+            return first[position], squares
+
+        return find
 
     def with_squares(self, points: DataFrame) -> DataFrame:
         """Add ``_squares``, the array of squared distances to all centers."""
@@ -153,7 +161,10 @@ def distance_sums(points: DataFrame, centers: DataFrame) -> DataFrame:
     """For every point, its distances to all centers added up in rank order; 0 without centers."""
     summed = points.select("point_id", "coords", F.lit(0.0).alias("distance_sum"))
     for page in _pages(centers):
-        total = F.aggregate("_squares", "distance_sum", lambda so_far, square: so_far + F.sqrt(square))
+        if page.axes.size <= UNROLLED_COORDINATES:
+            total = F.expr(" + ".join(["distance_sum", *(f"sqrt(_squares[{at}])" for at in range(len(page.ids)))]))
+        else:
+            total = F.aggregate("_squares", "distance_sum", lambda so_far, square: so_far + F.sqrt(square))
         summed = page.with_squares(summed).select("point_id", "coords", total.alias("distance_sum"))
     return summed.drop("coords")
 

@@ -85,7 +85,8 @@ def _fragments(points: DataFrame, tiling: Tiling, reach: float) -> DataFrame:
     boxes, spots = tiling.boxes, _HotSpots.of(tiling, reach)
     hottest = roll_up(spots.hottest_per_tile(tiling), np.maximum)
 
-    def visit(axes: np.ndarray) -> Iterator[dict]:
+    def visit(block: pa.Table) -> Iterator[dict]:
+        axes = to_axes(block["coords"])
         spot = spots.number_of(axes)
 
         def opens(query, node, near, far):
@@ -100,7 +101,7 @@ def _fragments(points: DataFrame, tiling: Tiling, reach: float) -> DataFrame:
         axes = np.hstack([to_axes(side["coords"]) for side in sides]).take(first, 1)
         return pa.table({"point_id": ids, "fragment": ids[components_within(axes, reach)]})
 
-    found = tiling.join(points, visit, connect, "point_id long, fragment long")
+    found = tiling.join(points.select("point_id", "coords"), visit, connect, "point_id long, fragment long")
     return found if spots.tree is None else found.unionByName(spots.fragments(points))
 
 

@@ -41,7 +41,7 @@ def weighted_coreset(points: DataFrame, size: int, shards: int, seed: int | None
     Without a seed, shards are ids modulo ``shards`` and each starts at its lowest id. With one, both
     the shards and their starting points are drawn by hash.
     """
-    return farthest_first_by(assign_shards(points, shards, seed=seed), ["shard"], size, seed).drop("gap")
+    return farthest_first_by(assign_shards(points, shards, seed=seed), ["shard"], size, seed, "shard").drop("gap")
 
 
 def solve_coreset(coreset: DataFrame, k: int, z: int, shards: int, alpha: float = CORESET_ALPHA) -> DataFrame:
@@ -49,10 +49,10 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, shards: int, alpha: float
     require_budget(k, z)
     require_non_negative("alpha", alpha)
     size = k + z + 1
+    place = F.col("shard").cast("long") * size + F.col("center_rank")
     if shards * size <= Limits.of(coreset).matrix_rows:
-        solution = solve_in_tasks(coreset, [], ["shard", "center_rank"], k, z, alpha).drop("n_points", "objective")
+        solution = solve_in_tasks(coreset, [], place, k, z, alpha).drop("n_points", "objective")
     else:
-        place = F.col("shard").cast("long") * size + F.col("center_rank")
         ordered = checkpoint(coreset.withColumns({"own_id": F.col("point_id"), "point_id": place}))
         found = kcenter_outliers(ordered, k, z, alpha)
         named = found.join(ordered.select("point_id", "own_id"), "point_id").withColumn("point_id", F.col("own_id"))

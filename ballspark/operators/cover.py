@@ -3,18 +3,13 @@
 Up to k times, while weight is uncovered, the point with the most uncovered weight in its scoring
 ball becomes a center, the earliest on ties, and everything in its covering ball is covered. Every
 point is a candidate, even a covered or weightless one.
-
-The picks depend on each other, but need not take a search each. A draft of the sequence is made
-from the heaviest grid cells, and one search then finds the best candidate for all steps of the draft
-at once. The winners are exact up to and including the first that differs from the draft, and the
-rest improve the next draft.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+import heapq
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,167 +17,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer, require_non_negative
-from ballspark.functions.vectors import per_axis
-from ballspark.kernels import distances, greedy
-from ballspark.kernels.arrays import blocks, to_axes, to_vectors
+from ballspark.checkpoints import checkpoint_counted
+from ballspark.kernels.arrays import to_axes, to_rows
+from ballspark.kernels.distances import MARGIN, reach_of, squared
 from ballspark.kernels.greedy import Guess
-from ballspark.operators.densest import NOBODY, Ball, BallSearch
+from ballspark.limits import Limits
+from ballspark.operators.densest import CELLS_PER_RADIUS, Ball, BallSearch, Demand
 from ballspark.operators.partitioning import small_table
-from ballspark.operators.points import with_weights
-from ballspark.operators.tiles import Amounts, Tiling
+from ballspark.operators.points import by_cell, collapse_locations
+from ballspark.operators.ranking import first_rows
 
-DRAFT_CELLS = 2048
-CELLS_PER_RADIUS = 8
 
-# Most steps that one search checks; every visit to a tile carries one sum per step.
-LOOKAHEAD = 16
+def greedy_picks(locations: DataFrame, count: int, k: int, guess: Guess) -> Iterator[Ball]:
+    """The centers of ``count`` stored, weighted locations. Each is searched only when it is asked for."""
+    search, demand = BallSearch(locations, count, guess.scoring_radius), Demand(locations, k, guess.covering_radius)
+    while len(demand.picks) < k and (pick := search.densest(demand)).weight > 0:
+        yield pick
+        demand = demand.after(pick)
 
-# A guess is ruled out only by this margin, so that rounding never decides it.
-MARGIN = 1 + 1e-9
 
+def uncovered_weights(points: DataFrame, picks: Sequence[Ball], guess: Guess) -> list[float]:
+    """The uncovered weight before the first pick and after each of them, from one scan."""
+    centers, reach = [pick.coords for pick in picks], reach_of(guess.covering_radius)
 
-@dataclass(frozen=True)
-class TableCover:
-    """The picks of one guess, and the uncovered weight before the first and after each of them."""
+    @F.arrow_udf("long")
+    def picks_survived(coords: pa.Array) -> pa.Array:
+        axes, survived = to_axes(coords), np.zeros(len(coords), dtype=np.int64)
+        for rank, center in enumerate(centers):
+            survived += (survived == rank) & (squared(axes, center) > reach)
+        return pa.array(survived)
 
-    picks: list[Ball]
-    uncovered: list[float]
+    lost = dict(points.groupBy(picks_survived("coords")).agg(F.sum("weight")).collect())
+    return np.cumsum([lost.get(rank, 0.0) for rank in range(len(picks), -1, -1)])[::-1].tolist()
 
 
 @dataclass(frozen=True)
 class HeavyCells:
-    """The heaviest cells of a grid, each as its earliest point with the weight of the whole cell.
+    """The heaviest cells of a grid, or all if ``complete``. No point is beyond ``spread`` of its cell's middle."""
 
-    No point of a cell is farther than ``spread`` from the one that stands for it.
-    """
-
-    ids: np.ndarray
-    axes: np.ndarray
+    middles: np.ndarray
     weights: np.ndarray
-    squares: np.ndarray
     spread: float
+    complete: bool
 
     @classmethod
-    def of(cls, tiling: Tiling, guess: Guess) -> HeavyCells:
-        """Summarize the table on a grid that is fine compared with the balls of ``guess``."""
-        cell = per_axis("rint(try_divide(coords[{i}], side))", tiling.dimension)
-        cells = (
-            tiling.locations.withColumn("side", F.lit(guess.scoring_radius / CELLS_PER_RADIUS))
-            .groupBy(F.xxhash64(cell))
-            .agg(
-                F.min("point_id").alias("point_id"),
-                per_axis("min_by(coords[{i}], point_id)", tiling.dimension).alias("coords"),
-                per_axis("max(coords[{i}]) - min(coords[{i}])", tiling.dimension).alias("extent"),
-                F.sum("weight").alias("weight"),
-            )
-            .orderBy(F.desc("weight"), "point_id")
-            .limit(min(DRAFT_CELLS, tiling.limits.matrix_rows))
-            .toArrow()
-            .sort_by("point_id")
-        )
-        axes, spread = to_axes(cells["coords"]), np.linalg.norm(to_axes(cells["extent"]), axis=0).max()
-        squares = distances.squared_matrix(axes, axes)
-        return cls(cells["point_id"].to_numpy(), axes, cells["weight"].to_numpy(), squares, float(spread))
-
-    def continue_cover(self, picks: Sequence[Ball], count: int, guess: Guess) -> list[Ball]:
-        """The next ``count`` picks after ``picks``, as far as the cells can tell."""
-        left = _uncovered(self.axes, self.weights, picks, guess.covering_radius, len(picks))[0]
-        found = greedy.cover(self.squares, left, count, guess)
-        return [
-            Ball(int(self.ids[cell]), tuple(self.axes[:, cell].tolist()), score)
-            for cell, score in zip(found.picks, found.scores, strict=True)
-        ]
+    def of(cls, locations: DataFrame, guess: Guess) -> HeavyCells:
+        """Summarize a non-empty table on a grid that is fine compared with the balls of ``guess``."""
+        cells = by_cell(locations, guess.scoring_radius / CELLS_PER_RADIUS, F.sum("weight").alias("weight"))
+        room = Limits.of(cells).matrix_rows
+        found = first_rows(cells, [F.desc("weight"), "point_id"], room).select("coords", "weight", "spread").toArrow()
+        weights, spreads = to_rows(found, ["weight", "spread"])
+        return cls(to_axes(found["coords"]), weights, float(spreads.max()), found.num_rows < room)
 
     def rule_out(self, guess: Guess, k: int, z: float, picks: Sequence[Ball] = ()) -> bool:
         """Whether k covering balls that begin with ``picks`` must leave more than weight z uncovered.
 
-        Of cells so far apart that no ball touches two, each further ball helps only one. The same
-        holds for other such sets among the remaining cells, and the losses add up.
+        Of cells so far apart that no ball touches two, each further ball helps only one, at best the
+        heaviest. The same holds for other such sets in the weight not used up by this argument, and
+        the losses add up.
         """
         touching, balls = (guess.covering_radius + self.spread) * MARGIN, k - len(picks)
-        apart = distances.reach_of(2 * touching)
-        unused, lost = _uncovered(self.axes, self.weights, picks, touching, len(picks))[0] > 0, 0.0
-        while lost <= z * MARGIN:
-            gaps, separate = np.where(unused, np.inf, 0.0), []
+        apart, left, lost = reach_of(2 * touching), self.weights.copy(), 0.0
+        for pick in picks:
+            left[squared(self.middles, pick.coords) <= reach_of(touching)] = 0.0
+        while True:
+            gaps, helped, largest_loss = np.where(left > 0, np.inf, 0.0), [], 0.0
             while gaps[cell := gaps.argmax()] > apart:
-                separate.append(cell)
-                np.minimum(gaps, self.squares[cell], out=gaps)
-            if len(separate) <= balls:
+                np.minimum(gaps, squared(self.middles, self.middles[:, cell]), out=gaps)
+                heapq.heappush(helped, (left[cell], cell))
+                if len(helped) > balls:
+                    loss, lightest = heapq.heappop(helped)
+                    lost, largest_loss, left[lightest] = lost + loss, max(largest_loss, loss), 0.0
+                    if lost > z * MARGIN:
+                        return True
+            if not largest_loss:
                 return False
-            lost += np.sort(self.weights[separate])[::-1][balls:].sum()
-            unused[separate] = False
-        return True
-
-
-def _uncovered(axes: np.ndarray, weights: np.ndarray, picks: Sequence[Ball], radius: float, start: int) -> np.ndarray:
-    """The uncovered weight of each point after ``start`` picks, after one more, and so on to the last."""
-    reach, steps = distances.reach_of(radius), []
-    for done, pick in enumerate(picks):
-        if done >= start:
-            steps.append(weights)
-        weights = np.where(distances.squared(axes, pick.coords) <= reach, 0.0, weights)
-    return np.array([*steps, weights])
-
-
-def _uncovered_weights(picks: Sequence[Ball], guess: Guess, start: int) -> Amounts:
-    """``_uncovered`` for a block of locations."""
-    radius = guess.covering_radius
-    return lambda block: _uncovered(to_axes(block["coords"]), block["weight"].to_numpy(), picks, radius, start)
-
-
-def _weigh(tiling: Tiling, picks: list[Ball], draft: list[Ball], guess: Guess) -> tuple[np.ndarray, list[Ball]]:
-    """The uncovered weight per tile before and after each drafted pick, and the draft with exact weights."""
-    uncovered, splits = _uncovered_weights(picks + draft, guess, len(picks)), tiling.splits
-    reach = distances.reach_of(guess.scoring_radius)
-
-    def per_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            axes, left = to_axes(block["coords"]), uncovered(block)
-            scored = [left[step] * (distances.squared(axes, pick.coords) <= reach) for step, pick in enumerate(draft)]
-            tiles, position = np.unique(splits.leaf_of(axes), return_inverse=True)
-            sums = np.array([np.bincount(position, weights) for weights in (*left, *scored)])
-            yield pa.record_batch({"tile": tiles, "sums": to_vectors(sums)})
-
-    sums = np.zeros((2 * len(draft) + 1, len(tiling.sizes)))
-    partial = tiling.locations.mapInArrow(per_tile, "tile long, sums array<double>")
-    found = partial.groupBy("tile").agg(per_axis("sum(sums[{i}])", len(sums)).alias("sums")).toArrow()
-    sums[:, found["tile"].to_numpy()] = to_axes(found["sums"])
-    totals, scores = np.split(sums, [len(draft) + 1])
-    return totals, [replace(pick, weight=float(score.sum())) for pick, score in zip(draft, scores, strict=True)]
-
-
-def _redraft(cells: HeavyCells, picks: list[Ball], hints: list[Ball], count: int, guess: Guess) -> list[Ball]:
-    """Likely next picks: the hints whose scoring ball is not already covered, topped up from the cells."""
-    swallowed, draft = guess.covering_radius - guess.scoring_radius, []
-    for hint in hints:
-        if all(math.dist(hint.coords, earlier.coords) > swallowed for earlier in picks + draft):
-            draft.append(hint)
-    draft += cells.continue_cover(picks + draft, count - len(draft), guess)
-    return sorted(draft, key=lambda pick: (-pick.weight, pick.point_id))
-
-
-def cover_table(tiling: Tiling, cells: HeavyCells, k: int, guess: Guess, z: int | None = None) -> TableCover | None:
-    """The exact greedy cover of a tiled table with a summed ``weight``.
-
-    Given a budget z, the result is None as soon as it is clear that more will stay uncovered.
-    """
-    picks, before, hints = [], [], []
-    while z is None or not cells.rule_out(guess, k, z, picks):
-        draft = _redraft(cells, picks, hints, min(LOOKAHEAD, k - len(picks)), guess)
-        totals, draft = _weigh(tiling, picks, draft, guess)
-        left = totals.sum(axis=1).tolist()
-        steps = min(max(len(draft), 1), np.count_nonzero(left), k - len(picks))
-        weights = _uncovered_weights(picks + draft[: steps - 1], guess, len(picks))
-        search = BallSearch(tiling, guess.scoring_radius, weights, totals[:steps])
-        winners = search.densest(tiling.locations, tiling.count, draft[:steps] or [NOBODY]) if steps else []
-        agreed = 0
-        while agreed < min(len(draft), steps) and winners[agreed].coords == draft[agreed].coords:
-            agreed += 1
-        exact, hints = winners[: agreed + 1], winners[agreed + 1 :]
-        picks, before = picks + exact, before + left[: len(exact)]
-        if agreed == steps and (len(picks) == k or not left[agreed]):
-            return TableCover(picks, [*before, left[agreed]]) if z is None or left[agreed] <= z else None
-    return None
+            left[[cell for _, cell in helped]] -= largest_loss
 
 
 def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -> DataFrame:
@@ -194,14 +104,15 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -
     require_integer("k", k, 1)
     require_non_negative("radius", radius)
     require_non_negative("alpha", alpha)
-    guess, tiling = Guess(radius, alpha), Tiling.of(with_weights(points), ["weight"])
-    found = cover_table(tiling, HeavyCells.of(tiling, guess), k, guess) if tiling else TableCover([], [0.0])
-    left = found.uncovered
+    guess = Guess(radius, alpha)
+    locations, count = checkpoint_counted(collapse_locations(points))
+    picks = list(greedy_picks(locations, count, k, guess))
+    left = uncovered_weights(locations, picks, guess)
     return small_table(
         points.sparkSession,
         [
             (rank, pick.point_id, pick.coords, pick.weight, left[rank] - left[rank + 1], left[rank + 1])
-            for rank, pick in enumerate(found.picks)
+            for rank, pick in enumerate(picks)
         ],
         "center_rank int, point_id long, coords array<double>, "
         "ball_weight double, covered_weight double, uncovered_weight double",
@@ -214,10 +125,8 @@ def densest_ball(points: DataFrame, radius: float, candidates: DataFrame | None
     The candidates are the points themselves unless given. No row if no ball has positive weight.
     """
     require_non_negative("radius", radius)
-    tiling, best = Tiling.of(with_weights(points), ["weight"]), NOBODY
-    if tiling:
-        search = BallSearch(tiling, radius, _uncovered_weights([], Guess(radius), 0), tiling.totals)
-        pool = (tiling.locations, tiling.count) if candidates is None else (candidates, candidates.count())
-        (best,) = search.densest(*pool, [NOBODY])
+    locations, count = checkpoint_counted(collapse_locations(points))
+    pool = (locations, count) if candidates is None else (candidates, candidates.count())
+    best = BallSearch(*pool, radius).densest(Demand(locations))
     rows = [(best.point_id, best.weight)] if best.weight > 0 else []
     return small_table(points.sparkSession, rows, "point_id long, ball_weight double")

@@ -1,33 +1,43 @@
 """Finding the heaviest ball of a radius exactly, without weighing the ball of every candidate.
 
-Many candidates are first grouped into grid cells. A ball around the middle of a cell, widened by
-half its diagonal, holds at least as much as that of any candidate in the cell, so most cells can be
-dropped once some good candidate is known. The rest are split into finer cells, until few enough
-candidates are left to weigh them all.
+Candidates are grouped into grid cells. The ball around the middle of a cell, widened by the spread
+of its candidates, holds at least as much as any of theirs. Only the cells whose bound may beat the
+best ball known are opened, and their candidates are searched in the same way on a finer grid.
+
+Covering points never raises a weight, and changes only the weights nearby. So the bounds are kept
+from one pick to the next, a cell is weighed again only if a pick came close to it, and the cells
+that later picks are likely to need are opened in the same scans.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballspark.checkpoints import checkpoint_counted
-from ballspark.functions.vectors import SNAP_ERROR, per_axis, snap_to_grid
-from ballspark.kernels.arrays import blocks, to_axes
-from ballspark.kernels.distances import reach_of
+from ballspark.checkpoints import checkpoint, checkpoint_counted
+from ballspark.kernels.arrays import to_axes
+from ballspark.kernels.distances import MARGIN, reach_of, squared
 from ballspark.kernels.greedy import TIED, first_heaviest
+from ballspark.limits import Limits
+from ballspark.operators.balls import ball_sums, scanned_ball_sums
+from ballspark.operators.centers import CenterSet
 from ballspark.operators.partitioning import lookup_join
-from ballspark.operators.tiles import Amounts, Tiling, ball_sums
+from ballspark.operators.points import by_cell, dimension_of, with_cell
+from ballspark.operators.ranking import first_rows
+
+CELLS_PER_RADIUS = 8
+
+# An opened cell is cut into at least this many along every axis.
+FEWEST_CUTS = 4
 
-# Cell sides as shares of the radius: where narrowing starts, and where finer cells stop helping.
-COARSEST_CELL = 1 / 8
-FINEST_CELL = 1e-9
+# Of up to this many listed cells, the earliest candidate is weighed too, which gives a ball to beat.
+PROBES = 4096
 
 
 @dataclass(frozen=True)
@@ -38,74 +48,165 @@ class Ball:
     coords: tuple[float, ...]
     weight: float
 
+    def loses_to(self, weight: Column | np.ndarray, point_id: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether another ball is heavier, or as heavy and earlier."""
+        return (TIED * weight > self.weight) | ((weight >= TIED * self.weight) & (point_id < self.point_id))
 
-# Stands in while no candidate is known, and loses to any.
-NOBODY = Ball(2**63 - 1, (), 0.0)
 
-
-def heaviest(balls: Iterable[Ball]) -> Ball:
-    """The ball of greatest weight, the earliest on ties."""
-    in_order = sorted(balls, key=lambda ball: ball.point_id)
-    return in_order[first_heaviest(np.array([ball.weight for ball in in_order]))]
+# Stands in while no candidate is known, and loses to any ball of positive weight.
+NOBODY = Ball(-(2**63), (), 0.0)
 
 
 @dataclass(frozen=True)
+class Demand:
+    """Weighted points, of which those within ``covering_radius`` of one of up to k picks no longer count."""
+
+    points: DataFrame
+    k: int = 1
+    covering_radius: float = 0.0
+    picks: tuple[Ball, ...] = ()
+
+    def after(self, pick: Ball) -> Demand:
+        return replace(self, picks=(*self.picks, pick))
+
+    def uncovered(self) -> DataFrame:
+        if not self.picks:
+            return self.points
+        return _with_distance(self.points, self.picks).where(F.col("distance") > self.covering_radius)
+
+
+def _with_distance(points: DataFrame, picks: Sequence[Ball]) -> DataFrame:
+    return CenterSet.of((pick.point_id, pick.coords) for pick in picks).with_nearest(points).drop("nearest_id")
+
+
 class BallSearch:
-    """A search over a tiled table under several weightings at once, whose tile sums are ``totals``."""
-
-    tiling: Tiling
-    radius: float
-    weightings: Amounts
-    totals: np.ndarray
-
-    def densest(self, candidates: DataFrame, count: int, known: Sequence[Ball]) -> list[Ball]:
-        """Under each weighting, the heaviest ball of the ``count`` candidates and the ``known`` one."""
-        dimension, limits = self.tiling.dimension, self.tiling.limits
-        side = COARSEST_CELL * self.radius
-        while count > limits.small_rows and side > FINEST_CELL * self.radius:
-            placed = candidates.select("point_id", "coords", snap_to_grid("coords", dimension, side).alias("cell"))
-            earliest = per_axis("min_by(coords[{i}], point_id)", dimension).alias("coords")
-            cells = placed.groupBy("cell").agg(F.min("point_id").alias("point_id"), earliest)
-            cells, occupied = checkpoint_counted(cells)
-            if 2 * occupied > count:
+    """A search among ``count`` candidates, to be repeated for one demand as its picks grow."""
+
+    def __init__(self, candidates: DataFrame, count: int, radius: float, side: float | None = None):
+        self.radius, self.side = radius, radius / CELLS_PER_RADIUS if side is None else side
+        self.dimension = dimension_of(candidates)
+        self.room = Limits.of(candidates, self.dimension).scanned_balls
+        self.candidates = candidates.select(F.col("point_id").cast("long"), "coords")
+        # Few candidates are weighed faster than they are grouped, so each is a cell of its own.
+        if FEWEST_CUTS * count > self.room:
+            cells, count = checkpoint_counted(by_cell(self.candidates, self.side))
+        else:
+            cells = self.candidates.selectExpr("*", "point_id AS cell", "coords AS earliest", "0D AS spread")
+        widened = (F.col("spread") + radius) * MARGIN
+        reach = F.when(F.col("spread") > 0, widened * widened).otherwise(reach_of(radius))
+        self.cells, self.cell_count = cells.withColumns({"reach": reach, "bound": F.lit(math.inf)}), count
+        self.picks_in_bounds = 0
+        self.listed: _Shortlist | None = None
+        self.finer: BallSearch | None = None
+
+    def densest(self, demand: Demand, best: Ball = NOBODY) -> Ball:
+        """The candidate with the most uncovered weight in its ball, unless ``best`` beats them all."""
+        if not self.cell_count:
+            return best
+        if self.listed:
+            best = self.listed.leader(demand, best)
+            if (self.listed.rivals(best) & self.listed.opened).any():
+                best = self.finer.densest(demand, best)
+        if not (self.listed and self.listed.has_every_rival(best)):
+            self._list_cells(demand)
+            best = self.listed.leader(demand, best)
+        listed = self.listed
+        if not listed.has_every_rival(best):
+            rivals = self.cells.where(best.loses_to(F.col("bound"), F.col("point_id")))
+            return self._open(rivals.select("cell"), self.side / FEWEST_CUTS).densest(replace(demand, k=1), best)
+        if not (listed.rivals(best) & ~listed.opened).any():
+            return best
+        keys, spread = listed.open_ahead(demand, best)
+        cuts = max(FEWEST_CUTS, (self.room / len(keys)) ** (1 / self.dimension))
+        opened = self.cells.sparkSession.createDataFrame(pa.table({"cell": keys}))
+        self.finer = self._open(opened, min(self.side, 2 * spread) / cuts)
+        return self.finer.densest(demand, best)
+
+    def _open(self, cells: DataFrame, side: float) -> BallSearch:
+        """A search among the candidates of the given cells."""
+        inside = lookup_join(with_cell(self.candidates, self.side), cells, ["cell"], "semi").drop("cell")
+        return BallSearch(*checkpoint_counted(inside), self.radius, side)
+
+    def _list_cells(self, demand: Demand) -> None:
+        """List all cells if there is room. Otherwise update the stored bounds and list the highest."""
+        if self.cell_count <= self.room:
+            self.listed = _Shortlist(self.cells.toArrow(), self.radius, len(demand.picks))
+            return
+        touched, cells = F.lit(True), self.cells
+        if self.listed:
+            touched = F.col("distance") <= (F.sqrt("reach") + demand.covering_radius) * MARGIN
+            cells = _with_distance(cells, demand.picks[self.picks_in_bounds :])
+        sums = ball_sums(cells.where(touched).select("point_id", "coords", "reach"), demand.uncovered(), ["weight"])
+        weighed = cells.where(touched).join(sums, "point_id").withColumn("bound", F.get("sums", 0)).drop("sums")
+        self.cells = checkpoint(cells.where(~touched).unionByName(weighed).drop("distance"))
+        self.picks_in_bounds = len(demand.picks)
+        highest = first_rows(self.cells, [F.desc("bound"), "point_id"], self.room).toArrow()
+        self.listed = _Shortlist(highest, self.radius, len(demand.picks), unlisted=highest["bound"].to_numpy().min())
+
+
+class _Shortlist:
+    """A bounded number of cells and probes in id order. No other cell has a bound above ``unlisted``.
+
+    An entry is ``stale`` if it was not weighed since the last pick near it. The bound of any other
+    entry without ``spread`` is the exact weight of a candidate.
+    """
+
+    def __init__(self, cells: pa.Table, radius: float, picks_seen: int, unlisted: float = 0.0):
+        wide = np.flatnonzero(cells["spread"].to_numpy())
+        probes = cells.take(wide[:: 1 + len(wide) // PROBES])
+        order = np.concatenate([cells["point_id"], probes["point_id"]]).argsort(kind="stable")
+
+        def column(name: str, for_probes: float | None = None) -> np.ndarray:
+            added = probes[name] if for_probes is None else np.full(probes.num_rows, for_probes)
+            return np.concatenate([cells[name], added])[order]
+
+        self.axes = to_axes(pa.chunked_array(cells["coords"].chunks + probes["earliest"].chunks)).take(order, 1)
+        self.cells, self.ids = column("cell"), column("point_id")
+        self.reach, self.spread = column("reach", reach_of(radius)), column("spread", 0.0)
+        self.bounds = column("bound", math.inf)
+        self.stale, self.opened = np.isinf(self.bounds), np.zeros(len(order), dtype=bool)
+        self.picks_seen, self.unlisted = picks_seen, unlisted
+
+    def leader(self, demand: Demand, best: Ball) -> Ball:
+        """The heaviest of ``best`` and the listed candidates. Takes one scan if a stale entry may beat it."""
+        for pick in demand.picks[self.picks_seen :]:
+            touched, emptied = self._effect_of(pick, demand)
+            self.bounds[emptied] = 0.0
+            self.stale = (self.stale | touched) & (self.bounds > 0)
+        self.picks_seen = len(demand.picks)
+        if (self.stale & self._heaviest(~self.stale, best).loses_to(self.bounds, self.ids)).any():
+            centers, reach = self.axes.compress(self.stale, 1), self.reach[self.stale]
+            (self.bounds[self.stale],) = scanned_ball_sums(centers, reach, demand.uncovered(), ["weight"])
+            self.stale[:] = False
+        return self._heaviest(~self.stale, best)
+
+    def has_every_rival(self, best: Ball) -> bool:
+        """Whether all cells that may beat ``best`` are listed."""
+        return not self.unlisted or self.unlisted < TIED * best.weight
+
+    def rivals(self, best: Ball) -> np.ndarray:
+        """Which entries are cells of several locations that may beat ``best``."""
+        return (self.spread > 0) & best.loses_to(self.bounds, self.ids)
+
+    def open_ahead(self, demand: Demand, best: Ball) -> tuple[np.ndarray, float]:
+        """Mark the rivals of ``best`` and of the likely next picks; gives their keys and widest spread."""
+        self.opened, untouched = self.rivals(best), ~self.stale
+        for _ in range(len(demand.picks) + 1, demand.k if best.weight else 0):
+            untouched &= ~self._effect_of(best, demand)[0]
+            best = self._heaviest(untouched, NOBODY)
+            if not (best.weight and self.has_every_rival(best)):
                 break
-            known = self._weigh_all(cells, known)
-            middles = cells.select("point_id", F.col("cell").alias("coords"))
-            bounds = self._sums(middles, self.radius + SNAP_ERROR * side * math.sqrt(dimension), known)
-            hopeful, occupied = checkpoint_counted(bounds.where(_may_beat(known)).select(F.col("coords").alias("cell")))
-            candidates, count = checkpoint_counted(lookup_join(placed, hopeful, ["cell"], "semi", dimension))
-            side /= max(2.0, (limits.tile_rows / max(occupied, 1)) ** (1 / dimension))
-        return self._weigh_all(candidates, known)
-
-    def _sums(self, queries: DataFrame, radius: float, known: Sequence[Ball]) -> DataFrame:
-        floors = np.array([TIED * ball.weight for ball in known])
-        return ball_sums(queries, self.tiling, reach_of(radius), self.weightings, self.totals, floors)
-
-    def _weigh_all(self, candidates: DataFrame, known: Sequence[Ball]) -> list[Ball]:
-        """Each shuffle partition reports one ball per weighting, and the best of those wins."""
-        schema = "weighting int, point_id long, coords array<double>, weight double"
-        rivals = [[ball] for ball in known]
-        for row in self._sums(candidates, self.radius, known).mapInArrow(_partition_winners, schema).collect():
-            rivals[row.weighting].append(Ball(row.point_id, tuple(row.coords), row.weight))
-        return [heaviest(balls) for balls in rivals]
-
-
-def _may_beat(known: Sequence[Ball]) -> Column:
-    """Whether upper bounds in ``sums`` leave room to beat a known ball, by weight or by an earlier id."""
-    hope = F.lit(False)
-    for weighting, ball in enumerate(known):
-        bound = F.get("sums", weighting)
-        hope |= (TIED * bound > ball.weight) | ((bound >= TIED * ball.weight) & (F.col("point_id") < ball.point_id))
-    return hope
-
-
-def _partition_winners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    winners: dict[int, Ball] = {}
-    for block in blocks(batches):
-        block = block.sort_by("point_id")
-        for weighting, weights in enumerate(to_axes(block["sums"])):
-            best = first_heaviest(weights)
-            ball = Ball(block["point_id"][best].as_py(), tuple(block["coords"][best].as_py()), weights[best])
-            winners[weighting] = heaviest([winners.get(weighting, ball), ball])
-    for weighting, ball in winners.items():
-        yield pa.RecordBatch.from_pylist([{"weighting": np.int32(weighting), **vars(ball)}])
+            self.opened |= untouched & self.rivals(best)
+        return self.cells[self.opened], self.spread[self.opened].max()
+
+    def _effect_of(self, pick: Ball, demand: Demand) -> tuple[np.ndarray, np.ndarray]:
+        """Which entries' balls a pick may take weight from, and which it is sure to empty."""
+        gaps, radii = np.sqrt(squared(self.axes, pick.coords)), np.sqrt(self.reach)
+        return gaps <= (radii + demand.covering_radius) * MARGIN, (gaps + radii) * MARGIN <= demand.covering_radius
+
+    def _heaviest(self, among: np.ndarray, best: Ball) -> Ball:
+        weights = np.where(among & (self.spread == 0), self.bounds, 0.0)
+        top = first_heaviest(weights)
+        if best.loses_to(weights[top], self.ids[top]):
+            return Ball(int(self.ids[top]), tuple(self.axes[:, top].tolist()), float(weights[top]))
+        return best

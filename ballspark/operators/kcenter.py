@@ -12,35 +12,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_budget, require_non_negative
-from ballspark.checkpoints import checkpoint
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.kernels.greedy import Guess
 from ballspark.limits import Limits
-from ballspark.operators.cover import HeavyCells, cover_table
+from ballspark.operators.cover import HeavyCells, greedy_picks, uncovered_weights
 from ballspark.operators.evaluation import objective
+from ballspark.operators.groups import GROUP, pick_per_group, split_large_groups
 from ballspark.operators.neighborhoods import nearest_neighbors
-from ballspark.operators.partitioning import (
-    GROUP,
-    group_over_tasks,
-    schema_with,
-    small_table,
-    split_large_groups,
-    union_all,
-)
+from ballspark.operators.partitioning import small_table, union_all
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension, with_weights
-from ballspark.operators.tiles import Tiling
 
-SOLUTION_SCHEMA = (
-    "center_rank int, point_id long, coords array<double>, "
-    "initial_radius double, final_radius double, guesses int, uncovered_weight double"
-)
-SCORE_SCHEMA = "n_points long, objective double"
+RUN_SCHEMA = "initial_radius double, final_radius double, guesses int, uncovered_weight double"
+SOLUTION_SCHEMA = f"center_rank int, point_id long, coords array<double>, {RUN_SCHEMA}"
+
+# Most large groups that are set aside by one scan of a table.
+STORED_TOGETHER = 256
 
 
 def initial_radius(points: DataFrame, k: int, z: int) -> float:
@@ -61,25 +53,29 @@ def _least_gap(points: DataFrame, count: int) -> float:
 def kcenter_outliers(points: DataFrame, k: int, z: int, alpha: float = 0.0) -> DataFrame:
     """Solve a whole table directly, with spatial joins. Points without a ``weight`` column weigh 1.
 
-    Guesses that no k balls could satisfy are counted but not run, which usually leaves two or three.
+    Guesses that no k balls could satisfy are counted but not run, which usually leaves one or two.
     There are no centers if no weight is positive.
     """
     require_budget(k, z)
     require_non_negative("alpha", alpha)
-    tiling, rows = Tiling.of(with_weights(points), ["weight"]), []
-    if tiling:
-        guesses = [Guess(initial_radius(points, k, z), alpha)]
-        while True:
-            cells = HeavyCells.of(tiling, guesses[-1])
-            if found := cover_table(tiling, cells, k, guesses[-1], z):
-                break
-            guesses.append(guesses[-1].doubled())
-            while cells.rule_out(guesses[-1], k, z):
-                guesses.append(guesses[-1].doubled())
-        run = (guesses[0].radius, guesses[-1].radius, len(guesses), found.uncovered[-1])
-        rows = [(rank, pick.point_id, pick.coords, *run) for rank, pick in enumerate(found.picks)]
-    solution = small_table(points.sparkSession, rows, SOLUTION_SCHEMA)
-    return with_dimension(solution, tiling.dimension if tiling else dimension_of(points))
+    locations, count = checkpoint_counted(collapse_locations(points))
+    rows = _solve(locations, count, k, z, Guess(initial_radius(points, k, z), alpha)) if count else []
+    return with_dimension(small_table(points.sparkSession, rows, SOLUTION_SCHEMA), dimension_of(locations))
+
+
+def _solve(locations: DataFrame, count: int, k: int, z: int, first: Guess) -> list[tuple]:
+    """The rows of the solution. A guess is given up as soon as the heavy cells show that it will fail."""
+    guess, guesses, cells = first, 1, HeavyCells.of(locations, first)
+    while True:
+        picks, upcoming = [], greedy_picks(locations, count, k, guess)
+        while not (hopeless := cells.rule_out(guess, k, z, picks)) and (pick := next(upcoming, None)):
+            picks.append(pick)
+        if not hopeless and (left := uncovered_weights(locations, picks, guess)[-1]) <= z:
+            run = (first.radius, guess.radius, guesses, left)
+            return [(rank, pick.point_id, pick.coords, *run) for rank, pick in enumerate(picks)]
+        guess, guesses = guess.doubled(), guesses + 1
+        if not (cells.complete or cells.rule_out(guess, k, z)):
+            cells = HeavyCells.of(locations, guess)
 
 
 def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int, alpha: float = 0.0) -> DataFrame:
@@ -92,8 +88,8 @@ def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int,
     require_non_negative("alpha", alpha)
     limits = Limits.of(points)
     rows = with_weights(points).select(*keys, F.col("point_id").cast("long"), "coords", "weight")
-    small, large = split_large_groups(rows, keys, limits.matrix_rows, limits.broadcast_rows)
-    parts = [solve_in_tasks(small, keys, ["point_id"], k, z, alpha)]
+    small, large = split_large_groups(rows, keys, limits.matrix_rows, min(STORED_TOGETHER, limits.broadcast_rows))
+    parts = [solve_in_tasks(small, keys, F.col("point_id"), k, z, alpha)]
     for groups, members in large:
         members = checkpoint(members)
         for number, size in members.groupBy(GROUP).count().collect():
@@ -105,31 +101,17 @@ def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int,
     return union_all(parts)
 
 
-def solve_in_tasks(
-    points: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, z: int, alpha: float
-) -> DataFrame:
+def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Column, k: int, z: int, alpha: float) -> DataFrame:
     """``kcenter_outliers_by`` for groups known to be within ``matrix_rows``, in the given ``order``."""
 
-    def solve(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in order])
-        axes = to_axes(group["coords"])
+    def solve(axes: np.ndarray, weights: np.ndarray) -> list[Sequence]:
         squares = distances.squared_matrix(axes, axes)
-        covers = greedy.doubling_covers(squares, group["weight"].to_numpy(), k, z, alpha)
+        covers = greedy.doubling_covers(squares, weights, k, z, alpha)
         first, last = covers[0], covers[-1]
-        run = {
-            "initial_radius": first.guess.radius,
-            "final_radius": last.guess.radius,
-            "guesses": np.int32(len(covers)),
-            "uncovered_weight": last.uncovered,
-            "n_points": group.num_rows,
-            "objective": greedy.trimmed_radius(squares[last.picks].min(0, initial=np.inf), np.ones(len(squares)), z),
-        }
-        centers = group.take(np.array(last.picks, dtype=np.int64))
-        return pa.table(
-            {name: centers[name] for name in (*keys, "point_id", "coords")}
-            | {"center_rank": np.arange(centers.num_rows, dtype=np.int32)}
-            | {name: np.full(centers.num_rows, value) for name, value in run.items()}
-        )
-
-    schema = schema_with(points, keys, f"{SOLUTION_SCHEMA}, {SCORE_SCHEMA}")
-    return (group_over_tasks(points, keys) if keys else points.groupBy()).applyInArrow(solve, schema)
+        score = greedy.trimmed_radius(squares[last.picks].min(0, initial=np.inf), np.ones(len(weights)), z)
+        run = (first.guess.radius, last.guess.radius, len(covers), last.uncovered, len(weights), score)
+        return [last.picks, np.arange(len(last.picks)), *(np.full(len(last.picks), value) for value in run)]
+
+    fields = f"center_rank int, {RUN_SCHEMA}, n_points long, objective double"
+    centers = pick_per_group(points, keys, order, solve, fields)
+    return centers.select(*dict.fromkeys([*keys, "center_rank", *centers.columns]))

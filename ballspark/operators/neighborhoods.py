@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +14,17 @@ from ballspark.functions.vectors import SNAP_ERROR, snap_to_grid
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import PointTree
 from ballspark.kernels.distances import reach_of
+from ballspark.operators.balls import ball_sums, balls_around, tiled_ball_sums
 from ballspark.operators.partitioning import lookup_join
 from ballspark.operators.points import dimension_of, with_dimension, with_unit_weights, with_weights
-from ballspark.operators.tiles import Tiling, ball_sums, nearest_members
-
-
-def _columns(*names: str):
-    def amounts(members: pa.Table) -> np.ndarray:
-        return np.array([members[name].to_numpy() for name in names], dtype=np.float64)
-
-    return amounts
+from ballspark.operators.tiles import Tiling, nearest_members
 
 
 def ball_weights(candidates: DataFrame, points: DataFrame, radius: float, candidate_id: str = "point_id") -> DataFrame:
     """For every candidate, ``n_points`` and ``ball_weight`` of the points within ``radius``."""
     require_non_negative("radius", radius)
-    queries = candidates.select(F.col(candidate_id).alias("point_id"), "coords")
-    tiling = Tiling.of(with_weights(points).withColumn("rows", F.lit(1)), ["rows", "weight"])
-    if tiling is None:
-        found = queries.withColumn("sums", F.array(F.lit(0.0), F.lit(0.0)))
-    else:
-        found = ball_sums(queries, tiling, reach_of(radius), _columns("rows", "weight"), tiling.totals)
-    return found.select(
+    balls = balls_around(candidates.select(F.col(candidate_id).alias("point_id"), "coords"), radius)
+    return ball_sums(balls, with_weights(points).withColumn("rows", F.lit(1)), ["rows", "weight"]).select(
         F.col("point_id").alias(candidate_id),
         F.get("sums", 0).cast("long").alias("n_points"),
         F.get("sums", 1).alias("ball_weight"),
@@ -64,8 +52,8 @@ def isolated_points(points: DataFrame, radius: float, min_neighbors: int) -> Dat
                 company = ((squares <= reach) & tree.real[leaf]).sum(axis=1)
                 yield from block.take(rows[company <= min_neighbors]).to_batches()
 
-    queries = points.mapInArrow(suspects, points.schema)
-    found = ball_sums(queries, tiling, reach, _columns("weight"), tiling.totals, enough=min_neighbors + 1)
+    balls = balls_around(points.mapInArrow(suspects, points.schema), radius)
+    found = tiled_ball_sums(balls, tiling, enough=min_neighbors + 1)
     counts = found.select("point_id", (F.get("sums", 0).cast("long") - 1).alias("n_neighbors"))
     return counts.where(F.col("n_neighbors") < min_neighbors)
 
@@ -92,6 +80,6 @@ def approx_ball_weights(points: DataFrame, radius: float, tolerance: float = 0.1
     tiling = Tiling.of(snapped, ["weight"])
     if tiling is None:
         return snapped.select("point_id", F.col("weight").alias("ball_weight_estimate"))
-    weighed = ball_sums(tiling.locations, tiling, reach_of(radius), _columns("weight"), tiling.totals)
+    weighed = tiled_ball_sums(balls_around(tiling.locations, radius), tiling).join(tiling.locations, "point_id")
     estimates = weighed.select("coords", F.get("sums", 0).alias("ball_weight_estimate"))
     return lookup_join(snapped, estimates, ["coords"], width=dimension).select("point_id", "ball_weight_estimate")

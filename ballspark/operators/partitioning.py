@@ -17,14 +17,9 @@ from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels.arrays import blocks
 from ballspark.limits import Limits, shuffle_partitions
 
-GROUP = "_group"
-
 # Most partial results that one task is given to merge.
 MERGED_AT_ONCE = 256
 
-# Most large groups that can share every partition and still each fill blocks of useful size.
-INTERLEAVED_GROUPS = 64
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
@@ -140,42 +135,12 @@ def lookup_join(
     lookup, count = checkpoint_counted(lookup)
     if count <= limits.broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(checkpoint(_largest_groups(rows, keys, limits.task_rows, limits.broadcast_rows)))
+    crowded = group_sizes(rows, keys).where(F.col("_rows") > limits.task_rows).orderBy(F.desc("_rows"), *keys)
+    hot = F.broadcast(checkpoint(crowded.limit(limits.broadcast_rows).select(*keys)))
     hot_rows = rows.join(hot, keys, "semi").join(F.broadcast(lookup.join(hot, keys, "semi")), keys, how)
     return hot_rows.unionByName(rows.join(hot, keys, "anti").join(lookup.hint("merge"), keys, how))
 
 
-def split_large_groups(
-    points: DataFrame, keys: Sequence[str], max_rows: int, batch_size: int
-) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
-    """Separate the groups that are too large for one task.
-
-    Returns the rows of the groups of at most ``max_rows``, and the other groups in batches of at
-    most ``batch_size``. A batch is its keys and its rows, both with a number from 0 in ``GROUP``.
-    Its rows stay spread over many partitions, in long runs of one group each. For a few groups it is
-    enough to sort each partition; many are first cut into even ranges of ``point_id`` and stored.
-    """
-    batches = []
-    while True:
-        large = _largest_groups(points, keys, max_rows, batch_size).toArrow()
-        if large.num_rows:
-            numbers = pa.array(range(large.num_rows), pa.int32())
-            groups = points.sparkSession.createDataFrame(large.append_column(GROUP, numbers))
-            # Keys are joined as one struct, in which nulls are equal.
-            lookup = F.broadcast(groups.select(F.struct(*keys).alias("_key"), GROUP))
-            keyed = points.withColumn("_key", F.struct(*keys))
-            rows = keyed.join(lookup, "_key").drop("_key")
-            if large.num_rows <= INTERLEAVED_GROUPS:
-                rows = rows.sortWithinPartitions(GROUP)
-            else:
-                ranges = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id")
-                rows = checkpoint(ranges.sortWithinPartitions(GROUP))
-            batches.append((groups, rows))
-            points = keyed.join(lookup, "_key", "anti").drop("_key")
-        if large.num_rows < batch_size:
-            return points, batches
-
-
-def _largest_groups(df: DataFrame, keys: Sequence[str], above: int, count: int) -> DataFrame:
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > above)
-    return sizes.orderBy(F.desc("_rows"), *keys).limit(count).select(*keys)
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``_rows`` in every group."""
+    return df.groupBy(*keys).agg(F.count("*").alias("_rows"))

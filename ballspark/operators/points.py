@@ -108,6 +108,32 @@ def collapse_locations(points: DataFrame) -> DataFrame:
     return merged.select("point_id", "coords", "weight")
 
 
+def with_cell(points: DataFrame, side: float) -> DataFrame:
+    """Add ``cell``, a number shared by the points in one cell of a square grid, and rarely by two cells."""
+    return points.withColumn("cell", F.xxhash64(vectors.snap_to_grid("coords", dimension_of(points), side)))
+
+
+def by_cell(points: DataFrame, side: float, *aggregates: Column) -> DataFrame:
+    """One row per occupied ``cell``, with the given aggregates.
+
+    ``point_id`` and ``earliest`` are the id and the location of its first point. ``coords`` is the
+    middle of its points' bounding box, and ``spread`` the distance from there to a corner.
+    """
+    dimension = dimension_of(points)
+    cells = with_cell(points, side).groupBy("cell")
+    boxes = cells.agg(
+        F.min("point_id").alias("point_id"),
+        vectors.per_axis("min_by(coords[{i}], point_id)", dimension).alias("earliest"),
+        vectors.per_axis("min(coords[{i}])", dimension).alias("low"),
+        vectors.per_axis("max(coords[{i}])", dimension).alias("high"),
+        *aggregates,
+    )
+    centered = boxes.withColumn("coords", vectors.per_axis("low[{i}] + (high[{i}] - low[{i}]) / 2", dimension))
+    squares = (f"pow(greatest(high[{i}] - coords[{i}], coords[{i}] - low[{i}]), 2)" for i in range(dimension))
+    measured = centered.withColumn("spread", F.sqrt(F.expr(" + ".join(squares))))
+    return with_dimension(measured.drop("low", "high"), dimension)
+
+
 def non_center_points(points: DataFrame, centers: DataFrame) -> DataFrame:
     """The distinct locations of ``points`` on which no center lies, in a single aggregation."""
     marked = points.select("coords", F.lit(False).alias("taken")).unionByName(

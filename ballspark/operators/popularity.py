@@ -177,7 +177,7 @@ def trailing_popularity(transactions: DataFrame, weeks: int = 4) -> DataFrame:
     """
     require_integer("weeks", weeks, 1)
     pairs = distinct_pairs(with_invoice_period(transactions, "monday", "week"), by=["monday"])
-    last_seen = F.lag("monday").over(Window.partitionBy(*PAIR).orderBy("monday"))
+    last_seen = F.lag("monday").over(Window.partitionBy("customer_id", "product_id").orderBy("monday"))
     weeks_away = (F.datediff("monday", "last_seen") / 7).cast("int")
     uncounted = F.sequence(F.greatest(weeks - weeks_away, F.lit(0)), F.lit(weeks - 1))
     weekly = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ballspark.checkpoints import checkpoint_counted
-from ballspark.functions.columns import array_literal, each_index
+from ballspark.functions.columns import array_literal, each_index, place_in_partition
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.partitioning import MERGED_AT_ONCE, hash_sample, lookup_join
 
@@ -20,9 +20,20 @@ SAMPLES_PER_SLICE = 20
 SKETCH_ACCURACY = 10_000
 
 
+def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``.
+
+    Each task passes on only its own first rows, by way of a middle layer if those are too many for one.
+    """
+    partitions = shuffle_partitions(df)
+    if partitions > MERGED_AT_ONCE and partitions * count > Limits.of(df).task_rows:
+        df = df.sortWithinPartitions(*order).where(place_in_partition() < count).repartition(math.isqrt(partitions))
+    return df.orderBy(*order).limit(count)
+
+
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, rank: str = "rank") -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1. Each task passes on only its own top."""
-    return df.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    """``first_rows``, numbered from 1."""
+    return first_rows(df, order, count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(

@@ -20,7 +20,8 @@ from ballspark.kernels import distances
 from ballspark.kernels.arrays import blocks, groups, to_axes
 from ballspark.limits import Limits
 from ballspark.operators.evaluation import cluster_members
-from ballspark.operators.partitioning import group_over_tasks, small_table, split_large_groups, union_all
+from ballspark.operators.groups import pick_per_group, split_large_groups
+from ballspark.operators.partitioning import small_table, union_all
 from ballspark.operators.points import dimension_of
 from ballspark.operators.ranking import top_per_group
 
@@ -43,27 +44,20 @@ def recenter_clusters(points: DataFrame, centers: DataFrame, z: int) -> DataFram
     limits, members = Limits.of(points, dimension_of(points)), cluster_members(points, centers, z)
     at_once = max(1, limits.broadcast_rows // (TRIALS * USUAL_PASSES))
     small, large = split_large_groups(members, ["center_rank"], limits.task_rows, at_once)
-    in_tasks = group_over_tasks(small, ["center_rank"], "center_rank").applyInArrow(_recenter_in_task, RESULT_SCHEMA)
+    fields = "old_radius double, new_radius double"
+    picks = pick_per_group(small, ["center_rank"], F.col("point_id"), _best_member, fields, "center_rank", "distance")
+    in_tasks = picks.selectExpr("center_rank", "old_radius", "bigint(point_id) AS new_center_id", "new_radius")
     return union_all([in_tasks, *(_recenter_spread(checkpoint(rows)) for _, rows in large)])
 
 
-def _recenter_in_task(cluster: pa.Table) -> pa.Table:
-    cluster = cluster.sort_by("point_id")
-    axes, bounds = to_axes(cluster["coords"]), np.zeros(cluster.num_rows)
+def _best_member(axes: np.ndarray, old_distances: np.ndarray) -> tuple[list, ...]:
+    bounds = np.zeros(axes.shape[1])
     while True:
         best = bounds.argmin()
         squares = distances.squared(axes, axes[:, best])
         if squares.max() <= bounds[best]:
-            break
+            return [best], [old_distances.max()], [np.sqrt(bounds[best])]
         np.maximum(bounds, distances.squared(axes, axes[:, squares.argmax()]), out=bounds)
-    return pa.table(
-        {
-            "center_rank": cluster["center_rank"].take([best]),
-            "old_radius": [cluster["distance"].to_numpy().max()],
-            "new_center_id": cluster["point_id"].take([best]),
-            "new_radius": [np.sqrt(bounds[best])],
-        }
-    )
 
 
 def _recenter_spread(members: DataFrame) -> DataFrame:

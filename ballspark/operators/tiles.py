@@ -35,12 +35,9 @@ FEWEST_SAMPLES = 2048
 SMALLEST_TILE = 512
 MOST_SUB_TILES = 32
 
-# Maps a block of tile members to the amounts that are summed over balls, with shape (sums, rows).
-Amounts = Callable[[pa.Table], np.ndarray]
-
 # Gets a block of queries and yields their visits as columns: ``row``, the position of the query in
 # the block, ``tile``, ``reach``, the squared distance up to which members matter, and any others.
-Router = Callable[[np.ndarray], Iterable[dict]]
+Router = Callable[[pa.Table], Iterable[dict]]
 
 
 @dataclass(frozen=True)
@@ -49,6 +46,7 @@ class Tiling:
 
     Attributes:
         locations: the lowest ``point_id`` at each location, its ``coords`` and the summed columns.
+        sums: the names of the summed columns.
         sample: ``point_id`` and ``coords`` of the locations that the tiles were cut from.
         splits: the cuts that lead a point to its tile.
         fine_splits: the cuts that lead it to its sub-tile; the same unless the table is huge.
@@ -58,6 +56,7 @@ class Tiling:
     """
 
     locations: DataFrame
+    sums: Sequence[str]
     sample: pa.Table
     splits: Splits
     fine_splits: Splits
@@ -85,11 +84,7 @@ class Tiling:
         splits = PointTree(to_axes(sample["coords"]), depth).splits
         fine_splits = _subdivide(locations, count, splits, limits)
         directory = _directory(_with_tile(locations, splits), 1 << depth, dimension, sums)
-        return cls(locations, sample, splits, fine_splits, *directory, limits)
-
-    @property
-    def dimension(self) -> int:
-        return len(self.boxes.low)
+        return cls(locations, sums, sample, splits, fine_splits, *directory, limits)
 
     @property
     def count(self) -> int:
@@ -114,17 +109,17 @@ class Tiling:
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
-                axes = to_axes(block["coords"])
-                for columns in router(axes):
+                axes, located = to_axes(block["coords"]), block.select(["point_id", "coords"])
+                for columns in router(block):
                     row, node = columns.pop("row"), columns.pop("tile") + tiles
                     columns["reach"] = np.full(len(row), columns["reach"])
                     visit, tile = fine_splits.leaves_near(axes.take(row, 1), node, columns["reach"])
-                    visitors, others = block.take(row[visit]), pa.table(columns).take(visit)
+                    visitors, others = located.take(row[visit]), pa.table(columns).take(visit)
                     names = [*visitors.column_names, "tile", *others.column_names]
                     yield from pa.table([*visitors.columns, tile, *others.columns], names).to_batches()
 
         fields = ", ".join(filter(None, ["point_id long, coords array<double>, tile long, reach double", carried]))
-        visits = queries.selectExpr("bigint(point_id) AS point_id", "coords").mapInArrow(route, fields)
+        visits = queries.withColumn("point_id", F.col("point_id").cast("long")).mapInArrow(route, fields)
         members = _with_tile(self.locations, fine_splits)
         tiled = TiledRows(members, self.count, self.limits, self.size_table if fine_splits is self.splits else None)
         return tiled.meet(*checkpoint_counted(visits), work, schema, outer)
@@ -171,55 +166,6 @@ def _directory(
     return Boxes(low, high), sizes[0].astype(np.int64), totals
 
 
-def ball_sums(
-    queries: DataFrame,
-    tiling: Tiling,
-    reach: float,
-    amounts: Amounts,
-    totals: np.ndarray,
-    floors: np.ndarray | None = None,
-    enough: float = np.inf,
-) -> DataFrame:
-    """Each query with ``sums``: the ``amounts`` summed within the squared distance ``reach``.
-
-    ``totals`` holds the same amounts per tile. With ``floors``, one per sum, a query is left out if
-    the directory shows that it reaches none of them. With ``enough``, a first sum that reaches it
-    may be returned incomplete, though never below it.
-    """
-    boxes, occupied, has_amounts = tiling.boxes, np.flatnonzero(tiling.sizes), totals.any(axis=0)
-
-    def visit(axes: np.ndarray) -> Iterator[dict]:
-        rows = np.arange(axes.shape[1])
-        inside, undecided = np.zeros((2, len(totals), len(rows)))
-        # One visit carries what the directory settled. A ball that cuts no tile pays a token visit,
-        # whose negative reach counts nobody.
-        carrier, carrier_reach = occupied[rows % len(occupied)], np.full(len(rows), -1.0)
-        for row, tile in boxes.cut_leaves(axes, reach, totals, inside):
-            carrier[row], carrier_reach[row] = tile, reach
-            for total, amount in zip(undecided, totals.take(tile, 1), strict=True):
-                np.add.at(total, row, amount)
-        if floors is not None:
-            rows = rows[(inside + undecided >= floors[:, None]).any(axis=0)]
-        yield {"row": rows, "tile": carrier[rows], "reach": carrier_reach[rows], "inside": to_vectors(inside[:, rows])}
-        for row, tile in boxes.walk(axes[:, rows], lambda query, node, near, far: (near <= reach) & (far > reach)):
-            further = np.flatnonzero((tile != carrier[rows[row]]) & has_amounts[tile])
-            nothing = pa.nulls(len(further), pa.list_(pa.float64()))
-            yield {"row": rows[row[further]], "tile": tile[further], "reach": reach, "inside": nothing}
-
-    def add_up(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        sums, counting = np.zeros((len(totals), visitors.num_rows)), visitors["reach"].to_numpy() >= 0
-        if members.num_rows and counting.any():
-            tree, axes = PointTree(to_axes(members["coords"])), to_axes(visitors["coords"]).compress(counting, 1)
-            sums[:, counting] = tree.ball_sums(axes, reach, amounts(members), enough)
-        return visitors.select(["point_id", "coords", "inside"]).append_column("sums", to_vectors(sums))
-
-    schema = "point_id long, coords array<double>, inside array<double>, sums array<double>"
-    partial = tiling.join(queries, visit, add_up, schema, carried="inside array<double>", outer=True)
-    coords = ", ".join(f"max(coords[{axis}])" for axis in range(tiling.dimension))
-    sums = ", ".join(f"sum(sums[{i}]) + max(inside[{i}])" for i in range(len(totals)))
-    return partial.groupBy("point_id").agg(F.expr(f"array({coords}) AS coords"), F.expr(f"array({sums}) AS sums"))
-
-
 def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False) -> DataFrame:
     """For each query, the ``nearest_id`` among the members, the lowest on ties, and its ``distance``.
 
@@ -228,7 +174,8 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
     """
     boxes, sample = tiling.boxes, PointTree(to_axes(tiling.sample["coords"]))
 
-    def visit(axes: np.ndarray) -> Iterator[dict]:
+    def visit(block: pa.Table) -> Iterator[dict]:
+        axes = to_axes(block["coords"])
         _, bound = sample.nearest(axes, elsewhere)
         for row, tile in boxes.walk(axes, lambda query, node, near, far: near <= bound[query]):
             yield {"row": row, "tile": tile, "reach": bound[row]}
@@ -247,7 +194,8 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
         # A query with a finite bound is sure to be answered by some other tile.
         return found.filter(~missed | np.isinf(bound))
 
-    found = tiling.join(queries, visit, search, "point_id long, squared double, nearest_id long")
+    schema = "point_id long, squared double, nearest_id long"
+    found = tiling.join(queries.select("point_id", "coords"), visit, search, schema)
     best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
     return (
         found.groupBy("point_id")

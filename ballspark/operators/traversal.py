@@ -23,8 +23,9 @@ from ballspark.arguments import require_integer
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import blocks, groups, to_axes
 from ballspark.limits import Limits
-from ballspark.operators.partitioning import GROUP, group_over_tasks, schema_with, split_large_groups, union_all
-from ballspark.operators.points import dimension_of, with_dimension, with_weights
+from ballspark.operators.groups import GROUP, pick_per_group, split_large_groups
+from ballspark.operators.partitioning import schema_with, union_all
+from ballspark.operators.points import dimension_of, with_dimension, with_unit_weights, with_weights
 from ballspark.operators.ranking import top_per_group
 
 ORDER = "_order"
@@ -54,41 +55,34 @@ def farthest_first(points: DataFrame, k: int, seed: int | None = None) -> DataFr
     return with_dimension(points.sparkSession.createDataFrame(picks, PICK_SCHEMA), dimension_of(points))
 
 
-def farthest_first_by(points: DataFrame, keys: Sequence[str], k: int, seed: int | None = None) -> DataFrame:
+def farthest_first_by(
+    points: DataFrame, keys: Sequence[str], k: int, seed: int | None = None, number: str | None = None
+) -> DataFrame:
     """A traversal for every group of ``keys``, however unevenly the groups are sized.
 
     Besides the columns of ``farthest_first``, a center has the ``weight`` of the group's points that
     are nearest to it, and as ``radius`` their largest distance. A group within ``task_rows`` is
-    traversed in one task. Larger ones stay spread out and share their scans.
+    traversed in one task. Larger ones stay spread out and share their scans. If a key counts the
+    groups without gaps, naming it as ``number`` deals them out evenly.
     """
     require_integer("k", k, 1)
     dimension = dimension_of(points)
     limits = Limits.of(points, dimension)
     rows = _ordered(with_weights(points).select(*keys, "point_id", "coords", "weight"), seed)
     small, large = split_large_groups(rows, keys, limits.task_rows, max(1, limits.broadcast_rows // k))
-    parts = [_traverse_in_tasks(small, keys, k), *(_traverse_spread(*batch, k) for batch in large)]
+    parts = [_traverse_in_tasks(small, keys, k, number), *(_traverse_spread(*batch, k) for batch in large)]
     return with_dimension(union_all(parts), dimension)
 
 
-def _picks(group: pa.Table, keys: Sequence[str], k: int) -> pa.Table:
-    """Traverse one group in memory. If it has weights, the picks get their weight and radius."""
-    order = np.argsort(group[ORDER].to_numpy())
-    walk = greedy.traverse(to_axes(group["coords"]).take(order, 1), k)
-    picked, ranks = pa.array(order[walk.picks]), np.arange(len(walk.picks), dtype=np.int32)
-    columns = {name: group[name].take(picked) for name in (*keys, "point_id", "coords")}
-    columns |= {"center_rank": ranks, "gap": pa.array(np.sqrt(walk.gaps), mask=ranks == 0)}
-    if "weight" in group.column_names:
-        weights = group["weight"].to_numpy()[order]
-        columns["weight"], columns["radius"] = greedy.cluster_totals(walk.owner, walk.squares, weights, len(ranks))
-    return pa.table(columns)
+def _traverse_in_tasks(rows: DataFrame, keys: Sequence[str], k: int, number: str | None) -> DataFrame:
+    def traverse(axes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        walk = greedy.traverse(axes, k)
+        totals = greedy.cluster_totals(walk.owner, walk.squares, weights, len(walk.picks))
+        return walk.picks, np.arange(len(walk.picks)), np.sqrt([np.nan, *walk.gaps[1:]]), *totals
 
-
-def _traverse_in_tasks(rows: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    def traverse(group: pa.Table) -> pa.Table:
-        return _picks(group, keys, k)
-
-    schema = schema_with(rows, keys, f"{PICK_SCHEMA}, weight double, radius double")
-    return group_over_tasks(rows, keys).applyInArrow(traverse, schema)
+    fields = "center_rank int, gap double, weight double, radius double"
+    picks = pick_per_group(rows, keys, F.col(ORDER), traverse, fields, number)
+    return picks.select(*keys, "center_rank", "point_id", "coords", "gap", "weight", "radius")
 
 
 def _traverse_spread(keys: DataFrame, rows: DataFrame, k: int) -> DataFrame:
@@ -122,9 +116,6 @@ def _drafts(picks: pa.Table) -> Drafts:
 def _traverse_by_drafts(rows: DataFrame, k: int) -> pa.Table:
     """The exact picks of every numbered group; at most k rows per group are ever collected."""
 
-    def redraft(nominees: pa.Table) -> pa.Table:
-        return _picks(nominees, [GROUP], k)
-
     def unchanged(draft: np.ndarray, tried: np.ndarray) -> bool:
         # The k-th center is right as soon as all before it are.
         return np.array_equal(draft[:, : k - 1], tried[:, : k - 1])
@@ -133,7 +124,7 @@ def _traverse_by_drafts(rows: DataFrame, k: int) -> pa.Table:
     while True:
         nominees = _nominees(rows, drafts, k)
         shortlist = top_per_group(nominees, [GROUP, "step"], [F.desc("square"), ORDER], NOMINEES_PER_STEP)
-        picks = shortlist.groupBy(GROUP).applyInArrow(redraft, f"{GROUP} int, {PICK_SCHEMA}").toArrow()
+        picks = _traverse_in_tasks(with_unit_weights(shortlist), [GROUP], k, GROUP).drop("weight", "radius").toArrow()
         earlier, drafts = drafts, _drafts(picks)
         if all(unchanged(draft, earlier.get(group, draft[:, :0])) for group, draft in drafts.items()):
             return picks

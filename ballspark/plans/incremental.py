@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ballspark.checkpoints import checkpoint
 from ballspark.operators.centers import with_nearest
 from ballspark.operators.points import dimension_of, with_dimension
-from ballspark.operators.popularity import PAIR, count_buyers, distinct_pairs
+from ballspark.operators.popularity import filter_purchases
 from ballspark.operators.traversal import farthest_first_by
 from ballspark.sources.outputs import AppendTable, UpsertTable
 
@@ -22,8 +22,9 @@ class PopularityStore:
     version, so a month that is offered again, or was interrupted between the two, does no harm.
     """
 
-    KEYS = ("country", "product_id")
-    BUYERS = "country string, product_id string, customer_id bigint"
+    # Joins sort by these columns, which is fastest when the first tells the most rows apart.
+    KEYS = ("product_id", "country")
+    BUYERS = "customer_id bigint, product_id string, country string"
     POPULARITY = "country string, product_id string, popularity bigint, last_gain date"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,11 +38,12 @@ class PopularityStore:
     def merge_month(self, transactions: DataFrame, month: datetime.date) -> None:
         """Count the buyers that are new in the deliveries of ``month``; only their products are rewritten."""
         version = self._version(month)
-        pairs = distinct_pairs(transactions.where(F.col("country").isNotNull()), by=["country"])
-        self.buyers.write(pairs.join(self.buyers.read(), ["country", *PAIR], "anti"), version)
-        gains = count_buyers(self.buyers.read_versions([version]), ["country"]).withColumnRenamed("popularity", "gain")
+        known, purchases = self.buyers.read(), filter_purchases(transactions).dropna(subset="country")
+        self.buyers.write(purchases.select(known.columns).distinct().join(known, known.columns, "anti"), version)
+        gains = self.buyers.read_versions([version]).groupBy(*self.KEYS).agg(F.count("*").alias("gain"))
         changed = gains.join(self.popularity.read(), list(self.KEYS), "left").select(
-            *self.KEYS,
+            "country",
+            "product_id",
             (F.col("gain") + F.coalesce("popularity", F.lit(0))).alias("popularity"),
             F.lit(month.replace(day=1)).alias("last_gain"),
         )

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint_counted
+from ballspark.functions.columns import ROW_BITS, place_in_partition
 from ballspark.operators.partitioning import lookup_join
 from ballspark.operators.ranking import with_position
 
-# Spark's increasing ids count the rows of a partition in this many low bits.
-ROW_BITS = 33
-
 
 class UnreadableLine(ValueError):
     """A strict load met a line that it cannot read."""
@@ -30,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("place"),
+        place_in_partition().alias("place"),
         F.col("value").alias("line"),
     )
     splits = with_position(*checkpoint_counted(raw.select(*split).distinct()), F.struct(*split), name="split_no")

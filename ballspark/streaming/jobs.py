@@ -22,6 +22,7 @@ STATE = "spark.sql.streaming.stateStore"
 DISK_STATE = {
     f"{STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

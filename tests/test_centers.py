@@ -57,6 +57,13 @@ def test_distances_and_locations_in_any_dimension(spark, dimension):
     assert_rows(points.non_center_points(table, center_table(spark, {0: origin})), [([3.0, -4.0, *rest],)])
 
 
+def test_copies_of_a_center_are_not_searched(spark):
+    # Comparing every copy among the points with every copy among the centers would take many minutes.
+    table = spark.range(150_000).selectExpr("id AS point_id", "array(if(id % 3 = 0, double(id), -1D)) AS coords")
+    assigned = centers.assign_nearest(table, table.withColumnRenamed("point_id", "site_id"), "site_id")
+    assert assigned.where("site_id = if(point_id % 3 = 0, point_id, 1) AND distance = 0").count() == 150_000
+
+
 @pytest.mark.parametrize("count", [5, 100, 400])
 def test_nearest_center_for_every_size_of_set(spark, count):
     sites = dict(enumerate(blobs(1, count).values()))

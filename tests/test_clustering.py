@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ballspark.kernels.greedy import Guess
 from ballspark.operators import coresets, cover, kcenter, traversal
 from ballspark.plans import clustering
 from ballspark.sources.outputs import SnapshotTable
@@ -63,10 +64,10 @@ def test_a_covered_point_may_become_a_center(spark):
     assert_rows(found.drop("coords"), [(0, 0, 3.0, 4.0, 1.0), (1, 3, 1.0, 1.0, 0.0)])
 
 
-def test_cover_longer_than_one_lookahead(spark, monkeypatch):
-    monkeypatch.setattr(cover, "LOOKAHEAD", 2)
+def test_cover_longer_than_one_shortlist(spark):
     expected = brute_force.cover(THREE_GROUPS, [1.0] * 10, 9, 1)
-    assert_rows(cover.greedy_cover(point_table(spark, THREE_GROUPS), 9, 1).drop("coords"), expected)
+    with limited(spark, scanned_balls=2):
+        assert_rows(cover.greedy_cover(point_table(spark, THREE_GROUPS), 9, 1).drop("coords"), expected)
 
 
 def test_densest_ball(spark):
@@ -80,11 +81,32 @@ def test_many_candidates_are_narrowed_down_by_cells(spark):
     draw = random.Random(16)
     points = {i: (draw.choice([0, 900]) + draw.gauss(0, 9), draw.gauss(0, 9)) for i in range(500)}
     points |= {i: (draw.uniform(-200, 1100), draw.uniform(-200, 200)) for i in range(500, 580)}
-    with limited(spark, task_rows=200, tile_rows=100):
+    with limited(spark, task_rows=200, tile_rows=100, scanned_balls=50):
         found = cover.greedy_cover(point_table(spark, points), 2, 150)
         assert_rows(found.drop("coords"), brute_force.cover(points, [1.0] * len(points), 2, 150))
 
 
+@pytest.mark.parametrize(("scanned_balls", "radius"), [(400, 6), (400, 90), (40, 30)])
+def test_bounds_are_carried_from_pick_to_pick(spark, scanned_balls, radius):
+    draw = random.Random(radius)
+    spots = [(draw.uniform(0, 900), draw.uniform(0, 300)) for _ in range(50)]
+    points = {i: tuple(round(x + draw.gauss(0, 1.5), 1) for x in draw.choice(spots)) for i in range(450)}
+    weights = some_weights(radius, points)
+    with limited(spark, scanned_balls=scanned_balls):
+        found = cover.greedy_cover(point_table(spark, points, weights), 5, radius)
+    assert_rows(found.drop("coords"), brute_force.cover(points, weights, 5, radius))
+
+
+@pytest.mark.parametrize("seed", [20, 21, 22])
+def test_a_guess_that_some_centers_satisfy_is_never_ruled_out(spark, seed):
+    points = blobs(seed, 30)
+    cells = cover.HeavyCells.of(point_table(spark, points, dict.fromkeys(points, 1.0)), Guess(8.0))
+    for k, z in [(1, 0), (2, 1), (3, 4)]:
+        optimum = brute_force.optimum(points, k, z)
+        assert not cells.rule_out(Guess(optimum / 3), k, z)
+        assert cells.rule_out(Guess(optimum / 30), k, z)
+
+
 def test_rounding_in_sums_does_not_break_a_tie(spark):
     table = point_table(spark, on_a_line(0, 50, 51), [0.3, 0.1, 0.2])
     assert_rows(cover.densest_ball(table, 5), [(0, 0.3)])

@@ -1,12 +1,13 @@
 """The in-task helpers against their definitions, on generated point sets full of ties."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ballspark.kernels import distances, greedy
+from ballspark.kernels import balls, distances, greedy
 from ballspark.kernels.boxes import PointTree
 from ballspark.kernels.linking import components_within
 from tests import brute_force
@@ -41,14 +42,16 @@ def test_reach_is_the_last_square_inside_the_ball(radius):
 
 
 @generated
-@given(point_sets(120), radii)
-def test_ball_sums(points, radius):
+@given(point_sets(120), radii, radii)
+def test_ball_sums(points, even_radius, odd_radius):
     axes, amounts = axes_of(points), np.array([np.ones(len(points)), np.arange(len(points))])
-    balls = [brute_force.within(points, coords, radius) for coords in points.values()]
-    tree, reach = PointTree(axes), distances.reach_of(radius)
-    assert tree.ball_sums(axes, reach, amounts).T.tolist() == [[len(ball), sum(ball)] for ball in balls]
-    capped = np.minimum(tree.ball_sums(axes, reach, amounts, enough=3)[0], 3)
-    assert capped.tolist() == [min(len(ball), 3) for ball in balls]
+    own_radii = [odd_radius if point_id % 2 else even_radius for point_id in points]
+    expected = [brute_force.within(points, coords, own_radii[point_id]) for point_id, coords in points.items()]
+    reach = np.array([distances.reach_of(radius) for radius in own_radii])
+    with patch.multiple(balls, FEWEST_CENTERS=2, SLAB_VALUES=1):
+        totals, early = (balls.ball_totals(axes, reach, axes, amounts, enough) for enough in (np.inf, 3))
+    assert totals.T.tolist() == [[len(ball), sum(ball)] for ball in expected]
+    assert np.minimum(early[0], 3).tolist() == [min(len(ball), 3) for ball in expected]
 
 
 @generated

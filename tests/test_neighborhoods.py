@@ -35,7 +35,7 @@ def test_ball_weights(spark, either_route, radius):
 def test_balls_that_swallow_whole_tiles(spark):
     grid = dict(enumerate(itertools.product(map(float, range(24)), repeat=2)))
     counts = {i: len(brute_force.within(grid, coords, 25)) for i, coords in grid.items()}
-    with limited(spark, tile_rows=10, task_rows=6):
+    with limited(spark, tile_rows=10, task_rows=6, scanned_balls=10):
         found = neighborhoods.ball_weights(
             point_table(spark, grid).where("point_id % 12 = 0"), point_table(spark, grid), 25
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ballspark.limits import Limits
 from ballspark.operators import partitioning, ranking
 from ballspark.operators.cogroup import TiledRows
+from ballspark.operators.groups import pick_per_group, split_large_groups
 from ballspark.operators.partitioning import small_table
 from tests.conftest import TINY_LIMITS, configured
 from tests.helpers import assert_rows, rows_of
@@ -46,12 +47,29 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, tiny_limits, how):
 
 def test_large_groups_are_split_off_in_batches(skewed):
     keyed = skewed.withColumn("key", F.when(F.col("row") >= 10, F.nullif(F.col("row") % 3, F.lit(0))).otherwise(9))
-    small, batches = partitioning.split_large_groups(keyed, ["key"], max_rows=10, batch_size=2)
+    small, batches = split_large_groups(keyed, ["key"], max_rows=10, batch_size=2)
     assert small.count() == 10
     assert [groups.count() for groups, _ in batches] == [2, 1]
     assert sum(rows.count() for _, rows in batches) == 590
 
 
+def test_groups_arrive_whole_and_in_order_however_blocks_cut_them(spark):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id < 150000 THEN -1 ELSE id div 500 END AS key"
+    table = spark.range(300_000).selectExpr("id AS point_id", "array(double(id)) AS coords", "1D AS weight", key)
+
+    def last_point(axes, weights):
+        return [len(weights) - 1], [weights.sum()]
+
+    picks = pick_per_group(table, ["key"], -F.col("point_id"), last_point, "size double")
+    assert_rows(picks, table.groupBy("key").agg(F.min("point_id"), F.min("coords"), F.sum("weight")))
+
+
+def test_first_rows_pass_a_middle_layer_on_a_large_cluster(spark, skewed, tiny_limits):
+    with configured(spark, {"spark.sql.shuffle.partitions": 400}):
+        first = ranking.first_rows(skewed, [F.desc("value"), "row"], 30)
+    assert rows_of(first) == sorted(SKEWED, key=lambda row: (-row[2], row[0]))[:30]
+
+
 def test_a_crowded_tile_meets_every_pair_once_in_bounded_calls(spark):
     def crowd(size):
         return spark.range(size).select(F.col("id").alias("point_id"), F.lit(0).cast("long").alias("tile"))
