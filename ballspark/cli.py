@@ -46,6 +46,8 @@ OPTIONS = {
     "top": {"type": int, "help": "number of products to list; 0 lists all, a negative number none"},
     "country": {"help": f"count only this country; {ALL_COUNTRIES!r} turns the filter off"},
     "strict": {"action": "store_true", "help": "fail on a faulty line instead of setting it aside"},
+    "header": {"action": "store_true", "help": "skip the first line of every file"},
+    "quote": {"help": "character that may enclose a field with commas in it"},
     "k": {"type": _at_least(1), "help": "most centers"},
     "z": {"type": _at_least(0), "help": "number of outliers"},
     "shards": {"type": _at_least(1), "help": "number of shards, each with its own coreset"},
@@ -98,9 +100,9 @@ def retail_report(spark, source, output, top, country=ALL_COUNTRIES, partitions=
     retail.run_retail_report(read_unordered_lines(spark, source), output, top, country, partitions)
 
 
-def load_transactions(spark, source, output, strict=False):
+def load_transactions(spark, source, output, strict=False, header=False, quote=None):
     """Load new transaction files into a typed table."""
-    loading.load_transactions(read_lines(spark, source), output, strict)
+    loading.load_transactions(read_lines(spark, source), output, strict, header, quote)
 
 
 def load_points(spark, source, output, strict=False):

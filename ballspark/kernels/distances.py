@@ -50,15 +50,20 @@ def squared_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def claim(axes: np.ndarray, center: np.ndarray, number: int, owner: np.ndarray, best: np.ndarray) -> None:
+    """Give a numbered center the points that are nearer to it than to their ``owner`` so far, in place."""
+    squares = squared(axes, center)
+    np.putmask(owner, squares < best, number)
+    np.minimum(best, squares, out=best)
+
+
 def nearest(axes: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each point's nearest center, the first on ties, and the squared distance."""
     owner = np.zeros(axes.shape[1], dtype=np.int64)
     best = np.full(axes.shape[1], np.inf)
     for rows in slabs(len(best), 4):
         for position, center in enumerate(centers.T):
-            squares = squared(axes[:, rows], center)
-            np.putmask(owner[rows], squares < best[rows], position)
-            np.minimum(best[rows], squares, out=best[rows])
+            claim(axes[:, rows], center, position, owner[rows], best[rows])
     return owner, best
 
 

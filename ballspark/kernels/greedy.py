@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ballspark.kernels.distances import reach_of, slabs, squared
+from ballspark.kernels.distances import MARGIN, claim, reach_of, slabs, squared
 
 # A search for the least workable radius stops when it is known up to this factor.
 TIGHTNESS = 1.1
@@ -39,9 +39,8 @@ def traverse(axes: np.ndarray, k: int) -> Traversal:
             break
         picks.append(pick)
         gaps.append(squares[pick])
-        to_pick = squared(axes, axes[:, pick])
-        owner[to_pick < squares] = rank
-        np.minimum(squares, to_pick, out=squares)
+        for rows in slabs(len(squares), 4):
+            claim(axes[:, rows], axes[:, pick], rank, owner[rows], squares[rows])
     return Traversal(np.array(picks), np.array(gaps), owner, squares)
 
 
@@ -112,17 +111,27 @@ def least_gap(squares: np.ndarray) -> float:
     return math.sqrt(squares.min(where=squares > 0, initial=np.inf)) if squares.any() else 0.0
 
 
-def doubling_covers(squares: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> list[Cover]:
-    """Every cover tried while the radius doubles, up to the first that leaves weight z or less."""
+def _separation(squares: np.ndarray, among: np.ndarray, count: int) -> float:
+    """A distance that some ``count`` of the points marked by ``among`` all keep from each other."""
+    gaps = np.where(among, sys.float_info.max, 0.0)
+    for _ in range(min(count, len(gaps) + 1) - 1):
+        np.minimum(gaps, squares[gaps.argmax()], out=gaps)
+    return math.sqrt(gaps.max())
+
+
+def doubling_cover(squares: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[list[Guess], Cover]:
+    """The guesses made while the radius doubles, and the cover of the last, which leaves weight z or less."""
     prefix = k + z + 1
     gap = least_gap(squares[:prefix, :prefix])
     if not gap:
         distinct = np.unique((squares == 0).argmax(axis=1))[:prefix]
         gap = least_gap(squares[np.ix_(distinct, distinct)])
-    covers = [cover(squares, weights, k, Guess(gap / 2, alpha))]
-    while covers[-1].uncovered > z:
-        covers.append(cover(squares, weights, k, covers[-1].guess.doubled()))
-    return covers
+    # Balls too small to hold two of k+z+1 points must leave z+1 of them out, and need not be tried.
+    too_small = _separation(squares, weights >= 1, prefix) / (2 * MARGIN)
+    guesses = [Guess(gap / 2, alpha)]
+    while guesses[-1].covering_radius < too_small or (last := cover(squares, weights, k, guesses[-1])).uncovered > z:
+        guesses.append(guesses[-1].doubled())
+    return guesses, last
 
 
 def tightest_cover(squares: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float) -> Cover:

@@ -41,7 +41,7 @@ def weighted_coreset(points: DataFrame, size: int, shards: int, seed: int | None
     Without a seed, shards are ids modulo ``shards`` and each starts at its lowest id. With one, both
     the shards and their starting points are drawn by hash.
     """
-    return farthest_first_by(assign_shards(points, shards, seed=seed), ["shard"], size, seed, "shard").drop("gap")
+    return farthest_first_by(assign_shards(points, shards, seed=seed), ["shard"], size, seed, shards).drop("gap")
 
 
 def solve_coreset(coreset: DataFrame, k: int, z: int, shards: int, alpha: float = CORESET_ALPHA) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -32,15 +33,15 @@ def pick_per_group(
     order: Column,
     choose: Chooser,
     fields: str,
-    number: str | None = None,
+    numbered: int | None = None,
     amount: str = "weight",
 ) -> DataFrame:
     """The points that ``choose`` picks from each group, given in ``order``, with the further ``fields``.
 
     Every group must fit into a task. Python gets many groups at a time, so that tiny ones cost little.
-    Groups with consecutive values in the column ``number`` go to different tasks; others are hashed.
+    If the only key counts ``numbered`` groups, they are dealt out in turn instead of by hash.
     """
-    kept, partitions = [*keys, "point_id", "coords"], shuffle_partitions(points) if keys else 1
+    kept = [*keys, "point_id", "coords"]
     schema = schema_with(points, kept, fields).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -57,7 +58,8 @@ def pick_per_group(
             table = pa.table([*block.select(kept).take(picked).columns, *added], arrow_schema.names)
             yield from table.cast(arrow_schema).to_batches()
 
-    run = F.col(number) if number else F.xxhash64(F.lit(0), *keys)
+    run = F.col(keys[0]) if numbered else F.xxhash64(F.lit(0), *keys)
+    partitions = min(shuffle_partitions(points), numbered or math.inf) if keys else 1
     rows = points.select(*kept, amount, order.alias("_place"), run.alias("_run"))
     placed = rows.repartitionById(partitions, F.pmod("_run", partitions).cast("int"))
     return placed.sortWithinPartitions("_run").mapInArrow(pick, schema)
@@ -70,8 +72,8 @@ def split_large_groups(
 
     Returns the rows of the groups of at most ``max_rows``, and the other groups in batches of at
     most ``batch_size``. A batch is its keys and its rows, both with a number from 0 in ``GROUP``.
-    Its rows stay spread over many partitions, in long runs of one group each. For a few groups it is
-    enough to sort each partition; many are first cut into even ranges of ``point_id`` and stored.
+    The rows of a few groups stay where they lie. Those of many are cut into even ranges and stored,
+    so that a partition holds long runs of a few groups.
     """
     batches = []
     while True:
@@ -84,9 +86,7 @@ def split_large_groups(
             lookup = F.broadcast(groups.select(F.struct(*keys).alias("_key"), GROUP))
             keyed = points.withColumn("_key", F.struct(*keys))
             rows = keyed.join(lookup, "_key").drop("_key")
-            if large.num_rows <= INTERLEAVED_GROUPS:
-                rows = rows.sortWithinPartitions(GROUP)
-            else:
+            if large.num_rows > INTERLEAVED_GROUPS:
                 ranges = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id")
                 rows = checkpoint(ranges.sortWithinPartitions(GROUP))
             batches.append((groups, rows))

@@ -106,10 +106,9 @@ def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Column, k: int
 
     def solve(axes: np.ndarray, weights: np.ndarray) -> list[Sequence]:
         squares = distances.squared_matrix(axes, axes)
-        covers = greedy.doubling_covers(squares, weights, k, z, alpha)
-        first, last = covers[0], covers[-1]
+        guesses, last = greedy.doubling_cover(squares, weights, k, z, alpha)
         score = greedy.trimmed_radius(squares[last.picks].min(0, initial=np.inf), np.ones(len(weights)), z)
-        run = (first.guess.radius, last.guess.radius, len(covers), last.uncovered, len(weights), score)
+        run = (guesses[0].radius, guesses[-1].radius, len(guesses), last.uncovered, len(weights), score)
         return [last.picks, np.arange(len(last.picks)), *(np.full(len(last.picks), value) for value in run)]
 
     fields = f"center_rank int, {RUN_SCHEMA}, n_points long, objective double"

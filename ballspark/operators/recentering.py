@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ballspark.checkpoints import checkpoint
 from ballspark.kernels import distances
 from ballspark.kernels.arrays import blocks, groups, to_axes
-from ballspark.limits import Limits
+from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.evaluation import cluster_members
 from ballspark.operators.groups import pick_per_group, split_large_groups
 from ballspark.operators.partitioning import small_table, union_all
@@ -44,10 +44,10 @@ def recenter_clusters(points: DataFrame, centers: DataFrame, z: int) -> DataFram
     limits, members = Limits.of(points, dimension_of(points)), cluster_members(points, centers, z)
     at_once = max(1, limits.broadcast_rows // (TRIALS * USUAL_PASSES))
     small, large = split_large_groups(members, ["center_rank"], limits.task_rows, at_once)
-    fields = "old_radius double, new_radius double"
-    picks = pick_per_group(small, ["center_rank"], F.col("point_id"), _best_member, fields, "center_rank", "distance")
+    fields, tasks = "old_radius double, new_radius double", shuffle_partitions(points)
+    picks = pick_per_group(small, ["center_rank"], F.col("point_id"), _best_member, fields, tasks, amount="distance")
     in_tasks = picks.selectExpr("center_rank", "old_radius", "bigint(point_id) AS new_center_id", "new_radius")
-    return union_all([in_tasks, *(_recenter_spread(checkpoint(rows)) for _, rows in large)])
+    return union_all([in_tasks, *(_recenter_spread(rows) for _, rows in large)])
 
 
 def _best_member(axes: np.ndarray, old_distances: np.ndarray) -> tuple[list, ...]:
@@ -61,6 +61,7 @@ def _best_member(axes: np.ndarray, old_distances: np.ndarray) -> tuple[list, ...
 
 
 def _recenter_spread(members: DataFrame) -> DataFrame:
+    members = checkpoint(members.sortWithinPartitions("center_rank"))
     old_radius = dict(members.groupBy("center_rank").agg(F.max("distance")).collect())
     witnesses, rows = {rank: set() for rank in old_radius}, []
     while witnesses:

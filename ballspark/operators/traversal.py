@@ -3,155 +3,175 @@
 The first center is the earliest point. Each further one is the point farthest from all earlier
 centers, the earliest on ties, until there are k or every point lies on a center.
 
-A traversal is sequential, but it does not need a scan per center. Every scan takes a draft of the
-whole sequence, and each task nominates its farthest points for every step of the draft. Traversing
-the nominees gives the next draft, which is right up to and including the first step at which the
-old one was wrong. A draft that comes back unchanged is exact. That takes a handful of scans in
-practice, and never more than k.
+A traversal is sequential, but it does not need a scan per center. In every scan, each block nominates
+its farthest points for every step of a draft of the sequence, or of its own traversal while there
+is no draft. Traversing all nominees so far gives the next draft, which is right up to and including
+the first step at which the old one was wrong. A draft that comes back unchanged is exact. That
+takes two to four scans in practice, and never more than k+1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.kernels import distances, greedy
-from ballspark.kernels.arrays import blocks, groups, to_axes
-from ballspark.limits import Limits
+from ballspark.kernels.arrays import BLOCK_BYTES, blocks, groups, to_axes, to_vectors
+from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.groups import GROUP, pick_per_group, split_large_groups
-from ballspark.operators.partitioning import schema_with, union_all
-from ballspark.operators.points import dimension_of, with_dimension, with_unit_weights, with_weights
-from ballspark.operators.ranking import top_per_group
+from ballspark.operators.partitioning import union_all
+from ballspark.operators.points import dimension_of, with_dimension, with_weights
 
-ORDER = "_order"
 PICK_SCHEMA = "center_rank int, point_id long, coords array<double>, gap double"
+SCAN_SCHEMA = f"{GROUP} int, point_id long, coords array<double>, weight double, radius double"
 
 # Runners-up often become the farthest point once an earlier step is corrected, which saves scans.
 NOMINEES_PER_BLOCK = 32
-NOMINEES_PER_STEP = 128
 
-Drafts = dict[int, np.ndarray]
+# Blocks grow with the number of groups that share them, up to this factor.
+LARGEST_BLOCK_FACTOR = 8
 
+# The picks of each numbered group, in order.
+Drafts = dict[int, pa.Table]
 
-def _ordered(points: DataFrame, seed: int | None) -> DataFrame:
-    order = F.col("point_id") if seed is None else F.xxhash64(F.lit(seed), "point_id")
-    return points.withColumns({"point_id": F.col("point_id").cast("long"), ORDER: order})
+
+def _order(seed: int | None) -> Column:
+    return F.col("point_id") if seed is None else F.xxhash64(F.lit(seed), "point_id")
 
 
 def farthest_first(points: DataFrame, k: int, seed: int | None = None) -> DataFrame:
     """Up to k centers of a whole table: ``center_rank`` from 0, ``point_id``, ``coords`` and ``gap``.
 
     ``gap`` is a center's distance from the earlier ones, null for the first. A ``seed`` replaces the
-    order of the ids by a random one. The points are scanned several times and never shuffled.
+    order of the ids by a random one. The points are scanned a few times and never shuffled.
     """
     require_integer("k", k, 1)
-    whole = _ordered(points.select("point_id", "coords"), seed).withColumn(GROUP, F.lit(0))
-    picks = _traverse_by_drafts(whole, k).drop_columns(GROUP)
-    return with_dimension(points.sparkSession.createDataFrame(picks, PICK_SCHEMA), dimension_of(points))
+    dimension = dimension_of(points)
+    whole = points.select(F.lit(0).alias(GROUP), F.col("point_id").cast("long"), "coords")
+    picks, _ = _Drafting(1, k, seed, Limits.of(points, dimension)).settle(whole, {})
+    return with_dimension(points.sparkSession.createDataFrame(picks.drop_columns(GROUP), PICK_SCHEMA), dimension)
 
 
 def farthest_first_by(
-    points: DataFrame, keys: Sequence[str], k: int, seed: int | None = None, number: str | None = None
+    points: DataFrame, keys: Sequence[str], k: int, seed: int | None = None, numbered: int | None = None
 ) -> DataFrame:
     """A traversal for every group of ``keys``, however unevenly the groups are sized.
 
     Besides the columns of ``farthest_first``, a center has the ``weight`` of the group's points that
     are nearest to it, and as ``radius`` their largest distance. A group within ``task_rows`` is
-    traversed in one task. Larger ones stay spread out and share their scans. If a key counts the
-    groups without gaps, naming it as ``number`` deals them out evenly.
+    traversed in one task. Larger ones stay spread out and share their scans. If the only key counts
+    the groups, giving their number as ``numbered`` deals them out more evenly.
     """
     require_integer("k", k, 1)
     dimension = dimension_of(points)
     limits = Limits.of(points, dimension)
-    rows = _ordered(with_weights(points).select(*keys, "point_id", "coords", "weight"), seed)
+    rows = with_weights(points).select(*keys, F.col("point_id").cast("long"), "coords", "weight")
     small, large = split_large_groups(rows, keys, limits.task_rows, max(1, limits.broadcast_rows // k))
-    parts = [_traverse_in_tasks(small, keys, k, number), *(_traverse_spread(*batch, k) for batch in large)]
+    parts = [_traverse_in_tasks(small, keys, k, seed, numbered)]
+    for names, members in large:
+        picks, scanned = _Drafting(len(names.collect()), k, seed, limits).settle(members, {})
+        centers = names.join(points.sparkSession.createDataFrame(picks, f"{GROUP} int, {PICK_SCHEMA}"), GROUP)
+        totals = F.sum("weight").alias("weight"), F.max("radius").alias("radius")
+        clusters = scanned.dropna(subset="weight").groupBy(GROUP, "point_id").agg(*totals)
+        parts.append(centers.join(clusters, [GROUP, "point_id"], "left").drop(GROUP))
     return with_dimension(union_all(parts), dimension)
 
 
-def _traverse_in_tasks(rows: DataFrame, keys: Sequence[str], k: int, number: str | None) -> DataFrame:
+def _traverse_in_tasks(
+    rows: DataFrame, keys: Sequence[str], k: int, seed: int | None, numbered: int | None
+) -> DataFrame:
     def traverse(axes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         walk = greedy.traverse(axes, k)
         totals = greedy.cluster_totals(walk.owner, walk.squares, weights, len(walk.picks))
         return walk.picks, np.arange(len(walk.picks)), np.sqrt([np.nan, *walk.gaps[1:]]), *totals
 
     fields = "center_rank int, gap double, weight double, radius double"
-    picks = pick_per_group(rows, keys, F.col(ORDER), traverse, fields, number)
+    picks = pick_per_group(rows, keys, _order(seed), traverse, fields, numbered)
     return picks.select(*keys, "center_rank", "point_id", "coords", "gap", "weight", "radius")
 
 
-def _traverse_spread(keys: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    picks = _traverse_by_drafts(rows, k)
-    drafts = _drafts(picks)
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            for group, own in groups(block, GROUP):
-                ranks = np.arange(drafts[group].shape[1], dtype=np.int32)
-                owner, squares = distances.nearest(to_axes(own["coords"]), drafts[group])
-                weight, radius = greedy.cluster_totals(owner, squares, own["weight"].to_numpy(), len(ranks))
-                yield pa.record_batch(
-                    {GROUP: np.full_like(ranks, group), "center_rank": ranks, "weight": weight, "radius": radius}
-                )
-
-    clusters = (
-        rows.select(GROUP, "coords", "weight")
-        .mapInArrow(tally, f"{GROUP} int, center_rank int, weight double, radius double")
-        .groupBy(GROUP, "center_rank")
-        .agg(F.sum("weight").alias("weight"), F.max("radius").alias("radius"))
-    )
-    centers = keys.join(rows.sparkSession.createDataFrame(picks, f"{GROUP} int, {PICK_SCHEMA}"), GROUP)
-    return centers.join(clusters, [GROUP, "center_rank"], "left").drop(GROUP)
-
-
-def _drafts(picks: pa.Table) -> Drafts:
-    return {group: to_axes(own["coords"]) for group, own in groups(picks.sort_by("center_rank"), GROUP)}
-
-
-def _traverse_by_drafts(rows: DataFrame, k: int) -> pa.Table:
-    """The exact picks of every numbered group; at most k rows per group are ever collected."""
-
-    def unchanged(draft: np.ndarray, tried: np.ndarray) -> bool:
-        # The k-th center is right as soon as all before it are.
-        return np.array_equal(draft[:, : k - 1], tried[:, : k - 1])
-
-    rows, drafts = rows.select(GROUP, ORDER, "point_id", "coords"), {}
-    while True:
-        nominees = _nominees(rows, drafts, k)
-        shortlist = top_per_group(nominees, [GROUP, "step"], [F.desc("square"), ORDER], NOMINEES_PER_STEP)
-        picks = _traverse_in_tasks(with_unit_weights(shortlist), [GROUP], k, GROUP).drop("weight", "radius").toArrow()
-        earlier, drafts = drafts, _drafts(picks)
-        if all(unchanged(draft, earlier.get(group, draft[:, :0])) for group, draft in drafts.items()):
-            return picks
-
-
-def _nominees(rows: DataFrame, drafts: Drafts, k: int) -> DataFrame:
-    """Each block's farthest points at every ``step``, with their ``square`` distance at that step."""
-
-    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            for group, own in groups(block, GROUP):
-                axes = to_axes(own["coords"])
-                named = _follow_draft(axes, own[ORDER].to_numpy(), drafts.get(group, axes[:, :0]), k)
-                positions, steps, squares = (pa.array(np.concatenate(part)) for part in zip(*named, strict=True))
-                nominees = own.take(positions).append_column("step", steps).append_column("square", squares)
-                yield from nominees.to_batches()
-
-    return rows.mapInArrow(nominate, schema_with(rows, rows.columns, "step long, square double"))
-
-
-def _follow_draft(axes: np.ndarray, order: np.ndarray, draft: np.ndarray, k: int) -> Iterator[tuple]:
-    """Yield a block's nominees step by step. Past the end of the draft, it follows its own farthest points."""
-    squares = np.full(len(order), np.inf)
-    for step in range(k):
-        farthest = distances.largest(squares, order, NOMINEES_PER_BLOCK) if step else [order.argmin()]
-        if squares[farthest[0]] == 0:
-            return
-        yield farthest, np.full(len(farthest), step), squares[farthest]
-        center = draft[:, step] if step < draft.shape[1] else axes[:, farthest[0]]
-        np.minimum(squares, distances.squared(axes, center), out=squares)
+@dataclass(frozen=True)
+class _Drafting:
+    """The traversal of ``count`` numbered groups that stay spread out. Only drafts are ever collected."""
+
+    count: int
+    k: int
+    seed: int | None
+    limits: Limits
+
+    def settle(self, rows: DataFrame, drafts: Drafts, per_task: bool = False) -> tuple[pa.Table, DataFrame]:
+        """Improve the drafts until they are exact for ``rows``; gives the picks and the last scan.
+
+        Nominees too many for a task are settled in the same way, but nominate only once ``per_task``,
+        and each group is dealt to so few tasks that what they nominate does fit into one.
+        """
+        scans, size = [], 0
+        while True:
+            scanned, found = checkpoint_counted(self._scan(rows, drafts, per_task))
+            scans, size = ([scanned], 0) if per_task else ([*scans, scanned], size + found)
+            nominees = union_all(scans).where(F.col("weight").isNull()).drop("weight", "radius")
+            if size <= self.limits.task_rows:
+                picked = _traverse_in_tasks(with_weights(nominees), [GROUP], self.k, self.seed, self.count)
+                picks = picked.drop("weight", "radius").toArrow()
+            else:
+                salt = F.pmod(F.xxhash64("point_id"), max(1, self.limits.task_rows // (self.k * NOMINEES_PER_BLOCK)))
+                picks, _ = self.settle(nominees.repartition(shuffle_partitions(rows), GROUP, salt), drafts, True)
+            tried, drafts = drafts, dict(groups(picks.sort_by("center_rank"), GROUP))
+            if all(group in tried and tried[group]["point_id"] == own["point_id"] for group, own in drafts.items()):
+                return picks, scanned
+
+    def _scan(self, rows: DataFrame, drafts: Drafts, per_task: bool) -> DataFrame:
+        """The nominees. For weighted rows also the drafted picks, with each block's ``weight`` and ``radius``."""
+        order = "point_id" if self.seed is None else "_order"
+        tallied = ["weight"] if drafts and "weight" in rows.columns else []
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: dict[int, pa.Table] = {}
+            for block in blocks(batches, BLOCK_BYTES * min(self.count, LARGEST_BLOCK_FACTOR)):
+                for group, own in groups(block, GROUP):
+                    contenders = pa.concat_tables([held[group], own]) if group in held else own
+                    draft = to_axes(drafts[group]["coords"]).T if drafts else []
+                    walk = _follow(draft, to_axes(contenders["coords"]), contenders[order].to_numpy(), self.k)
+                    held[group] = contenders.take(walk.nominees)
+                    if not per_task:
+                        yield _scan_rows(held.pop(group))
+                    if tallied:
+                        totals = greedy.cluster_totals(walk.owner, walk.squares, own["weight"].to_numpy(), self.k)
+                        yield _scan_rows(drafts[group], [total[: len(draft)] for total in totals])
+            yield from map(_scan_rows, held.values())
+
+        needed = dict.fromkeys([GROUP, "point_id", "coords", order, *tallied])
+        return rows.withColumn(order, _order(self.seed)).select(*needed).mapInArrow(scan, SCAN_SCHEMA)
+
+
+class _Walk(NamedTuple):
+    """The points that were among the farthest at some step, and every point's center and squared distance."""
+
+    nominees: np.ndarray
+    owner: np.ndarray
+    squares: np.ndarray
+
+
+def _follow(draft: Sequence[np.ndarray], axes: np.ndarray, order: np.ndarray, k: int) -> _Walk:
+    """Take a block through the steps of a draft. Past its end, the block's farthest point is the next center."""
+    owner, squares, farthest = np.zeros(len(order), dtype=np.int64), np.full(len(order), np.inf), []
+    while len(farthest) < k and squares.max() > 0:
+        step = len(farthest)
+        farthest.append(distances.largest(squares, order, NOMINEES_PER_BLOCK) if step else [order.argmin()])
+        distances.claim(axes, draft[step] if step < len(draft) else axes[:, farthest[-1][0]], step, owner, squares)
+    return _Walk(np.unique(np.concatenate(farthest)), owner, squares)
+
+
+def _scan_rows(points: pa.Table, totals: Sequence[np.ndarray] = ()) -> pa.RecordBatch:
+    weight, radius = totals or [pa.nulls(points.num_rows, pa.float64())] * 2
+    located = {name: points[name].to_numpy() for name in (GROUP, "point_id")}
+    coords = to_vectors(to_axes(points["coords"]))
+    return pa.record_batch({**located, "coords": coords, "weight": weight, "radius": radius})

@@ -9,6 +9,7 @@ already in the ledger is never loaded again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -25,10 +26,12 @@ POINTS = "file_name string, point_no bigint, coords array<double>"
 QUARANTINE = "file_name string, line_no bigint, reason string, line string"
 
 
-def load_transactions(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def load_transactions(
+    lines: DataFrame, output: str, strict: bool = False, header: bool = False, quote: str | None = None
+) -> DataFrame:
     """Add new transaction files to ``output/transactions``. If ``strict``, a faulty line stops the load."""
     table = AppendTable(lines.sparkSession, f"{output}/transactions", TRANSACTIONS)
-    return _load(lines, output, table, numbered_transactions, strict)
+    return _load(lines, output, table, partial(numbered_transactions, header=header, quote=quote), strict)
 
 
 def load_points(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
@@ -22,15 +22,23 @@ def retail_report(lines: DataFrame, top: int, country: str = ALL_COUNTRIES) -> D
     row carries ``n_lines`` and ``n_rejected`` over all countries, and ``n_distinct_pairs`` within the
     chosen one. A report without products is one row of counts. The lines are parsed only once.
     """
+    return _report(parse_transactions(lines.select("line")), F.col("reason").isNotNull(), top, country)
+
+
+def transaction_report(transactions: DataFrame, top: int, country: str = ALL_COUNTRIES) -> DataFrame:
+    """``retail_report`` for a typed table, with ``n_transactions`` in place of the two line counts."""
+    report = _report(transactions, F.lit(False), top, country)
+    return report.withColumnRenamed("n_lines", "n_transactions").drop("n_rejected")
+
+
+def _report(rows: DataFrame, is_rejected: Column, top: int, country: str) -> DataFrame:
     require_integer("top", top)
     if not isinstance(country, str) or not country:
         raise ValueError(f"country must be a name or {ALL_COUNTRIES!r}, not {country!r}")
-    is_rejected = F.col("reason").isNotNull()
     counts = is_purchase() & in_country(country) & ~is_rejected
     # Lines that are no purchase stay in the aggregation, under a null product, for the totals.
     products = checkpoint(
-        parse_transactions(lines.select("line"))
-        .groupBy(*(F.when(counts, F.col(name)).alias(name) for name in PAIR))
+        rows.groupBy(*(F.when(counts, F.col(name)).alias(name) for name in PAIR))
         .agg(F.count("*").alias("lines"), F.count_if(is_rejected).alias("rejected"))
         .groupBy("product_id")
         .agg(*(F.sum(name).alias(name) for name in ("lines", "rejected")), F.count("customer_id").alias("popularity"))

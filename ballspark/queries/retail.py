@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballspark.checkpoints import scratch_folder
 from ballspark.operators import audiences, partitioning, popularity, sketches
-from ballspark.plans.retail import add_pair_sketches
+from ballspark.plans.retail import add_pair_sketches, transaction_report
 from ballspark.queries.inputs import invoices
 from ballspark.queries.sql_parts import PURCHASES
 from ballspark.sources.transactions import TYPED_COLUMNS
@@ -82,6 +82,21 @@ def popularity_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return popularity.popularity_listing(invoices(spark, sf_dir))
 
 
+RETAIL_REPORT_SQL = f"""WITH products AS (
+    SELECT product_id, count(DISTINCT customer_id) AS popularity FROM ({PRODUCT_CUSTOMER_PAIRS_SQL}) GROUP BY product_id
+), counts AS (
+    SELECT count(*) AS n_transactions, (SELECT coalesce(sum(popularity), 0)::BIGINT FROM products) AS n_distinct_pairs
+    FROM invoice_lines
+)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY popularity DESC, product_id)::INT AS rank, * FROM products)
+RIGHT JOIN counts ON rank <= 10"""
+
+
+def retail_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of transactions, with one country's distinct pairs and ten most popular products."""
+    return transaction_report(invoices(spark, sf_dir), top=10, country=COUNTRY)
+
+
 MAX_POPULARITY_SQL = f"""WITH {PURCHASES}
 SELECT product_id, count(DISTINCT customer_id) AS max_popularity, country
 FROM purchases WHERE country IS NOT NULL GROUP BY product_id, country

@@ -1,8 +1,8 @@
-"""Headerless, unquoted, comma-separated transaction lines."""
+"""Comma-separated transaction lines, by default without a header or quoting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.functions.columns import evaluated_once
@@ -15,14 +15,30 @@ FIELDS = ("invoice_no", "product_id", "description", "quantity", "invoice_ts", "
 TYPED_COLUMNS = ("product_id", "quantity", "customer_id", "country")
 
 
-def parse_transactions(lines: DataFrame) -> DataFrame:
+def _split_fields(quote: str | None) -> Column:
+    """The fields of ``line``. Commas between two ``quote`` characters do not split it."""
+    if quote is None:
+        return F.split("line", ",", len(FIELDS) + 1)
+    if len(quote) != 1 or quote == ",":
+        raise ValueError(f"quote must be one character other than a comma, not {quote!r}")
+    mark = f"\\x{{{ord(quote):x}}}"
+    quoted = f"{mark}(?:[^{mark}]++|{mark}{mark})*+{mark}"
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(2 * quote), F.lit(quote))
+        return F.when(field.rlike(rf"\A{quoted}\z"), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({quoted}|[^,]*),")), unquote)
+
+
+def parse_transactions(lines: DataFrame, quote: str | None = None) -> DataFrame:
     """Add the typed fields of each line, and ``reason``, which is null unless the line is rejected.
 
     A line needs a 32-bit quantity, and a customer that is absent or a 64-bit integer. Nothing is
     trimmed. A missing or empty customer or country becomes null. Works on streams as well.
     """
     field = {name: F.get("_fields", position) for position, name in enumerate(FIELDS)}
-    split = lines.withColumn("_fields", evaluated_once(F.split("line", ",", len(FIELDS) + 1)))
+    split = lines.withColumn("_fields", evaluated_once(_split_fields(quote)))
     typed = F.struct(
         field["product_id"].alias("product_id"),
         parse_integer(field["quantity"], "int").alias("quantity"),
@@ -38,14 +54,15 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     return split.withColumn("_typed", evaluated_once(typed)).select(*lines.columns, "_typed.*", reason.alias("reason"))
 
 
-def numbered_transactions(lines: DataFrame) -> DataFrame:
-    """A line table parsed, with each line's ``line_no`` in its file."""
-    return parse_transactions(with_line_numbers(lines))
+def numbered_transactions(lines: DataFrame, header: bool = False, quote: str | None = None) -> DataFrame:
+    """A line table parsed, with each line's ``line_no`` in its file. With ``header``, line 1 is skipped."""
+    numbered = with_line_numbers(lines)
+    return parse_transactions(numbered.where(F.col("line_no") > 1) if header else numbered, quote)
 
 
-def typed_transactions(lines: DataFrame) -> DataFrame:
+def typed_transactions(lines: DataFrame, header: bool = False, quote: str | None = None) -> DataFrame:
     """One typed row per readable line of a line table, with its file and line number."""
-    return accepted(numbered_transactions(lines)).select("file_name", "line_no", *TYPED_COLUMNS)
+    return accepted(numbered_transactions(lines, header, quote)).select("file_name", "line_no", *TYPED_COLUMNS)
 
 
 def rejected_transaction_lines(lines: DataFrame) -> DataFrame:
@@ -53,9 +70,11 @@ def rejected_transaction_lines(lines: DataFrame) -> DataFrame:
     return rejected(numbered_transactions(lines))
 
 
-def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, path: str, strict: bool = False, header: bool = False, quote: str | None = None
+) -> DataFrame:
     """Transaction files as a typed table. Unreadable lines are left out, or refused if ``strict``."""
     lines = read_lines(spark, path)
     if strict:
-        refuse_rejected(numbered_transactions(lines))
-    return typed_transactions(lines)
+        refuse_rejected(numbered_transactions(lines, header, quote))
+    return typed_transactions(lines, header, quote)

@@ -26,6 +26,13 @@ def test_traversal_is_exact_although_blocks_nominate_few_points(spark, monkeypat
     assert_rows(traversal.farthest_first(point_table(spark, points), 15).drop("coords"), expected)
 
 
+def test_nominees_too_many_for_a_task_are_settled_among_themselves(spark):
+    expected = brute_force.coreset(POINTS, 6, WEIGHTS)
+    with limited(spark, task_rows=40):
+        found = coresets.weighted_coreset(point_table(spark, POINTS, WEIGHTS), 6, shards=1)
+    assert_rows(found.drop("shard", "coords"), expected)
+
+
 def test_traversal_stops_when_every_point_lies_on_a_center(spark):
     picks = traversal.farthest_first(point_table(spark, on_a_line(3, 3, 8, 8)), 5)
     assert_rows(picks.drop("coords"), [(0, 0, None), (1, 2, 5.0)])

@@ -75,9 +75,9 @@ def test_components(points, radius):
 @given(point_sets(25), st.integers(1, 4), st.integers(0, 4), st.sampled_from([0, 2]), st.randoms())
 def test_doubling_follows_the_definition(points, k, z, alpha, draw):
     weights = [1.0] + [draw.choice([0.0, 0.5, 1.0, 3.0]) for _ in range(len(points) - 1)]
-    covers = greedy.doubling_covers(matrix_of(points), np.array(weights), k, z, alpha)
-    run = (covers[0].guess.radius, covers[-1].guess.radius, len(covers), covers[-1].uncovered)
-    found = [(rank, pick, *run) for rank, pick in enumerate(covers[-1].picks)]
+    guesses, last = greedy.doubling_cover(matrix_of(points), np.array(weights), k, z, alpha)
+    run = (guesses[0].radius, guesses[-1].radius, len(guesses), last.uncovered)
+    found = [(rank, pick, *run) for rank, pick in enumerate(last.picks)]
     assert found == brute_force.solution(points, weights, k, z, alpha)
 
 

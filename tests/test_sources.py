@@ -149,3 +149,20 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypa
         table.write(small_table(spark, rows, table.schema))
     assert_rows(table.read(), [("a", 3), ("b", 1), ("c", 2), ("c", 3), ("d", 1)])
     assert all("version=4" in path or "version=5" in path for path in table.read().inputFiles())
+
+
+def test_a_header_and_quotes_are_understood_on_request(spark, tmp_path):
+    # A made-up export; its last two lines have stray quotes.
+    lines = [
+        "invoice,product,description,quantity,time,price,customer,country",
+        '1,"A ""B""","cup, red",2,d,1,"7","Korea, South"',
+        '2,,"",3,d,1,"",',
+        '3,C,12" plate,4,d,1,8,Peru',
+        '4,"D,"odd" one,5,d,1,9,Peru',
+    ]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    table = transactions.read_transactions(spark, str(tmp_path), strict=True, header=True, quote='"')
+    assert_rows(
+        table.drop("file_name"),
+        [(2, 'A "B"', 2, 7, "Korea, South"), (3, "", 3, None, None), (4, "C", 4, 8, "Peru"), (5, '"D', 5, 9, "Peru")],
+    )
