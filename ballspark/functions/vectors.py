@@ -43,7 +43,8 @@ def is_weight(weight: Column) -> Column:
 
 def sum_of_squares_sql(terms: Sequence[str], target: Sequence[float]) -> str:
     """SQL for the squared distance between scalar SQL ``terms`` and a constant point."""
-    steps = (f"({term} - ({float(value)!r}D))" for term, value in zip(terms, target, strict=True))
+    # Adding 0 turns -0 into 0. Given both as constants, Spark's subexpression elimination can lose a term.
+    steps = (f"({term} - ({float(value) + 0.0!r}D))" for term, value in zip(terms, target, strict=True))
     return " + ".join(f"{step} * {step}" for step in steps)
 
 

@@ -48,7 +48,7 @@ def _report(rows: DataFrame, is_rejected: Column, top: int, country: str) -> Dat
     popularity = products.where(F.col("product_id").isNotNull()).select("product_id", "popularity")
     if top < 0 or not totals["n_distinct_pairs"]:
         place = "position bigint" if top == 0 else "rank int"
-        listed = small_table(lines.sparkSession, [(None, None, None)], f"{place}, product_id string, popularity bigint")
+        listed = small_table(rows.sparkSession, [(None, None, None)], f"{place}, product_id string, popularity bigint")
     elif top == 0:
         listed = list_products(popularity).orderBy("position")
     else:

@@ -57,6 +57,12 @@ def test_distances_and_locations_in_any_dimension(spark, dimension):
     assert_rows(points.non_center_points(table, center_table(spark, {0: origin})), [([3.0, -4.0, *rest],)])
 
 
+def test_centers_with_zeros_of_both_signs(spark):
+    signed = dict(enumerate([(2e3, 3.0, 0.0), (1e-9, -0.0, -0.0), (-0.0, 0.0, 0.0), (5.0, 3.0, 0.0), (0.0, 4.0, -0.0)]))
+    found = centers.center_distances(point_table(spark, {1: (50.0, 3.0, 0.0)}), center_table(spark, signed))
+    assert_rows(found, [(1, rank, math.dist(coords, (50, 3, 0))) for rank, coords in signed.items()])
+
+
 def test_copies_of_a_center_are_not_searched(spark):
     # Comparing every copy among the points with every copy among the centers would take many minutes.
     table = spark.range(150_000).selectExpr("id AS point_id", "array(if(id % 3 = 0, double(id), -1D)) AS coords")

@@ -1,4 +1,4 @@
-"""Every query whose result is fixed gives what its DuckDB statement gives."""
+"""Every query whose result is fixed gives what its DuckDB statement gives, on ordinary and on odd rows."""
 
 import inspect
 
@@ -8,6 +8,7 @@ import pytest
 from ballspark.queries.catalog import all_queries
 from ballspark.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_rows
+from tests.odd_tables import write_odd_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -17,9 +18,13 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.001"
+@pytest.fixture(scope="module", params=["ordinary", "odd"])
+def folder(request, spark, data_dir, tmp_path_factory):
+    if request.param == "ordinary":
+        return f"{data_dir}/sf0.001"
+    made = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(made)
+    return made
 
 
 @pytest.fixture(scope="module")
