@@ -7,9 +7,7 @@ and break ties between equal distances the same way.
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,12 +60,6 @@ def squared_distance(vector: str, target: Sequence[float] | Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def squared_distance_between(a: Column, b: Column, dimension: int) -> Column:
-    """Squared Euclidean distance between two vector expressions of a known dimension."""
-    steps = [F.get(a, axis) - F.get(b, axis) for axis in range(dimension)]
-    return reduce(operator.add, (step * step for step in steps))
-
-
 def distance(vector: str, target: Sequence[float] | Column) -> Column:
     """Euclidean distance from the named column to a point or to another column."""
     return F.sqrt(squared_distance(vector, target))

@@ -19,8 +19,10 @@ def ball_totals(
     balls in one lump, forgets those that lie in none, and hands on only the rest. It may stop once
     its first sum has reached ``enough``.
     """
+    if max(len(reach), axes.shape[1]) <= 4 * FEWEST_CENTERS or not len(reach):
+        return _plain_totals(centers, reach, axes, amounts)
     totals = np.zeros((len(amounts), len(reach)))
-    waiting = [(np.arange(len(reach)), axes, amounts)] if len(reach) else []
+    centers, waiting = np.ascontiguousarray(centers), [(np.arange(len(reach)), axes, amounts)]
     while waiting:
         group, axes, amounts = waiting.pop()
         own, own_reach = centers.take(group, 1), reach[group]
@@ -36,8 +38,14 @@ def ball_totals(
         if len(group) > max(FEWEST_CENTERS, SLAB_VALUES // len(undecided)) and low[widest] < high[widest]:
             lower = own[widest] - low[widest] <= high[widest] - own[widest]
             waiting += [(group[lower], axes, amounts), (group[~lower], axes, amounts)]
-            continue
-        for rows in slabs(len(group), len(undecided)):
-            within = squared(own[:, rows, None], axes[:, None, :]) <= own_reach[rows, None]
-            totals[:, group[rows]] += amounts @ within.astype(np.float64).T
+        else:
+            totals[:, group] += _plain_totals(own, own_reach, axes, amounts)
+    return totals
+
+
+def _plain_totals(centers: np.ndarray, reach: np.ndarray, axes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    totals = np.empty((len(amounts), len(reach)))
+    for rows in slabs(len(reach), axes.shape[1]):
+        within = squared(centers[:, rows, None], axes[:, None, :]) <= reach[rows, None]
+        totals[:, rows] = amounts @ within.astype(np.float64).T
     return totals

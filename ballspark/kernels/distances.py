@@ -50,6 +50,17 @@ def squared_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def least_gap(axes: np.ndarray) -> float:
+    """The least positive distance between two points, 0 if there is none."""
+    parts = (squared(axes[:, rows, None], axes[:, None, :]) for rows in slabs(axes.shape[1], axes.shape[1]))
+    return math.sqrt(min((squares[squares > 0].min() for squares in parts if squares.any()), default=0.0))
+
+
+def first_at_each_location(axes: np.ndarray) -> np.ndarray:
+    """The positions of the points that repeat no earlier one, in ascending order."""
+    return np.sort(np.unique(axes, axis=1, return_index=True)[1])
+
+
 def claim(axes: np.ndarray, center: np.ndarray, number: int, owner: np.ndarray, best: np.ndarray) -> None:
     """Give a numbered center the points that are nearer to it than to their ``owner`` so far, in place."""
     squares = squared(axes, center)

@@ -8,7 +8,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ballspark.kernels.distances import MARGIN, claim, reach_of, slabs, squared
+from ballspark.kernels.balls import ball_totals
+from ballspark.kernels.distances import (
+    MARGIN,
+    claim,
+    first_at_each_location,
+    least_gap,
+    nearest,
+    reach_of,
+    slabs,
+    squared,
+)
 
 # A search for the least workable radius stops when it is known up to this factor.
 TIGHTNESS = 1.1
@@ -77,11 +87,10 @@ class Guess:
 
 @dataclass(frozen=True)
 class Cover:
-    """The picks of one guess, the weight for which each was picked, and the weight left uncovered."""
+    """The picks of one guess, and the weight left uncovered."""
 
     guess: Guess
     picks: list[int]
-    scores: list[float]
     uncovered: float
 
 
@@ -90,59 +99,57 @@ def first_heaviest(weights: np.ndarray) -> int:
     return int((weights >= TIED * weights.max()).argmax())
 
 
-def cover(squares: np.ndarray, weights: np.ndarray, k: int, guess: Guess) -> Cover:
-    """Up to k times, pick the point with the most uncovered weight around it and cover its ball."""
-    scored, covering = squares <= reach_of(guess.scoring_radius), reach_of(guess.covering_radius)
-    left, picks, picked_for = weights, [], []
-    scores, stale = np.empty(len(weights)), np.arange(len(weights))
+def cover(axes: np.ndarray, weights: np.ndarray, k: int, guess: Guess) -> Cover:
+    """Up to k times, pick the point with the most uncovered weight around it and cover its ball.
+
+    Scores only fall, so the points near a pick are scored again only when one of them is in the lead.
+    """
+    scoring, covering = np.full(len(weights), reach_of(guess.scoring_radius)), reach_of(guess.covering_radius)
+    scores, stale = np.full(len(weights), np.inf), np.ones(len(weights), dtype=bool)
+    left, picks = weights > 0, []
     while len(picks) < k and left.any():
-        for rows in slabs(len(stale), len(weights)):
-            scores[stale[rows]] = np.einsum("ij,j->i", scored[stale[rows]].astype(np.float64), left)
+        if stale[first_heaviest(scores)]:
+            (scores[stale],) = ball_totals(axes[:, stale], scoring[stale], axes.compress(left, 1), weights[None, left])
+            stale[:] = False
         picks.append(first_heaviest(scores))
-        picked_for.append(float(scores.max()))
-        covered = (squares[picks[-1]] <= covering) & (left > 0)
-        left = np.where(covered, 0.0, left)
-        stale = np.flatnonzero(scored[covered].any(axis=0))
-    return Cover(guess, picks, picked_for, float(left.sum()))
-
+        squares = squared(axes, axes[:, picks[-1]])
+        touched, emptied = effect_of_cover(np.sqrt(squares), guess.scoring_radius, guess.covering_radius)
+        scores[emptied] = 0.0
+        left, stale = left & (squares > covering), (stale | touched) & (scores > 0)
+    return Cover(guess, picks, float(weights[left].sum()))
 
-def least_gap(squares: np.ndarray) -> float:
-    """The least positive distance among squared distances, 0 if there is none."""
-    return math.sqrt(squares.min(where=squares > 0, initial=np.inf)) if squares.any() else 0.0
 
-
-def _separation(squares: np.ndarray, among: np.ndarray, count: int) -> float:
-    """A distance that some ``count`` of the points marked by ``among`` all keep from each other."""
-    gaps = np.where(among, sys.float_info.max, 0.0)
-    for _ in range(min(count, len(gaps) + 1) - 1):
-        np.minimum(gaps, squares[gaps.argmax()], out=gaps)
-    return math.sqrt(gaps.max())
+def effect_of_cover(
+    gaps: np.ndarray, radii: np.ndarray | float, covering_radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the balls at distances ``gaps`` from a pick, those that it may take weight from and those it empties."""
+    return gaps <= (radii + covering_radius) * MARGIN, (gaps + radii) * MARGIN <= covering_radius
 
 
-def doubling_cover(squares: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[list[Guess], Cover]:
+def doubling_cover(axes: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[list[Guess], Cover]:
     """The guesses made while the radius doubles, and the cover of the last, which leaves weight z or less."""
     prefix = k + z + 1
-    gap = least_gap(squares[:prefix, :prefix])
-    if not gap:
-        distinct = np.unique((squares == 0).argmax(axis=1))[:prefix]
-        gap = least_gap(squares[np.ix_(distinct, distinct)])
+    gap = least_gap(axes[:, :prefix]) or least_gap(axes[:, first_at_each_location(axes)[:prefix]])
     # Balls too small to hold two of k+z+1 points must leave z+1 of them out, and need not be tried.
-    too_small = _separation(squares, weights >= 1, prefix) / (2 * MARGIN)
+    gaps = traverse(axes.compress(weights >= 1, 1), prefix).gaps if (weights >= 1).sum() >= prefix else []
+    too_small = math.sqrt(min(gaps[-1], sys.float_info.max)) / (2 * MARGIN) if len(gaps) == prefix else 0.0
     guesses = [Guess(gap / 2, alpha)]
-    while guesses[-1].covering_radius < too_small or (last := cover(squares, weights, k, guesses[-1])).uncovered > z:
+    while guesses[-1].covering_radius < too_small or (last := cover(axes, weights, k, guesses[-1])).uncovered > z:
         guesses.append(guesses[-1].doubled())
     return guesses, last
 
 
-def tightest_cover(squares: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float) -> Cover:
+def tightest_cover(axes: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float) -> Cover:
     """A cover that leaves weight z or less, at a radius within ``TIGHTNESS`` of one that does not."""
-    best = cover(squares, weights, k, Guess(0.0, alpha))
+    best = cover(axes, weights, k, Guess(0.0, alpha))
     if best.uncovered <= z:
         return best
-    failing = least_gap(squares) / (2 * Guess(1.0, alpha).covering_radius)
-    best = cover(squares, weights, k, Guess(math.sqrt(squares[0].max()), alpha))
+    # Balls narrower than the least step along any axis do no better than those of radius 0.
+    steps = np.diff(np.sort(axes))
+    failing = max(steps[steps > 0].min() / (2 * Guess(1.0, alpha).covering_radius), sys.float_info.min)
+    best = cover(axes, weights, k, Guess(math.sqrt(squared(axes, axes[:, 0]).max()), alpha))
     while TIGHTNESS * failing < (high := min(best.guess.radius, math.sqrt(sys.float_info.max))):
-        tried = cover(squares, weights, k, Guess(math.sqrt(failing) * math.sqrt(high), alpha))
+        tried = cover(axes, weights, k, Guess(math.sqrt(failing) * math.sqrt(high), alpha))
         if tried.uncovered <= z:
             best = tried
         else:
@@ -150,8 +157,9 @@ def tightest_cover(squares: np.ndarray, weights: np.ndarray, k: int, z: float, a
     return best
 
 
-def trimmed_radius(squares: np.ndarray, weights: np.ndarray, z: float) -> float:
-    """The largest of the distances that are left once the farthest weight z is dropped."""
+def trimmed_radius(axes: np.ndarray, weights: np.ndarray, picks: list[int], z: float) -> float:
+    """The largest distance to the nearest pick that is left once the farthest weight z is dropped."""
+    _, squares = nearest(axes, axes[:, picks])
     order = np.argsort(-squares)
     kept = order[np.cumsum(weights[order]) > z]
     return math.sqrt(squares[kept[0]]) if len(kept) else 0.0

@@ -24,7 +24,7 @@ class Limits:
     Attributes:
         broadcast_rows: most rows that are collected or broadcast.
         task_rows: most rows of one group that a Python task holds in memory.
-        matrix_rows: most points whose distance matrix a task holds in memory.
+        solver_rows: most points for which one task solves k-center with outliers.
         scanned_balls: most balls that are weighed by a plain scan, without a spatial join.
         tile_rows: number of locations that a tile of a spatial join aims for.
         max_tiles: most tiles in a spatial join, which bounds its broadcast directory.
@@ -32,7 +32,7 @@ class Limits:
 
     broadcast_rows: int = 200_000
     task_rows: int = 1_000_000
-    matrix_rows: int = 4096
+    solver_rows: int = 16_384
     scanned_balls: int = 65_536
     tile_rows: int = 50_000
     max_tiles: int = 131_072

@@ -56,7 +56,7 @@ class CenterSet:
         if len(self.ids) <= SCANNED_CENTERS:
             return lambda axes: distances.nearest(axes, self.axes)
         # Only the first center at a location can win. Its copies would all tie, and none could be skipped.
-        first = np.sort(np.unique(self.axes, axis=1, return_index=True)[1])
+        first = distances.first_at_each_location(self.axes)
         tree = PointTree(self.axes.take(first, 1))
 
         def find(axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ballspark.arguments import require_budget, require_integer, require_non_negative
 from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.functions.columns import each_index
-from ballspark.kernels import distances, greedy
+from ballspark.kernels import greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.limits import Limits
 from ballspark.operators.centers import nearest_per_set
@@ -50,7 +50,7 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, shards: int, alpha: float
     require_non_negative("alpha", alpha)
     size = k + z + 1
     place = F.col("shard").cast("long") * size + F.col("center_rank")
-    if shards * size <= Limits.of(coreset).matrix_rows:
+    if shards * size <= Limits.of(coreset).solver_rows:
         solution = solve_in_tasks(coreset, [], place, k, z, alpha).drop("n_points", "objective")
     else:
         ordered = checkpoint(coreset.withColumns({"own_id": F.col("point_id"), "point_id": place}))
@@ -69,16 +69,15 @@ def kcenter_outliers_coreset(
 
 
 def _tightest_covers(summary: DataFrame, k: int, trials: Sequence[tuple[float, float]]) -> DataFrame:
-    """A center set for each trial ``(z, alpha)``, with its ``objective`` on a summary within ``matrix_rows``."""
+    """A center set for each trial ``(z, alpha)``, with its ``objective`` on a summary within ``solver_rows``."""
 
     def solve(group: pa.Table) -> pa.Table:
         group = group.sort_by("point_id")
         trial = group["trial"][0].as_py()
         z, alpha = trials[trial]
         axes, weights = to_axes(group["coords"]), group["weight"].to_numpy()
-        squares = distances.squared_matrix(axes, axes)
-        picks = np.array(greedy.tightest_cover(squares, weights, k, z, alpha).picks, dtype=np.int64)
-        objective = greedy.trimmed_radius(squares[picks].min(0, initial=np.inf), weights, z)
+        picks = np.array(greedy.tightest_cover(axes, weights, k, z, alpha).picks, dtype=np.int64)
+        objective = greedy.trimmed_radius(axes, weights, picks, z)
         return pa.table(
             {
                 "set_name": pa.repeat(str(trial), len(picks)),
@@ -109,7 +108,7 @@ def fit_centers(summary: DataFrame, k: int, z: int) -> DataFrame:
     """
     require_budget(k, z)
     locations, count = checkpoint_counted(collapse_locations(summary))
-    if count <= Limits.of(summary).matrix_rows:
+    if count <= Limits.of(summary).solver_rows:
         covers = _tightest_covers(locations, k, [(z, 0.0), (z, CORESET_ALPHA)])
         return _best_set(covers, covers)
     heaviest = top_rows(locations, [F.desc("weight"), "point_id"], k).withColumn("center_rank", F.col("rank") - 1)
@@ -129,7 +128,7 @@ def kcenter_outlier_share(points: DataFrame, k: int, z: int, count: int | None =
     require_budget(k, z)
     count = points.count() if count is None else count
     require_integer("count", count, 0)
-    size = min(count, Limits.of(points).matrix_rows)
+    size = min(count, Limits.of(points).solver_rows)
     sample = with_unit_weights(hash_sample(points.select("point_id", "coords"), "point_id", size, count))
     share = z / max(count, 1)
     budgets = [(1.0, SAMPLE_ALPHA), (1.25, SAMPLE_ALPHA), (1.5, SAMPLE_ALPHA), (1.25, 0.0), (1.5, 0.0), (1.75, 0.0)]

@@ -27,6 +27,9 @@ from ballspark.operators.partitioning import small_table
 from ballspark.operators.points import by_cell, collapse_locations
 from ballspark.operators.ranking import first_rows
 
+# Most cells that are examined for proof that a guess must fail.
+HEAVY_CELLS = 4096
+
 
 def greedy_picks(locations: DataFrame, count: int, k: int, guess: Guess) -> Iterator[Ball]:
     """The centers of ``count`` stored, weighted locations. Each is searched only when it is asked for."""
@@ -64,7 +67,7 @@ class HeavyCells:
     def of(cls, locations: DataFrame, guess: Guess) -> HeavyCells:
         """Summarize a non-empty table on a grid that is fine compared with the balls of ``guess``."""
         cells = by_cell(locations, guess.scoring_radius / CELLS_PER_RADIUS, F.sum("weight").alias("weight"))
-        room = Limits.of(cells).matrix_rows
+        room = min(HEAVY_CELLS, Limits.of(cells).solver_rows)
         found = first_rows(cells, [F.desc("weight"), "point_id"], room).select("coords", "weight", "spread").toArrow()
         weights, spreads = to_rows(found, ["weight", "spread"])
         return cls(to_axes(found["coords"]), weights, float(spreads.max()), found.num_rows < room)

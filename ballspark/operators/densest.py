@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels.arrays import to_axes
 from ballspark.kernels.distances import MARGIN, reach_of, squared
-from ballspark.kernels.greedy import TIED, first_heaviest
+from ballspark.kernels.greedy import TIED, effect_of_cover, first_heaviest
 from ballspark.limits import Limits
 from ballspark.operators.balls import ball_sums, scanned_ball_sums
 from ballspark.operators.centers import CenterSet
@@ -200,9 +200,7 @@ class _Shortlist:
         return self.cells[self.opened], self.spread[self.opened].max()
 
     def _effect_of(self, pick: Ball, demand: Demand) -> tuple[np.ndarray, np.ndarray]:
-        """Which entries' balls a pick may take weight from, and which it is sure to empty."""
-        gaps, radii = np.sqrt(squared(self.axes, pick.coords)), np.sqrt(self.reach)
-        return gaps <= (radii + demand.covering_radius) * MARGIN, (gaps + radii) * MARGIN <= demand.covering_radius
+        return effect_of_cover(np.sqrt(squared(self.axes, pick.coords)), np.sqrt(self.reach), demand.covering_radius)
 
     def _heaviest(self, among: np.ndarray, best: Ball) -> Ball:
         weights = np.where(among & (self.spread == 0), self.bounds, 0.0)

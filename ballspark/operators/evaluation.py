@@ -22,7 +22,7 @@ from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.limits import Limits
 from ballspark.operators.centers import CenterSet, assign_nearest, nearest_per_set, with_nearest, with_second_distance
 from ballspark.operators.points import dimension_of
-from ballspark.operators.ranking import SKETCH_ACCURACY, exact_quantiles, top_per_group, top_rows
+from ballspark.operators.ranking import SKETCH_ACCURACY, exact_quantiles, first_rows, top_per_group, top_rows
 
 
 def farthest_first_order() -> list[Column]:
@@ -48,7 +48,7 @@ def with_outlier_flag(assigned: DataFrame, z: int) -> DataFrame:
     Only the last outlier is fetched; every row is then compared with it where it lies.
     """
     require_integer("z", z, 0)
-    outliers = assigned.select("point_id", "distance").orderBy(*farthest_first_order()).limit(z)
+    outliers = first_rows(assigned.select("point_id", "distance"), farthest_first_order(), z)
     last = outliers.orderBy("distance", F.desc("point_id")).first()
     if last is None:
         return assigned.withColumn("is_outlier", F.lit(False))
@@ -67,7 +67,8 @@ def objective(points: DataFrame, centers: DataFrame, z: int, center_id: str = "c
     require_integer("z", z, 0)
     assigned = assign_nearest(points, centers, center_id).select("distance")
     if z < Limits.of(points).broadcast_rows:
-        found = assigned.orderBy(F.desc("distance")).offset(z).first()
+        farthest = first_rows(assigned, [F.desc("distance")], z + 1)
+        found = farthest.agg(F.when(F.count("*") > z, F.min("distance")).otherwise(0.0).alias("distance")).first()
     elif (count := points.count()) > z:
         whole = assigned.withColumn("whole", F.lit(True))
         found = exact_quantiles(whole, ["whole"], "distance", {"distance": Fraction(count - z, count)}).first()

@@ -27,6 +27,7 @@ from ballspark.operators.groups import GROUP, pick_per_group, split_large_groups
 from ballspark.operators.neighborhoods import nearest_neighbors
 from ballspark.operators.partitioning import small_table, union_all
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension, with_weights
+from ballspark.operators.ranking import first_rows
 
 RUN_SCHEMA = "initial_radius double, final_radius double, guesses int, uncovered_weight double"
 SOLUTION_SCHEMA = f"center_rank int, point_id long, coords array<double>, {RUN_SCHEMA}"
@@ -43,11 +44,11 @@ def initial_radius(points: DataFrame, k: int, z: int) -> float:
 
 
 def _least_gap(points: DataFrame, count: int) -> float:
-    first = points.orderBy("point_id").limit(count)
-    if count > Limits.of(points).matrix_rows:
+    first = first_rows(points, ["point_id"], count)
+    if count > Limits.of(points).solver_rows:
         return nearest_neighbors(checkpoint(first)).agg(F.min("distance")).first()[0] or 0.0
-    axes = np.array([row.coords for row in first.collect()]).T
-    return greedy.least_gap(distances.squared_matrix(axes, axes)) if axes.size else 0.0
+    coords = first.toArrow()["coords"]
+    return distances.least_gap(to_axes(coords)) if len(coords) else 0.0
 
 
 def kcenter_outliers(points: DataFrame, k: int, z: int, alpha: float = 0.0) -> DataFrame:
@@ -81,14 +82,14 @@ def _solve(locations: DataFrame, count: int, k: int, z: int, first: Guess) -> li
 def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int, alpha: float = 0.0) -> DataFrame:
     """A solution for every group of ``keys``, each row also with the group's ``n_points`` and ``objective``.
 
-    Groups may differ in dimension. Those within ``matrix_rows`` are solved side by side, each in a
+    Groups may differ in dimension. Those within ``solver_rows`` are solved side by side, each in a
     task. A larger one is solved by the whole cluster.
     """
     require_budget(k, z)
     require_non_negative("alpha", alpha)
     limits = Limits.of(points)
     rows = with_weights(points).select(*keys, F.col("point_id").cast("long"), "coords", "weight")
-    small, large = split_large_groups(rows, keys, limits.matrix_rows, min(STORED_TOGETHER, limits.broadcast_rows))
+    small, large = split_large_groups(rows, keys, limits.solver_rows, min(STORED_TOGETHER, limits.broadcast_rows))
     parts = [solve_in_tasks(small, keys, F.col("point_id"), k, z, alpha)]
     for groups, members in large:
         members = checkpoint(members)
@@ -102,12 +103,11 @@ def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int,
 
 
 def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Column, k: int, z: int, alpha: float) -> DataFrame:
-    """``kcenter_outliers_by`` for groups known to be within ``matrix_rows``, in the given ``order``."""
+    """``kcenter_outliers_by`` for groups known to be within ``solver_rows``, in the given ``order``."""
 
     def solve(axes: np.ndarray, weights: np.ndarray) -> list[Sequence]:
-        squares = distances.squared_matrix(axes, axes)
-        guesses, last = greedy.doubling_cover(squares, weights, k, z, alpha)
-        score = greedy.trimmed_radius(squares[last.picks].min(0, initial=np.inf), np.ones(len(weights)), z)
+        guesses, last = greedy.doubling_cover(axes, weights, k, z, alpha)
+        score = greedy.trimmed_radius(axes, np.ones(len(weights)), last.picks, z)
         run = (guesses[0].radius, guesses[-1].radius, len(guesses), last.uncovered, len(weights), score)
         return [last.picks, np.arange(len(last.picks)), *(np.full(len(last.picks), value) for value in run)]
 

@@ -72,7 +72,7 @@ def learn_normal_centers(points: DataFrame, k: int, outlier_share: float = 0.1)
         seeds = sample.select(["point_id", "coords"]).take(dense[walk.picks]).rename_columns(["seed_id", "coords"])
         return seeds.append_column("reach", pa.repeat(math.sqrt(walk.squares.max()), seeds.num_rows))
 
-    sample = hash_sample(points, "point_id", min(SEED_SAMPLE, Limits.of(points).matrix_rows), points.count())
+    sample = hash_sample(points, "point_id", min(SEED_SAMPLE, Limits.of(points).solver_rows), points.count())
     seeded = collapse_locations(sample).groupBy().applyInArrow(seed, "seed_id long, coords array<double>, reach double")
     seeds = keep_small(with_dimension(seeded, dimension))
     close = with_nearest(points, seeds, "seed_id").where(F.col("distance") <= seeds.agg(F.max("reach")).scalar())

@@ -8,7 +8,7 @@ import pytest
 from ballspark.limits import PREFIX
 from ballspark.session import build_session
 
-TINY_LIMITS = {"broadcast_rows": 8, "task_rows": 25, "matrix_rows": 20, "tile_rows": 20, "max_tiles": 4}
+TINY_LIMITS = {"broadcast_rows": 8, "task_rows": 25, "solver_rows": 20, "tile_rows": 20, "max_tiles": 4}
 
 
 @pytest.fixture(scope="session")

@@ -149,7 +149,7 @@ def test_groups_of_any_size_and_dimension_are_solved_apart(spark):
         rows = brute_force.solution(points, dict.fromkeys(points, 1.0), 3, 1)
         score = brute_force.objective(points, {rank: points[i] for rank, i, *_ in rows}, 1)
         expected += [(name, *row, len(points), score) for row in rows]
-    with limited(spark, matrix_rows=50):
+    with limited(spark, solver_rows=50):
         assert_rows(
             kcenter.kcenter_outliers_by(tables[0].union(tables[1]).union(tables[2]), ["name"], 3, 1).drop("coords"),
             expected,
@@ -172,12 +172,12 @@ def test_reports_without_points(spark):
     assert_rows(clustering.coreset_report(point_table(spark, {}), 3, 1, 2), [(3, 1, 2, 0, 0, 0.0, 0.0, 1, 0, 0.0)])
 
 
-@pytest.mark.parametrize("matrix_rows", [4096, 2])
+@pytest.mark.parametrize("solver_rows", [4096, 2])
 @pytest.mark.parametrize(
     "points", [blobs(9, 40), on_a_line(0, 0, 0, 1, 1, 1, 2, 500)], ids=["blobs", "optimum of zero"]
 )
-def test_labelled_points_are_within_the_guarantee(spark, tmp_path, points, matrix_rows):
-    with limited(spark, matrix_rows=matrix_rows):
+def test_labelled_points_are_within_the_guarantee(spark, tmp_path, points, solver_rows):
+    with limited(spark, solver_rows=solver_rows):
         labelled = clustering.cluster_and_label(point_table(spark, points), str(tmp_path), k=2, z=2, shards=3)
     chosen = dict(rows_of(SnapshotTable(spark, tmp_path / "centers").read()))
     assert 1 <= len(chosen) <= 2 and all(tuple(coords) == points[i] for i, coords in chosen.items())
@@ -190,9 +190,9 @@ def test_a_share_of_outliers_is_solved_from_a_sample(spark):
     middles = {0: (0.0, 0.0), 1: (5e3, 0.0), 2: (0.0, 9e3)}
     points = {i: tuple(x + draw.uniform(-9, 9) for x in middles[min(i % 25, 2)]) for i in range(3, 12_000)}
     points |= middles | {-i: (draw.uniform(-1e6, 1e6), draw.uniform(-1e6, 1e6)) for i in range(1, 121)}
-    chosen = dict(
-        rows_of(coresets.kcenter_outlier_share(point_table(spark, points), 3, 120).select("point_id", "coords"))
-    )
+    with limited(spark, solver_rows=4096):
+        centers = coresets.kcenter_outlier_share(point_table(spark, points), 3, 120)
+    chosen = dict(rows_of(centers.select("point_id", "coords")))
     assert len(chosen) <= 3 and all(tuple(coords) == points[i] for i, coords in chosen.items())
     assert brute_force.objective(points, chosen, 240) <= 3 * brute_force.objective(points, middles, 120)
 

@@ -30,10 +30,6 @@ def axes_of(points):
     return np.array(list(points.values())).T
 
 
-def matrix_of(points):
-    return distances.squared_matrix(axes_of(points), axes_of(points))
-
-
 @generated
 @given(st.floats(min_value=0, allow_infinity=False))
 def test_reach_is_the_last_square_inside_the_ball(radius):
@@ -75,7 +71,7 @@ def test_components(points, radius):
 @given(point_sets(25), st.integers(1, 4), st.integers(0, 4), st.sampled_from([0, 2]), st.randoms())
 def test_doubling_follows_the_definition(points, k, z, alpha, draw):
     weights = [1.0] + [draw.choice([0.0, 0.5, 1.0, 3.0]) for _ in range(len(points) - 1)]
-    guesses, last = greedy.doubling_cover(matrix_of(points), np.array(weights), k, z, alpha)
+    guesses, last = greedy.doubling_cover(axes_of(points), np.array(weights), k, z, alpha)
     run = (guesses[0].radius, guesses[-1].radius, len(guesses), last.uncovered)
     found = [(rank, pick, *run) for rank, pick in enumerate(last.picks)]
     assert found == brute_force.solution(points, weights, k, z, alpha)
@@ -92,6 +88,6 @@ def test_traversal_is_within_twice_the_optimum(points, k):
 @generated
 @given(point_sets(9), st.integers(1, 3), st.integers(0, 3))
 def test_tightest_cover_is_within_its_factor_of_the_optimum(points, k, z):
-    picks = greedy.tightest_cover(matrix_of(points), np.ones(len(points)), k, z, 0.0).picks
+    picks = greedy.tightest_cover(axes_of(points), np.ones(len(points)), k, z, 0.0).picks
     reached = brute_force.objective(points, {pick: points[pick] for pick in picks}, z)
     assert reached <= 3 * greedy.TIGHTNESS * brute_force.optimum(points, k, z)
