@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -77,19 +77,22 @@ def split_large_groups(
     """
     batches = []
     while True:
-        largest = first_rows(group_sizes(points, keys), [F.desc("_rows"), *keys], batch_size).toArrow()
-        large = largest.filter(largest["_rows"].to_numpy() > max_rows).select(keys)
-        if large.num_rows:
-            numbers = pa.array(range(large.num_rows), pa.int32())
-            groups = points.sparkSession.createDataFrame(large.append_column(GROUP, numbers))
-            # Keys are joined as one struct, in which nulls are equal.
-            lookup = F.broadcast(groups.select(F.struct(*keys).alias("_key"), GROUP))
-            keyed = points.withColumn("_key", F.struct(*keys))
-            rows = keyed.join(lookup, "_key").drop("_key")
-            if large.num_rows > INTERLEAVED_GROUPS:
-                ranges = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id")
-                rows = checkpoint(ranges.sortWithinPartitions(GROUP))
-            batches.append((groups, rows))
-            points = keyed.join(lookup, "_key", "anti").drop("_key")
+        fits, seen = F.col("_rows") <= max_rows, Observation()
+        sizes = group_sizes(points, keys).observe(seen, F.count_if(fits).alias("small_groups"))
+        large = first_rows(sizes.where(~fits), [F.desc("_rows"), *keys], batch_size).toArrow().select(keys)
+        if not large.num_rows:
+            return points, batches
+        groups = points.sparkSession.createDataFrame(
+            large.append_column(GROUP, pa.array(range(large.num_rows), pa.int32()))
+        )
+        # Keys are joined as one struct, in which nulls are equal.
+        lookup = F.broadcast(groups.select(F.struct(*keys).alias("_key"), GROUP))
+        keyed = points.withColumn("_key", F.struct(*keys))
+        rows, points = (keyed.join(lookup, "_key", how).drop("_key") for how in ("inner", "anti"))
+        if large.num_rows > INTERLEAVED_GROUPS:
+            ranges = rows.repartitionByRange(shuffle_partitions(rows), GROUP, "point_id")
+            rows = checkpoint(ranges.sortWithinPartitions(GROUP))
+        batches.append((groups, rows))
         if large.num_rows < batch_size:
-            return points.where(F.lit(large.num_rows < largest.num_rows)), batches
+            # If every group was large, the constant filter spares the caller a scan that finds nothing.
+            return points.where(F.lit(seen.get["small_groups"] > 0)), batches

@@ -53,6 +53,11 @@ def test_large_groups_are_split_off_in_batches(skewed):
     assert sum(rows.count() for _, rows in batches) == 590
 
 
+def test_no_rows_are_left_when_every_group_is_large(skewed):
+    small, [(groups, rows)] = split_large_groups(skewed, ["key"], max_rows=5, batch_size=100)
+    assert (small.count(), groups.count(), rows.count()) == (0, 21, 600)
+
+
 def test_groups_arrive_whole_and_in_order_however_blocks_cut_them(spark):
     key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id < 150000 THEN -1 ELSE id div 500 END AS key"
     table = spark.range(300_000).selectExpr("id AS point_id", "array(double(id)) AS coords", "1D AS weight", key)
