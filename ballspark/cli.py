@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint
-from ballspark.operators.points import first_dimension, valid_points
+from ballspark.operators.kcenter import kcenter_outliers
+from ballspark.operators.points import first_dimension, valid_points, valid_weighted_points
 from ballspark.operators.popularity import ALL_COUNTRIES
 from ballspark.plans import clustering, customers, incremental, loading, models, retail
 from ballspark.queries.catalog import all_queries
@@ -50,6 +51,7 @@ OPTIONS = {
     "quote": {"help": "character that may enclose a field with commas in it"},
     "k": {"type": _at_least(1), "help": "most centers"},
     "z": {"type": _at_least(0), "help": "number of outliers"},
+    "alpha": {"type": _at_least(0, float), "help": "widens the balls, for points that stand for others nearby"},
     "shards": {"type": _at_least(1), "help": "number of shards, each with its own coreset"},
     "shard_counts": {"type": _at_least(1), "nargs": "+", "help": "numbers of shards to compare"},
     "size": {"type": _at_least(1), "help": "most points in the summary or model"},
@@ -131,6 +133,13 @@ def coreset_report(spark, source, output, k, z, shards, dimension=None):
     clustering.run_coreset_report(read_lines(spark, source), output, k, z, shards, dimension)
 
 
+def weighted_centers(spark, source, output, k, z, alpha=0.0, dimension=None):
+    """Choose centers for a weighted point table that leave at most weight z uncovered."""
+    table = read_parquet(spark, source, "weighted_points")
+    points = valid_weighted_points(table, dimension or first_dimension(table))
+    publish(kcenter_outliers(points, k, z, alpha), f"{output}/centers")
+
+
 def label_points(spark, source, output, k, z, shards, text=False, dimension=None):
     """Cluster points and write each with its center and outlier flag."""
     clustering.cluster_and_label(_points(spark, source, dimension, text), output, k, z, shards)
@@ -272,6 +281,7 @@ JOBS = (
     kcenter_report,
     kcenter_file_reports,
     coreset_report,
+    weighted_centers,
     label_points,
     shard_count_sweep,
     compare_solvers,

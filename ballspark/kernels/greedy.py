@@ -24,8 +24,9 @@ from ballspark.kernels.distances import (
 TIGHTNESS = 1.1
 
 # Sums of the same weights in another order can differ in their last bits. A sum within this
-# factor of the greatest counts as tied with it, so that the earliest point still wins.
-TIED = 1 - 1e-12
+# factor of the greatest counts as tied with it, so that the earliest point still wins. Counts of
+# up to ten trillion points are still told apart.
+TIED = 1 - 1e-13
 
 
 @dataclass(frozen=True)

@@ -80,7 +80,14 @@ def _with_distance(points: DataFrame, picks: Sequence[Ball]) -> DataFrame:
 
 
 class BallSearch:
-    """A search among ``count`` candidates, to be repeated for one demand as its picks grow."""
+    """A search among ``count`` candidates, to be repeated for one demand as its picks grow.
+
+    Attributes:
+        cells: the candidates by grid cell, each with the ``reach`` and the ``bound`` of its widened ball.
+        picks_in_bounds: how many of the picks those bounds take into account.
+        listed: the cells with the highest bounds, at most ``room`` of them.
+        finer: the search among the candidates of the listed cells that were opened last.
+    """
 
     def __init__(self, candidates: DataFrame, count: int, radius: float, side: float | None = None):
         self.radius, self.side = radius, radius / CELLS_PER_RADIUS if side is None else side
@@ -103,6 +110,7 @@ class BallSearch:
         """The candidate with the most uncovered weight in its ball, unless ``best`` beats them all."""
         if not self.cell_count:
             return best
+        # What earlier picks have listed and opened often settles this one too.
         if self.listed:
             best = self.listed.leader(demand, best)
             if (self.listed.rivals(best) & self.listed.opened).any():
@@ -112,6 +120,7 @@ class BallSearch:
             best = self.listed.leader(demand, best)
         listed = self.listed
         if not listed.has_every_rival(best):
+            # The rivals are too many to list, so they are opened straight from the stored cells.
             rivals = self.cells.where(best.loses_to(F.col("bound"), F.col("point_id")))
             return self._open(rivals.select("cell"), self.side / FEWEST_CUTS).densest(replace(demand, k=1), best)
         if not (listed.rivals(best) & ~listed.opened).any():

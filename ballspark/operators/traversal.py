@@ -116,9 +116,9 @@ class _Drafting:
         scans, size = [], 0
         while True:
             scanned, found = checkpoint_counted(self._scan(rows, drafts, per_task))
-            scans, size = ([scanned], 0) if per_task else ([*scans, scanned], size + found)
+            scans, size = [scanned] if per_task else [*scans, scanned], size + found
             nominees = union_all(scans).where(F.col("weight").isNull()).drop("weight", "radius")
-            if size <= self.limits.task_rows:
+            if per_task or size <= self.limits.task_rows:
                 picked = _traverse_in_tasks(with_weights(nominees), [GROUP], self.k, self.seed, self.count)
                 picks = picked.drop("weight", "radius").toArrow()
             else:

@@ -1,7 +1,7 @@
 """Clustering a stream of valid points without storing it.
 
-The only state is a grid summary of bounded size in ``output/summary``. Each batch is read once and
-merged into it, and the published table is then derived from the summary alone. Since the summary
+The only state is a grid summary of bounded size, stored beside the job's table. Each batch is read
+once and merged into it, and the table is then derived from the summary alone. Since the summary
 does not depend on order or batching, neither does the result. The stated error bounds hold for up
 to three dimensions; see ``ballspark.operators.summaries`` for how they change beyond.
 """
@@ -9,6 +9,7 @@ to three dimensions; see ``ballspark.operators.summaries`` for how they change b
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,37 +30,38 @@ def stream_coreset(points: DataFrame, size: int, output: str, every: str | None
     """
     require_integer("size", size, 1)
     schema = "point_id bigint, coords array<double>, weight double"
-    table = SnapshotTable(points.sparkSession, f"{output}/coreset", schema)
+    capacity = capacity_for(size, dimension_of(points), 1)
 
     def shrink(summary: DataFrame) -> DataFrame:
         picks = farthest_first_by(summary.withColumn("whole", F.lit(True)), ["whole"], size)
         return picks.select("point_id", "coords", "weight")
 
-    return _follow_summary(points, capacity_for(size, dimension_of(points), 1), shrink, table, output, every)
+    return _follow_summary(points, capacity, shrink, schema, output, "coreset", every)
 
 
 def stream_kcenter_outliers(points: DataFrame, k: int, z: int, output: str, every: str | None = None) -> StreamJob:
     """Keep up to k centers for all points so far in ``output/centers``, within 24 times the optimum."""
     require_budget(k, z)
     schema = "center_rank int, point_id bigint, coords array<double>"
-    table = SnapshotTable(points.sparkSession, f"{output}/centers", schema)
     capacity = capacity_for(k, dimension_of(points), 2) + z
-    return _follow_summary(points, capacity, lambda summary: fit_centers(summary, k, z), table, output, every)
+    return _follow_summary(points, capacity, partial(fit_centers, k=k, z=z), schema, output, "centers", every)
 
 
 def _follow_summary(
     points: DataFrame,
     capacity: int,
     derive: Callable[[DataFrame], DataFrame],
-    table: SnapshotTable,
+    schema: str,
     output: str,
+    name: str,
     every: str | None,
 ) -> StreamJob:
     dimension = dimension_of(points)
-    summary = SnapshotTable(points.sparkSession, f"{output}/summary", SUMMARY_SCHEMA)
+    table = SnapshotTable(points.sparkSession, f"{output}/{name}", schema)
+    summary = SnapshotTable(points.sparkSession, f"{output}/{name}_summary", SUMMARY_SCHEMA)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         summary.write(summarize(with_dimension(batch, dimension), capacity, summary.read()), batch_id)
         table.write(derive(with_dimension(summary.read(), dimension)), batch_id)
 
-    return StreamJob([start_query(points.select("point_id", "coords"), absorb, output, "summary", every)], table)
+    return StreamJob([start_query(points.select("point_id", "coords"), absorb, output, name, every)], table)

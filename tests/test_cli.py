@@ -6,7 +6,7 @@ import pytest
 
 from ballspark.cli import main
 from ballspark.sources.outputs import SnapshotTable
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, on_a_line, point_table
 
 POSITIONS = [0, 2, 4, 100, 102, 110, 200, 201, 209, 1000]
 
@@ -33,6 +33,12 @@ def test_retail_report_can_be_run_again(spark, run, tmp_path):
     )
 
 
+def test_weighted_centers_follow_the_weights(spark, tmp_path):
+    point_table(spark, on_a_line(0, 10, 100, 102, 7), [5.0, 1.0, 1.0, 1.0, -3.0]).write.parquet(f"{tmp_path}/demand")
+    main(["weighted-centers", f"{tmp_path}/demand", str(tmp_path), "--k", "1", "--z", "2"])
+    assert_rows(SnapshotTable(spark, tmp_path / "centers").read(), [(0, 0, [0.0, 0.0], 1.0, 4.0, 3, 2.0)])
+
+
 def test_point_reports_log_their_times_and_skipped_lines(run, caplog):
     lines = ["x,y", *(f"{x},0" for x in POSITIONS)]
     with caplog.at_level(logging.INFO, "ballspark"):

@@ -156,7 +156,7 @@ def test_centers_stay_near_the_optimum_with_a_bounded_summary(spark, streamed, t
     )
     assert [tuple(coords) for _, _, coords in rows] == [POINTS[rows[0][1]]]
     assert brute_force.objective(POINTS, {0: rows[0][2]}, 30) <= 24 * brute_force.optimum(POINTS, 1, 30)
-    assert spark.read.parquet(f"{tmp_path}/out/summary/version=2").count() <= 25 + 30
+    assert spark.read.parquet(f"{tmp_path}/out/centers_summary/version=2").count() <= 25 + 30
 
 
 @pytest.mark.parametrize("capacity", [1, 20, 1000])
