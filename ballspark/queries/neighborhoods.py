@@ -43,9 +43,11 @@ def nearest_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighborhoods.nearest_neighbors(points(spark, sf_dir))
 
 
-NEAREST_SITES_SQL = f"""WITH {POINTS}, {valid("s", "sites")}
-SELECT point_id, site_id, list_distance(p.coords, s.coords) AS distance FROM p, s
-QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, site_id) = 1"""
+NEAREST_SITES_SQL = f"""WITH {POINTS}, {valid("s", "sites")}, closest AS (
+    SELECT point_id, min(list_distance(p.coords, s.coords)) AS distance FROM p, s GROUP BY point_id
+)
+SELECT point_id, min(site_id) AS site_id, distance
+FROM closest JOIN p USING (point_id) JOIN s ON list_distance(p.coords, s.coords) = distance GROUP BY ALL"""
 
 
 def nearest_sites(spark: SparkSession, sf_dir: str) -> DataFrame:

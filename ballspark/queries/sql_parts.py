@@ -51,9 +51,14 @@ ALL_CENTERS = valid("c", "centers")
 CURRENT_CENTERS = valid("c", "centers", "set_name = 'current'")
 
 # Every point of p with its nearest center in each set of c; far_rank 1 is the worst served point.
-ASSIGNED = """nearest AS (
-    SELECT p.*, set_name, center_rank, list_distance(p.coords, c.coords) AS distance FROM p, c
-    QUALIFY row_number() OVER (PARTITION BY point_id, set_name ORDER BY distance, center_rank) = 1
+ASSIGNED = """least_distances AS (
+    SELECT point_id, set_name, min(list_distance(p.coords, c.coords)) AS distance FROM p, c GROUP BY ALL
+), owners AS (
+    SELECT point_id, set_name, min(center_rank) AS center_rank, distance
+    FROM least_distances JOIN p USING (point_id) JOIN c USING (set_name)
+    WHERE list_distance(p.coords, c.coords) = distance GROUP BY ALL
+), nearest AS (
+    FROM p JOIN owners USING (point_id)
 ), assigned AS (
     SELECT *, row_number() OVER (PARTITION BY set_name ORDER BY distance DESC, point_id) AS far_rank FROM nearest
 )"""
