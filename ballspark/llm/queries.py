@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballspark.llm import language_model, line_dedup, simhash, substring_dedup
+from ballspark.llm import (
+    decontamination,
+    language_model,
+    line_dedup,
+    quality_rules,
+    simhash,
+    stages,
+    substring_dedup,
+    toxicity,
+)
 from ballspark.llm.tables import in_fold, read_table
 from ballspark.llm.texts import text_bytes
+from ballspark.llm.training import classify
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +31,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint of three-word shingles, and its group at up to three differing bits."""
-    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
+    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), **stages.NEAR_COPIES)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -40,5 +50,36 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses, and a digest of what it keeps, when lines found in ten documents go."""
-    cleaned = line_dedup.drop_common_lines(read_table(spark, folder, "documents"), min_documents=10, keep_first=False)
+    cleaned = line_dedup.drop_common_lines(read_table(spark, folder, "documents"), **stages.COMMON_LINES)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_bytes(), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a network that learns from two thirds of the labels."""
+    scored = classify(read_table(spark, folder, "documents"), stages.quality_model(spark, folder))
+    return scored.select("doc_id", in_fold(*stages.QUALITY_HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return stages.tokenize(spark, read_table(spark, folder, "documents"), folder)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by dictionaries that are trained on four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
+    return classify(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of a document and a benchmark item of whose five-word shingles it holds at least four fifths."""
+    docs, benchmark = (read_table(spark, folder, table) for table in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark, **stages.BENCHMARK_OVERLAP)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, and whether it keeps the limits of its language and source."""
+    judged = quality_rules.judge_documents(read_table(spark, folder, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
