@@ -127,7 +127,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAY
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
     """For every set of ``paths``: its ``fingerprint``, ``layout`` and ``n_records``. It shows what needs a layout."""
     paths = field_paths(F.try_parse_json("record")).alias("paths")
-    census = canonical_turns(records.select("record"), layouts).groupBy(paths, "layout").agg(F.count("*").alias("n_records"))
+    converted = canonical_turns(records.select("record"), layouts)
+    census = converted.groupBy(paths, "layout").agg(F.count("*").alias("n_records"))
     return census.select(_fingerprint(F.col("paths")).alias("fingerprint"), "*")
 
 

@@ -120,7 +120,8 @@ def read_back_digests(formatted: DataFrame, template: Template = STANDARD_TEMPLA
     """
     turns = template.parsed(F.col("formatted"))
     plain = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("part", plain.alias("plain"), template.masked(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    masked = template.masked(F.col("formatted"), F.col("loss_spans"))
+    part = F.struct("part", plain.alias("plain"), masked.alias("loss"))
     whole = formatted.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars")
     )

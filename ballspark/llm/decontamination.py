@@ -90,7 +90,8 @@ def _starts(words: str, width: Column | int) -> Column:
 
 def _shingles() -> Column:
     """The shingles of ``width`` words in the array ``words``."""
-    return F.transform(_starts("words", F.col("width")), lambda at: F.array_join(F.slice("words", at + 1, "width"), " "))
+    starts = _starts("words", F.col("width"))
+    return F.transform(starts, lambda at: F.array_join(F.slice("words", at + 1, "width"), " "))
 
 
 def _needed(size: Column, threshold: float) -> Column:
@@ -114,7 +115,8 @@ def _sketches(items: DataFrame, threshold: float) -> DataFrame:
     rows = rows.withColumnRenamed("col", "hash")
     rows = lookup_join(rows, rows.groupBy("hash").count().where(F.col("count") > COMMON_ITEMS), ["hash"], "left")
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash"))
-    return checkpoint(rows.withColumn("rank", rank).where("rank <= length").select("hash", "item", "width", "sure_hits"))
+    lowest = rows.withColumn("rank", rank).where("rank <= length")
+    return checkpoint(lowest.select("hash", "item", "width", "sure_hits"))
 
 
 def _word_hashes(words: Column) -> Column:

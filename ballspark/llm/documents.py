@@ -26,7 +26,8 @@ ROW_BYTES = 64
 
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row with ``doc_id`` and ``text``."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), F.hash(text_bytes()).alias("text_hash")]
+    key_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    return [key_id.alias("id"), F.hash(text_bytes()).alias("text_hash")]
 
 
 def doc_id_of(key_id: str) -> Column:

@@ -127,7 +127,8 @@ def _preview(pieces: DataFrame, window: int, anchor_bytes: int, anchor_fragments
     windows = F.greatest(F.length("text") - (window - 1), F.lit(0))
     measured = pieces.observe(size, F.sum(windows).alias("windows"))
     sample = measured.where(F.pmod(F.xxhash64(*KEY), PREVIEW_EVERY) == 0)
-    counts = materialize(sample.mapInArrow(cut_sample, "anchor long, content long")).distinct().groupBy("anchor").count()
+    fragments = materialize(sample.mapInArrow(cut_sample, "anchor long, content long"))
+    counts = fragments.distinct().groupBy("anchor").count()
     crowded = counts.where(F.col("count") > max(1, 2 * anchor_fragments / PREVIEW_EVERY))
     largest = crowded.orderBy(F.desc("count"), "anchor").limit(Limits.of(pieces).broadcast_rows)
     return size.get["windows"] or 0, np.sort(largest.toArrow()["anchor"].to_numpy())

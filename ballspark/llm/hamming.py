@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -85,27 +83,22 @@ def _parcels(fingerprints: DataFrame, balls: Balls, bucket_variants: int) -> Dat
     return parts.select(bucket.alias("bucket"), "fingerprint", "spent", "part", "slices")
 
 
-@dataclass(frozen=True)
 class Balls:
-    """The balls of half of ``radius``, cut along cells of ``cell_bits`` leading bits."""
+    """The balls of half of ``radius``, cut along cells of ``cell_bits`` leading bits.
 
-    radius: int
-    cell_bits: int
+    Attributes:
+        reach: the most bits in which a variant differs from its fingerprint.
+        flips_within_cell: by flips spent to reach a cell, the masks of those that are left, with their checksums.
+    """
 
-    @property
-    def reach(self) -> int:
-        """The most bits in which a variant differs from its fingerprint."""
-        return (self.radius + 1) // 2
+    def __init__(self, radius: int, cell_bits: int):
+        self.radius, self.cell_bits, self.reach = radius, cell_bits, (radius + 1) // 2
+        masks = [_flips(BITS - cell_bits, self.reach - spent) for spent in range(self.reach + 1)]
+        self.flips_within_cell = [(own, _checksums(own)) for own in masks]
 
     def size(self, spent: int = 0) -> int:
         """The number of a fingerprint's variants in a cell that is ``spent`` flips away."""
-        return sum(math.comb(BITS - self.cell_bits, flips) for flips in range(self.reach - spent + 1))
-
-    @cached_property
-    def flips_within_cell(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """By flips spent, the masks of the flips that are left, with their checksums."""
-        masks = [_flips(BITS - self.cell_bits, self.reach - spent) for spent in range(self.reach + 1)]
-        return [(own, _checksums(own)) for own in masks]
+        return len(self.flips_within_cell[spent][0])
 
     def links(self, parcels: pa.Table) -> np.ndarray:
         """The two ends of a spanning forest of the fingerprints that meet in one bucket.

@@ -67,7 +67,8 @@ class LanguageModel:
         """What an n-gram of count 0, 1, 2 and more gives up for the lower orders."""
         n = self.tallies[order - 1]
         if all(n[1:4]):
-            estimates = [count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count] for count in (1, 2, 3)]
+            single = n[1] / (n[1] + 2 * n[2])
+            estimates = [count - (count + 1) * single * n[count + 1] / n[count] for count in (1, 2, 3)]
             if min(estimates) > 0:
                 return np.array([0, *estimates])
         return np.array([0, *DEFAULT_DISCOUNTS])

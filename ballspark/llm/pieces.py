@@ -5,7 +5,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -42,9 +42,7 @@ class Pieces:
         """Read a unigram or BPE model. It has to be lossless: with byte fallback and without normalization."""
         parts = list(_fields(model))
         entries = [dict(_fields(value)) for number, value in parts if number == PIECE]
-        trainer, normalizer = (
-            dict(_fields(b"".join(value for number, value in parts if number == part))) for part in (TRAINER, NORMALIZER)
-        )
+        trainer, normalizer = (dict(_fields(dict(parts).get(part, b""))) for part in (TRAINER, NORMALIZER))
         kinds = np.array([entry.get(PIECE_TYPE, NORMAL) for entry in entries])
         if normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, 1) or (kinds == BYTE).sum() != 256:
             raise ValueError("only models with byte fallback and without normalization can be decoded exactly")
@@ -73,10 +71,7 @@ class PieceKeys:
         self.ids = np.append(normal[np.argsort(self.hashes[normal])], NO_PIECE).astype(np.int32)
         self.keys = np.append(self.hashes[self.ids[:-1]], np.uint64(2**64 - 1))
         self.longest_stretch = int(np.bincount(self._stretch(self.keys)).max())
-
-    @cached_property
-    def _directory(self) -> np.ndarray:
-        return np.searchsorted(self._stretch(self.keys), np.arange(1 << DIRECTORY_BITS)).astype(np.int32)
+        self.directory = np.searchsorted(self._stretch(self.keys), np.arange(1 << DIRECTORY_BITS)).astype(np.int32)
 
     @staticmethod
     def _stretch(hashes: np.ndarray) -> np.ndarray:
@@ -84,7 +79,7 @@ class PieceKeys:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The id of the piece with each hash, or ``NO_PIECE``."""
-        place = self._directory.take(self._stretch(hashes)).astype(np.int64)
+        place = self.directory.take(self._stretch(hashes)).astype(np.int64)
         for _ in range(self.longest_stretch - 1):
             place += self.keys.take(place) < hashes
         return np.where(self.keys.take(place) == hashes, self.ids.take(place), NO_PIECE)
@@ -122,13 +117,13 @@ class Neighbors:
             self.reachable[piece] = len(parts) == 1
         # For each stage on the way to a piece: its first and last part, and the score of its next merge.
         self.heads, self.tails, self.next_merge = map(np.array, zip(*stages, strict=True))
-
-    @cached_property
-    def _memory(self) -> np.ndarray:
-        return np.full(self.REMEMBERED, -1)
+        # Made on first use, so that it does not travel to the tasks.
+        self._memory: np.ndarray | None = None
 
     def allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each normal piece ``right`` may follow ``left``, which may be a byte or ``NO_PIECE``."""
+        if self._memory is None:
+            self._memory = np.full(self.REMEMBERED, -1)
         pairs = (left + np.int64(1)) * len(self.scores) + right
         slots = (((pairs.view(np.uint64) * P1) >> 32) & (self.REMEMBERED - 1)).view(np.int64)
         answers = self._memory.take(slots)
@@ -148,7 +143,8 @@ class Neighbors:
             bridged = (across > on_left) & (across >= on_right)
             allowed[rows[bridged]] = False
             going = ~bridged & (np.maximum(on_left, on_right) > -np.inf)
-            rows, left, right = rows[going], (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
+            left_first = on_left >= on_right
+            rows, left, right = rows[going], (left + left_first)[going], (right + ~left_first)[going]
         return allowed
 
 

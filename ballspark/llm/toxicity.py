@@ -56,7 +56,9 @@ def train_toxicity_classifier(
     require_integer("window_words", window_words, 2)
     require_integer("dictionary_bytes", dictionary_bytes, 1024)
     sample = training_sample(docs, labels, label, max_rows, max_bytes)
-    return fit_dictionaries(sample, window_words, dictionary_bytes) if all(sample.texts) else Prior(sample.prior_log_odds)
+    if not all(sample.texts):
+        return Prior(sample.prior_log_odds)
+    return fit_dictionaries(sample, window_words, dictionary_bytes)
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,8 @@ class Dictionaries:
         ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
         windows = (codes[start : start + width].tobytes() + FILLER for start, width in zip(starts, widths[owner]))
         plain, tight = np.array([(len(ordinary.compress(own)), len(toxic.compress(own))) for own in windows]).T
-        scales = np.stack([np.full(len(plain), 1 / CODE_BYTES), self.window_words / (plain + self.window_words)], axis=1)
-        return np.maximum.reduceat((plain - tight)[:, None] * scales, first)
+        relative = (plain - tight) / (plain + self.window_words) * self.window_words
+        return np.maximum.reduceat(np.column_stack([(plain - tight) / CODE_BYTES, relative]), first)
 
 
 @dataclass(frozen=True)

@@ -40,7 +40,9 @@ def groups_of(values, links):
 
 
 def hamming_groups(prints, radius):
-    return groups_of(prints, (pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= radius))
+    return groups_of(
+        prints, (pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= radius)
+    )
 
 
 def simhash_groups(rows, width=3, radius=3):

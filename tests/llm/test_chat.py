@@ -35,7 +35,9 @@ RECORDS = [
 
 
 def record_table(spark, texts):
-    return small_table(spark, [(n, text, 1, 2) for n, text in enumerate(texts)], "n int, record string, turns int, _work0 int")
+    return small_table(
+        spark, [(n, text, 1, 2) for n, text in enumerate(texts)], "n int, record string, turns int, _work0 int"
+    )
 
 
 def test_every_layout_gives_canonical_turns(spark):
@@ -73,7 +75,9 @@ def test_no_text_can_fake_a_turn(spark, template):
     formatted = format_turns(small_table(spark, rows, TURNS), template)
     text = F.col("formatted")
     expected = [(n, turns, "".join(own for role, own in turns if role == "assistant")) for n, turns in rows]
-    assert_rows(formatted.select("conv_id", template.parsed(text), template.masked(text, F.col("loss_spans"))), expected)
+    assert_rows(
+        formatted.select("conv_id", template.parsed(text), template.masked(text, F.col("loss_spans"))), expected
+    )
     assert not any(control in row.formatted for row in formatted.collect() for control in template.reserved)
 
 

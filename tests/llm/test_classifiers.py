@@ -38,7 +38,10 @@ def labelled(spark, rows):
 
 @pytest.mark.parametrize(
     "query, label, fold, recalls",
-    [(queries.quality_scores, "quality", (3, 1), (0.97, 0.99)), (queries.toxicity_scores, "toxic", (5, 0), (0.99, 0.88))],
+    [
+        (queries.quality_scores, "quality", (3, 1), (0.97, 0.99)),
+        (queries.toxicity_scores, "toxic", (5, 0), (0.99, 0.88)),
+    ],
 )
 def test_held_out_accuracy(spark, data_dir, query, label, fold, recalls):
     scored = {row.doc_id: row for row in query(spark, f"{data_dir}/sf0.1").collect()}

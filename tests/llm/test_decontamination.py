@@ -23,7 +23,9 @@ def all_pairs(rows, items, percent):
     documents = {row: set().union(*(shingles(row[1], width) for width in (3, 4, 5))) for row in set(rows)}
     sets = [(item_id, shingles(text, 5) or shingles(text, 4) or shingles(text, 3)) for item_id, text in set(items)]
     counts = ((row[0], item_id, len(own), len(own & held)) for row, held in documents.items() for item_id, own in sets)
-    return [(*ids, size, shared, shared / size) for *ids, size, shared in counts if size and 100 * shared >= percent * size]
+    return [
+        (*ids, size, shared, shared / size) for *ids, size, shared in counts if size and 100 * shared >= percent * size
+    ]
 
 
 @pytest.mark.parametrize("percent", [80, 50, 100])
@@ -35,7 +37,9 @@ def test_no_pair_is_lost_at_any_item_size(spark, percent):
     for doc_id in range(300):
         words = draw.choice(items)[1].split()
         kept = min(len(words), round((len(words) - 4) * percent / 100) + 4 + draw.choice([-1, 0, 0, 1, 99]))
-        rows.append((doc_id, f"{prose(5000 + doc_id, 50)} {', '.join(words[:kept]).upper()}.\n{prose(doc_id + 6000, 9)}"))
+        rows.append(
+            (doc_id, f"{prose(5000 + doc_id, 50)} {', '.join(words[:kept]).upper()}.\n{prose(doc_id + 6000, 9)}")
+        )
     expected = all_pairs(rows, items, percent)
     assert len(expected) > 100
     assert_rows(find_contamination(doc_table(spark, rows), item_table(spark, items), threshold=percent / 100), expected)

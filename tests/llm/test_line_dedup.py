@@ -46,7 +46,9 @@ def test_keys_that_span_ranges_are_counted_whole(spark, keep_first):
 
 
 def test_a_key_longer_than_a_block_keeps_only_its_first_line(spark):
-    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("a\n"), 900), "id").alias("text"))
+    docs = spark.range(400).select(
+        F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("a\n"), 900), "id").alias("text")
+    )
     expected = [(i, str(i) if i else "a\n0", 901, 900 if i else 899) for i in range(400)]
     assert_rows(cleaned(docs, 3), expected)
 

@@ -24,7 +24,10 @@ def database(folder, **replaced):
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.common_lines, statements.COMMON_LINES_SQL), (queries.benchmark_overlaps, statements.BENCHMARK_OVERLAPS_SQL)],
+    [
+        (queries.common_lines, statements.COMMON_LINES_SQL),
+        (queries.benchmark_overlaps, statements.BENCHMARK_OVERLAPS_SQL),
+    ],
     ids=["common_lines", "benchmark_overlaps"],
 )
 def test_query_matches_its_statement(spark, folder, query, statement):
@@ -44,7 +47,9 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder, standard_text
     assert sum((doc_id in good) == label for doc_id, label in labels) > 0.98 * len(labels)
     assert good != cleaned == {row[0]: row[1] for row in brute_force.without_common_lines(list(good.items()), 10)}
     assert all(row["n_chars"] == len(row["text"]) for row in tables[1].to_pylist())
-    assert cleaned != unique == {first: cleaned[first] for *_, first in brute_force.simhash_groups(list(cleaned.items()))}
+    assert cleaned != unique == {
+        first: cleaned[first] for *_, first in brute_force.simhash_groups(list(cleaned.items()))
+    }
     leaked = {row[0] for row in database(folder, documents=tables[2]).sql(statements.BENCHMARK_OVERLAPS_SQL).fetchall()}
     assert unique != safe == {doc_id: text for doc_id, text in unique.items() if doc_id not in leaked}
     assert sorted(row.doc_id for row in tokens if row.round_trip) == sorted(safe)
@@ -61,10 +66,13 @@ def test_a_run_that_broke_off_goes_on(spark, folder, tmp_path):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, data_dir, name, stage):
-    docs = doc_table(spark, odd_rows(), clashing=True).withColumns({"n_chars": F.lit(None).cast("long"), "row": F.lit(1)})
+    docs = doc_table(spark, odd_rows(), clashing=True).withColumns(
+        {"n_chars": F.lit(None).cast("long"), "row": F.lit(1)}
+    )
     result = stage(spark, docs, f"{data_dir}/sf0.001")
     rows = result.collect()
     assert 0 < len(rows) <= docs.count()
     if name != corpus_pipeline.STAGES[-1][0]:
-        assert result.dtypes == docs.dtypes and {(row.score, row.n_dropped, row.row) for row in rows} == {("theirs", "theirs", 1)}
+        assert result.dtypes == docs.dtypes
+        assert {(row.score, row.n_dropped, row.row) for row in rows} == {("theirs", "theirs", 1)}
     assert_rows(stage(spark, docs.limit(0), f"{data_dir}/sf0.001"), [])

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballspark.llm import queries
-from ballspark.llm.quality_rules import Rule, adaptive_limits, filter_documents, judge_documents, merge_sketches, sketch_ratios
+from ballspark.llm.quality_rules import (
+    Rule,
+    adaptive_limits,
+    filter_documents,
+    judge_documents,
+    merge_sketches,
+    sketch_ratios,
+)
 from ballspark.llm.tables import read_table
 from ballspark.llm.text_statistics import COUNTS, measure_texts
 from ballspark.operators.partitioning import small_table
@@ -48,7 +55,9 @@ def test_limits_follow_the_group_and_small_groups_their_language(spark, either_r
     rows = [(i, prose(i, 60), "en", "news") for i in range(200)]
     rows += [(i, marked_up(i), None, "wiki") for i in range(200, 260)]
     rows += [(300, marked_up(1), "en", "news"), (301, marked_up(2), "en", None), (302, marked_up(3), None, None)]
-    docs = small_table(spark, [*rows, (303, marked_up(4), "xx", "wiki")], "doc_id long, text string, lang string, source string")
+    docs = small_table(
+        spark, [*rows, (303, marked_up(4), "xx", "wiki")], "doc_id long, text string, lang string, source string"
+    )
     kept = filter_documents(docs.withColumn("kept", F.lit("theirs")))
     assert_rows(kept, [(*row, "theirs") for row in rows if row[0] not in (300, 301)])
 
@@ -66,5 +75,7 @@ def test_sketches_merge_and_give_quartiles_within_a_percent(spark, folder):
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, "a b c")], []], ids=["odd", "short", "empty"])
 def test_odd_rows(spark, rows):
-    docs = doc_table(spark, rows, clashing=True).withColumns(dict.fromkeys(["lang", "source"], F.lit(None).cast("string")))
+    docs = doc_table(spark, rows, clashing=True).withColumns(
+        dict.fromkeys(["lang", "source"], F.lit(None).cast("string"))
+    )
     assert_rows(judge_documents(docs).select("doc_id", *COUNTS), [(doc_id, *counts_of(text)) for doc_id, text in rows])

@@ -36,7 +36,9 @@ def test_links_connect_what_all_pairs_would(spark, radius, task_rows):
         prints.append(flipped(draw, draw.choice(prints), draw.choice([1, radius, radius, radius + 1])))
     prints = set(prints)
     with limited(spark, task_rows=task_rows):
-        links = [(a % 2**64, b % 2**64) for a, b in hamming_links(print_table(spark, prints), len(prints), radius).collect()]
+        links = [
+            (a % 2**64, b % 2**64) for a, b in hamming_links(print_table(spark, prints), len(prints), radius).collect()
+        ]
     assert brute_force.groups_of(prints, links) == brute_force.hamming_groups(prints, radius)
 
 

@@ -36,7 +36,9 @@ def unigram_model(scores, lossless=True):
 
     pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
     pieces += [(text, score, 1) for text, score in scores.items()]
-    entries = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]) for text, score, kind in pieces)
+    entries = (
+        field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]) for text, score, kind in pieces
+    )
     byte_fallback, squeeze_spaces = b"\x98\x02\x01", bytes([32, not lossless])
     return b"".join(field(1, entry) for entry in entries) + field(2, byte_fallback) + field(3, squeeze_spaces)
 
