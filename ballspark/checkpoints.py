@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
@@ -34,11 +35,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``checkpoint``, and the number of rows, counted while they are written."""
+def counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
+    """``df`` with a count of its rows, or of those that meet a condition, on the side of its first action.
+
+    That action has to read all rows. The function that gives the count waits for it.
+    """
     observation = Observation()
-    stored = checkpoint(df.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    rows = F.count("*") if condition is None else F.count_if(condition)
+    return df.observe(observation, rows.alias("rows")), lambda: observation.get["rows"]
+
+
+def checkpoint_counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the number of rows, or of those that meet a condition, counted while they are written."""
+    observed, rows = counted(df, condition)
+    return checkpoint(observed), rows()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

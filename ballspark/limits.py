@@ -16,6 +16,9 @@ PREFIX = "spark.ballspark."
 # The row bounds are stated for points of up to this many coordinates, and shrink for wider ones.
 NARROW_DIMENSION = 4
 
+# The size that Spark reports for a source that cannot tell its own.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -60,3 +63,18 @@ class Limits:
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session asks for after a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(df: DataFrame) -> int:
+    """About the most tasks that may hold rows of ``df``, be it after a shuffle or a scan. This runs no job."""
+    split_bytes = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources, tasks = df._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        kind = source.nodeName()
+        if kind == "LogicalRDD":
+            tasks += source.rdd().getNumPartitions()
+        elif kind == "LogicalRelation" and (size := source.relation().sizeInBytes()) < UNKNOWN_BYTES:
+            tasks += size // split_bytes + 1
+        elif kind == "Range" and source.numSlices().isDefined():
+            tasks += source.numSlices().get()
+    return max(tasks, shuffle_partitions(df))

@@ -7,6 +7,7 @@ the broadcast bound travel to the points, which are then never shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -102,23 +103,32 @@ class CenterSet:
         return rows.select(*points.columns, F.inline(F.array(found)))
 
 
+def nearest_assigner(centers: DataFrame, center_id: str = "center_rank") -> Callable[[DataFrame], DataFrame]:
+    """``with_nearest`` as a function of the points, for centers that are read only once."""
+    centers = centers.select(center_id, "coords")
+    bound = Limits.of(centers, dimension_of(centers)).broadcast_rows
+    rows = centers.take(bound + 1)
+    tiling = Tiling.of(centers.withColumnRenamed(center_id, "point_id")) if len(rows) > bound else None
+    nearest = F.col("nearest_id").cast(centers.schema[center_id].dataType).alias(center_id)
+
+    def assign(points: DataFrame) -> DataFrame:
+        if not rows:
+            found = points.where(F.lit(False)).withColumns({"nearest_id": F.lit(0), "distance": F.lit(0.0)})
+        elif tiling is None:
+            found = CenterSet.of(rows).with_nearest(points)
+        else:
+            found = points.join(nearest_members(points, tiling), "point_id")
+        return found.select(*points.columns, nearest, "distance")
+
+    return assign
+
+
 def with_nearest(points: DataFrame, centers: DataFrame, center_id: str = "center_rank") -> DataFrame:
     """Add each point's nearest center, by its column ``center_id``, and the ``distance`` to it.
 
     Without centers there are no rows. Centers beyond the broadcast bound go through a spatial join.
     """
-    centers = centers.select(center_id, "coords")
-    bound = Limits.of(centers, dimension_of(centers)).broadcast_rows
-    rows = centers.take(bound + 1)
-    if not rows:
-        found = points.where(F.lit(False)).withColumns({"nearest_id": F.lit(0), "distance": F.lit(0.0)})
-    elif len(rows) <= bound:
-        found = CenterSet.of(rows).with_nearest(points)
-    else:
-        tiling = Tiling.of(centers.withColumnRenamed(center_id, "point_id"))
-        found = points.join(nearest_members(points, tiling), "point_id")
-    nearest = F.col("nearest_id").cast(centers.schema[center_id].dataType).alias(center_id)
-    return found.select(*points.columns, nearest, "distance")
+    return nearest_assigner(centers, center_id)(points)
 
 
 def assign_nearest(points: DataFrame, centers: DataFrame, center_id: str = "center_rank") -> DataFrame:
@@ -134,9 +144,9 @@ def uncovered_points(points: DataFrame, centers: DataFrame, radius: float, cente
     return with_nearest(points, centers, center_id).where(F.col("distance") > radius).select(*points.columns)
 
 
-def _pages(centers: DataFrame) -> Iterator[CenterSet]:
+def _pages(centers: DataFrame, most: float = PAGE_CENTERS) -> Iterator[CenterSet]:
     """The centers in rank order, a bounded number at a time."""
-    size = min(PAGE_CENTERS, Limits.of(centers, dimension_of(centers)).broadcast_rows)
+    size = min(most, Limits.of(centers, dimension_of(centers)).broadcast_rows)
     rest = centers = centers.select("center_rank", "coords")
     while rows := rest.orderBy("center_rank").take(size):
         yield CenterSet.of(rows)
@@ -146,14 +156,28 @@ def _pages(centers: DataFrame) -> Iterator[CenterSet]:
 
 
 def center_distances(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """The ``distance`` from every point to every center, without a shuffle."""
+    """The ``distance`` from every point to every center, without a shuffle and from one scan per broadcast."""
 
     def to_page(page: CenterSet) -> DataFrame:
+        def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                ids, axes = block["point_id"].combine_chunks(), to_axes(block["coords"])
+                for rows in distances.slabs(len(ids), len(page.ids)):
+                    gaps = np.sqrt(distances.squared_matrix(axes[:, rows], page.axes))
+                    point, center = np.indices(gaps.shape).reshape(2, -1)
+                    ranks = page.ids[center].astype(np.int32)
+                    yield pa.record_batch(
+                        {"point_id": ids[rows].take(point), "center_rank": ranks, "distance": gaps.ravel()}
+                    )
+
+        if len(page.ids) > PAGE_CENTERS:
+            schema = schema_with(points, ["point_id"], "center_rank int, distance double")
+            return points.select("point_id", "coords").mapInArrow(pairs, schema)
         squares = page.with_squares(points).select("point_id", F.posexplode_outer("_squares").alias("at", "square"))
         rank = page.id_at(F.col("at")).cast("int")
         return squares.select("point_id", rank.alias("center_rank"), F.sqrt("square").alias("distance"))
 
-    pages = [to_page(page) for page in _pages(centers)]
+    pages = [to_page(page) for page in _pages(centers, math.inf)]
     return union_all(pages) if pages else assign_nearest(points, centers)
 
 
@@ -169,13 +193,17 @@ def distance_sums(points: DataFrame, centers: DataFrame) -> DataFrame:
     return summed.drop("coords")
 
 
-def with_second_distance(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add ``second_distance``, to the center that a point would join if its own were gone."""
-    rows = points.withColumn("_least", F.array().cast("array<double>"))
+def two_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """Every point's ``center_rank`` and ``distance``, and its ``second_distance``, from one set of distances."""
+    rows = points.select("coords", F.lit(None).cast("int").alias("center_rank"), F.array().alias("least"))
     for page in _pages(centers):
-        least = F.slice(F.sort_array(F.concat("_least", "_squares")), 1, 2)
-        rows = page.with_squares(rows).select(*points.columns, least.alias("_least"))
-    return rows.select(*points.columns, F.sqrt(F.get("_least", 1)).alias("second_distance"))
+        closest = F.array_min("_squares")
+        own_rank = page.id_at(F.array_position("_squares", closest) - 1).cast("int")
+        rank = F.when(F.get("least", 0) <= closest, F.col("center_rank")).otherwise(own_rank).alias("center_rank")
+        least = F.slice(F.sort_array(F.concat("least", "_squares")), 1, 2).alias("least")
+        rows = page.with_squares(rows).select("coords", rank, least)
+    gaps = (F.sqrt(F.get("least", at)).alias(name) for at, name in enumerate(["distance", "second_distance"]))
+    return rows.select("center_rank", *gaps)
 
 
 def nearest_per_set(

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
+from ballspark.checkpoints import checkpoint
 from ballspark.functions.vectors import axis_names
 from ballspark.kernels import distances
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.limits import Limits
-from ballspark.operators.centers import CenterSet, assign_nearest, nearest_per_set, with_nearest, with_second_distance
+from ballspark.operators.centers import CenterSet, assign_nearest, nearest_per_set, two_nearest, with_nearest
 from ballspark.operators.points import dimension_of
 from ballspark.operators.ranking import SKETCH_ACCURACY, exact_quantiles, first_rows, top_per_group, top_rows
 
@@ -30,6 +31,13 @@ def farthest_first_order() -> list[Column]:
     return [F.desc("distance"), F.asc("point_id")]
 
 
+def require_listed_outliers(points: DataFrame, z: int) -> None:
+    """Raise ValueError unless z outliers are few enough to be held in one row."""
+    require_integer("z", z, 0)
+    if z >= (bound := Limits.of(points).task_rows):
+        raise ValueError(f"z must be below task_rows, {bound}, where outliers are listed, not {z}")
+
+
 def set_sizes(centers: DataFrame) -> DataFrame:
     """``n_centers`` for every ``set_name``."""
     return centers.groupBy("set_name").agg(F.count("*").cast("int").alias("n_centers"))
@@ -220,7 +228,8 @@ def center_removal_impact(points: DataFrame, centers: DataFrame, z: int) -> Data
     Only the center's own members move, and only farther out. So the z+1 largest distances without
     it are among its members' z+1 largest new ones and the z+1 largest of today.
     """
-    assigned = with_second_distance(with_nearest(points.select("point_id", "coords"), centers), centers)
+    require_listed_outliers(points, z)
+    assigned = checkpoint(two_nearest(points, centers))
     moves = assigned.groupBy("center_rank").agg(
         F.count("*").alias("n_moved"), F.max(F.col("second_distance") - F.col("distance")).alias("max_added_distance")
     )
@@ -229,7 +238,7 @@ def center_removal_impact(points: DataFrame, centers: DataFrame, z: int) -> Data
         .groupBy("center_rank")
         .agg(F.collect_list("second_distance").alias("moved"))
     )
-    today = farthest_outliers(points, centers, z + 1).agg(F.collect_list(F.struct("center_rank", "distance")))
+    today = first_rows(assigned, [F.desc("distance")], z + 1).agg(F.collect_list(F.struct("center_rank", "distance")))
     as_json = today.select(F.to_json(today[0])).first()[0]
     staying = F.filter(
         F.from_json(F.lit(as_json), today.schema[0].dataType), lambda row: row.center_rank != F.col("center_rank")

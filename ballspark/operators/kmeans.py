@@ -95,6 +95,6 @@ def _trimmed_sums(points: DataFrame, centers: CenterSet, z: int) -> tuple[np.nda
 
     schema = "owner long, distance double, point_id long, sums array<double>"
     partial = points.select(F.col("point_id").cast("long"), "coords").mapInArrow(per_task, schema)
-    found = merge_summaries(partial, pool).toArrow().slice(0, clusters)
+    found = merge_summaries(partial, pool, clusters + z).toArrow().slice(0, clusters)
     totals = to_axes(found["sums"]) if found.num_rows else np.zeros((1 + len(centers.axes), clusters))
     return totals[0], totals[1:]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
@@ -15,11 +14,14 @@ from pyspark.sql.types import StructType
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels.arrays import blocks
-from ballspark.limits import Limits, shuffle_partitions
+from ballspark.limits import Limits, shuffle_partitions, task_count
 
 # Most partial results that one task is given to merge.
 MERGED_AT_ONCE = 256
 
+# Longest array that is built only to be exploded.
+EXPLODED_AT_ONCE = 65_536
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
@@ -48,6 +50,12 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"))
 
 
+def numbered_copies(df: DataFrame, times: str, name: str) -> DataFrame:
+    """Repeat every row as often as its positive ``times`` says, however often that is, numbered from 1."""
+    firsts = df.withColumn(name, F.explode(F.sequence(F.lit(1), times, F.lit(EXPLODED_AT_ONCE))))
+    return firsts.withColumn(name, F.explode(F.sequence(name, F.least(times, F.col(name) + (EXPLODED_AT_ONCE - 1)))))
+
+
 def spread(scan: DataFrame, partitions: int) -> DataFrame:
     """Give a scan at least ``partitions`` tasks. One that has as many already is not shuffled."""
     require_integer("partitions", partitions, 1)
@@ -103,13 +111,23 @@ def fold_partitions(df: DataFrame, condense: Callable[[pa.Table], pa.Table]) ->
     return df.mapInArrow(fold, df.schema)
 
 
-def merge_summaries(partial: DataFrame, condense: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Fold the summaries of all partitions into one, by way of a middle layer if there are many."""
-    partitions = shuffle_partitions(partial)
-    if partitions > MERGED_AT_ONCE:
-        # Each summary goes to one task as a whole, so that a recomputed one cannot be dealt out differently.
-        layer = partial.withColumn("_from", F.spark_partition_id()).repartitionById(math.isqrt(partitions), "_from")
-        partial = fold_partitions(layer.drop("_from"), condense)
+def merge_layers(partial: DataFrame, at_once: int) -> list[int]:
+    """The widths of the layers that bring one result per task of ``partial`` down to ``at_once`` or fewer."""
+    at_once, widths = max(2, at_once), [task_count(partial)]
+    while widths[-1] > at_once:
+        widths.append(-(-widths[-1] // at_once))
+    return widths[1:]
+
+
+def gather_partitions(df: DataFrame, width: int) -> DataFrame:
+    """Send every partition as a whole to one of ``width`` tasks, so that a recomputed one goes there again."""
+    return df.withColumn("_from", F.spark_partition_id()).repartitionById(width, "_from").drop("_from")
+
+
+def merge_summaries(partial: DataFrame, condense: Callable[[pa.Table], pa.Table], rows: int) -> DataFrame:
+    """Fold the summaries of all partitions, of up to ``rows`` rows each, into one, through as many layers as needed."""
+    for width in merge_layers(partial, min(MERGED_AT_ONCE, Limits.of(partial).task_rows // rows)):
+        partial = fold_partitions(gather_partitions(partial, width), condense)
     return fold_partitions(partial.repartition(1), condense)
 
 

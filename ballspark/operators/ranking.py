@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -12,22 +11,28 @@ from pyspark.sql.types import ArrayType
 
 from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import array_literal, each_index, place_in_partition
-from ballspark.limits import Limits, shuffle_partitions
-from ballspark.operators.partitioning import MERGED_AT_ONCE, hash_sample, lookup_join
+from ballspark.limits import Limits, shuffle_partitions, task_count
+from ballspark.operators.partitioning import gather_partitions, hash_sample, lookup_join, merge_layers
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
 SKETCH_ACCURACY = 10_000
 
+# Sorts can spill, so a further layer is not worth it for fewer partial results than this.
+FEWEST_MERGED = 16
+
+
+def _tops_per_task(df: DataFrame, count: int) -> int:
+    return max(FEWEST_MERGED, Limits.of(df).task_rows // max(1, count))
+
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``.
 
-    Each task passes on only its own first rows, by way of a middle layer if those are too many for one.
+    Each task passes on only its own first rows, by way of middle layers if those are too many for one.
     """
-    partitions = shuffle_partitions(df)
-    if partitions > MERGED_AT_ONCE and partitions * count > Limits.of(df).task_rows:
-        df = df.sortWithinPartitions(*order).where(place_in_partition() < count).repartition(math.isqrt(partitions))
+    for width in merge_layers(df, _tops_per_task(df, count)):
+        df = gather_partitions(df.sortWithinPartitions(*order).where(place_in_partition() < count), width)
     return df.orderBy(*order).limit(count)
 
 
@@ -50,15 +55,13 @@ def top_per_group(
         numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
         return numbered.where(F.col(rank) <= count)
 
-    def salted_cut(rows: DataFrame, salts: int) -> DataFrame:
-        return cut(rows.withColumn("_salt", F.spark_partition_id() % salts), [*keys, "_salt"]).drop("_salt")
-
-    partitions = shuffle_partitions(df)
+    layers = merge_layers(df, _tops_per_task(df, count))
     if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = salted_cut(df, partitions)
-    if partitions > MERGED_AT_ONCE:
-        df = salted_cut(df, math.isqrt(partitions))
-    return cut(df, keys)
+        layers.insert(0, task_count(df))
+    for depth, width in enumerate(layers):
+        sender = F.col("_salt") if depth else F.spark_partition_id()
+        df = cut(df.withColumn("_salt", sender % width), [*keys, "_salt"])
+    return cut(df.drop("_salt"), keys)
 
 
 def with_slices(df: DataFrame, rows: int, order: Column) -> DataFrame:

@@ -5,12 +5,13 @@ holds the occupied cells of the finest grid with at most ``capacity`` of them, e
 point with the cell's total weight. Summarizing summaries gives just what summarizing all their
 points at once would, so the error does not grow with the number of merges or depend on their order.
 
-If m balls of radius r cover the points, a capacity of ``m * (2 * c + 1) ** dimension`` keeps the
-cell side below ``2 * r / c``: cells of half that side would already have been few enough.
+If m balls of radius r cover the points, a capacity of ``m * (cuts + 1) ** dimension`` keeps the
+cell side below ``4 * r / cuts``: cells of half that side would already have been few enough.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from functools import partial
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.kernels.arrays import to_axes
+from ballspark.limits import Limits
 from ballspark.operators.partitioning import fold_partitions, merge_summaries
 from ballspark.operators.points import dimension_of, with_dimension, with_weights
 
@@ -30,15 +32,22 @@ SUMMARY_SCHEMA = "point_id long, coords array<double>, weight double, level int"
 FINEST_LEVEL = -1075
 COARSEST_LEVEL = 1027
 
-LARGEST_CAPACITY = 20_000
 
+def capacity_for(points: DataFrame, balls: int, error: float) -> int:
+    """The capacity that keeps every point within ``error`` times the radius of the balls of its representative.
 
-def capacity_for(balls: int, dimension: int, cells_per_radius: int) -> int:
-    """The capacity for a cell side below ``2 / cells_per_radius`` times the radius of the balls.
-
-    In high dimensions that would be too large, and the summary makes do with ``LARGEST_CAPACITY``.
+    It grows exponentially with the dimension. One that no task could hold is refused, since a smaller
+    summary would guarantee nothing.
     """
-    return max(balls, min(LARGEST_CAPACITY, balls * (2 * cells_per_radius + 1) ** dimension))
+    dimension = dimension_of(points)
+    cuts = max(2, math.ceil(4 * math.sqrt(dimension) / error))
+    capacity, bound = balls * (cuts + 1) ** dimension, Limits.of(points, dimension).task_rows
+    if capacity > bound:
+        raise ValueError(
+            f"the error bound for {balls} centers in {dimension} dimensions needs a summary of {capacity} rows, "
+            f"but a task holds {bound}; ask for fewer, raise task_rows, or keep daily coresets instead"
+        )
+    return capacity
 
 
 def summarize(points: DataFrame, capacity: int, earlier: DataFrame | None = None) -> DataFrame:
@@ -54,7 +63,7 @@ def summarize(points: DataFrame, capacity: int, earlier: DataFrame | None = None
     summaries = fold_partitions(rows, coarsen)
     if earlier is not None:
         summaries = summaries.unionByName(earlier)
-    return with_dimension(merge_summaries(summaries, coarsen), dimension_of(points))
+    return with_dimension(merge_summaries(summaries, coarsen, capacity), dimension_of(points))
 
 
 def _cells(axes: np.ndarray, level: int) -> np.ndarray:

@@ -2,18 +2,25 @@
 
 Every write becomes a folder ``version=N``. It is written under a hidden name and renamed when
 complete, so readers see all of it or none, and writing a version that exists does nothing. Nothing
-is ever overwritten or deleted. A table has one writer at a time and needs a file system with
-atomic renames, as streaming checkpoints do.
+is ever overwritten. A table has one writer at a time and needs a file system with atomic renames, as
+streaming checkpoints do.
+
+A job that writes again and again, such as a stream, opens its table as ``owned``. The folder is then
+listed only once, and versions that this very object wrote are removed again once no reader or replay
+can need them. Versions that it found are never removed.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballspark.limits import shuffle_partitions
 from ballspark.operators.partitioning import small_table
 
 VERSION = "version"
@@ -22,8 +29,10 @@ VERSION = "version"
 class AppendTable:
     """A table whose rows are those of all its versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark, self.path, self.schema = spark, str(path), schema
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, owned: bool = False):
+        self.spark, self.path, self.schema, self.owned = spark, str(path), schema, owned
+        self._known: list[int] | None = None
+        self._written: list[int] = []
         self._files = self._location().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _location(self, *parts: str):
@@ -31,10 +40,15 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
+        if self._known is None or not self.owned:
+            self._known = self._numbers_of(VERSION)
+        return list(self._known)
+
+    def _numbers_of(self, kind: str) -> list[int]:
         if not self._files.exists(self._location()):
             return []
         names = (entry.getPath().getName().partition("=") for entry in self._files.listStatus(self._location()))
-        return sorted(int(number) for name, _, number in names if name == VERSION)
+        return sorted(int(number) for name, _, number in names if name == kind)
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Publish ``df`` as the given version, by default the next one."""
@@ -46,9 +60,21 @@ class AppendTable:
             raise ValueError(f"version {version} of {self.path} comes after version {versions[-1]}")
         staging = f"_staging-{uuid.uuid4().hex}"
         self._stage(df, staging)
-        target = f"{VERSION}={following if version is None else version}"
+        version = following if version is None else version
+        target = f"{VERSION}={version}"
         if not self._files.rename(self._location(staging), self._location(target)):
             raise OSError(f"could not publish {self.path}/{target}")
+        if self.owned:
+            self._known.append(version)
+            self._written.append(version)
+            while len(self._written) > self._kept_versions():
+                expired = self._written.pop(0)
+                self._known.remove(expired)
+                self._files.delete(self._location(f"{VERSION}={expired}"), True)
+
+    def _kept_versions(self) -> float:
+        """How many of the newest versions hold the current rows and those before the last write."""
+        return math.inf
 
     def _stage(self, df: DataFrame, staging: str) -> None:
         df.write.parquet(f"{self.path}/{staging}")
@@ -69,9 +95,57 @@ class AppendTable:
         return self.read_versions(self.versions()).drop(VERSION)
 
 
+class BucketedTable(AppendTable):
+    """An append table whose files are bucketed by all columns, so that a join on them does not shuffle it.
+
+    The first write fixes the number of buckets, at the session's shuffle partitions. Spark knows of buckets
+    only through its catalog, so the folder is entered there for the length of each write and join.
+    """
+
+    BUCKETS = ".buckets"
+
+    def _buckets(self) -> int:
+        if not (found := self._numbers_of(self.BUCKETS)):
+            found = [shuffle_partitions(self.read())]
+            self._files.createNewFile(self._location(f"{self.BUCKETS}={found[0]}"))
+        return found[0]
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        name = f"ballspark_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _stage(self, df: DataFrame, staging: str) -> None:
+        buckets, columns = self._buckets(), self.read_versions([]).drop(VERSION)
+        writer = df.to(columns.schema).repartition(buckets, *columns.columns).write.bucketBy(buckets, columns.columns)
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, "parquet", path=self._address(staging))
+
+    def _address(self, *parts: str) -> str:
+        return self._files.makeQualified(self._location(*parts)).toString()
+
+    def add_new(self, df: DataFrame, version: int | None = None) -> None:
+        """Publish the distinct rows of ``df``, which holds no null, that are not stored yet."""
+        buckets, columns = self._buckets(), self.read_versions([]).drop(VERSION).columns
+        address = self._address().replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS LOCATION '{address}'"
+            )
+            stored = self.spark.table(name).hint("merge")
+            self.write(df.select(columns).distinct().join(stored, columns, "anti"), version)
+
+
 class SnapshotTable(AppendTable):
     """A table that every write replaces."""
 
+    def _kept_versions(self) -> float:
+        return 2
+
     def read(self) -> DataFrame:
         return self.read_versions(self.versions()[-1:]).drop(VERSION)
 
@@ -86,10 +160,13 @@ class UpsertTable(AppendTable):
     MERGED_VERSIONS = 16
     COMPLETE = "_COMPLETE"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], owned: bool = False):
+        super().__init__(spark, path, schema, owned)
         self.keys = list(keys)
 
+    def _kept_versions(self) -> float:
+        return self.MERGED_VERSIONS + 1
+
     def _live_versions(self) -> list[int]:
         live = []
         for version in reversed(self.versions()):

@@ -2,8 +2,8 @@
 
 The only state is a grid summary of bounded size, stored beside the job's table. Each batch is read
 once and merged into it, and the table is then derived from the summary alone. Since the summary
-does not depend on order or batching, neither does the result. The stated error bounds hold for up
-to three dimensions; see ``ballspark.operators.summaries`` for how they change beyond.
+does not depend on order or batching, neither does the result. A job whose error bound would need too
+large a summary, which happens beyond six to eight dimensions, is refused before it starts.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from ballspark.streaming.jobs import StreamJob, start_query
 def stream_coreset(points: DataFrame, size: int, output: str, every: str | None = None) -> StreamJob:
     """Keep at most ``size`` weighted representatives of all points so far in ``output/coreset``.
 
-    Every point is within 6 times the optimal radius for ``size`` centers of its representative.
+    Every point is within 10 times the optimal radius for ``size`` centers of its representative, and
+    within 6 times in up to four dimensions.
     """
     require_integer("size", size, 1)
     schema = "point_id bigint, coords array<double>, weight double"
-    capacity = capacity_for(size, dimension_of(points), 1)
+    capacity = capacity_for(points, size, error=8)
 
     def shrink(summary: DataFrame) -> DataFrame:
         picks = farthest_first_by(summary.withColumn("whole", F.lit(True)), ["whole"], size)
@@ -43,7 +44,7 @@ def stream_kcenter_outliers(points: DataFrame, k: int, z: int, output: str, ever
     """Keep up to k centers for all points so far in ``output/centers``, within 24 times the optimum."""
     require_budget(k, z)
     schema = "center_rank int, point_id bigint, coords array<double>"
-    capacity = capacity_for(k, dimension_of(points), 2) + z
+    capacity = capacity_for(points, k, error=2) + z
     return _follow_summary(points, capacity, partial(fit_centers, k=k, z=z), schema, output, "centers", every)
 
 
@@ -57,8 +58,8 @@ def _follow_summary(
     every: str | None,
 ) -> StreamJob:
     dimension = dimension_of(points)
-    table = SnapshotTable(points.sparkSession, f"{output}/{name}", schema)
-    summary = SnapshotTable(points.sparkSession, f"{output}/{name}_summary", SUMMARY_SCHEMA)
+    table = SnapshotTable(points.sparkSession, f"{output}/{name}", schema, owned=True)
+    summary = SnapshotTable(points.sparkSession, f"{output}/{name}_summary", SUMMARY_SCHEMA, owned=True)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         summary.write(summarize(with_dimension(batch, dimension), capacity, summary.read()), batch_id)

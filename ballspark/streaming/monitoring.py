@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer, require_non_negative
-from ballspark.operators.centers import with_nearest
+from ballspark.operators.centers import nearest_assigner
 from ballspark.operators.ranking import top_per_group
 from ballspark.sources.outputs import AppendTable, UpsertTable
 from ballspark.streaming.jobs import StreamJob, start_query
@@ -25,10 +25,11 @@ def stream_outlier_alerts(
     """Append one row to ``output/alerts`` for each point farther than ``radius`` from every center."""
     require_non_negative("radius", radius)
     schema = "point_id bigint, source_id bigint, center_rank int, distance double"
-    table = AppendTable(points.sparkSession, f"{output}/alerts", schema)
+    table = AppendTable(points.sparkSession, f"{output}/alerts", schema, owned=True)
+    assign = nearest_assigner(centers)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        table.write(with_nearest(batch, centers).where(F.col("distance") > radius).drop("coords"), batch_id)
+        table.write(assign(batch).where(F.col("distance") > radius).drop("coords"), batch_id)
 
     readings = points.select("point_id", "source_id", "coords")
     return StreamJob([start_query(readings, alert, output, "alerts", every)], table)
@@ -37,7 +38,7 @@ def stream_outlier_alerts(
 def stream_cluster_load(points: DataFrame, centers: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep the daily size and radius of every cluster in ``output/cluster_load``."""
     schema = "seen_date date, center_rank int, n_points bigint, radius double"
-    table = UpsertTable(points.sparkSession, f"{output}/cluster_load", schema, ["seen_date", "center_rank"])
+    table = UpsertTable(points.sparkSession, f"{output}/cluster_load", schema, ["seen_date", "center_rank"], owned=True)
 
     def load(assigned: DataFrame) -> DataFrame:
         return assigned.groupBy(*table.keys).agg(F.count("*").alias("n_points"), F.max("distance").alias("radius"))
@@ -55,7 +56,7 @@ def stream_weekly_objective(
     """
     require_integer("z", z, 0)
     schema = "week_start date, n_points bigint, farthest array<double>, objective double"
-    table = UpsertTable(points.sparkSession, f"{output}/weekly_objective", schema, ["week_start"])
+    table = UpsertTable(points.sparkSession, f"{output}/weekly_objective", schema, ["week_start"], owned=True)
 
     def weekly(assigned: DataFrame) -> DataFrame:
         weeks = assigned.select(F.trunc("seen_date", "week").alias("week_start"), "distance")
@@ -83,9 +84,10 @@ def _accumulate(
     every: str | None,
 ) -> StreamJob:
     """Reduce each batch to one row per key, and upsert it ``merged`` with the row stored for that key."""
+    assign = nearest_assigner(centers)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = reduce_batch(with_nearest(batch, centers)).withColumn("touched", F.lit(True))
+        fresh = reduce_batch(assign(batch)).withColumn("touched", F.lit(True))
         both = fresh.unionByName(table.read(), allowMissingColumns=True)
         totals = both.groupBy(*table.keys).agg(*merged, F.bool_or("touched").alias("touched"))
         table.write(totals.where("touched").drop("touched"), batch_id)

@@ -24,8 +24,9 @@ def _new_pairs(transactions: DataFrame, *by: str) -> DataFrame:
 def stream_product_popularity(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Upsert changed products into ``output/popularity``; unreadable lines go to ``output/quarantine``."""
     spark, parsed = lines.sparkSession, parse_transactions(lines)
-    table = UpsertTable(spark, f"{output}/popularity", "product_id string, popularity bigint", ["product_id"])
-    quarantine = AppendTable(spark, f"{output}/quarantine", "file_name string, reason string, line string")
+    schema = "product_id string, popularity bigint"
+    table = UpsertTable(spark, f"{output}/popularity", schema, ["product_id"], owned=True)
+    quarantine = AppendTable(spark, f"{output}/quarantine", "file_name string, reason string, line string", owned=True)
     popularity = count_buyers(_new_pairs(accepted(parsed)))
     queries = [
         start_query(popularity, write_stateful(table), output, "popularity", every, "update"),
@@ -36,14 +37,15 @@ def stream_product_popularity(lines: DataFrame, output: str, every: str | None =
 
 def stream_distinct_pairs(transactions: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Append each product-customer pair to ``output/pairs`` when its first purchase arrives."""
-    table = AppendTable(transactions.sparkSession, f"{output}/pairs", "product_id string, customer_id bigint")
+    schema = "product_id string, customer_id bigint"
+    table = AppendTable(transactions.sparkSession, f"{output}/pairs", schema, owned=True)
     return StreamJob([start_query(_new_pairs(transactions), write_stateful(table), output, "pairs", every)], table)
 
 
 def stream_daily_popularity(transactions: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Upsert buyers per invoice date and product into ``output/daily_popularity``; late rows correct it."""
-    schema = "invoice_date date, product_id string, popularity bigint"
-    table = UpsertTable(transactions.sparkSession, f"{output}/daily_popularity", schema, ["invoice_date", "product_id"])
+    schema, keys = "invoice_date date, product_id string, popularity bigint", ["invoice_date", "product_id"]
+    table = UpsertTable(transactions.sparkSession, f"{output}/daily_popularity", schema, keys, owned=True)
     dated = with_invoice_period(transactions, "invoice_date")
     daily = count_buyers(_new_pairs(dated, "invoice_date"), ["invoice_date"])
     return StreamJob([start_query(daily, write_stateful(table), output, "daily_popularity", every, "update")], table)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -62,6 +63,28 @@ def some_weights(seed, points):
     return {point_id: draw.choice([0.0, 0.5, 1.0, 1.0, 2.0, 7.0]) for point_id in points}
 
 
+def metered(table):
+    """The table, and a counter of the rows that are read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
+def with_job_count(spark, action):
+    """What an action returns, and the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def rows_of(table):
     return [tuple(row) for row in (table.collect() if isinstance(table, DataFrame) else table)]
 

@@ -75,6 +75,22 @@ def test_first_rows_pass_a_middle_layer_on_a_large_cluster(spark, skewed, tiny_l
     assert rows_of(first) == sorted(SKEWED, key=lambda row: (-row[2], row[0]))[:30]
 
 
+def test_merge_layers_follow_the_partitions_of_the_input(spark, tmp_path):
+    spark.range(20_000).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
+    with configured(spark, {"spark.sql.shuffle.partitions": 200, "spark.sql.files.maxPartitionBytes": 256}):
+        assert partitioning.merge_layers(spark.range(9), 256) == []
+        assert partitioning.merge_layers(spark.range(0, 10**6, 1, 100_000).where("id > 0"), 256) == [391, 2]
+        assert partitioning.merge_layers(spark.read.parquet(f"{tmp_path}/ids"), 256) == [3]
+
+
+def test_no_task_merges_more_summaries_than_it_can_hold(spark, tiny_limits):
+    def condense(rows):
+        return pa.table({"id": [sum(rows["id"].to_pylist())], "held": [max(rows.num_rows, *rows["held"].to_pylist())]})
+
+    summaries = spark.range(0, 40, 1, 40).withColumn("held", F.lit(0).cast("long"))
+    assert_rows(partitioning.merge_summaries(summaries, condense, rows=5), [(780, 5)])
+
+
 def test_a_crowded_tile_meets_every_pair_once_in_bounded_calls(spark):
     def crowd(size):
         return spark.range(size).select(F.col("id").alias("point_id"), F.lit(0).cast("long").alias("tile"))

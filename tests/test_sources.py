@@ -8,7 +8,7 @@ from ballspark.operators.partitioning import small_table
 from ballspark.plans.loading import load_points, load_transactions
 from ballspark.sources import point_files, transactions
 from ballspark.sources.lines import UnreadableLine, read_lines
-from ballspark.sources.outputs import AppendTable, SnapshotTable, UpsertTable
+from ballspark.sources.outputs import AppendTable, BucketedTable, SnapshotTable, UpsertTable
 from tests.conftest import configured
 from tests.helpers import assert_rows, line_table
 
@@ -151,6 +151,33 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypa
     assert all("version=4" in path or "version=5" in path for path in table.read().inputFiles())
 
 
+def test_an_owned_table_removes_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MERGED_VERSIONS", 2)
+    schema = "name int, amount int"
+    SnapshotTable(spark, tmp_path / "latest").write(small_table(spark, [(0, 0)], schema))
+    latest = SnapshotTable(spark, tmp_path / "latest", schema, owned=True)
+    by_name = UpsertTable(spark, tmp_path / "by_name", schema, ["name"], owned=True)
+    for version in range(1, 8):
+        for table in (latest, by_name):
+            table.write(small_table(spark, [(min(version, 3), version)], schema), version)
+    assert [AppendTable(spark, table.path).versions() for table in (latest, by_name)] == [[0, 6, 7], [5, 6, 7]]
+    assert_rows(latest.read(), [(3, 7)])
+    assert_rows(by_name.read(), [(1, 1), (2, 2), (3, 7)])
+
+
+def test_new_rows_are_found_without_shuffling_the_stored_ones(spark, tmp_path, monkeypatch, capsys):
+    table = BucketedTable(spark, tmp_path / "it's here", "id bigint")
+    table.add_new(spark.range(50).selectExpr("int(id) AS id"))
+    with configured(spark, {"spark.sql.shuffle.partitions": 7}):
+        table.add_new(spark.range(30, 80))
+        assert_rows(table.read_versions([1]).drop("version"), spark.range(50, 80))
+        monkeypatch.setattr(table, "write", lambda new, version: new.explain())
+        table.add_new(spark.range(99))
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan[plan.index("Range") :]
+    assert not spark.catalog.listTables()
+
+
 def test_a_header_and_quotes_are_understood_on_request(spark, tmp_path):
     # A made-up export; its last two lines have stray quotes.
     lines = [

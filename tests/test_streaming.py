@@ -66,13 +66,13 @@ def interrupted(tmp_path, monkeypatch):
 
 @pytest.fixture
 def streamed(spark, interrupted):
-    def run(table, rows, job):
+    def run(table, rows, job, dimension=2):
         def deliver(path, part):
             parquet.write_table(small_table(spark, rows[part::3], SCHEMAS[table]).toArrow(), path)
 
         def start(inbox, output):
             stream = stream_parquet(spark, inbox, table, files_per_batch=1)
-            return job(valid_points(stream, 2) if table == "points" else stream, output)
+            return job(valid_points(stream, dimension) if table == "points" else stream, output)
 
         return interrupted(deliver, start)
 
@@ -159,6 +159,28 @@ def test_centers_stay_near_the_optimum_with_a_bounded_summary(spark, streamed, t
     assert spark.read.parquet(f"{tmp_path}/out/centers_summary/version=2").count() <= 25 + 30
 
 
+def test_the_bound_holds_in_seven_dimensions_with_a_cluster_on_a_grid_corner(streamed):
+    draw = random.Random(7)
+    middles = [(2**20 * 2 / 3,) * 7, (0.0,) * 7, (-5e5,) * 7]
+    points = {i: tuple(x + draw.uniform(-1, 1) for x in middles[i % 3]) for i in range(9000)}
+    readings = [(i, coords, None, None) for i, coords in points.items()]
+    rows = rows_of(streamed("points", readings, lambda stream, output: clustering.stream_coreset(stream, 3, output), 7))
+    assert sorted((i % 3, weight) for i, _, weight in rows) == [(0, 3000), (1, 3000), (2, 3000)]
+
+
+@pytest.mark.parametrize("job, sizes", [(clustering.stream_coreset, [3]), (clustering.stream_kcenter_outliers, [3, 1])])
+def test_a_bound_that_cannot_be_kept_is_refused(spark, tmp_path, job, sizes):
+    with pytest.raises(ValueError, match="24 dimensions"):
+        job(valid_points(stream_parquet(spark, str(tmp_path), "points"), 24), *sizes, str(tmp_path / "out"))
+
+
+def test_a_stream_stores_no_more_as_batches_pass(spark, tmp_path):
+    small_table(spark, READINGS, SCHEMAS["points"]).repartition(5).write.parquet(f"{tmp_path}/in")
+    points = valid_points(stream_parquet(spark, f"{tmp_path}/in", "points", files_per_batch=1), 2)
+    assert sum(row.weight for row in clustering.stream_coreset(points, 4, str(tmp_path)).result().collect()) == 300
+    assert [AppendTable(spark, tmp_path / name).versions() for name in ("coreset", "coreset_summary")] == [[3, 4]] * 2
+
+
 @pytest.mark.parametrize("capacity", [1, 20, 1000])
 def test_summaries_do_not_depend_on_order_or_batching(spark, capacity):
     table, merged = point_table(spark, POINTS), None
