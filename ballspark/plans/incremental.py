@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint
 from ballspark.operators.centers import with_nearest
+from ballspark.operators.partitioning import small_table
 from ballspark.operators.points import dimension_of, with_dimension
 from ballspark.operators.popularity import filter_purchases
 from ballspark.operators.traversal import farthest_first_by
-from ballspark.sources.outputs import AppendTable, UpsertTable
+from ballspark.sources.outputs import AppendTable, BucketedTable, UpsertTable
 
 
 class PopularityStore:
-    """Popularity per country, fed with one complete month of deliveries at a time, oldest first.
+    """Popularity per country, fed with deliveries in batches of up to a month, oldest first.
 
-    ``buyers`` holds who has been counted, and ``popularity`` the counts. Both take the month as their
-    version, so a month that is offered again, or was interrupted between the two, does no harm.
+    ``buyers`` holds who has been counted, so rows that are offered again change nothing, and a month can
+    be merged in any number of parts. Each of its versions has one of the same number in ``popularity``,
+    which is made up for if a run stopped between the two. ``deliveries`` notes what has been merged.
     """
 
     # Joins sort by these columns, which is fastest when the first tells the most rows apart.
@@ -27,37 +30,49 @@ class PopularityStore:
     BUYERS = "customer_id bigint, product_id string, country string"
     POPULARITY = "country string, product_id string, popularity bigint, last_gain date"
 
+    # The digits of a version are its running number followed by the year and month of its batch.
+    MONTH_DIGITS = 1_000_000
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.buyers = AppendTable(spark, f"{folder}/buyers", self.BUYERS)
+        self.buyers = BucketedTable(spark, f"{folder}/buyers", self.BUYERS)
         self.popularity = UpsertTable(spark, f"{folder}/popularity", self.POPULARITY, self.KEYS)
-
-    @staticmethod
-    def _version(month: datetime.date) -> int:
-        return month.year * 100 + month.month
+        self.deliveries = AppendTable(spark, f"{folder}/deliveries", "load_date date, n_rows bigint")
 
     def merge_month(self, transactions: DataFrame, month: datetime.date) -> None:
-        """Count the buyers that are new in the deliveries of ``month``; only their products are rewritten."""
-        version = self._version(month)
-        known, purchases = self.buyers.read(), filter_purchases(transactions).dropna(subset="country")
-        self.buyers.write(purchases.select(known.columns).distinct().join(known, known.columns, "anti"), version)
-        gains = self.buyers.read_versions([version]).groupBy(*self.KEYS).agg(F.count("*").alias("gain"))
-        changed = gains.join(self.popularity.read(), list(self.KEYS), "left").select(
-            "country",
-            "product_id",
-            (F.col("gain") + F.coalesce("popularity", F.lit(0))).alias("popularity"),
-            F.lit(month.replace(day=1)).alias("last_gain"),
-        )
-        self.popularity.write(changed, version)
+        """Count the buyers that are new in deliveries of ``month``; only their products are rewritten."""
+        self._count_new_buyers()
+        number = max(self.buyers.versions(), default=0) // self.MONTH_DIGITS + 1
+        version = number * self.MONTH_DIGITS + month.year * 100 + month.month
+        self.buyers.add_new(filter_purchases(transactions).dropna(subset="country"), version)
+        self._count_new_buyers()
+
+    def _count_new_buyers(self) -> None:
+        for version in sorted(set(self.buyers.versions()) - set(self.popularity.versions())):
+            month = datetime.date(*divmod(version % self.MONTH_DIGITS, 100), 1)
+            gains = self.buyers.read_versions([version]).groupBy(*self.KEYS).agg(F.count("*").alias("gain"))
+            changed = gains.join(self.popularity.read(), list(self.KEYS), "left").select(
+                "country",
+                "product_id",
+                (F.col("gain") + F.coalesce("popularity", F.lit(0))).alias("popularity"),
+                F.greatest("last_gain", F.lit(month)).alias("last_gain"),
+            )
+            self.popularity.write(changed, version)
 
     def catch_up(self, transactions: DataFrame, before: datetime.date | None = None) -> DataFrame:
-        """Merge every month of ``load_date`` that is not merged yet, and return the popularity table.
+        """Merge, month by month, every ``load_date`` that is new or has grown, and return the popularity table.
 
-        A month is merged once, so pass a day of the month that is still being delivered as ``before``.
+        ``transactions`` must hold all rows so far of each day that it has; of the days already merged, only
+        the date column is read. The month of ``before`` and later ones are left for another time.
         """
-        loaded, done = F.col("load_date"), self.popularity.versions()
-        for (month,) in sorted(transactions.select(F.trunc(loaded, "month")).distinct().collect()):
-            if self._version(month) not in done and (before is None or month < before.replace(day=1)):
-                self.merge_month(transactions.where((loaded >= month) & (loaded <= F.last_day(F.lit(month)))), month)
+        loaded, merged = F.col("load_date"), set(self.deliveries.read().collect())
+        days = sorted(set(transactions.groupBy(loaded).count().collect()) - merged)
+        for month, own in groupby(days, lambda day: day.load_date.replace(day=1)):
+            if before is None or month < before.replace(day=1):
+                sizes = dict(own)
+                pending = loaded.between(min(sizes), max(sizes)) & loaded.isin(*sizes)
+                self.merge_month(transactions.where(pending), month)
+                receipt = small_table(transactions.sparkSession, sizes.items(), self.deliveries.schema)
+                self.deliveries.write(receipt.coalesce(1))
         return self.popularity.read()
 
 

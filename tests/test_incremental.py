@@ -24,10 +24,23 @@ POPULARITY = [
 ]
 
 
+def deliveries(spark, rows):
+    return small_table(spark, rows, "country string, product_id string, customer_id long, quantity int, load_date date")
+
+
+def test_a_run_in_the_middle_of_a_month_or_day_loses_nothing(spark, tmp_path):
+    later = [("North", "A", 7, 1, date(2024, 3, 5)), ("South", "A", 8, 1, date(2023, 12, 2))]
+    store = PopularityStore(spark, str(tmp_path))
+    for rows in (DELIVERIES[:4], DELIVERIES, DELIVERIES + later):
+        popularity = store.catch_up(deliveries(spark, rows))
+    assert_rows(popularity, [("North", "A", 3, date(2024, 3, 1)), POPULARITY[1], ("South", "A", 2, date(2024, 1, 1))])
+    versions = store.buyers.versions()
+    store.catch_up(deliveries(spark, DELIVERIES + later))
+    assert store.buyers.versions() == versions
+
+
 def test_popularity_resumes_after_a_crash_and_ignores_a_repeated_month(spark, tmp_path, monkeypatch):
-    table = small_table(
-        spark, DELIVERIES, "country string, product_id string, customer_id long, quantity int, load_date date"
-    )
+    table = deliveries(spark, DELIVERIES)
     store = PopularityStore(spark, str(tmp_path))
     assert store.catch_up(table, before=date(2024, 1, 20)).count() == 2
 
