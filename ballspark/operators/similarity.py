@@ -127,6 +127,22 @@ def _probes_needed(cells: _Cells, tolerance: float, recall: float) -> int:
         probes *= 4
 
 
+def approx_neighbor_distances(locations: DataFrame, count: int, rank: int, probes: int = 3) -> DataFrame:
+    """For each of ``count`` stored locations, the ``distance`` to its neighbor of the given rank, or a bit more.
+
+    Only the cells of the nearest ``probes`` pivots are searched. With fewer others in them, the farthest counts.
+    """
+    locations = locations.select("point_id", "coords")
+    if count < 2:
+        return locations.select("point_id", F.lit(0.0).alias("distance"))
+    cells = _Cells.of(locations, count, Limits.of(locations, dimension_of(locations)))
+    found = cells.search(locations, rank + 1, probes).groupBy("point_id")
+    matches = F.array_distinct(F.sort_array(F.flatten(F.collect_list("matches"))))
+    others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("point_id")), 1, rank)
+    distance = F.sqrt(F.array_max(others["squared"])).alias("distance")
+    return found.agg(matches.alias("matches")).select("point_id", distance)
+
+
 def approx_nearest_vectors(points: DataFrame, tolerance: float = 0.1, recall: float = 0.97) -> DataFrame:
     """For every point, another point nearby: ``neighbor_id`` and the exact ``distance`` to it.
 

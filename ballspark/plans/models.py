@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
-from ballspark.kernels import distances, greedy
-from ballspark.kernels.arrays import to_axes
-from ballspark.limits import Limits
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.operators.centers import assign_nearest, with_nearest
 from ballspark.operators.kmeans import mean_coords
 from ballspark.operators.partitioning import hash_sample, keep_small, lookup_join
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension
+from ballspark.operators.ranking import exact_quantiles
+from ballspark.operators.similarity import approx_neighbor_distances
 from ballspark.operators.traversal import farthest_first
 
-SAMPLES_PER_PROTOTYPE = 5
-SEED_SAMPLE = 2048
-
-# A sampled vector is judged by the distance to its neighbor of this rank.
+# A location is judged by the distance to its neighbor of this rank.
 NEIGHBOR_RANK = 5
 
+# Neighbors lie farther apart in a rare mode than in a common one. This factor keeps it from counting as sparse.
+RARE_MODE_ALLOWANCE = 1.25
+
 
-def learn_prototypes(training: DataFrame, size: int) -> DataFrame:
+def learn_prototypes(training: DataFrame, size: int, max_rows: int | None = 1000) -> DataFrame:
     """Up to ``size`` training points as ``prototype_id`` and ``coords``, each with a ``label``.
 
-    Prototypes are spread out by a traversal of an even sample, in which rare outliers can claim few
-    places. Every training point then votes for the label of its nearest prototype, which outvotes
-    the occasional wrong label.
+    Prototypes are spread out by a traversal of an even sample of at most ``max_rows`` training points,
+    or of all with None. Outliers claim a place each, so about five rows per prototype work best.
+    Every training point then votes for the label of its nearest prototype, which outvotes the
+    occasional wrong label.
     """
     require_integer("size", size, 1)
-    sample = hash_sample(training, "point_id", SAMPLES_PER_PROTOTYPE * size, training.count())
+    sample = training
+    if max_rows is not None:
+        require_integer("max_rows", max_rows, 1)
+        sample = hash_sample(training, "point_id", max_rows, training.count())
     prototypes = farthest_first(sample, size).select(F.col("point_id").alias("prototype_id"), "coords")
     votes = with_nearest(training, prototypes, "prototype_id").groupBy("prototype_id", "label").count()
     winners = votes.groupBy("prototype_id").agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
@@ -53,32 +55,26 @@ def classify(points: DataFrame, prototypes: DataFrame) -> DataFrame:
 def learn_normal_centers(points: DataFrame, k: int, outlier_share: float = 0.1) -> DataFrame:
     """Up to k points, as ``center_id`` and ``coords``, in the middle of the dense parts of a table.
 
-    The sparsest ``outlier_share`` of a sample is set aside, and a traversal of the rest puts a seed
-    into every mode. Each seed then moves to the mean of all points close to it, and the point nearest
-    to that mean becomes the center. The share only needs to be above the true one.
+    Every distinct location is judged by the distance to its neighbors. Those clearly sparser than all but
+    ``outlier_share`` of them are set aside, and a traversal of the rest puts a seed into every mode. Each
+    seed then moves to the mean of its locations, and the one nearest to that mean becomes the center. The
+    share only needs to be above the true one.
     """
     require_integer("k", k, 1)
     if not 0 <= outlier_share < 1:
         raise ValueError(f"outlier_share must be at least 0 and below 1, not {outlier_share}")
-    points, dimension = points.select("point_id", "coords"), dimension_of(points)
-
-    def seed(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("point_id")
-        axes = to_axes(sample["coords"])
-        rank = min(NEIGHBOR_RANK, sample.num_rows - 1)
-        sparseness = np.partition(distances.squared_matrix(axes, axes), rank, axis=1)[:, rank]
-        dense = np.argsort(sparseness, kind="stable")[: math.ceil((1 - outlier_share) * sample.num_rows)]
-        walk = greedy.traverse(axes[:, dense], k)
-        seeds = sample.select(["point_id", "coords"]).take(dense[walk.picks]).rename_columns(["seed_id", "coords"])
-        return seeds.append_column("reach", pa.repeat(math.sqrt(walk.squares.max()), seeds.num_rows))
-
-    sample = hash_sample(points, "point_id", min(SEED_SAMPLE, Limits.of(points).solver_rows), points.count())
-    seeded = collapse_locations(sample).groupBy().applyInArrow(seed, "seed_id long, coords array<double>, reach double")
-    seeds = keep_small(with_dimension(seeded, dimension))
-    close = with_nearest(points, seeds, "seed_id").where(F.col("distance") <= seeds.agg(F.max("reach")).scalar())
-    means = with_dimension(close.groupBy("seed_id").agg(mean_coords(dimension)), dimension)
+    dimension = dimension_of(points)
+    locations, count = checkpoint_counted(collapse_locations(points.select("point_id", "coords")))
+    gaps = checkpoint(approx_neighbor_distances(locations, count, NEIGHBOR_RANK).withColumn("whole", F.lit(True)))
+    share = {"usual": Fraction(1 - outlier_share).limit_denominator()}
+    usual = exact_quantiles(gaps, ["whole"], "distance", share).first().usual if count else 0.0
+    sparse = gaps.where(F.col("distance") > RARE_MODE_ALLOWANCE * usual).select("point_id")
+    dense = checkpoint(lookup_join(locations, sparse, ["point_id"], "anti"))
+    seeds = farthest_first(dense, k).select(F.col("point_id").alias("seed_id"), "coords")
+    means = with_nearest(dense, seeds, "seed_id").groupBy("seed_id").agg(mean_coords(dimension))
+    means = keep_small(with_dimension(means, dimension))
     middle = F.min(F.struct("distance", "point_id", "coords")).alias("middle")
-    middles = with_nearest(points, means, "seed_id").groupBy("seed_id").agg(middle)
+    middles = with_nearest(dense, means, "seed_id").groupBy("seed_id").agg(middle)
     return with_dimension(middles.select(F.col("middle.point_id").alias("center_id"), "middle.coords"), dimension)
 
 

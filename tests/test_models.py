@@ -8,6 +8,7 @@ from ballspark.plans import models
 from ballspark.queries import inputs
 from ballspark.queries.models import outlier_scorer, prototype_classifier
 from tests import brute_force
+from tests.conftest import limited
 from tests.helpers import assert_rows, on_a_line, point_table, rows_of
 
 SCHEMA = "point_id long, coords array<double>, label string"
@@ -49,6 +50,22 @@ def test_spare_centers_are_not_spent_on_outliers(spark):
     assert {point_id for point_id, _, _ in ranked[:25]} == faults.keys()
 
 
+def test_a_rare_mode_gets_a_center_whatever_the_solver_bound(spark):
+    draw = np.random.default_rng(14)
+    rare, faults = 30 + draw.normal(size=(24, 10)), 12 * draw.normal(size=(150, 10))
+    points = point_table(spark, dict(enumerate([*rare.tolist(), *faults.tolist(), *readings(12_000)[0]])))
+    chosen = dict(rows_of(models.learn_normal_centers(points, 12)))
+    assert min(chosen) < 24 and not any(24 <= center < 174 for center in chosen)
+    with limited(spark, solver_rows=64):
+        assert dict(rows_of(models.learn_normal_centers(points, 12))) == chosen
+
+
+def test_the_bound_on_training_rows_can_be_lifted(spark):
+    training = small_table(spark, [(i, [float(i)], "any") for i in range(50)], SCHEMA)
+    assert models.learn_prototypes(training, 9, max_rows=4).count() == 4
+    assert_rows(models.learn_prototypes(training, 3, max_rows=None).select("prototype_id"), [(0,), (49,), (24,)])
+
+
 def test_a_single_location_is_its_own_center(spark):
     assert_rows(models.learn_normal_centers(point_table(spark, on_a_line(2, 2)), 3), [(0, [2.0, 0.0])])
 
@@ -57,7 +74,12 @@ def test_quality_on_the_standard_readings(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = inputs.feature_vectors(spark, folder).select(F.col("point_id").alias("vector_id"), "label").dropna()
     predicted = prototype_classifier(spark, folder).join(labels, "vector_id").collect()
-    assert np.mean([row.label == row.predicted_label for row in predicted]) >= 0.93
+    vectors = {row.point_id: row for row in inputs.feature_vectors(spark, folder).dropna().collect()}
+    training = [row for row in vectors.values() if row.point_id % 5]
+    coords = np.array([row.coords for row in training])
+    copied = [training[np.square(coords - vectors[row.vector_id].coords).sum(axis=1).argmin()] for row in predicted]
+    by_neighbor = np.mean([row.label == neighbor.label for row, neighbor in zip(predicted, copied, strict=True)])
+    assert np.mean([row.label == row.predicted_label for row in predicted]) >= max(0.93, by_neighbor - 0.05)
     scored = outlier_scorer(spark, folder).join(labels, "vector_id").collect()
     faults, others = ([row.score for row in scored if (row.label == "fault") == side] for side in (True, False))
     assert np.greater.outer(faults, others).mean() >= 0.95
