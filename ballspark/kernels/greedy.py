@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -20,8 +23,8 @@ from ballspark.kernels.distances import (
     squared,
 )
 
-# A search for the least workable radius stops when it is known up to this factor.
-TIGHTNESS = 1.1
+# Rungs per doubling in a fine search for the least workable radius, which finds it within a factor 1.1.
+FINE_STEPS = 8
 
 # Sums of the same weights in another order can differ in their last bits. A sum within this
 # factor of the greatest counts as tied with it, so that the earliest point still wins. Counts of
@@ -127,35 +130,58 @@ def effect_of_cover(
     return gaps <= (radii + covering_radius) * MARGIN, (gaps + radii) * MARGIN <= covering_radius
 
 
-def doubling_cover(axes: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[list[Guess], Cover]:
-    """The guesses made while the radius doubles, and the cover of the last, which leaves weight z or less."""
+def opening_guesses(axes: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> list[Guess]:
+    """The guesses from the first to the first that is not sure to fail."""
     prefix = k + z + 1
     gap = least_gap(axes[:, :prefix]) or least_gap(axes[:, first_at_each_location(axes)[:prefix]])
     # Balls too small to hold two of k+z+1 points must leave z+1 of them out, and need not be tried.
     gaps = traverse(axes.compress(weights >= 1, 1), prefix).gaps if (weights >= 1).sum() >= prefix else []
     too_small = math.sqrt(min(gaps[-1], sys.float_info.max)) / (2 * MARGIN) if len(gaps) == prefix else 0.0
     guesses = [Guess(gap / 2, alpha)]
-    while guesses[-1].covering_radius < too_small or (last := cover(axes, weights, k, guesses[-1])).uncovered > z:
+    while guesses[-1].covering_radius < too_small:
+        guesses.append(guesses[-1].doubled())
+    return guesses
+
+
+def doubling_cover(axes: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[list[Guess], Cover]:
+    """The guesses made while the radius doubles, and the cover of the last, which leaves weight z or less."""
+    guesses = opening_guesses(axes, weights, k, z, alpha)
+    while (last := cover(axes, weights, k, guesses[-1])).uncovered > z:
         guesses.append(guesses[-1].doubled())
     return guesses, last
 
 
-def tightest_cover(axes: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float) -> Cover:
-    """A cover that leaves weight z or less, at a radius within ``TIGHTNESS`` of one that does not."""
-    best = cover(axes, weights, k, Guess(0.0, alpha))
-    if best.uncovered <= z:
-        return best
-    # Balls narrower than the least step along any axis do no better than those of radius 0.
-    steps = np.diff(np.sort(axes))
-    failing = max(steps[steps > 0].min() / (2 * Guess(1.0, alpha).covering_radius), sys.float_info.min)
-    best = cover(axes, weights, k, Guess(math.sqrt(squared(axes, axes[:, 0]).max()), alpha))
-    while TIGHTNESS * failing < (high := min(best.guess.radius, math.sqrt(sys.float_info.max))):
-        tried = cover(axes, weights, k, Guess(math.sqrt(failing) * math.sqrt(high), alpha))
-        if tried.uncovered <= z:
-            best = tried
-        else:
-            failing = tried.guess.radius
-    return best
+def tightest(attempt: Callable[[float], list | None], start: float, steps: int) -> tuple[float, list]:
+    """A radius at which ``attempt`` gives picks, and those picks: 0, or one that is a rung above a failure.
+
+    The rungs are the powers of two and ``steps - 1`` radii between each two. The search sets out from
+    ``start`` in growing strides and then bisects, so its result depends only on the answers it gets.
+    """
+
+    def radius(rung: int) -> float:
+        return 2.0 ** (rung / steps) if rung < sys.float_info.max_exp * steps else math.inf
+
+    tried = cache(attempt)
+    if tried(0.0) is not None:
+        return 0.0, tried(0.0)
+    low = high = math.ceil(steps * math.log2(min(max(start, sys.float_info.min), sys.float_info.max)))
+    stride = 1
+    while tried(radius(high)) is None:
+        low, high, stride = high, high + stride, 2 * stride
+    while tried(radius(low)) is not None:
+        high, low, stride = low, low - stride, 2 * stride
+    high = low + bisect_left(range(low, high), True, key=lambda rung: tried(radius(rung)) is not None)
+    return radius(high), tried(radius(high))
+
+
+def tightest_cover(axes: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float) -> tuple[float, list[int]]:
+    """``tightest`` for covers that leave weight z or less, from the longest side of the bounding box down."""
+
+    def attempt(radius: float) -> list[int] | None:
+        tried = cover(axes, weights, k, Guess(radius, alpha))
+        return tried.picks if tried.uncovered <= z else None
+
+    return tightest(attempt, float(np.ptp(axes, axis=1).max()), FINE_STEPS)
 
 
 def trimmed_radius(axes: np.ndarray, weights: np.ndarray, picks: list[int], z: float) -> float:

@@ -6,33 +6,40 @@ problem on those. Shards are logical: they shape the answer, but not how the wor
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ballspark.arguments import require_budget, require_integer, require_non_negative
+from ballspark.arguments import require_budget, require_non_negative
 from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.functions.columns import each_index
 from ballspark.kernels import greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.limits import Limits
-from ballspark.operators.centers import nearest_per_set
+from ballspark.operators.centers import with_nearest
+from ballspark.operators.cover import tightest_picks
+from ballspark.operators.densest import Ball
+from ballspark.operators.evaluation import farthest_first_order
 from ballspark.operators.kcenter import kcenter_outliers, solve_in_tasks
-from ballspark.operators.partitioning import assign_shards, group_over_tasks, hash_sample, keep_small
-from ballspark.operators.points import collapse_locations, dimension_of, with_dimension, with_unit_weights
-from ballspark.operators.ranking import SKETCH_ACCURACY, top_rows
+from ballspark.operators.partitioning import assign_shards, group_over_tasks, lookup_join, small_table
+from ballspark.operators.points import collapse_locations, dimension_of, with_dimension
+from ballspark.operators.ranking import first_rows
+from ballspark.operators.summaries import summarize
 from ballspark.operators.traversal import farthest_first_by
 
 # Representatives stand up to twice the optimal radius from their points; this alpha allows for it.
 CORESET_ALPHA = 2.0
+TRIED_ALPHAS = (0.0, CORESET_ALPHA)
 
-# A sample may lack the optimal centers; this alpha lets any member of a cluster take their place.
-SAMPLE_ALPHA = 0.5
+PREVIEW_CELLS = 2048
 
-CENTER_COLUMNS = ("center_rank", "point_id", "coords")
+CENTER_SCHEMA = "center_rank int, point_id long, coords array<double>"
 
 
 def weighted_coreset(points: DataFrame, size: int, shards: int, seed: int | None = None) -> DataFrame:
@@ -44,6 +51,28 @@ def weighted_coreset(points: DataFrame, size: int, shards: int, seed: int | None
     return farthest_first_by(assign_shards(points, shards, seed=seed), ["shard"], size, seed, shards).drop("gap")
 
 
+def restarted_coresets(points: DataFrame, size: int, shards: int, seeds: Sequence[int]) -> DataFrame:
+    """For each ``seed``, a ``weighted_coreset`` of the unseeded shards, started from points drawn by hash.
+
+    All seeds share their scans. Point ids must not be negative.
+    """
+    seed = F.get(F.lit(list(seeds)), "run")
+    runs = assign_shards(points.select("point_id", "coords"), shards).withColumn("run", each_index(len(seeds)))
+    runs = runs.withColumn("part", F.col("run") * shards + F.col("shard"))
+    starts = runs.groupBy("part").agg(F.min_by("point_id", F.xxhash64(seed, "point_id")).alias("start"))
+    # A traversal begins at the lowest id, so a start borrows the complement of its own, which is negative.
+    own, complement = F.col("point_id"), F.bitwise_not("point_id")
+    order = F.when(own == F.col("start"), complement).otherwise(own)
+    marked = lookup_join(runs, starts, ["part"]).withColumn("point_id", order)
+    picks = farthest_first_by(marked, ["part"], size, numbered=shards * len(seeds))
+    restored = {
+        "run": F.expr(f"int(part div {shards})"),
+        "shard": F.col("part") % shards,
+        "point_id": F.greatest(own, complement),
+    }
+    return picks.withColumns(restored).withColumn("seed", seed).drop("run", "part", "gap")
+
+
 def solve_coreset(coreset: DataFrame, k: int, z: int, shards: int, alpha: float = CORESET_ALPHA) -> DataFrame:
     """The second round: ``kcenter_outliers`` on the representatives, in order of shard and rank."""
     require_budget(k, z)
@@ -68,72 +97,69 @@ def kcenter_outliers_coreset(
     return solve_coreset(weighted_coreset(points, k + z + 1, shards, seed), k, z, shards, alpha)
 
 
-def _tightest_covers(summary: DataFrame, k: int, trials: Sequence[tuple[float, float]]) -> DataFrame:
-    """A center set for each trial ``(z, alpha)``, with its ``objective`` on a summary within ``solver_rows``."""
-
-    def solve(group: pa.Table) -> pa.Table:
-        group = group.sort_by("point_id")
-        trial = group["trial"][0].as_py()
-        z, alpha = trials[trial]
-        axes, weights = to_axes(group["coords"]), group["weight"].to_numpy()
-        picks = np.array(greedy.tightest_cover(axes, weights, k, z, alpha).picks, dtype=np.int64)
-        objective = greedy.trimmed_radius(axes, weights, picks, z)
-        return pa.table(
-            {
-                "set_name": pa.repeat(str(trial), len(picks)),
-                "center_rank": np.arange(len(picks), dtype=np.int32),
-                "point_id": group["point_id"].take(picks),
-                "coords": group["coords"].take(picks),
-                "objective": np.full(len(picks), objective),
-            }
-        )
-
-    copies = summary.select("point_id", "coords", "weight", each_index(len(trials)).alias("trial"))
-    schema = "set_name string, center_rank int, point_id long, coords array<double>, objective double"
-    covers = group_over_tasks(copies, ["trial"], "trial").applyInArrow(solve, schema)
-    return keep_small(with_dimension(covers, dimension_of(summary)))
-
-
-def _best_set(center_sets: DataFrame, scores: DataFrame) -> DataFrame:
-    best = scores.orderBy("objective", "set_name").first()
-    return center_sets.where(F.col("set_name") == (best and best.set_name)).select(*CENTER_COLUMNS)
-
-
 def fit_centers(summary: DataFrame, k: int, z: int) -> DataFrame:
-    """Good centers for a weighted summary, when the doubling rule need not be followed to the letter.
+    """Good centers for a summary with whole weights, when the doubling rule need not be followed to the letter.
 
     If every point is within twice the optimal radius of its representative, the objective on the
     points is within 24 times the optimum. The radius is found by bisection, with wide balls for that
-    guarantee and with narrow ones, which usually do better; the better set wins.
+    guarantee and with narrow ones, which usually do better; the better set wins. A summary beyond
+    ``solver_rows`` stays spread out, and gives the same centers.
     """
     require_budget(k, z)
     locations, count = checkpoint_counted(collapse_locations(summary))
     if count <= Limits.of(summary).solver_rows:
-        covers = _tightest_covers(locations, k, [(z, 0.0), (z, CORESET_ALPHA)])
-        return _best_set(covers, covers)
-    heaviest = top_rows(locations, [F.desc("weight"), "point_id"], k).withColumn("center_rank", F.col("rank") - 1)
-    others = locations.join(heaviest, "point_id", "anti").agg(F.sum("weight")).first()[0] or 0.0
-    centers = heaviest if others <= z else kcenter_outliers(locations, k, z, CORESET_ALPHA)
-    return keep_small(centers.select(*CENTER_COLUMNS))
+        covers = _covers_in_tasks(locations, k, z)
+    else:
+        found = (tightest_picks(locations, count, k, z, alpha, greedy.FINE_STEPS) for alpha in TRIED_ALPHAS)
+        center_sets = (_center_table(locations, picks) for picks in found)
+        covers = [(_trimmed_radius(locations, centers, z), centers) for centers in center_sets]
+    return min(covers, key=itemgetter(0))[1] if covers else _center_table(locations, [])
+
+
+def _center_table(points: DataFrame, picks: Sequence[Ball | Row]) -> DataFrame:
+    rows = [(rank, pick.point_id, pick.coords) for rank, pick in enumerate(picks)]
+    return with_dimension(small_table(points.sparkSession, rows, CENTER_SCHEMA), dimension_of(points))
+
+
+def _covers_in_tasks(locations: DataFrame, k: int, z: int) -> list[tuple[float, DataFrame]]:
+    """For each of the ``TRIED_ALPHAS``, the objective and the centers of the tightest cover."""
+
+    def solve(group: pa.Table) -> pa.Table:
+        group = group.sort_by("point_id")
+        axes, weights = to_axes(group["coords"]), group["weight"].to_numpy()
+        _, picks = greedy.tightest_cover(axes, weights, k, z, TRIED_ALPHAS[group["trial"][0].as_py()])
+        centers = group.select(["trial", "point_id", "coords"]).take(np.array(picks, np.int64))
+        objective = np.full(len(picks), greedy.trimmed_radius(axes, weights, picks, z))
+        return centers.append_column("center_rank", [np.arange(len(picks))]).append_column("objective", [objective])
+
+    copies = locations.withColumn("trial", each_index(len(TRIED_ALPHAS)))
+    schema = "trial int, point_id long, coords array<double>, center_rank long, objective double"
+    rows = group_over_tasks(copies, ["trial"], "trial").applyInArrow(solve, schema).collect()
+    rows.sort(key=itemgetter("trial", "center_rank"))
+    trials = (list(own) for _, own in groupby(rows, itemgetter("trial")))
+    return [(picks[0].objective, _center_table(locations, picks)) for picks in trials]
+
+
+def _trimmed_radius(locations: DataFrame, centers: DataFrame, z: int) -> float:
+    """The largest distance left once the farthest weight z is dropped; every location weighs at least 1."""
+    order = farthest_first_order()
+    farthest = first_rows(with_nearest(locations.where("weight > 0"), centers), order, z + 1)
+    dropped = farthest.withColumn("dropped", F.sum("weight").over(Window.orderBy(*order)))
+    return dropped.where(F.col("dropped") > z).agg(F.max("distance")).first()[0] or 0.0
 
 
-def kcenter_outlier_share(points: DataFrame, k: int, z: int, count: int | None = None) -> DataFrame:
-    """Centers for a z so large, such as 1% of the ``count`` points, that k+z+1 is no summary at all.
+def kcenter_outlier_share(points: DataFrame, k: int, z: int) -> DataFrame:
+    """Centers within 6 times the optimum for a z so large, such as 1% of the points, that k+z+1 is no summary.
 
-    Outliers that are a share of the input show up in an even sample in about that share (Charikar,
-    O'Callaghan and Panigrahy, 2003). The sample is solved for several budgets between z and 2z, and
-    one scan of all points picks the best set. With high probability, its objective with 2z outliers
-    is within 6 times the optimum with z, provided that z is about 1% of the points or more.
+    Greedy cover runs on all points, each of them a candidate, until it succeeds at some radius r and fails
+    at r / 2. It cannot fail at the optimum or above, and it covers within 3 r. A coarse grid summary only
+    suggests where to begin, which usually leaves two or three radii to try.
     """
     require_budget(k, z)
-    count = points.count() if count is None else count
-    require_integer("count", count, 0)
-    size = min(count, Limits.of(points).solver_rows)
-    sample = with_unit_weights(hash_sample(points.select("point_id", "coords"), "point_id", size, count))
-    share = z / max(count, 1)
-    budgets = [(1.0, SAMPLE_ALPHA), (1.25, SAMPLE_ALPHA), (1.5, SAMPLE_ALPHA), (1.25, 0.0), (1.5, 0.0), (1.75, 0.0)]
-    covers = _tightest_covers(sample, k, [(round(slack * share * size), alpha) for slack, alpha in budgets])
-    # The sketch errs towards fewer outliers, so that it never flatters a set.
-    kept = min(1.0, max(0.0, 1 - 2 * share - 0.5 / max(count, 1) + 2 / SKETCH_ACCURACY))
-    estimate = F.percentile_approx("distance", kept, SKETCH_ACCURACY).alias("objective")
-    return _best_set(covers, nearest_per_set(points, covers).groupBy("set_name").agg(estimate))
+    locations, count = checkpoint_counted(collapse_locations(points.select("point_id", "coords")))
+    if not count:
+        return _center_table(locations, [])
+    coarse = summarize(locations, PREVIEW_CELLS).toArrow()
+    start, _ = greedy.tightest_cover(to_axes(coarse["coords"]), coarse["weight"].to_numpy(), k, z, 0.0)
+    start = start or 2.0 ** min(coarse["level"][0].as_py() - 2, sys.float_info.max_exp - 1)
+    return _center_table(locations, tightest_picks(locations, count, k, z, 0.0, 1, start))

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer, require_non_negative
 from ballspark.checkpoints import checkpoint_counted
+from ballspark.functions.vectors import per_axis
 from ballspark.kernels.arrays import to_axes, to_rows
 from ballspark.kernels.distances import MARGIN, reach_of, squared
-from ballspark.kernels.greedy import Guess
+from ballspark.kernels.greedy import Guess, tightest
 from ballspark.limits import Limits
 from ballspark.operators.densest import CELLS_PER_RADIUS, Ball, BallSearch, Demand
 from ballspark.operators.partitioning import small_table
-from ballspark.operators.points import by_cell, collapse_locations
+from ballspark.operators.points import by_cell, collapse_locations, dimension_of
 from ballspark.operators.ranking import first_rows
 
 # Most cells that are examined for proof that a guess must fail.
@@ -98,6 +99,38 @@ class HeavyCells:
             left[[cell for _, cell in helped]] -= largest_loss
 
 
+def cover_within(
+    locations: DataFrame, count: int, k: int, z: float, guess: Guess, cells: HeavyCells
+) -> tuple[list[Ball], float] | None:
+    """The picks of a guess and the weight that they leave, or None as soon as that must be more than z."""
+    picks, upcoming = [], greedy_picks(locations, count, k, guess)
+    while not cells.rule_out(guess, k, z, picks):
+        if not (pick := next(upcoming, None)):
+            left = uncovered_weights(locations, picks, guess)[-1]
+            return (picks, left) if left <= z else None
+        picks.append(pick)
+    return None
+
+
+def tightest_picks(
+    locations: DataFrame, count: int, k: int, z: float, alpha: float, steps: int, start: float | None = None
+) -> list[Ball]:
+    """``greedy.tightest_cover`` for ``count`` stored locations, at least one, that stay spread out."""
+    sides = per_axis("max(coords[{i}]) - min(coords[{i}])", dimension_of(locations))
+    total, longest_side = locations.agg(F.sum("weight"), F.array_max(sides)).first()
+
+    def attempt(radius: float) -> list[Ball] | None:
+        if not radius:
+            heaviest = first_rows(locations.where("weight > 0"), [F.desc("weight"), "point_id"], k).collect()
+            picks = [Ball(row.point_id, tuple(row.coords), row.weight) for row in heaviest]
+            return picks if total - sum(pick.weight for pick in picks) <= z else None
+        guess = Guess(radius, alpha)
+        found = cover_within(locations, count, k, z, guess, HeavyCells.of(locations, guess))
+        return found and found[0]
+
+    return tightest(attempt, start or longest_side, steps)[1]
+
+
 def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -> DataFrame:
     """Up to k centers, scored within ``(1 + 2 alpha) radius`` and covering ``(3 + 4 alpha) radius``.
 

@@ -20,12 +20,13 @@ from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.kernels.greedy import Guess
-from ballspark.limits import Limits
-from ballspark.operators.cover import HeavyCells, greedy_picks, uncovered_weights
+from ballspark.limits import NARROW_DIMENSION, Limits
+from ballspark.operators.cover import HeavyCells, cover_within
 from ballspark.operators.evaluation import objective
 from ballspark.operators.groups import GROUP, pick_per_group, split_large_groups
+from ballspark.operators.lanes import solve_in_lanes
 from ballspark.operators.neighborhoods import nearest_neighbors
-from ballspark.operators.partitioning import small_table, union_all
+from ballspark.operators.partitioning import lookup_join, small_table, union_all
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension, with_weights
 from ballspark.operators.ranking import first_rows
 
@@ -67,39 +68,55 @@ def kcenter_outliers(points: DataFrame, k: int, z: int, alpha: float = 0.0) -> D
 def _solve(locations: DataFrame, count: int, k: int, z: int, first: Guess) -> list[tuple]:
     """The rows of the solution. A guess is given up as soon as the heavy cells show that it will fail."""
     guess, guesses, cells = first, 1, HeavyCells.of(locations, first)
-    while True:
-        picks, upcoming = [], greedy_picks(locations, count, k, guess)
-        while not (hopeless := cells.rule_out(guess, k, z, picks)) and (pick := next(upcoming, None)):
-            picks.append(pick)
-        if not hopeless and (left := uncovered_weights(locations, picks, guess)[-1]) <= z:
-            run = (first.radius, guess.radius, guesses, left)
-            return [(rank, pick.point_id, pick.coords, *run) for rank, pick in enumerate(picks)]
+    while not (found := cover_within(locations, count, k, z, guess, cells)):
         guess, guesses = guess.doubled(), guesses + 1
         if not (cells.complete or cells.rule_out(guess, k, z)):
             cells = HeavyCells.of(locations, guess)
+    picks, left = found
+    run = (first.radius, guess.radius, guesses, left)
+    return [(rank, pick.point_id, pick.coords, *run) for rank, pick in enumerate(picks)]
 
 
 def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int, alpha: float = 0.0) -> DataFrame:
     """A solution for every group of ``keys``, each row also with the group's ``n_points`` and ``objective``.
 
-    Groups may differ in dimension. Those within ``solver_rows`` are solved side by side, each in a
-    task. A larger one is solved by the whole cluster.
+    Groups may differ in dimension, and their size decides only where the work is done. Those within
+    ``solver_rows`` are each solved in one task, and those within ``task_rows`` in several, all side by
+    side. A group too large for the memory of a task gets the whole cluster and its spatial joins.
     """
     require_budget(k, z)
     require_non_negative("alpha", alpha)
     limits = Limits.of(points)
     rows = with_weights(points).select(*keys, F.col("point_id").cast("long"), "coords", "weight")
-    small, large = split_large_groups(rows, keys, limits.solver_rows, min(STORED_TOGETHER, limits.broadcast_rows))
-    parts = [solve_in_tasks(small, keys, F.col("point_id"), k, z, alpha)]
-    for groups, members in large:
-        members = checkpoint(members)
-        for number, size in members.groupBy(GROUP).count().collect():
-            own = members.where(F.col(GROUP) == number)
-            solution = kcenter_outliers(own, k, z, alpha)
-            score = {GROUP: number, "n_points": size, "objective": objective(own, solution, z)}
-            scored = solution.withColumns({name: F.lit(value) for name, value in score.items()})
-            parts.append(groups.join(scored, GROUP).drop(GROUP))
-    return union_all(parts)
+    # Keys are joined as one struct, in which nulls are equal.
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    load = F.sum(F.greatest(F.size("coords") / NARROW_DIMENSION, F.lit(1))).alias("_load")
+    sizes = keyed.groupBy("_key").agg(F.count("*").alias("_rows"), load)
+    large, n_large = checkpoint_counted(sizes.where(F.col("_rows") > limits.solver_rows))
+    if not n_large:
+        return solve_in_tasks(rows, keys, F.col("point_id"), k, z, alpha)
+    sized = checkpoint(lookup_join(keyed, large, ["_key"], "left"))
+    small, medium, huge = (
+        sized.where(f"_load {test}").select(*rows.columns)
+        for test in ("IS NULL", f"<= {limits.task_rows}", f"> {limits.task_rows}")
+    )
+    parts = [solve_in_tasks(small, keys, F.col("point_id"), k, z, alpha), solve_in_lanes(medium, keys, k, z, alpha)]
+    _, batches = split_large_groups(huge, keys, 0, max(1, min(STORED_TOGETHER, limits.broadcast_rows // k)))
+    solved = (
+        groups.join(_solve_each(checkpoint(members), k, z, alpha), GROUP).drop(GROUP) for groups, members in batches
+    )
+    return union_all([*parts, *solved])
+
+
+def _solve_each(members: DataFrame, k: int, z: int, alpha: float) -> DataFrame:
+    """The scored solutions of a bounded number of numbered groups, as one small table."""
+    rows = []
+    for number, size in members.groupBy(GROUP).count().collect():
+        own = members.where(F.col(GROUP) == number)
+        solution = kcenter_outliers(own, k, z, alpha)
+        score = objective(own, solution, z)
+        rows += [(number, *center, size, score) for center in solution.collect()]
+    return small_table(members.sparkSession, rows, f"{GROUP} int, {SOLUTION_SCHEMA}, n_points long, objective double")
 
 
 def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Column, k: int, z: int, alpha: float) -> DataFrame:

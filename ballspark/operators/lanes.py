@@ -1,0 +1,103 @@
+"""The direct solver for groups that fit into a task's memory but would take one task too long.
+
+Nearly all the time goes into weighing the ball of every candidate. So a group travels as one row, and for
+each pick its candidates are shared out over *lanes* that run as separate tasks. All groups take their next
+pick in the same jobs, however many there are, and none of them is ever collected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from ballspark.checkpoints import checkpoint_counted
+from ballspark.kernels import greedy
+from ballspark.kernels.arrays import to_axes
+from ballspark.kernels.balls import ball_totals
+from ballspark.kernels.distances import nearest, reach_of
+from ballspark.kernels.greedy import Guess
+from ballspark.limits import Limits, shuffle_partitions
+from ballspark.operators.partitioning import union_all
+
+# The last two are null until the group is solved. Picks are positions among the group's points.
+PROGRESS = (
+    "picks array<int>, initial_radius double, final_radius double, guesses int, "
+    "uncovered_weight double, objective double"
+)
+
+
+@dataclass(frozen=True)
+class _Group:
+    axes: np.ndarray
+    weights: np.ndarray
+
+    def uncovered(self, picks: list[int], guess: Guess) -> np.ndarray:
+        return (self.weights > 0) & (nearest(self.axes, self.axes[:, picks])[1] > reach_of(guess.covering_radius))
+
+
+def solve_in_lanes(points: DataFrame, keys: Sequence[str], k: int, z: int, alpha: float) -> DataFrame:
+    """``kcenter_outliers_by`` for weighted groups that are known to be within ``task_rows``."""
+
+    def advance(group: _Group, progress: dict | None = None, scores: list[bytes] = ()) -> dict:
+        """Start the search, or take the pick that ``scores`` call for; then accept, double or go on."""
+        if progress is None:
+            radii = [guess.radius for guess in greedy.opening_guesses(group.axes, group.weights, k, z, alpha)]
+            progress = {"initial_radius": radii[0], "final_radius": radii[-1], "guesses": len(radii)}
+        picks = [*progress["picks"], greedy.first_heaviest(np.frombuffer(b"".join(scores)))] if scores else []
+        guess = Guess(progress["final_radius"], alpha)
+        left = float(group.weights[group.uncovered(picks, guess)].sum())
+        if left and len(picks) < k:
+            return progress | {"picks": picks}
+        if left > z:
+            return progress | {"picks": [], "final_radius": guess.doubled().radius, "guesses": progress["guesses"] + 1}
+        objective = greedy.trimmed_radius(group.axes, np.ones(len(group.weights)), picks, z)
+        return progress | {"picks": picks, "uncovered_weight": left, "objective": objective}
+
+    def weigh(group: _Group, progress: dict, lane: int, lanes: int) -> bytes:
+        guess = Guess(progress["final_radius"], alpha)
+        left, candidates = group.uncovered(progress["picks"], guess), np.array_split(group.axes, lanes, axis=1)[lane]
+        reach = np.full(candidates.shape[1], reach_of(guess.scoring_radius))
+        return ball_totals(candidates, reach, group.axes.compress(left, 1), group.weights[None, left]).tobytes()
+
+    members = F.sort_array(F.collect_list(F.struct("point_id", "coords", "weight"))).alias("members")
+    groups = points.groupBy(F.struct(*keys).alias("key")).agg(members)
+    groups, solved = groups.withColumn("progress", _per_group(advance, PROGRESS)), []
+    is_open = F.col("progress.objective").isNull()
+    lanes = F.ceil(F.size("members") / Limits.of(points).solver_rows)
+    while True:
+        groups, n_open = checkpoint_counted(groups, is_open)
+        solved.append(groups.where(~is_open))
+        if not n_open:
+            return _centers(union_all(solved))
+        shared_out = groups.where(is_open).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        weighed = shared_out.repartition(shuffle_partitions(points), "key", "lane").select(
+            "key", F.struct("lane", _per_group(weigh, "binary", "progress", "lane", lanes).alias("own")).alias("part")
+        )
+        scores = weighed.groupBy("key").agg(F.sort_array(F.collect_list("part"))["own"].alias("scores"))
+        progress = _per_group(advance, PROGRESS, "progress", "scores").alias("progress")
+        groups = groups.where(is_open).join(scores.hint("merge"), "key").select("key", "members", progress)
+
+
+def _per_group(work: Callable, result: str, *columns: Column | str) -> Column:
+    """A column of what ``work`` makes of each row's ``members`` and its values in the further columns."""
+    result_type = to_arrow_type(DataType.fromDDL(result))
+
+    def each_row(members: pa.Array, *others: pa.Array) -> pa.Array:
+        groups = (_Group(to_axes(own.values.field("coords")), own.values.field("weight").to_numpy()) for own in members)
+        return pa.array(list(map(work, groups, *(other.to_pylist() for other in others))), result_type)
+
+    return F.arrow_udf(each_row, result)("members", *columns)
+
+
+def _centers(solved: DataFrame) -> DataFrame:
+    picked = F.transform("progress.picks", lambda position: F.get("members", position))
+    size = F.size("members").cast("long").alias("n_points")
+    centers = solved.select("key", "progress", size, F.posexplode(picked).alias("center_rank", "center"))
+    return centers.select("key.*", "center_rank", "center.*", "progress.*", "n_points").drop("weight", "picks")

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_budget, require_integer
-from ballspark.checkpoints import checkpoint, checkpoint_counted
+from ballspark.checkpoints import checkpoint, checkpoint_counted, counted
 from ballspark.operators.centers import assign_nearest
-from ballspark.operators.coresets import fit_centers, kcenter_outliers_coreset, solve_coreset, weighted_coreset
-from ballspark.operators.evaluation import farthest_per_set, objective, with_outlier_flag
+from ballspark.operators.coresets import (
+    fit_centers,
+    kcenter_outliers_coreset,
+    restarted_coresets,
+    solve_coreset,
+    weighted_coreset,
+)
+from ballspark.operators.evaluation import (
+    farthest_per_set,
+    kcenter_objective,
+    objective,
+    require_listed_outliers,
+    with_outlier_flag,
+)
 from ballspark.operators.kcenter import kcenter_outliers, kcenter_outliers_by
 from ballspark.operators.partitioning import keep_small, small_table, union_all
 from ballspark.operators.points import dimension_of, valid_points, with_dimension
 from ballspark.operators.traversal import farthest_first
 from ballspark.sources.outputs import publish
-from ballspark.sources.point_files import point_set, points_per_file
+from ballspark.sources.point_files import points_per_file, stored_point_set
 from ballspark.timing import log, timed
 
 RUN_SCHEMA = "initial_radius double, final_radius double, guesses int, n_centers int, objective double"
@@ -31,9 +44,11 @@ def _run_figures(solution: DataFrame) -> tuple[float, float, int, int]:
 
 def kcenter_report(points: DataFrame, k: int = 3, z: int = 1) -> DataFrame:
     """One row on the direct solver with unit weights: size, radii, guesses, centers and objective."""
-    points = points.select("point_id", "coords")
-    solution = kcenter_outliers(points, k, z)
-    row = (points.count(), k, z, *_run_figures(solution), objective(points, solution, z))
+    points = with_dimension(points.select("point_id", "coords"), dimension_of(points))
+    observed, n_points = counted(points)
+    solution = kcenter_outliers(observed, k, z)
+    figures = _run_figures(solution)
+    row = (n_points() if figures[-1] else 0, k, z, *figures, objective(points, solution, z))
     return small_table(points.sparkSession, [row], f"n_points bigint, k int, z int, {RUN_SCHEMA}")
 
 
@@ -41,7 +56,8 @@ def run_kcenter_report(table: DataFrame, output: str, dimension: int, k: int = 3
     """Write ``kcenter_report`` on the valid points of ``table`` to ``output/report``."""
     with timed("direct k-center with outliers"):
         report = kcenter_report(valid_points(table, dimension), k, z)
-    log.info("ignored %d rows that hold no point", table.count() - report.first().n_points)
+    if log.isEnabledFor(logging.INFO):
+        log.info("ignored %d rows that hold no point", table.count() - report.first().n_points)
     return publish(report, f"{output}/report")
 
 
@@ -59,35 +75,83 @@ def run_kcenter_file_reports(lines: DataFrame, output: str, k: int = 3, z: int =
         return publish(reports, f"{output}/reports")
 
 
-def coreset_report(points: DataFrame, k: int, z: int, shards: int) -> DataFrame:
-    """One row on the two-round solver: its arguments, sizes, radii, guesses, centers and objective."""
+def _two_rounds(points: DataFrame, k: int, z: int, shards: int, seed: int | None) -> tuple[DataFrame, DataFrame]:
+    """The solution of the two-round solver, and its report."""
     require_budget(k, z)
     points = points.select("point_id", "coords")
     with timed(f"first round (coresets of {shards} shards)"):
-        coreset = checkpoint(weighted_coreset(points, k + z + 1, shards))
-        size, weight = coreset.agg(F.count("*"), F.sum("weight")).first()
+        totals = Observation()
+        coreset = weighted_coreset(points, k + z + 1, shards, seed)
+        coreset = checkpoint(coreset.observe(totals, F.count("*").alias("size"), F.sum("weight").alias("weight")))
+        size, weight = totals.get["size"], totals.get["weight"]
     with timed(f"second round (solver on {size} representatives)"):
         solution = keep_small(solve_coreset(coreset, k, z, shards))
     with timed(f"objective ({shards} shards)"):
         score = objective(points, solution, z)
-    return small_table(
+    return solution, small_table(
         points.sparkSession,
         [(k, z, shards, size, int(weight or 0), *_run_figures(solution), score)],
         f"k int, z int, n_shards int, coreset_size bigint, n_points bigint, {RUN_SCHEMA}",
     )
 
 
+def coreset_report(points: DataFrame, k: int, z: int, shards: int, seed: int | None = None) -> DataFrame:
+    """One row on the two-round solver: its arguments, sizes, radii, guesses, centers and objective.
+
+    With a ``seed``, the shards and their starting points are drawn at random.
+    """
+    return _two_rounds(points, k, z, shards, seed)[1]
+
+
 def run_coreset_report(
-    lines: DataFrame, output: str, k: int, z: int, shards: int, dimension: int | None = None
+    lines: DataFrame, output: str, k: int, z: int, shards: int, dimension: int | None = None, seed: int | None = None
 ) -> DataFrame:
-    """Read a line table as one point set and write its ``coreset_report`` to ``output/report``."""
+    """Read a line table as one point set, and write ``output/centers`` and its ``coreset_report``."""
     require_budget(k, z)
     require_integer("shards", shards, 1)
     with timed("reading points"):
-        points, count = checkpoint_counted(point_set(lines, dimension))
-        points = with_dimension(points, dimension_of(points))
-        log.info("skipped %d lines that hold no point", lines.count() - count)
-    return publish(coreset_report(points, k, z, shards), f"{output}/report")
+        points = stored_point_set(lines, dimension)
+    solution, report = _two_rounds(points, k, z, shards, seed)
+    publish(solution, f"{output}/centers")
+    return publish(report, f"{output}/report")
+
+
+def run_coreset_restarts(
+    lines: DataFrame, output: str, k: int, z: int, shards: int, seeds: Sequence[int], dimension: int | None = None
+) -> DataFrame:
+    """Run the two-round solver from random starts, once per seed, and keep the centers of the best run.
+
+    ``output/runs`` gets one row per ``seed``: ``n_points``, the ids of its ``starts`` by shard and of its
+    ``centers`` as picked, its ``objective``, and ``is_best`` for the lowest objective and then seed.
+    ``output/centers`` gets that run's solution.
+    """
+    require_budget(k, z)
+    require_integer("shards", shards, 1)
+    for seed in seeds:
+        require_integer("seed", seed)
+    if not seeds or len(set(seeds)) < len(seeds) or not all(-(2**31) <= seed < 2**31 for seed in seeds):
+        raise ValueError(f"seeds must be one or more distinct 32-bit integers, not {seeds!r}")
+    with timed("reading points"):
+        points = stored_point_set(lines, dimension)
+    with timed(f"first round (coresets of {shards} shards, {len(seeds)} times)"):
+        coresets = checkpoint(restarted_coresets(points, k + z + 1, shards, seeds))
+    with timed("second round"):
+        solved = ((seed, solve_coreset(coresets.where(F.col("seed") == seed), k, z, shards)) for seed in seeds)
+        solutions = keep_small(union_all(own.withColumn("seed", F.lit(seed)) for seed, own in solved))
+    with timed("objective"):
+        scored = kcenter_objective(points, solutions.withColumn("set_name", F.col("seed").cast("string")), z)
+        scores = dict.fromkeys(seeds, 0.0) | {int(row.set_name): row.objective for row in scored.collect()}
+
+    def ids_by_seed(picks: DataFrame, order: str) -> dict[int, list[int]]:
+        rows = sorted(picks.select("seed", order, "point_id").collect())
+        return {seed: [row.point_id for row in rows if row.seed == seed] for seed in seeds}
+
+    starts, centers = ids_by_seed(coresets.where("center_rank = 0"), "shard"), ids_by_seed(solutions, "center_rank")
+    best, n_points = min(seeds, key=lambda seed: (scores[seed], seed)), points.count()
+    publish(solutions.where(F.col("seed") == best), f"{output}/centers")
+    runs = [(seed, n_points, starts[seed], centers[seed], scores[seed], seed == best) for seed in seeds]
+    schema = "seed int, n_points bigint, starts array<bigint>, centers array<bigint>, objective double, is_best boolean"
+    return publish(small_table(lines.sparkSession, runs, schema), f"{output}/runs")
 
 
 def shard_count_sweep(points: DataFrame, k: int, z: int, shard_counts: Sequence[int]) -> DataFrame:
@@ -117,6 +181,7 @@ def compare_solvers(points: DataFrame, k: int, z: int, shards: int) -> DataFrame
     too, and the ``seconds`` it took to choose the centers. All points weigh 1.
     """
     require_budget(k, z)
+    require_listed_outliers(points, z)
     points = points.select("point_id", "coords")
     solvers = {
         "direct": lambda: kcenter_outliers(points, k, z),

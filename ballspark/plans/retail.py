@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
 from ballspark.operators import sketches
-from ballspark.operators.partitioning import small_table, spread
+from ballspark.operators.partitioning import numbered_copies, small_table, spread
 from ballspark.operators.popularity import ALL_COUNTRIES, PAIR, in_country, is_purchase, list_products, rank_products
 from ballspark.sources.lines import rejected
 from ballspark.sources.outputs import AppendTable, publish
@@ -22,29 +24,34 @@ def retail_report(lines: DataFrame, top: int, country: str = ALL_COUNTRIES) -> D
     row carries ``n_lines`` and ``n_rejected`` over all countries, and ``n_distinct_pairs`` within the
     chosen one. A report without products is one row of counts. The lines are parsed only once.
     """
-    return _report(parse_transactions(lines.select("line")), F.col("reason").isNotNull(), top, country)
+    return _report(parse_transactions(lines.select("line")), ["reason"], top, country)[0]
 
 
 def transaction_report(transactions: DataFrame, top: int, country: str = ALL_COUNTRIES) -> DataFrame:
     """``retail_report`` for a typed table, with ``n_transactions`` in place of the two line counts."""
-    report = _report(transactions, F.lit(False), top, country)
+    report, _ = _report(transactions.withColumn("reason", F.lit(None).cast("string")), ["reason"], top, country)
     return report.withColumnRenamed("n_lines", "n_transactions").drop("n_rejected")
 
 
-def _report(rows: DataFrame, is_rejected: Column, top: int, country: str) -> DataFrame:
+def _report(rows: DataFrame, evidence: Sequence[str], top: int, country: str) -> tuple[DataFrame, DataFrame]:
+    """The report, and the ``evidence`` columns of the rows with a ``reason`` to reject them, from one pass."""
     require_integer("top", top)
     if not isinstance(country, str) or not country:
         raise ValueError(f"country must be a name or {ALL_COUNTRIES!r}, not {country!r}")
+    is_rejected = F.col("reason").isNotNull()
     counts = is_purchase() & in_country(country) & ~is_rejected
-    # Lines that are no purchase stay in the aggregation, under a null product, for the totals.
-    products = checkpoint(
-        rows.groupBy(*(F.when(counts, F.col(name)).alias(name) for name in PAIR))
-        .agg(F.count("*").alias("lines"), F.count_if(is_rejected).alias("rejected"))
-        .groupBy("product_id")
-        .agg(*(F.sum(name).alias(name) for name in ("lines", "rejected")), F.count("customer_id").alias("popularity"))
+    refused = F.when(is_rejected, F.struct(*evidence)).alias("refused")
+    # Lines that are no purchase stay in the aggregation, under a null product, for the totals and the evidence.
+    grouped = (
+        rows.groupBy(*(F.when(counts, F.col(name)).alias(name) for name in PAIR), refused)
+        .agg(F.count("*").alias("lines"))
+        .groupBy("product_id", "refused")
+        .agg(F.sum("lines").alias("lines"), F.count("customer_id").alias("popularity"))
     )
-    sums = products.agg(F.sum("lines"), F.sum("rejected"), F.sum("popularity")).first()
-    totals = dict(zip(("n_lines", "n_rejected", "n_distinct_pairs"), (value or 0 for value in sums), strict=True))
+    terms = {"n_lines": "lines", "n_rejected": "if(refused IS NULL, 0, lines)", "n_distinct_pairs": "popularity"}
+    sums = Observation()
+    products = checkpoint(grouped.observe(sums, *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())))
+    totals = {name: sums.get[name] or 0 for name in terms}
     popularity = products.where(F.col("product_id").isNotNull()).select("product_id", "popularity")
     if top < 0 or not totals["n_distinct_pairs"]:
         place = "position bigint" if top == 0 else "rank int"
@@ -53,7 +60,8 @@ def _report(rows: DataFrame, is_rejected: Column, top: int, country: str) -> Dat
         listed = list_products(popularity).orderBy("position")
     else:
         listed = rank_products(popularity, top)
-    return listed.withColumns({name: F.lit(value).cast("bigint") for name, value in totals.items()})
+    report = listed.withColumns({name: F.lit(value).cast("bigint") for name, value in totals.items()})
+    return report, numbered_copies(products.where("refused IS NOT NULL"), "lines", "copy").select("refused.*")
 
 
 def run_retail_report(
@@ -65,8 +73,9 @@ def run_retail_report(
     """
     if partitions is not None:
         lines = spread(lines, partitions)
-    report = retail_report(lines, top, country)
-    publish(rejected(parse_transactions(lines)), f"{output}/quarantine")
+    parsed = parse_transactions(lines)
+    report, quarantine = _report(parsed, rejected(parsed).columns, top, country)
+    publish(quarantine, f"{output}/quarantine")
     return publish(report, f"{output}/report")
 
 

@@ -135,9 +135,9 @@ def solver_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def kcenter_outlier_share(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Eight centers for when 1% of the points may be outliers, with their exact objective at 2%."""
+    """Eight centers for when 1% of the points may be outliers, chosen and scored with room for 2%."""
     table = points(spark, sf_dir)
-    count = table.count()
-    centers = coresets.kcenter_outlier_share(table, k=8, z=count // 100, count=count)
-    score = F.lit(objective(table, centers, count // 50)).alias("objective")
+    z = table.count() // 50
+    centers = coresets.kcenter_outlier_share(table, k=8, z=z)
+    score = F.lit(objective(table, centers, z)).alias("objective")
     return with_axes(centers.select("point_id", "coords", score), SPACE_DIMENSION)

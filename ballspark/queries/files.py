@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballspark.checkpoints import scratch_folder
-from ballspark.plans.clustering import run_coreset_report, run_kcenter_file_reports
+from ballspark.plans.clustering import run_coreset_report, run_coreset_restarts, run_kcenter_file_reports
 from ballspark.plans.loading import load_points, load_transactions
 from ballspark.plans.retail import run_retail_report
 from ballspark.queries.retail import COUNTRY
@@ -116,3 +116,9 @@ def coreset_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = read_table(spark, sf_dir, "point_text")
     report = run_coreset_report(lines, scratch_folder(spark, "coreset-report"), k=8, z=40, shards=16, dimension=7)
     return report.drop("k", "z", "n_shards", "coreset_size")
+
+
+def coreset_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five runs of the two-round solver on that point set from random starts, and which of them is best."""
+    lines, output = read_table(spark, sf_dir, "point_text"), scratch_folder(spark, "coreset-restarts")
+    return run_coreset_restarts(lines, output, k=8, z=40, shards=16, seeds=range(1, 6), dimension=7)

@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballspark.checkpoints import checkpoint_counted, counted
 from ballspark.functions.columns import evaluated_once
 from ballspark.functions.parsing import is_blank, parse_decimals
 from ballspark.functions.vectors import is_finite_vector
 from ballspark.operators.points import with_dimension
-from ballspark.operators.ranking import SLICE, with_slices
+from ballspark.operators.ranking import SLICE, with_position, with_slices
 from ballspark.sources.lines import accepted, read_lines, refuse_rejected, rejected, with_line_numbers
+from ballspark.timing import log
 
 # Values of ``width`` for lines that hold no point.
 BLANK = 0
@@ -77,6 +79,19 @@ def point_set(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     return with_dimension(points, dimension) if dimension else points
 
 
+def stored_point_set(lines: DataFrame, dimension: int | None = None) -> DataFrame:
+    """``point_set`` as a stored table, for jobs that read it often. The text is read and parsed only once."""
+    lines, n_lines = counted(lines.select("line_id", "line"))
+    width = F.col("width")
+    may_fit = width == dimension if dimension else width > 0
+    numeric, count = checkpoint_counted(_parse(lines).where(may_fit).drop("line"))
+    dimension = dimension or numeric.agg(F.min_by("width", "line_id")).first()[0] or 1
+    numbered = with_position(numeric.where(width == dimension), count, F.col("line_id"))
+    points, count = checkpoint_counted(numbered.select((F.col("position") - 1).alias("point_id"), "coords"))
+    log.info("skipped %d lines that hold no point", n_lines() - count)
+    return with_dimension(points, dimension)
+
+
 def rejected_point_lines(lines: DataFrame) -> DataFrame:
     """Every line that is blank, unreadable or ragged for its file, with its line number."""
     return rejected(numbered_points(lines))

@@ -4,6 +4,8 @@ import itertools
 import math
 from collections import Counter
 
+import numpy as np
+
 
 def distance(a, b):
     total = 0.0
@@ -38,9 +40,9 @@ def within(points, center, radius):
     return {point_id for point_id, coords in points.items() if distance(coords, center) <= radius}
 
 
-def traversal(points, k):
+def traversal(points, k, start=None):
     """``(point_id, gap)`` in picking order."""
-    picks = [(min(points), None)]
+    picks = [(min(points) if start is None else start, None)]
     while len(picks) < k:
         point_id, _, gap = assigned(points, {pick: points[pick] for pick, _ in picks})[0]
         if gap == 0:
@@ -49,9 +51,9 @@ def traversal(points, k):
     return picks
 
 
-def coreset(points, size, weights=None):
+def coreset(points, size, weights=None, start=None):
     """``(center_rank, point_id, weight, radius)``."""
-    picks = [pick for pick, _ in traversal(points, size)]
+    picks = [pick for pick, _ in traversal(points, size, start)]
     totals, radii = Counter(), Counter()
     for point_id, rank, gap in assigned(points, {rank: points[pick] for rank, pick in enumerate(picks)}):
         totals[rank] += weights[point_id] if weights else 1.0
@@ -94,9 +96,11 @@ def solution(points, weights, k, z, alpha=0):
             return [(rank, point_id, start, radius, doublings + 1, steps[-1][-1]) for rank, point_id, *_ in steps]
 
 
-def two_round_solution(points, k, z, shards):
+def two_round_solution(points, k, z, shards, starts=None):
     parts = [{i: coords for i, coords in points.items() if i % shards == shard} for shard in range(shards)]
-    union = [row for part in parts if part for row in coreset(part, k + z + 1)]
+    union = [
+        row for n, part in enumerate(parts) if part for row in coreset(part, k + z + 1, None, starts and starts[n])
+    ]
     places = {place: points[row[1]] for place, row in enumerate(union)}
     found = solution(places, [row[2] for row in union], k, z, alpha=2)
     return [(rank, union[place][1], *run) for rank, place, *run in found]
@@ -113,3 +117,15 @@ def components(points, radius):
         rows += [(point_id, min(members), len(members)) for point_id in members]
         left -= members
     return rows
+
+
+def silhouettes(coords, clusters):
+    """From arrays with one row per point."""
+    _, clusters, sizes = np.unique(clusters, return_inverse=True, return_counts=True)
+    found = np.zeros(len(coords))
+    for point, own in enumerate(clusters):
+        if sizes[own] > 1 and len(sizes) > 1:
+            sums = np.bincount(clusters, np.linalg.norm(coords - coords[point], axis=1))
+            a, b = sums[own] / (sizes[own] - 1), np.delete(sums / sizes, own).min()
+            found[point] = (b - a) / max(a, b)
+    return found

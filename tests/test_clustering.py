@@ -1,6 +1,7 @@
 """Choosing centers: traversals, greedy cover, the direct solver and the coreset solver."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,17 @@ from ballspark.plans import clustering
 from ballspark.sources.outputs import SnapshotTable
 from tests import brute_force
 from tests.conftest import limited
-from tests.helpers import assert_rows, blobs, on_a_line, point_table, rows_of, some_weights
+from tests.helpers import (
+    assert_rows,
+    blobs,
+    line_table,
+    metered,
+    on_a_line,
+    point_table,
+    rows_of,
+    some_weights,
+    with_job_count,
+)
 
 POINTS = blobs(6, 200)
 WEIGHTS = some_weights(6, POINTS)
@@ -172,29 +183,79 @@ def test_reports_without_points(spark):
     assert_rows(clustering.coreset_report(point_table(spark, {}), 3, 1, 2), [(3, 1, 2, 0, 0, 0.0, 0.0, 1, 0, 0.0)])
 
 
-@pytest.mark.parametrize("solver_rows", [4096, 2])
 @pytest.mark.parametrize(
     "points", [blobs(9, 40), on_a_line(0, 0, 0, 1, 1, 1, 2, 500)], ids=["blobs", "optimum of zero"]
 )
-def test_labelled_points_are_within_the_guarantee(spark, tmp_path, points, solver_rows):
-    with limited(spark, solver_rows=solver_rows):
-        labelled = clustering.cluster_and_label(point_table(spark, points), str(tmp_path), k=2, z=2, shards=3)
+def test_labelled_points_are_within_the_guarantee_and_the_same_on_both_routes(spark, tmp_path, points):
+    labelled = clustering.cluster_and_label(point_table(spark, points), str(tmp_path), k=2, z=2, shards=3)
     chosen = dict(rows_of(SnapshotTable(spark, tmp_path / "centers").read()))
     assert 1 <= len(chosen) <= 2 and all(tuple(coords) == points[i] for i, coords in chosen.items())
     assert_rows(labelled, [(*row, place < 2) for place, row in enumerate(brute_force.assigned(points, chosen))])
     assert brute_force.objective(points, chosen, 2) <= 24 * brute_force.optimum(points, 2, 2)
+    with limited(spark, solver_rows=2):
+        assert_rows(clustering.find_centers(point_table(spark, points), k=2, z=2, shards=3), chosen.items())
 
 
-def test_a_share_of_outliers_is_solved_from_a_sample(spark):
+def test_a_share_of_outliers_leaves_a_tiny_far_cluster_its_center(spark):
     draw = random.Random(10)
-    middles = {0: (0.0, 0.0), 1: (5e3, 0.0), 2: (0.0, 9e3)}
-    points = {i: tuple(x + draw.uniform(-9, 9) for x in middles[min(i % 25, 2)]) for i in range(3, 12_000)}
+    middles = {0: (0.0, 0.0), 1: (5e3, 0.0), 2: (0.0, 9e5)}
+    points = {i: tuple(x + draw.uniform(-9, 9) for x in middles[i % 2 if i > 5 else 2]) for i in range(3, 12_000)}
     points |= middles | {-i: (draw.uniform(-1e6, 1e6), draw.uniform(-1e6, 1e6)) for i in range(1, 121)}
-    with limited(spark, solver_rows=4096):
-        centers = coresets.kcenter_outlier_share(point_table(spark, points), 3, 120)
-    chosen = dict(rows_of(centers.select("point_id", "coords")))
+    centers = rows_of(coresets.kcenter_outlier_share(point_table(spark, points), 3, 120))
+    chosen = {point_id: coords for _, point_id, coords in centers}
     assert len(chosen) <= 3 and all(tuple(coords) == points[i] for i, coords in chosen.items())
-    assert brute_force.objective(points, chosen, 240) <= 3 * brute_force.objective(points, middles, 120)
+    # The strays use up the budget, so each square of side 18 has to be covered whole.
+    assert brute_force.objective(points, chosen, 120) <= 6 * 12
+    with limited(spark, solver_rows=256):
+        assert_rows(coresets.kcenter_outlier_share(point_table(spark, points), 3, 120), centers)
+
+
+@pytest.mark.parametrize("points", [{}, on_a_line(4), on_a_line(1, 1, 2, 2, 3), on_a_line(1e-9, 2e-9, 5e-9, 1e9, 2e9)])
+def test_a_share_of_outliers_among_very_few_points(spark, points):
+    chosen = dict(rows_of(coresets.kcenter_outlier_share(point_table(spark, points), 2, 1).drop("center_rank")))
+    assert brute_force.objective(points, chosen, 1) <= 6 * brute_force.optimum(points, 2, 1)
+
+
+def test_large_groups_share_their_jobs(spark):
+    points, jobs = blobs(3, 70), {}
+    solution = brute_force.solution(points, dict.fromkeys(points, 1.0), 3, 1)
+    score = brute_force.objective(points, {rank: points[i] for rank, i, *_ in solution}, 1)
+    for groups, task_rows in [(2, 1000), (8, 1000), (1, 60)]:
+        table = point_table(spark, points).withColumn(
+            "name", F.explode(F.lit([None, *range(1, groups)]).cast("array<int>"))
+        )
+        with limited(spark, solver_rows=20, task_rows=task_rows):
+            solve = partial(kcenter.kcenter_outliers_by, table, ["name"], 3, 1)
+            solved, jobs[groups] = with_job_count(spark, solve)
+        assert_rows(
+            solved.drop("coords"), [(name or None, *row, 70, score) for name in range(groups) for row in solution]
+        )
+    assert jobs[8] <= jobs[2] + 2
+
+
+def test_restarts_follow_the_rules_from_their_random_starts(spark, tmp_path):
+    points = dict(enumerate(blobs(4, 120).values()))
+    lines, rows_read = metered(line_table(spark, {"a": ["x,y", *(f"{x},{y}" for x, y in points.values())]}))
+    runs = rows_of(clustering.run_coreset_restarts(lines, str(tmp_path), k=2, z=3, shards=3, seeds=[7, -1, 12]))
+    assert rows_read.value == 121 and len({tuple(run[2]) for run in runs}) == 3
+    for seed, n_points, starts, centers, score, is_best in runs:
+        solution = brute_force.two_round_solution(points, 2, 3, 3, starts)
+        assert [start % 3 for start in starts] == [0, 1, 2] and centers == [row[1] for row in solution]
+        assert (n_points, score) == (120, brute_force.objective(points, {i: points[i] for i in centers}, 3))
+        assert is_best == ((score, seed) == min((run[4], run[0]) for run in runs))
+        if is_best:
+            expected = [(rank, i, points[i], *figures, seed) for rank, i, *figures in solution]
+            assert_rows(SnapshotTable(spark, tmp_path / "centers").read(), expected)
+    again = clustering.run_coreset_restarts(lines.repartition(2), str(tmp_path), k=2, z=3, shards=3, seeds=[12])
+    assert_rows(again.drop("is_best"), [run[:-1] for run in runs if run[0] == 12])
+
+
+def test_restarts_without_points_or_seeds(spark, tmp_path):
+    restart = partial(clustering.run_coreset_restarts, line_table(spark, {"a": ["x"]}), str(tmp_path), 2, 1, 2)
+    assert_rows(restart([4, 3]), [(3, 0, [], [], 0.0, True), (4, 0, [], [], 0.0, False)])
+    for seeds in ([], [1, 1], [0.5], [2**31]):
+        with pytest.raises(ValueError, match="seed"):
+            restart(seeds)
 
 
 def test_solver_comparison(spark):

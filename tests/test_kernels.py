@@ -88,6 +88,6 @@ def test_traversal_is_within_twice_the_optimum(points, k):
 @generated
 @given(point_sets(9), st.integers(1, 3), st.integers(0, 3))
 def test_tightest_cover_is_within_its_factor_of_the_optimum(points, k, z):
-    picks = greedy.tightest_cover(axes_of(points), np.ones(len(points)), k, z, 0.0).picks
+    _, picks = greedy.tightest_cover(axes_of(points), np.ones(len(points)), k, z, 0.0)
     reached = brute_force.objective(points, {pick: points[pick] for pick in picks}, z)
-    assert reached <= 3 * greedy.TIGHTNESS * brute_force.optimum(points, k, z)
+    assert reached <= 3 * 1.1 * brute_force.optimum(points, k, z)

@@ -6,7 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from ballspark.checkpoints import checkpoint_folder
+from ballspark.operators.centers import center_distances
+from ballspark.operators.evaluation import center_removal_impact
+from ballspark.plans.clustering import run_coreset_report
+from ballspark.plans.retail import run_retail_report
 from ballspark.queries.catalog import all_queries
+from ballspark.sources.outputs import SnapshotTable
+from tests.helpers import assert_rows, center_table, line_table, metered, on_a_line, point_table
 
 # The JVM does not compile longer methods, which makes them many times slower.
 JIT_LIMIT_BYTES = 8000
@@ -51,6 +57,32 @@ def test_no_join_lists_all_pairs(plan, name):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan(name))
 
 
+def test_a_retail_report_and_its_quarantine_come_from_one_read(spark, tmp_path):
+    # A made-up export.
+    lines, rows_read = metered(line_table(spark, {"a": ["", "1,A,x,1,d,1,10,N", "", "oops"]}))
+    assert_rows(run_retail_report(lines, str(tmp_path), 1), [(1, "A", 1, 4, 3, 1)])
+    assert_rows(SnapshotTable(spark, tmp_path / "quarantine").read().select("line"), [("",), ("",), ("oops",)])
+    assert rows_read.value == 4
+
+
+def test_a_coreset_report_reads_its_text_once_and_keeps_its_centers(spark, tmp_path):
+    lines, rows_read = metered(line_table(spark, {"a": ["x", "0", "1", "50", "51", "1,2"]}))
+    report = run_coreset_report(lines, str(tmp_path), k=2, z=0, shards=2, seed=5).first()
+    assert SnapshotTable(spark, tmp_path / "centers").read().count() == report.n_centers
+    assert (report.n_points, rows_read.value) == (4, 6)
+
+
+def test_many_centers_take_one_scan_of_the_points(spark):
+    points, rows_read = metered(point_table(spark, on_a_line(0.25, 1100)))
+    centers = center_table(spark, on_a_line(*range(1200)))
+    expected = [(i, rank, abs(x - rank)) for i, x in enumerate([0.25, 1100.0]) for rank in range(1200)]
+    assert_rows(center_distances(points, centers), expected)
+    assert_rows(
+        center_removal_impact(points, centers, 0).where("n_moved > 0"), [(0, 1, 0.5, 0.75), (1100, 1, 1.0, 1.0)]
+    )
+    assert rows_read.value == 4
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
