@@ -16,16 +16,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballspark.checkpoints import checkpoint
 from ballspark.operators.kcenter import kcenter_outliers
 from ballspark.operators.points import first_dimension, valid_points, valid_weighted_points
 from ballspark.operators.popularity import ALL_COUNTRIES
+from ballspark.operators.silhouettes import approx_silhouettes
+from ballspark.operators.suggestions import buyer_suggestions
 from ballspark.plans import clustering, customers, incremental, loading, models, retail
 from ballspark.queries.catalog import all_queries
 from ballspark.session import build_session
 from ballspark.sources.lines import read_lines, read_unordered_lines, stream_lines
 from ballspark.sources.outputs import SnapshotTable, publish
-from ballspark.sources.point_files import audit_point_files, point_set
+from ballspark.sources.point_files import audit_point_files, stored_point_set
 from ballspark.sources.tables import read_parquet, stream_parquet
 from ballspark.streaming import clustering as stream_clustering
 from ballspark.streaming import monitoring
@@ -54,6 +55,10 @@ OPTIONS = {
     "alpha": {"type": _at_least(0, float), "help": "widens the balls, for points that stand for others nearby"},
     "shards": {"type": _at_least(1), "help": "number of shards, each with its own coreset"},
     "shard_counts": {"type": _at_least(1), "nargs": "+", "help": "numbers of shards to compare"},
+    "seed": {"type": int, "help": "draw the shards and their starting points at random"},
+    "seeds": {"type": int, "nargs": "+", "help": "one run for each, with its own random starting points"},
+    "count": {"type": _at_least(1), "help": "most products per buyer"},
+    "max_rows": {"type": _at_least(0), "help": "most training rows that prototypes are chosen from; 0 for all"},
     "size": {"type": _at_least(1), "help": "most points in the summary or model"},
     "radius": {"type": _at_least(0, float), "help": "radius of the balls around the centers"},
     "dimension": {"type": _at_least(1), "help": "coordinates per point; text may leave it to its first point"},
@@ -72,9 +77,7 @@ OPTIONS = {
 def _point_rows(spark: SparkSession, source: str, text: bool, dimension: int | None) -> tuple[DataFrame, int]:
     """The rows of a point input, and the dimension: as given, or else that of its first point."""
     if text:
-        lines = read_lines(spark, source)
-        rows = checkpoint(point_set(lines, dimension))
-        log.info("skipped %d lines that hold no point", lines.count() - rows.count())
+        rows = stored_point_set(read_lines(spark, source), dimension)
     else:
         rows = read_parquet(spark, source, "points")
     return rows, dimension or first_dimension(rows)
@@ -128,9 +131,14 @@ def kcenter_file_reports(spark, source, output, k=3, z=1):
     clustering.run_kcenter_file_reports(read_lines(spark, source), output, k, z)
 
 
-def coreset_report(spark, source, output, k, z, shards, dimension=None):
+def coreset_report(spark, source, output, k, z, shards, dimension=None, seed=None):
     """Solve k-center with outliers on point files by way of weighted coresets."""
-    clustering.run_coreset_report(read_lines(spark, source), output, k, z, shards, dimension)
+    clustering.run_coreset_report(read_lines(spark, source), output, k, z, shards, dimension, seed)
+
+
+def coreset_restarts(spark, source, output, k, z, shards, seeds, dimension=None):
+    """Run the coreset solver on point files from several random starts, and keep the best centers."""
+    clustering.run_coreset_restarts(read_lines(spark, source), output, k, z, shards, seeds, dimension)
 
 
 def weighted_centers(spark, source, output, k, z, alpha=0.0, dimension=None):
@@ -156,6 +164,17 @@ def compare_solvers(spark, source, output, k, z, shards, text=False, dimension=N
     publish(clustering.compare_solvers(_points(spark, source, dimension, text), k, z, shards), f"{output}/comparison")
 
 
+def silhouettes(spark, source, output, dimension, centers, set_name):
+    """Estimate for every point how much better its own cluster fits it than the next best."""
+    center_set = _center_set(spark, centers, set_name, dimension)
+    publish(approx_silhouettes(_points(spark, source, dimension), center_set), f"{output}/silhouettes")
+
+
+def suggest_products(spark, source, output, count=5):
+    """List for every buyer the most popular products of their country that they have not bought."""
+    publish(buyer_suggestions(read_parquet(spark, source, "invoice_lines"), count), f"{output}/suggestions")
+
+
 def customer_segments(spark, source, output, k):
     """Divide the buyers of a transaction table into k segments."""
     publish(customers.customer_segments(read_parquet(spark, source, "invoice_lines"), k), f"{output}/segments")
@@ -167,10 +186,10 @@ def customer_outliers(spark, source, output, k, z, shards):
     publish(customers.customer_outliers(transactions, k, z, shards), f"{output}/outliers")
 
 
-def learn_prototypes(spark, source, output, dimension, size=200):
+def learn_prototypes(spark, source, output, dimension, size=200, max_rows=1000):
     """Learn labelled prototypes from the labelled rows of a vector table."""
     training = _vectors(spark, source, dimension).dropna(subset="label")
-    publish(models.learn_prototypes(training, size), f"{output}/prototypes")
+    publish(models.learn_prototypes(training, size, max_rows or None), f"{output}/prototypes")
 
 
 def classify(spark, source, output, dimension, model):
@@ -191,7 +210,7 @@ def score_outliers(spark, source, output, dimension, model):
 
 
 def merge_popularity(spark, source, output, before=None):
-    """Merge the months of a transaction table that are not merged yet into stored popularity."""
+    """Merge the deliveries of a transaction table that are new or have grown into stored popularity."""
     incremental.PopularityStore(spark, output).catch_up(read_parquet(spark, source, "invoice_lines"), before)
 
 
@@ -281,10 +300,13 @@ JOBS = (
     kcenter_report,
     kcenter_file_reports,
     coreset_report,
+    coreset_restarts,
     weighted_centers,
     label_points,
     shard_count_sweep,
     compare_solvers,
+    silhouettes,
+    suggest_products,
     customer_segments,
     customer_outliers,
     learn_prototypes,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballspark.operators import evaluation, kmeans, recentering
+from ballspark.operators import evaluation, kmeans, recentering, silhouettes
 from ballspark.operators.points import with_axes
 from ballspark.operators.traversal import farthest_first
 from ballspark.queries.inputs import SPACE_DIMENSION, centers, points, weighted_points
@@ -166,3 +166,8 @@ def trimmed_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_objective(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every center set's estimated objective when 0.1%, 1% or 5% of the points are outliers."""
     return evaluation.approx_objective(points(spark, sf_dir), centers(spark, sf_dir), per_mille=[1, 10, 50])
+
+
+def approx_silhouettes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An estimate of every point's silhouette under the current centers."""
+    return silhouettes.approx_silhouettes(points(spark, sf_dir), centers(spark, sf_dir, "current"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballspark.checkpoints import scratch_folder
-from ballspark.operators import audiences, partitioning, popularity, sketches
+from ballspark.operators import audiences, partitioning, popularity, sketches, suggestions
 from ballspark.plans.retail import add_pair_sketches, transaction_report
 from ballspark.queries.inputs import invoices
 from ballspark.queries.sql_parts import PURCHASES
@@ -225,3 +225,19 @@ def approx_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_pair_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Buyers and pairs for every roll-up of countries and months, estimated from stored sketches."""
     return add_pair_sketches(invoices(spark, sf_dir), scratch_folder(spark, "pair-sketches"))
+
+
+BUYER_SUGGESTIONS_SQL = f"""WITH {PURCHASES}, chart AS (
+    SELECT country, product_id, count(DISTINCT customer_id) AS popularity FROM purchases GROUP BY ALL
+), homes AS (
+    SELECT customer_id, country FROM purchases WHERE country IS NOT NULL GROUP BY customer_id, country
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(DISTINCT product_id) DESC, country) = 1
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY popularity DESC, product_id)::INT AS rank,
+       country, product_id, popularity
+FROM homes JOIN chart USING (country) ANTI JOIN purchases USING (customer_id, product_id) QUALIFY rank <= 5"""
+
+
+def buyer_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every buyer, the five most popular products of their country that they have not bought yet."""
+    return suggestions.buyer_suggestions(invoices(spark, sf_dir), 5)

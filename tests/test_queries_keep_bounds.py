@@ -3,12 +3,15 @@
 import math
 
 import duckdb
+import numpy as np
 import pytest
 
+from ballspark.kernels import greedy
 from ballspark.queries import sql_parts
 from ballspark.queries.catalog import all_queries
 from ballspark.queries.retail import PRODUCT_POPULARITY_SQL
 from ballspark.sources.tables import SCHEMAS, table_path
+from tests import brute_force
 
 
 @pytest.fixture(scope="module")
@@ -112,9 +115,66 @@ def test_streamed_centers(ask):
     assert ratio <= 24
 
 
-def test_objective_for_a_share_of_outliers_is_exact(ask):
-    stated, exact = ask("kcenter_outlier_share", sql_parts.POINTS)(
+def test_objective_for_a_share_of_outliers_is_exact_and_within_its_factor(ask):
+    about = ask("kcenter_outlier_share", sql_parts.POINTS)
+    stated, exact = about(
         "SELECT max(objective), min(list_distance(coords, [x1, x2, x3])) AS gap FROM p, result "
         "GROUP BY p.point_id ORDER BY gap DESC OFFSET (SELECT count(*) // 50 FROM p)"
     )
     assert math.isclose(stated, exact)
+    # Greedy cover fails only below the optimal radius.
+    axes = np.array(about("SELECT list(coords) FROM p")[0]).T.copy()
+    assert greedy.cover(axes, np.ones(axes.shape[1]), 8, greedy.Guess(stated / 6)).uncovered > axes.shape[1] // 100
+
+
+def test_estimated_silhouettes(ask):
+    about = ask("approx_silhouettes", sql_parts.POINTS, sql_parts.CURRENT_CENTERS, sql_parts.ASSIGNED)
+    (rows,) = about(
+        "SELECT list((coords, center_rank, silhouette_estimate)) "
+        "FROM nearest FULL JOIN result USING (point_id, center_rank)"
+    )
+    coords, clusters, estimates = map(np.array, zip(*rows, strict=True))
+    errors = np.abs(estimates - brute_force.silhouettes(coords, clusters))
+    assert errors.max() <= 0.05 and np.quantile(errors, 0.95) <= 0.01
+
+
+def test_shards_are_even(ask):
+    about = ask(
+        "assign_shards",
+        "sizes AS (SELECT shard, count(*) AS size FROM result FULL JOIN points USING (point_id) GROUP BY ALL)",
+    )
+    shards, least, most, mean = about("SELECT list(shard ORDER BY shard), min(size), max(size), avg(size) FROM sizes")
+    assert shards == list(range(16)) and max(mean - least, most - mean) <= 1 + 5 * math.sqrt(mean)
+
+
+def test_estimated_pair_counts(ask):
+    exact = """exact AS (
+        SELECT country, date_trunc('month', invoice_ts)::DATE AS month, count(DISTINCT customer_id) AS customers,
+               count(DISTINCT (product_id, customer_id)) AS pairs
+        FROM purchases WHERE country IS NOT NULL AND invoice_ts IS NOT NULL GROUP BY CUBE (1, 2)
+    )"""
+    all_near, share_close = ask("approx_pair_counts", sql_parts.PURCHASES, exact)(
+        """SELECT bool_and(coalesce(abs(guess - truth) <= greatest(5, 0.1 * truth), false)),
+                  avg((abs(guess - truth) <= greatest(1, 0.05 * truth))::INT)
+        FROM (
+            SELECT unnest([customers_estimate, pairs_estimate]) AS guess, unnest([customers, pairs]) AS truth
+            FROM result r FULL JOIN exact e
+            ON r.country IS NOT DISTINCT FROM e.country AND month_start IS NOT DISTINCT FROM month
+        )"""
+    )
+    assert all_near and share_close >= 0.95
+
+
+def test_unusual_customers_are_buyers_in_order_of_distance(ask):
+    about = ask("customer_outliers", sql_parts.PURCHASES)
+    assert about(
+        "SELECT list(outlier_rank ORDER BY distance DESC, customer_id), count(DISTINCT typical_customer_id) <= 8, "
+        "bool_and(customer_id <> typical_customer_id) FROM result SEMI JOIN purchases USING (customer_id)"
+    ) == (list(range(1, 21)), True, True)
+
+
+def test_compared_solvers_keep_their_factors(ask):
+    (objectives,) = ask("solver_comparison", sql_parts.POINTS)("SELECT map(list(solver), list(objective)) FROM result")
+    assert objectives.keys() == {"direct", "two_round", "farthest_first"}
+    assert objectives["direct"] <= 6 * min(objectives.values())
+    assert objectives["two_round"] <= 24 * min(objectives.values())
