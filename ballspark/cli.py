@@ -1,21 +1,14 @@
-"""The command line: ``python -m ballspark JOB INPUT OUTPUT [options]``.
-
-Each job is a function of a session and its options. Its name, options, defaults and help text come
-from its signature and docstring. Arguments are checked before Spark starts.
-"""
+"""The command line: ``python -m ballspark JOB INPUT OUTPUT [options]``."""
 
 from __future__ import annotations
 
-import argparse
 import datetime
-import inspect
-import logging
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballspark.commands import at_least, job_parser, run_job
 from ballspark.operators.kcenter import kcenter_outliers
 from ballspark.operators.points import first_dimension, valid_points, valid_weighted_points
 from ballspark.operators.popularity import ALL_COUNTRIES
@@ -23,7 +16,6 @@ from ballspark.operators.silhouettes import approx_silhouettes
 from ballspark.operators.suggestions import buyer_suggestions
 from ballspark.plans import clustering, customers, incremental, loading, models, retail
 from ballspark.queries.catalog import all_queries
-from ballspark.session import build_session
 from ballspark.sources.lines import read_lines, read_unordered_lines, stream_lines
 from ballspark.sources.outputs import SnapshotTable, publish
 from ballspark.sources.point_files import audit_point_files, stored_point_set
@@ -31,37 +23,26 @@ from ballspark.sources.tables import read_parquet, stream_parquet
 from ballspark.streaming import clustering as stream_clustering
 from ballspark.streaming import monitoring
 from ballspark.streaming import retail as stream_retail
-from ballspark.timing import log, timed
-
-
-def _at_least(minimum: int, kind: type = int) -> Callable[[str], float]:
-    def number(text: str) -> float:
-        if not minimum <= kind(text) < math.inf:
-            raise argparse.ArgumentTypeError(f"must be a finite number of at least {minimum}")
-        return kind(text)
-
-    return number
-
 
 OPTIONS = {
-    "partitions": {"type": _at_least(1), "help": "least number of tasks that parse the lines"},
+    "partitions": {"type": at_least(1), "help": "least number of tasks that parse the lines"},
     "top": {"type": int, "help": "number of products to list; 0 lists all, a negative number none"},
     "country": {"help": f"count only this country; {ALL_COUNTRIES!r} turns the filter off"},
     "strict": {"action": "store_true", "help": "fail on a faulty line instead of setting it aside"},
     "header": {"action": "store_true", "help": "skip the first line of every file"},
     "quote": {"help": "character that may enclose a field with commas in it"},
-    "k": {"type": _at_least(1), "help": "most centers"},
-    "z": {"type": _at_least(0), "help": "number of outliers"},
-    "alpha": {"type": _at_least(0, float), "help": "widens the balls, for points that stand for others nearby"},
-    "shards": {"type": _at_least(1), "help": "number of shards, each with its own coreset"},
-    "shard_counts": {"type": _at_least(1), "nargs": "+", "help": "numbers of shards to compare"},
+    "k": {"type": at_least(1), "help": "most centers"},
+    "z": {"type": at_least(0), "help": "number of outliers"},
+    "alpha": {"type": at_least(0, float), "help": "widens the balls, for points that stand for others nearby"},
+    "shards": {"type": at_least(1), "help": "number of shards, each with its own coreset"},
+    "shard_counts": {"type": at_least(1), "nargs": "+", "help": "numbers of shards to compare"},
     "seed": {"type": int, "help": "draw the shards and their starting points at random"},
     "seeds": {"type": int, "nargs": "+", "help": "one run for each, with its own random starting points"},
-    "count": {"type": _at_least(1), "help": "most products per buyer"},
-    "max_rows": {"type": _at_least(0), "help": "most training rows that prototypes are chosen from; 0 for all"},
-    "size": {"type": _at_least(1), "help": "most points in the summary or model"},
-    "radius": {"type": _at_least(0, float), "help": "radius of the balls around the centers"},
-    "dimension": {"type": _at_least(1), "help": "coordinates per point; text may leave it to its first point"},
+    "count": {"type": at_least(1), "help": "most products per buyer"},
+    "max_rows": {"type": at_least(0), "help": "most training rows that prototypes are chosen from; 0 for all"},
+    "size": {"type": at_least(1), "help": "most points in the summary or model"},
+    "radius": {"type": at_least(0, float), "help": "radius of the balls around the centers"},
+    "dimension": {"type": at_least(1), "help": "coordinates per point; text may leave it to its first point"},
     "text": {"action": "store_true", "help": "the input is text with one point per line, not Parquet"},
     "centers": {"help": "Parquet table of center sets"},
     "set_name": {"help": "the center set to use"},
@@ -69,7 +50,7 @@ OPTIONS = {
     "before": {"type": datetime.date.fromisoformat, "help": "leave out the month of this date and later ones"},
     "model": {"help": "output folder of the job that learned the model"},
     "every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
-    "files_per_batch": {"type": _at_least(1), "help": "most files in one batch"},
+    "files_per_batch": {"type": at_least(1), "help": "most files in one batch"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -330,27 +311,6 @@ JOBS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job. An option without a default is required."""
-    parser = argparse.ArgumentParser(prog="ballspark", description="Product popularity and k-center clustering.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("source", metavar="INPUT", help="file, folder or pattern to read")
-        command.add_argument("output", metavar="OUTPUT", help="folder for the output tables")
-        for option in list(inspect.signature(job).parameters.values())[3:]:
-            presence = {"required": True} if option.default is option.empty else {"default": option.default}
-            command.add_argument("--" + option.name.replace("_", "-"), **OPTIONS[option.name], **presence)
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    log.setLevel(logging.INFO)
-    spark = build_session(f"ballspark {job.__name__}")
-    with timed(job.__name__):
-        job(spark, **options)
+    run_job(job_parser("ballspark", "Product popularity and k-center clustering.", JOBS, OPTIONS), arguments)
