@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
@@ -27,7 +27,7 @@ from ballspark.llm.hash_arrays import HashArrays
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.ngram_counts import BOUNDARY, STATISTICS, Placement, Tokens, count_ngrams, count_words, token_blocks
 from ballspark.llm.packets import shard_count
-from ballspark.llm.storage import WorkerFolder, publish_file, read_file
+from ballspark.llm.storage import WorkerFolder, publish_file, qualified, read_file
 from ballspark.llm.texts import offsets_of, run_sums, text_bytes
 
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, perplexity double"
@@ -51,8 +51,9 @@ class LanguageModel:
     tallies: list[list[int]]
 
     @classmethod
-    def load(cls, folder: str) -> LanguageModel:
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
         """The model that was last trained into ``folder``."""
+        folder = qualified(spark, folder)
         return cls(**json.loads(read_file(f"{folder}/model.json")) | {"folder": folder})
 
     @property
@@ -81,12 +82,13 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     bytes per distinct n-gram. Without any row, it gives every token the probability 1.
     """
     require_integer("order", order, 1)
-    folder, name = folder or scratch_folder(docs.sparkSession, "language-model"), uuid.uuid4().hex
+    spark, name = docs.sparkSession, uuid.uuid4().hex
+    folder = qualified(spark, folder) if folder else scratch_folder(spark, "language-model")
     texts = docs.select(text_bytes().alias("text"))
     words, *grams = _array_folders(folder, name, order)
     word_shards, vocabulary_size, slot_tokens = count_words(texts, words)
     placement = Placement.of(shard_count(texts, sum(slot_tokens), order + 1), slot_tokens)
-    tallies = count_ngrams(texts, grams, WorkerFolder.of(docs.sparkSession, words), word_shards, placement)
+    tallies = count_ngrams(texts, grams, WorkerFolder.of(spark, words), word_shards, placement)
     model = LanguageModel(folder, name, vocabulary_size, word_shards, placement.shards, slot_tokens, tallies)
     publish_file(f"{folder}/model.json", [json.dumps(asdict(model)).encode()])
     return model

@@ -29,6 +29,12 @@ def materialize(df: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, earlier)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path as Spark reads it, which means the same on every machine."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 def mounted_path(uri: str) -> str | None:
     """The path under which the operating system reaches ``uri``, or None if it lies in a remote store."""
     parts = urlparse(uri)

@@ -1,14 +1,17 @@
 """The Kneser-Ney model against one built from dictionaries."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ballspark.llm import queries
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.language_model import LanguageModel, score_documents, train_language_model
 from ballspark.llm.ngram_counts import SLOTS, Placement
+from ballspark.llm.storage import WorkerFolder
 from tests.conftest import limited
 from tests.helpers import assert_rows
 from tests.llm.brute_force import END, START, KneserNey
@@ -34,7 +37,7 @@ def test_odd_rows_at_other_orders(spark, tmp_path, order):
     training = rows[::2] + rows[-5:]
     with limited(spark, task_rows=500):
         train_language_model(doc_table(spark, training, clashing=True), order, str(tmp_path))
-    scored = score_documents(doc_table(spark, rows, clashing=True), LanguageModel.load(str(tmp_path)))
+    scored = score_documents(doc_table(spark, rows, clashing=True), LanguageModel.load(spark, str(tmp_path)))
     model = KneserNey([text for _, text in training], order)
     assert_rows(scored.select(*SCORES), [(doc_id, *model.scores(text)) for doc_id, text in rows])
 
@@ -54,6 +57,15 @@ def test_a_word_with_a_third_of_all_tokens_is_spread_over_shards():
     assert np.bincount(placement.shard(gram, sequence_hashes(gram))).max() < 11_000
 
 
+def test_arrays_in_a_remote_store_are_shipped_to_the_workers(spark, tmp_path, monkeypatch):
+    (tmp_path / "0").write_text("content")
+    with monkeypatch.context() as patch:
+        patch.setattr("ballspark.llm.storage.mounted_path", lambda uri: None)
+        folder = WorkerFolder.of(spark, f"file:{tmp_path}")
+    (path,) = spark.range(1).select(F.udf(lambda _: folder.path())("id")).first()
+    assert path != str(tmp_path) and Path(path, "0").read_text() == "content"
+
+
 def test_empty_table(spark):
     model = train_language_model(doc_table(spark, []))
     assert_rows(score_documents(doc_table(spark, []), model), [])
