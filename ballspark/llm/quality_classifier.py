@@ -11,6 +11,7 @@ Fitting runs on a bounded sample. The fitted network has about 5,000 numbers and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ ECHO, PADDING = 256, 512
 
 CHUNKS_AT_ONCE = 64
 EXAMPLES_PER_LABEL = 12
+CHUNKS_PER_EXAMPLE = 64
 LEARNING_RATE = 0.03
 
 
@@ -77,9 +79,8 @@ class Network:
         features = _pooled(np.maximum(peaks - self.thresholds, 0), offsets)
         return sigmoid(features @ self.weights + self.bias)
 
-    def gradient(self, texts: Texts, labels: np.ndarray) -> Network:
+    def gradient(self, chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Network:
         """The slope of the mean log loss. It flows back only through each filter's strongest place in a chunk."""
-        chunks, offsets = chunks_of(texts)
         by_place = (self._responses(own).transpose(1, 2, 3, 0) for own in _in_slices(chunks))
         places = np.vstack([own.reshape(-1, FILTERS, CHUNK).argmax(axis=2) for own in by_place])
         symbols = sliding_window_view(chunks, WIDTH, axis=1)[np.arange(len(chunks))[:, None], places]
@@ -116,14 +117,19 @@ class Network:
 
 
 def fit_network(sample: TrainingSample, steps: int, seed: int) -> Network:
-    """Adam on batches with as many texts of one label as of the other, then a shift to their true shares."""
+    """Adam on batches with as many texts of one label as of the other, then a shift to their true shares.
+
+    A step sees up to ``CHUNKS_PER_EXAMPLE`` chunks of a text, drawn anew from all of it, which bounds its time.
+    """
     draw = np.random.default_rng(seed)
     network, labels = Network.random(draw), np.repeat(LABELS, EXAMPLES_PER_LABEL)
     moments = [np.zeros((2, *array.shape)) for array in network.arrays()]
     turns = [np.resize(draw.permutation(len(own)), (steps, EXAMPLES_PER_LABEL)) for own in sample.texts]
+    chunked = cache(lambda text: chunks_of(Texts.of(pa.array([text])))[0])
     for step in range(steps):
         batch = [sample.texts[label][row] for label in LABELS for row in turns[label][step]]
-        gradient = network.gradient(Texts.of(pa.array(batch)), labels)
+        shown = [draw.choice(own, min(len(own), CHUNKS_PER_EXAMPLE), replace=False) for own in map(chunked, batch)]
+        gradient = network.gradient(np.vstack(shown), offsets_of([len(own) for own in shown]), labels)
         rate = LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
         for array, slope, (mean, square) in zip(network.arrays(), gradient.arrays(), moments, strict=True):
             mean += 0.1 * (slope - mean)

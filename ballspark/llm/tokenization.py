@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,21 @@ STANDARD_MODEL = "piece_bpe_32k.model"
 # Large, so that a word is searched once for many occurrences.
 BLOCK_BYTES = 6 << 20
 WORDS_AT_ONCE = 4096
+STRETCH_BYTES = 240
+
+
+class _Frontier(NamedTuple):
+    """What a search has to remember, with one column per word. Row r is about the last r bytes so far.
+
+    Attributes:
+        hashes: the hash of those bytes.
+        best: the score of the best path that ends before them.
+        last_piece: the last piece of that path.
+    """
+
+    hashes: np.ndarray
+    best: np.ndarray
+    last_piece: np.ndarray
 
 
 class Tokenizer:
@@ -84,14 +100,33 @@ class Tokenizer:
         return pa.concat_arrays(spelled).take(np.argsort(order, kind="stable"))
 
     def _search(self, letters: np.ndarray) -> pa.ListArray:
-        """The best path through each of some equally long words, which are the columns of ``letters``."""
+        """The best path through each of some equally long words, which are the columns of ``letters``.
+
+        Very long words are mostly runs of one pattern, so a stretch that comes again with the same frontier
+        is not searched again.
+        """
+        length, count = letters.shape
+        no_hashes = np.zeros((self.longest + 1, count), np.uint64)
+        frontier = _Frontier(no_hashes, np.zeros((1, count)), np.full((1, count), NO_PIECE, np.int32))
+        searched, backpointers = {}, []
+        for first in range(0, length, STRETCH_BYTES):
+            stretch = letters[first : first + STRETCH_BYTES]
+            situation = first and tuple(array.tobytes() for array in (stretch, *frontier))
+            if situation not in searched:
+                searched[situation] = self._advance(stretch, frontier)
+            own, frontier = searched[situation]
+            backpointers.append(own)
+        return self._traced(np.vstack(backpointers))
+
+    def _advance(self, letters: np.ndarray, frontier: _Frontier) -> tuple[np.ndarray, _Frontier]:
+        """For each further byte of the words, the last piece of the best path up to it; and the new frontier."""
         length, count = letters.shape
-        words = np.arange(count)
-        # Row r of these two is about all of a word but its last r bytes, so each step reads the rows below it.
-        best, last_piece = np.zeros((length + 1, count)), np.full((length + 1, count), NO_PIECE, np.int32)
-        hashes = np.zeros((self.longest + 1, count), np.uint64)
+        words, hashes = np.arange(count), frontier.hashes.copy()
+        # Rows are filled from the bottom up, so the ever shorter beginnings of a word lie below each row.
+        best = np.vstack([np.empty((length, count)), frontier.best])
+        last_piece = np.vstack([np.empty((length, count), np.int32), frontier.last_piece])
         for row, letter in zip(range(length - 1, -1, -1), letters, strict=True):
-            span = min(length - row, self.longest)
+            span = min(len(best) - row - 1, self.longest)
             before = slice(row + 1, row + 1 + span)
             hashes[1 : span + 1] = (hashes[:span] + (letter + np.uint64(1))) * P1
             pieces = self.keys.find(hashes[1 : span + 1])
@@ -102,13 +137,18 @@ class Tokenizer:
             choice, as_byte = totals.argmax(axis=0) * count + words, best[row + 1] + self.byte_gain
             best[row] = np.maximum(totals.take(choice), as_byte)
             last_piece[row] = np.where(best[row] > as_byte, pieces.take(choice), self.byte_ids.take(letter))
+        reach = slice(self.longest)
+        return last_piece[length - 1 :: -1], _Frontier(hashes, best[reach] - best[0], last_piece[reach])
 
-        on_path, rows = np.zeros((length, count), bool), np.zeros(count, np.int64)
+    def _traced(self, backpointers: np.ndarray) -> pa.ListArray:
+        """Follow the backpointers of all words from their ends."""
+        length, count = backpointers.shape
+        on_path, words, rows = np.zeros((length, count), bool), np.arange(count), np.full(count, length - 1)
         while len(words):
             on_path[rows, words] = True
-            rows += self.lengths.take(last_piece[rows, words])
-            words, rows = words[rows < length], rows[rows < length]
-        return pa.ListArray.from_arrays(offsets_of(on_path.sum(axis=0)), last_piece[-2::-1].T[on_path[::-1].T])
+            rows -= self.lengths.take(backpointers[rows, words])
+            words, rows = words[rows >= 0], rows[rows >= 0]
+        return pa.ListArray.from_arrays(offsets_of(on_path.sum(axis=0)), backpointers.T[on_path.T])
 
 
 @lru_cache(maxsize=2)

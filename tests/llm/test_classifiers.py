@@ -80,7 +80,7 @@ def test_the_gradient_is_the_slope_of_the_loss():
     def loss():
         return -np.log(np.abs(1 - labels - network.probabilities(texts))).mean()
 
-    for array, slope in zip(network.arrays(), network.gradient(texts, labels).arrays(), strict=True):
+    for array, slope in zip(network.arrays(), network.gradient(*chunks_of(texts), labels).arrays(), strict=True):
         before, nudge = loss(), draw.normal(0, 1e-8, array.shape)
         array += nudge
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3, abs=0)

@@ -56,6 +56,12 @@ def test_every_piece_and_random_joins_of_pieces(library):
     assert encoded(load_tokenizer(), texts) == library.encode(texts)
 
 
+def test_very_long_words(library):
+    soup = "".join(random.Random(0).choices("acgt", k=3000))
+    texts = ["a" * 200_001, "na" * 50_000 + soup, " " * 100_003 + "x", "the" * 30_000]
+    assert encoded(load_tokenizer(), texts) == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_likeliest_path():
     draw = random.Random(0)
     words = [draw.choice(["", "▁"]) + "".join(draw.choices("abcé", k=draw.randrange(1, 6))) for _ in range(300)]
