@@ -78,7 +78,7 @@ def _parcels(fingerprints: DataFrame, balls: Balls, bucket_variants: int) -> Dat
     checksums = array_literal([sums.tolist() for _, sums in balls.flips_within_cell], "array<int>")
     reached = F.array_distinct(F.transform(checksums[F.col("spent")], lambda value: value.bitwiseAND(last_slice)))
     parts = visits.withColumn("part", F.explode(F.when(last_slice == 0, F.array(F.lit(0))).otherwise(reached)))
-    own_slice = _checksum_column("fingerprint").bitwiseXOR(F.col("part")).bitwiseAND(last_slice)
+    own_slice = _own_checksum(balls.cell_bits).bitwiseXOR(F.col("part")).bitwiseAND(last_slice)
     bucket = F.shiftleft("cell", CHECKSUM_BITS) + F.when(last_slice == 0, 0).otherwise(own_slice)
     return parts.select(bucket.alias("bucket"), "fingerprint", "spent", "part", "slices")
 
@@ -143,9 +143,10 @@ def _checksums(values: np.ndarray) -> np.ndarray:
     return (np.bitwise_count(values[:, None] & CHECKSUM_MASKS) & 1) @ (1 << np.arange(CHECKSUM_BITS))
 
 
-def _checksum_column(name: str) -> Column:
-    masks = enumerate(CHECKSUM_MASKS.view(np.int64).tolist())
-    return F.expr(" + ".join(f"shiftleft(bit_count({name} & {mask}L) & 1, {bit})" for bit, mask in masks))
+def _own_checksum(cell_bits: int) -> Column:
+    """The checksum of a fingerprint's bits below its cell."""
+    masks = enumerate((CHECKSUM_MASKS << cell_bits >> cell_bits).tolist())
+    return F.expr(" + ".join(f"shiftleft(bit_count(fingerprint & {mask}L) & 1, {bit})" for bit, mask in masks))
 
 
 def _maybe_among(values: np.ndarray, few: np.ndarray) -> np.ndarray:

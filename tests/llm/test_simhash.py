@@ -42,6 +42,15 @@ def test_links_connect_what_all_pairs_would(spark, radius, task_rows):
     assert brute_force.groups_of(prints, links) == brute_force.hamming_groups(prints, radius)
 
 
+def test_pairs_across_crowded_cells_still_meet(spark):
+    draw = random.Random(0)
+    ends = [draw.getrandbits(48) for _ in range(200)]
+    pairs = {frozenset([end, end ^ 1 << draw.randrange(58, 64) ^ 3 << draw.randrange(57)]) for end in ends}
+    with limited(spark, task_rows=20_000):
+        links = hamming_links(print_table(spark, frozenset().union(*pairs)), 400, 3).collect()
+    assert {frozenset(end % 2**64 for end in link) for link in links} == pairs
+
+
 def test_a_large_group_of_near_copies_is_spread_over_buckets(spark):
     draw, balls = random.Random(0), Balls(3, 6)
     prints = {flipped(draw, 12345, 3) for _ in range(300)}
