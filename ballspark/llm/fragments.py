@@ -20,7 +20,7 @@ from ballspark.kernels.arrays import blocks
 from ballspark.limits import Limits
 from ballspark.llm.documents import KEY, KEY_FIELDS
 from ballspark.llm.hashing import P1, P2, range_hashes, sequence_hashes
-from ballspark.llm.packets import PACKET_FIELDS, pack, reduce_shards, shard_count, unpack
+from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
 from ballspark.llm.storage import materialize
 from ballspark.llm.texts import Texts, run_starts, text_blocks
 
@@ -77,11 +77,11 @@ def sort_out_fragments(pieces: DataFrame, window: int, anchor_bytes: int, anchor
     """
     n_windows, foreseen = _preview(pieces, window, anchor_bytes, anchor_fragments)
     n_fragments = 2 * n_windows / (window - anchor_bytes + 2)
-    shards = shard_count(pieces, n_fragments, columns=8)
+    shards = Shards.of(pieces, n_fragments, columns=8)
 
     def packed(runs: Runs, shard_hash: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
         columns = [runs.id, runs.text_hash.astype(np.uint32), runs.start, runs.windows, *more]
-        return pack(columns, shard_hash.view(np.uint64) % shards)
+        return shards.pack(columns, shard_hash.view(np.uint64) % shards.count)
 
     def by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(_cut_all(batches, window, anchor_bytes), PACKED_BYTES):
@@ -113,8 +113,8 @@ def sort_out_fragments(pieces: DataFrame, window: int, anchor_bytes: int, anchor
         nothing = np.zeros(len(copies.id), np.int64)
         yield copies.to_arrow(kind=nothing + COPY, anchor=nothing, anchor_at=nothing)
 
-    sorted_out = reduce_shards(pieces.mapInArrow(by_anchor, PACKET_FIELDS), by_document, PACKET_FIELDS)
-    return materialize(reduce_shards(sorted_out, as_rows, f"{RUN_FIELDS}, kind long, anchor long, anchor_at long"))
+    sorted_out = shards.reduce(pieces.mapInArrow(by_anchor, PACKET_FIELDS), by_document, PACKET_FIELDS)
+    return materialize(shards.reduce(sorted_out, as_rows, f"{RUN_FIELDS}, kind long, anchor long, anchor_at long"))
 
 
 def _preview(pieces: DataFrame, window: int, anchor_bytes: int, anchor_fragments: int) -> tuple[int, np.ndarray]:

@@ -26,7 +26,7 @@ from ballspark.llm.documents import with_fields
 from ballspark.llm.hash_arrays import HashArrays
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.ngram_counts import BOUNDARY, STATISTICS, Placement, Tokens, count_ngrams, count_words, token_blocks
-from ballspark.llm.packets import shard_count
+from ballspark.llm.packets import Shards
 from ballspark.llm.storage import WorkerFolder, publish_file, qualified, read_file
 from ballspark.llm.texts import offsets_of, run_sums, text_bytes
 
@@ -87,8 +87,9 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     texts = docs.select(text_bytes().alias("text"))
     words, *grams = _array_folders(folder, name, order)
     word_shards, vocabulary_size, slot_tokens = count_words(texts, words)
-    placement = Placement.of(shard_count(texts, sum(slot_tokens), order + 1), slot_tokens)
-    tallies = count_ngrams(texts, grams, WorkerFolder.of(spark, words), word_shards, placement)
+    shards = Shards.of(texts, sum(slot_tokens), order + 1)
+    placement = Placement.of(shards.count, slot_tokens)
+    tallies = count_ngrams(texts, grams, WorkerFolder.of(spark, words), word_shards, shards, placement)
     model = LanguageModel(folder, name, vocabulary_size, word_shards, placement.shards, slot_tokens, tallies)
     publish_file(f"{folder}/model.json", [json.dumps(asdict(model)).encode()])
     return model

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ballspark.llm.hash_arrays import HashArrays, write_shard
 from ballspark.llm.hashing import SEED, range_hashes, sequence_hashes
-from ballspark.llm.packets import PACKET_FIELDS, pack, reduce_shards, shard_count, unpack
+from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
 from ballspark.llm.storage import WorkerFolder, materialize
 from ballspark.llm.texts import offsets_of, run_starts, run_sums, text_blocks
 
@@ -99,12 +99,12 @@ class Placement:
 def count_words(texts: DataFrame, folder: str) -> tuple[int, int, list[int]]:
     """Store every token's number and count. Returns the shard count, the distinct tokens, and tokens by slot."""
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = shard_count(texts, n_bytes / BYTES_PER_NEW_WORD, columns=2)
+    shards = Shards.of(texts, n_bytes / BYTES_PER_NEW_WORD, columns=2)
 
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in token_blocks(batches):
             words, counts = np.unique(tokens.hashes, return_counts=True)
-            yield pack([words, counts], words % shards)
+            yield shards.pack([words, counts], words % shards.count)
 
     def store(shard: int, packets: list[bytes]) -> Iterator[pa.RecordBatch]:
         words, counts = unpack(packets, 2)
@@ -112,22 +112,22 @@ def count_words(texts: DataFrame, folder: str) -> tuple[int, int, list[int]]:
         first = np.flatnonzero(run_starts(words[order]))
         words, counts = words[order[first]].view(np.uint64), run_sums(counts[order], np.append(first, len(order)))
         # Frequent words get small numbers, which pack tighter.
-        numbers = np.argsort(np.argsort(-counts, kind="stable")) * shards + shard + BOUNDARY + 1
+        numbers = np.argsort(np.argsort(-counts, kind="stable")) * shards.count + shard + BOUNDARY + 1
         numbers[words == END_HASH] = BOUNDARY
         write_shard(f"{folder}/{shard}", words, [numbers, counts], np.uint64)
         by_slot = pa.table({"slot": numbers % SLOTS, "count": counts}).group_by("slot", use_threads=False)
         yield from by_slot.aggregate([("count", "sum"), ([], "count_all")]).to_batches()
 
-    packets = _to_every_shard(texts.mapInArrow(count_block, PACKET_FIELDS), shards)
-    stored = materialize(reduce_shards(packets, store, "slot long, count_sum long, count_all long"))
+    packets = texts.mapInArrow(count_block, PACKET_FIELDS)
+    stored = materialize(shards.reduce(packets, store, "slot long, count_sum long, count_all long"))
     slots, tokens, words = (column.to_numpy() for column in stored.groupBy("slot").sum(*stored.columns[1:]).toArrow())
     slot_tokens = np.zeros(SLOTS, np.int64)
     slot_tokens[slots] = tokens
-    return shards, int(words.sum()), slot_tokens.tolist()
+    return shards.count, int(words.sum()), slot_tokens.tolist()
 
 
 def count_ngrams(
-    texts: DataFrame, folders: Sequence[str], words: WorkerFolder, word_shards: int, placement: Placement
+    texts: DataFrame, folders: Sequence[str], words: WorkerFolder, word_shards: int, shards: Shards, placement: Placement
 ) -> list[list[int]]:
     """Store the statistics of the n-grams of order 1, 2, ... in ``folders``, and return each order's tallies."""
     top = len(folders)
@@ -138,17 +138,19 @@ def count_ngrams(
             gram = [tokens.entries(vocabulary, word_shards)[0]]
             while len(gram) < top:
                 gram.insert(0, tokens.preceding(gram[0], BOUNDARY))
-            yield _summed_packets(gram, [np.ones(len(gram[0]), np.uint8)], placement)
+            yield _summed_packets(gram, [np.ones(len(gram[0]), np.uint8)], shards, placement)
 
     packets, tallies = texts.mapInArrow(count_block, PACKET_FIELDS), []
     for order in range(top, 0, -1):
-        stored = _store_order(packets, order, top, folders[order - 1], placement)
+        stored = _store_order(packets, order, top, folders[order - 1], shards, placement)
         tallies.insert(0, list(stored.agg(*(F.sum(F.col("tally")[place]) for place in range(TALLIES))).first()))
         packets = stored.drop("tally")
     return tallies
 
 
-def _store_order(packets: DataFrame, order: int, top: int, folder: str, placement: Placement) -> DataFrame:
+def _store_order(
+    packets: DataFrame, order: int, top: int, folder: str, shards: Shards, placement: Placement
+) -> DataFrame:
     """Write the shards of one order. The result has the packets for the next lower one and a ``tally`` per shard."""
 
     def store(shard: int, own: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +164,12 @@ def _store_order(packets: DataFrame, order: int, top: int, folder: str, placemen
         classes = np.bincount(np.minimum(count[real], TALLIES - 1), minlength=TALLIES)
         yield _with_tally(_shard_row(shard), [int(count[real].sum()), *classes[1:].tolist()])
         if order > 1:
-            yield _with_tally(_summed_packets(gram[1:], [np.where(real, 1, count)], placement), None)
+            yield _with_tally(_summed_packets(gram[1:], [np.where(real, 1, count)], shards, placement), None)
             count = count[real]
             as_context = [np.zeros(len(count), bool), count, count == 1, count == 2, count > 2]
-            yield _with_tally(_summed_packets([word[real] for word in gram[:-1]], as_context, placement), None)
+            yield _with_tally(_summed_packets([word[real] for word in gram[:-1]], as_context, shards, placement), None)
 
-    reduced = reduce_shards(_to_every_shard(packets, placement.shards), store, f"{PACKET_FIELDS}, tally array<long>")
-    return materialize(reduced)
+    return materialize(shards.reduce(packets, store, f"{PACKET_FIELDS}, tally array<long>"))
 
 
 def _shard_row(shard: int) -> pa.RecordBatch:
@@ -179,12 +180,6 @@ def _with_tally(packets: pa.RecordBatch, tally: list[int] | None) -> pa.RecordBa
     return packets.append_column("tally", pa.array([tally] * packets.num_rows, pa.list_(pa.int64())))
 
 
-def _to_every_shard(packets: DataFrame, shards: int) -> DataFrame:
-    """Add a null packet for each shard, so that even an empty shard gets its file."""
-    numbers = packets.sparkSession.range(shards, numPartitions=1)
-    return packets.union(numbers.select(F.col("id").cast("int"), F.lit(None).cast("binary")))
-
-
 def _pivot(gram: Sequence[np.ndarray]) -> np.ndarray:
     return gram[max(0, len(gram) - 2)]
 
@@ -200,9 +195,11 @@ def _summed(
     return [word.take(first) for word in gram], [np.diff(offsets_of(own.take(order)).take(bounds)) for own in values]
 
 
-def _summed_packets(gram: Sequence[np.ndarray], values: Sequence[np.ndarray], placement: Placement) -> pa.RecordBatch:
+def _summed_packets(
+    gram: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: Shards, placement: Placement
+) -> pa.RecordBatch:
     """Partial sums as packets. They are sorted by the word that places them, which then takes almost no room."""
     pivot = _pivot(gram).view(np.uint64)
     bits = int(pivot.max(initial=1)).bit_length()
     gram, values = _summed(gram, values, (pivot << (64 - bits)) | (sequence_hashes(gram) >> bits))
-    return pack([*gram, *values], placement.shard(gram, sequence_hashes(gram)))
+    return shards.pack([*gram, *values], placement.shard(gram, sequence_hashes(gram)))

@@ -1,13 +1,18 @@
 """A shuffle for rows of a few integers, such as n-grams, of which there are several per word of text.
 
 As Spark rows they would take many times the room of the text itself. So a task sends all rows of a
-block that go to the same *shard* as one packet, compressed column by column and byte by byte.
+block that go the same way as one packet, compressed column by column and byte by byte.
+
+A block that was dealt out to thousands of *shards* at once would leave only a few rows in each packet. Rows
+therefore reach their shard in hops, each of which splits a range of shards into a bounded number of
+narrower ones. Three hops serve over ten million shards, and packets stay full at any scale.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -15,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.llm.texts import run_starts
@@ -23,66 +29,137 @@ PACKET_FIELDS = "shard int, packet binary"
 
 # A small input is not spread over tasks that would each get less than this share of a task's rows.
 SMALLEST_SHARE = 1 / 128
+PACKET_ROWS = 4096
+FEWEST_WAYS = 8
+
+
+@dataclass(frozen=True)
+class Shards:
+    """``count`` shards of about ``task_rows`` rows at most, reached in hops that split ``ways`` ways."""
+
+    count: int
+    task_rows: int
+    ways: int
+
+    @classmethod
+    def of(cls, df: DataFrame, rows: float, columns: int) -> Shards:
+        """Enough shards for so many rows that each fits a task, and, where worthwhile, as many for every task."""
+        task_rows, partitions = Limits.of(df, columns).task_rows, shuffle_partitions(df)
+        needed = max(rows, 1) / task_rows
+        count = min(math.ceil(needed / SMALLEST_SHARE), math.ceil(needed / partitions) * partitions)
+        return cls(count, task_rows, max(FEWEST_WAYS, Limits.of(df).task_rows // PACKET_ROWS))
+
+    def pack(self, columns: Sequence[np.ndarray], shard: np.ndarray) -> pa.RecordBatch:
+        """Packets that take the rows of integer columns to their shards. Sorted or small values take least room."""
+        return _pack(columns, shard, self._spans()[0])
+
+    def reduce(
+        self, packets: DataFrame, reduce: Callable[[int, list[bytes]], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Call ``reduce`` with the number and the packets of every shard, empty ones too; see ``unpack``."""
+
+        def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, own in _by_destination(batches):
+                yield from reduce(shard, list(own))
+
+        for span, narrower in pairwise(self._spans()):
+            packets = self._hop(packets, span, narrower)
+        roll_call = packets.sparkSession.range(self.count, numPartitions=1).selectExpr("int(id)", "binary(null)")
+        dealt = packets.union(roll_call).repartitionById(min(self.count, shuffle_partitions(packets)), "shard")
+        return dealt.sortWithinPartitions("shard").mapInArrow(each_shard, schema)
+
+    def _spans(self) -> list[int]:
+        """For each hop, the number of consecutive shards that share a packet."""
+        spans = [1]
+        while spans[0] * self.ways < self.count:
+            spans.insert(0, spans[0] * self.ways)
+        return spans
+
+    def _hop(self, packets: DataFrame, span: int, narrower: int) -> DataFrame:
+        """Bring the packets of each range of shards to its share of the tasks, which split them in passing."""
+
+        def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for first_shard, own in _by_destination(batches):
+                for block in _in_blocks(own, self.task_rows):
+                    offset, *columns = _unpack(block, 0)
+                    yield _pack(columns, first_shard + offset, narrower)
+
+        partitions = shuffle_partitions(packets)
+        lanes = math.ceil(partitions * span / self.count)
+        task = F.expr(f"shard div {span}") * lanes + F.pmod(F.hash(F.spark_partition_id()), lanes)
+        dealt = packets.withColumn("task", (task % partitions).cast("int")).repartitionById(partitions, "task")
+        return dealt.drop("task").sortWithinPartitions("shard").mapInArrow(split, PACKET_FIELDS)
 
 
-def shard_count(df: DataFrame, rows: float, columns: int) -> int:
-    """Enough shards for so many rows that each fits a task, and, where worthwhile, as many for every task."""
-    needed, partitions = max(rows, 1) / Limits.of(df, columns).task_rows, shuffle_partitions(df)
-    return min(math.ceil(needed / SMALLEST_SHARE), math.ceil(needed / partitions) * partitions)
+def unpack(packets: Sequence[bytes], n_columns: int) -> list[np.ndarray]:
+    """The rows of a shard's packets, as 64-bit signed integers. Columns that a packet leaves out are zero."""
+    return _unpack(packets, 1 + n_columns)[1:]
 
 
 def rows_by_shard(shard: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     """A stable order of the rows by shard, and for each shard that occurs its slice of that order."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    shard = shard.astype(np.min_scalar_type(shard.max(initial=0)))
+    order = np.argsort(shard, kind="stable")
     starts = np.flatnonzero(run_starts(shard.take(order)))
     slices = [slice(*ends) for ends in pairwise([*starts.tolist(), len(order)])]
     return order, list(zip(shard[order[starts]].tolist(), slices, strict=True))
 
 
-def pack(columns: Sequence[np.ndarray], shard: np.ndarray) -> pa.RecordBatch:
-    """The rows of integer columns as one packet per shard. Sorted or small values take the least room."""
-    order, shards = rows_by_shard(shard)
+def _pack(columns: Sequence[np.ndarray], shard: np.ndarray, span: int) -> pa.RecordBatch:
+    """One packet per range of ``span`` shards, whose first column is each row's offset within that range.
+
+    A packet is its number of rows, its number of columns, their widths, and the compressed bytes.
+    """
+    order, ranges = rows_by_shard(shard // span)
     widths, planes = [], []
-    for column in columns:
-        values = column.take(order).astype("<u8", copy=False)
-        widths.append((int(values.max(initial=0)).bit_length() + 7) // 8)
-        planes += [(values >> (8 * byte)).astype(np.uint8) for byte in range(widths[-1])]
+    for column in (shard - shard // span * span, *columns):
+        widths.append(8 if column.min(initial=0) < 0 else (int(column.max(initial=0)).bit_length() + 7) // 8)
+        if widths[-1]:
+            values = column.take(order)
+            planes += [(values >> (8 * byte) if byte else values).astype(np.uint8) for byte in range(widths[-1])]
     compressor = zstandard.ZstdCompressor(level=1)
 
     def packet(rows: slice) -> bytes:
-        stream = compressor.compressobj(1 + len(widths) + len(planes) * (rows.stop - rows.start))
-        parts = [bytes([len(widths), *widths]), *(plane[rows] for plane in planes)]
-        coded = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
-        return b"".join([(rows.stop - rows.start).to_bytes(4, "little"), *coded, stream.flush()])
+        size = rows.stop - rows.start
+        stream = compressor.compressobj(len(planes) * size)
+        coded = [stream.compress(plane[rows]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        return b"".join([size.to_bytes(4, "little"), bytes([len(widths), *widths]), *coded, stream.flush()])
 
-    numbers = pa.array([number for number, _ in shards], pa.int32())
-    return pa.record_batch({"shard": numbers, "packet": pa.array([packet(rows) for _, rows in shards], pa.binary())})
+    firsts = pa.array([number * span for number, _ in ranges], pa.int32())
+    return pa.record_batch({"shard": firsts, "packet": pa.array([packet(rows) for _, rows in ranges], pa.binary())})
 
 
-def unpack(packets: Sequence[bytes], n_columns: int) -> list[np.ndarray]:
-    """The rows of all packets, as 64-bit signed integers. Columns that a packet leaves out are zero."""
-    sizes = [int.from_bytes(packet[:4], "little") for packet in packets]
-    columns = [np.zeros((sum(sizes), 8), np.uint8) for _ in range(n_columns)]
+def _row_count(packet: bytes) -> int:
+    return int.from_bytes(packet[:4], "little")
+
+
+def _unpack(packets: Sequence[bytes], fewest_columns: int) -> list[np.ndarray]:
+    n_rows, n_columns = sum(map(_row_count, packets)), max([fewest_columns, *(packet[4] for packet in packets)])
+    columns = [np.zeros((n_rows, 8), np.uint8) for _ in range(n_columns)]
     decompressor, start = zstandard.ZstdDecompressor(), 0
-    for packet, size in zip(packets, sizes, strict=True):
-        content = decompressor.decompress(packet[4:])
-        planes = iter(np.frombuffer(content, np.uint8, offset=1 + content[0]).reshape(-1, size))
-        for column, width in zip(columns, content[1 : 1 + content[0]], strict=False):
+    for packet in packets:
+        size, widths = _row_count(packet), packet[5 : 5 + packet[4]]
+        planes = iter(np.frombuffer(decompressor.decompress(packet[5 + len(widths) :]), np.uint8).reshape(-1, size))
+        for column, width in zip(columns, widths, strict=False):
             for byte in range(width):
                 column[start : start + size, byte] = next(planes)
         start += size
     return [column.view("<i8").ravel() for column in columns]
 
 
-def reduce_shards(
-    packets: DataFrame, reduce: Callable[[int, list[bytes]], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Call ``reduce`` with the number and the packets of each shard. A null packet only makes its shard occur."""
+def _by_destination(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["packet"], strict=True))
+    for shard, own in groupby(rows, itemgetter(0)):
+        yield shard, (packet.as_py() for _, packet in own if packet.is_valid)
 
-    def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["packet"], strict=True))
-        for shard, own in groupby(rows, itemgetter(0)):
-            yield from reduce(shard, [packet.as_py() for _, packet in own if packet.is_valid])
 
-    dealt = packets.repartitionById(shuffle_partitions(packets), "shard")
-    return dealt.sortWithinPartitions("shard").mapInArrow(each_shard, schema)
+def _in_blocks(packets: Iterable[bytes], rows: int) -> Iterator[list[bytes]]:
+    block, size = [], 0
+    for packet in packets:
+        block.append(packet)
+        size += _row_count(packet)
+        if size >= rows:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ballspark.llm.hash_arrays import HashArrays, write_shard
 from ballspark.llm.hashing import range_hashes
-from ballspark.llm.packets import pack, unpack
+from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
 from ballspark.llm.texts import Texts, text_blocks
 
 
@@ -36,11 +36,29 @@ def test_blocks_hold_whole_texts_within_the_size():
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1), st.integers(0, 300), st.just(0))))
 def test_packets_bring_every_row_to_its_shard(rows):
     shard, *columns = np.array(rows, np.int64).reshape(-1, 4).T
-    packets = pack(columns, shard).to_pylist()
+    packets = Shards(4, 100, 8).pack(columns, shard).to_pylist()
     arrived = [(own["shard"], *row) for own in packets for row in zip(*unpack([own["packet"]], 3))]
     assert arrived == sorted(rows, key=lambda row: row[0])
 
 
+def test_rows_reach_many_shards_in_hops_of_full_packets(spark):
+    shards = Shards(count=50, task_rows=900, ways=4)
+
+    def send(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            packets = shards.pack([ids, -ids.astype(np.int32)], ids % 49)
+            assert packets.num_rows == 4
+            yield packets
+
+    def receive(shard, packets):
+        ids, negated = unpack(packets, 2)
+        yield pa.record_batch({"shard": [shard], "ids": [np.sort(ids[ids == -negated])]})
+
+    arrived = shards.reduce(spark.range(9000).mapInArrow(send, PACKET_FIELDS), receive, "shard long, ids array<long>")
+    assert dict(arrived.collect()) == {shard: list(range(shard, 9000, 49)) for shard in range(49)} | {49: []}
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 5000])
 @pytest.mark.parametrize("check_type", [np.uint32, np.uint64])
 def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, size, check_type):
