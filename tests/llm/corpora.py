@@ -4,10 +4,13 @@ import random
 import zlib
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 
 from ballspark.operators.partitioning import small_table
 
+generated = settings(deadline=None, derandomize=True, database=None, suppress_health_check=[HealthCheck.too_slow])
+
 # Names that the operators use for their own columns, at work or in their results.
 CLASHING = """id text_hash _work0 fingerprint leader label count keep kept spans start line n_lines n_dropped score
 predicted n_words n_tokens token_ids item_id shingle words group limits found""".split()

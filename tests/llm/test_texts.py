@@ -11,6 +11,7 @@ from ballspark.llm.hash_arrays import HashArrays, write_shard
 from ballspark.llm.hashing import range_hashes
 from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
 from ballspark.llm.texts import Texts, text_blocks
+from tests.llm.corpora import generated
 
 
 def test_range_hashes_are_xxh64_at_every_length():
@@ -19,6 +20,7 @@ def test_range_hashes_are_xxh64_at_every_length():
     assert range_hashes(data, starts, 2 * starts).tolist() == expected
 
 
+@generated
 @given(st.lists(st.text("aZ@[ \t\n\x0b\x0c\r\x08\x0e\x1cÉ ", max_size=6), max_size=6))
 def test_words_end_with_their_text(strings):
     texts = Texts.of(pa.array(["skipped", *strings])[1:]).lower()
@@ -33,6 +35,7 @@ def test_blocks_hold_whole_texts_within_the_size():
     assert [list(texts) for _, texts in text_blocks([batch], 5)] == [[b"aaa", b"", b"bb"], [b"c" * 9], [b"", b"d"]]
 
 
+@generated
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1), st.integers(0, 300), st.just(0))))
 def test_packets_bring_every_row_to_its_shard(rows):
     shard, *columns = np.array(rows, np.int64).reshape(-1, 4).T

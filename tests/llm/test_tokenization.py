@@ -6,7 +6,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -16,7 +16,7 @@ from ballspark.llm.texts import Texts
 from ballspark.llm.tokenization import STANDARD_MODEL, Tokenizer, decode_documents, encode_documents, load_tokenizer
 from ballspark.operators.partitioning import small_table
 from tests.helpers import assert_rows
-from tests.llm.corpora import doc_table, odd_rows
+from tests.llm.corpora import doc_table, generated, odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,7 @@ def test_a_lossy_model_is_refused():
         Pieces.parse(unigram_model({"a": -1}, lossless=False))
 
 
-@settings(deadline=None)
+@generated
 @given(st.lists(st.binary(max_size=12) | st.text("▁ a<s>/\n語").map(str.encode), max_size=5))
 def test_any_bytes_come_back(texts):
     tokenizer = load_tokenizer()
