@@ -57,6 +57,7 @@ class Limits:
             broadcast_rows=broadcast_rows,
             task_rows=max(1, limits.task_rows * NARROW_DIMENSION // width),
             scanned_balls=min(limits.scanned_balls, broadcast_rows),
+            max_tiles=max(min(2, limits.max_tiles), limits.max_tiles * NARROW_DIMENSION // width),
         )
 
 

@@ -206,14 +206,25 @@ def two_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
     return rows.select("center_rank", *gaps)
 
 
+def _set_ranges(centers: DataFrame, bound: int) -> list[tuple[str, str, int]]:
+    """The first and last name and the size of runs of sets that are within ``bound``, or else a single set."""
+    ranges = []
+    for name, size in centers.groupBy("set_name").count().orderBy("set_name").toLocalIterator():
+        if ranges and ranges[-1][2] + size <= bound:
+            ranges[-1] = (ranges[-1][0], name, ranges[-1][2] + size)
+        else:
+            ranges.append((name, name, size))
+    return ranges
+
+
 def nearest_per_set(
     points: DataFrame, centers: DataFrame, keep: Sequence[str] = (), farthest: int | None = None
 ) -> DataFrame:
     """For every point and center set: ``set_name``, ``center_rank``, ``distance`` and ``keep``.
 
-    All sets are served by one scan if together they are within the broadcast bound, and otherwise
-    one by one. A caller that needs only each set's ``farthest`` points says so, and tasks may then
-    leave out the rest.
+    One scan serves as many sets as are within the broadcast bound together; a larger set gets a spatial
+    join. A caller that needs only each set's ``farthest`` points says so, and tasks may then leave out
+    the rest.
     """
     centers = centers.select("set_name", "center_rank", "coords")
     points = points.select(*dict.fromkeys(["point_id", "coords", *keep]))
@@ -221,9 +232,14 @@ def nearest_per_set(
     bound = Limits.of(centers, dimension_of(centers)).broadcast_rows
     rows = centers.take(bound + 1)
     if len(rows) > bound:
-        names = (name for (name,) in centers.select("set_name").distinct().toLocalIterator())
-        found = ((name, with_nearest(points, centers.where(F.col("set_name") == name))) for name in names)
-        return union_all(assigned.select(F.lit(name).alias("set_name"), *columns) for name, assigned in found)
+        parts = []
+        for first, last, size in _set_ranges(centers, bound):
+            own = centers.where(F.col("set_name").between(first, last))
+            if size <= bound:
+                parts.append(nearest_per_set(points, own, keep, farthest))
+            else:
+                parts.append(with_nearest(points, own).select(F.lit(first).alias("set_name"), *columns))
+        return union_all(parts)
     sets = {name: CenterSet.of(row[1:] for row in own) for name, own in groupby(sorted(rows), lambda row: row.set_name)}
     finders = [(center_set.ids.astype(np.int32), center_set.finder()) for center_set in sets.values()]
 

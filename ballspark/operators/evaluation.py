@@ -212,7 +212,7 @@ def farthest_per_cluster(points: DataFrame, centers: DataFrame) -> DataFrame:
 def cluster_profiles(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Size, distinct sources, mean position and exact distance quantiles of every cluster."""
     axes = axis_names(dimension_of(points))
-    assigned = with_nearest(points.select("point_id", "coords", "source_id"), centers)
+    assigned = checkpoint(with_nearest(points.select("point_id", "coords", "source_id"), centers))
     profiles = assigned.groupBy("center_rank").agg(
         F.count("*").alias("n_points"),
         F.count_distinct("source_id").alias("n_sources"),
