@@ -120,7 +120,10 @@ def per_text(
     @F.arrow_udf(result_type)
     def over_blocks(column: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": column})], block_bytes)
-        return pa.concat_arrays([compute(texts) for _, texts in blocks])
+        result = pa.concat_arrays([compute(texts) for _, texts in blocks])
+        # Workers outlive their tasks, and would otherwise hold on to the most that they ever used.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
     return over_blocks.asNondeterministic()(text_bytes(text))

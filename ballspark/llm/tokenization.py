@@ -31,8 +31,8 @@ from ballspark.llm.texts import SPACE, Texts, offsets_of, per_text
 
 STANDARD_MODEL = "piece_bpe_32k.model"
 
-# Large, so that a word is searched once for many occurrences.
-BLOCK_BYTES = 6 << 20
+# Large, so that a word is searched once for many occurrences; a block takes about 30 times its size in memory.
+BLOCK_BYTES = 3 << 20
 WORDS_AT_ONCE = 4096
 STRETCH_BYTES = 240
 
