@@ -8,7 +8,6 @@ number, since most n-grams share their few small counts.
 from __future__ import annotations
 
 import json
-import mmap
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -24,8 +23,8 @@ HEADER_BYTES = 256
 ALIGNMENT = 8
 # A directory entry covers 4 to 8 hashes on average.
 STRETCH_BITS = 3
-# Well below the usual limits of a process on mappings and open files.
-MAPPED_AT_ONCE = 192
+# A process may usually hold 65,530 mappings, and a model has several of these tables.
+MAPPED_AT_ONCE = 8192
 
 
 def write_shard(uri: str, hashes: np.ndarray, columns: Sequence[np.ndarray], check_type: type = np.uint32) -> None:
@@ -78,9 +77,9 @@ def _checks(hashes: np.ndarray, bits: int, check_type: np.dtype) -> np.ndarray:
 
 
 def _map_shard(path: str) -> tuple:
-    with open(path, "rb") as file:
-        content = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-    bits, layout = json.loads(content[:HEADER_BYTES])
+    with pa.memory_map(path) as file:
+        content = file.read_buffer()
+    bits, layout = json.loads(content[:HEADER_BYTES].to_pybytes())
     arrays, offset = [], HEADER_BYTES
     for dtype, shape in layout:
         arrays.append(np.ndarray(shape, dtype, content, offset))
@@ -93,11 +92,12 @@ def _probe(
 ) -> np.ndarray:
     """Bisect the stretches of all hashes in step."""
     stretch, wanted = (hashes >> (64 - bits)).view(np.int64), _checks(hashes, bits, checks.dtype)
-    place = directory.take(stretch).astype(np.int64)
-    size = (directory.take(stretch + 1) - place).astype(np.int32)
+    place = directory.take(stretch)
+    size = directory[1:].take(stretch) - place
     for _ in range((int(size.max()) - 1).bit_length()):
         half = size >> 1
         size -= half
-        place += half * (checks.take(place + half) <= wanted)
-    found = (checks.take(place) == wanted) & (size > 0)
-    return rows.take(codes.take(np.where(found, place, -1)), axis=0)
+        half *= checks.take(place + half) <= wanted
+        place += half
+    place[(checks.take(place) != wanted) | (size == 0)] = len(codes) - 1
+    return rows.take(codes.take(place), axis=0)

@@ -32,17 +32,22 @@ def _absorbed(state: np.ndarray | int, lane: np.ndarray) -> np.ndarray:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which every input bit affects every output bit."""
-    values = (values ^ (values >> 33)) * P2
-    values = (values ^ (values >> 29)) * P3
-    return values ^ (values >> 32)
+    values = values ^ (values >> 33)
+    values *= P2
+    values ^= values >> 29
+    values *= P3
+    values ^= values >> 32
+    return values
 
 
 def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash per row of the given integer columns, which depends on their order."""
     state = P5
     for column in columns:
-        state = scrambled(column.astype(np.uint64, copy=False) + state)
-    return state
+        state += column.view(np.uint64) if column.itemsize == 8 else column.astype(np.uint64)
+        state *= P1
+        state ^= state >> 32
+    return scrambled(state)
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -26,8 +26,7 @@ from ballspark.llm.documents import with_fields
 from ballspark.llm.hash_arrays import HashArrays
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.ngram_counts import BOUNDARY, STATISTICS, Placement, Tokens, count_ngrams, count_words, token_blocks
-from ballspark.llm.packets import Shards
-from ballspark.llm.storage import WorkerFolder, publish_file, qualified, read_file
+from ballspark.llm.storage import WorkerFolder, exists, publish_file, qualified, read_file
 from ballspark.llm.texts import offsets_of, run_sums, text_bytes
 
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, perplexity double"
@@ -35,7 +34,8 @@ SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, pe
 # The discounts for counts of 1, 2 and more, where a corpus is too small or too odd to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-SCORED_TOKENS = 1 << 19
+# Blocks of tokens are scored together. A model of many shards gets larger ones, so that each has enough lookups.
+SCORED_TOKENS, MOST_SCORED_TOKENS, TOKENS_PER_SHARD = 1 << 19, 1 << 21, 1024
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class LanguageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
-        """The model that was last trained into ``folder``."""
+        """The model that was trained into ``folder``."""
         folder = qualified(spark, folder)
         return cls(**json.loads(read_file(f"{folder}/model.json")) | {"folder": folder})
 
@@ -84,13 +84,13 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     require_integer("order", order, 1)
     spark, name = docs.sparkSession, uuid.uuid4().hex
     folder = qualified(spark, folder) if folder else scratch_folder(spark, "language-model")
+    if exists(f"{folder}/model.json"):
+        raise FileExistsError(f"{folder} already holds a model")
     texts = docs.select(text_bytes().alias("text"))
     words, *grams = _array_folders(folder, name, order)
     word_shards, vocabulary_size, slot_tokens = count_words(texts, words)
-    shards = Shards.of(texts, sum(slot_tokens), order + 1)
-    placement = Placement.of(shards.count, slot_tokens)
-    tallies = count_ngrams(texts, grams, WorkerFolder.of(spark, words), word_shards, shards, placement)
-    model = LanguageModel(folder, name, vocabulary_size, word_shards, placement.shards, slot_tokens, tallies)
+    gram_shards, tallies = count_ngrams(texts, grams, WorkerFolder.of(spark, words), word_shards, slot_tokens)
+    model = LanguageModel(folder, name, vocabulary_size, word_shards, gram_shards, slot_tokens, tallies)
     publish_file(f"{folder}/model.json", [json.dumps(asdict(model)).encode()])
     return model
 
@@ -103,12 +103,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram counts with one added to each.
     """
     folders = [WorkerFolder.of(docs.sparkSession, uri) for uri in _array_folders(model.folder, model.name, model.order)]
+    block_tokens = min(max(SCORED_TOKENS, TOKENS_PER_SHARD * model.gram_shards), MOST_SCORED_TOKENS)
 
     @F.arrow_udf(SCORE_FIELDS)
     def score_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model, [folder.path() for folder in folders])
         for column in columns:
-            blocks = token_blocks([pa.record_batch({"text": column})], SCORED_TOKENS)
+            blocks = token_blocks([pa.record_batch({"text": column})], block_tokens)
             yield pa.concat_arrays([scorer.score(tokens) for tokens in blocks])
 
     return with_fields(docs, score_texts.asNondeterministic()(text_bytes()))
@@ -128,53 +129,57 @@ class _Scorer:
 
     def score(self, tokens: Tokens) -> pa.Array:
         model, offsets = self.model, offsets_of(tokens.sizes)
-        numbers, counts = tokens.entries(self.words, model.word_shards)
+        numbers, counts, word_of = tokens.entries(self.words, model.word_shards)
         base = np.log10((counts + 1) / (model.train_tokens + model.vocabulary_size + 1))
-        score = run_sums(np.log10(self._probabilities(tokens, numbers, counts > 0)), offsets, np.float64)
+        score = run_sums(np.log10(self._probabilities(tokens, numbers, word_of)), offsets, np.float64)
         fields = {
             "n_tokens": tokens.sizes,
-            "n_known": run_sums(counts > 0, offsets),
-            "base_score": run_sums(base, offsets, np.float64),
+            "n_known": run_sums((counts > 0).take(word_of), offsets),
+            "base_score": run_sums(base.take(word_of), offsets, np.float64),
             "score": score,
             "perplexity": 10 ** (-score / tokens.sizes),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def _statistics(self, gram: list[np.ndarray]) -> np.ndarray:
-        hashes = sequence_hashes(gram)
-        return self.grams[len(gram) - 1].lookup(self.placement.shard(gram, hashes), hashes)
-
-    def _probabilities(self, tokens: Tokens, numbers: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """The probability of every token after those before it, interpolated from the lowest order up.
-
-        ``total`` and ``spared`` describe each token's context: the sum of the counts of what follows it,
-        and of their discounts. An unseen context has both at 1, which leaves the lower order as it is.
-        """
+    def _probabilities(self, tokens: Tokens, numbers: np.ndarray, word_of: np.ndarray) -> np.ndarray:
+        """The probability of every token after those before it, interpolated from the lowest order up."""
         model = self.model
-        probability = np.full(len(numbers), 1 / (model.vocabulary_size + 1))
         all_counts, ones, twos, *more = model.tallies[0]
-        total, spared = self._as_context(np.array([[0, all_counts, ones, twos, sum(more)]]), 1)
-        gram = [numbers]
-        for order in range(1, model.order + 1):
+        scale, weight = self._as_context(np.array([[0, all_counts, ones, twos, sum(more)]]), 1)
+        statistics, mass = self._lookup([numbers])
+        probability = (mass * scale + weight / (model.vocabulary_size + 1)).take(word_of)
+        if model.order == 1:
+            return probability
+        gram, seen = [numbers.take(word_of)], (statistics[:, 0] > 0).take(word_of)
+        context = [own.take(word_of) for own in self._as_context(statistics, 2)]
+        at_start = self._as_context(self._lookup([np.array([BOUNDARY])])[0], 2)
+        for order in range(2, model.order + 1):
+            scale, weight = map(tokens.preceding, context, at_start)
+            # An n-gram can only have been seen if both its context and its suffix were.
+            seen &= tokens.preceding(seen, order == 2)
             asked = np.flatnonzero(seen)
-            statistics = self._statistics([word.take(asked) for word in gram])
-            count = statistics[:, 0]
-            probability *= spared
-            probability[asked] += count - model.discounts(order).take(count, mode="clip")
-            probability /= total
-            if order == model.order:
-                break
-            at_start = self._statistics([np.array([BOUNDARY])]) if order == 1 else np.zeros((1, STATISTICS))
-            total, spared = np.ones((2, len(numbers)))
-            total[asked], spared[asked] = self._as_context(statistics, order + 1)
-            total, spared = map(tokens.preceding, (total, spared), self._as_context(at_start, order + 1))
-            # A longer n-gram can only have been seen if both its context and its suffix were.
-            seen[asked] = count > 0
-            seen &= tokens.preceding(seen, order == 1)
             gram.insert(0, tokens.preceding(gram[0], BOUNDARY))
+            statistics, mass = self._lookup([word.take(asked) for word in gram])
+            probability *= weight
+            probability[asked] += mass * scale.take(asked)
+            if order < model.order:
+                seen[asked], context, at_start = statistics[:, 0] > 0, np.ones((2, len(seen))), (1, 1)
+                context[0][asked], context[1][asked] = self._as_context(statistics, order + 1)
         return probability
 
+    def _lookup(self, gram: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The stored statistics of some n-grams, and their counts after the discount."""
+        hashes = sequence_hashes(gram)
+        statistics = self.grams[len(gram) - 1].lookup(self.placement.shard(gram, hashes), hashes)
+        count = np.ascontiguousarray(statistics[:, 0])
+        return statistics, count - self.model.discounts(len(gram)).take(count, mode="clip")
+
     def _as_context(self, statistics: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """What a discounted count is multiplied by after each context, and the weight of the next lower order.
+
+        An unseen context has both at 1, which leaves the lower order as it is.
+        """
         _, total, ones, twos, more = statistics.T
         discounts, unseen = self.model.discounts(order), total == 0
-        return total + unseen, discounts[1] * ones + discounts[2] * twos + discounts[3] * more + unseen
+        scale = 1 / (total + unseen)
+        return scale, scale * (discounts[1] * ones + discounts[2] * twos + discounts[3] * more + unseen)

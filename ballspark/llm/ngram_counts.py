@@ -47,11 +47,12 @@ class Tokens:
     hashes: np.ndarray
     sizes: np.ndarray
 
-    def entries(self, vocabulary: HashArrays, shards: int) -> np.ndarray:
-        """The number and the training count of every token, as two rows."""
+    def entries(self, vocabulary: HashArrays, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number and the training count of each distinct word, and for every token which of them it is."""
         coded = pa.array(self.hashes).dictionary_encode()
         words = coded.dictionary.to_numpy()
-        return vocabulary.lookup(words % shards, words).T.take(coded.indices.to_numpy(), axis=1)
+        numbers, counts = vocabulary.lookup(words % shards, words).T.copy()
+        return numbers, counts, coded.indices.to_numpy().astype(np.int64)
 
     def preceding(self, values: np.ndarray, at_start: np.ndarray | float) -> np.ndarray:
         """For every token the value of the token before it, or ``at_start`` if it is the first of its text."""
@@ -127,15 +128,18 @@ def count_words(texts: DataFrame, folder: str) -> tuple[int, int, list[int]]:
 
 
 def count_ngrams(
-    texts: DataFrame, folders: Sequence[str], words: WorkerFolder, word_shards: int, shards: Shards, placement: Placement
-) -> list[list[int]]:
-    """Store the statistics of the n-grams of order 1, 2, ... in ``folders``, and return each order's tallies."""
+    texts: DataFrame, folders: Sequence[str], words: WorkerFolder, word_shards: int, slot_tokens: Sequence[int]
+) -> tuple[int, list[list[int]]]:
+    """Store the n-grams of order 1, 2, ... in ``folders``. Returns the shard count and each order's tallies."""
     top = len(folders)
+    shards = Shards.of(texts, sum(slot_tokens), columns=top + 1)
+    placement = Placement.of(shards.count, slot_tokens)
 
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = HashArrays(words.path(), 2)
         for tokens in token_blocks(batches):
-            gram = [tokens.entries(vocabulary, word_shards)[0]]
+            numbers, _, word_of = tokens.entries(vocabulary, word_shards)
+            gram = [numbers.take(word_of)]
             while len(gram) < top:
                 gram.insert(0, tokens.preceding(gram[0], BOUNDARY))
             yield _summed_packets(gram, [np.ones(len(gram[0]), np.uint8)], shards, placement)
@@ -145,7 +149,7 @@ def count_ngrams(
         stored = _store_order(packets, order, top, folders[order - 1], shards, placement)
         tallies.insert(0, list(stored.agg(*(F.sum(F.col("tally")[place]) for place in range(TALLIES))).first()))
         packets = stored.drop("tally")
-    return tallies
+    return shards.count, tallies
 
 
 def _store_order(

@@ -48,6 +48,12 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def exists(uri: str) -> bool:
+    """Whether there is a file or folder at an address."""
+    files, path = locate(uri)
+    return files.get_file_info(path).type != fs.FileType.NotFound
+
+
 def publish_file(uri: str, parts: Iterable[bytes]) -> None:
     """Write a file that appears whole or not at all, so that a repeated task can write it again."""
     files, path = locate(uri)

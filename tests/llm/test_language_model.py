@@ -42,6 +42,14 @@ def test_odd_rows_at_other_orders(spark, tmp_path, order):
     assert_rows(scored.select(*SCORES), [(doc_id, *model.scores(text)) for doc_id, text in rows])
 
 
+def test_a_count_that_is_discounted_to_nothing_still_counts_as_seen(spark):
+    rows = {1: "a x b x c x", 2: "a y b y"}
+    expected = KneserNey(rows.values(), 3)
+    assert expected.discounts[1][3] == 3
+    scored = score_documents(doc_table(spark, rows), train_language_model(doc_table(spark, rows)))
+    assert_rows(scored.select(*SCORES), [(doc_id, *expected.scores(text)) for doc_id, text in rows.items()])
+
+
 def test_the_definition_is_a_distribution():
     model = KneserNey([prose(seed, 200, vocabulary=80) for seed in range(20)], 3)
     for context in [(START,), (START, b"lo"), (b"lo", b"mi"), (b"unseen", b"lo"), (b"lo", b"unseen")]:
