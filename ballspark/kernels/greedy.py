@@ -155,7 +155,8 @@ def tightest(attempt: Callable[[float], list | None], start: float, steps: int)
     """A radius at which ``attempt`` gives picks, and those picks: 0, or one that is a rung above a failure.
 
     The rungs are the powers of two and ``steps - 1`` radii between each two. The search sets out from
-    ``start`` in growing strides and then bisects, so its result depends only on the answers it gets.
+    ``start`` in growing strides, the first of ``steps`` doublings, and then bisects. Its result depends only
+    on the answers it gets.
     """
 
     def radius(rung: int) -> float:
@@ -165,7 +166,7 @@ def tightest(attempt: Callable[[float], list | None], start: float, steps: int)
     if tried(0.0) is not None:
         return 0.0, tried(0.0)
     low = high = math.ceil(steps * math.log2(min(max(start, sys.float_info.min), sys.float_info.max)))
-    stride = 1
+    stride = steps * steps
     while tried(radius(high)) is None:
         low, high, stride = high, high + stride, 2 * stride
     while tried(radius(low)) is not None:
