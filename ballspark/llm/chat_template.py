@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ballspark.arguments import require_integer
 from ballspark.functions.columns import evaluated_once
 from ballspark.llm.documents import unused_name
+from ballspark.operators.partitioning import lookup_join
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,20 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row with ``turns`` per conversation and ``part``.
 
     A part covers ``turns_per_part`` turn numbers, so no task has to hold a runaway conversation; the formatted
-    parts, joined in order, are the formatted whole. Turns without a number come last, and ties go by role and
-    text. A repeated row is a repeated turn, a null role or text is empty, and null is an id like any other.
+    parts, joined in order, are the formatted whole. ``is_whole`` marks a conversation's only part. Turns without
+    a number come last, and ties go by role and text. A repeated row is a repeated turn, a null role or text is
+    empty, and null is an id like any other.
     """
     require_integer("turns_per_part", turns_per_part, 1)
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    parts = rows.select("conv_id", number.alias("number"), turn.alias("turn")).groupBy(
-        "conv_id", F.expr(f"number div {turns_per_part}").alias("part")
-    )
-    return parts.agg(F.sort_array(F.collect_list(F.struct("number", "turn")))["turn"].alias("turns"))
+    # Ids are joined as structs, in which nulls are equal.
+    numbered = rows.select(F.struct("conv_id").alias("key"), number.alias("number"), turn.alias("turn"))
+    numbered = numbered.withColumn("part", F.expr(f"number div {turns_per_part}"))
+    split = numbered.groupBy("key").agg((F.min("part") < F.max("part")).alias("split")).where("split")
+    turns = F.sort_array(F.collect_list(F.struct("number", "turn")))["turn"].alias("turns")
+    parts = lookup_join(numbered.groupBy("key", "part").agg(turns), split, ["key"], "left")
+    return parts.select("key.conv_id", "part", F.col("split").isNull().alias("is_whole"), "turns")
 
 
 def format_turns(
@@ -116,21 +121,27 @@ def format_turns(
 def read_back_digests(formatted: DataFrame, template: Template = STANDARD_TEMPLATE) -> DataFrame:
     """Counts and SHA-256 digests per ``conv_id``, taken from the formatted parts alone, to audit them by.
 
-    A digest needs its whole text, so this, unlike formatting, holds a conversation in one row.
+    A conversation of one part is digested where it lies. A digest needs its whole text, so the parts of any
+    other, unlike in formatting, have to meet in one row.
     """
-    turns = template.parsed(F.col("formatted"))
+
+    def digests(parts: Column) -> Column:
+        plain, loss = F.flatten(parts["plain"]), F.array_join(parts["loss"], "")
+        return F.struct(
+            F.size(plain).cast("long").alias("n_turns"),
+            F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
+            F.length(loss).cast("long").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
+    turns, is_whole = template.parsed(F.col("formatted")), F.col("is_whole")
     plain = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     masked = template.masked(F.col("formatted"), F.col("loss_spans"))
-    part = F.struct("part", plain.alias("plain"), masked.alias("loss"))
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars")
-    )
-    plain, loss = F.flatten("parts.plain"), F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        F.size(plain).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    read = formatted.withColumn("read", evaluated_once(F.struct("part", plain.alias("plain"), masked.alias("loss"))))
+    conversations = read.groupBy("conv_id").agg(
+        F.collect_list(F.when(is_whole, digests(F.array("read")))).alias("done"),
+        F.sort_array(F.collect_list(F.when(~is_whole, F.col("read")))).alias("parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
+    found = F.coalesce(F.get("done", 0), digests(F.col("parts")))
+    return conversations.select("conv_id", F.inline(F.array(found)), "formatted_chars")
