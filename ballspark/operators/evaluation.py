@@ -47,7 +47,7 @@ def farthest_outliers(points: DataFrame, centers: DataFrame, z: int, center_id:
     """The z points farthest from their centers, with their ``outlier_rank`` from 1."""
     require_integer("z", z, 0)
     assigned = assign_nearest(points, centers, center_id)
-    return top_rows(assigned, farthest_first_order(), z, "outlier_rank").select("outlier_rank", *assigned.columns)
+    return top_rows(assigned, "distance", "point_id", z, "outlier_rank").select("outlier_rank", *assigned.columns)
 
 
 def with_outlier_flag(assigned: DataFrame, z: int) -> DataFrame:
@@ -56,7 +56,7 @@ def with_outlier_flag(assigned: DataFrame, z: int) -> DataFrame:
     Only the last outlier is fetched; every row is then compared with it where it lies.
     """
     require_integer("z", z, 0)
-    outliers = first_rows(assigned.select("point_id", "distance"), farthest_first_order(), z)
+    outliers = top_rows(assigned.select("point_id", "distance"), "distance", "point_id", z).drop("rank")
     last = outliers.orderBy("distance", F.desc("point_id")).first()
     if last is None:
         return assigned.withColumn("is_outlier", F.lit(False))

@@ -33,9 +33,9 @@ def in_country(country: str) -> Column:
     return F.lit(True) if country == ALL_COUNTRIES else F.col("country") == country
 
 
-def most_popular_first(measure: str = "popularity") -> list[Column]:
-    """The order of every ranking: by descending measure, then by product id."""
-    return [F.desc(measure), F.asc("product_id")]
+def most_popular_first() -> list[Column]:
+    """The order of every ranking: by descending popularity, then by product id."""
+    return [F.desc("popularity"), F.asc("product_id")]
 
 
 def filter_purchases(transactions: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def max_popularity(popularity: DataFrame, over: str = "country") -> DataFrame:
 def rank_products(popularity: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows of a popularity table with their ``rank``, from 1."""
     require_integer("count", count, 1)
-    return top_rows(popularity, most_popular_first(), count).select("rank", *popularity.columns)
+    return top_rows(popularity, "popularity", "product_id", count).select("rank", *popularity.columns)
 
 
 def list_products(popularity: DataFrame) -> DataFrame:

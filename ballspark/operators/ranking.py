@@ -17,6 +17,8 @@ from ballspark.operators.partitioning import gather_partitions, hash_sample, loo
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
 SKETCH_ACCURACY = 10_000
+# A sketch is read at so many even steps, each much wider than its error.
+SKETCH_STEPS = 1000
 
 # Sorts can spill, so a further layer is not worth it for fewer partial results than this.
 FEWEST_MERGED = 16
@@ -36,9 +38,21 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return df.orderBy(*order).limit(count)
 
 
-def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, rank: str = "rank") -> DataFrame:
-    """``first_rows``, numbered from 1."""
-    return first_rows(df, order, count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+def top_rows(df: DataFrame, score: str, key: str, count: int, rank: str = "rank") -> DataFrame:
+    """The ``count`` rows of highest ``score``, numbered from 1. Ties go to the lowest ``key``, which is unique.
+
+    More rows than one task should sort are numbered slice by slice, after a sketch has cut away the
+    scores that are sure to be too low. Neither column may be null.
+    """
+    if count <= Limits.of(df).small_rows:
+        order = [F.desc(score), F.asc(key)]
+        return first_rows(df, order, count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    shares = array_literal([step / SKETCH_STEPS for step in range(SKETCH_STEPS)], "double")
+    rows, quantiles = df.agg(F.count("*"), F.percentile_approx(score, shares, SKETCH_ACCURACY)).first()
+    step = SKETCH_STEPS * (rows - count) // max(rows, 1) - 1
+    candidates = df.where(F.col(score) >= quantiles[step]) if step > 0 else df
+    placed = with_position(*checkpoint_counted(candidates), F.struct((-F.col(score)).alias("negated"), key), name=rank)
+    return placed.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int" if count < 2**31 else "long"))
 
 
 def top_per_group(

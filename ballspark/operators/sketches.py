@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
-from ballspark.operators.popularity import PAIR, filter_purchases, most_popular_first, with_invoice_period
+from ballspark.operators.popularity import PAIR, filter_purchases, with_invoice_period
 from ballspark.operators.ranking import top_rows
 
 # 2 ** 14 registers give a standard error of 0.8%. Small sets are kept nearly exactly, and smaller.
@@ -26,7 +26,7 @@ def approx_top_products(transactions: DataFrame, count: int, log_registers: int
     """The ``count`` products with the highest estimated popularity, with their ``rank`` from 1."""
     require_integer("count", count, 1)
     estimates = approx_product_popularity(transactions, log_registers)
-    return top_rows(estimates, most_popular_first("popularity_estimate"), count).select("rank", *estimates.columns)
+    return top_rows(estimates, "popularity_estimate", "product_id", count).select("rank", *estimates.columns)
 
 
 def pair_sketches(transactions: DataFrame, log_registers: int = LOG_REGISTERS) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint
 from ballspark.operators.centers import with_nearest
-from ballspark.operators.evaluation import farthest_first_order
 from ballspark.operators.points import collapse_locations, with_dimension
 from ballspark.operators.popularity import filter_purchases
 from ballspark.operators.ranking import top_rows
@@ -62,6 +61,6 @@ def customer_outliers(transactions: DataFrame, k: int, z: int, shards: int) -> D
     profiles = customer_profiles(transactions)
     points = _as_points(profiles, [F.log2(F.col(name) + 1.0) for name in profiles.columns[1:]])
     assigned = with_nearest(points, find_centers(points, k, z, shards), "center_id")
-    return top_rows(assigned, farthest_first_order(), z, "outlier_rank").select(
+    return top_rows(assigned, "distance", "point_id", z, "outlier_rank").select(
         "outlier_rank", *profiles.columns, F.col("center_id").alias("typical_customer_id"), "distance"
     )

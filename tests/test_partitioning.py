@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -75,6 +76,24 @@ def test_first_rows_pass_a_middle_layer_on_a_large_cluster(spark, skewed, tiny_l
     assert rows_of(first) == sorted(SKEWED, key=lambda row: (-row[2], row[0]))[:30]
 
 
+@pytest.mark.parametrize("count", [0, 5, 7, 301, 599, 600, 10**10])
+def test_top_rows_equal_a_plain_sort(skewed, either_route, count):
+    ordered = sorted(SKEWED, key=lambda row: (-row[2], row[0]))[:count]
+    assert_rows(ranking.top_rows(skewed, "value", "row", count), [(*row, n) for n, row in enumerate(ordered, 1)])
+
+
+def test_many_top_rows_meet_in_no_single_task(spark, tiny_limits):
+    table = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 50000, id) AS score")
+    top = ranking.top_rows(table, "score", "id", 10_000)
+    ordered = sorted(rows_of(table), key=lambda row: (-row[1], row[0]))[:10_000]
+    assert sorted(rows_of(top), key=lambda row: row[2]) == [(*row, n) for n, row in enumerate(ordered, 1)]
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrdered" not in plan
+    # Only the sizes of the slices, one row each, are brought together.
+    assert all("HashAggregate(keys=[_slice" in source for source in re.findall(r"SinglePartition.*\n(.*)", plan))
+    assert ranking.top_rows(table.where("id < 0"), "score", "id", 10_000).isEmpty()
+
+
 def test_merge_layers_follow_the_partitions_of_the_input(spark, tmp_path):
     spark.range(20_000).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
     with configured(spark, {"spark.sql.shuffle.partitions": 200, "spark.sql.files.maxPartitionBytes": 256}):
