@@ -43,6 +43,7 @@ OPTIONS = {
     "size": {"type": at_least(1), "help": "most points in the summary or model"},
     "radius": {"type": at_least(0, float), "help": "radius of the balls around the centers"},
     "dimension": {"type": at_least(1), "help": "coordinates per point; text may leave it to its first point"},
+    "doubling": {"action": "store_true", "help": "keep a summary that stays small in any dimension, not a grid"},
     "text": {"action": "store_true", "help": "the input is text with one point per line, not Parquet"},
     "centers": {"help": "Parquet table of center sets"},
     "set_name": {"help": "the center set to use"},
@@ -256,16 +257,16 @@ def stream_weekly_objective(spark, source, output, dimension, centers, set_name,
     monitoring.stream_weekly_objective(points, center_set, z, output, every).result()
 
 
-def stream_coreset(spark, source, output, dimension, size, every=None, files_per_batch=None):
+def stream_coreset(spark, source, output, dimension, size, every=None, files_per_batch=None, doubling=False):
     """Keep a weighted summary of fixed size for arriving points."""
     points = _point_stream(spark, source, dimension, files_per_batch)
-    stream_clustering.stream_coreset(points, size, output, every).result()
+    stream_clustering.stream_coreset(points, size, output, every, doubling).result()
 
 
-def stream_centers(spark, source, output, dimension, k, z, every=None, files_per_batch=None):
+def stream_centers(spark, source, output, dimension, k, z, every=None, files_per_batch=None, doubling=False):
     """Keep k centers with z outliers current for arriving points."""
     points = _point_stream(spark, source, dimension, files_per_batch)
-    stream_clustering.stream_kcenter_outliers(points, k, z, output, every).result()
+    stream_clustering.stream_kcenter_outliers(points, k, z, output, every, doubling).result()
 
 
 def query(spark, source, output, name):

@@ -45,7 +45,7 @@ def capacity_for(points: DataFrame, balls: int, error: float) -> int:
     if capacity > bound:
         raise ValueError(
             f"the error bound for {balls} centers in {dimension} dimensions needs a summary of {capacity} rows, "
-            f"but a task holds {bound}; ask for fewer, raise task_rows, or keep daily coresets instead"
+            f"but a task holds {bound}; ask for fewer, raise task_rows, or summarize by doubling"
         )
     return capacity
 

@@ -85,6 +85,12 @@ def farthest_first_by(
     return with_dimension(union_all(parts), dimension)
 
 
+def weighted_representatives(points: DataFrame, k: int) -> DataFrame:
+    """The ``point_id`` and ``coords`` of a whole table's traversal, each with the ``weight`` that is nearest to it."""
+    picks = farthest_first_by(points.withColumn("whole", F.lit(True)), ["whole"], k)
+    return picks.select("point_id", "coords", "weight")
+
+
 def _traverse_in_tasks(
     rows: DataFrame, keys: Sequence[str], k: int, seed: int | None, numbered: int | None
 ) -> DataFrame:

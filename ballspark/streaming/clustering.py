@@ -1,9 +1,12 @@
 """Clustering a stream of valid points without storing it.
 
-The only state is a grid summary of bounded size, stored beside the job's table. Each batch is read
-once and merged into it, and the table is then derived from the summary alone. Since the summary
-does not depend on order or batching, neither does the result. A job whose error bound would need too
-large a summary, which happens beyond six to eight dimensions, is refused before it starts.
+The only state is a summary of bounded size, stored beside the job's table. Each batch is merged into it,
+and the table is then derived from the summary alone. Resume a job with the arguments that it began with.
+
+By default the summary is a grid, which reads a batch once and does not depend on order or batching. A job
+whose error bound would need too large a grid, which happens beyond six to eight dimensions, is refused
+before it starts. With ``doubling`` the summary stays small in any dimension; in return each batch is scanned
+a few times, and the result depends on the batching.
 """
 
 from __future__ import annotations
@@ -16,41 +19,54 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_budget, require_integer
 from ballspark.operators.coresets import fit_centers
+from ballspark.operators.doubling import summarize_by_doubling
 from ballspark.operators.points import dimension_of, with_dimension
 from ballspark.operators.summaries import SUMMARY_SCHEMA, capacity_for, summarize
-from ballspark.operators.traversal import farthest_first_by
+from ballspark.operators.traversal import weighted_representatives
 from ballspark.sources.outputs import SnapshotTable
 from ballspark.streaming.jobs import StreamJob, start_query
 
+# The bound of a doubling summary holds with one row per center and outlier, but more give better centers.
+ROWS_PER_BALL = 16
+
 
-def stream_coreset(points: DataFrame, size: int, output: str, every: str | None = None) -> StreamJob:
+def stream_coreset(
+    points: DataFrame, size: int, output: str, every: str | None = None, doubling: bool = False
+) -> StreamJob:
     """Keep at most ``size`` weighted representatives of all points so far in ``output/coreset``.
 
     Every point is within 10 times the optimal radius for ``size`` centers of its representative, and
-    within 6 times in up to four dimensions.
+    with a grid within 6 times in up to four dimensions.
     """
     require_integer("size", size, 1)
     schema = "point_id bigint, coords array<double>, weight double"
-    capacity = capacity_for(points, size, error=8)
+    if doubling:
+        merge = partial(summarize_by_doubling, capacity=size)
+    else:
+        merge = partial(summarize, capacity=capacity_for(points, size, error=8))
+    return _follow_summary(points, merge, partial(weighted_representatives, k=size), schema, output, "coreset", every)
 
-    def shrink(summary: DataFrame) -> DataFrame:
-        picks = farthest_first_by(summary.withColumn("whole", F.lit(True)), ["whole"], size)
-        return picks.select("point_id", "coords", "weight")
-
-    return _follow_summary(points, capacity, shrink, schema, output, "coreset", every)
 
+def stream_kcenter_outliers(
+    points: DataFrame, k: int, z: int, output: str, every: str | None = None, doubling: bool = False
+) -> StreamJob:
+    """Keep up to k centers for all points so far in ``output/centers``, within 24 times the optimum.
 
-def stream_kcenter_outliers(points: DataFrame, k: int, z: int, output: str, every: str | None = None) -> StreamJob:
-    """Keep up to k centers for all points so far in ``output/centers``, within 24 times the optimum."""
+    With ``doubling`` the proven factor is 70: points lie up to 10 times the optimum from the summary,
+    which ``fit_centers`` then covers within 60 times.
+    """
     require_budget(k, z)
     schema = "center_rank int, point_id bigint, coords array<double>"
-    capacity = capacity_for(points, k, error=2) + z
-    return _follow_summary(points, capacity, partial(fit_centers, k=k, z=z), schema, output, "centers", every)
+    if doubling:
+        merge = partial(summarize_by_doubling, capacity=ROWS_PER_BALL * (k + z))
+    else:
+        merge = partial(summarize, capacity=capacity_for(points, k, error=2) + z)
+    return _follow_summary(points, merge, partial(fit_centers, k=k, z=z), schema, output, "centers", every)
 
 
 def _follow_summary(
     points: DataFrame,
-    capacity: int,
+    merge: Callable[..., DataFrame],
     derive: Callable[[DataFrame], DataFrame],
     schema: str,
     output: str,
@@ -62,7 +78,7 @@ def _follow_summary(
     summary = SnapshotTable(points.sparkSession, f"{output}/{name}_summary", SUMMARY_SCHEMA, owned=True)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        summary.write(summarize(with_dimension(batch, dimension), capacity, summary.read()), batch_id)
+        summary.write(merge(with_dimension(batch, dimension), earlier=summary.read()), batch_id)
         table.write(derive(with_dimension(summary.read(), dimension)), batch_id)
 
     return StreamJob([start_query(points.select("point_id", "coords"), absorb, output, name, every)], table)

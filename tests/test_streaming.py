@@ -1,13 +1,16 @@
 """Streaming jobs give the batch answer over several batches, a restart and a replayed batch."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as parquet
 import pytest
 
-from ballspark.operators.partitioning import small_table
+from ballspark.operators.doubling import summarize_by_doubling
+from ballspark.operators.partitioning import keep_small, small_table
 from ballspark.operators.points import valid_points
 from ballspark.operators.summaries import summarize
 from ballspark.sources.lines import stream_lines
@@ -174,6 +177,41 @@ def test_a_bound_that_cannot_be_kept_is_refused(spark, tmp_path, job, sizes):
         job(valid_points(stream_parquet(spark, str(tmp_path), "points"), 24), *sizes, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def wide_points():
+    """Three tight clusters in 24 dimensions, one of them on a grid corner."""
+    draw, middles = random.Random(24), [(2**20 * 2 / 3,) * 24, (0.0,) * 24, (-5e5,) * 24]
+    return {i: tuple(x + draw.uniform(-1, 1) for x in middles[i // 200]) for i in range(600)}
+
+
+def test_a_doubling_coreset_keeps_clusters_apart_in_24_dimensions(streamed, wide_points):
+    readings = [(i, coords, None, None) for i, coords in wide_points.items()]
+    job = partial(clustering.stream_coreset, size=3, doubling=True)
+    rows = rows_of(streamed("points", readings, lambda stream, output: job(stream, output=output), 24))
+    assert sorted((i // 200, weight) for i, _, weight in rows) == [(0, 200), (1, 200), (2, 200)]
+
+
+def test_doubling_centers_ignore_outliers_in_24_dimensions(streamed, wide_points):
+    points = wide_points | {-1: (9e9,) * 24, 600: (-9e9,) * 24}
+    readings = [(i, coords, None, None) for i, coords in points.items()]
+    job = partial(clustering.stream_kcenter_outliers, k=3, z=2, doubling=True)
+    rows = rows_of(streamed("points", readings, lambda stream, output: job(stream, output=output), 24))
+    assert sorted(i // 200 for _, i, _ in rows) == [0, 1, 2]
+
+
+def test_a_doubling_summary_keeps_its_bound_while_the_points_drift(spark, either_route):
+    summary, seen = None, {}
+    for batch in range(6):
+        points = {i: (float(i), 0.0) for i in range(30 * batch, 30 * batch + 30)}
+        summary, seen = keep_small(summarize_by_doubling(point_table(spark, points), 8, summary)), seen | points
+        rows = sorted(rows_of(summary))
+        # On a line, the best way to share out the points is in their order.
+        owners = [coords for _, coords, weight, _ in rows for _ in range(int(weight))]
+        assert len(rows) <= 8 and len(owners) == len(seen)
+        assert max(map(math.dist, owners, seen.values())) <= 10 * (math.ceil(len(seen) / 8) - 1) / 2
+    assert_rows(summarize_by_doubling(point_table(spark, {}), 8, summary), rows)
+
+
 def test_a_stream_stores_no_more_as_batches_pass(spark, tmp_path):
     small_table(spark, READINGS, SCHEMAS["points"]).repartition(5).write.parquet(f"{tmp_path}/in")
     points = valid_points(stream_parquet(spark, f"{tmp_path}/in", "points", files_per_batch=1), 2)
