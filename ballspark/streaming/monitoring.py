@@ -83,14 +83,27 @@ def _accumulate(
     name: str,
     every: str | None,
 ) -> StreamJob:
-    """Reduce each batch to one row per key, and upsert it ``merged`` with the row stored for that key."""
-    assign = nearest_assigner(centers)
+    """Reduce each batch to one row per key, and upsert it ``merged`` with the row stored for that key.
+
+    The first key is a date. Stored rows outside the dates of a batch are filtered out by the scan.
+    """
+    assign, date = nearest_assigner(centers), F.col(table.keys[0])
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        totals = rows.groupBy(*table.keys).agg(*merged, F.bool_or("touched").alias("touched"))
+        table.write(totals.where("touched").drop("touched"), batch_id)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = reduce_batch(assign(batch)).withColumn("touched", F.lit(True))
-        both = fresh.unionByName(table.read(), allowMissingColumns=True)
-        totals = both.groupBy(*table.keys).agg(*merged, F.bool_or("touched").alias("touched"))
-        table.write(totals.where("touched").drop("touched"), batch_id)
+        if not table.versions():
+            upsert(fresh, batch_id)
+            return
+        try:
+            first, last = fresh.persist().agg(F.min(date).cast("string"), F.max(date).cast("string")).first()
+            stored = table.read().where(date.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+            upsert(fresh.unionByName(stored, allowMissingColumns=True), batch_id)
+        finally:
+            fresh.unpersist()
 
     dated = points.dropna(subset="seen_ts").selectExpr("point_id", "coords", "date(seen_ts) AS seen_date")
     return StreamJob([start_query(dated, merge, output, name, every)], table)

@@ -131,6 +131,25 @@ def test_cluster_load(spark, streamed):
     assert_rows(load, [(*key, len(gaps), max(gaps)) for key, gaps in clusters])
 
 
+def test_a_batch_reads_only_the_stored_rows_of_its_own_dates(spark, tmp_path, monkeypatch):
+    plans, write = [], AppendTable.write
+
+    def note_plan(table, df, version=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(table, df, version)
+
+    monkeypatch.setattr(AppendTable, "write", note_plan)
+    days, centers = [datetime(2024, 3, 1), datetime(2024, 5, 5), None, datetime(2024, 3, 1)], {0: (0.0, 0.0)}
+    for number, day in enumerate(days):
+        reading = small_table(spark, [(number, [float(number), 0.0], None, day)], SCHEMAS["points"])
+        reading.write.parquet(f"{tmp_path}/in", "append")
+        points = valid_points(stream_parquet(spark, f"{tmp_path}/in", "points"), 2)
+        load = monitoring.stream_cluster_load(points, center_table(spark, centers), str(tmp_path)).result()
+    assert_rows(load, [(days[0].date(), 0, 2, 3.0), (days[1].date(), 0, 1, 1.0)])
+    assert "GreaterThanOrEqual(seen_date,2024-05-05)" in plans[1]
+    assert "GreaterThanOrEqual(seen_date,2024-03-01)" in plans[3]
+
+
 def test_weekly_objective(spark, streamed):
     centers = center_table(spark, CENTERS)
     weekly = streamed(
