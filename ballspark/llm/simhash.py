@@ -7,6 +7,8 @@ the fingerprint zero and is linked like any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +30,7 @@ LARGEST_DISTANCE = 6
 def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:
     """The SimHash of a text as a long: a bit is set if it is in the XXH64 of more than half of the shingles."""
     require_integer("shingle_words", shingle_words, 1)
-    return per_text(lambda texts: pa.array(_majority_bits(*_shingle_hashes(texts, shingle_words))), "long", text)
+    return per_text(lambda texts: pa.array(_fingerprints(texts, shingle_words)), "long", text)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -69,6 +71,25 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return led.withColumn("leader", F.coalesce("leader", F.struct(*KEY)))
 
 
+def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
+    """Votes add up, so a long text is hashed part by part and needs no more memory than a block."""
+    parts = _overlapping_parts(texts, shingle_words) if len(texts) == 1 else [texts]
+    margins = sum(_bit_margins(*_shingle_hashes(part, shingle_words)) for part in parts)
+    return np.packbits(margins > 0, axis=1).view(np.int64).ravel()
+
+
+def _overlapping_parts(text: Texts, shingle_words: int) -> Iterator[Texts]:
+    """Parts of a single text that hold each of its shingles once."""
+    words, too_short = [], True
+    for part in text.parts():
+        words += part.data.tobytes().split()
+        if len(words) >= shingle_words:
+            yield Texts.of(pa.array([b" ".join(words)]))
+            words, too_short = words[len(words) - shingle_words + 1 :], False
+    if too_short:
+        yield Texts.of(pa.array([b" ".join(words)]))
+
+
 def _shingle_hashes(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle, its words joined by spaces, and the number of shingles in each text."""
     starts, ends, n_words = texts.words()
@@ -84,12 +105,12 @@ def _shingle_hashes(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.nd
     return range_hashes(joined, places[first], places[first + np.repeat(width, counts)] - 1), counts
 
 
-def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each run of ``counts`` hashes, the bits that are set in more than half of them."""
+def _bit_margins(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of ``counts`` hashes and each bit, how many more of them have it than lack it."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
     row = np.repeat(np.arange(len(counts)) * 256, counts)
     votes = [
         np.bincount(row + byte, minlength=256 * len(counts)).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1).view(np.int64).ravel()
+    return 2 * np.hstack(votes) - counts[:, None]

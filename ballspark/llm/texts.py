@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 18
 
 SPACE = ord(" ")
+WHITE_SPACE = re.compile(rb"\s")
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,14 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.binary(), len(self), buffers)
 
+    def parts(self) -> Iterator[Texts]:
+        """A block of several texts as it is, and a single text in parts of about a block, cut between words."""
+        start = 0
+        while len(self) == 1 and (gap := WHITE_SPACE.search(self.data, start + BLOCK_BYTES)):
+            yield Texts(self.data[start : gap.end()], np.array([0, gap.end() - start]))
+            start = gap.end()
+        yield Texts(self.data[start:], np.maximum(self.offsets - start, 0))
+
     def lower(self) -> Texts:
         """The texts with A to Z in lower case."""
         return Texts(self.data | ((self.data - ord("A") < 26).view(np.uint8) << 5), self.offsets)

@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
+import tracemalloc
 import zlib
 
 import pyarrow.parquet as pq
@@ -35,6 +36,16 @@ def read_rows(folder, table, *columns):
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def peak_bytes(work):
+    """The most memory that Python and NumPy hold at once for a call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def fold_of(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 

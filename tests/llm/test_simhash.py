@@ -2,16 +2,17 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from ballspark.llm import queries
+from ballspark.llm import queries, texts
 from ballspark.llm.hamming import Balls, _parcels, hamming_links
-from ballspark.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from ballspark.llm.simhash import _fingerprints, drop_near_duplicates, near_duplicate_groups
 from ballspark.operators.partitioning import small_table
 from tests.conftest import limited
 from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import doc_table, odd_rows, prose
+from tests.llm.corpora import ODD_TEXTS, doc_table, odd_rows, peak_bytes, prose
 
 
 def print_table(spark, prints):
@@ -63,6 +64,20 @@ def test_a_large_group_of_near_copies_is_spread_over_buckets(spark):
     assert loads.sum() == 2081 * len(prints) and loads.max() < 30_000
 
 
+@pytest.mark.parametrize("width", [1, 3, 5])
+@pytest.mark.parametrize("part_bytes", [1, 40])
+def test_a_text_has_the_same_fingerprint_however_it_is_cut(monkeypatch, width, part_bytes):
+    monkeypatch.setattr(texts, "BLOCK_BYTES", part_bytes)
+    for text in [*ODD_TEXTS[1:-1], prose(5, 60), "far" + " " * 200 + "apart"]:
+        (found,) = _fingerprints(texts.Texts.of(pa.array([text])), width).tolist()
+        assert found % 2**64 == brute_force.simhash(text, width)
+
+
+def test_a_very_long_text_takes_less_memory_than_its_own_size():
+    text = texts.Texts.of(pa.array([prose(1, 20_000) * 150]))
+    assert peak_bytes(lambda: _fingerprints(text, 3)) < len(text.data)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     with limited(spark, broadcast_rows=2):
