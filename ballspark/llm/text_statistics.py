@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ballspark.llm.documents import with_fields
 from ballspark.llm.hashing import range_hashes, sequence_hashes
-from ballspark.llm.texts import Texts, offsets_of, per_text, run_sums
+from ballspark.llm.texts import Texts, offsets_of, per_text, run_starts, run_sums
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stutters")
 
@@ -29,35 +29,55 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def _counts(texts: Texts) -> pa.Array:
-    def bytes_where(mask: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(mask), texts.offsets))
-
-    data = texts.data
-    starts, ends, n_words = texts.words()
-    offsets, owner = offsets_of(n_words), np.repeat(np.arange(len(texts)), n_words)
-    words = sequence_hashes([range_hashes(data, starts, ends), owner])
+    words, (n_words, word_chars, n_symbols, n_capitals) = _scanned(texts)
+    offsets = offsets_of(n_words)
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in texts)
     n_lines, n_distinct_lines = np.array([(len(own), len(set(own))) for own in lines]).T
     counts = {
         "n_words": n_words,
-        "word_chars": run_sums(ends - starts, offsets) - bytes_where(data & 0xC0 == 0x80),
-        "n_symbols": bytes_where(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
+        "word_chars": word_chars,
+        "n_symbols": n_symbols,
         "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": run_sums(_in_repeated_window(words, owner), offsets),
+        "n_repeat_words": run_sums(_in_repeated_window(words), offsets),
         "n_lines": n_lines,
-        "n_capitals": bytes_where(data - ord("A") < 26),
-        "n_stutters": np.bincount(owner[1:][words[1:] == words[:-1]], minlength=len(texts)),
+        "n_capitals": n_capitals,
+        "n_stutters": run_sums(~run_starts(words), offsets),
     }
     return pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS)
 
 
-def _in_repeated_window(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For every word, given as a hash of it and its text, whether a window that occurs twice covers it."""
-    starts = np.flatnonzero(owner[: 1 - REPEAT_WORDS] == owner[REPEAT_WORDS - 1 :])
-    windows = sequence_hashes(words[step:].take(starts) for step in range(REPEAT_WORDS))
+def _scanned(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word and its text, and each text's words, word characters, symbols and capitals.
+
+    A long text is scanned part by part, so that only the hashes are held for all of it.
+    """
+    hashes, totals = zip(*map(_scanned_part, texts.parts()), strict=True)
+    return np.concatenate(hashes), sum(totals)
+
+
+def _scanned_part(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def bytes_where(mask: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(mask), texts.offsets))
+
+    data = texts.data
+    starts, ends, n_words = texts.words()
+    words = sequence_hashes([range_hashes(data, starts, ends), np.repeat(np.arange(len(texts)), n_words)])
+    word_chars = run_sums(ends - starts, offsets_of(n_words)) - bytes_where(data & 0xC0 == 0x80)
+    n_symbols = bytes_where(np.logical_or.reduce([data == symbol for symbol in SYMBOLS]))
+    return words, np.array([n_words, word_chars, n_symbols, bytes_where(data - ord("A") < 26)])
+
+
+def _in_repeated_window(words: np.ndarray) -> np.ndarray:
+    """For every word, given as a hash of it and its text, whether a window that occurs twice covers it.
+
+    A window that runs from one text into the next occurs only once, since no other changes text at that word.
+    """
+    count = max(0, len(words) - REPEAT_WORDS + 1)
+    windows = sequence_hashes(words[step : step + count] for step in range(REPEAT_WORDS))
     order = np.argsort(windows)
-    twins = np.flatnonzero(np.diff(windows.take(order)) == 0)
-    repeated, covered = starts[order[np.append(twins, twins + 1)]], np.zeros(len(words), bool)
+    first = run_starts(windows.take(order))
+    repeated, covered = np.empty(count, bool), np.zeros(len(words), bool)
+    repeated[order] = ~(first & np.roll(first, -1))
     for step in range(REPEAT_WORDS):
-        covered[repeated + step] = True
+        covered[step : step + count] |= repeated
     return covered

@@ -4,10 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ballspark.llm import queries
+from ballspark.llm import queries, texts
 from ballspark.llm.quality_rules import (
     Rule,
     adaptive_limits,
@@ -17,10 +20,10 @@ from ballspark.llm.quality_rules import (
     sketch_ratios,
 )
 from ballspark.llm.tables import read_table
-from ballspark.llm.text_statistics import COUNTS, measure_texts
+from ballspark.llm.text_statistics import COUNTS, _counts, measure_texts
 from ballspark.operators.partitioning import small_table
 from tests.helpers import assert_rows
-from tests.llm.corpora import doc_table, odd_rows, prose, read_rows
+from tests.llm.corpora import doc_table, generated, odd_rows, peak_bytes, prose, read_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,6 +51,25 @@ def test_query_counts_exactly_and_follows_the_labels(spark, folder, standard_tex
     assert np.mean([judged[i].kept for i, good in labels if not good]) < 0.03
 
 
+def counted(block):
+    return [tuple(row.values()) for row in _counts(texts.Texts.of(pa.array(block))).to_pylist()]
+
+
+@generated
+@given(st.lists(st.lists(st.sampled_from(["a ", "a a a ", "B#", "é", "\n"]), max_size=20).map("".join), min_size=1))
+def test_counts_depend_neither_on_neighbors_nor_on_where_a_text_is_cut(block):
+    expected = list(map(counts_of, block))
+    assert counted(block * 2) == expected * 2
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(texts, "BLOCK_BYTES", 7)
+        assert [counted([text])[0] for text in block] == expected
+
+
+def test_a_very_long_text_takes_a_few_numbers_per_word():
+    text = texts.Texts.of(pa.array([prose(1, 20_000) * 100]))
+    assert peak_bytes(lambda: _counts(text)) < 40 * 2_000_000
+
+
 def test_limits_follow_the_group_and_small_groups_their_language(spark, either_route):
     def marked_up(seed):
         return prose(seed, 60).replace(" ", "* ")
