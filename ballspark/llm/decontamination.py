@@ -22,6 +22,7 @@ from ballspark.checkpoints import checkpoint
 from ballspark.functions.columns import evaluated_once
 from ballspark.limits import Limits
 from ballspark.llm.documents import KEY, attach, doc_id_of, join_side, key_columns, unused_name
+from ballspark.llm.storage import materialize
 from ballspark.operators.partitioning import lookup_join
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -67,16 +68,8 @@ def _matches(
     items = checkpoint(_items(named.drop("item_id").distinct(), shingle_words, threshold))
     widths = [width for (width,) in items.select("width").distinct().collect()] or [shingle_words]
 
-    candidates = _candidates(docs, _sketches(items, threshold), widths)
-    wanted = candidates.groupBy(*KEY, "width").agg(F.collect_list("item").alias("items"))
-    found = attach(docs, join_side(wanted, 8 * F.size("items")), "found", "inner")
-    found = found.select("found.*", evaluated_once(_words()).alias("words"))
-    pairs = found.select(*KEY, "items", _shingles().alias("own")).select(*KEY, "own", F.explode("items").alias("item"))
-    details = join_side(items.drop("words", "width"), 2 * F.octet_length(F.array_join("shingles", " ")))
-    shared = evaluated_once(F.size(F.array_intersect("own", "shingles")))
-    verified = pairs.join(details, "item").withColumn("n_shared", shared).where("n_shared >= needed")
-    once = verified.select(*KEY, "item", "n_shingles", "n_shared").distinct()
-    return once.join(join_side(named.drop("words")), "item")
+    candidates = materialize(_candidates(docs, _sketches(items, threshold), widths))
+    return _verified(docs, candidates, items).join(join_side(named.drop("words")), "item")
 
 
 def _words() -> Column:
@@ -131,15 +124,34 @@ def _candidates(docs: DataFrame, sketches: DataFrame, widths: list[int]) -> Data
     hashes = [F.xxhash64(*(F.get("words", F.col("at") + word) for word in range(width))) for width in widths]
     shingles = places.select(*KEY, (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"))
     hits = _screened(shingles, sketches).distinct().join(join_side(sketches), "hash")
-    return hits.groupBy(*KEY, "item", "width", "sure_hits").count().where("count >= sure_hits")
+    counts = hits.groupBy(*KEY, "item", "width", "sure_hits").count()
+    return counts.where("count >= sure_hits").select(*KEY, "item", "width")
+
+
+def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The candidates that share enough shingles, compared as text, with ``n_shingles`` and ``n_shared``.
+
+    Both sides meet by document and shingle. So a page that reprints a whole benchmark is read once, not once
+    for each item, and neither such a page nor an item that many pages quote falls to one task.
+    """
+    suspects = attach(docs, join_side(candidates.drop("item").distinct()), "suspect", "inner")
+    suspects = suspects.select("suspect.*", evaluated_once(_words()).alias("words"))
+    listed, hashed = F.explode("shingles").alias("shingle"), F.xxhash64("shingle").alias("hash")
+    held = suspects.select(*KEY, F.explode(_shingles()).alias("shingle")).select("*", hashed)
+    held = _screened(held, items.select(listed).select(hashed)).drop("hash").distinct()
+    details = join_side(items.drop("words", "width"), 2 * F.octet_length(F.array_join("shingles", " ")))
+    asked = candidates.join(details, "item").select(*KEY, "item", "n_shingles", "needed", listed)
+    shared = asked.join(held.hint("merge"), [*KEY, "shingle"], "semi")
+    counts = shared.groupBy(*KEY, "item", "n_shingles", "needed").agg(F.count("*").cast("int").alias("n_shared"))
+    return counts.where("n_shared >= needed").drop("needed")
 
 
-def _screened(shingles: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The shingles that pass a Bloom filter of the sketches, so that few are shuffled even for a large benchmark.
+def _screened(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles whose ``hash`` passes a Bloom filter of the wanted ones, so that few are shuffled.
 
     The filter is a table of at most ``broadcast_rows`` words, in one of which a hash sets three bits.
     """
-    slot = F.pmod(F.shiftright("hash", 18), Limits.of(sketches).broadcast_rows)
+    slot = F.pmod(F.shiftright("hash", 18), Limits.of(wanted).broadcast_rows)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = sketches.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("word"))
+    words = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("word"))
     return shingles.join(F.broadcast(words), (slot == F.col("slot")) & (F.col("word").bitwiseAND(bits) == bits), "semi")

@@ -45,6 +45,14 @@ def test_no_pair_is_lost_at_any_item_size(spark, percent):
     assert_rows(find_contamination(doc_table(spark, rows), item_table(spark, items), threshold=percent / 100), expected)
 
 
+def test_a_page_that_reprints_thousands_of_items(spark):
+    items = [(item, " ".join(f"q{item}w{place}" for place in range(24))) for item in range(3000)]
+    page = "\n".join(" ".join(text.split()[item % 6 :]) for item, text in items)
+    expected = [(1, item, 20, 20 - item % 6, (20 - item % 6) / 20) for item, _ in items if item % 6 <= 4]
+    docs = doc_table(spark, [(1, page), (2, prose(0, 99))])
+    assert_rows(find_contamination(docs, item_table(spark, items)), expected)
+
+
 def test_odd_rows(spark, either_route):
     rows, ending = odd_rows(), " ".join(prose(3, 120_000).split()[-12:])
     items = [(1, ending), (1, ending), (2, ending), (None, prose(2, 20)), (3, prose(4, 30)), (3, "ab " * 9)]
