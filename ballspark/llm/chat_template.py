@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import evaluated_once
 from ballspark.llm.documents import unused_name
-from ballspark.operators.partitioning import lookup_join
+from ballspark.llm.storage import materialize
+from ballspark.operators.partitioning import lookup_join, numbered_copies
+from ballspark.operators.ranking import with_position
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ STANDARD_TEMPLATE = Template()
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row with ``turns`` per conversation and ``part``.
 
-    A part covers ``turns_per_part`` turn numbers, so no task has to hold a runaway conversation; the formatted
+    A part has at most ``turns_per_part`` turns, so no task has to hold a runaway conversation; the formatted
     parts, joined in order, are the formatted whole. ``is_whole`` marks a conversation's only part. Turns without
     a number come last, and ties go by role and text. A repeated row is a repeated turn, a null role or text is
     empty, and null is an id like any other.
@@ -77,13 +80,28 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     turn = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     # Ids are joined as structs, in which nulls are equal.
     numbered = rows.select(F.struct("conv_id").alias("key"), number.alias("number"), turn.alias("turn"))
-    numbered = numbered.withColumn("part", F.expr(f"number div {turns_per_part}"))
+    part = F.expr(f"number div {turns_per_part}")
+    numbered = _without_crowded_parts(numbered, part, turns_per_part).withColumn("part", part)
     split = numbered.groupBy("key").agg((F.min("part") < F.max("part")).alias("split")).where("split")
     turns = F.sort_array(F.collect_list(F.struct("number", "turn")))["turn"].alias("turns")
     parts = lookup_join(numbered.groupBy("key", "part").agg(turns), split, ["key"], "left")
     return parts.select("key.conv_id", "part", F.col("split").isNull().alias("is_whole"), "turns")
 
 
+def _without_crowded_parts(numbered: DataFrame, part: Column, turns_per_part: int) -> DataFrame:
+    """Number a conversation anew, in its order, if tied or missing numbers put too many turns into one part."""
+    sizes = numbered.groupBy("key", part).count()
+    crowded = materialize(sizes.where(F.col("count") > turns_per_part).select("key").distinct())
+    if crowded.isEmpty():
+        return numbered
+    tied, others = (lookup_join(numbered, crowded, ["key"], how) for how in ("semi", "anti"))
+    # Copies of a row are told apart, so that the sort can spread them over its ranges.
+    copies = numbered_copies(tied.groupBy(*numbered.columns).count(), "count", "copy")
+    ordered = copies.orderBy(*numbered.columns, "copy").select("key", "turn", F.monotonically_increasing_id())
+    placed = with_position(*checkpoint_counted(ordered.toDF("key", "turn", "place")), F.col("place"), ["key"])
+    return others.unionByName(placed.select("key", (F.col("position") - 1).alias("number"), "turn"))
+
+
 def format_turns(
     conversations: DataFrame,
     template: Template = STANDARD_TEMPLATE,

@@ -99,6 +99,17 @@ def test_odd_rows_are_read_back_without_python(spark, turns_per_part):
     assert not re.search("Python|Arrow|Pandas", digests._jdf.queryExecution().executedPlan().toString())
 
 
+def test_tied_and_missing_numbers_do_not_crowd_a_part(spark, either_route):
+    ordered = [(number, "user", f"{n:03}") for number in (0, 1, None) for n in range(70)]
+    ordered += [(None, "user", "again")] * 90
+    rows = [*((None, *turn) for turn in ordered), (1, 0, "user", "Hi"), (1, 1, "assistant", "Yes?")]
+    random.Random(0).shuffle(rows)
+    parts = gather_turns(small_table(spark, rows, SCHEMAS["conversations"]), turns_per_part=16)
+    turns = [turn[1:] for turn in ordered]
+    expected = [(None, at // 16, False, turns[at : at + 16]) for at in range(0, len(turns), 16)]
+    assert_rows(parts, [*expected, (1, 0, True, EXCHANGE)])
+
+
 def test_empty_tables(spark):
     assert_rows(format_turns(canonical_turns(record_table(spark, []))), [])
     assert_rows(read_back_digests(format_turns(gather_turns(small_table(spark, [], SCHEMAS["conversations"])))), [])
