@@ -1,8 +1,8 @@
 """Telling documents apart, and bringing what was found about them back to their rows.
 
-A document is known by its ``doc_id`` and a hash of its text. So rows that repeat both are one
-document and get the same result, while different texts under one id stay apart. A null id counts
-as the largest id.
+A document is known by its ``doc_id`` and a 64-bit hash of its text. So rows that repeat both are one
+document and get the same result, while different texts stay apart even if millions share an id. A
+null id counts as the largest id.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ballspark.llm.texts import text_bytes
 
 LAST_ID = 2**63 - 1
 KEY = ("id", "text_hash")
-KEY_FIELDS = "id long, text_hash int"
+KEY_FIELDS = "id long, text_hash long"
 
 # What a broadcast row takes besides its payload. It turns the session's row bound into a bound on bytes.
 ROW_BYTES = 64
@@ -27,7 +27,7 @@ ROW_BYTES = 64
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row with ``doc_id`` and ``text``."""
     key_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return [key_id.alias("id"), F.hash(text_bytes()).alias("text_hash")]
+    return [key_id.alias("id"), F.xxhash64(text_bytes()).alias("text_hash")]
 
 
 def doc_id_of(key_id: str) -> Column:

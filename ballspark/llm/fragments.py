@@ -53,8 +53,8 @@ class Runs(NamedTuple):
         return Runs(*(column[rows] for column in self))
 
     def to_arrow(self, **more: np.ndarray) -> pa.RecordBatch:
-        narrow = {name: column.astype(np.int32) for name, column in self._asdict().items() if name != "id"}
-        return pa.record_batch({"id": self.id, **narrow, **more})
+        narrow = {name: column.astype(np.int32) for name, column in self._asdict().items() if name not in KEY}
+        return pa.record_batch({**self._asdict(), **narrow, **more})
 
     def joined(self, window: int) -> Runs:
         """The fewest runs that cover the same bytes, sorted by document and start."""
@@ -80,7 +80,7 @@ def sort_out_fragments(pieces: DataFrame, window: int, anchor_bytes: int, anchor
     shards = Shards.of(pieces, n_fragments, columns=8)
 
     def packed(runs: Runs, shard_hash: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-        columns = [runs.id, runs.text_hash.astype(np.uint32), runs.start, runs.windows, *more]
+        columns = [*runs, *more]
         return shards.pack(columns, shard_hash.view(np.uint64) % shards.count)
 
     def by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +142,7 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 def _unpacked(packets: list[bytes], further_columns: int) -> tuple:
     key_id, text_hash, start, windows, *more = unpack(packets, len(Runs._fields) + further_columns)
-    return Runs(key_id, text_hash.astype(np.int32), start, windows), *more
+    return Runs(key_id, text_hash, start, windows), *more
 
 
 def _first_and_copies(runs: Runs, anchor: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
