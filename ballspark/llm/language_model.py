@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scorer = _Scorer(model, [folder.path() for folder in folders])
         for column in columns:
             blocks = token_blocks([pa.record_batch({"text": column})], block_tokens)
-            yield pa.concat_arrays([scorer.score(tokens) for tokens in blocks])
+            yield pa.concat_arrays([scorer.score(tokens, block_tokens) for tokens in blocks])
 
     return with_fields(docs, score_texts.asNondeterministic()(text_bytes()))
 
@@ -127,20 +128,27 @@ class _Scorer:
         self.words = HashArrays(paths[0], 2)
         self.grams = [*(HashArrays(path, STATISTICS) for path in paths[1:-1]), HashArrays(paths[-1], 1)]
 
-    def score(self, tokens: Tokens) -> pa.Array:
-        model, offsets = self.model, offsets_of(tokens.sizes)
-        numbers, counts, word_of = tokens.entries(self.words, model.word_shards)
-        base = np.log10((counts + 1) / (model.train_tokens + model.vocabulary_size + 1))
-        score = run_sums(np.log10(self._probabilities(tokens, numbers, word_of)), offsets, np.float64)
+    def score(self, tokens: Tokens, at_once: int) -> pa.Array:
+        offsets, stretches = offsets_of(tokens.sizes), tokens.stretches(at_once, self.model.order - 1)
+        known, base, modelled = map(np.concatenate, zip(*starmap(self._by_token, stretches), strict=True))
+        score = run_sums(modelled, offsets, np.float64)
         fields = {
             "n_tokens": tokens.sizes,
-            "n_known": run_sums((counts > 0).take(word_of), offsets),
-            "base_score": run_sums(base.take(word_of), offsets, np.float64),
+            "n_known": run_sums(known, offsets),
+            "base_score": run_sums(base, offsets, np.float64),
             "score": score,
             "perplexity": 10 ** (-score / tokens.sizes),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def _by_token(self, tokens: Tokens, own: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the ``own`` tokens: whether they are known, and their log10 probability by unigrams and by the model."""
+        model = self.model
+        numbers, counts, word_of = tokens.entries(self.words, model.word_shards)
+        base = np.log10((counts + 1) / (model.train_tokens + model.vocabulary_size + 1))
+        modelled = np.log10(self._probabilities(tokens, numbers, word_of)[own])
+        return (counts > 0).take(word_of[own]), base.take(word_of[own]), modelled
+
     def _probabilities(self, tokens: Tokens, numbers: np.ndarray, word_of: np.ndarray) -> np.ndarray:
         """The probability of every token after those before it, interpolated from the lowest order up."""
         model = self.model

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.llm.hash_arrays import HashArrays, write_shard
-from ballspark.llm.hashing import SEED, range_hashes, sequence_hashes
+from ballspark.llm.hashing import SEED, sequence_hashes
 from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
 from ballspark.llm.storage import WorkerFolder, materialize
-from ballspark.llm.texts import offsets_of, run_starts, run_sums, text_blocks
+from ballspark.llm.texts import Texts, offsets_of, run_starts, run_sums, text_blocks
 
 # No word is empty, so the hash of nothing stands for the end mark. In a context, its number means "start".
 END_HASH = xxhash.xxh64_intdigest(b"", SEED)
@@ -60,13 +61,24 @@ class Tokens:
         shifted[offsets_of(self.sizes)[:-1]] = at_start
         return shifted
 
+    def stretches(self, size: int, context: int) -> Iterator[tuple[Tokens, slice]]:
+        """Even stretches of fewer than twice ``size`` tokens, which bound the memory that a long text takes.
+
+        Each comes with the ``context`` tokens before it, and with the slice that leaves those out again.
+        """
+        offsets, count = offsets_of(self.sizes), max(1, len(self.hashes) // size)
+        for start, end in pairwise(len(self.hashes) * number // count for number in range(count + 1)):
+            first = max(0, start - context)
+            sizes = np.diff(offsets.clip(first, end))
+            yield Tokens(self.hashes[first:end], sizes[sizes > 0]), slice(start - first, None)
+
 
 def token_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int = BLOCK_TOKENS) -> Iterator[Tokens]:
     """The tokens of the ``text`` column, in blocks of whole texts."""
     hashes, sizes = [], []
     for _, texts in text_blocks(batches):
-        starts, ends, n_words = texts.words()
-        hashes.append(np.insert(range_hashes(texts.lower().data, starts, ends), np.cumsum(n_words), END_HASH))
+        words, n_words = texts.word_hashes(Texts.lower)
+        hashes.append(np.insert(words, np.cumsum(n_words), END_HASH))
         sizes.append(n_words + 1)
         if sum(map(len, hashes)) >= block_tokens:
             yield Tokens(np.concatenate(hashes), np.concatenate(sizes))
@@ -137,12 +149,14 @@ def count_ngrams(
 
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = HashArrays(words.path(), 2)
-        for tokens in token_blocks(batches):
-            numbers, _, word_of = tokens.entries(vocabulary, word_shards)
-            gram = [numbers.take(word_of)]
-            while len(gram) < top:
-                gram.insert(0, tokens.preceding(gram[0], BOUNDARY))
-            yield _summed_packets(gram, [np.ones(len(gram[0]), np.uint8)], shards, placement)
+        for block in token_blocks(batches):
+            for tokens, own in block.stretches(BLOCK_TOKENS, top - 1):
+                numbers, _, word_of = tokens.entries(vocabulary, word_shards)
+                gram = [numbers.take(word_of)]
+                while len(gram) < top:
+                    gram.insert(0, tokens.preceding(gram[0], BOUNDARY))
+                gram = [word[own] for word in gram]
+                yield _summed_packets(gram, [np.ones(len(gram[0]), np.uint8)], shards, placement)
 
     packets, tallies = texts.mapInArrow(count_block, PACKET_FIELDS), []
     for order in range(top, 0, -1):

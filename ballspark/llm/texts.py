@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ballspark.llm.hashing import range_hashes
+
 # Array steps run fastest on blocks that stay in the processor's cache. A longer text is a block of its own.
 BLOCK_BYTES = 1 << 18
 
@@ -71,6 +73,15 @@ class Texts:
         starts, ends = np.flatnonzero(edge & solid[1:]), np.flatnonzero(edge & solid[:-1])
         return starts, ends, np.diff(np.searchsorted(starts, self.offsets))
 
+    def word_hashes(self, normalize: Callable[[Texts], Texts]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every word of the normalized texts, taken part by part, and the number of words in each."""
+        hashes, n_words = [], 0
+        for part in map(normalize, self.parts()):
+            starts, ends, counts = part.words()
+            hashes.append(range_hashes(part.data, starts, ends))
+            n_words += counts
+        return np.concatenate(hashes), n_words
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes start, followed by where the last one ends."""

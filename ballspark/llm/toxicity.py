@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ballspark.arguments import require_integer
-from ballspark.llm.hashing import range_hashes, sequence_hashes
+from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.texts import Texts, offsets_of, ranges, run_starts
 from ballspark.llm.training import LABELS, Classifier, Prior, TrainingSample, sigmoid, training_sample
 
@@ -136,10 +136,12 @@ def fit_dictionaries(sample: TrainingSample, window_words: int, size: int) -> Co
 
 def _coded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The code of every word, whatever its case and ASCII punctuation, and the number of words in each text."""
-    lowered = (text.decode(errors="replace").lower().encode() for text in texts)
-    plain = Texts.of(pa.array([text.translate(PUNCTUATION_AS_SPACE) for text in lowered], pa.binary()))
-    starts, ends, n_words = plain.words()
-    return range_hashes(plain.data, starts, ends), n_words
+
+    def plain(part: Texts) -> Texts:
+        lowered = (text.decode(errors="replace").lower().encode() for text in part)
+        return Texts.of(pa.array([text.translate(PUNCTUATION_AS_SPACE) for text in lowered], pa.binary()))
+
+    return texts.word_hashes(plain)
 
 
 def _distinct(codes: np.ndarray) -> np.ndarray:

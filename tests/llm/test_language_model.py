@@ -42,6 +42,15 @@ def test_odd_rows_at_other_orders(spark, tmp_path, order):
     assert_rows(scored.select(*SCORES), [(doc_id, *model.scores(text)) for doc_id, text in rows])
 
 
+def test_texts_are_counted_and_scored_across_their_stretches(spark, monkeypatch):
+    monkeypatch.setattr("ballspark.llm.ngram_counts.BLOCK_TOKENS", 7)
+    monkeypatch.setattr("ballspark.llm.language_model.MOST_SCORED_TOKENS", 5)
+    rows = {seed: prose(seed, size, vocabulary=12) for seed, size in enumerate([0, 1, 2, 4, 9, 13, 0, 150, 400])}
+    scored = score_documents(doc_table(spark, rows), train_language_model(doc_table(spark, rows), order=4))
+    expected = KneserNey(rows.values(), 4)
+    assert_rows(scored.select(*SCORES), [(doc_id, *expected.scores(text)) for doc_id, text in rows.items()])
+
+
 def test_a_count_that_is_discounted_to_nothing_still_counts_as_seen(spark):
     rows = {1: "a x b x c x", 2: "a y b y"}
     expected = KneserNey(rows.values(), 3)

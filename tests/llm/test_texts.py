@@ -11,7 +11,7 @@ from ballspark.llm.hash_arrays import HashArrays, write_shard
 from ballspark.llm.hashing import range_hashes
 from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
 from ballspark.llm.texts import Texts, text_blocks
-from tests.llm.corpora import generated
+from tests.llm.corpora import generated, peak_bytes, prose
 
 
 def test_range_hashes_are_xxh64_at_every_length():
@@ -30,6 +30,15 @@ def test_words_end_with_their_text(strings):
     assert counts.tolist() == list(map(len, expected))
 
 
+def test_the_words_of_a_very_long_text_are_hashed_part_by_part():
+    content = (prose(1, 20_000).title() * 60).encode()
+    text = Texts.of(pa.array([content]))
+    hashes, counts = text.word_hashes(Texts.lower)
+    assert hashes.tolist() == [xxhash.xxh64_intdigest(word, 42) for word in content.lower().split()]
+    assert counts.tolist() == [len(hashes)]
+    assert peak_bytes(lambda: text.word_hashes(Texts.lower)) < 3 * hashes.nbytes
+
+
 def test_blocks_hold_whole_texts_within_the_size():
     batch = pa.record_batch({"text": [b"aaa", b"", b"bb", b"c" * 9, b"", b"d"]})
     assert [list(texts) for _, texts in text_blocks([batch], 5)] == [[b"aaa", b"", b"bb"], [b"c" * 9], [b"", b"d"]]
