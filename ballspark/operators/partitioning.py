@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ballspark.arguments import require_integer
-from ballspark.checkpoints import checkpoint, checkpoint_counted
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.kernels.arrays import blocks
 from ballspark.limits import Limits, shuffle_partitions, task_count
 
@@ -149,12 +149,20 @@ def lookup_join(
     A lookup within the broadcast bound, for rows of ``width`` values, is broadcast. Otherwise only
     its hot keys are, so that their rows stay where they lie, and the other keys are shuffled.
     """
-    keys, limits = list(keys), Limits.of(rows, width)
     lookup, count = checkpoint_counted(lookup)
-    if count <= limits.broadcast_rows:
-        return rows.join(F.broadcast(lookup), keys, how)
-    crowded = group_sizes(rows, keys).where(F.col("_rows") > limits.task_rows).orderBy(F.desc("_rows"), *keys)
-    hot = F.broadcast(checkpoint(crowded.limit(limits.broadcast_rows).select(*keys)))
+    if count <= Limits.of(rows, width).broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return skewed_join(rows, lookup, group_sizes(rows, keys), how, width)
+
+
+def skewed_join(rows: DataFrame, lookup: DataFrame, sizes: DataFrame, how: str = "inner", width: int = 1) -> DataFrame:
+    """The shuffled route of ``lookup_join``, given the ``group_sizes`` of at least the hot keys of ``rows``."""
+    keys, limits = sizes.drop("_rows").columns, Limits.of(rows, width)
+    crowded = sizes.where(F.col("_rows") > limits.task_rows).orderBy(F.desc("_rows"), *keys)
+    hot, n_hot = checkpoint_counted(crowded.limit(limits.broadcast_rows).select(*keys))
+    if not n_hot:
+        return rows.join(lookup.hint("merge"), keys, how)
+    hot = F.broadcast(hot)
     hot_rows = rows.join(hot, keys, "semi").join(F.broadcast(lookup.join(hot, keys, "semi")), keys, how)
     return hot_rows.unionByName(rows.join(hot, keys, "anti").join(lookup.hint("merge"), keys, how))
 

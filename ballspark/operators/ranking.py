@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import array_literal, each_index, place_in_partition
 from ballspark.limits import Limits, shuffle_partitions, task_count
-from ballspark.operators.partitioning import gather_partitions, hash_sample, lookup_join, merge_layers
+from ballspark.operators.partitioning import gather_partitions, hash_sample, lookup_join, merge_layers, numbered_copies
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
@@ -122,6 +122,15 @@ def with_position(
     return sliced.join(offsets, run, "left").select(*df.columns, (F.col("_earlier") + running(run)).alias(name))
 
 
+def with_row_number(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
+    """``with_position`` for rows that may tie, repeat or hold nulls: by all other columns in turn, nulls first."""
+    # Copies of a row are told apart, so that the sort can spread them over its ranges.
+    copies = numbered_copies(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), "_copies", "_copy")
+    ordered = copies.orderBy(*keys, *df.drop(*keys).columns, "_copy").select(*df.columns)
+    stored, rows = checkpoint_counted(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    return with_position(stored, rows, F.col("_place"), keys, name).drop("_place")
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
     """Per group, one column for each share: the value at position ``ceil(share * n)`` of n.
 
