@@ -44,7 +44,7 @@ def find_contamination(
     """
     matches = _matches(docs, benchmark, shingle_words, threshold, min_item_words)
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return matches.select(doc_id_of("id").alias("doc_id"), "item_id", "n_shingles", "n_shared", containment)
+    return matches.select(doc_id_of().alias("doc_id"), "item_id", "n_shingles", "n_shared", containment)
 
 
 def drop_contaminated(

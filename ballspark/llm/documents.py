@@ -1,8 +1,8 @@
 """Telling documents apart, and bringing what was found about them back to their rows.
 
-A document is known by its ``doc_id`` and a 64-bit hash of its text. So rows that repeat both are one
+A document is known by its ``doc_id`` and a 63-bit hash of its text. So rows that repeat both are one
 document and get the same result, while different texts stay apart even if millions share an id. A
-null id counts as the largest id.
+null id comes after all others.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ ROW_BYTES = 64
 
 
 def key_columns() -> list[Column]:
-    """The ``KEY`` of a row with ``doc_id`` and ``text``."""
+    """The ``KEY`` of a row with ``doc_id`` and ``text``. The hash is negative unless the id stands in for null."""
     key_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return [key_id.alias("id"), F.xxhash64(text_bytes()).alias("text_hash")]
+    sign = F.shiftleft(F.col("doc_id").isNotNull().cast("long"), 63)
+    return [key_id.alias("id"), F.shiftrightunsigned(F.xxhash64(text_bytes()), 1).bitwiseOR(sign).alias("text_hash")]
 
 
-def doc_id_of(key_id: str) -> Column:
-    """The ``doc_id`` behind the first part of a key."""
-    return F.nullif(F.col(key_id), F.lit(LAST_ID))
+def doc_id_of(struct: str | None = None) -> Column:
+    """The ``doc_id`` behind a row's key, or behind the key in a struct column."""
+    key_id, text_hash = (F.col(struct)[part] if struct else F.col(part) for part in KEY)
+    return F.when(text_hash < 0, key_id)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

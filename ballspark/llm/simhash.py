@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint, checkpoint_counted
-from ballspark.llm.documents import KEY, attach, doc_id_of, join_side, key_columns, unused_name
+from ballspark.llm.copies import leading_rows, with_leaders
+from ballspark.llm.documents import KEY, doc_id_of, key_columns
 from ballspark.llm.hamming import hamming_links
 from ballspark.llm.hashing import range_hashes
 from ballspark.llm.texts import SPACE, Texts, offsets_of, per_text, ranges
-from ballspark.operators.components import connected_components
-from ballspark.operators.partitioning import lookup_join
 
 # Half of a larger radius gives balls of more than 600,000 variants.
 LARGEST_DISTANCE = 6
@@ -36,23 +35,17 @@ def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that links lead to.
 
-    Fingerprints are linked if they differ in at most ``max_distance`` bits. Repeated rows each get a
-    row. A group whose ids are all null has a null ``component_id``.
+    Fingerprints are linked if they differ in at most ``max_distance`` bits. Texts of any length are read whole,
+    part by part. Repeated rows each get a row, a group whose ids are all null has a null ``component_id``, further
+    columns are left out, and an empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
-    return grouped.select(doc_id_of("id").alias("doc_id"), "fingerprint", doc_id_of("leader.id").alias("component_id"))
+    return grouped.select(doc_id_of().alias("doc_id"), "fingerprint", doc_id_of("leader").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of every group, with all its columns: that of the document with the lowest id."""
-    leads = (F.struct(*KEY) == F.col("leader")).alias("leads")
-    documents = _with_leaders(docs, shingle_words, max_distance).groupBy(*KEY, leads).count()
-    surplus = join_side(documents.where("NOT leads OR count > 1"))
-    name = unused_name(docs)
-    single = attach(docs, surplus, name, "anti")
-    if surplus.where("leads").isEmpty():
-        return single
-    return single.union(attach(docs, surplus.where("leads"), name, "inner").dropDuplicates([name]).drop(name))
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: that with the lowest id."""
+    return leading_rows(docs, _with_leaders(docs, shingle_words, max_distance))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -63,12 +56,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows = checkpoint(docs.select(*key_columns(), fingerprint("text", shingle_words).alias("fingerprint")))
     by_print = rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
     prints, count = checkpoint_counted(by_print)
-    labels = connected_components(hamming_links(prints, count, max_distance)).toDF("fingerprint", "label")
-    shared = prints.join(labels, "fingerprint", "left").where("copies > 1 OR label IS NOT NULL")
-    shared = checkpoint(shared.withColumn("label", F.coalesce("label", "fingerprint")))
-    leaders = lookup_join(shared, shared.groupBy("label").agg(F.min("first").alias("leader")), ["label"])
-    led = lookup_join(rows, leaders.select("fingerprint", "leader"), ["fingerprint"], "left")
-    return led.withColumn("leader", F.coalesce("leader", F.struct(*KEY)))
+    links = hamming_links(prints, count, max_distance)
+    return with_leaders(rows, prints.withColumn("node", F.col("fingerprint")), ["fingerprint"], links)
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:

@@ -17,16 +17,21 @@ from ballspark.checkpoints import checkpoint
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` and let Spark free the shuffle files behind it at once, since nothing needs them again."""
-    conf = df.sparkSession.conf
-    earlier = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of a DataFrame that is made in this context as soon as it has run."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        # Spark reads the setting when a DataFrame is made.
-        return checkpoint(df.select("*"))
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and free the shuffle files behind it at once, since nothing needs them again."""
+    with freeing_shuffles(df.sparkSession):
+        return checkpoint(df.select("*"))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -28,7 +28,8 @@ from ballspark.checkpoints import scratch_folder
 from ballspark.kernels.arrays import whole_runs
 from ballspark.limits import shuffle_partitions
 from ballspark.llm.bwt import LONGEST_STRING, Collection, build_transforms
-from ballspark.llm.documents import KEY, KEY_FIELDS, attach, join_side, keyed_texts, unused_name
+from ballspark.llm.delivery import deliver
+from ballspark.llm.documents import KEY, KEY_FIELDS, keyed_texts, unused_name
 from ballspark.llm.fragments import COPY, CROWDED, RUN_FIELDS, SHARED, Runs, sort_out_fragments
 from ballspark.llm.storage import materialize, working_folder
 from ballspark.llm.texts import Texts, block_bounds, offsets_of, run_starts, text_bytes
@@ -62,22 +63,23 @@ def remove_repeats(docs: DataFrame, window: int = 100, anchor_fragments: int = 2
     """Every row of ``docs`` with its removed ``spans`` and ``kept``, the remaining bytes joined together.
 
     ``kept`` is binary, since a span may end within a character. A null text is empty, and a text shorter
-    than a window loses nothing. Repeated rows count as one document and share its result. Other columns
-    pass through, unless they have the name of a new one.
+    than a window loses nothing; a very long one is cut into fragments part by part. Repeated rows count as
+    one document and share its result. Other columns pass through, unless they have the name of a new one,
+    and an empty table gives no rows.
     """
     name = unused_name(docs)
     found = F.col(name)
-    spans = join_side(repeated_spans(docs, window, anchor_fragments), 32 * F.size("spans"))
+    spans = repeated_spans(docs, window, anchor_fragments)
     kept = F.arrow_udf(_without_spans, "binary")(F.when(found.isNotNull(), text_bytes()), found["spans"])
     columns = {"spans": F.coalesce(found["spans"], F.array()), "kept": F.coalesce(kept, text_bytes())}
-    return attach(docs, spans, name).withColumns(columns).drop(name)
+    return deliver(docs, spans, name).withColumns(columns).drop(name)
 
 
 def _with_bytes(docs: DataFrame, fragments: DataFrame, window: int) -> DataFrame:
     """The given fragments with their ``text``."""
     details = F.struct("start", "windows", "kind", "anchor", "anchor_at")
-    wanted = join_side(fragments.groupBy(*KEY).agg(F.collect_list(details).alias("parts")), 56 * F.size("parts"))
-    found = attach(docs.select("doc_id", "text"), wanted, "found", "inner")
+    wanted = fragments.groupBy(*KEY).agg(F.collect_list(details).alias("parts"))
+    found = deliver(docs.select("doc_id", "text"), wanted, "found")
     parts = found.select("found.*", text_bytes().alias("text")).select(*KEY, "text", F.inline("parts"))
     return parts.withColumn("text", F.substring("text", F.col("start") + 1, F.col("windows") + (window - 1)))
 

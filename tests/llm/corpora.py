@@ -68,7 +68,7 @@ def doc_table(spark, rows, clashing=False):
 
 
 def odd_rows():
-    """Odd texts, copies of them, repeated rows, an id with two texts, and null and negative ids."""
+    """Odd texts, copies of them, repeated rows, an id with two texts, and null, negative and extreme ids."""
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 300), prose(2, 300), prose(1, 300), prose(3, 120_000)]
-    rows = list(enumerate(texts, -3))
+    rows = [*enumerate(texts, -3), (2**63 - 1, prose(5, 70)), (None, prose(5, 70))]
     return [*rows, (90, prose(4, 80)), (90, prose(4, 80)), (91, "first"), (91, "second"), (None, prose(2, 300))]

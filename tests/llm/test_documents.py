@@ -1,9 +1,13 @@
-"""Different texts under one id stay apart, however many there are. All texts here are made up."""
+"""Findings reach the right rows, also where different texts share an id. All texts here are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from ballspark.llm.delivery import deliver
+from ballspark.llm.documents import key_columns
 from ballspark.llm.line_dedup import drop_common_lines
 from ballspark.llm.substring_dedup import remove_repeats
+from tests.conftest import configured
 from tests.helpers import assert_rows
 from tests.llm.corpora import doc_table
 
@@ -16,3 +20,17 @@ def test_texts_that_a_short_hash_confuses_keep_their_own_results(spark):
     expected = [(1, copied), (None, ""), (None, unique)]
     assert_rows(drop_common_lines(docs).select("doc_id", "text"), expected)
     assert_rows(remove_repeats(docs).select("doc_id", F.col("kept").cast("string")), expected)
+
+
+@pytest.mark.parametrize("moved", [False, True], ids=["same partitions", "other partitions"])
+def test_findings_reach_their_rows_and_no_text_is_shuffled(spark, tmp_path, moved):
+    spark.range(300, numPartitions=6).selectExpr("id % 200 AS doc_id", "string(id % 100) AS text").write.parquet(
+        f"{tmp_path}/docs"
+    )
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    findings = docs.where("doc_id % 3 = 0").select(*key_columns(), F.array("text").alias("notes")).distinct()
+    delivered = deliver(docs, findings, "found")
+    with configured(spark, {"spark.sql.files.minPartitionNum": 1} if moved else {}):
+        result = delivered.select("doc_id", "found.notes")
+        assert_rows(result, [(i % 200, None if i % 200 % 3 else [str(i % 100)]) for i in range(300)])
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
