@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.kernels.arrays import blocks
-from ballspark.llm.documents import KEY, KEY_FIELDS, attach, join_side, keyed_texts, unused_name
+from ballspark.llm.delivery import deliver
+from ballspark.llm.documents import KEY, KEY_FIELDS, keyed_texts, unused_name
 from ballspark.llm.storage import materialize
 from ballspark.llm.texts import run_starts, text_blocks, text_bytes
 
@@ -42,7 +43,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 2, min_chars: int = 1, ke
     """
     require_integer("min_documents", min_documents, 1)
     require_integer("min_chars", min_chars, 0)
-    ranged = _line_hashes(docs, min_chars).repartitionByRange(*LINE_HASH, *KEY)
+    # Stored first, since drawing the ranges would otherwise hash every line a second time.
+    ranged = materialize(_line_hashes(docs, min_chars)).repartitionByRange(*LINE_HASH, *KEY)
     judged = materialize(_dropped_lines(ranged, min_documents, keep_first, cut_ends=True))
     # A range passes on at most 2 * min_documents documents, so no key is hot any more.
     undecided = judged.where("undecided").drop("undecided").repartition(*LINE_HASH)
@@ -67,13 +69,17 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         "n_lines": F.coalesce(breaks, F.lit(0)).cast("long") + 1,
         "n_dropped": F.coalesce(found["n_dropped"], F.lit(0)),
     }
-    return attach(docs, join_side(bitmaps, F.length("keep")), name).withColumns(columns).drop(name)
+    return deliver(docs, bitmaps, name).withColumns(columns).drop(name)
 
 
 def drop_common_lines(
     docs: DataFrame, min_documents: int = 2, min_chars: int = 1, keep_first: bool = True
 ) -> DataFrame:
-    """``keep_bitmaps``, then ``apply_bitmaps``. Repeated rows count as one document and share its result."""
+    """``keep_bitmaps``, then ``apply_bitmaps``.
+
+    Texts and lines of any length are read whole. Repeated rows count as one document and share its result,
+    and an empty table gives no rows.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_documents, min_chars, keep_first))
 
 
