@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballspark.checkpoints import checkpoint
+from ballspark.functions.columns import array_literal
 from ballspark.llm import (
     decontamination,
     language_model,
     line_dedup,
+    minhash,
     quality_rules,
     simhash,
     stages,
     substring_dedup,
     toxicity,
+    whitening,
 )
 from ballspark.llm.tables import in_fold, read_table
 from ballspark.llm.texts import text_bytes
@@ -83,3 +87,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, folder, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector on each of the first eight whitened components, with figures on the fit.
+
+    ``deviation`` is null where it does not fit a long, which happens from a few million vectors on.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors, components=8, grid=whitening.Grid(scale=1024, offset=100_000))
+    whitened = checkpoint(whitening.whiten(vectors, model).drop("embedding"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        "whitened",
+        F.get(array_literal(model.explained, "double"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(whitened, model)).alias("identity_error"),
+    )
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of three-word shingles, and its group at a Jaccard similarity of 85%."""
+    groups = minhash.similar_groups(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -1,9 +1,10 @@
 """The text operators by their definitions, one document and one byte at a time."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import xxhash
 
@@ -124,3 +125,66 @@ class KneserNey:
         grams = (tuple(tokens[max(0, end - self.order) : end]) for end in range(2, len(tokens) + 1))
         base = math.fsum(math.log10((count + 1) / mass) for count in counts)
         return len(counts), sum(map(bool, counts)), base, math.fsum(math.log10(self.probability(g)) for g in grams)
+
+
+def shingle_set(text, width):
+    words = words_of(text)
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
+def jaccard_groups(rows, width, percent):
+    """For every row: its id, the size of its set and the lowest id of its group."""
+    sets = [shingle_set(text, width) for _, text in rows]
+    distinct = sorted(set(sets) - {frozenset()}, key=len)
+    close_in_size = (pair for pair in combinations(distinct, 2) if 100 * len(pair[0]) >= percent * len(pair[1]))
+    links = ((a, b) for a, b in close_in_size if (100 + percent) * len(a & b) >= percent * (len(a) + len(b)))
+    group, ids = groups_of(distinct, links), defaultdict(list)
+    for (doc_id, _), own in zip(rows, sets):
+        ids[group.get(own)] += [] if doc_id is None else [doc_id]
+    return [(i, len(own), min(ids[group[own]], default=None) if own else i) for (i, _), own in zip(rows, sets)]
+
+
+def faults_of(turns):
+    def fault(at, text):
+        ending = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
+        found = {"blank": not ending, "duplicate": turns[at] in turns[:at], "truncated": ending not in ".!?"}
+        return next((name for name, holds in found.items() if holds), None)
+
+    return [fault(at, text) for at, (_, text) in enumerate(turns)]
+
+
+def cheapest_repair(turns, exhaustive=False):
+    """``(cost, audit, repaired turns)``, by trying edits from the front.
+
+    Unless ``exhaustive``, only the best is kept of the attempts whose roles so far end alike.
+    """
+
+    def initials(repaired):
+        return "".join(role[:1] or "-" for role, _ in repaired)
+
+    def extended(attempts, edits):
+        longer = ((c + cost, a + letter, done + added) for c, a, done in attempts for cost, letter, added in edits)
+        return [own for own in longer if re.fullmatch("s?(ua)*u?", initials(own[2]))]
+
+    inserts = [(0, "", ()), *((2, "I", ((role, ""),)) for role in ("user", "assistant"))]
+    attempts = [(0, "", ())]
+    for (role, text), fault in zip(turns, faults_of(turns)):
+        extra, edits = int(fault == "truncated"), [(3, "D", ())]
+        if fault in (None, "truncated"):
+            edits += [(extra, "K", ((role, text),)), *((2 + extra, "R", ((r, text),)) for r in ("user", "assistant"))]
+        attempts = extended(set(extended(extended(attempts, inserts), inserts)), edits)
+        if not exhaustive:
+            attempts = {initials(own[2][-1:]): own for own in sorted(attempts, reverse=True)}.values()
+    finished = extended(extended(attempts, inserts), inserts)
+    return min(own for own in finished if re.fullmatch("(s?(ua)+)?", initials(own[2])))
+
+
+def repair_report(rows):
+    """Gaps, faults, illegal neighbors, cost, audit and digest of a conversation's ``(turn, role, text)`` rows."""
+    ordered = sorted((-math.inf if turn is None else turn, role or "", text or "") for turn, role, text in rows)
+    turns, numbers = [row[1:] for row in ordered], {row[0] for row in rows} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(turns))
+    cost, audit, repaired = cheapest_repair(turns)
+    digest = hashlib.sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
+    return gaps, *map(faults_of(turns).count, ("blank", "duplicate", "truncated")), illegal, cost, audit, digest
