@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ballspark.session import session_setting
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +37,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``checkpoint``, partitioned and sorted by ``keys``, so that a join on them does not shuffle it again."""
+    # A checkpoint remembers the partitioning of its plan, but an adaptive plan does not tell it.
+    with session_setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(df.repartition(*keys).sortWithinPartitions(*keys))
+
+
+def without_estimates(df: DataFrame) -> DataFrame:
+    """``df`` with its size unknown, for a loop that joins its own results.
+
+    A checkpoint keeps the estimated size of its plan, and a join multiplies estimates. After a few turns these
+    have millions of digits, and planning takes longer than the work.
+    """
+    return DataFrame(df.sparkSession._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), df.sparkSession)
+
+
 def counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
     """``df`` with a count of its rows, or of those that meet a condition, on the side of its first action.
 

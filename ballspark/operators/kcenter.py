@@ -20,22 +20,18 @@ from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.kernels import distances, greedy
 from ballspark.kernels.arrays import to_axes
 from ballspark.kernels.greedy import Guess
-from ballspark.limits import NARROW_DIMENSION, Limits
+from ballspark.limits import Limits
 from ballspark.operators.cover import HeavyCells, cover_within
-from ballspark.operators.evaluation import objective
-from ballspark.operators.groups import GROUP, pick_per_group, split_large_groups
-from ballspark.operators.lanes import solve_in_lanes
+from ballspark.operators.group_solver import solve_groups
+from ballspark.operators.groups import pick_per_group
 from ballspark.operators.neighborhoods import nearest_neighbors
-from ballspark.operators.partitioning import lookup_join, small_table, union_all
+from ballspark.operators.partitioning import group_sizes, lookup_join, small_table
 from ballspark.operators.points import collapse_locations, dimension_of, with_dimension, with_weights
 from ballspark.operators.ranking import first_rows
 
 RUN_SCHEMA = "initial_radius double, final_radius double, guesses int, uncovered_weight double"
 SOLUTION_SCHEMA = f"center_rank int, point_id long, coords array<double>, {RUN_SCHEMA}"
 
-# Most large groups that are set aside by one scan of a table.
-STORED_TOGETHER = 256
-
 
 def initial_radius(points: DataFrame, k: int, z: int) -> float:
     """The radius at which the guesses start."""
@@ -81,42 +77,23 @@ def kcenter_outliers_by(points: DataFrame, keys: Sequence[str], k: int, z: int,
     """A solution for every group of ``keys``, each row also with the group's ``n_points`` and ``objective``.
 
     Groups may differ in dimension, and their size decides only where the work is done. Those within
-    ``solver_rows`` are each solved in one task, and those within ``task_rows`` in several, all side by
-    side. A group too large for the memory of a task gets the whole cluster and its spatial joins.
+    ``solver_rows`` are each solved in one task. All larger ones are cut into tiles and share their jobs.
     """
     require_budget(k, z)
     require_non_negative("alpha", alpha)
-    limits = Limits.of(points)
     rows = with_weights(points).select(*keys, F.col("point_id").cast("long"), "coords", "weight")
     # Keys are joined as one struct, in which nulls are equal.
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    load = F.sum(F.greatest(F.size("coords") / NARROW_DIMENSION, F.lit(1))).alias("_load")
-    sizes = keyed.groupBy("_key").agg(F.count("*").alias("_rows"), load)
-    large, n_large = checkpoint_counted(sizes.where(F.col("_rows") > limits.solver_rows))
+    keyed = rows.select(F.struct(*keys).alias("key"), *rows.drop(*keys).columns)
+    sizes = group_sizes(keyed, ["key"]).where(F.col("_rows") > Limits.of(points).solver_rows)
+    large, n_large = checkpoint_counted(sizes.withColumn("group", F.monotonically_increasing_id()))
     if not n_large:
         return solve_in_tasks(rows, keys, F.col("point_id"), k, z, alpha)
-    sized = checkpoint(lookup_join(keyed, large, ["_key"], "left"))
-    small, medium, huge = (
-        sized.where(f"_load {test}").select(*rows.columns)
-        for test in ("IS NULL", f"<= {limits.task_rows}", f"> {limits.task_rows}")
-    )
-    parts = [solve_in_tasks(small, keys, F.col("point_id"), k, z, alpha), solve_in_lanes(medium, keys, k, z, alpha)]
-    _, batches = split_large_groups(huge, keys, 0, max(1, min(STORED_TOGETHER, limits.broadcast_rows // k)))
-    solved = (
-        groups.join(_solve_each(checkpoint(members), k, z, alpha), GROUP).drop(GROUP) for groups, members in batches
-    )
-    return union_all([*parts, *solved])
-
-
-def _solve_each(members: DataFrame, k: int, z: int, alpha: float) -> DataFrame:
-    """The scored solutions of a bounded number of numbered groups, as one small table."""
-    rows = []
-    for number, size in members.groupBy(GROUP).count().collect():
-        own = members.where(F.col(GROUP) == number)
-        solution = kcenter_outliers(own, k, z, alpha)
-        score = objective(own, solution, z)
-        rows += [(number, *center, size, score) for center in solution.collect()]
-    return small_table(members.sparkSession, rows, f"{GROUP} int, {SOLUTION_SCHEMA}, n_points long, objective double")
+    numbered = checkpoint(lookup_join(keyed, large.drop("_rows"), ["key"], "left"))
+    small = numbered.where("group IS NULL").select("key.*", *rows.drop(*keys).columns)
+    small = solve_in_tasks(small, keys, F.col("point_id"), k, z, alpha)
+    solved = solve_groups(numbered.where("group IS NOT NULL"), large.agg(F.max("_rows")).first()[0], k, z, alpha)
+    named = solved.join(large.withColumnRenamed("_rows", "n_points"), "group")
+    return small.unionByName(named.select("key.*", *small.drop(*keys).columns))
 
 
 def solve_in_tasks(points: DataFrame, keys: Sequence[str], order: Column, k: int, z: int, alpha: float) -> DataFrame:

@@ -75,16 +75,30 @@ def metered(table):
     return table.mapInArrow(count, table.schema), rows_read
 
 
-def with_job_count(spark, action):
-    """What an action returns, and the number of Spark jobs that it took."""
+def _with_jobs(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+        return action(), context.statusTracker().getJobIdsForGroup(group)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def with_job_count(spark, action):
+    """What an action returns, and the number of Spark jobs that it took."""
+    result, jobs = _with_jobs(spark, action)
+    return result, len(jobs)
+
+
+def with_shuffle_bytes(spark, action):
+    """What an action returns, and the bytes that its jobs wrote to shuffles."""
+    result, jobs = _with_jobs(spark, action)
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return result, sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def rows_of(table):
     return [tuple(row) for row in (table.collect() if isinstance(table, DataFrame) else table)]
 
