@@ -61,6 +61,15 @@ def first_at_each_location(axes: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(axes, axis=1, return_index=True)[1])
 
 
+def without_repeats(axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct locations in lexical order, and for every point the position of its own among them."""
+    order = np.lexsort(axes[::-1])
+    ordered, place = axes.take(order, 1), np.empty_like(order)
+    is_new = np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0))
+    place[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new, 1), place
+
+
 def claim(axes: np.ndarray, center: np.ndarray, number: int, owner: np.ndarray, best: np.ndarray) -> None:
     """Give a numbered center the points that are nearer to it than to their ``owner`` so far, in place."""
     squares = squared(axes, center)

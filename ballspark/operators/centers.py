@@ -26,7 +26,7 @@ from ballspark.kernels.boxes import PointTree
 from ballspark.limits import Limits
 from ballspark.operators.partitioning import schema_with, union_all
 from ballspark.operators.points import dimension_of
-from ballspark.operators.tiles import Tiling, nearest_members
+from ballspark.operators.tiles import Tiling, with_nearest_member
 
 # Up to this many coordinates in all, distances are spelled out in generated JVM code. Beyond it
 # NumPy is as fast, and the generated method would soon be too long for the JIT compiler.
@@ -61,8 +61,9 @@ class CenterSet:
         tree = PointTree(self.axes.take(first, 1))
 
         def find(axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            position, squares = tree.nearest(axes)
-            return first[position], squares
+            searched, place = distances.without_repeats(axes)
+            position, squares = tree.nearest(searched)
+            return first[position[place]], squares[place]
 
         return find
 
@@ -117,7 +118,7 @@ def nearest_assigner(centers: DataFrame, center_id: str = "center_rank") -> Call
         elif tiling is None:
             found = CenterSet.of(rows).with_nearest(points)
         else:
-            found = points.join(nearest_members(points, tiling), "point_id")
+            found = with_nearest_member(points, tiling)
         return found.select(*points.columns, nearest, "distance")
 
     return assign
@@ -217,6 +218,15 @@ def _set_ranges(centers: DataFrame, bound: int) -> list[tuple[str, str, int]]:
     return ranges
 
 
+def collected_sets(centers: DataFrame) -> dict[str, CenterSet] | None:
+    """Every center set by name, or None if together they are beyond the broadcast bound."""
+    bound = Limits.of(centers, dimension_of(centers)).broadcast_rows
+    rows = centers.select("set_name", "center_rank", "coords").take(bound + 1)
+    if len(rows) > bound:
+        return None
+    return {name: CenterSet.of(row[1:] for row in own) for name, own in groupby(sorted(rows), lambda row: row.set_name)}
+
+
 def nearest_per_set(
     points: DataFrame, centers: DataFrame, keep: Sequence[str] = (), farthest: int | None = None
 ) -> DataFrame:
@@ -229,10 +239,8 @@ def nearest_per_set(
     centers = centers.select("set_name", "center_rank", "coords")
     points = points.select(*dict.fromkeys(["point_id", "coords", *keep]))
     columns = ["center_rank", "distance", *keep]
-    bound = Limits.of(centers, dimension_of(centers)).broadcast_rows
-    rows = centers.take(bound + 1)
-    if len(rows) > bound:
-        parts = []
+    if (sets := collected_sets(centers)) is None:
+        bound, parts = Limits.of(centers, dimension_of(centers)).broadcast_rows, []
         for first, last, size in _set_ranges(centers, bound):
             own = centers.where(F.col("set_name").between(first, last))
             if size <= bound:
@@ -240,7 +248,6 @@ def nearest_per_set(
             else:
                 parts.append(with_nearest(points, own).select(F.lit(first).alias("set_name"), *columns))
         return union_all(parts)
-    sets = {name: CenterSet.of(row[1:] for row in own) for name, own in groupby(sorted(rows), lambda row: row.set_name)}
     finders = [(center_set.ids.astype(np.int32), center_set.finder()) for center_set in sets.values()]
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

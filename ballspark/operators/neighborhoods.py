@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer, require_non_negative
+from ballspark.checkpoints import checkpoint
 from ballspark.functions.vectors import SNAP_ERROR, snap_to_grid
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import PointTree
@@ -59,11 +60,20 @@ def isolated_points(points: DataFrame, radius: float, min_neighbors: int) -> Dat
 
 
 def nearest_neighbors(points: DataFrame) -> DataFrame:
-    """For every point, the nearest point at another location: ``neighbor_id`` and ``distance``."""
-    tiling = Tiling.of(points)
+    """For every point, the nearest point at another location: ``neighbor_id`` and ``distance``.
+
+    Each location is searched once, by its earliest point. Only the answers of repeated ones are joined back.
+    """
+    tiling = Tiling.of(points.withColumn("copies", F.lit(1)), ["copies"])
     if tiling is None:
         return points.select("point_id", F.col("point_id").alias("neighbor_id"), F.lit(0.0).alias("distance"))
-    return nearest_members(points, tiling, elsewhere=True).withColumnRenamed("nearest_id", "neighbor_id")
+    found = nearest_members(tiling.locations, tiling, elsewhere=True).withColumnRenamed("nearest_id", "neighbor_id")
+    if tiling.totals.sum() == tiling.count:
+        return found
+    found = checkpoint(found)
+    repeated = tiling.locations.where("copies > 1").join(found, "point_id").withColumnRenamed("point_id", "earliest")
+    copies = lookup_join(points.select("point_id", "coords"), repeated, ["coords"], width=dimension_of(points))
+    return found.unionByName(copies.where("point_id != earliest").select(*found.columns))
 
 
 def approx_ball_weights(points: DataFrame, radius: float, tolerance: float = 0.1) -> DataFrame:

@@ -1,11 +1,11 @@
 """The spatial join behind every operator that relates two large point tables.
 
 One side is merged by location and cut into tiles of about equal size, along splits learned from a
-sample. A directory with the bounding box of each tile, bounded by ``max_tiles``, goes to every
-task. Each row of the other side then visits only the tiles that can matter to it: tiles out of
-reach are skipped, and tiles wholly inside its ball are counted from the directory. Tiles and their
-visitors meet in one shuffle. Pairs of points are never listed, and the sample steers only where the
-work is done, not its result.
+sample; each location is stored once, with its tile. A directory with the bounding box of each tile,
+bounded by ``max_tiles``, goes to every task. Each row of the other side then visits only the tiles
+that can matter to it: tiles out of reach are skipped, and tiles wholly inside its ball are counted
+from the directory. Tiles and their visitors meet in one shuffle. Pairs of points are never listed,
+and the sample steers only where the work is done, not its result.
 
 If even ``max_tiles`` tiles would each be too large for a task, they are cut further into sub-tiles.
 Those are not in the directory: only their cuts are broadcast, which take far less room.
@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballspark.checkpoints import checkpoint_counted
+from ballspark.checkpoints import checkpoint, checkpoint_counted
 from ballspark.functions.columns import evaluated_once
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import Boxes, PointTree, Splits
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.cogroup import TiledRows, TileWork
-from ballspark.operators.partitioning import hash_sample, hash_share
+from ballspark.operators.partitioning import hash_sample, hash_share, skewed_join
 from ballspark.operators.points import by_location, dimension_of
 
 SAMPLES_PER_TILE = 16
@@ -45,7 +45,7 @@ class Tiling:
     """Distinct locations in tiles.
 
     Attributes:
-        locations: the lowest ``point_id`` at each location, its ``coords`` and the summed columns.
+        stored: the lowest ``point_id`` at each location, its ``coords``, the summed columns and its sub-``tile``.
         sums: the names of the summed columns.
         sample: ``point_id`` and ``coords`` of the locations that the tiles were cut from.
         splits: the cuts that lead a point to its tile.
@@ -55,7 +55,7 @@ class Tiling:
         totals: for each summed column, its total in every tile.
     """
 
-    locations: DataFrame
+    stored: DataFrame
     sums: Sequence[str]
     sample: pa.Table
     splits: Splits
@@ -73,18 +73,22 @@ class Tiling:
         """
         dimension = dimension_of(points)
         limits = Limits.of(points, dimension)
-        merged = [F.min("point_id").cast("long").alias("point_id"), *(F.sum(name).alias(name) for name in sums)]
-        locations, count = checkpoint_counted(by_location(points, *merged))
+        (count,) = points.agg(F.approx_count_distinct(F.xxhash64("coords"))).first()
         if not count:
             return None
         wanted = max(-(-count // limits.tile_rows), min(shuffle_partitions(points), count // smallest_tile))
         depth = min((wanted - 1).bit_length(), limits.max_tiles.bit_length() - 1)
         size = max(FEWEST_SAMPLES, SAMPLES_PER_TILE << depth, min(count // 128, limits.broadcast_rows))
-        sample = hash_sample(locations.select("point_id", "coords"), "point_id", size, count).toArrow()
+        sample = hash_sample(_merged(hash_share(points, "coords", size, count)), "coords", size, count).toArrow()
         splits = PointTree(to_axes(sample["coords"]), depth).splits
-        fine_splits = _subdivide(locations, count, splits, limits)
-        directory = _directory(_with_tile(locations, splits), 1 << depth, dimension, sums)
-        return cls(locations, sums, sample, splits, fine_splits, *directory, limits)
+        fine_splits = _subdivide(points, count, splits, limits)
+        stored = checkpoint(_with_tile(_merged(points, sums), fine_splits))
+        directory = _directory(_in_whole_tiles(stored, splits, fine_splits), 1 << depth, dimension, sums)
+        return cls(stored, sums, sample, splits, fine_splits, *directory, limits)
+
+    @property
+    def locations(self) -> DataFrame:
+        return self.stored.drop("tile")
 
     @property
     def count(self) -> int:
@@ -93,7 +97,7 @@ class Tiling:
     @property
     def members(self) -> DataFrame:
         """The locations with their ``tile``."""
-        return _with_tile(self.locations, self.splits)
+        return _in_whole_tiles(self.stored, self.splits, self.fine_splits)
 
     @property
     def size_table(self) -> DataFrame:
@@ -120,11 +124,19 @@ class Tiling:
 
         fields = ", ".join(filter(None, ["point_id long, coords array<double>, tile long, reach double", carried]))
         visits = queries.withColumn("point_id", F.col("point_id").cast("long")).mapInArrow(route, fields)
-        members = _with_tile(self.locations, fine_splits)
-        tiled = TiledRows(members, self.count, self.limits, self.size_table if fine_splits is self.splits else None)
+        tiled = TiledRows(self.stored, self.count, self.limits, self.size_table if fine_splits is self.splits else None)
         return tiled.meet(*checkpoint_counted(visits), work, schema, outer)
 
 
+def _merged(points: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in sums)
+    return by_location(points, F.min("point_id").cast("long").alias("point_id"), *totals)
+
+
+def _in_whole_tiles(stored: DataFrame, splits: Splits, fine_splits: Splits) -> DataFrame:
+    return stored.withColumn("tile", F.expr(f"tile div {len(fine_splits.axis) // len(splits.axis)}"))
+
+
 def _with_tile(points: DataFrame, splits: Splits) -> DataFrame:
     @F.arrow_udf("long")
     def tile_of(coords: pa.Array) -> pa.Array:
@@ -133,7 +145,7 @@ def _with_tile(points: DataFrame, splits: Splits) -> DataFrame:
     return points.withColumn("tile", evaluated_once(tile_of("coords")))
 
 
-def _subdivide(locations: DataFrame, count: int, splits: Splits, limits: Limits) -> Splits:
+def _subdivide(points: DataFrame, count: int, splits: Splits, limits: Limits) -> Splits:
     """Cut oversized tiles further. Each learns its own cuts in a task, from a sample of its own."""
     tiles = len(splits.axis)
     depth = (min(MOST_SUB_TILES, -(-2 * count // (tiles * limits.task_rows))) - 1).bit_length()
@@ -144,7 +156,7 @@ def _subdivide(locations: DataFrame, count: int, splits: Splits, limits: Limits)
         own = PointTree(to_axes(sample.sort_by("point_id")["coords"]), depth).splits
         return pa.table({"tile": sample["tile"][:1], "axis": [own.axis], "value": [own.value]})
 
-    sample = _with_tile(hash_share(locations, "point_id", SAMPLES_PER_TILE * tiles << depth, count), splits)
+    sample = _with_tile(_merged(hash_share(points, "coords", SAMPLES_PER_TILE * tiles << depth, count)), splits)
     found = sample.groupBy("tile").applyInArrow(cut, "tile long, axis array<long>, value array<double>").toArrow()
     axis, value = np.zeros((tiles, 1 << depth), dtype=np.int64), np.zeros((tiles, 1 << depth))
     sampled = found["tile"].to_numpy()
@@ -166,6 +178,13 @@ def _directory(
     return Boxes(low, high), sizes[0].astype(np.int64), totals
 
 
+def with_nearest_member(points: DataFrame, tiling: Tiling) -> DataFrame:
+    """Add to every row the ``nearest_id`` and ``distance`` of ``nearest_members``, from one search per location."""
+    places = checkpoint(_merged(points.withColumn("_rows", F.lit(1)), ["_rows"]))
+    found = places.join(nearest_members(places, tiling), "point_id").drop("point_id", "_rows")
+    return skewed_join(points, checkpoint(found), places.drop("point_id"), width=dimension_of(places))
+
+
 def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False) -> DataFrame:
     """For each query, the ``nearest_id`` among the members, the lowest on ties, and its ``distance``.
 

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from ballspark.operators import components, neighborhoods, nets, similarity, tiles
+from ballspark.operators.centers import assign_nearest
 from ballspark.operators.partitioning import small_table
 from tests import brute_force
 from tests.conftest import limited
-from tests.helpers import assert_rows, blobs, on_a_line, point_table, rows_of, some_weights
+from tests.helpers import assert_rows, blobs, center_table, metered, on_a_line, point_table, rows_of, some_weights
 
 POINTS = blobs(2, 400)
 WEIGHTS = some_weights(2, POINTS)
@@ -139,3 +140,31 @@ def test_approximate_neighbors_are_nearly_always_close(spark, monkeypatch, broad
 def test_approximate_neighbors_of_tiny_tables(spark):
     assert_rows(similarity.approx_nearest_vectors(point_table(spark, on_a_line(1))), [(0, None, None)])
     assert_rows(similarity.approx_nearest_vectors(point_table(spark, on_a_line(1, 1))), [(0, 1, 0.0), (1, 0, 0.0)])
+
+
+def test_each_location_is_tiled_once_and_searched_once(spark, monkeypatch):
+    points, meters = blobs(5, 300), {}
+
+    def with_meter(name, function):
+        def call(rows, *arguments, **options):
+            rows, meters[name] = metered(rows)
+            return function(rows, *arguments, **options)
+
+        return call
+
+    monkeypatch.setattr(tiles, "_with_tile", with_meter("tiled", tiles._with_tile))
+    monkeypatch.setattr(neighborhoods, "nearest_members", with_meter("neighbors", tiles.nearest_members))
+    monkeypatch.setattr(tiles, "nearest_members", with_meter("sites", tiles.nearest_members))
+    assert len(neighborhoods.nearest_neighbors(point_table(spark, points)).collect()) == 300
+    assert meters["tiled"].value == meters["neighbors"].value == len(set(points.values())) < 210
+
+    sites = dict(enumerate(blobs(5, 60).values()))
+    with limited(spark, broadcast_rows=10, task_rows=50):
+        assigned = assign_nearest(point_table(spark, points), center_table(spark, sites))
+        assert_rows(assigned, brute_force.assigned(points, sites))
+    assert meters["sites"].value == len(set(points.values()))
+
+
+def test_both_zeros_are_one_location(spark, either_route):
+    found = neighborhoods.nearest_neighbors(point_table(spark, on_a_line(-0.0, 0.0, 2, -0.0)))
+    assert_rows(found, [(0, 2, 2.0), (1, 2, 2.0), (2, 0, 2.0), (3, 2, 2.0)])
