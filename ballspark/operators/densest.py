@@ -7,6 +7,9 @@ best ball known are opened, and their candidates are searched in the same way on
 Covering points never raises a weight, and changes only the weights nearby. So the bounds are kept
 from one pick to the next, a cell is weighed again only if a pick came close to it, and the cells
 that later picks are likely to need are opened in the same scans.
+
+Bounds too many to list are stored in layers. A new layer holds only the cells that were weighed again,
+and its distance from the later picks shows whether a cell of an older layer is still current.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from ballspark.kernels.greedy import TIED, effect_of_cover, first_heaviest
 from ballspark.limits import Limits
 from ballspark.operators.balls import ball_sums, scanned_ball_sums
 from ballspark.operators.centers import CenterSet
-from ballspark.operators.partitioning import lookup_join
+from ballspark.operators.partitioning import lookup_join, union_all
 from ballspark.operators.points import by_cell, dimension_of, with_cell
 from ballspark.operators.ranking import first_rows
 
@@ -84,7 +87,7 @@ class BallSearch:
 
     Attributes:
         cells: the candidates by grid cell, each with the ``reach`` and the ``bound`` of its widened ball.
-        picks_in_bounds: how many of the picks those bounds take into account.
+        layers: the stored parts of ``cells``, each with the number of picks that its bounds take into account.
         listed: the cells with the highest bounds, at most ``room`` of them.
         finer: the search among the candidates of the listed cells that were opened last.
     """
@@ -102,7 +105,7 @@ class BallSearch:
         widened = (F.col("spread") + radius) * MARGIN
         reach = F.when(F.col("spread") > 0, widened * widened).otherwise(reach_of(radius))
         self.cells, self.cell_count = cells.withColumns({"reach": reach, "bound": F.lit(math.inf)}), count
-        self.picks_in_bounds = 0
+        self.layers: list[tuple[DataFrame, int]] = []
         self.listed: _Shortlist | None = None
         self.finer: BallSearch | None = None
 
@@ -117,6 +120,8 @@ class BallSearch:
                 best = self.finer.densest(demand, best)
         if not (self.listed and self.listed.has_every_rival(best)):
             self._list_cells(demand)
+            if not self.cell_count:
+                return best
             best = self.listed.leader(demand, best)
         listed = self.listed
         if not listed.has_every_rival(best):
@@ -141,16 +146,29 @@ class BallSearch:
         if self.cell_count <= self.room:
             self.listed = _Shortlist(self.cells.toArrow(), self.radius, len(demand.picks))
             return
-        touched, cells = F.lit(True), self.cells
-        if self.listed:
-            touched = F.col("distance") <= (F.sqrt("reach") + demand.covering_radius) * MARGIN
-            cells = _with_distance(cells, demand.picks[self.picks_in_bounds :])
-        sums = ball_sums(cells.where(touched).select("point_id", "coords", "reach"), demand.uncovered(), ["weight"])
-        weighed = cells.where(touched).join(sums, "point_id").withColumn("bound", F.get("sums", 0)).drop("sums")
-        self.cells = checkpoint(cells.where(~touched).unionByName(weighed).drop("distance"))
-        self.picks_in_bounds = len(demand.picks)
+        self._store_changed_bounds(demand)
         highest = first_rows(self.cells, [F.desc("bound"), "point_id"], self.room).toArrow()
-        self.listed = _Shortlist(highest, self.radius, len(demand.picks), unlisted=highest["bound"].to_numpy().min())
+        if not highest.num_rows:
+            self.cell_count = 0
+            return
+        unlisted = highest["bound"].to_numpy().min() if highest.num_rows == self.room else 0.0
+        self.listed = _Shortlist(highest, self.radius, len(demand.picks), unlisted)
+
+    def _store_changed_bounds(self, demand: Demand) -> None:
+        """Weigh the cells that a new pick came close to, at first all, and store those that still hold weight."""
+        touched, emptied = effect_of_cover(F.col("distance"), F.sqrt("reach"), demand.covering_radius)
+
+        def since(cells: DataFrame, picks_seen: int, condition: Column) -> DataFrame:
+            return _with_distance(cells, demand.picks[picks_seen:]).where(condition).drop("distance")
+
+        if self.layers and self.layers[-1][1] == len(demand.picks):
+            return
+        stale = since(self.cells, self.layers[-1][1], touched & ~emptied) if self.layers else self.cells
+        sums = ball_sums(stale.select("point_id", "coords", "reach"), demand.uncovered(), ["weight"])
+        bounds = sums.select("point_id", F.get("sums", 0).alias("bound")).where("bound > 0")
+        newest = checkpoint(stale.drop("bound").join(bounds, "point_id"))
+        self.cells = union_all([newest, *(since(*layer, ~touched) for layer in self.layers)])
+        self.layers.append((newest, len(demand.picks)))
 
 
 class _Shortlist:

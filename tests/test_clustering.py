@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ballspark.kernels.greedy import Guess
 from ballspark.operators import coresets, cover, kcenter, traversal
+from ballspark.operators.densest import BallSearch, Demand
 from ballspark.plans import clustering
 from ballspark.sources.outputs import SnapshotTable
 from tests import brute_force
@@ -279,3 +280,21 @@ def test_invalid_arguments_are_refused(spark, arguments):
         coresets.kcenter_outliers_coreset(
             point_table(spark, THREE_GROUPS), **{"k": 2, "z": 1, "shards": 2, **arguments}
         )
+
+
+def test_a_relisting_stores_only_the_bounds_that_changed(spark):
+    points = {i: (float(i % 20), float(i // 20)) for i in range(400)}
+    table, picks = point_table(spark, points, dict.fromkeys(points, 1.0)).checkpoint(), []
+    with limited(spark, scanned_balls=100):
+        search, demand = BallSearch(table, 400, 1.0), Demand(table, 3, 3.0)
+        for _ in range(3):
+            picks.append(search.densest(demand))
+            demand = demand.after(picks[-1])
+    expected = brute_force.cover(points, dict.fromkeys(points, 1.0), 3, 1.0)
+    assert [(pick.point_id, pick.weight) for pick in picks] == [row[1:3] for row in expected]
+    first, *later = (cells.count() for cells, _ in search.layers)
+    assert first == 400 and len(later) == 2 and max(later) < 50
+
+    left = set(points).difference(*(brute_force.within(points, pick.coords, 3.0) for pick in picks[:2]))
+    weights = {i: len(brute_force.within(points, coords, 1.0) & left) for i, coords in points.items()}
+    assert_rows(search.cells.select("point_id", "bound"), [row for row in weights.items() if row[1]])
