@@ -1,130 +1,149 @@
-"""Silhouettes of all points without all pairs of them.
+"""Silhouettes of all points without all pairs of them, each within a proven error.
 
 A point's silhouette is (b - a) / max(a, b), where a is its mean distance to the other points of its cluster
-and b the least of its mean distances to another cluster. Each cluster is summarized, from all its points, by
-the size, mean and variance of the cells of a grid that is fine in its middle and doubles its step with the
-distance from there. A mean distance is then a sum over cells, exact but for terms of second order in their
-width, and the number of cells depends on the extent of a cluster, not on its size.
+and b the least of its mean distances to another cluster. Each cluster is summarized, from all its points, by a
+bounded number of cells (``kernels.cells``). They enclose a and b, and with them the silhouette, in an interval.
+The points whose interval is too wide are measured again against more cells, until none is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballspark.arguments import require_integer
-from ballspark.checkpoints import checkpoint
-from ballspark.functions.vectors import per_axis
-from ballspark.kernels.arrays import groups, to_axes, to_rows
-from ballspark.kernels.distances import slabs, squared
+from ballspark.arguments import require_integer, require_non_negative
+from ballspark.checkpoints import checkpoint_counted
+from ballspark.kernels.arrays import blocks, groups, to_axes, to_rows, to_vectors
+from ballspark.kernels.cells import Cells
+from ballspark.kernels.distances import MARGIN
 from ballspark.limits import Limits
 from ballspark.operators.centers import with_nearest
-from ballspark.operators.partitioning import lookup_join, spread
+from ballspark.operators.cogroup import TiledRows
+from ballspark.operators.partitioning import MERGED_AT_ONCE, merge_layers, spread, union_all
 from ballspark.operators.points import dimension_of
 
-# The finest ring of a grid is at least this share of its cluster's extent, which bounds the number of rings.
-FINEST_RING = 2.0**-24
+BOUNDS = ("a_low", "a_high", "b_low", "b_high")
+BOUND_FIELDS = ", ".join(f"{name} double" for name in BOUNDS)
+CELL_SCHEMA = "center_rank long, coords array<double>, size double, variance double"
 
+REFINEMENT = 8
+CONDENSED_BYTES = 16 << 20
 
-def approx_silhouettes(points: DataFrame, centers: DataFrame, resolution: int = 4) -> DataFrame:
-    """For every point, its ``center_rank`` and ``silhouette_estimate``; 0 if it or its cluster is alone.
 
-    ``resolution`` is the number of cells from a cluster's middle to the edge of each ring. A ring has up to
-    ``(2 * resolution) ** dimension`` cells, so this is meant for points of a few dimensions.
+def approx_silhouettes(points: DataFrame, centers: DataFrame, tolerance: float = 0.01, cells: int = 256) -> DataFrame:
+    """For every point: its ``center_rank``, its ``silhouette_estimate`` and the ``max_error`` of that estimate.
+
+    No error is above ``tolerance``. The silhouette is 0 if the point or its cluster is alone. Clusters start with
+    ``cells`` cells each. They need more the more dimensions they fill, and a tolerance that takes more than
+    ``task_rows`` of them is refused.
     """
-    require_integer("resolution", resolution, 1)
+    require_non_negative("tolerance", tolerance)
+    require_integer("cells", cells, 1)
     dimension = dimension_of(points)
-    assigned = checkpoint(with_nearest(points.select("point_id", "coords"), centers).drop("distance"))
-    cells = checkpoint(_cells(assigned, dimension, resolution))
-    unknown = dict.fromkeys(["a", "b"], F.lit(None).cast("double"))
-    rows = spread(assigned, points.sparkSession.sparkContext.defaultParallelism).withColumns(unknown)
-    for page in _pages(cells, Limits.of(cells, dimension).broadcast_rows):
-        rows = _with_mean_distances(rows, page)
-    silhouette = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    return rows.select("point_id", "center_rank", silhouette.alias("silhouette_estimate"))
-
-
-def _cells(assigned: DataFrame, dimension: int, resolution: int) -> DataFrame:
-    """For every occupied cell of every cluster: its ``size``, its mean as ``coords`` and its ``variance``."""
-    quartiles = per_axis("percentile_approx(coords[{i}], array(0, 0.25, 0.5, 0.75, 1), 100)", dimension)
-    middles = assigned.groupBy("center_rank").agg(quartiles.alias("q"))
-    core = F.array_max(
-        per_axis(f"greatest((q[{{i}}][3] - q[{{i}}][1]) / 2, (q[{{i}}][4] - q[{{i}}][0]) * {FINEST_RING})", dimension)
-    )
-    frames = middles.select("center_rank", per_axis("q[{i}][2]", dimension).alias("middle"), core.alias("core"))
-    ring = F.ceil(F.log2(F.greatest("core", F.array_max(per_axis("abs(coords[{i}] - middle[{i}])", dimension)))))
-    framed = lookup_join(assigned, frames, ["center_rank"], width=dimension)
-    placed = framed.withColumn("step", F.pow(2, ring) / resolution)
-    cell = F.xxhash64("step", per_axis("floor((coords[{i}] - middle[{i}]) / step)", dimension))
-    return placed.groupBy("center_rank", cell.alias("cell")).agg(
-        F.count("*").alias("size"),
-        per_axis("avg(coords[{i}])", dimension).alias("coords"),
-        F.expr(" + ".join(f"var_pop(coords[{axis}])" for axis in range(dimension))).alias("variance"),
+    limits, cores = Limits.of(points, dimension), points.sparkSession.sparkContext.defaultParallelism
+    located = spread(points.select(F.col("point_id").cast("long"), "coords"), cores)
+    assigned, count = checkpoint_counted(with_nearest(located, centers).drop("distance"))
+    pending, is_pending, settled = assigned, F.col("coords").isNotNull(), []
+    while True:
+        bounded = _with_bounds(pending, count, _summaries(assigned, cells), limits)
+        estimates, count = checkpoint_counted(_estimates(bounded, dimension, tolerance), is_pending)
+        settled.append(estimates.where(~is_pending).drop("coords"))
+        if not count:
+            return union_all(settled)
+        if cells >= limits.task_rows:
+            raise ValueError(f"{cells} cells per cluster leave {count} silhouettes beyond a tolerance of {tolerance}")
+        pending = estimates.where(is_pending).select(*assigned.columns)
+        cells = min(REFINEMENT * cells, limits.task_rows)
+
+
+def _as_cells(table: pa.Table) -> Cells:
+    return Cells(to_axes(table["coords"]), *to_rows(table, ["size", "variance"]))
+
+
+def _summaries(assigned: DataFrame, budget: int) -> DataFrame:
+    """At most ``budget`` cells per cluster. Every task condenses its points first, so only cells are shuffled."""
+
+    def condensed(rank: int, table: pa.Table) -> pa.Table:
+        found = _as_cells(table).condensed(budget)
+        columns = [np.full(len(found.sizes), rank), to_vectors(found.means), found.sizes, found.variances]
+        return pa.table(columns, ["center_rank", "coords", "size", "variance"])
+
+    def each_cluster(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for block in blocks(batches, CONDENSED_BYTES) for part in groups(block, "center_rank"))
+        for rank, own in groupby(parts, itemgetter(0)):
+            first, *more = (condensed(*part) for part in own)
+            yield from (condensed(rank, pa.concat_tables([first, *more])) if more else first).to_batches()
+
+    def per_task(cells: DataFrame) -> DataFrame:
+        return cells.sortWithinPartitions("center_rank").mapInArrow(each_cluster, CELL_SCHEMA)
+
+    summaries = per_task(assigned.selectExpr("center_rank", "coords", "1D AS size", "0D AS variance"))
+    for width in [*merge_layers(assigned, MERGED_AT_ONCE), 1]:
+        salted = summaries.withColumn("salt", F.spark_partition_id() % width)
+        summaries = per_task(salted.repartition("center_rank", "salt"))
+    return summaries
+
+
+def _with_bounds(points: DataFrame, count: int, cells: DataFrame, limits: Limits) -> DataFrame:
+    """Add the ``BOUNDS`` to ``count`` stored points. Cells beyond the broadcast bound meet them in a shuffle."""
+    cells, n_cells = checkpoint_counted(cells)
+    if n_cells <= limits.broadcast_rows:
+        table = cells.toArrow()
+
+        @F.arrow_udf(BOUND_FIELDS)
+        def bounds_of(coords: pa.Array, ranks: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(_bounds(to_axes(coords), ranks.to_numpy(), table), BOUNDS)
+
+        return points.select("*", F.inline(F.array(bounds_of("coords", "center_rank"))))
+
+    def measure(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        found = _bounds(to_axes(visitors["coords"]), visitors["center_rank"].to_numpy(), members)
+        return pa.table([visitors["point_id"], *found], ["point_id", *BOUNDS])
+
+    # Members are dealt out by their id, so the cells of a cluster stay together if they share its rank as that.
+    tiled = TiledRows(cells.selectExpr("*", "center_rank AS point_id", "0L AS tile"), n_cells, limits)
+    partial = tiled.meet(points.selectExpr("*", "0L AS tile"), count, measure, f"point_id long, {BOUND_FIELDS}")
+    return points.join(partial.groupBy("point_id").agg(*(F.min(name).alias(name) for name in BOUNDS)), "point_id")
+
+
+def _bounds(axes: np.ndarray, ranks: np.ndarray, cells: pa.Table) -> list[pa.Array]:
+    """The ``BOUNDS`` that some whole clusters give, or null. Only those that may be the nearest other are summed."""
+    clusters = {rank: _as_cells(own) for rank, own in groups(cells, "center_rank")}
+    outlines = {rank: own.condensed(1) for rank, own in clusters.items()}
+    (a, b), ceiling = np.full((2, 2, len(ranks)), np.inf), np.full(len(ranks), np.inf)
+    for rank, outline in outlines.items():
+        np.minimum(ceiling, outline.distance_sums(axes)[1] / outline.sizes, out=ceiling, where=ranks != rank)
+    for rank, cluster in clusters.items():
+        own, (size,) = ranks == rank, outlines[rank].sizes
+        if size > 1:
+            a[:, own] = cluster.distance_sums(axes[:, own]) / (size - 1)
+        near = ~own & (outlines[rank].distance_sums(axes)[0] / size <= np.minimum(ceiling, b[1]) * MARGIN)
+        b[:, near] = np.minimum(b[:, near], cluster.distance_sums(axes[:, near]) / size)
+    return [pa.array(bound, mask=np.isinf(bound)) for bound in (*a, *b)]
+
+
+def _estimates(bounded: DataFrame, dimension: int, tolerance: float) -> DataFrame:
+    """Every point's estimate and its error. Only a point whose error is beyond ``tolerance`` keeps its ``coords``."""
+
+    def silhouette(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
+
+    a_low, a_high, b_low, b_high = map(F.col, BOUNDS)
+    # Seen from afar, a cell's spread along the line of sight averages out, and only the other dimensions add.
+    likely = silhouette(a_high - (a_high - a_low) / dimension, b_high - (b_high - b_low) / dimension)
+    ranged = bounded.withColumns({"low": silhouette(a_high, b_low), "high": silhouette(a_low, b_high)})
+    low, high, estimate = map(F.col, ["low", "high", "silhouette_estimate"])
+    near_both_ends = F.least(F.greatest(likely, high - tolerance), low + tolerance)
+    return ranged.withColumn("silhouette_estimate", near_both_ends).select(
+        "point_id",
+        "center_rank",
+        estimate,
+        F.least(F.greatest(high - estimate, estimate - low), F.lit(tolerance)).alias("max_error"),
+        F.when(high - low > 2 * tolerance, F.col("coords")).alias("coords"),
     )
-
-
-@dataclass(frozen=True)
-class _Cluster:
-    rank: int
-    means: np.ndarray
-    sizes: np.ndarray
-    variances: np.ndarray
-
-    def distance_sums(self, axes: np.ndarray) -> np.ndarray:
-        """For each of some points, the sum of its distances to all points of the cluster."""
-        sums = np.empty(axes.shape[1])
-        for rows in slabs(len(sums), len(self.sizes)):
-            to_means = squared(axes[:, rows, None], self.means[:, None, :])
-            # From afar, the spread of a cell along the line of sight averages out, and only the rest adds.
-            across = self.variances * (1 - 1 / len(axes))
-            sums[rows] = np.sqrt(np.maximum(to_means + across, 0.8 * self.variances)) @ self.sizes
-        return sums
-
-    def mean_distance_bounds(self, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A mean distance is at least that to the centroid, and at most the cluster's mean radius more."""
-        centroid = self.means @ self.sizes / self.sizes.sum()
-        least = np.sqrt(squared(axes, centroid))
-        return least, least + self.distance_sums(centroid[:, None]) / self.sizes.sum()
-
-
-def _pages(cells: DataFrame, bound: int) -> Iterator[list[_Cluster]]:
-    """Whole clusters in rank order, with at most ``bound`` cells at a time."""
-    rest = cells
-    while (found := rest.orderBy("center_rank", "cell").limit(bound + 1).toArrow()).num_rows:
-        page = [
-            _Cluster(rank, to_axes(own["coords"]), *to_rows(own, ["size", "variance"]))
-            for rank, own in groups(found, "center_rank")
-        ]
-        if found.num_rows <= bound:
-            yield page
-            return
-        if len(page) == 1:
-            raise ValueError(f"a cluster has more than {bound} cells; lower the resolution or raise broadcast_rows")
-        yield page[:-1]
-        rest = cells.where(F.col("center_rank") >= page[-1].rank)
-
-
-def _with_mean_distances(rows: DataFrame, page: list[_Cluster]) -> DataFrame:
-    """Update ``a`` and ``b`` with a page of clusters. Only those that may be the nearest other are summed."""
-
-    @F.arrow_udf("a double, b double")
-    def mean_distances(coords: pa.Array, ranks: pa.Array) -> pa.Array:
-        axes, ranks = to_axes(coords), ranks.to_numpy()
-        a, b, ceiling = np.full((3, len(ranks)), np.inf)
-        for cluster in page:
-            np.minimum(ceiling, cluster.mean_distance_bounds(axes)[1], out=ceiling, where=ranks != cluster.rank)
-        for cluster in page:
-            own, size = ranks == cluster.rank, cluster.sizes.sum()
-            if size > 1:
-                a[own] = cluster.distance_sums(axes[:, own]) / (size - 1)
-            near = ~own & (cluster.mean_distance_bounds(axes)[0] <= np.minimum(ceiling, b))
-            b[near] = np.minimum(b[near], cluster.distance_sums(axes[:, near]) / size)
-        return pa.StructArray.from_arrays([pa.array(own, mask=np.isinf(own)) for own in (a, b)], ["a", "b"])
-
-    found = rows.withColumn("found", mean_distances("coords", "center_rank"))
-    return found.withColumns({name: F.least(name, f"found.{name}") for name in ("a", "b")}).drop("found")

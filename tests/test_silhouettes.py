@@ -3,23 +3,76 @@
 import numpy as np
 import pytest
 
+from ballspark.kernels.cells import Cells
 from ballspark.operators.silhouettes import approx_silhouettes
 from tests import brute_force
 from tests.conftest import limited
 from tests.helpers import assert_rows, blobs, center_table, on_a_line, point_table
 
-CLOUD = dict(enumerate(map(tuple, np.random.default_rng(1).standard_t(2, (3000, 3)).tolist())))
+
+def numbered(coords):
+    return dict(enumerate(map(tuple, np.asarray(coords, float).tolist())))
+
+
+def clumps(middles, sizes, widths, seed=0):
+    noise = np.random.default_rng(seed).normal(size=(sum(sizes), len(middles[0])))
+    return np.repeat(middles, sizes, axis=0) + noise * np.repeat(widths, sizes)[:, None]
+
+
+def random_clumps(seed, dimension):
+    draw = np.random.default_rng(seed)
+    middles = draw.normal(size=(12, dimension)) * 10 ** draw.uniform(0, 3, (12, 1))
+    return clumps(middles, draw.integers(1, 200, 12), 10 ** draw.uniform(-3, 1.5, 12), seed)
+
+
+def assert_errors_within(rows, points, tolerance):
+    ids, clusters, estimates, proven = map(np.array, zip(*rows, strict=True))
+    errors = np.abs(estimates - brute_force.silhouettes(np.array([points[i] for i in ids]), clusters))
+    assert sorted(ids) == sorted(points) and (errors <= proven + 1e-9).all() and proven.max() <= tolerance
+
+
+CLOUD = numbered(np.random.default_rng(1).standard_t(2, (3000, 3)))
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_cells_of_cells_enclose_every_sum_of_distances(seed):
+    coords = random_clumps(seed, 1 + seed % 4)
+    exact = np.linalg.norm(coords[::7, None] - coords, axis=2).sum(axis=1)
+    cells = Cells(coords.T, np.ones(len(coords)), np.zeros(len(coords)))
+    for budget in (10**6, 100, 7, 1):
+        cells = cells.condensed(budget)
+        low, high = cells.distance_sums(coords[::7].T)
+        assert len(cells.sizes) == min(budget, len(coords)) and cells.sizes.sum() == len(coords)
+        assert (low <= exact * (1 + 1e-12)).all() and (exact <= high * (1 + 1e-12)).all()
 
 
 @pytest.mark.parametrize("points", [CLOUD, blobs(2, 1500), blobs(3, 40, 3)], ids=["one cloud", "blobs", "few"])
 def test_estimates_are_close_even_where_clusters_touch(spark, points):
     centers = dict(enumerate(list(points.values())[:7]))
-    with limited(spark, broadcast_rows=1000):
+    with limited(spark, broadcast_rows=1000, task_rows=2000):
         rows = approx_silhouettes(point_table(spark, points), center_table(spark, centers)).collect()
     assert_rows([row[:2] for row in rows], [row[:2] for row in brute_force.assigned(points, centers)])
-    ids, clusters, estimates = zip(*rows, strict=True)
-    errors = np.abs(estimates - brute_force.silhouettes(np.array([points[i] for i in ids]), clusters))
-    assert errors.max() <= 0.05 and np.quantile(errors, 0.95) <= 0.01
+    assert_errors_within(rows, points, 0.01)
+
+
+def test_a_cluster_of_tight_spots_far_apart(spark):
+    spots = [(0, 0, 0), (65, 1, 1), (95, 31, 31), (130, 60, 60)]
+    points, centers = numbered(clumps(spots, [600, 200, 200, 100], [0.01] * 4)), numbered([(80, 16, 16), spots[3]])
+    rows = approx_silhouettes(point_table(spark, points), center_table(spark, centers)).collect()
+    assert_errors_within(rows, points, 0.001)
+
+
+@pytest.mark.parametrize("dimension, tolerance", [(2, 0.001), (3, 0.01), (8, 0.05), (3, 0)])
+def test_too_few_cells_are_refined_until_the_tolerance_is_proven(spark, dimension, tolerance):
+    points = numbered(random_clumps(dimension, dimension))
+    centers = center_table(spark, dict(enumerate(list(points.values())[::300])))
+    rows = approx_silhouettes(point_table(spark, points), centers, tolerance, cells=4).collect()
+    assert_errors_within(rows, points, tolerance)
+
+
+def test_a_tolerance_that_cannot_be_proven_is_refused(spark):
+    with limited(spark, task_rows=30), pytest.raises(ValueError, match="tolerance"):
+        approx_silhouettes(point_table(spark, CLOUD), center_table(spark, {0: CLOUD[0], 1: CLOUD[1]}), cells=30)
 
 
 @pytest.mark.parametrize(
@@ -27,6 +80,5 @@ def test_estimates_are_close_even_where_clusters_touch(spark, points):
     [((), []), ((0, 500), [(0, 0, 0.0), (1, 0, 0.0), (2, 0, 0.0)]), ((0, 9), [(0, 0, 1.0), (1, 0, 1.0), (2, 1, 0.0)])],
 )
 def test_lone_points_and_lone_clusters(spark, centers, expected):
-    assert_rows(
-        approx_silhouettes(point_table(spark, on_a_line(1, 1, 8)), center_table(spark, on_a_line(*centers))), expected
-    )
+    found = approx_silhouettes(point_table(spark, on_a_line(1, 1, 8)), center_table(spark, on_a_line(*centers)))
+    assert_rows(found, [(*row, 0.0) for row in expected])
