@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.commands import at_least, job_parser, run_job
+from ballspark.operators import comparison
 from ballspark.operators.kcenter import kcenter_outliers
 from ballspark.operators.points import first_dimension, valid_points, valid_weighted_points
 from ballspark.operators.popularity import ALL_COUNTRIES
@@ -42,6 +43,7 @@ OPTIONS = {
     "max_rows": {"type": at_least(0), "help": "most training rows that prototypes are chosen from; 0 for all"},
     "size": {"type": at_least(1), "help": "most points in the summary or model"},
     "radius": {"type": at_least(0, float), "help": "radius of the balls around the centers"},
+    "tolerance": {"type": at_least(0, float), "help": "largest error of an estimate"},
     "dimension": {"type": at_least(1), "help": "coordinates per point; text may leave it to its first point"},
     "doubling": {"action": "store_true", "help": "keep a summary that stays small in any dimension, not a grid"},
     "text": {"action": "store_true", "help": "the input is text with one point per line, not Parquet"},
@@ -78,8 +80,12 @@ def _point_stream(spark: SparkSession, source: str, dimension: int, files_per_ba
     return valid_points(stream_parquet(spark, source, "points", files_per_batch), dimension)
 
 
+def _center_sets(spark: SparkSession, path: str, dimension: int) -> DataFrame:
+    return valid_points(read_parquet(spark, path, "centers"), dimension)
+
+
 def _center_set(spark: SparkSession, path: str, set_name: str, dimension: int) -> DataFrame:
-    return valid_points(read_parquet(spark, path, "centers"), dimension).where(F.col("set_name") == set_name)
+    return _center_sets(spark, path, dimension).where(F.col("set_name") == set_name)
 
 
 def retail_report(spark, source, output, top, country=ALL_COUNTRIES, partitions=None):
@@ -146,10 +152,22 @@ def compare_solvers(spark, source, output, k, z, shards, text=False, dimension=N
     publish(clustering.compare_solvers(_points(spark, source, dimension, text), k, z, shards), f"{output}/comparison")
 
 
-def silhouettes(spark, source, output, dimension, centers, set_name):
+def optimality_gaps(spark, source, output, dimension, centers, z):
+    """Certify for every center set how far from the best possible objective it can be."""
+    sets = _center_sets(spark, centers, dimension)
+    publish(comparison.optimality_gaps(_points(spark, source, dimension), sets, z), f"{output}/gaps")
+
+
+def clustering_agreement(spark, source, output, dimension, centers, z):
+    """Measure for every two center sets how far their clusters and their outliers agree."""
+    sets = _center_sets(spark, centers, dimension)
+    publish(comparison.clustering_agreement(_points(spark, source, dimension), sets, z), f"{output}/agreement")
+
+
+def silhouettes(spark, source, output, dimension, centers, set_name, tolerance=0.01):
     """Estimate for every point how much better its own cluster fits it than the next best."""
     center_set = _center_set(spark, centers, set_name, dimension)
-    publish(approx_silhouettes(_points(spark, source, dimension), center_set), f"{output}/silhouettes")
+    publish(approx_silhouettes(_points(spark, source, dimension), center_set, tolerance), f"{output}/silhouettes")
 
 
 def suggest_products(spark, source, output, count=5):
@@ -287,6 +305,8 @@ JOBS = (
     label_points,
     shard_count_sweep,
     compare_solvers,
+    optimality_gaps,
+    clustering_agreement,
     silhouettes,
     suggest_products,
     customer_segments,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballspark.operators import evaluation, kmeans, recentering, silhouettes
+from ballspark.operators import comparison, evaluation, kmeans, recentering, silhouettes
 from ballspark.operators.points import with_axes
 from ballspark.operators.traversal import farthest_first
 from ballspark.queries.inputs import SPACE_DIMENSION, centers, points, weighted_points
@@ -169,5 +169,37 @@ def approx_objective(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_silhouettes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An estimate of every point's silhouette under the current centers."""
-    return silhouettes.approx_silhouettes(points(spark, sf_dir), centers(spark, sf_dir, "current"))
+    """Every point's silhouette under the current centers, to within 0.01."""
+    return silhouettes.approx_silhouettes(points(spark, sf_dir), centers(spark, sf_dir, "current")).drop("max_error")
+
+
+def optimality_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far from the best possible every center set can be, with the points that prove it."""
+    return comparison.optimality_gaps(points(spark, sf_dir), centers(spark, sf_dir), OUTLIERS)
+
+
+CLUSTERING_AGREEMENT_SQL = f"""WITH {POINTS}, {ALL_CENTERS}, {ASSIGNED}, sets AS (SELECT DISTINCT set_name FROM c),
+side_by_side AS (
+    SELECT x.set_name AS set_a, y.set_name AS set_b, x.center_rank AS in_a, y.center_rank AS in_b,
+           (x.far_rank <= {OUTLIERS})::INT + (y.far_rank <= {OUTLIERS})::INT AS left_out
+    FROM assigned x JOIN assigned y ON x.point_id = y.point_id AND x.set_name < y.set_name
+), companions AS (
+    SELECT set_a, set_b, left_out,
+           count(*) OVER (PARTITION BY set_a, set_b, left_out) - 1 AS n,
+           count(*) OVER (PARTITION BY set_a, set_b, left_out, in_a) - 1 AS a,
+           count(*) OVER (PARTITION BY set_a, set_b, left_out, in_b) - 1 AS b,
+           count(*) OVER (PARTITION BY set_a, set_b, left_out, in_a, in_b) - 1 AS t
+    FROM side_by_side
+), counts AS (
+    SELECT set_a, set_b, count(*) FILTER (left_out = 2) AS shared, count(*) FILTER (left_out = 0) AS members,
+           sum(COLUMNS('^[nabt]$')) FILTER (left_out = 0)
+    FROM companions GROUP BY set_a, set_b
+)
+SELECT set_a, set_b, coalesce(shared, 0) AS shared_outliers, coalesce(members, 0) AS n_points,
+       coalesce(2 * (n * t - a * b) / nullif(n * (a + b) - 2 * a * b, 0), 1) AS agreement
+FROM sets x(set_a) JOIN sets y(set_b) ON set_a < set_b LEFT JOIN counts USING (set_a, set_b)"""
+
+
+def clustering_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every two center sets, how far their clusters and their outliers agree."""
+    return comparison.clustering_agreement(points(spark, sf_dir), centers(spark, sf_dir), OUTLIERS)

@@ -6,7 +6,7 @@ import pytest
 
 from ballspark.cli import main
 from ballspark.sources.outputs import SnapshotTable
-from tests.helpers import assert_rows, on_a_line, point_table
+from tests.helpers import assert_rows, center_sets, on_a_line, point_table
 
 POSITIONS = [0, 2, 4, 100, 102, 110, 200, 201, 209, 1000]
 
@@ -74,3 +74,13 @@ def test_invalid_arguments_are_refused(arguments):
     with pytest.raises(SystemExit) as refusal:
         main(arguments.split())
     assert refusal.value.code == 2
+
+
+def test_center_sets_are_certified_and_compared(spark, tmp_path):
+    point_table(spark, on_a_line(0, 2, 10, 12)).write.parquet(f"{tmp_path}/points")
+    center_sets(spark, {"one": on_a_line(6), "two": on_a_line(0, 12)}).write.parquet(f"{tmp_path}/centers")
+    options = [f"{tmp_path}/points", str(tmp_path), "--centers", f"{tmp_path}/centers", "--dimension", "2", "--z", "0"]
+    main(["optimality-gaps", *options])
+    main(["clustering-agreement", *options])
+    assert_rows(SnapshotTable(spark, tmp_path / "gaps").read().select("set_name", "gap"), [("one", 1.0), ("two", 2.0)])
+    assert_rows(SnapshotTable(spark, tmp_path / "agreement").read(), [("one", "two", 0, 4, 0.0)])
