@@ -29,7 +29,6 @@ ECHO, PADDING = 256, 512
 
 CHUNKS_AT_ONCE = 64
 EXAMPLES_PER_LABEL = 12
-CHUNKS_PER_EXAMPLE = 64
 LEARNING_RATE = 0.03
 
 
@@ -81,11 +80,8 @@ class Network:
 
     def gradient(self, chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Network:
         """The slope of the mean log loss. It flows back only through each filter's strongest place in a chunk."""
-        by_place = (self._responses(own).transpose(1, 2, 3, 0) for own in _in_slices(chunks))
-        places = np.vstack([own.reshape(-1, FILTERS, CHUNK).argmax(axis=2) for own in by_place])
-        symbols = sliding_window_view(chunks, WIDTH, axis=1)[np.arange(len(chunks))[:, None], places]
-        inputs = self.embeddings[symbols].reshape(len(chunks), FILTERS, -1)
-        active = np.maximum(np.einsum("cfi,fi->cf", inputs, self.filters) - self.thresholds, 0)
+        strongest = [self._strongest(own) for own in _in_slices(chunks)]
+        active = np.maximum(np.vstack([peaks for peaks, _ in strongest]) - self.thresholds, 0)
         features = _pooled(active, offsets)
 
         d_odds = (sigmoid(features @ self.weights + self.bias) - labels) / len(labels)
@@ -95,11 +91,19 @@ class Network:
         highest = highest / np.add.reduceat(highest, offsets[:-1])[owner]
         reach = self.weights[:FILTERS] / sizes[owner, None] + self.weights[FILTERS:] * highest
         d_active = d_odds[owner, None] * reach * (active > 0)
-        d_inputs = (d_active[:, :, None] * self.filters).reshape(-1, CHANNELS)
-        d_embeddings = np.stack([np.bincount(symbols.ravel(), own, PADDING + 1) for own in d_inputs.T], axis=1)
-        d_filters = np.einsum("cf,cfi->fi", d_active, inputs)
+        d_embeddings, d_filters = np.zeros(self.embeddings.shape), np.zeros(self.filters.shape)
+        for (_, symbols), slopes in zip(strongest, _in_slices(d_active), strict=True):
+            d_inputs = (slopes[:, :, None] * self.filters).reshape(-1, CHANNELS)
+            d_embeddings += np.stack([np.bincount(symbols.ravel(), own, PADDING + 1) for own in d_inputs.T], axis=1)
+            d_filters += np.einsum("cf,cfi->fi", slopes, self.embeddings[symbols].reshape(*slopes.shape, -1))
         return Network(d_embeddings, d_filters, -d_active.sum(axis=0), d_odds @ features, d_odds.sum(keepdims=True))
 
+    def _strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every chunk and filter: the strongest response, and the ``WIDTH`` symbols that give it."""
+        responses = self._responses(chunks).transpose(1, 2, 3, 0).reshape(-1, FILTERS, CHUNK)
+        windows = sliding_window_view(chunks, WIDTH, axis=1)
+        return responses.max(axis=2), windows[np.arange(len(chunks))[:, None], responses.argmax(axis=2)]
+
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """Every filter at every place, indexed by place modulo ``WIDTH``, chunk, filter and place // ``WIDTH``.
 
@@ -119,7 +123,7 @@ class Network:
 def fit_network(sample: TrainingSample, steps: int, seed: int) -> Network:
     """Adam on batches with as many texts of one label as of the other, then a shift to their true shares.
 
-    A step sees up to ``CHUNKS_PER_EXAMPLE`` chunks of a text, drawn anew from all of it, which bounds its time.
+    A step pools over all chunks of its texts, as scoring does.
     """
     draw = np.random.default_rng(seed)
     network, labels = Network.random(draw), np.repeat(LABELS, EXAMPLES_PER_LABEL)
@@ -128,7 +132,7 @@ def fit_network(sample: TrainingSample, steps: int, seed: int) -> Network:
     chunked = cache(lambda text: chunks_of(Texts.of(pa.array([text])))[0])
     for step in range(steps):
         batch = [sample.texts[label][row] for label in LABELS for row in turns[label][step]]
-        shown = [draw.choice(own, min(len(own), CHUNKS_PER_EXAMPLE), replace=False) for own in map(chunked, batch)]
+        shown = list(map(chunked, batch))
         gradient = network.gradient(np.vstack(shown), offsets_of([len(own) for own in shown]), labels)
         rate = LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
         for array, slope, (mean, square) in zip(network.arrays(), gradient.arrays(), moments, strict=True):

@@ -2,42 +2,54 @@
 
 One dictionary is trained on toxic texts and one on ordinary texts. Every window of a document is
 compressed with both, and its *gain* is how many bytes shorter it gets with the toxic one. A document is
-judged by its best window, against a threshold that is calibrated on texts the dictionaries have not seen.
-
-Toxic texts are mostly ordinary words, so dictionaries of their raw text differ mainly by chance, which
-drowns the few words that matter. Two steps remove that noise. Each dictionary is trained only on the
-words of its texts that are much rarer in the other class. And words are spelled as codes of eight bytes,
-so that a match is always a whole word, never a syllable that an insult shares with harmless words.
+judged by its best run of windows, against a threshold that is calibrated on texts the dictionaries have
+not seen. Texts are compared in lower case and with ASCII punctuation as spaces.
+
+As with zstandard's own trainer, a dictionary is made of the stretches of its texts that cover the most valuable
+*grams*, strings of a few bytes. But that trainer values a gram by its frequency, and toxic texts are mostly
+ordinary, so its two dictionaries would differ mainly by chance. Here each covers the grams that are much more
+frequent in its kind of text. The ordinary one also covers what harmless texts often share with the toxic one,
+which cancels the gain of such matches.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
 from ballspark.arguments import require_integer
-from ballspark.llm.hashing import sequence_hashes
-from ballspark.llm.texts import Texts, offsets_of, ranges, run_starts
+from ballspark.llm.hyperminhash import ShingleSets
+from ballspark.llm.texts import Texts, offsets_of, run_starts
 from ballspark.llm.training import LABELS, Classifier, Prior, TrainingSample, sigmoid, training_sample
 
-CODE_BYTES = 8
+# The length of a gram is also that of the shortest match.
+GRAM_BYTES = 6
+OVERLAP_BYTES = 12
+RUN_WINDOWS = 64
+# Calibration weighs how many windows of a run gain at least each of these numbers of bytes.
+GAIN_STEPS = (1, 4, 6)
 LEVEL = 5
 FOLDS = 4
-# A word is typical of a class if it is so many times more frequent there, and if the log likelihood ratio
-# against its being equally frequent in both reaches this much.
-TYPICAL_RATIO, TYPICAL_EVIDENCE = 8, 7
+# A gram is telling if it is so many times more frequent in one kind of text, and if the log likelihood ratio
+# against its being equally frequent in both reaches this much or is among the few highest.
+TELLING_RATIO, TELLING_EVIDENCE, FEWEST_TELLING = 3, 10, 16
+# How often a stretch has to occur to enter the ordinary and the toxic dictionary.
+FEWEST_ORDINARY, FEWEST_TOXIC = 8, 3
 # zstandard stores a window raw unless it saves some bytes in all, which would hide a small gain.
-FILLER = bytes(96)
-# zstandard finds no match at the very ends of a dictionary.
-MARGIN = b"\xff" * 16
-NO_CODES = np.empty(0, np.uint64)
+FILLER = bytes(64)
+# No UTF-8 text holds this byte. It parts the stretches, and pads the ends, where zstandard finds no match.
+GAP = b"\xff"
 
-PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+SEPARATORS = (string.punctuation + string.whitespace).encode()
+SEPARATORS_AS_SPACE = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 
 
 def train_toxicity_classifier(
@@ -46,19 +58,20 @@ def train_toxicity_classifier(
     label: str = "toxic",
     max_rows: int = 6000,
     max_bytes: int = 24 << 20,
-    window_words: int = 128,
+    window_bytes: int = 60,
     dictionary_bytes: int = 1 << 16,
 ) -> Classifier:
     """Fit on at most ``max_rows`` labelled texts of ``max_bytes`` in all; see ``training_sample``.
 
     Apply the result with ``classify``. Unless both labels occur, it is their smoothed share, 0.5 for none.
+    Windows below 63 bytes work best, since zstandard then spells out what it cannot match, byte for byte.
     """
-    require_integer("window_words", window_words, 2)
+    require_integer("window_bytes", window_bytes, 2 * OVERLAP_BYTES)
     require_integer("dictionary_bytes", dictionary_bytes, 1024)
     sample = training_sample(docs, labels, label, max_rows, max_bytes)
     if not all(sample.texts):
         return Prior(sample.prior_log_odds)
-    return fit_dictionaries(sample, window_words, dictionary_bytes)
+    return fit_dictionaries(sample, window_bytes, dictionary_bytes)
 
 
 @dataclass(frozen=True)
@@ -67,42 +80,31 @@ class Dictionaries:
 
     ordinary: bytes
     toxic: bytes
-    window_words: int
+    window_bytes: int
 
     @classmethod
-    def trained(cls, texts: list[list[np.ndarray]], window_words: int, size: int) -> Dictionaries:
-        """From the coded texts of each label. The most telling words come last, where a match costs least."""
-        spreads = [np.unique(np.concatenate([NO_CODES, *map(_distinct, own)]), return_counts=True) for own in texts]
-        masses = [1 + int(counts.sum()) for _, counts in spreads]
-        contents = []
-        for label in LABELS:
-            (words, here), (other_words, other_counts) = spreads[label], spreads[1 - label]
-            _, own_rows, other_rows = np.intersect1d(words, other_words, assume_unique=True, return_indices=True)
-            there = np.zeros(len(words))
-            there[own_rows] = other_counts[other_rows]
-            ratio = here / (there + 0.5) * masses[1 - label] / masses[label]
-            expected = (here + there) / sum(masses)
-            sides = ((here, masses[label]), (there, masses[1 - label]))
-            evidence = sum(count * np.log(np.maximum(count, 1) / (expected * mass)) for count, mass in sides)
-            typical = np.flatnonzero((ratio >= TYPICAL_RATIO) & (evidence >= TYPICAL_EVIDENCE))
-            contents.append(words[typical[np.argsort(evidence[typical], kind="stable")]].tobytes()[-size:])
-        return cls(*contents, window_words)
-
-    def gains(self, codes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """For every text, the best gain of any window: in bytes, and relative to its compressed length.
-
-        Windows overlap by half. Both figures are scaled to about one per telling word in a window.
+    def trained(cls, texts: Sequence[list[bytes]], window_bytes: int, size: int) -> Dictionaries:
+        """From the plain texts of each label, with at most ``size`` bytes each."""
+        spreads = [_spreads(own) for own in texts]
+        toxic = _covering(texts[1], _telling_grams(*reversed(spreads)), FEWEST_TOXIC)[-size:]
+        ordinary = _covering(texts[0], np.append(_telling_grams(*spreads), _grams(toxic)), FEWEST_ORDINARY)[-size:]
+        return cls(ordinary, toxic, window_bytes)
+
+    def evidence(self, texts: Iterable[bytes]) -> np.ndarray:
+        """For every plain text and gain step, the most windows of one run that reach it: as a count and as a share.
+
+        Both are put on one scale and under a root, so that the tenth window counts less than the second.
         """
-        last_start, stride = np.maximum(n_words - self.window_words, 0), self.window_words // 2
-        sizes = -(-last_start // stride) + 1
-        owner, first = np.repeat(np.arange(len(sizes)), sizes), offsets_of(sizes)[:-1]
-        starts = offsets_of(n_words)[owner] + np.minimum(ranges(0, sizes) * stride, last_start[owner])
-        widths = np.minimum(n_words, self.window_words)
-        ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
-        windows = (codes[start : start + width].tobytes() + FILLER for start, width in zip(starts, widths[owner]))
-        plain, tight = np.array([(len(ordinary.compress(own)), len(toxic.compress(own))) for own in windows]).T
-        relative = (plain - tight) / (plain + self.window_words) * self.window_words
-        return np.maximum.reduceat(np.column_stack([(plain - tight) / CODE_BYTES, relative]), first)
+        ordinary, toxic = compressor(self.ordinary).compress, compressor(self.toxic).compress
+        figures, stride = [], self.window_bytes - OVERLAP_BYTES
+        for text in texts:
+            starts = range(0, max(len(text) - OVERLAP_BYTES, 1), stride)
+            windows = (text[start : start + self.window_bytes] + FILLER for start in starts)
+            gains = np.fromiter((len(ordinary(own)) - len(toxic(own)) for own in windows), np.int32, len(starts))
+            so_far, run = np.cumsum(np.append(0, gains)[:, None] >= GAIN_STEPS, axis=0), min(RUN_WINDOWS, len(starts))
+            counts = (so_far[run:] - so_far[:-run]).max(axis=0)
+            figures.append(np.append(counts, 30 * counts / (run + 5)))
+        return np.sqrt(figures)
 
 
 @dataclass(frozen=True)
@@ -115,53 +117,80 @@ class CompressionClassifier:
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """For every text, how likely it is toxic."""
-        return sigmoid(self.dictionaries.gains(*_coded(texts)) @ self.slopes - self.threshold)
+        return sigmoid(self.dictionaries.evidence(map(plain, texts)) @ self.slopes - self.threshold)
 
 
-def fit_dictionaries(sample: TrainingSample, window_words: int, size: int) -> CompressionClassifier:
+def fit_dictionaries(sample: TrainingSample, window_bytes: int, size: int) -> CompressionClassifier:
     """Train on the whole sample, and calibrate on gains under dictionaries that left each text's fold out."""
-    texts = [_without_near_copies(own) for own in sample.texts]
+    texts = [_without_near_copies(list(map(plain, own))) for own in sample.texts]
     gains, labels = [], []
     for fold in range(FOLDS):
         others = [[text for row, text in enumerate(own) if row % FOLDS != fold] for own in texts]
-        dictionaries = Dictionaries.trained(others, window_words, size)
+        dictionaries = Dictionaries.trained(others, window_bytes, size)
         for label in LABELS:
             if unseen := texts[label][fold::FOLDS]:
-                gains.append(dictionaries.gains(np.concatenate(unseen), np.array([len(text) for text in unseen])))
+                gains.append(dictionaries.evidence(unseen))
                 labels += [label] * len(unseen)
     true_share, sampled_share = sigmoid(np.array([-1, 1]) * sample.prior_log_odds), np.bincount(labels) / len(labels)
     slopes, threshold = _logistic_fit(np.vstack(gains), np.array(labels), (true_share / sampled_share)[labels])
-    return CompressionClassifier(Dictionaries.trained(texts, window_words, size), slopes, threshold)
+    return CompressionClassifier(Dictionaries.trained(texts, window_bytes, size), slopes, threshold)
+
 
+def plain(text: bytes) -> bytes:
+    """A text as the dictionaries see it. Spaces around it let its first and last word match like any other."""
+    words = text.decode(errors="replace").lower().encode().translate(SEPARATORS_AS_SPACE).split()
+    return b" ".join([GAP, *words, b""])
 
-def _coded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every word, whatever its case and ASCII punctuation, and the number of words in each text."""
 
-    def plain(part: Texts) -> Texts:
-        lowered = (text.decode(errors="replace").lower().encode() for text in part)
-        return Texts.of(pa.array([text.translate(PUNCTUATION_AS_SPACE) for text in lowered], pa.binary()))
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor with a dictionary of the given content."""
+    dictionary = zstandard.ZstdCompressionDict(GAP * 16 + content + GAP * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, min_match=GRAM_BYTES)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
-    return texts.word_hashes(plain)
 
+def _grams(text: bytes) -> np.ndarray:
+    """The gram that starts at every position, as one number."""
+    words = np.ndarray(max(0, len(text) - GRAM_BYTES + 1), "<u8", text + bytes(8), strides=1)
+    return words & ((1 << 8 * GRAM_BYTES) - 1)
 
-def _distinct(codes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(codes)
-    return ordered[run_starts(ordered)]
 
+def _spreads(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts, and how many texts have each."""
+    ordered = (np.sort(_grams(text)) for text in [b"", *texts])
+    return np.unique(np.concatenate([own[run_starts(own)] for own in ordered]), return_counts=True)
 
-def _without_near_copies(texts: list[bytes]) -> list[np.ndarray]:
-    """Coded texts, one for each lowest shingle hash. Copies would make all their rare words look typical."""
-    codes, n_words = _coded(Texts.of(pa.array(texts)))
-    kept = {}
-    for text in np.split(codes, np.cumsum(n_words)[:-1]):
-        shingles = sequence_hashes([text[:-2], text[1:-1], text[2:]]) if len(text) > 2 else text
-        kept.setdefault(int(shingles.min(initial=2**64 - 1)), text)
-    return list(kept.values())
+
+def _telling_grams(own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The grams that tell one kind of text from the other, given the ``_spreads`` of both."""
+    (grams, here), (other_grams, other_counts) = own, other
+    masses = [1 + int(counts.sum()) for counts in (other_counts, here)]
+    _, own_rows, other_rows = np.intersect1d(grams, other_grams, assume_unique=True, return_indices=True)
+    there = np.zeros(len(grams))
+    there[own_rows] = other_counts[other_rows]
+    ratio, expected = here / (there + 0.5) * masses[0] / masses[1], (here + there) / sum(masses)
+    sides = zip((there, here), masses, strict=True)
+    evidence = sum(count * np.log(np.maximum(count, 1) / (expected * mass)) for count, mass in sides)
+    grams, evidence = grams[ratio >= TELLING_RATIO], evidence[ratio >= TELLING_RATIO]
+    return grams[np.argsort(-evidence, kind="stable")[: max(FEWEST_TELLING, (evidence >= TELLING_EVIDENCE).sum())]]
+
+
+def _covering(texts: list[bytes], grams: np.ndarray, fewest: int) -> bytes:
+    """The longest stretches of only the given grams that occur ``fewest`` times or more.
+
+    The most common come last, where a match costs least.
+    """
+    text = GAP.join(texts)
+    listed = pc.is_in(pa.array(_grams(text)), pa.array(grams)).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(listed, prepend=False, append=False)).reshape(-1, 2).tolist()
+    counts = Counter(text[first : last + GRAM_BYTES - 1] for first, last in edges)
+    return GAP.join(sorted((stretch for stretch, count in counts.items() if count >= fewest), key=counts.get))
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(MARGIN + content + MARGIN, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
+def _without_near_copies(texts: list[bytes]) -> list[bytes]:
+    """One text for each lowest shingle hash. Copies would make all their rare strings look telling."""
+    sets = (ShingleSets.of(Texts.of(pa.array([text])), 3).hashes for text in texts)
+    return list({own[:1].tobytes(): text for own, text in zip(sets, texts, strict=True)}.values())
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:

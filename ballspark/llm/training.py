@@ -83,8 +83,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 def classify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Add to every row ``score``, how likely its whole ``text`` has label 1, and ``predicted``, 1 from 0.5 on.
 
-    Nothing but the text is looked at, and a null text is scored as an empty one. The new columns replace
-    any of the same names.
+    Nothing but the text is looked at, to its end however long it is, and a null text is scored as an empty one.
+    Repeated rows get the same score, an empty table gives no rows, and the new columns replace any of the same names.
     """
     score = per_text(lambda texts: pa.array(classifier.probabilities(texts), pa.float64()), "double")
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

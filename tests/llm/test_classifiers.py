@@ -8,13 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballspark.llm import queries
-from ballspark.llm.quality_classifier import CHUNK, ECHO, OVERLAP, PADDING, Network, chunks_of, train_quality_classifier
+from ballspark.llm.quality_classifier import (
+    CHUNK,
+    ECHO,
+    OVERLAP,
+    PADDING,
+    WIDTH,
+    Network,
+    chunks_of,
+    fit_network,
+    train_quality_classifier,
+)
 from ballspark.llm.texts import Texts
-from ballspark.llm.toxicity import train_toxicity_classifier
-from ballspark.llm.training import classify, training_sample
+from ballspark.llm.toxicity import FILLER, GAP, compressor, fit_dictionaries, plain, train_toxicity_classifier
+from ballspark.llm.training import TrainingSample, classify, training_sample
 from ballspark.operators.partitioning import small_table
 from tests.helpers import assert_rows
-from tests.llm.corpora import doc_table, fold_of, odd_rows, prose, read_rows
+from tests.llm.corpora import ODD_TEXTS, doc_table, fold_of, odd_rows, prose, read_rows
 
 # Made-up stand-ins for insults.
 INSULTS = ["grumph", "blarg", "snork", "fézzle"]
@@ -72,6 +82,57 @@ def test_chunks_cover_every_byte_with_overlap():
     assert set(chunks[0]) == {PADDING} and chunks[-1][:10].tolist() == [*b"abcd abc", ord("d") + ECHO, PADDING]
 
 
+def plain_forward_pass(network, text):
+    peaks, last = [], max(len(text) - CHUNK, 0)
+    for start in [*range(0, last, CHUNK - OVERLAP), last]:
+        own = text[start : start + CHUNK]
+        echoes = (at >= 3 and own[at - 3 : at + 1] in own[max(0, at + 1 - OVERLAP) : at] for at in range(len(own)))
+        symbols = [byte + ECHO * echo for byte, echo in zip(own, echoes)] + [PADDING] * (CHUNK - len(own))
+        windows = (network.embeddings[symbols[at : at + WIDTH]].ravel() for at in range(CHUNK - WIDTH + 1))
+        peaks.append(np.maximum(np.max([network.filters @ window for window in windows], 0) - network.thresholds, 0))
+    return 1 / (1 + np.exp(-np.append(np.mean(peaks, 0), np.max(peaks, 0)) @ network.weights - network.bias[0]))
+
+
+def test_the_network_matches_a_plain_forward_pass():
+    network = Network.random(np.random.default_rng(1))
+    network.thresholds += 0.3
+    texts = [(text or "").encode() for text in [*ODD_TEXTS, prose(1, 400), "y" * CHUNK, "z" * (CHUNK + 1)]]
+    expected = [plain_forward_pass(network, text) for text in texts]
+    assert network.probabilities(block(*texts)) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_label_is_learned_whose_only_evidence_ends_a_long_text():
+    def texts(seeds, ending):
+        return [f"{prose(seed, 3000)} {ending}".encode() for seed in seeds]
+
+    network = fit_network(TrainingSample((texts(range(12), "$$$ ###"), texts(range(12), "the end")), (1, 1)), 40, 0)
+    unseen = block(*texts([50, 51], "$$$ ###"), *texts([50, 51], "the end"))
+    assert min(np.diff(chunks_of(unseen)[1])) > 64
+    assert (network.probabilities(unseen).round(1) == [0, 0, 1, 1]).all()
+
+
+def test_toxicity_matches_a_plain_loop_over_the_windows():
+    texts = [prose(i, 200).encode() for i in range(200)], [insulting(i, 200).encode() for i in range(200, 260)]
+    model = fit_dictionaries(TrainingSample(texts, (200, 60)), 60, 1 << 16)
+    contents = model.dictionaries.ordinary, model.dictionaries.toxic
+    for content, own in zip(contents, texts):
+        assert content and all(stretch in b"".join(map(plain, own)) for stretch in content.split(GAP)[-9:])
+    ordinary, toxic = map(compressor, contents)
+
+    def probability(text):
+        text, gains = plain(text), []
+        while not gains or len(text) > 12:
+            gains.append(len(ordinary.compress(text[:60] + FILLER)) - len(toxic.compress(text[:60] + FILLER)))
+            text = text[48:]
+        runs = [gains[at : at + 64] for at in range(len(gains))]
+        counts = [max(sum(gain >= step for gain in run) for run in runs) for step in (1, 4, 6)]
+        evidence = np.sqrt([*counts, *(30 * count / (len(runs[0]) + 5) for count in counts)])
+        return 1 / (1 + np.exp(model.threshold - evidence @ model.slopes))
+
+    unseen = [(text or "").encode() for text in [*ODD_TEXTS, "Blarg!", insulting(0, 30), insulting(1, 1500)]]
+    assert model.probabilities(block(*unseen)) == pytest.approx(list(map(probability, unseen)))
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     draw = np.random.default_rng(0)
     network = Network(*(array.astype(np.float64) for array in Network.random(draw).arrays()))
