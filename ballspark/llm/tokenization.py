@@ -35,6 +35,8 @@ STANDARD_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 3 << 20
 WORDS_AT_ONCE = 4096
 STRETCH_BYTES = 240
+# A word of up to so many stretches is searched faster in one go.
+FEW_STRETCHES = 4
 
 
 class _Frontier(NamedTuple):
@@ -50,6 +52,14 @@ class _Frontier(NamedTuple):
     best: np.ndarray
     last_piece: np.ndarray
 
+    def of(self, word: int) -> _Frontier:
+        return _Frontier(*(array[:, word, None] for array in self))
+
+
+def _situation(stretch: np.ndarray, frontier: _Frontier) -> tuple[bytes, ...]:
+    """All that decides how the search of a stretch goes."""
+    return tuple(array.tobytes() for array in (stretch, *frontier))
+
 
 class Tokenizer:
     """Encodes and decodes blocks of texts with the pieces of one model."""
@@ -102,21 +112,43 @@ class Tokenizer:
     def _search(self, letters: np.ndarray) -> pa.ListArray:
         """The best path through each of some equally long words, which are the columns of ``letters``.
 
-        Very long words are mostly runs of one pattern, so a stretch that comes again with the same frontier
-        is not searched again.
+        A very long word is taken in stretches, each of which has to set out from the true frontier of the one
+        before. Most of them have already been searched from just that frontier, by ``_searched_ahead``.
         """
         length, count = letters.shape
+        if length <= FEW_STRETCHES * STRETCH_BYTES:
+            return self._traced(self._advance(letters, self._start(count))[0])
+        spelled = []
+        for word in letters.T:
+            searched, frontier, backpointers = self._searched_ahead(word), self._start(1), []
+            for first in range(0, length, STRETCH_BYTES):
+                stretch = word[first : first + STRETCH_BYTES, None]
+                if (situation := _situation(stretch, frontier)) not in searched:
+                    searched[situation] = self._advance(stretch, frontier)
+                own, frontier = searched[situation]
+                backpointers.append(own)
+            spelled.append(self._traced_alone(np.concatenate(backpointers).ravel()))
+        return pa.array(spelled, pa.list_(pa.int32()))
+
+    def _start(self, count: int) -> _Frontier:
         no_hashes = np.zeros((self.longest + 1, count), np.uint64)
-        frontier = _Frontier(no_hashes, np.zeros((1, count)), np.full((1, count), NO_PIECE, np.int32))
-        searched, backpointers = {}, []
-        for first in range(0, length, STRETCH_BYTES):
-            stretch = letters[first : first + STRETCH_BYTES]
-            situation = first and tuple(array.tobytes() for array in (stretch, *frontier))
-            if situation not in searched:
-                searched[situation] = self._advance(stretch, frontier)
-            own, frontier = searched[situation]
-            backpointers.append(own)
-        return self._traced(np.vstack(backpointers))
+        return _Frontier(no_hashes, np.zeros((1, count)), np.full((1, count), NO_PIECE, np.int32))
+
+    def _searched_ahead(self, word: np.ndarray) -> dict[tuple, tuple[np.ndarray, _Frontier]]:
+        """What ``_advance`` gives for each stretch of a long word, from the frontier that it will most likely have.
+
+        A frontier soon forgets how its search began. So all stretches advance side by side twice: first as if each
+        began a word, and then from where the one before has ended. Only runs of one pattern never forget, and those
+        meet the same situations again and again.
+        """
+        stretches, searched = word[: len(word) // STRETCH_BYTES * STRETCH_BYTES].reshape(-1, STRETCH_BYTES).T, {}
+        for first in range(0, stretches.shape[1] - 1, WORDS_AT_ONCE):
+            some = stretches[:, first : first + WORDS_AT_ONCE + 1]
+            _, likely = self._advance(some[:, :-1], self._start(some.shape[1] - 1))
+            backpointers, reached = self._advance(some[:, 1:], likely)
+            for at in range(some.shape[1] - 1):
+                searched[_situation(some[:, at + 1], likely.of(at))] = backpointers[:, at, None], reached.of(at)
+        return searched
 
     def _advance(self, letters: np.ndarray, frontier: _Frontier) -> tuple[np.ndarray, _Frontier]:
         """For each further byte of the words, the last piece of the best path up to it; and the new frontier."""
@@ -150,6 +182,15 @@ class Tokenizer:
             words, rows = words[rows >= 0], rows[rows >= 0]
         return pa.ListArray.from_arrays(offsets_of(on_path.sum(axis=0)), backpointers.T[on_path.T])
 
+    def _traced_alone(self, backpointers: np.ndarray) -> np.ndarray:
+        """``_traced`` for a single word, where an array step per piece would cost far more than a plain one."""
+        steps, on_path = memoryview(self.lengths.take(backpointers)), bytearray(len(backpointers))
+        end = len(backpointers) - 1
+        while end >= 0:
+            on_path[end] = True
+            end -= steps[end]
+        return backpointers[np.frombuffer(on_path, bool)]
+
 
 @lru_cache(maxsize=2)
 def _tokenizer_of(model: bytes) -> Tokenizer:
@@ -166,8 +207,9 @@ def load_tokenizer(model_path: str | None = None) -> Tokenizer:
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add to every row ``token_ids``, ``n_tokens`` and ``round_trip``, whether they decode to its ``text``.
 
-    A null or empty text has no tokens, and control strings in a text are ordinary text. The new columns
-    replace any of the same names.
+    A null or empty text has no tokens, and control strings in a text are ordinary text. Texts and words of any
+    length are encoded whole. Repeated rows stay, an empty table gives no rows, and the new columns replace any of
+    the same names.
     """
 
     def encode(texts: Texts) -> pa.Array:

@@ -62,11 +62,24 @@ def test_very_long_words(library):
     assert encoded(load_tokenizer(), texts) == library.encode(texts)
 
 
+def test_a_megabyte_without_a_break_takes_few_array_steps(library, monkeypatch):
+    texts, steps, advance = ["".join(random.Random(1).choices("acgt", k=1_000_000))], [], Tokenizer._advance
+
+    def counted(tokenizer, letters, frontier):
+        steps.append(len(letters))
+        return advance(tokenizer, letters, frontier)
+
+    monkeypatch.setattr(Tokenizer, "_advance", counted)
+    assert encoded(load_tokenizer(), texts) == library.encode(texts)
+    assert sum(steps) < 10_000
+
+
 def test_a_unigram_model_takes_the_likeliest_path():
     draw = random.Random(0)
     words = [draw.choice(["", "▁"]) + "".join(draw.choices("abcé", k=draw.randrange(1, 6))) for _ in range(300)]
     model = unigram_model({word: -draw.uniform(2, 12) for word in [*"▁abcé", *words]})
     texts = ["".join(draw.choices("aabbcé  x語", k=draw.randrange(40))) for _ in range(2000)]
+    texts += ["".join(draw.choices("abcé", k=1200)) for _ in range(3)]
     library, tokenizer = SentencePieceProcessor(model_proto=model), Tokenizer(Pieces.parse(model))
     # Paths with the same pieces in another order tie.
     assert list(map(sorted, encoded(tokenizer, texts))) == list(map(sorted, library.encode(texts)))
