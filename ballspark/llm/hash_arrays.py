@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.packets import rows_by_shard
-from ballspark.llm.storage import publish_file
+from ballspark.llm.storage import mapped_file, publish_file
 from ballspark.llm.texts import offsets_of
 
 HEADER_BYTES = 256
@@ -51,7 +51,7 @@ def write_shard(uri: str, hashes: np.ndarray, columns: Sequence[np.ndarray], che
 
 
 class HashArrays:
-    """The shards in a local or mounted folder, each mapped into memory when it is first asked."""
+    """The shards in a shared folder, each opened as a ``mapped_file`` when it is first asked."""
 
     def __init__(self, folder: str, n_columns: int):
         self.n_columns = n_columns
@@ -76,9 +76,8 @@ def _checks(hashes: np.ndarray, bits: int, check_type: np.dtype) -> np.ndarray:
     return ((hashes << bits) >> (64 - 8 * check_type.itemsize)).astype(check_type, copy=False)
 
 
-def _map_shard(path: str) -> tuple:
-    with pa.memory_map(path) as file:
-        content = file.read_buffer()
+def _map_shard(uri: str) -> tuple:
+    content = mapped_file(uri)
     bits, layout = json.loads(content[:HEADER_BYTES].to_pybytes())
     arrays, offset = [], HEADER_BYTES
     for dtype, shape in layout:

@@ -2,7 +2,8 @@
 
 Spark counts the model (``ngram_counts``) into sorted hash arrays in shared storage (``hash_arrays``).
 Scoring needs no shuffle: workers memory-map the arrays, so all tasks of a machine share one copy, and
-the operating system keeps in memory only as much of it as there is room for.
+the operating system keeps in memory only as much of it as there is room for. From a store that is not
+mounted, tasks fetch the shards that they need, after a check of the model's size.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case, and every text ends with an
 end mark that is scored like a word. A null text is empty, and so is just that mark.
@@ -27,7 +28,7 @@ from ballspark.llm.documents import with_fields
 from ballspark.llm.hash_arrays import HashArrays
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.ngram_counts import BOUNDARY, STATISTICS, Placement, Tokens, count_ngrams, count_words, token_blocks
-from ballspark.llm.storage import WorkerFolder, exists, publish_file, qualified, read_file
+from ballspark.llm.storage import exists, publish_file, qualified, read_file, require_mappable
 from ballspark.llm.texts import offsets_of, run_sums, text_bytes
 
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, perplexity double"
@@ -90,7 +91,8 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     texts = docs.select(text_bytes().alias("text"))
     words, *grams = _array_folders(folder, name, order)
     word_shards, vocabulary_size, slot_tokens = count_words(texts, words)
-    gram_shards, tallies = count_ngrams(texts, grams, WorkerFolder.of(spark, words), word_shards, slot_tokens)
+    require_mappable(spark, [words])
+    gram_shards, tallies = count_ngrams(texts, grams, words, word_shards, slot_tokens)
     model = LanguageModel(folder, name, vocabulary_size, word_shards, gram_shards, slot_tokens, tallies)
     publish_file(f"{folder}/model.json", [json.dumps(asdict(model)).encode()])
     return model
@@ -101,14 +103,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability and ``perplexity`` is 10 ** (-score / n_tokens). ``n_known``
     counts the tokens seen in training. ``base_score``, for comparison, is the log10 probability under
-    unigram counts with one added to each.
+    unigram counts with one added to each. A very long text is scored whole, stretch by stretch. Repeated
+    rows stay, and an empty table gives no rows.
     """
-    folders = [WorkerFolder.of(docs.sparkSession, uri) for uri in _array_folders(model.folder, model.name, model.order)]
+    folders = _array_folders(model.folder, model.name, model.order)
+    require_mappable(docs.sparkSession, folders)
     block_tokens = min(max(SCORED_TOKENS, TOKENS_PER_SHARD * model.gram_shards), MOST_SCORED_TOKENS)
 
     @F.arrow_udf(SCORE_FIELDS)
     def score_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(model, [folder.path() for folder in folders])
+        scorer = _Scorer(model, folders)
         for column in columns:
             blocks = token_blocks([pa.record_batch({"text": column})], block_tokens)
             yield pa.concat_arrays([scorer.score(tokens, block_tokens) for tokens in blocks])

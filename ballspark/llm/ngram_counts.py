@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ballspark.llm.hash_arrays import HashArrays, write_shard
 from ballspark.llm.hashing import SEED, sequence_hashes
 from ballspark.llm.packets import PACKET_FIELDS, Shards, unpack
-from ballspark.llm.storage import WorkerFolder, materialize
+from ballspark.llm.storage import materialize
 from ballspark.llm.texts import Texts, offsets_of, run_starts, run_sums, text_blocks
 
 # No word is empty, so the hash of nothing stands for the end mark. In a context, its number means "start".
@@ -140,7 +140,7 @@ def count_words(texts: DataFrame, folder: str) -> tuple[int, int, list[int]]:
 
 
 def count_ngrams(
-    texts: DataFrame, folders: Sequence[str], words: WorkerFolder, word_shards: int, slot_tokens: Sequence[int]
+    texts: DataFrame, folders: Sequence[str], words: str, word_shards: int, slot_tokens: Sequence[int]
 ) -> tuple[int, list[list[int]]]:
     """Store the n-grams of order 1, 2, ... in ``folders``. Returns the shard count and each order's tallies."""
     top = len(folders)
@@ -148,7 +148,7 @@ def count_ngrams(
     placement = Placement.of(shards.count, slot_tokens)
 
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = HashArrays(words.path(), 2)
+        vocabulary = HashArrays(words, 2)
         for block in token_blocks(batches):
             for tokens, own in block.stretches(BLOCK_TOKENS, top - 1):
                 numbers, _, word_of = tokens.entries(vocabulary, word_shards)

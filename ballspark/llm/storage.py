@@ -4,28 +4,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from ballspark.checkpoints import checkpoint
+from ballspark.limits import PREFIX
+from ballspark.session import session_setting
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FETCHED_BYTES, DEFAULT_FETCHED_BYTES = f"{PREFIX}fetched_bytes", 512 << 20
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let Spark free the shuffle files of a DataFrame that is made in this context as soon as it has run."""
-    earlier = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+    return session_setting(spark, SHUFFLE_CLEANUP, "true")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -89,24 +85,22 @@ def working_folder(parent: str) -> Iterator[fs.FileSystem]:
         files.delete_dir(path)
 
 
-@dataclass(frozen=True)
-class WorkerFolder:
-    """A finished folder whose files tasks can memory-map.
-
-    A mounted one is used in place. One in a remote store is handed to Spark, which gives every executor
-    a copy, also one that joins later; its name must be unique within the application.
-    """
+def mapped_file(uri: str) -> pa.Buffer:
+    """The content of a file: memory-mapped if it is mounted, and else fetched from its store into memory."""
+    if path := mounted_path(uri):
+        with pa.memory_map(path) as file:
+            return file.read_buffer()
+    return pa.py_buffer(read_file(uri))
 
-    uri: str
-    shipped: bool
 
-    @classmethod
-    def of(cls, spark: SparkSession, uri: str) -> WorkerFolder:
-        shipped = mounted_path(uri) is None
-        if shipped:
-            spark.sparkContext.addFile(uri, recursive=True)
-        return cls(uri, shipped)
+def require_mappable(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Raise ValueError unless a task can have all files of the folders as ``mapped_file`` at once.
 
-    def path(self) -> str:
-        """Where the folder lies on the machine that asks."""
-        return SparkFiles.get(self.uri.rpartition("/")[2]) if self.shipped else mounted_path(self.uri)
+    Mounted ones may be of any size, since the operating system pages them in and out. The others together have
+    to be within the session's ``FETCHED_BYTES``.
+    """
+    fetched, bound = 0, int(spark.conf.get(FETCHED_BYTES, str(DEFAULT_FETCHED_BYTES)))
+    for files, path in (locate(uri) for uri in folders if not mounted_path(uri)):
+        fetched += sum(entry.size or 0 for entry in files.get_file_info(fs.FileSelector(path)))
+    if fetched > bound:
+        raise ValueError(f"a task would have to fetch {fetched} bytes; mount their store or raise {FETCHED_BYTES}")

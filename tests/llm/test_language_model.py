@@ -1,7 +1,6 @@
 """The Kneser-Ney model against one built from dictionaries."""
 
 import math
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,8 +10,8 @@ from ballspark.llm import queries
 from ballspark.llm.hashing import sequence_hashes
 from ballspark.llm.language_model import LanguageModel, score_documents, train_language_model
 from ballspark.llm.ngram_counts import SLOTS, Placement
-from ballspark.llm.storage import WorkerFolder
-from tests.conftest import limited
+from ballspark.llm.storage import FETCHED_BYTES
+from tests.conftest import configured, limited
 from tests.helpers import assert_rows
 from tests.llm.brute_force import END, START, KneserNey
 from tests.llm.corpora import doc_table, fold_of, odd_rows, prose
@@ -33,9 +32,9 @@ def test_query_matches_brute_force(spark, folder, standard_texts):
 
 @pytest.mark.parametrize("order", [1, 2, 5])
 def test_odd_rows_at_other_orders(spark, tmp_path, order):
-    rows = [(doc_id, text and text[:20_000]) for doc_id, text in odd_rows()]
-    training = rows[::2] + rows[-5:]
-    with limited(spark, task_rows=500):
+    rows = odd_rows()
+    training = rows[::2] + rows[-8:]
+    with limited(spark, task_rows=5000):
         train_language_model(doc_table(spark, training, clashing=True), order, str(tmp_path))
     scored = score_documents(doc_table(spark, rows, clashing=True), LanguageModel.load(spark, str(tmp_path)))
     model = KneserNey([text for _, text in training], order)
@@ -74,13 +73,15 @@ def test_a_word_with_a_third_of_all_tokens_is_spread_over_shards():
     assert np.bincount(placement.shard(gram, sequence_hashes(gram))).max() < 11_000
 
 
-def test_arrays_in_a_remote_store_are_shipped_to_the_workers(spark, tmp_path, monkeypatch):
-    (tmp_path / "0").write_text("content")
-    with monkeypatch.context() as patch:
-        patch.setattr("ballspark.llm.storage.mounted_path", lambda uri: None)
-        folder = WorkerFolder.of(spark, f"file:{tmp_path}")
-    (path,) = spark.range(1).select(F.udf(lambda _: folder.path())("id")).first()
-    assert path != str(tmp_path) and Path(path, "0").read_text() == "content"
+def test_tasks_fetch_a_model_from_a_remote_store_only_within_its_bound(spark, monkeypatch):
+    monkeypatch.setattr("ballspark.llm.storage.mounted_path", lambda uri: None)
+    monkeypatch.setattr(spark.sparkContext, "addFile", None)
+    rows = {seed: prose(seed, 100) for seed in range(5)}
+    model, expected = train_language_model(doc_table(spark, rows)), KneserNey(rows.values(), 3)
+    scored = score_documents(doc_table(spark, rows), model)
+    assert_rows(scored.select(*SCORES), [(doc_id, *expected.scores(text)) for doc_id, text in rows.items()])
+    with configured(spark, {FETCHED_BYTES: 1000}), pytest.raises(ValueError, match="would have to fetch"):
+        score_documents(doc_table(spark, rows), model)
 
 
 def test_empty_table(spark):
