@@ -9,7 +9,8 @@ item there may miss. Every shingle of every document is held against these sketc
 contains an item must therefore hit its sketch, a known number of times, so no match is lost. Candidates
 are then verified on the shingles themselves.
 
-Words are runs of letters, marks and digits, in lower case, so layout and punctuation do not matter.
+Words are runs of letters, marks and digits, in lower case, so layout and punctuation do not matter. In scripts
+that are written without spaces, such as Chinese, every character is a word.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
 from ballspark.functions.columns import evaluated_once
 from ballspark.limits import Limits
-from ballspark.llm.documents import KEY, attach, doc_id_of, join_side, key_columns, unused_name
+from ballspark.llm.documents import KEY, attach, doc_id_of, join_side, key_columns, measured, unused_name
 from ballspark.llm.storage import materialize
-from ballspark.operators.partitioning import lookup_join
+from ballspark.operators.partitioning import group_sizes, lookup_join, skewed_join
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that put no spaces between words.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS)
+IN_WORD = r"\p{L}\p{M}\p{N}"
+# Looking up a script is slow. None of these comes before U+0E00, so most characters need no lookup.
+WORD = rf"[{IN_WORD}&&[\x00-\u0DFF[^{UNSPACED}]]]+|[{IN_WORD}]"
 
 # How many hits a sketch is sure to get. More than one, so that a chance shingle makes no candidate.
 SURE_HITS = 3
@@ -34,13 +40,15 @@ COMMON_ITEMS = 8
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_item_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_item_words: int = 1
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` with a ``containment`` of at least ``threshold``.
 
     ``n_shingles`` counts the item's shingles and ``n_shared`` those found. An item shorter than a shingle
-    is looked for as one phrase. One of fewer than ``min_item_words`` words, null included, proves nothing
-    and matches nothing. Repeated rows of either table give their pair once; null ids stay null.
+    is looked for as one phrase, down to a single word. One without words, null included, matches nothing;
+    ``min_item_words`` can set aside more. Texts of any length are searched to their end, and a null one is empty.
+    Repeated rows of either table give their pair once, null ids stay null, further columns are left out, and an
+    empty table gives no rows.
     """
     matches = _matches(docs, benchmark, shingle_words, threshold, min_item_words)
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
@@ -48,7 +56,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_item_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_item_words: int = 1
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no item."""
     matches = _matches(docs, benchmark, shingle_words, threshold, min_item_words)
@@ -69,7 +77,13 @@ def _matches(
     widths = [width for (width,) in items.select("width").distinct().collect()] or [shingle_words]
 
     candidates = materialize(_candidates(docs, _sketches(items, threshold), widths))
-    return _verified(docs, candidates, items).join(join_side(named.drop("words")), "item")
+    return _with_item_facts(materialize(_verified(docs, candidates, items)), named.drop("words"), "item")
+
+
+def _with_item_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join stored rows to facts about the benchmark, without sending all that quote one item to one task."""
+    facts, fits = measured(facts, F.octet_length(F.to_json(F.struct("*"))))
+    return rows.join(F.broadcast(facts), key) if fits else skewed_join(rows, facts, group_sizes(rows, [key]))
 
 
 def _words() -> Column:
@@ -123,7 +137,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame, widths: list[int]) -> Data
     # Hashing skips nulls, so a shingle that runs off the end only repeats a shorter one.
     hashes = [F.xxhash64(*(F.get("words", F.col("at") + word) for word in range(width))) for width in widths]
     shingles = places.select(*KEY, (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"))
-    hits = _screened(shingles, sketches).distinct().join(join_side(sketches), "hash")
+    hits = _with_item_facts(materialize(_screened(shingles, sketches).distinct()), sketches, "hash")
     counts = hits.groupBy(*KEY, "item", "width", "sure_hits").count()
     return counts.where("count >= sure_hits").select(*KEY, "item", "width")
 
@@ -139,8 +153,8 @@ def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataF
     listed, hashed = F.explode("shingles").alias("shingle"), F.xxhash64("shingle").alias("hash")
     held = suspects.select(*KEY, F.explode(_shingles()).alias("shingle")).select("*", hashed)
     held = _screened(held, items.select(listed).select(hashed)).drop("hash").distinct()
-    details = join_side(items.drop("words", "width"), 2 * F.octet_length(F.array_join("shingles", " ")))
-    asked = candidates.join(details, "item").select(*KEY, "item", "n_shingles", "needed", listed)
+    asked = _with_item_facts(candidates, items.drop("words", "width"), "item")
+    asked = asked.select(*KEY, "item", "n_shingles", "needed", listed)
     shared = asked.join(held.hint("merge"), [*KEY, "shingle"], "semi")
     counts = shared.groupBy(*KEY, "item", "n_shingles", "needed").agg(F.count("*").cast("int").alias("n_shared"))
     return counts.where("n_shared >= needed").drop("needed")

@@ -48,11 +48,16 @@ def unused_name(df: DataFrame) -> str:
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
-def join_side(df: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Store ``df`` and mark it for a broadcast join if its measured size allows, else for a merge join."""
+def measured(df: DataFrame, payload_bytes: Column | int = 0) -> tuple[DataFrame, bool]:
+    """Store ``df``, and tell whether its measured size allows a broadcast."""
     size = Observation()
     stored = materialize(df.observe(size, F.sum(F.lit(ROW_BYTES).cast("long") + payload_bytes).alias("bytes")))
-    fits = (size.get["bytes"] or 0) <= Limits.of(df).broadcast_rows * ROW_BYTES
+    return stored, (size.get["bytes"] or 0) <= Limits.of(df).broadcast_rows * ROW_BYTES
+
+
+def join_side(df: DataFrame) -> DataFrame:
+    """Store a table of narrow rows and mark it for a broadcast join if its size allows, else for a merge join."""
+    stored, fits = measured(df)
     return F.broadcast(stored) if fits else stored.hint("merge")
 
 

@@ -18,13 +18,16 @@ FROM keyed JOIN spread USING (key)
 GROUP BY doc_id
 """
 
-BENCHMARK_OVERLAPS_SQL = r"""
-WITH items AS (SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM benchmark),
-docs AS (SELECT doc_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM documents),
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+WORDS = rf"regexp_extract_all(regexp_replace(lower(text), '{UNSPACED}', ' \0 ', 'g'), '[\pL\pM\pN]+')"
+
+BENCHMARK_OVERLAPS_SQL = rf"""
+WITH items AS (SELECT DISTINCT item_id, {WORDS} AS words FROM benchmark),
+docs AS (SELECT doc_id, {WORDS} AS words FROM documents),
 sized AS (
     SELECT item_id, row_number() OVER () AS item, least(len(words), 5) AS width,
            list_distinct([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS shingles
-    FROM items WHERE len(words) >= 3
+    FROM items WHERE len(words) > 0
 ),
 item_shingles AS (SELECT item_id, item, len(shingles) AS size, unnest(shingles) AS shingle FROM sized),
 doc_words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),

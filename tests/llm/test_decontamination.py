@@ -5,10 +5,11 @@ import re
 
 import pytest
 
+from ballspark.llm import queries
 from ballspark.llm.decontamination import drop_contaminated, find_contamination
 from ballspark.operators.partitioning import small_table
 from tests.helpers import assert_rows
-from tests.llm.corpora import ODD_TEXTS, doc_table, odd_rows, prose
+from tests.llm.corpora import ODD_TEXTS, doc_table, odd_rows, prose, read_rows
 
 
 def item_table(spark, items):
@@ -17,11 +18,11 @@ def item_table(spark, items):
 
 def all_pairs(rows, items, percent):
     def shingles(text, width):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
+        words = re.findall(r"[^\W_]+", re.sub("[\u3040-\u9fff]", r" \g<0> ", text or "").lower())
         return set(zip(*(words[step:] for step in range(width))))
 
-    documents = {row: set().union(*(shingles(row[1], width) for width in (3, 4, 5))) for row in set(rows)}
-    sets = [(item_id, shingles(text, 5) or shingles(text, 4) or shingles(text, 3)) for item_id, text in set(items)]
+    documents = {row: set().union(*(shingles(row[1], width) for width in range(1, 6))) for row in set(rows)}
+    sets = [(i, next(filter(None, (shingles(text, 5 - less) for less in range(5))), set())) for i, text in set(items)]
     counts = ((row[0], item_id, len(own), len(own & held)) for row, held in documents.items() for item_id, own in sets)
     return [
         (*ids, size, shared, shared / size) for *ids, size, shared in counts if size and 100 * shared >= percent * size
@@ -45,6 +46,22 @@ def test_no_pair_is_lost_at_any_item_size(spark, percent):
     assert_rows(find_contamination(doc_table(spark, rows), item_table(spark, items), threshold=percent / 100), expected)
 
 
+def test_query_matches_brute_force(spark, folder, standard_texts):
+    expected = all_pairs(standard_texts.items(), read_rows(folder, "benchmark", "item_id", "text"), 80)
+    assert expected
+    assert_rows(queries.benchmark_overlaps(spark, folder), expected)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up questions in Chinese and Thai, and pages that quote them in running text.
+    items = [(1, "Boiling point?"), (2, "photosynthesis"), (3, "水的沸点是多少度？"), (4, "น้ำเดือดที่กี่องศา")]
+    rows = {10: "The boiling\npoint of photosynthesis", 11: "老师问水的沸点是多少度然后下课", 12: "ครูถามว่าน้ำเดือดที่กี่องศาครับ"}
+    rows |= {13: "A point of boiling photosynthesises", 14: "水的冰点是多少度"}
+    found = find_contamination(doc_table(spark, rows), item_table(spark, items))
+    assert_rows(found.where("containment = 1").select("doc_id", "item_id"), [(10, 1), (10, 2), (11, 3), (12, 4)])
+    assert found.count() == 4
+
+
 def test_a_page_that_reprints_thousands_of_items(spark):
     items = [(item, " ".join(f"q{item}w{place}" for place in range(24))) for item in range(3000)]
     page = "\n".join(" ".join(text.split()[item % 6 :]) for item, text in items)
@@ -61,7 +78,7 @@ def test_odd_rows(spark, either_route):
     assert_rows(find_contamination(docs, item_table(spark, items)), expected)
     kept = drop_contaminated(docs, item_table(spark, items))
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] not in {pair[0] for pair in expected}])
+    assert_rows(kept.select("doc_id", "text"), [row for row in rows if not all_pairs([row], items, 80)])
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d e")]), ([(1, "a b c d e")], [])])
