@@ -1,8 +1,8 @@
 """Chat records of many layouts as canonical turns, with DataFrame functions alone.
 
-A record is a JSON object. The paths to its values, such as ``messages[].role``, are sorted and hashed
-into a fingerprint, and the fingerprint selects the ``Layout`` that says where its turns are. A new
-source of data needs a new declaration, not new code.
+A record is an object, given as JSON text, as a variant or as a struct. The paths to its values, such as
+``messages[].role``, are sorted and hashed into a fingerprint, and the fingerprint selects the ``Layout`` that
+says where its turns are. A new source of data needs a new declaration, not new code.
 """
 
 from __future__ import annotations
@@ -13,13 +13,11 @@ from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from ballspark.functions.columns import evaluated_once
 from ballspark.llm.documents import unused_name
 
-# Values that are nested deeper count as one value at this depth.
-DEEPEST = 6
-
 
 @dataclass(frozen=True)
 class Turn:
@@ -98,11 +96,15 @@ STANDARD_LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
-    """Add the ``layout`` and the ``turns``, an array of ``(role, text)``, of the JSON in the column ``record``.
+    """Add the ``layout`` and the ``turns``, an array of ``(role, text)``, of the column ``record``.
 
     Paths that no layout names, such as metadata, are left out of the fingerprint. A record that is null,
     no JSON or of no known layout keeps its row, with both columns null. A null role or text in a list of
-    messages is empty. The new columns replace any of the same names.
+    messages is empty. Repeated rows stay, an empty table gives no rows, and the new columns replace any of the
+    same names.
+
+    Spark's JSON parser takes no text of more than 20 million characters, so such a record counts as no JSON. Pass
+    it as a struct or a variant, which may take 128 MiB; beyond that Spark raises an error.
     """
     schemas = {}
     for layout in layouts:
@@ -114,8 +116,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAY
 
     name = unused_name(records)
     record = F.col(name)
-    parsed = records.withColumn(name, F.try_parse_json("record"))
-    fingerprint = _fingerprint(F.array_intersect(field_paths(record), known))
+    parsed = records.withColumn(name, _as_variant(records))
+    fingerprint = _fingerprint(F.array_intersect(field_paths(record, _depth_of(layouts)), known))
     chosen = parsed.withColumn("layout", evaluated_once(F.try_element_at(names, fingerprint)))
     converted = (
         F.when(F.col("layout") == own.name, F.flatten(F.array_compact(F.array(*(p.turns(record) for p in own.parts)))))
@@ -124,19 +126,35 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAY
     return chosen.withColumn("turns", F.coalesce(*converted)).drop(name)
 
 
-def schema_census(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
-    """For every set of ``paths``: its ``fingerprint``, ``layout`` and ``n_records``. It shows what needs a layout."""
-    paths = field_paths(F.try_parse_json("record")).alias("paths")
+def schema_census(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS, depth: int = 8) -> DataFrame:
+    """For every set of ``paths``: its ``fingerprint``, ``layout`` and ``n_records``. It shows what needs a layout.
+
+    Paths are shown to ``depth`` steps, or as far as the layouts reach.
+    """
+    paths = field_paths(_as_variant(records), max(depth, _depth_of(layouts))).alias("paths")
     converted = canonical_turns(records.select("record"), layouts)
     census = converted.groupBy(paths, "layout").agg(F.count("*").alias("n_records"))
     return census.select(_fingerprint(F.col("paths")).alias("fingerprint"), "*")
 
 
-def field_paths(record: Column) -> Column:
-    """The sorted, distinct paths to the plain values of a variant. A step into a list is written ``[]``."""
+def _as_variant(records: DataFrame) -> Column:
+    kind = records.schema["record"].dataType
+    if isinstance(kind, StringType):
+        return F.try_parse_json("record")
+    return F.col("record") if isinstance(kind, VariantType) else F.to_variant_object("record")
+
+
+def _depth_of(layouts: Sequence[Layout]) -> int:
+    """One step more than the longest declared path, which shows whether a plain value lies at its end."""
+    paths = (path for layout in layouts for part in layout.parts for path in part.paths)
+    return 2 + max(path.count(".") + path.count("[]") for path in paths)
+
+
+def field_paths(record: Column, deepest: int) -> Column:
+    """The sorted, distinct paths to the plain values of a variant, up to ``deepest`` steps; ``[]`` enters a list."""
 
     def below(value: Column, path: Column, depth: int) -> Column:
-        if depth == DEEPEST:
+        if depth == deepest:
             return F.array(path)
         fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
         dot = F.lit("." if depth else "")

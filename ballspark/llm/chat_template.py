@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
-from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import evaluated_once
 from ballspark.llm.documents import unused_name
 from ballspark.llm.storage import materialize
-from ballspark.operators.partitioning import lookup_join, numbered_copies
-from ballspark.operators.ranking import with_position
+from ballspark.operators.partitioning import lookup_join
+from ballspark.operators.ranking import with_row_number
 
 
 @dataclass(frozen=True)
@@ -95,10 +94,7 @@ def _without_crowded_parts(numbered: DataFrame, part: Column, turns_per_part: in
     if crowded.isEmpty():
         return numbered
     tied, others = (lookup_join(numbered, crowded, ["key"], how) for how in ("semi", "anti"))
-    # Copies of a row are told apart, so that the sort can spread them over its ranges.
-    copies = numbered_copies(tied.groupBy(*numbered.columns).count(), "count", "copy")
-    ordered = copies.orderBy(*numbered.columns, "copy").select("key", "turn", F.monotonically_increasing_id())
-    placed = with_position(*checkpoint_counted(ordered.toDF("key", "turn", "place")), F.col("place"), ["key"])
+    placed = with_row_number(tied, ["key"])
     return others.unionByName(placed.select("key", (F.col("position") - 1).alias("number"), "turn"))
 
 
@@ -112,7 +108,8 @@ def format_turns(
 
     The mask has one ``(start, end)`` in code points, from 0 and without the end, for the text of each turn of
     a trained role; ``train_on_end`` extends it over the turn's end mark. Null turns give null in both columns,
-    and a null role or text is empty. The new columns replace any of the same names.
+    and a null role or text is empty. Texts of any length are written whole, an empty table gives no rows, and the
+    new columns replace any of the same names.
     """
 
     def escape(turn: Column) -> Column:
@@ -140,7 +137,7 @@ def read_back_digests(formatted: DataFrame, template: Template = STANDARD_TEMPLA
     """Counts and SHA-256 digests per ``conv_id``, taken from the formatted parts alone, to audit them by.
 
     A conversation of one part is digested where it lies. A digest needs its whole text, so the parts of any
-    other, unlike in formatting, have to meet in one row.
+    other, unlike in formatting, have to meet in one row. If any part was not formatted, all figures are null.
     """
 
     def digests(parts: Column) -> Column:
@@ -159,7 +156,7 @@ def read_back_digests(formatted: DataFrame, template: Template = STANDARD_TEMPLA
     conversations = read.groupBy("conv_id").agg(
         F.collect_list(F.when(is_whole, digests(F.array("read")))).alias("done"),
         F.sort_array(F.collect_list(F.when(~is_whole, F.col("read")))).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.when(F.count("formatted") == F.count("*"), F.sum(F.length("formatted"))).alias("formatted_chars"),
     )
-    found = F.coalesce(F.get("done", 0), digests(F.col("parts")))
+    found = F.when(F.col("formatted_chars").isNotNull(), F.coalesce(F.get("done", 0), digests(F.col("parts"))))
     return conversations.select("conv_id", F.inline(F.array(found)), "formatted_chars")

@@ -56,6 +56,28 @@ def test_a_new_layout_is_a_declaration(spark):
         canonical_turns(records, [*STANDARD_LAYOUTS, Layout("twin", (Turn("user", ("prompt", "completion")),))])
 
 
+def test_a_layout_may_be_declared_at_any_depth(spark):
+    path, record = ".".join("abcdefghi"), "Hi"
+    for key in reversed(path.split(".")):
+        record = {key: record}
+    converted = canonical_turns(record_table(spark, [json.dumps(record)]), [Layout("deep", (Turn("user", (path,)),))])
+    assert_rows(converted.select("layout", "turns"), [("deep", EXCHANGE[:1])])
+
+
+def test_a_turn_of_25_million_characters_is_read_back_or_else_has_no_figures(spark):
+    answer = "ab\\cd" * 5_000_000
+    record = F.struct(F.lit("Hi").alias("prompt"), F.repeat(F.lit("ab\\cd"), F.expr("int(id)")).alias("completion"))
+    part = spark.range(5_000_000, 5_000_001, numPartitions=1).selectExpr("*", "1L conv_id", "0L part", "true is_whole")
+
+    def digests(given):
+        formatted = format_turns(canonical_turns(part.withColumn("record", given)).drop("record"))
+        return read_back_digests(formatted).drop("formatted_chars")
+
+    whole, loss = (hashlib.sha256(text.encode()).hexdigest() for text in (f"user\nHi\nassistant\n{answer}\n", answer))
+    assert_rows(digests(record), [(1, 2, whole, 25_000_000, loss)])
+    assert_rows(digests(F.to_json(record)), [(1, None, None, None, None)])
+
+
 def test_text_and_mask(spark):
     table = small_table(spark, [(1, [("user", "🙂</s>"), ("assistant", "Yes")]), (2, []), (3, None)], TURNS)
     expected = [("<|user|>\n🙂<\\/s></s>\n<|assistant|>\nYes</s>\n", [(34, 37)]), ("", []), (None, None)]
