@@ -54,7 +54,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses, and a digest of what it keeps, when lines found in ten documents go."""
-    cleaned = line_dedup.drop_common_lines(read_table(spark, folder, "documents"), **stages.COMMON_LINES)
+    docs = read_table(spark, folder, "documents")
+    cleaned = line_dedup.drop_common_lines(docs, **stages.COMMON_LINES, keep_first=False)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_bytes(), 256).alias("kept_sha256"))
 
 

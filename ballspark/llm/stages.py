@@ -1,11 +1,14 @@
 """The steps from raw documents to token ids, with their production parameters.
 
 Each takes a session, the documents so far and the folder of the standard tables. All but the last return
-rows with the columns that they were given, so they can be chained in any order.
+rows with the columns that they were given, so they can be chained in any order. All read texts of any length
+whole, take a null text as an empty one, and give no rows for an empty table.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +17,16 @@ from pyspark.sql import functions as F
 from ballspark.checkpoints import scratch_folder
 from ballspark.llm import decontamination, line_dedup, simhash, tokenization
 from ballspark.llm.quality_classifier import train_quality_classifier
+from ballspark.llm.storage import exists, publish_file, qualified, read_file
 from ballspark.llm.tables import in_fold, read_table
 from ballspark.llm.training import Classifier, classify
 from ballspark.sources.outputs import SnapshotTable
+from ballspark.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 QUALITY_HELD_OUT = (3, 1)
-COMMON_LINES = {"min_documents": 10, "min_chars": 1, "keep_first": False}
+COMMON_LINES = {"min_documents": 10, "min_chars": 1}
 NEAR_COPIES = {"shingle_words": 3, "max_distance": 3}
 BENCHMARK_OVERLAP = {"shingle_words": 5, "threshold": 0.8}
 
@@ -33,34 +38,40 @@ def quality_model(spark: SparkSession, folder: str) -> Classifier:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows that the quality classifier accepts. A null text is scored as an empty one."""
+    """The rows that the quality classifier accepts. Repeated rows share their verdict."""
     scored = classify(docs.select(F.struct("*").alias("row"), "text"), quality_model(spark, folder))
     return scored.where("predicted = 1").select("row.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every row, without the lines that ten documents share. ``n_chars``, if there, follows a changed text."""
+    """The rows without the lines that ten documents share, but for the first occurrence of each such line.
+
+    So a much copied text survives once and whole. A row that loses lines and has no word left goes; other blank
+    ones, null included, stay. Repeated rows share their result, and ``n_chars``, if there, follows a changed text.
+    """
     wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(row["n_chars"]))
-    # The copy of the text in the wrapped row is blanked, so that only one goes through the join.
+    # The copy of the text in the wrapped row is blanked, so that only one is carried along.
     wrapped = wrapped.withColumn("row", F.col("row").withField("text", F.lit("")))
-    return line_dedup.drop_common_lines(wrapped, **COMMON_LINES).select(row.alias("row")).select("row.*")
+    cleaned = line_dedup.drop_common_lines(wrapped, **COMMON_LINES, keep_first=True)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each SimHash group, that with the lowest id. Texts without words form one group."""
+    """One row of each SimHash group, that with the lowest id, even if repeated. Wordless texts form one group."""
     return simhash.drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows that contain no item of the folder's benchmark. Null and empty texts stay."""
+    """The rows that contain no item of the folder's benchmark. Empty texts and repeated rows stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"), **BENCHMARK_OVERLAP)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip``. A null text has no tokens."""
+    """For every row, repeated or not: ``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip``."""
     encoded = tokenization.encode_documents(docs.select("doc_id", "text"), tokenization.load_tokenizer())
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
@@ -71,13 +82,27 @@ def run_stages(
     """Apply named stages to the folder's documents. Each result is written as Parquet and reread by the next.
 
     The tables go under ``output``, by default a new folder in shared storage. Given the ``output`` of a run
-    that broke off, this goes on after its last complete stage.
+    that broke off, this goes on after its last complete stage. It refuses to if the input files, the production
+    parameters or the names of the stages up to there have changed since.
     """
-    output = output or scratch_folder(spark, "corpus")
-    docs = read_table(spark, folder, "documents")
+    output = qualified(spark, output) if output else scratch_folder(spark, "corpus")
+    docs, recipe = read_table(spark, folder, "documents"), hashlib.sha256(_inputs(spark, folder).encode())
     for name, stage in stages:
-        table = SnapshotTable(spark, f"{output}/{name}")
+        recipe.update(f"/{name}".encode())
+        table, note = SnapshotTable(spark, f"{output}/{name}"), f"{output}/{name}/_recipe"
         if not table.versions():
+            publish_file(note, [recipe.hexdigest().encode()])
             table.write(stage(spark, docs, folder))
+        elif not (exists(note) and read_file(note).decode() == recipe.hexdigest()):
+            raise ValueError(f"{table.path} was made from other input, parameters or stages; choose a new output")
         docs = table.read()
     return docs
+
+
+def _inputs(spark: SparkSession, folder: str) -> str:
+    """The production parameters, and a checksum of the names, sizes and times of the input files."""
+    paths = table_path(folder, "{documents,labels,benchmark}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    (checksum,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    parameters = [QUALITY_HELD_OUT, COMMON_LINES, NEAR_COPIES, BENCHMARK_OVERLAP, tokenization.STANDARD_MODEL]
+    return json.dumps([checksum, *parameters])

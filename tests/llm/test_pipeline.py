@@ -3,16 +3,21 @@
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ballspark.llm import queries, statements
+from ballspark.llm import queries, stages, statements
 from ballspark.llm.stages import run_stages
+from ballspark.llm.texts import Texts
 from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import doc_table, odd_rows, read_rows
+from tests.llm.corpora import doc_table, odd_rows, prose, read_rows
+
+# The id of a document that quotes a benchmark item.
+QUOTING = 150
 
 
 def database(folder, **replaced):
@@ -45,14 +50,15 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder, standard_text
     assert good.items() < standard_texts.items()
     labels = read_rows(folder, "labels", "doc_id", "quality")
     assert sum((doc_id in good) == label for doc_id, label in labels) > 0.98 * len(labels)
-    assert good != cleaned == {row[0]: row[1] for row in brute_force.without_common_lines(list(good.items()), 10)}
+    deduplicated = brute_force.without_common_lines(list(good.items()), 10, keep_first=True)
+    assert good != cleaned == {doc_id: text for doc_id, text, *_ in deduplicated if text.strip()}
     assert all(row["n_chars"] == len(row["text"]) for row in tables[1].to_pylist())
     assert cleaned != unique == {
         first: cleaned[first] for *_, first in brute_force.simhash_groups(list(cleaned.items()))
     }
     leaked = {row[0] for row in database(folder, documents=tables[2]).sql(statements.BENCHMARK_OVERLAPS_SQL).fetchall()}
     assert unique != safe == {doc_id: text for doc_id, text in unique.items() if doc_id not in leaked}
-    assert sorted(row.doc_id for row in tokens if row.round_trip) == sorted(safe)
+    assert sorted(row.doc_id for row in tokens if row.round_trip and row.n_tokens) == sorted(safe)
 
 
 def test_a_run_that_broke_off_goes_on(spark, folder, tmp_path):
@@ -64,15 +70,54 @@ def test_a_run_that_broke_off_goes_on(spark, folder, tmp_path):
     assert run_stages(spark, folder, [("a", broken), ("b", lambda _, docs, __: docs)], str(tmp_path)).count() == 5
 
 
+def test_a_run_does_not_go_on_from_other_input_parameters_or_stages(spark, tmp_path, monkeypatch):
+    def run(*names):
+        return run_stages(spark, str(tmp_path), [(name, lambda _, docs, __: docs) for name in names], f"{tmp_path}/out")
+
+    doc_table(spark, {1: "one"}).write.parquet(f"{tmp_path}/documents.parquet")
+    assert run("a").count() == run("a", "b").count() == 1
+    with pytest.raises(ValueError, match="other input"):
+        run("b")
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="other input"):
+        patch.setitem(stages.NEAR_COPIES, "max_distance", 2)
+        run("a")
+    doc_table(spark, {2: "two"}).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        run("a")
+
+
+def test_a_text_with_twenty_copies_survives_once_and_whole(spark, folder):
+    docs = doc_table(spark, dict.fromkeys(range(5, 25), prose(1, 200)) | {30: prose(2, 50)})
+    for stage in (stages.drop_common_lines, stages.drop_near_copies):
+        docs = stage(spark, docs, folder)
+    assert_rows(docs, [(5, prose(1, 200)), (30, prose(2, 50))])
+
+
+def survivors(spark, folder, name, rows):
+    """The ``(doc_id, text)`` that a filtering stage should leave."""
+    if name == "quality_classifier":
+        scores = stages.quality_model(spark, folder).probabilities(Texts.of(pa.array([text or "" for _, text in rows])))
+        return [row for row, score in zip(rows, scores) if score >= 0.5]
+    if name == "line_dedup":
+        cleaned = brute_force.without_common_lines(rows, 10, keep_first=True)
+        return [(doc_id, text) for doc_id, text, _, dropped in cleaned if not dropped or text.strip()]
+    if name == "simhash_near_dedup":
+        return {row for row, (doc_id, _, first) in zip(rows, brute_force.simhash_groups(rows)) if doc_id == first}
+    return [row for row in rows if row[0] != QUOTING]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, data_dir, name, stage):
-    docs = doc_table(spark, odd_rows(), clashing=True).withColumns(
-        {"n_chars": F.lit(None).cast("long"), "row": F.lit(1)}
-    )
-    result = stage(spark, docs, f"{data_dir}/sf0.001")
+    folder = f"{data_dir}/sf0.001"
+    given = [*odd_rows(), (QUOTING, *read_rows(folder, "benchmark", "text")[0])]
+    given += [(200 + i, "Home" + f"\n{prose(i, 20)}" * (i % 2)) for i in range(12)]
+    docs = doc_table(spark, given, clashing=True).withColumns({"n_chars": F.lit(None).cast("long"), "row": F.lit(1)})
+    result = stage(spark, docs, folder)
     rows = result.collect()
-    assert 0 < len(rows) <= docs.count()
-    if name != corpus_pipeline.STAGES[-1][0]:
+    if name == corpus_pipeline.STAGES[-1][0]:
+        assert_rows([(row.doc_id, row.n_tokens > 0) for row in rows], [(doc_id, bool(text)) for doc_id, text in given])
+    else:
         assert result.dtypes == docs.dtypes
         assert {(row.score, row.n_dropped, row.row) for row in rows} == {("theirs", "theirs", 1)}
-    assert_rows(stage(spark, docs.limit(0), f"{data_dir}/sf0.001"), [])
+        assert_rows([row[:2] for row in rows], survivors(spark, folder, name, given))
+    assert_rows(stage(spark, docs.limit(0), folder), [])
