@@ -1,6 +1,7 @@
 """The command line for text: ``python -m ballspark.llm JOB INPUT OUTPUT [options]``.
 
-The input is a Parquet table with ``doc_id`` and ``text``, whose other columns are passed on.
+Unless a job says otherwise, the input is a Parquet table with ``doc_id`` and ``text``, whose other columns are
+passed on.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from ballspark.checkpoints import checkpoint
 from ballspark.commands import at_least, job_parser, run_job
 from ballspark.llm import (
     chat_layouts,
+    chat_repair,
     chat_template,
     decontamination,
     language_model,
     line_dedup,
+    minhash,
     quality_rules,
     simhash,
     substring_dedup,
     tokenization,
+    whitening,
 )
 from ballspark.llm.quality_classifier import train_quality_classifier
 from ballspark.llm.toxicity import train_toxicity_classifier
@@ -36,7 +40,10 @@ OPTIONS = {
     "min_documents": {"type": at_least(1), "help": "documents that have to share a line for it to go"},
     "drop_first": {"action": "store_true", "help": "drop the first occurrence of such a line too"},
     "benchmark": {"help": "Parquet table with item_id and text"},
-    "threshold": {"type": at_least(0, float), "help": "share of an item's shingles that contaminates a document"},
+    "threshold": {"type": at_least(0, float), "help": "least share of common shingles that counts as a match"},
+    "components": {"type": at_least(1), "help": "most principal components to keep"},
+    "column": {"help": "the column that holds the vectors"},
+    "scale": {"type": at_least(1), "help": "grid steps per unit, to which entries are rounded down"},
     "fence": {"type": at_least(0, float), "help": "interquartile ranges from a quartile to its limit"},
     "tokenizer": {"help": "SentencePiece model file; by default the standard one under TOKENIZER_DIR"},
 }
@@ -78,6 +85,11 @@ def dedup_documents(spark, source, output, shingle_words=3, max_distance=3):
     publish(kept, f"{output}/documents")
 
 
+def dedup_similar(spark, source, output, shingle_words=5, threshold=0.8):
+    """Keep one document of every group that the Jaccard similarity of their shingles links."""
+    publish(minhash.drop_similar(spark.read.parquet(source), shingle_words, threshold), f"{output}/documents")
+
+
 def dedup_lines(spark, source, output, min_documents=2, drop_first=False):
     """Remove the lines that documents share."""
     cleaned = line_dedup.drop_common_lines(spark.read.parquet(source), min_documents, keep_first=not drop_first)
@@ -116,6 +128,19 @@ def format_chats(spark, source, output):
     publish(chat_layouts.schema_census(unknown), f"{output}/unknown_schemas")
 
 
+def repair_chats(spark, source, output):
+    """Repair the rows of conv_id, turn, role and text into sound conversations, and report the edits."""
+    parts = publish(chat_repair.repair_conversations(spark.read.parquet(source)), f"{output}/chats")
+    publish(chat_repair.repair_reports(parts), f"{output}/reports")
+
+
+def whiten_embeddings(spark, source, output, components, column="embedding", scale=1024):
+    """Add to every usable vector of a table its whitened principal components."""
+    vectors = spark.read.parquet(source)
+    model = whitening.fit_whitening(vectors, components, column, grid=whitening.Grid(scale))
+    publish(whitening.whiten(vectors, model, column), f"{output}/vectors")
+
+
 JOBS = (
     train_language_model,
     score_perplexity,
@@ -123,12 +148,15 @@ JOBS = (
     score_toxicity,
     apply_quality_rules,
     dedup_documents,
+    dedup_similar,
     dedup_lines,
     dedup_substrings,
     decontaminate,
     encode,
     decode,
     format_chats,
+    repair_chats,
+    whiten_embeddings,
 )
 
 

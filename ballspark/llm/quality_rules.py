@@ -129,7 +129,11 @@ def apply_limits(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] =
 
 
 def judge_documents(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **options: float) -> DataFrame:
-    """For every row: ``doc_id``, its group, its counts and its verdict. ``options`` go to ``adaptive_limits``."""
+    """For every row: ``doc_id``, its group, its counts and its verdict. ``options`` go to ``adaptive_limits``.
+
+    A null text is empty, and a very long one is counted whole, part by part. Repeated rows each count and get a
+    row, further columns are left out, and an empty table gives no rows.
+    """
     measured = checkpoint(measure_texts(docs.select("doc_id", *GROUP, "text")).drop("text"))
     return apply_limits(measured, adaptive_limits(sketch_ratios(measured, rules), rules, **options), rules)
 

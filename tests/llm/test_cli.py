@@ -26,6 +26,7 @@ def test_filters(spark, run, tmp_path):
     doc_table(spark, {9: prose(1, 20)}).toDF("item_id", "text").write.parquet(f"{tmp_path}/items")
     assert_rows(run("decontaminate", "--benchmark", f"{tmp_path}/items").select("doc_id"), [(3,)])
     assert_rows(run("dedup-documents").select("doc_id"), [(1,), (3,)])
+    assert_rows(run("dedup-similar", "--threshold", "0.9").select("doc_id"), [(1,), (3,)])
     assert_rows(run("apply-quality-rules").select("doc_id"), [(1,), (2,)])
     assert_rows(run("dedup-lines").select("doc_id", "text"), (TEXTS | {2: ""}).items())
     assert_rows(run("dedup-substrings").selectExpr("doc_id", "string(kept)"), (TEXTS | {2: ""}).items())
@@ -50,3 +51,11 @@ def test_chats_of_unknown_layouts_are_set_aside(spark, run, tmp_path):
     chats = run("format-chats", source="chats.jsonl", table="chats")
     assert_rows(chats, [("prompt_completion", "<|user|>\na</s>\n<|assistant|>\nb</s>\n", [(29, 30)])])
     assert SnapshotTable(spark, tmp_path / "format-chats/unknown_schemas").read().first().paths == ["odd[]"]
+
+
+def test_chats_are_repaired_and_vectors_whitened(spark, run, tmp_path):
+    spark.sql("SELECT 1L conv_id, 0 turn, 'user' role, 'Hi.' text").write.parquet(f"{tmp_path}/chats")
+    assert_rows(run("repair-chats", source="chats", table="reports").select("cost", "audit"), [(2, "KI")])
+    spark.range(2).selectExpr("array(float(id)) AS v").write.parquet(f"{tmp_path}/vectors")
+    whitened = run("whiten-embeddings", "--components", "1", "--column", "v", source="vectors", table="vectors")
+    assert_rows(whitened.select("v", "whitened"), [([0.0], [-1.0]), ([1.0], [1.0])])

@@ -1,7 +1,8 @@
 """Text statistics against their definitions, and limits that follow each group."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ballspark.llm import queries, texts
 from ballspark.llm.quality_rules import (
+    GROWTH,
+    STANDARD_RULES,
     Rule,
     adaptive_limits,
     filter_documents,
@@ -51,6 +54,31 @@ def test_query_counts_exactly_and_follows_the_labels(spark, folder, standard_tex
     assert np.mean([judged[i].kept for i, good in labels if not good]) < 0.03
 
 
+def test_verdicts_match_fences_from_sorted_ratios(spark, folder):
+    """A sketch rounds a ratio to the middle of its bucket, so that is done here too."""
+
+    def rounded(ratio):
+        return ratio and GROWTH ** math.ceil(math.log(ratio) / math.log(GROWTH)) * 2 / (1 + GROWTH)
+
+    rows, ratios, scopes = read_rows(folder, "documents", "doc_id", "text", "lang", "source"), {}, defaultdict(list)
+    for doc_id, text, *group in rows:
+        counts = dict(zip(COUNTS, counts_of(text)))
+        ratios[doc_id] = [counts[rule.count] / max(counts[rule.per], 1) for rule in STANDARD_RULES]
+        for depth in range(3):
+            scopes[tuple(group[:depth])].append(list(map(rounded, ratios[doc_id])))
+    expected = []
+    for doc_id, text, *group in rows:
+        peers = next(own for depth in (2, 1, 0) if len(own := scopes[tuple(group[:depth])]) >= 50)
+        lower, upper = np.quantile(peers, [0.25, 0.75], axis=0, method="inverted_cdf")
+        margin = 4 * np.maximum(upper - lower, [rule.least_range for rule in STANDARD_RULES])
+        too_low = (ratios[doc_id] < lower - margin) & [rule.two_sided for rule in STANDARD_RULES]
+        n_words, *_, n_repeat_words = counts_of(text)[:5]
+        base_failed = n_words < 10 or 5 * n_repeat_words > n_words
+        expected.append((doc_id, base_failed, not (base_failed or (too_low | (ratios[doc_id] > upper + margin)).any())))
+    assert (False, False) in {row[1:] for row in expected}
+    assert_rows(queries.quality_verdicts(spark, folder).select("doc_id", "base_failed", "kept"), expected)
+
+
 def counted(block):
     return [tuple(row.values()) for row in _counts(texts.Texts.of(pa.array(block))).to_pylist()]
 
