@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from ballspark.arguments import require_integer
 from ballspark.llm.hyperminhash import ShingleSets
-from ballspark.llm.texts import Texts, offsets_of, run_starts
+from ballspark.llm.texts import Texts, run_starts
 from ballspark.llm.training import LABELS, Classifier, Prior, TrainingSample, sigmoid, training_sample
 
 # The length of a gram is also that of the shortest match.

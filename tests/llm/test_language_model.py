@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ballspark.llm import queries
 from ballspark.llm.hashing import sequence_hashes
