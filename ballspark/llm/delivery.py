@@ -7,7 +7,7 @@ each task of the final scan reads only its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,17 +18,25 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ballspark.checkpoints import scratch_folder
 from ballspark.llm.documents import KEY, key_columns
 from ballspark.llm.storage import freeing_shuffles, locate
+from ballspark.llm.texts import text_bytes
 
 PARTITION = "partition"
 
+# Gets some texts as bytes and their findings, and returns bytes for each.
+Rewrite = Callable[[pa.Array, pa.StructArray], pa.Array]
 
-def deliver(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+
+def deliver(docs: DataFrame, findings: DataFrame, name: str, rewrite: Rewrite | None = None) -> DataFrame:
     """Add to ``docs`` the struct column ``name``: their row of ``findings``, which has at most one per key, or null.
 
+    With ``rewrite``, the struct also holds what that makes of the text, as ``rewritten``. A step of its own would
+    take a second Python worker for every task.
+
     Documents without findings are listed too, so a task notices a row that has changed its partition between the
     two scans, and then searches all files for it. That keeps the result right but is slow, so store an input
     that comes out of a shuffle.
@@ -48,18 +56,29 @@ def deliver(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
                 with files.open_input_file(entry.path) as file:
                     yield pq.ParquetFile(file).read(use_threads=False).cast(nothing.schema)
 
-    @F.arrow_udf(schema["found"].dataType)
-    def look_up(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    added = [StructField("rewritten", BinaryType())] if rewrite else []
+
+    @F.arrow_udf(StructType([*schema["found"].dataType, *added]))
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         listed_for = lru_cache(1)(lambda number: pa.concat_tables(stored(f"{folder}/{PARTITION}={number}")))
-        for partition, *key in batches:
+        for partition, *key, texts in batches:
             own, wanted = listed_for(partition[0].as_py()), _packed_keys(pa.table(key, KEY))
             if len(moved := wanted.filter(pc.invert(pc.is_in(wanted, _packed_keys(own))))):
                 others = (rows.filter(pc.is_in(_packed_keys(rows), moved)) for rows in stored(folder))
                 own = pa.concat_tables([own, *others])
-            yield own["found"].take(pc.index_in(wanted, _packed_keys(own))).combine_chunks()
+            found = own["found"].take(pc.index_in(wanted, _packed_keys(own))).combine_chunks()
+            yield _with_rewritten(found, texts, rewrite) if rewrite else found
+            pa.default_memory_pool().release_unused()
+
+    placed, texts = docs.withColumn(name, F.spark_partition_id()), text_bytes("text" if rewrite else F.lit(""))
+    return placed.withColumn(name, look_up.asNondeterministic()(name, *key_columns(), texts))
+
 
-    placed = docs.withColumn(name, F.spark_partition_id())
-    return placed.withColumn(name, look_up.asNondeterministic()(name, *key_columns()))
+def _with_rewritten(found: pa.StructArray, texts: pa.Array, rewrite: Rewrite) -> pa.StructArray:
+    has_findings, findings = found.is_valid().to_numpy(zero_copy_only=False), found.drop_null()
+    rewritten = rewrite(texts.filter(has_findings), findings) if len(findings) else pa.array([], pa.binary())
+    extended = pa.StructArray.from_arrays([*findings.flatten(), rewritten], [*found.type.names, "rewritten"])
+    return extended.take(pa.array(np.cumsum(has_findings) - 1, mask=~has_findings))
 
 
 def _packed_keys(rows: pa.Table) -> pa.Array:

@@ -25,7 +25,7 @@ from ballspark.kernels.arrays import blocks
 from ballspark.llm.delivery import deliver
 from ballspark.llm.documents import KEY, KEY_FIELDS, keyed_texts, unused_name
 from ballspark.llm.storage import materialize
-from ballspark.llm.texts import run_starts, text_blocks, text_bytes
+from ballspark.llm.texts import run_starts, text_blocks
 
 LINE_HASH = ("high", "low")
 LINE_FIELDS = f"high long, low long, {KEY_FIELDS}, line int, n_lines int"
@@ -62,14 +62,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """
     name = unused_name(docs)
     found = F.col(name)
-    kept = F.arrow_udf(_kept_lines, "binary")(F.when(found.isNotNull(), text_bytes()), found["keep"])
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     columns = {
-        "text": F.coalesce(kept.cast("string"), "text"),
+        "text": F.coalesce(found["rewritten"].cast("string"), "text"),
         "n_lines": F.coalesce(breaks, F.lit(0)).cast("long") + 1,
         "n_dropped": F.coalesce(found["n_dropped"], F.lit(0)),
     }
-    return deliver(docs, bitmaps, name).withColumns(columns).drop(name)
+    return deliver(docs, bitmaps, name, _kept_lines).withColumns(columns).drop(name)
 
 
 def drop_common_lines(
@@ -154,11 +153,9 @@ def _bitmaps(n_lines: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.array(map(bitmap, n_lines.to_pylist(), dropped.to_pylist()), pa.binary())
 
 
-def _kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-    def kept(text: pa.Scalar, bitmap: bytes | None) -> bytes | None:
-        if bitmap is None:
-            return None
+def _kept_lines(texts: pa.Array, findings: pa.StructArray) -> pa.Array:
+    def kept(text: pa.Scalar, bitmap: bytes) -> bytes:
         keep = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))
         return b"\n".join(compress(text.as_py().split(b"\n"), keep.tolist()))
 
-    return pa.array(map(kept, texts, bitmaps.to_pylist()), pa.binary())
+    return pa.array(map(kept, texts, findings.field("keep").to_pylist()), pa.binary())

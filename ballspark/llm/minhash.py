@@ -22,7 +22,7 @@ from ballspark.llm.documents import KEY, doc_id_of, key_columns
 from ballspark.llm.hyperminhash import ShingleSets, Similarity, Sketches
 from ballspark.llm.set_links import similarity_links
 from ballspark.llm.storage import materialize
-from ballspark.llm.texts import Texts, per_text
+from ballspark.llm.texts import Texts, per_text, text_blocks
 
 CHECKSUM = ["high", "low"]
 
@@ -54,10 +54,13 @@ def _with_leaders(docs: DataFrame, shingle_words: int, similarity: Similarity) -
         fields = [*sets.checksums(), sets.sizes, Sketches.of(sets).to_arrow()]
         return pa.StructArray.from_arrays(fields, [*CHECKSUM, "n_shingles", "sketch"])
 
+    def shingles(texts: pa.Array, _: pa.StructArray) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([ShingleSets.of(own, shingle_words).to_arrow() for _, own in blocks])
+
     def fetch(wanted: DataFrame) -> DataFrame:
-        found = deliver(docs, wanted.select("first.*", "*"), "found").where(F.col("found").isNotNull())
-        shingles = per_text(lambda texts: ShingleSets.of(texts, shingle_words).to_arrow(), "binary")
-        return found.select("found.*", shingles.alias("shingles"))
+        found = deliver(docs, wanted.select("first.*", "*"), "found", shingles).where(F.col("found").isNotNull())
+        return found.select("found.*").withColumnRenamed("rewritten", "shingles")
 
     sketched = per_text(sketch, "high long, low long, n_shingles long, sketch binary").alias("set")
     rows = checkpoint(docs.select(*key_columns(), sketched).select(*KEY, "set.*"))

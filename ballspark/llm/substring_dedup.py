@@ -69,10 +69,9 @@ def remove_repeats(docs: DataFrame, window: int = 100, anchor_fragments: int = 2
     """
     name = unused_name(docs)
     found = F.col(name)
-    spans = repeated_spans(docs, window, anchor_fragments)
-    kept = F.arrow_udf(_without_spans, "binary")(F.when(found.isNotNull(), text_bytes()), found["spans"])
-    columns = {"spans": F.coalesce(found["spans"], F.array()), "kept": F.coalesce(kept, text_bytes())}
-    return deliver(docs, spans, name).withColumns(columns).drop(name)
+    cleaned = deliver(docs, repeated_spans(docs, window, anchor_fragments), name, _without_spans)
+    columns = {"spans": F.coalesce(found["spans"], F.array()), "kept": F.coalesce(found["rewritten"], text_bytes())}
+    return cleaned.withColumns(columns).drop(name)
 
 
 def _with_bytes(docs: DataFrame, fragments: DataFrame, window: int) -> DataFrame:
@@ -137,14 +136,13 @@ def _spans(runs: DataFrame, window: int) -> DataFrame:
     return dealt.mapInArrow(merge_spans, f"{KEY_FIELDS}, spans array<struct<start: int, end: int>>")
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _without_spans(texts: pa.Array, findings: pa.StructArray) -> pa.Array:
+    spans = findings.field("spans")
     pairs = spans.flatten()
     starts, ends = pairs.field("start").to_pylist(), pairs.field("end").to_pylist()
-    offsets = offsets_of(spans.value_lengths().fill_null(0).to_numpy()).tolist()
+    offsets = offsets_of(spans.value_lengths().to_numpy()).tolist()
 
-    def kept(text: pa.Scalar, first: int, last: int) -> bytes | None:
-        if first == last:
-            return None
+    def kept(text: pa.Scalar, first: int, last: int) -> bytes:
         data = text.as_py()
         gaps = zip([0, *ends[first:last]], [*starts[first:last], len(data)], strict=True)
         return b"".join(data[start:end] for start, end in gaps)
