@@ -10,6 +10,8 @@ import pytest
 from ballspark.operators import components, neighborhoods, nets, similarity, tiles
 from ballspark.operators.centers import assign_nearest
 from ballspark.operators.partitioning import small_table
+from ballspark.operators.points import collapse_locations
+from ballspark.queries.inputs import feature_vectors
 from tests import brute_force
 from tests.conftest import limited
 from tests.helpers import assert_rows, blobs, center_table, metered, on_a_line, point_table, rows_of, some_weights
@@ -168,3 +170,13 @@ def test_each_location_is_tiled_once_and_searched_once(spark, monkeypatch):
 def test_both_zeros_are_one_location(spark, either_route):
     found = neighborhoods.nearest_neighbors(point_table(spark, on_a_line(-0.0, 0.0, 2, -0.0)))
     assert_rows(found, [(0, 2, 2.0), (1, 2, 2.0), (2, 0, 2.0), (3, 2, 2.0)])
+
+
+def test_the_fifth_neighbor_of_nine_in_ten_readings_is_found_exactly(spark, data_dir):
+    locations = collapse_locations(feature_vectors(spark, f"{data_dir}/sf0.1")).checkpoint()
+    ids, coords = map(np.array, zip(*locations.select("point_id", "coords").collect(), strict=True))
+    found = dict(rows_of(similarity.approx_neighbor_distances(locations, len(ids), 5)))
+    asked = np.flatnonzero(ids % 20 == 0)
+    exact = [np.partition(np.linalg.norm(coords - coords[row], axis=1), 5)[5] for row in asked]
+    ratios = np.array([found[ids[row]] for row in asked]) / exact
+    assert ratios.min() > 1 - 1e-9 and np.isclose(ratios, 1).mean() >= 0.9

@@ -145,3 +145,12 @@ def test_quantiles_are_exact_where_a_sketch_is_not(spark, either_route):
         ordered = sorted(value for key, value in rows if key == few)
         expected.append((few, *(ordered[math.ceil(share * len(ordered)) - 1] for share in shares.values())))
     assert_rows(ranking.exact_quantiles(values, ["few"], "value", shares), expected)
+
+
+def test_row_numbers_follow_all_columns_and_count_repeats(spark, either_route):
+    rows = [(key, value if value > 5 else None) for _, key, value in SKEWED]
+    seen, expected = Counter(), []
+    for key, value in sorted(rows, key=lambda row: (row[0], row[1] or 0)):
+        seen[key] += 1
+        expected.append((key, value, seen[key]))
+    assert_rows(ranking.with_row_number(small_table(spark, rows, "key string, value double"), ["key"]), expected)
