@@ -26,13 +26,17 @@ class TiledRows:
     limits: Limits
     sizes: DataFrame | None = None
 
+    def has_room_for(self, visitors: float) -> bool:
+        """Whether no tile has to be split, even if it holds all rows and gets so many visitors."""
+        return visitors + self.count <= self.limits.small_rows
+
     def meet(self, visits: DataFrame, count: int, work: TileWork, schema: str, outer: bool = False) -> DataFrame:
         """Run ``work`` on each ``tile`` of the ``count`` stored visits; on those without members only if ``outer``.
 
         A tile with too many visitors is repeated in several lanes, each with a share of them, and
         one with too many members is cut into parts, each of which sees every visitor of its lane.
         """
-        if count + self.count <= self.limits.small_rows:
+        if self.has_room_for(count):
             visitors, members = (group_over_tasks(side, ["tile"], "tile") for side in (visits, self.rows))
         else:
             layout, listed = checkpoint_counted(self._layout(visits))

@@ -62,18 +62,27 @@ def isolated_points(points: DataFrame, radius: float, min_neighbors: int) -> Dat
 def nearest_neighbors(points: DataFrame) -> DataFrame:
     """For every point, the nearest point at another location: ``neighbor_id`` and ``distance``.
 
-    Each location is searched once, by its earliest point. Only the answers of repeated ones are joined back.
+    Each location is searched once, by its earliest point. The ids of repeated locations then come to the answers,
+    which stay where they are. Only if one location may be too large for a task do the answers go to the points.
     """
     tiling = Tiling.of(points.withColumn("copies", F.lit(1)), ["copies"])
     if tiling is None:
         return points.select("point_id", F.col("point_id").alias("neighbor_id"), F.lit(0.0).alias("distance"))
-    found = nearest_members(tiling.locations, tiling, elsewhere=True).withColumnRenamed("nearest_id", "neighbor_id")
-    if tiling.totals.sum() == tiling.count:
+    found = nearest_members(tiling.locations, tiling, tiling.count, elsewhere=True)
+    found, surplus = found.withColumnRenamed("nearest_id", "neighbor_id"), tiling.totals[0] - tiling.sizes
+    if not surplus.any():
         return found
+    repeated = tiling.locations.where("copies > 1").drop("copies")
+    copies = points.select(F.col("point_id").alias("copy_id"), "coords")
+    if surplus.max() < tiling.limits.task_rows:
+        # A repeated location has at most twice as many points as surplus ones.
+        how = "broadcast" if 2 * surplus.sum() <= tiling.limits.broadcast_rows else "merge"
+        copies = copies.join(repeated.hint(how), "coords").drop("coords")
+        answered = found.join(copies.hint(how), "point_id", "left")
+        return answered.withColumn("point_id", F.coalesce("copy_id", "point_id")).drop("copy_id")
     found = checkpoint(found)
-    repeated = tiling.locations.where("copies > 1").join(found, "point_id").withColumnRenamed("point_id", "earliest")
-    copies = lookup_join(points.select("point_id", "coords"), repeated, ["coords"], width=dimension_of(points))
-    return found.unionByName(copies.where("point_id != earliest").select(*found.columns))
+    answered = lookup_join(copies, repeated.join(found, "point_id"), ["coords"], width=dimension_of(points))
+    return found.union(answered.where("copy_id != point_id").select("copy_id", "neighbor_id", "distance"))
 
 
 def approx_ball_weights(points: DataFrame, radius: float, tolerance: float = 0.1) -> DataFrame:

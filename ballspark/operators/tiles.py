@@ -13,6 +13,7 @@ Those are not in the directory: only their cuts are broadcast, which take far le
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -106,9 +107,19 @@ class Tiling:
         return self.locations.sparkSession.createDataFrame(sizes)
 
     def join(
-        self, queries: DataFrame, router: Router, work: TileWork, schema: str, carried: str = "", outer: bool = False
+        self,
+        queries: DataFrame,
+        router: Router,
+        work: TileWork,
+        schema: str,
+        carried: str = "",
+        outer: bool = False,
+        most_visitors: float = math.inf,
     ) -> DataFrame:
-        """Send the queries where ``router`` says, with the ``carried`` fields, for ``TiledRows.meet``."""
+        """Send the queries where ``router`` says, with the ``carried`` fields, for ``TiledRows.meet``.
+
+        The visits are stored and counted to find crowded tiles, unless ``most_visitors`` of a tile rules those out.
+        """
         fine_splits, tiles = self.fine_splits, len(self.sizes)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +136,8 @@ class Tiling:
         fields = ", ".join(filter(None, ["point_id long, coords array<double>, tile long, reach double", carried]))
         visits = queries.withColumn("point_id", F.col("point_id").cast("long")).mapInArrow(route, fields)
         tiled = TiledRows(self.stored, self.count, self.limits, self.size_table if fine_splits is self.splits else None)
+        if tiled.has_room_for(most_visitors):
+            return tiled.meet(visits, most_visitors, work, schema, outer)
         return tiled.meet(*checkpoint_counted(visits), work, schema, outer)
 
 
@@ -180,13 +193,13 @@ def _directory(
 
 def with_nearest_member(points: DataFrame, tiling: Tiling) -> DataFrame:
     """Add to every row the ``nearest_id`` and ``distance`` of ``nearest_members``, from one search per location."""
-    places = checkpoint(_merged(points.withColumn("_rows", F.lit(1)), ["_rows"]))
-    found = places.join(nearest_members(places, tiling), "point_id").drop("point_id", "_rows")
+    places, count = checkpoint_counted(_merged(points.withColumn("_rows", F.lit(1)), ["_rows"]))
+    found = places.join(nearest_members(places, tiling, count), "point_id").drop("point_id", "_rows")
     return skewed_join(points, checkpoint(found), places.drop("point_id"), width=dimension_of(places))
 
 
-def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False) -> DataFrame:
-    """For each query, the ``nearest_id`` among the members, the lowest on ties, and its ``distance``.
+def nearest_members(queries: DataFrame, tiling: Tiling, count: int, elsewhere: bool = False) -> DataFrame:
+    """For each of ``count`` queries, the ``nearest_id`` among the members, the lowest on ties, and its ``distance``.
 
     With ``elsewhere``, members at the query's own location do not count, and both columns are null
     if there is no other. The nearest sampled member bounds the search, and so the tiles to visit.
@@ -214,7 +227,7 @@ def nearest_members(queries: DataFrame, tiling: Tiling, elsewhere: bool = False)
         return found.filter(~missed | np.isinf(bound))
 
     schema = "point_id long, squared double, nearest_id long"
-    found = tiling.join(queries.select("point_id", "coords"), visit, search, schema)
+    found = tiling.join(queries.select("point_id", "coords"), visit, search, schema, most_visitors=count)
     best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
     return (
         found.groupBy("point_id")
