@@ -87,6 +87,21 @@ def nearest(axes: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owner, best
 
 
+def two_nearest(axes: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``nearest``, with a second row of squared distances for the runner-up, if there is one."""
+    owner, (best, second) = np.zeros(axes.shape[1], dtype=np.int64), np.full((2, axes.shape[1]), np.inf)
+    for position, center in enumerate(centers.T):
+        squares = squared(axes, center)
+        np.putmask(owner, squares < best, position)
+        best, second = np.minimum(best, squares), np.minimum(second, np.maximum(best, squares))
+    return owner, np.array([best, second][: centers.shape[1]])
+
+
+def added_distances(start: np.ndarray, axes: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """``start`` plus each point's distances to the centers, added in their order."""
+    return sum((np.sqrt(squared(axes, center)) for center in centers.T), start)
+
+
 def closest_few(queries: np.ndarray, axes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions of up to ``count`` closest points and their squared distances.
 

@@ -2,12 +2,12 @@
 
 A center table has ``center_rank``, unique within a set, and ``coords``; one that holds several sets
 also has ``set_name``. A point belongs to its nearest center, the lowest rank on ties. Centers within
-the broadcast bound travel to the points, which are then never shuffled.
+the broadcast bound travel to the points, which are then never shuffled. Where every center of a larger
+table matters, they travel a page at a time, and each page's work is stored so that no plan holds two.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_non_negative
+from ballspark.checkpoints import checkpoint
 from ballspark.functions.columns import array_literal
 from ballspark.functions.vectors import sum_of_squares_sql
 from ballspark.kernels import distances
@@ -36,7 +37,7 @@ UNROLLED_COORDINATES = 80
 SCANNED_CENTERS = 256
 
 # Most centers whose distances are held in one row.
-PAGE_CENTERS = 512
+ROW_CENTERS = 512
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,32 @@ class CenterSet:
         # The generator keeps later filters from repeating the search.
         return rows.select(*points.columns, F.inline(F.array(found)))
 
+    def with_two_nearest(self, points: DataFrame) -> DataFrame:
+        """Add ``nearest_id`` and ``_least``, the least two squared distances in ascending order, or the only one."""
+        if self.axes.size <= UNROLLED_COORDINATES:
+            nearest_id = self.id_at(F.array_position("_squares", F.array_min("_squares")) - 1).alias("nearest_id")
+            least = F.slice(F.sort_array("_squares"), 1, 2).alias("_least")
+            return self.with_squares(points).select(*points.columns, nearest_id, least)
+
+        @F.arrow_udf("nearest_id bigint, _least array<double>")
+        def two_of(coords: pa.Array) -> pa.Array:
+            position, least = distances.two_nearest(to_axes(coords), self.axes)
+            return pa.StructArray.from_arrays([self.ids[position], to_vectors(least)], ["nearest_id", "_least"])
+
+        return points.select("*", F.inline(F.array(two_of("coords"))))
+
+    def with_distances_added(self, points: DataFrame) -> DataFrame:
+        """Add the distances to all centers, in their order, to the column ``distance_sum``."""
+        if self.axes.size <= UNROLLED_COORDINATES:
+            terms = ["distance_sum", *(f"sqrt(_squares[{at}])" for at in range(len(self.ids)))]
+            return self.with_squares(points).withColumn("distance_sum", F.expr(" + ".join(terms))).drop("_squares")
+
+        @F.arrow_udf("double")
+        def added(so_far: pa.Array, coords: pa.Array) -> pa.Array:
+            return pa.array(distances.added_distances(so_far.to_numpy(), to_axes(coords), self.axes))
+
+        return points.withColumn("distance_sum", added("distance_sum", "coords"))
+
 
 def nearest_assigner(centers: DataFrame, center_id: str = "center_rank") -> Callable[[DataFrame], DataFrame]:
     """``with_nearest`` as a function of the points, for centers that are read only once."""
@@ -145,9 +172,9 @@ def uncovered_points(points: DataFrame, centers: DataFrame, radius: float, cente
     return with_nearest(points, centers, center_id).where(F.col("distance") > radius).select(*points.columns)
 
 
-def _pages(centers: DataFrame, most: float = PAGE_CENTERS) -> Iterator[CenterSet]:
-    """The centers in rank order, a bounded number at a time."""
-    size = min(most, Limits.of(centers, dimension_of(centers)).broadcast_rows)
+def _pages(centers: DataFrame) -> Iterator[CenterSet]:
+    """The centers in rank order, as many at a time as may be broadcast."""
+    size = Limits.of(centers, dimension_of(centers)).broadcast_rows
     rest = centers = centers.select("center_rank", "coords")
     while rows := rest.orderBy("center_rank").take(size):
         yield CenterSet.of(rows)
@@ -156,6 +183,13 @@ def _pages(centers: DataFrame, most: float = PAGE_CENTERS) -> Iterator[CenterSet
         rest = centers.where(F.col("center_rank") > rows[-1].center_rank)
 
 
+def _over_pages(rows: DataFrame, centers: DataFrame, step: Callable[[CenterSet, DataFrame], DataFrame]) -> DataFrame:
+    """Take the rows through ``step`` with every page of the centers, storing them between two pages."""
+    for number, page in enumerate(_pages(centers)):
+        rows = step(page, checkpoint(rows) if number else rows)
+    return rows
+
+
 def center_distances(points: DataFrame, centers: DataFrame) -> DataFrame:
     """The ``distance`` from every point to every center, without a shuffle and from one scan per broadcast."""
 
@@ -171,38 +205,38 @@ def center_distances(points: DataFrame, centers: DataFrame) -> DataFrame:
                         {"point_id": ids[rows].take(point), "center_rank": ranks, "distance": gaps.ravel()}
                     )
 
-        if len(page.ids) > PAGE_CENTERS:
+        if len(page.ids) > ROW_CENTERS:
             schema = schema_with(points, ["point_id"], "center_rank int, distance double")
             return points.select("point_id", "coords").mapInArrow(pairs, schema)
         squares = page.with_squares(points).select("point_id", F.posexplode_outer("_squares").alias("at", "square"))
         rank = page.id_at(F.col("at")).cast("int")
         return squares.select("point_id", rank.alias("center_rank"), F.sqrt("square").alias("distance"))
 
-    pages = [to_page(page) for page in _pages(centers, math.inf)]
-    return union_all(pages) if pages else assign_nearest(points, centers)
+    parts = []
+    for page in _pages(centers):
+        if parts:
+            parts[-1] = checkpoint(parts[-1])
+        parts.append(to_page(page))
+    return union_all(parts) if parts else assign_nearest(points, centers)
 
 
 def distance_sums(points: DataFrame, centers: DataFrame) -> DataFrame:
     """For every point, its distances to all centers added up in rank order; 0 without centers."""
-    summed = points.select("point_id", "coords", F.lit(0.0).alias("distance_sum"))
-    for page in _pages(centers):
-        if page.axes.size <= UNROLLED_COORDINATES:
-            total = F.expr(" + ".join(["distance_sum", *(f"sqrt(_squares[{at}])" for at in range(len(page.ids)))]))
-        else:
-            total = F.aggregate("_squares", "distance_sum", lambda so_far, square: so_far + F.sqrt(square))
-        summed = page.with_squares(summed).select("point_id", "coords", total.alias("distance_sum"))
-    return summed.drop("coords")
+    start = points.select("point_id", "coords", F.lit(0.0).alias("distance_sum"))
+    return _over_pages(start, centers, CenterSet.with_distances_added).drop("coords")
 
 
 def two_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Every point's ``center_rank`` and ``distance``, and its ``second_distance``, from one set of distances."""
-    rows = points.select("coords", F.lit(None).cast("int").alias("center_rank"), F.array().alias("least"))
-    for page in _pages(centers):
-        closest = F.array_min("_squares")
-        own_rank = page.id_at(F.array_position("_squares", closest) - 1).cast("int")
-        rank = F.when(F.get("least", 0) <= closest, F.col("center_rank")).otherwise(own_rank).alias("center_rank")
-        least = F.slice(F.sort_array(F.concat("least", "_squares")), 1, 2).alias("least")
-        rows = page.with_squares(rows).select("coords", rank, least)
+
+    def merge(page: CenterSet, rows: DataFrame) -> DataFrame:
+        stays = F.get("least", 0) <= F.get("_least", 0)
+        rank = F.when(stays, F.col("center_rank")).otherwise(F.col("nearest_id").cast("int")).alias("center_rank")
+        least = F.slice(F.sort_array(F.concat("least", "_least")), 1, 2).alias("least")
+        return page.with_two_nearest(rows).select("coords", rank, least)
+
+    start = points.select("coords", F.lit(None).cast("int").alias("center_rank"), F.array().alias("least"))
+    rows = _over_pages(start, centers, merge)
     gaps = (F.sqrt(F.get("least", at)).alias(name) for at, name in enumerate(["distance", "second_distance"]))
     return rows.select("center_rank", *gaps)
 
@@ -243,6 +277,8 @@ def nearest_per_set(
         bound, parts = Limits.of(centers, dimension_of(centers)).broadcast_rows, []
         for first, last, size in _set_ranges(centers, bound):
             own = centers.where(F.col("set_name").between(first, last))
+            if parts:
+                parts[-1] = checkpoint(parts[-1])
             if size <= bound:
                 parts.append(nearest_per_set(points, own, keep, farthest))
             else:

@@ -1,6 +1,7 @@
 """Cleaning points, joining them with given centers, and scoring and improving those."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ballspark.operators import centers, evaluation, kmeans, points, recentering
 from tests import brute_force
+from tests.conftest import limited
 from tests.helpers import assert_rows, blobs, center_sets, center_table, on_a_line, point_table, rows_of, some_weights
 
 POINTS = blobs(1, 240)
@@ -87,6 +89,24 @@ def test_joins_with_centers(tables, either_route):
     assert_rows(centers.uncovered_points(*tables, 5), [(i, POINTS[i]) for i, _, gap in ASSIGNED if gap > 5])
 
 
+@pytest.mark.parametrize(("dimension", "count"), [(2, 170), (90, 5)], ids=["long pages", "a page of one wide center"])
+def test_no_plan_holds_more_than_one_page_of_centers(spark, dimension, count):
+    few, sites = blobs(7, 12, dimension), dict(enumerate(blobs(7, count, dimension).values()))
+    gaps = {i: [brute_force.distance(coords, site) for site in sites.values()] for i, coords in few.items()}
+    tables = point_table(spark, few), center_table(spark, sites)
+    expected = {
+        centers.center_distances: [(i, rank, gap) for i, own in gaps.items() for rank, gap in enumerate(own)],
+        centers.distance_sums: [(i, sum(own)) for i, own in gaps.items()],
+        centers.two_nearest: [(own.index(min(own)), *sorted(own)[:2]) for own in gaps.values()],
+    }
+    for join, rows in expected.items():
+        with limited(spark, broadcast_rows=60):
+            found = join(*tables)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == 1
+        assert_rows(found, rows)
+
+
 def test_without_centers(spark):
     table, nobody = point_table(spark, on_a_line(1, 2)), center_table(spark, {})
     assert centers.uncovered_points(table, nobody, 5).count() == 2
