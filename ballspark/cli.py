@@ -51,6 +51,7 @@ OPTIONS = {
     "set_name": {"help": "the center set to use"},
     "arrivals": {"help": "Parquet files with the new or late points; without them every date is rebuilt"},
     "before": {"type": datetime.date.fromisoformat, "help": "leave out the month of this date and later ones"},
+    "since": {"type": datetime.date.fromisoformat, "help": "do not read the deliveries before this date"},
     "model": {"help": "output folder of the job that learned the model"},
     "every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "files_per_batch": {"type": at_least(1), "help": "most files in one batch"},
@@ -209,9 +210,9 @@ def score_outliers(spark, source, output, dimension, model):
     publish(models.outlier_scores(_vectors(spark, source, dimension), centers), f"{output}/scores")
 
 
-def merge_popularity(spark, source, output, before=None):
+def merge_popularity(spark, source, output, before=None, since=None):
     """Merge the deliveries of a transaction table that are new or have grown into stored popularity."""
-    incremental.PopularityStore(spark, output).catch_up(read_parquet(spark, source, "invoice_lines"), before)
+    incremental.PopularityStore(spark, output).catch_up(read_parquet(spark, source, "invoice_lines"), before, since)
 
 
 def add_pair_sketches(spark, source, output):

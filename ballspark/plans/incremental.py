@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,39 +39,46 @@ class PopularityStore:
         self.popularity = UpsertTable(spark, f"{folder}/popularity", self.POPULARITY, self.KEYS)
         self.deliveries = AppendTable(spark, f"{folder}/deliveries", "load_date date, n_rows bigint")
 
-    def merge_month(self, transactions: DataFrame, month: datetime.date) -> None:
-        """Count the buyers that are new in deliveries of ``month``; only their products are rewritten."""
+    def merge_month(self, transactions: DataFrame, month: datetime.date, most_rows: float = math.inf) -> None:
+        """Count the buyers that are new in deliveries of ``month``; only their products are rewritten.
+
+        A low bound ``most_rows`` on the deliveries spares the stored buyers a sort.
+        """
         self._count_new_buyers()
         number = max(self.buyers.versions(), default=0) // self.MONTH_DIGITS + 1
         version = number * self.MONTH_DIGITS + month.year * 100 + month.month
-        self.buyers.add_new(filter_purchases(transactions).dropna(subset="country"), version)
+        self.buyers.add_new(filter_purchases(transactions).dropna(subset="country"), version, most_rows)
         self._count_new_buyers()
 
     def _count_new_buyers(self) -> None:
         for version in sorted(set(self.buyers.versions()) - set(self.popularity.versions())):
             month = datetime.date(*divmod(version % self.MONTH_DIGITS, 100), 1)
-            gains = self.buyers.read_versions([version]).groupBy(*self.KEYS).agg(F.count("*").alias("gain"))
-            changed = gains.join(self.popularity.read(), list(self.KEYS), "left").select(
-                "country",
-                "product_id",
-                (F.col("gain") + F.coalesce("popularity", F.lit(0))).alias("popularity"),
-                F.greatest("last_gain", F.lit(month)).alias("last_gain"),
+            gains = self.buyers.read_versions([version]).select(*self.KEYS, F.lit(1).alias("gain"))
+            # Both stored figures only ever rise, so the greatest of a product's history are its current ones.
+            changed = gains.unionByName(self.popularity.history(), allowMissingColumns=True).groupBy(*self.KEYS).agg(
+                (F.sum("gain") + F.coalesce(F.max("popularity"), F.lit(0))).alias("popularity"),
+                F.greatest(F.max("last_gain"), F.lit(month)).alias("last_gain"),
             )
-            self.popularity.write(changed, version)
+            self.popularity.write(changed.where("popularity IS NOT NULL"), version)
 
-    def catch_up(self, transactions: DataFrame, before: datetime.date | None = None) -> DataFrame:
+    def catch_up(
+        self, transactions: DataFrame, before: datetime.date | None = None, since: datetime.date | None = None
+    ) -> DataFrame:
         """Merge, month by month, every ``load_date`` that is new or has grown, and return the popularity table.
 
         ``transactions`` must hold all rows so far of each day that it has; of the days already merged, only
-        the date column is read. The month of ``before`` and later ones are left for another time.
+        the date column is read. Days before ``since`` count as closed and are filtered out at the scan. The
+        month of ``before`` and later ones are left for another time.
         """
         loaded, merged = F.col("load_date"), set(self.deliveries.read().collect())
+        if since is not None:
+            transactions = transactions.where(loaded >= since)
         days = sorted(set(transactions.groupBy(loaded).count().collect()) - merged)
         for month, own in groupby(days, lambda day: day.load_date.replace(day=1)):
             if before is None or month < before.replace(day=1):
                 sizes = dict(own)
                 pending = loaded.between(min(sizes), max(sizes)) & loaded.isin(*sizes)
-                self.merge_month(transactions.where(pending), month)
+                self.merge_month(transactions.where(pending), month, sum(sizes.values()))
                 receipt = small_table(transactions.sparkSession, sizes.items(), self.deliveries.schema)
                 self.deliveries.write(receipt.coalesce(1))
         return self.popularity.read()

@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballspark.limits import shuffle_partitions
+from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.partitioning import small_table
 
 VERSION = "version"
@@ -127,8 +127,12 @@ class BucketedTable(AppendTable):
     def _address(self, *parts: str) -> str:
         return self._files.makeQualified(self._location(*parts)).toString()
 
-    def add_new(self, df: DataFrame, version: int | None = None) -> None:
-        """Publish the distinct rows of ``df``, which holds no null, that are not stored yet."""
+    def add_new(self, df: DataFrame, version: int | None = None, most_rows: float = math.inf) -> None:
+        """Publish the distinct rows of ``df``, which holds no null, that are not stored yet.
+
+        If ``most_rows``, a bound on the rows of ``df``, leaves a bucket no more than ``task_rows``, they go into
+        hash tables that the stored rows only stream past. Otherwise both sides are sorted.
+        """
         buckets, columns = self._buckets(), self.read_versions([]).drop(VERSION).columns
         address = self._address().replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_name() as name:
@@ -136,8 +140,13 @@ class BucketedTable(AppendTable):
                 f"CREATE TABLE {name} ({self.schema}) USING parquet OPTIONS (recursiveFileLookup true) "
                 f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS LOCATION '{address}'"
             )
-            stored = self.spark.table(name).hint("merge")
-            self.write(df.select(columns).distinct().join(stored, columns, "anti"), version)
+            offered, stored = df.select(columns).distinct(), self.spark.table(name)
+            if most_rows <= buckets * Limits.of(df).task_rows:
+                # An anti join could hash only its right side.
+                matched = offered.hint("shuffle_hash").join(stored.withColumn("_stored", F.lit(True)), columns, "left")
+                self.write(matched.where("_stored IS NULL").drop("_stored"), version)
+            else:
+                self.write(offered.join(stored.hint("merge"), columns, "anti"), version)
 
 
 class SnapshotTable(AppendTable):
@@ -188,6 +197,10 @@ class UpsertTable(AppendTable):
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
         return history.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
+    def history(self) -> DataFrame:
+        """The current rows and some that they replaced, each with its ``version``. Unlike ``read``, a plain scan."""
+        return self.read_versions(self._live_versions())
+
     def read(self) -> DataFrame:
         live = self._live_versions()
         history = self.read_versions(live)

@@ -56,6 +56,15 @@ def test_popularity_resumes_after_a_crash_and_ignores_a_repeated_month(spark, tm
     assert_rows(restarted.popularity.read(), POPULARITY)
 
 
+def test_only_products_with_new_buyers_are_rewritten_and_closed_days_are_not_read(spark, tmp_path):
+    store = PopularityStore(spark, str(tmp_path))
+    store.catch_up(deliveries(spark, DELIVERIES[:3]))
+    on_a_closed_day = [("North", "B", 9, 1, date(2023, 12, 31))]
+    assert_rows(store.catch_up(deliveries(spark, DELIVERIES + on_a_closed_day), since=date(2024, 1, 1)), POPULARITY)
+    rewritten = store.popularity.read_versions(store.popularity.versions()[1:])
+    assert_rows(rewritten.drop("version"), [POPULARITY[0], POPULARITY[2]])
+
+
 def test_only_dates_with_arrivals_get_a_new_coreset(spark, tmp_path):
     points = blobs(14, 150)
     rows = [(i, coords, datetime(2024, 5, 1 + i % 4, 23, 59) if i % 9 else None) for i, coords in points.items()]

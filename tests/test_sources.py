@@ -9,7 +9,7 @@ from ballspark.plans.loading import load_points, load_transactions
 from ballspark.sources import point_files, transactions
 from ballspark.sources.lines import UnreadableLine, read_lines
 from ballspark.sources.outputs import AppendTable, BucketedTable, SnapshotTable, UpsertTable
-from tests.conftest import configured
+from tests.conftest import configured, limited
 from tests.helpers import assert_rows, line_table
 
 TRANSACTION_CASES = [
@@ -178,6 +178,20 @@ def test_new_rows_are_found_without_shuffling_the_stored_ones(spark, tmp_path, m
     assert not spark.catalog.listTables()
 
 
+@pytest.mark.parametrize(("task_rows", "sorts"), [(40, False), (10, True)], ids=["hashed", "too many to hash"])
+def test_stored_rows_are_not_sorted_for_a_small_batch(spark, tmp_path, monkeypatch, capsys, task_rows, sorts):
+    table = BucketedTable(spark, tmp_path / "ids", "id bigint")
+    with limited(spark, task_rows=task_rows):
+        table.add_new(spark.range(50), most_rows=50)
+        table.add_new(spark.range(30, 80).union(spark.range(45, 55)), most_rows=60)
+        assert_rows(table.read_versions([1]).drop("version"), spark.range(50, 80))
+        monkeypatch.setattr(table, "write", lambda new, version: new.explain())
+        table.add_new(spark.range(99), most_rows=99)
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan[plan.index("Range") :]
+    assert ("Sort" in plan, "LeftOuter, BuildLeft" in plan) == (sorts, not sorts)
+
+
 def test_a_header_and_quotes_are_understood_on_request(spark, tmp_path):
     # A made-up export; its last two lines have stray quotes.
     lines = [
