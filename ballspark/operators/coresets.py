@@ -151,9 +151,10 @@ def _trimmed_radius(locations: DataFrame, centers: DataFrame, z: int) -> float:
 def kcenter_outlier_share(points: DataFrame, k: int, z: int) -> DataFrame:
     """Centers within 6 times the optimum for a z so large, such as 1% of the points, that k+z+1 is no summary.
 
-    Greedy cover runs on all points, each of them a candidate, until it succeeds at some radius r and fails
-    at r / 2. It cannot fail at the optimum or above, and it covers within 3 r. A coarse grid summary only
-    suggests where to begin, which usually leaves two or three radii to try.
+    Greedy cover runs on all points, each of them a candidate, until it succeeds at some radius r, and so
+    covers within 3 r, while r / 2 is below the optimum. That is proven by heavy cells that lie far apart, or
+    else by a failure at r / 2. A coarse grid summary only suggests where to begin, which often leaves one
+    radius to run.
     """
     require_budget(k, z)
     locations, count = checkpoint_counted(collapse_locations(points.select("point_id", "coords")))
@@ -162,4 +163,4 @@ def kcenter_outlier_share(points: DataFrame, k: int, z: int) -> DataFrame:
     coarse = summarize(locations, PREVIEW_CELLS).toArrow()
     start, _ = greedy.tightest_cover(to_axes(coarse["coords"]), coarse["weight"].to_numpy(), k, z, 0.0)
     start = start or 2.0 ** min(coarse["level"][0].as_py() - 2, sys.float_info.max_exp - 1)
-    return _center_table(locations, tightest_picks(locations, count, k, z, 0.0, 1, start))
+    return _center_table(locations, tightest_picks(locations, count, k, z, 0.0, 1, start, stop_at_optimum=True))

@@ -113,19 +113,36 @@ def cover_within(
 
 
 def tightest_picks(
-    locations: DataFrame, count: int, k: int, z: float, alpha: float, steps: int, start: float | None = None
+    locations: DataFrame,
+    count: int,
+    k: int,
+    z: float,
+    alpha: float,
+    steps: int,
+    start: float | None = None,
+    stop_at_optimum: bool = False,
 ) -> list[Ball]:
-    """``greedy.tightest_cover`` for ``count`` stored locations, at least one, that stay spread out."""
+    """``greedy.tightest_cover`` for ``count`` stored locations, at least one, that stay spread out.
+
+    The cells of the last success are held against every smaller radius before it is run. With ``stop_at_optimum``,
+    it is enough that they prove the radius to be below the optimum, which is all that a failure would prove.
+    """
     sides = per_axis("max(coords[{i}]) - min(coords[{i}])", dimension_of(locations))
     total, longest_side = locations.agg(F.sum("weight"), F.array_max(sides)).first()
+    evidence: HeavyCells | None = None
 
     def attempt(radius: float) -> list[Ball] | None:
+        nonlocal evidence
         if not radius:
             heaviest = first_rows(locations.where("weight > 0"), [F.desc("weight"), "point_id"], k).collect()
             picks = [Ball(row.point_id, tuple(row.coords), row.weight) for row in heaviest]
             return picks if total - sum(pick.weight for pick in picks) <= z else None
-        guess = Guess(radius, alpha)
-        found = cover_within(locations, count, k, z, guess, HeavyCells.of(locations, guess))
+        guess, covering_just_the_radius = Guess(radius, alpha), Guess(radius / 3, 0.0)
+        if evidence and evidence.rule_out(covering_just_the_radius if stop_at_optimum else guess, k, z):
+            return None
+        cells = HeavyCells.of(locations, guess)
+        if found := cover_within(locations, count, k, z, guess, cells):
+            evidence = cells
         return found and found[0]
 
     return tightest(attempt, start or longest_side, steps)[1]
