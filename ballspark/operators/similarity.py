@@ -25,7 +25,7 @@ from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.limits import Limits
 from ballspark.operators.cogroup import TiledRows
 from ballspark.operators.partitioning import hash_sample, hash_share
-from ballspark.operators.points import by_location, dimension_of
+from ballspark.operators.points import by_location, dimension_of, with_dimension
 from ballspark.timing import log
 
 # Searching a cell of the largest size costs a query about as much as being shuffled there.
@@ -39,6 +39,7 @@ AUDITED_PROBES = 32
 # With two pivots in hand, every query has a candidate other than itself.
 FEWEST_PROBES = 2
 
+MEMBER = ("point_id", "coords", "tile")
 MATCHES = "matches array<struct<squared: double, id: long>>"
 
 
@@ -61,24 +62,32 @@ class _Cells:
 
     @classmethod
     def of(cls, vectors: DataFrame, count: int, limits: Limits, level: int = 1) -> _Cells:
-        cells = max(FEWEST_PROBES, count // min(max(2 * math.isqrt(count), SMALLEST_CELL), LARGEST_CELL))
-        if cells <= max(FEWEST_PROBES, min(BROADCAST_PIVOTS, limits.broadcast_rows)):
-            pivots = hash_sample(vectors, "point_id", cells, count, seed=level).toArrow()
-        else:
-            drawn, cells = checkpoint_counted(hash_share(vectors, "point_id", cells, count, seed=level))
-            pivots = cls.of(drawn, cells, limits, level + 1)
-        homes = checkpoint(_probes(vectors, pivots, 1).select("point_id", "coords", "tile"))
+        pivots, cells = _pivots(vectors, count, limits, level)
+        homes = checkpoint(_probes(vectors, pivots, 1).select(*MEMBER))
         return cls(TiledRows(homes, count, limits), pivots, cells)
 
     def search(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
-        """Per query and ``probe``, as ``matches``: the pivot, and the ``count`` closest in its cell."""
+        """``_visited`` for the cells of each query's nearest ``probes`` pivots."""
+        return _visited(self.members, *checkpoint_counted(_probes(queries, self.pivots, probes)), count)
 
-        def closest(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return visitors.select(["point_id", "probe"]).append_column("matches", _matches(visitors, members, count))
 
-        visits, size = checkpoint_counted(_probes(queries, self.pivots, probes))
-        in_cells = self.members.meet(visits, size, closest, f"point_id long, probe int, {MATCHES}")
-        return in_cells.union(visits.selectExpr("point_id", "probe", "array(struct(squared, tile AS id))"))
+def _pivots(vectors: DataFrame, count: int, limits: Limits, level: int = 1) -> tuple[_Cells | pa.Table, int]:
+    """The pivots for ``count`` stored vectors, and their number."""
+    cells = max(FEWEST_PROBES, count // min(max(2 * math.isqrt(count), SMALLEST_CELL), LARGEST_CELL))
+    if cells <= max(FEWEST_PROBES, min(BROADCAST_PIVOTS, limits.broadcast_rows)):
+        return hash_sample(vectors, "point_id", cells, count, seed=level).toArrow(), cells
+    drawn, cells = checkpoint_counted(hash_share(vectors, "point_id", cells, count, seed=level))
+    return _Cells.of(drawn, cells, limits, level + 1), cells
+
+
+def _visited(members: TiledRows, visits: DataFrame, n_visits: int, count: int) -> DataFrame:
+    """Per query and ``probe``, as ``matches``: the pivot, and the ``count`` closest in its cell."""
+
+    def closest(visitors: pa.Table, own: pa.Table) -> pa.Table:
+        return visitors.select(["point_id", "probe"]).append_column("matches", _matches(visitors, own, count))
+
+    in_cells = members.meet(visits, n_visits, closest, f"point_id long, probe int, {MATCHES}")
+    return in_cells.union(visits.selectExpr("point_id", "probe", "array(struct(squared, tile AS id))"))
 
 
 def _probes(queries: DataFrame, pivots: _Cells | pa.Table, count: int) -> DataFrame:
@@ -128,19 +137,25 @@ def _probes_needed(cells: _Cells, tolerance: float, recall: float) -> int:
 
 
 def approx_neighbor_distances(locations: DataFrame, count: int, rank: int, probes: int = 3) -> DataFrame:
-    """For each of ``count`` stored locations, the ``distance`` to its neighbor of the given rank, or a bit more.
+    """Each of ``count`` stored locations with the ``distance`` to its neighbor of the given rank, or a bit more.
 
     Only the cells of the nearest ``probes`` pivots are searched. With fewer others in them, the farthest counts.
+    A location's first visit is to its own cell, so the visits also serve as the members.
     """
-    locations = locations.select("point_id", "coords")
+    locations, dimension = locations.select("point_id", "coords"), dimension_of(locations)
     if count < 2:
-        return locations.select("point_id", F.lit(0.0).alias("distance"))
-    cells = _Cells.of(locations, count, Limits.of(locations, dimension_of(locations)))
-    found = cells.search(locations, rank + 1, probes).groupBy("point_id")
-    matches = F.array_distinct(F.sort_array(F.flatten(F.collect_list("matches"))))
+        return locations.withColumn("distance", F.lit(0.0))
+    limits = Limits.of(locations, dimension)
+    visits, n_visits = checkpoint_counted(_probes(locations, _pivots(locations, count, limits)[0], probes))
+    # Naming the columns anew lets Spark tell the two sides apart.
+    homes = visits.where("probe = 0").select(*MEMBER).toDF(*MEMBER)
+    found = _visited(TiledRows(homes, count, limits), visits, n_visits, rank + 1)
+    found = found.unionByName(homes.drop("tile"), allowMissingColumns=True).groupBy("point_id")
+    matches = F.array_distinct(F.sort_array(F.flatten(F.collect_list("matches")))).alias("matches")
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("point_id")), 1, rank)
     distance = F.sqrt(F.array_max(others["squared"])).alias("distance")
-    return found.agg(matches.alias("matches")).select("point_id", distance)
+    gathered = found.agg(F.first("coords", ignorenulls=True).alias("coords"), matches)
+    return with_dimension(gathered.select("point_id", "coords", distance), dimension)
 
 
 def approx_nearest_vectors(points: DataFrame, tolerance: float = 0.1, recall: float = 0.97) -> DataFrame:

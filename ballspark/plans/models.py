@@ -68,8 +68,7 @@ def learn_normal_centers(points: DataFrame, k: int, outlier_share: float = 0.1)
     gaps = checkpoint(approx_neighbor_distances(locations, count, NEIGHBOR_RANK).withColumn("whole", F.lit(True)))
     share = {"usual": Fraction(1 - outlier_share).limit_denominator()}
     usual = exact_quantiles(gaps, ["whole"], "distance", share).first().usual if count else 0.0
-    sparse = gaps.where(F.col("distance") > RARE_MODE_ALLOWANCE * usual).select("point_id")
-    dense = checkpoint(lookup_join(locations, sparse, ["point_id"], "anti"))
+    dense = gaps.where(F.col("distance") <= RARE_MODE_ALLOWANCE * usual).select("point_id", "coords")
     seeds = farthest_first(dense, k).select(F.col("point_id").alias("seed_id"), "coords")
     means = with_nearest(dense, seeds, "seed_id").groupBy("seed_id").agg(mean_coords(dimension))
     means = keep_small(with_dimension(means, dimension))

@@ -175,8 +175,26 @@ def test_both_zeros_are_one_location(spark, either_route):
 def test_the_fifth_neighbor_of_nine_in_ten_readings_is_found_exactly(spark, data_dir):
     locations = collapse_locations(feature_vectors(spark, f"{data_dir}/sf0.1")).checkpoint()
     ids, coords = map(np.array, zip(*locations.select("point_id", "coords").collect(), strict=True))
-    found = dict(rows_of(similarity.approx_neighbor_distances(locations, len(ids), 5)))
+    found = dict(rows_of(similarity.approx_neighbor_distances(locations, len(ids), 5).drop("coords")))
     asked = np.flatnonzero(ids % 20 == 0)
     exact = [np.partition(np.linalg.norm(coords - coords[row], axis=1), 5)[5] for row in asked]
     ratios = np.array([found[ids[row]] for row in asked]) / exact
     assert ratios.min() > 1 - 1e-9 and np.isclose(ratios, 1).mean() >= 0.9
+
+
+@pytest.mark.parametrize(
+    ("limits", "broadcasts", "stores_answers"),
+    [({}, True, False), ({"broadcast_rows": 10}, False, False), ({"task_rows": 50}, True, True)],
+    ids=["few copies", "many copies", "crowded location"],
+)
+def test_copies_come_to_their_answers_unless_a_location_is_crowded(spark, limits, broadcasts, stores_answers):
+    points = blobs(6, 300) | {-900: (0.0, -0.0), -901: (-0.0, 0.0)}
+    with limited(spark, **limits):
+        found = neighborhoods.nearest_neighbors(point_table(spark, points))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan, "FlatMapCoGroupsInArrow" not in plan) == (broadcasts, stores_answers)
+    expected = [
+        (i, *reversed(brute_force.nearest(here, {j: there for j, there in points.items() if there != here})))
+        for i, here in points.items()
+    ]
+    assert_rows(found, expected)
