@@ -1,5 +1,6 @@
 """Builders for small tables, and comparison of rows."""
 
+import json
 import math
 import random
 import uuid
@@ -75,28 +76,34 @@ def metered(table):
     return table.mapInArrow(count, table.schema), rows_read
 
 
-def _with_jobs(spark, action):
+def with_job_count(spark, action):
+    """What an action returns, and the number of Spark jobs that it took."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        return action(), context.statusTracker().getJobIdsForGroup(group)
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
-def with_job_count(spark, action):
-    """What an action returns, and the number of Spark jobs that it took."""
-    result, jobs = _with_jobs(spark, action)
-    return result, len(jobs)
-
-
-def with_shuffle_bytes(spark, action):
-    """What an action returns, and the bytes that its jobs wrote to shuffles."""
-    result, jobs = _with_jobs(spark, action)
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    return result, sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+def with_shuffle_bytes(spark, action, folder):
+    """What an action returns, and the bytes that it wrote to shuffles, from an event log of it in ``folder``."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    address, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, no_attempt, address, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        result = action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return result, sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
 def rows_of(table):

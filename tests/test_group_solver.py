@@ -60,16 +60,16 @@ def test_cells_are_opened_level_by_level(spark):
     assert_rows(found.drop("coords"), solved_in_one_piece(axes, "a", 2, 1))
 
 
-def test_four_times_the_points_shuffle_about_four_times_the_bytes(spark):
+def test_four_times_the_points_shuffle_about_four_times_the_bytes(spark, tmp_path):
     def solve(axes):
         return kcenter_outliers_by(cloud_table(spark, axes, "a"), ["name"], 1, 1).drop("coords").collect()
 
     shuffled = []
     for axes in (clouds(17_000, 3), clouds(68_000, 3)):
-        found, size = with_shuffle_bytes(spark, partial(solve, axes))
+        found, size = with_shuffle_bytes(spark, partial(solve, axes), tmp_path)
         assert_rows(found, solved_in_one_piece(axes, "a", 1, 1))
         shuffled.append(size)
-    assert shuffled[1] < 4.5 * shuffled[0]
+    assert shuffled[0] < shuffled[1] < 4.5 * shuffled[0]
 
 
 def test_tiles_are_even_despite_ties_and_are_never_shuffled_again(spark):
