@@ -84,6 +84,15 @@ class Splits:
             node = 2 * node + (queries[self.axis[node], everyone] >= self.value[node])
         return node - leaves
 
+    def clearance(self, queries: np.ndarray) -> np.ndarray:
+        """The squared distance from each query to the nearest cut around its leaf. No other leaf has a nearer point."""
+        everyone, least = np.arange(queries.shape[1]), np.full(queries.shape[1], np.inf)
+        node = np.ones_like(everyone)
+        for _ in range(len(self.axis).bit_length() - 1):
+            offset = queries[self.axis[node], everyone] - self.value[node]
+            node, least = 2 * node + (offset >= 0), np.minimum(least, np.square(offset))
+        return least
+
     def leaves_near(self, queries: np.ndarray, node: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(query, leaf) pairs below each query's ``node``, crossing the cuts within its squared ``reach``."""
         leaves, query = len(self.axis), np.arange(len(node))

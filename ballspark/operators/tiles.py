@@ -35,6 +35,10 @@ SAMPLES_PER_TILE = 16
 FEWEST_SAMPLES = 2048
 SMALLEST_TILE = 512
 MOST_SUB_TILES = 32
+# With fewer samples per sub-tile, the nearest of them is so far off that it leaves a query several to visit.
+DENSE_SAMPLES = 128
+
+ANSWER_FIELDS = "point_id long, squared double, nearest_id long"
 
 # Gets a block of queries and yields their visits as columns: ``row``, the position of the query in
 # the block, ``tile``, ``reach``, the squared distance up to which members matter, and any others.
@@ -203,34 +207,65 @@ def nearest_members(queries: DataFrame, tiling: Tiling, count: int, elsewhere: b
 
     With ``elsewhere``, members at the query's own location do not count, and both columns are null
     if there is no other. The nearest sampled member bounds the search, and so the tiles to visit.
+
+    The sample is bounded, so it thins out as the table grows. A query then searches its own tile first, and
+    travels on only if a cut lies no farther off than what it found there.
     """
+    queries = queries.select("point_id", "coords")
+    if tiling.sample.num_rows >= min(tiling.count, DENSE_SAMPLES * len(tiling.fine_splits.axis)):
+        found = _answers_within(queries.withColumn("squared", F.lit(math.inf)), tiling, elsewhere, count)
+    else:
+        at_home = checkpoint(_answers_at_home(queries, tiling, elsewhere, count))
+        unsettled = at_home.where("coords IS NOT NULL").drop("nearest_id")
+        found = at_home.drop("coords").union(_answers_within(unsettled, tiling, elsewhere))
+    best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
+    return (
+        found.groupBy("point_id")
+        .agg(best.alias("best"))
+        .select("point_id", "best.nearest_id", F.sqrt("best.squared").alias("distance"))
+    )
+
+
+def _answers(visitors: pa.Table, members: pa.Table, elsewhere: bool, bound: np.ndarray | float = np.inf) -> pa.Table:
+    """The ``ANSWER_FIELDS`` of every visitor; infinity and null if no member is within the squared ``bound``."""
+    squares, nearest_ids = np.full(visitors.num_rows, np.inf), pa.nulls(visitors.num_rows, pa.int64())
+    if members.num_rows:
+        position, squares = PointTree(to_axes(members["coords"])).nearest(to_axes(visitors["coords"]), elsewhere, bound)
+        nearest_ids = pa.array(members["point_id"].to_numpy()[position], mask=position < 0)
+    return pa.table({"point_id": visitors["point_id"], "squared": squares, "nearest_id": nearest_ids})
+
+
+def _answers_at_home(queries: DataFrame, tiling: Tiling, elsewhere: bool, count: int) -> DataFrame:
+    """The answers of each query's own sub-tile, with its ``coords`` if another may have one as good, or else null."""
+    splits, fine_splits = tiling.splits, tiling.fine_splits
+
+    def visit(block: pa.Table) -> Iterator[dict]:
+        # A negative reach crosses no cut, not even one that runs through the query.
+        yield {"row": np.arange(block.num_rows), "tile": splits.leaf_of(to_axes(block["coords"])), "reach": -1.0}
+
+    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        found = _answers(visitors, members, elsewhere)
+        settled = found["squared"].to_numpy() < fine_splits.clearance(to_axes(visitors["coords"]))
+        return found.append_column("coords", visitors["coords"].take(pa.array(np.arange(len(settled)), mask=settled)))
+
+    schema = f"{ANSWER_FIELDS}, coords array<double>"
+    return tiling.join(queries, visit, search, schema, outer=True, most_visitors=count)
+
+
+def _answers_within(queries: DataFrame, tiling: Tiling, elsewhere: bool, count: float = math.inf) -> DataFrame:
+    """The answers of all tiles that lie within both a query's ``squared`` distance and its nearest sampled member."""
     boxes, sample = tiling.boxes, PointTree(to_axes(tiling.sample["coords"]))
 
     def visit(block: pa.Table) -> Iterator[dict]:
-        axes = to_axes(block["coords"])
-        _, bound = sample.nearest(axes, elsewhere)
+        axes, known = to_axes(block["coords"]), block["squared"].to_numpy()
+        bound = np.minimum(known, sample.nearest(axes, elsewhere, known)[1])
         for row, tile in boxes.walk(axes, lambda query, node, near, far: near <= bound[query]):
             yield {"row": row, "tile": tile, "reach": bound[row]}
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        tree, bound = PointTree(to_axes(members["coords"])), visitors["reach"].to_numpy()
-        position, squares = tree.nearest(to_axes(visitors["coords"]), elsewhere, bound)
-        missed = position < 0
-        found = pa.table(
-            {
-                "point_id": visitors["point_id"],
-                "squared": pa.array(squares, mask=missed),
-                "nearest_id": pa.array(members["point_id"].to_numpy()[position], mask=missed),
-            }
-        )
+        bound = visitors["reach"].to_numpy()
+        found = _answers(visitors, members, elsewhere, bound)
         # A query with a finite bound is sure to be answered by some other tile.
-        return found.filter(~missed | np.isinf(bound))
+        return found.filter(found["nearest_id"].is_valid().to_numpy() | np.isinf(bound))
 
-    schema = "point_id long, squared double, nearest_id long"
-    found = tiling.join(queries.select("point_id", "coords"), visit, search, schema, most_visitors=count)
-    best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
-    return (
-        found.groupBy("point_id")
-        .agg(best.alias("best"))
-        .select("point_id", "best.nearest_id", F.sqrt("best.squared").alias("distance"))
-    )
+    return tiling.join(queries, visit, search, ANSWER_FIELDS, most_visitors=count)
