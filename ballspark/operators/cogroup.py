@@ -61,7 +61,7 @@ class TiledRows:
             visits.groupBy("tile")
             .count()
             .join(sizes, "tile", "left")
-            .fillna({"size": 1})
+            .withColumn("size", F.greatest("size", F.lit(1)))
             .selectExpr("tile", f"ceil(count / {lane_rows}) AS lanes", f"ceil(size / {limits.task_rows}) AS parts")
             .orderBy(F.expr("-lanes * parts"), "tile")
             .limit(limits.max_tiles)
