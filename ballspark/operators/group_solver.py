@@ -2,7 +2,8 @@
 
 A table of *searches* has one row per group, with its radius, its picks and the weight that is still uncovered in
 each of its tiles. One step gives every open search its next pick, so the number of jobs follows the longest
-search, not the number or the size of the groups.
+search, not the number or the size of the groups. After each pick the tiles name a few far-flung uncovered locations
+as *witnesses*, and a guess is given up as soon as the picks that remain cannot cover enough of those.
 
 A pick weighs few candidates. The locations of a tile form cells, and the ball around a cell's middle, widened by
 its spread, holds at least as much as any of theirs. Each cell's earliest location is weighed along with it, and
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint, checkpoint_counted, without_estimates
 from ballspark.kernels import distances, greedy
-from ballspark.kernels.arrays import groups, to_axes
+from ballspark.kernels.arrays import groups, to_axes, to_rows
 from ballspark.kernels.boxes import LEAF_POINTS, PointTree
 from ballspark.kernels.greedy import TIED, Guess
 from ballspark.limits import Limits
@@ -62,17 +63,18 @@ def solve_groups(points: DataFrame, most_rows: int, k: int, z: int, alpha: float
         solved.append(searches.where("NOT is_open AND size(picks) > 0"))
         if not n_open:
             return _scored_centers(union_all(solved), tiles, z)
-        searches = _after_next_pick(without_estimates(searches.where("is_open")), tiles, levels, alpha)
+        searches = _with_next_pick(without_estimates(searches.where("is_open")), tiles, levels, alpha)
+        searches = _with_rest(searches, tiles, k, z, alpha)
 
 
 def _opening_searches(
     points: DataFrame, locations: DataFrame, tiles: GroupTiles, k: int, z: int, alpha: float
 ) -> DataFrame:
-    """Every group at its first guess that is not sure to fail, as far-flung *witnesses* from all its tiles show."""
+    """Every group at its first guess that is not sure to fail, as witnesses from all its tiles show."""
     prefix = k + z + 1
 
     def far_flung(tile: SimpleNamespace) -> Iterator[dict]:
-        picks = greedy.traverse(tile.coords, max(1, min(2 * prefix, HEAVY_CELLS // tile.tiles))).picks
+        picks = _witnesses(tile, np.arange(len(tile.ids)), prefix)
         yield {"weight": tile.weights[picks], "coords": tile.coords[:, picks]}
 
     def start(evidence: pa.Table) -> pa.Table:
@@ -95,7 +97,14 @@ def _opening_searches(
     rows = union_all(own.selectExpr("group", "coords", "weight", f"{kind} AS kind") for kind, own in evidence.items())
     schema = "group long, initial_radius double, final_radius double, guesses int"
     searches = rows.groupBy("group").applyInArrow(start, schema).join(directories.hint("merge"), "group")
-    return searches.withColumns({"picks": F.expr(NO_PICKS), "uncovered": F.col("directory.weight")})
+    opening = {"picks": F.expr(NO_PICKS), "uncovered": F.col("directory.weight"), "hopeless": F.lit(False)}
+    return searches.withColumns(opening)
+
+
+def _witnesses(tile: SimpleNamespace, among: np.ndarray, needed: int) -> np.ndarray:
+    """The most far-flung ``among`` some positions in a tile, within its share of what a group may examine."""
+    count = max(1, min(2 * needed, HEAVY_CELLS // tile.tiles))
+    return among[greedy.traverse(tile.coords[:, among], count).picks] if len(among) else among
 
 
 def _least_gap(axes: np.ndarray) -> float:
@@ -105,9 +114,9 @@ def _least_gap(axes: np.ndarray) -> float:
 
 
 def _judged(searches: DataFrame, k: int, z: int) -> DataFrame:
-    """Add ``is_open``. A guess that has all its picks is accepted, or else begun anew at twice the radius."""
+    """Add ``is_open``. A guess that needs no further pick is accepted, or else begun anew at twice the radius."""
     left = F.col("uncovered_weight")
-    goes_on = (left > 0) & (F.size("picks") < k)
+    goes_on = (left > 0) & (F.size("picks") < k) & ~F.col("hopeless")
     failed = ~goes_on & (left > z)
     afresh = {
         "picks": F.expr(NO_PICKS),
@@ -126,12 +135,12 @@ def _uncovered(tile: SimpleNamespace, alpha: float) -> np.ndarray:
 
 
 def _orders(searches: DataFrame, **more: str) -> DataFrame:
-    """For every tile, what ``_uncovered`` needs to know of its search, and any more of it under new names."""
-    renamed = (F.col(source).alias(name) for name, source in {"picked": "picks.coords", **more}.items())
-    return searches.select("group", each_tile(), "final_radius", *renamed)
+    """For every tile, what ``_uncovered`` needs to know of its search, and any ``more`` expressions over it."""
+    named = (F.expr(source).alias(name) for name, source in {"picked": "picks.coords", **more}.items())
+    return searches.select("group", each_tile(), "final_radius", *named)
 
 
-def _after_next_pick(searches: DataFrame, tiles: GroupTiles, levels: list[int | None], alpha: float) -> DataFrame:
+def _with_next_pick(searches: DataFrame, tiles: GroupTiles, levels: list[int | None], alpha: float) -> DataFrame:
     """Give every search the location with the most uncovered weight in its ball, the earliest on ties."""
     directory = {"numbers": "directory.tile", "lows": "directory.low", "highs": "directory.high", "left": "uncovered"}
     orders, leaders = _orders(searches, **directory), []
@@ -144,18 +153,39 @@ def _after_next_pick(searches: DataFrame, tiles: GroupTiles, levels: list[int |
             balls = checkpoint(balls)
         leaders = [_heaviest(union_all([*leaders, balls.where(F.col("cell") == NO_CELL).drop("cell")]))]
         if level is not None:
+            leaders = [checkpoint(*leaders)]
             opened = orders.join(_rivals(balls.where(F.col("cell") != NO_CELL), *leaders).hint("merge"), TILE)
 
-    def weigh_rest(tile: SimpleNamespace) -> Iterator[dict]:
-        yield {"tile": [tile.tile], "weight": tile.weights[_uncovered(tile, alpha)].sum()}
-
     place = F.get("coords", F.array_position("ids", F.col("point_id")).cast("int") - 1).alias("coords")
     at_home = leaders[0].withColumnRenamed("home", "tile").join(tiles.tiles.hint("merge"), TILE)
     picked = searches.join(at_home.select("group", F.struct("point_id", place).alias("pick")).hint("merge"), "group")
-    searches = checkpoint(picked.withColumn("picks", F.array_append("picks", F.col("pick"))).drop("pick", "uncovered"))
-    by_tile = F.sort_array(F.collect_list(F.struct("tile", "weight")))["weight"].alias("uncovered")
-    rest = tiles.visit(_orders(searches), weigh_rest, "tile long, weight double").groupBy("group").agg(by_tile)
-    return searches.join(rest.hint("merge"), "group")
+    return checkpoint(picked.withColumn("picks", F.array_append("picks", F.col("pick"))).drop("pick"))
+
+
+def _with_rest(searches: DataFrame, tiles: GroupTiles, k: int, z: int, alpha: float) -> DataFrame:
+    """Renew the ``uncovered`` weight of each tile, and whether witnesses show the guess to be ``hopeless``."""
+
+    def report(tile: SimpleNamespace) -> Iterator[dict]:
+        left = np.flatnonzero(_uncovered(tile, alpha))
+        # A tile that is all covered still has to report that, so it sends a witness without weight.
+        picks = _witnesses(tile, left, tile.picks_left + z + 1) if len(left) else np.zeros(1, int)
+        search = {name: getattr(tile, name) for name in ("tile", "final_radius", "picks_left")}
+        weights = {"weight": tile.weights[picks] * bool(len(left)), "rest": tile.weights[left].sum()}
+        yield {"coords": tile.coords[:, picks]} | weights | search
+
+    def conclude(reports: pa.Table) -> pa.Table:
+        weights, rest = to_rows(reports, ["weight", "rest"])
+        _, by_tile = np.unique(reports["tile"].to_numpy(), return_index=True)
+        radius, picks_left = (reports[name][0].as_py() for name in ("final_radius", "picks_left"))
+        witnesses = HeavyCells(to_axes(reports["coords"]), weights, spread=0.0, complete=False)
+        hopeless = picks_left > 0 and witnesses.rule_out(Guess(radius, alpha), picks_left, z)
+        return pa.table({"group": reports["group"][:1], "uncovered": [rest[by_tile]], "hopeless": [hopeless]})
+
+    orders = _orders(searches, tiles="size(directory)", picks_left=f"{k} - size(picks)")
+    fields = "weight double, coords array<double>, tile long, rest double, final_radius double, picks_left long"
+    reports = tiles.visit(orders, report, fields).groupBy("group")
+    rests = reports.applyInArrow(conclude, "group long, uncovered array<double>, hopeless boolean")
+    return searches.drop("uncovered", "hopeless").join(rests.hint("merge"), "group")
 
 
 def _send_balls(tile: SimpleNamespace, above: int | None, level: int | None, alpha: float) -> Iterator[dict]:

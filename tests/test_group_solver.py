@@ -1,6 +1,7 @@
 """The direct solver on groups that are too large for one task, and the tiles that it works on."""
 
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ballspark.kernels import greedy
 from ballspark.kernels.arrays import to_vectors
+from ballspark.operators import group_solver
 from ballspark.operators.group_tiles import GroupTiles, each_tile
 from ballspark.operators.kcenter import kcenter_outliers_by
 from ballspark.operators.partitioning import union_all
@@ -60,6 +62,18 @@ def test_cells_are_opened_level_by_level(spark):
     assert_rows(found.drop("coords"), solved_in_one_piece(axes, "a", 2, 1))
 
 
+def test_a_hopeless_guess_is_given_up_after_its_first_pick(spark):
+    """Three balls of the first guess could cover all, but the densest lies at the end of its row and leaves 4 and 5."""
+    points = on_a_line(0, 2, 100, 200, *[0] * 9, 4, 5, 101, 201)
+    weights = dict.fromkeys(points, 1.0)
+    table = point_table(spark, points, weights).withColumn("name", F.lit("a"))
+    counting = mock.patch.object(group_solver, "_with_next_pick", wraps=group_solver._with_next_pick)
+    with limited(spark, solver_rows=5), counting as picks:
+        found = kcenter_outliers_by(table, ["name"], 3, 0)
+    assert_rows(found.drop("name", "coords", "n_points", "objective"), brute_force.solution(points, weights, 3, 0, 0.0))
+    assert found.first().guesses == 2 and picks.call_count == 1 + 3
+
+
 def test_four_times_the_points_shuffle_about_four_times_the_bytes(spark, tmp_path):
     def solve(axes):
         return kcenter_outliers_by(cloud_table(spark, axes, "a"), ["name"], 1, 1).drop("coords").collect()
