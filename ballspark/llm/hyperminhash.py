@@ -174,10 +174,14 @@ class Similarity:
         widths = range(1, BUCKETS + 1)
         return max(width for width in widths if (1 - self.threshold**width) ** (BUCKETS // width) <= self.miss)
 
-    def reached(self, shared, union):
-        """Whether ``shared`` of ``union`` shingles are enough, reckoned in integers; for arrays and columns."""
+    def surplus(self, shared, union):
+        """``shared - threshold * union``, scaled to be an exact integer; for arrays and columns."""
         exact = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * exact.denominator >= union * exact.numerator
+        return shared * exact.denominator - union * exact.numerator
+
+    def reached(self, shared, union):
+        """Whether ``shared`` of ``union`` shingles are enough."""
+        return self.surplus(shared, union) >= 0
 
     def plausible_pairs(self, left: Sketches, right: Sketches, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs, ``among`` those marked, whose sizes allow a link and whose estimate is not too low for one."""

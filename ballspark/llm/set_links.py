@@ -6,9 +6,11 @@ a family of near copies is one circle or a few, instead of one bucket per band.
 takes a circle and returns a spanning forest.
 
 A circle too large for a task is cut into blocks, and each is linked on its own, together with the hub. That
-settles a large group of near copies in linear time. A member that is not connected with the hub by then is a
-*stray*. Members with too many shingles of their own to be linked with any other are ruled out by a count, which
-settles texts that only share a passage. The remaining strays are held against all blocks, so no link is lost.
+settles a large group of near copies in linear time. A member that is not connected with the largest tree of its
+circle by then is a *stray*. Members with too many shingles of their own to be linked with any other are ruled out
+by a count, which settles texts that only share a passage. A circle that still has many strays, such as pages of
+one template, is divided into *parts* by the rarest shingles of its members, of which linked sets must share one.
+The strays of a part are held against all its blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballspark.checkpoints import checkpoint_counted
 from ballspark.functions.columns import each_index
 from ballspark.kernels.arrays import blocks, group_rows, whole_runs
 from ballspark.kernels.distances import slabs
@@ -27,10 +30,15 @@ from ballspark.kernels.linking import link
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.llm.hyperminhash import BUCKETS, REGISTER_BYTES, ShingleSets, Similarity, Sketches
 from ballspark.llm.storage import materialize
+from ballspark.operators.components import connected_components
 from ballspark.operators.partitioning import group_sizes, lookup_join, skewed_join
 
 # A block holds about so many sets at most, and about half of ``task_rows`` shingles.
 BLOCK_SETS = 1024
+# A circle travels once per block of its strays. Up to so many times, that costs less than dividing it into parts.
+FEW_BLOCKS = 3
+
+MEMBER, PART = ["circle", "node"], ["circle", "part"]
 
 # Gets a table with one row per ``node`` and adds the ``shingles`` of that set.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -44,7 +52,7 @@ def similarity_links(sets: DataFrame, fetch: Fetch, similarity: Similarity) -> D
     """
     # Two different sets differ in at least one shingle, which is already too much for the smallest.
     sets = sets.where(similarity.reached(F.col("n_shingles"), F.col("n_shingles") + 1))
-    members = materialize(_circles(sets, similarity.band_registers).join(sets.hint("merge"), "node"))
+    members = materialize(_circles(_band_buckets(sets, similarity.band_registers)).join(sets.hint("merge"), "node"))
     large = members.groupBy("circle").agg(_block_count(sets).alias("blocks")).where("blocks > 1")
     members = lookup_join(members, large, ["circle"], "left").fillna({"blocks": 1})
     wanted = _with_partners(members.where("blocks = 1"), similarity).unionByName(members.where("blocks > 1"))
@@ -56,19 +64,22 @@ def similarity_links(sets: DataFrame, fetch: Fetch, similarity: Similarity) -> D
     own_blocks = F.when(is_hub, F.sequence(F.lit(0), last_block)).otherwise(F.array(_block_among(F.col("blocks"))))
     dealt = members.withColumn("block", F.explode(own_blocks)).withColumns({"root": F.col("node"), "side": F.lit(0)})
     forest = materialize(_linked(dealt, ["circle", "block"], similarity))
-    edges = forest.select("node", "root")
-    if not (strays := forest.where("blocks > 1 AND root != circle")).isEmpty():
-        unsettled = lookup_join(forest.distinct(), strays.select("circle").distinct(), ["circle"], "semi")
-        members = materialize(members.join(unsettled.hint("merge"), ["node", "circle", "blocks"]))
-        edges = edges.union(_stray_links(members, similarity).select("node", "root"))
-    return edges.toDF("a", "b")
+    edges = forest.select("node", "root").toDF("a", "b")
+    if forest.where("blocks > 1 AND root != circle").isEmpty():
+        return edges
+    members = materialize(members.join(_unsettled(forest, edges).hint("merge"), MEMBER))
+    return edges.union(_stray_links(members, similarity).select("node", "root"))
 
 
-def _circles(sets: DataFrame, band_registers: int) -> DataFrame:
-    """Every ``node`` that shares a band with another, and each ``circle`` that it is in, named by the hub."""
+def _band_buckets(sets: DataFrame, band_registers: int) -> DataFrame:
+    """Every ``node`` with the ``bucket`` of each of its bands."""
     width = REGISTER_BYTES * band_registers
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, width)).alias("bucket")
-    entries = sets.withColumn("band", each_index(BUCKETS // band_registers)).select("node", bucket)
+    return sets.withColumn("band", each_index(BUCKETS // band_registers)).select("node", bucket)
+
+
+def _circles(entries: DataFrame) -> DataFrame:
+    """Every ``node`` that shares a ``bucket`` with another, and each ``circle`` that it is in, named by the hub."""
     shared = materialize(group_sizes(entries, ["bucket"]).where("_rows > 1"))
     by_node = skewed_join(entries, shared, shared).groupBy("node")
     nodes = materialize(by_node.agg(F.sum("_rows").alias("company"), F.collect_list("bucket").alias("buckets")))
@@ -156,33 +167,95 @@ def _link_verified(
         link(root, tree[left[similar]], tree[right[similar]])
 
 
-def _stray_links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``_linked`` for every block of strays, with itself, the later blocks of strays and the hub's blocks."""
-    members = materialize(members.join(_loners(members, similarity).hint("merge"), ["circle", "node"], "anti"))
-    is_stray = F.col("root") != F.col("circle")
+def _several_trees() -> Column:
+    """An aggregate: whether a group has members that are not connected yet."""
+    return (F.min("root") != F.max("root")).alias("several_trees")
+
+
+def _unsettled(forest: DataFrame, edges: DataFrame) -> DataFrame:
+    """The members of the large circles that all ``edges`` together leave unconnected, with the ``root`` of each."""
+    members = forest.where("blocks > 1").select(*MEMBER).distinct()
+    labelled = members.join(connected_components(edges).hint("merge"), "node", "left")
+    rooted = materialize(labelled.select(*MEMBER, F.coalesce("label", "node").alias("root")))
+    divided = rooted.groupBy("circle").agg(_several_trees()).where("several_trees")
+    return lookup_join(rooted, divided, ["circle"], "semi")
+
+
+def _block_plans(members: DataFrame) -> DataFrame:
+    """For every part with strays: the root of its ``largest`` tree, and its blocks of ``strays`` and of ``settled``."""
+    largest = group_sizes(members, [*PART, "root"]).groupBy(*PART).agg(F.max_by("root", "_rows").alias("largest"))
+    parts = lookup_join(members.select(*PART, "root", "n_shingles"), largest, PART).groupBy(*PART, "largest")
+    is_stray = F.col("root") != F.col("largest")
     counts = _block_count(members, is_stray).alias("strays"), _block_count(members, ~is_stray).alias("settled")
-    members = lookup_join(members, members.groupBy("circle").agg(*counts).where("strays > 0"), ["circle"])
+    return parts.agg(*counts).where("strays > 0")
+
+
+def _in_parts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every member once for each ``part`` with strays that it is in, with the ``_block_plans`` of that part."""
+    whole = members.withColumn("part", F.col("circle"))
+    is_crowded = F.col("strays") > FEW_BLOCKS
+    plans, n_crowded = checkpoint_counted(_block_plans(whole), is_crowded)
+    undivided = lookup_join(whole, plans.where(~is_crowded), PART)
+    if not n_crowded:
+        return undivided
+    crowded = lookup_join(members, plans.where(is_crowded).select("circle"), ["circle"], "semi")
+    parts = _circles(_rare_shingle_buckets(crowded, similarity)).select("node.*", F.col("circle.node").alias("part"))
+    divided = materialize(crowded.join(parts.hint("merge"), MEMBER))
+    return undivided.unionByName(lookup_join(divided, _block_plans(divided), PART))
+
+
+def _stray_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``_linked`` for every block of strays, with itself and with the other blocks of its part."""
+    members = materialize(members.join(_loners(members, similarity).hint("merge"), MEMBER, "anti"))
+    members, is_stray = _in_parts(members, similarity), F.col("root") != F.col("largest")
     strays, settled, block, other = map(F.col, ["strays", "settled", "block", "other"])
     own_block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled))
     others = F.sequence(F.lit(0), strays + F.when(is_stray, settled).otherwise(0) - 1)
     dealt = members.withColumn("block", own_block).withColumn("other", F.explode(others))
     tile = {"low": F.least(block, other), "high": F.greatest(block, other), "side": (block > other).cast("int")}
-    return _linked(dealt.withColumns(tile), ["circle", "low", "high"], similarity)
+    return _linked(dealt.withColumns(tile), [*PART, "low", "high"], similarity)
 
 
-def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``circle`` and ``node`` of the members that share too few shingles with all the others together."""
+def _holders(members: DataFrame, summaries: Sequence[str], fields: str) -> DataFrame:
+    """For every ``circle`` and ``shingle`` in a block of members, Arrow ``summaries`` of the nodes that have it."""
 
-    def owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets = ShingleSets.from_arrow(block["shingles"])
             rows = block.drop_columns("shingles").take(sets.owners).append_column("shingle", [sets.hashes.view("i8")])
-            ends = rows.group_by(["circle", "shingle"], use_threads=False).aggregate([("node", "min"), ("node", "max")])
-            yield from ends.to_batches()
+            by_shingle = rows.group_by(["circle", "shingle"], use_threads=False)
+            yield from by_shingle.aggregate([("node", summary) for summary in summaries]).to_batches()
 
-    schema = "circle long, shingle long, node_min long, node_max long"
-    shingles = members.select("circle", "node", "shingles").mapInArrow(owners, schema).groupBy("circle", "shingle")
+    return members.select(*MEMBER, "shingles").mapInArrow(summarize, f"circle long, shingle long, {fields}")
+
+
+def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``circle`` and ``node`` of the members that share too few shingles with all the others together."""
+    shingles = _holders(members, ["min", "max"], "node_min long, node_max long").groupBy("circle", "shingle")
     private = shingles.agg(F.min("node_min").alias("node"), F.max("node_max").alias("last")).where("node = last")
-    counted = group_sizes(private, ["circle", "node"]).join(members.hint("merge"), ["circle", "node"])
+    counted = group_sizes(private, MEMBER).join(members.hint("merge"), MEMBER)
     size = F.col("n_shingles")
-    return counted.where(~similarity.reached(size - F.col("_rows"), size)).select("circle", "node")
+    return counted.where(~similarity.reached(size - F.col("_rows"), size)).select(*MEMBER)
+
+
+def _rare_shingle_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members, as the struct ``node``, in such a way that any two that are similar but unconnected share a ``bucket``.
+
+    Each set is ordered from the shingle that is rarest in its circle to the most common. Two sets can only share
+    the first shingle that both have and the *rest* that follows it, so a set enters the bucket of a shingle only
+    while that rest is long enough (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+    """
+    held = materialize(_holders(members, ["list"], "node_list array<long>"))
+    counts = held.groupBy("circle", "shingle").agg(F.sum(F.size("node_list")).alias("holders")).where("holders > 1")
+    shared = lookup_join(held, counts, ["circle", "shingle"]).withColumn("node", F.explode("node_list"))
+    from_the_end = F.row_number().over(Window.partitionBy(*MEMBER).orderBy(F.desc("holders"), "shingle"))
+    ranked = shared.select(*MEMBER, "shingle", from_the_end.cast("long").alias("rest"))
+    rest, size = F.col("rest"), F.col("n_shingles")
+    early = ranked.join(members.hint("merge"), MEMBER).where(similarity.reached(rest, size))
+    # An intersection is at most the mean of the two rests, so the surpluses of a linked pair add up to 0 or more.
+    surplus = similarity.surplus(rest, 2 * size - rest).alias("surplus")
+    bucket = F.xxhash64("circle", "shingle").alias("bucket")
+    entries = materialize(early.select(F.struct(*MEMBER).alias("node"), bucket, "root", surplus))
+    buckets = entries.groupBy("bucket").agg(F.max("surplus").alias("best"), _several_trees())
+    promising = lookup_join(entries, buckets.where("several_trees AND best >= 0"), ["bucket"])
+    return materialize(promising.where("surplus + best >= 0").select("node", "bucket"))

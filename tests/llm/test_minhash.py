@@ -1,6 +1,7 @@
 """HyperMinHash against its definition, and the groups against all pairs of full sets. The texts are made up."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from ballspark.llm.hyperminhash import (
 from ballspark.llm.minhash import drop_similar, similar_groups
 from ballspark.llm.texts import offsets_of
 from tests.conftest import limited
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, with_shuffle_bytes
 from tests.llm.brute_force import jaccard_groups
 from tests.llm.corpora import doc_table, odd_rows
 
@@ -97,6 +98,45 @@ def test_large_circles_lose_no_link(spark):
         assert_rows(similar_groups(doc_table(spark, rows), 3, 0.85), expected)
 
 
+def template_pages(count):
+    """Pairs of near copies, each at a similarity of 0.82 to all other pages, and the group of every page."""
+    texts = [words("t", 110) + words(f"topic{page // 2}.", 11) + [f"page{page}"] for page in range(count)]
+    return texts, [page - page % 2 for page in range(count)]
+
+
+def two_versions(count):
+    """Two large groups of near copies at a similarity of 0.82 to each other, and the group of every page."""
+    texts = [words("t", 110) + words(f"version{page % 2}.", 11) + [f"page{page}"] for page in range(count)]
+    return texts, [page % 2 for page in range(count)]
+
+
+@pytest.mark.parametrize("corpus", [template_pages, two_versions])
+def test_texts_just_below_the_threshold_are_not_compared_pair_by_pair(spark, corpus, tmp_path):
+    def grouped(texts):
+        return similar_groups(doc_table(spark, list(enumerate(map(" ".join, texts)))), 3, 0.85).collect()
+
+    shuffled = []
+    for texts, firsts in (corpus(600), corpus(2400)):
+        with limited(spark, task_rows=10_000):
+            found, size = with_shuffle_bytes(spark, partial(grouped, texts), tmp_path)
+        assert_rows(found, [(page, 120, first) for page, first in enumerate(firsts)])
+        shuffled.append(size)
+    assert shuffled[1] < 5.5 * shuffled[0], shuffled
+
+
+@pytest.mark.parametrize("percent", [70, 85])
+def test_parts_lose_no_link_between_sets_of_different_sizes(spark, percent):
+    """Pages of one template, cut short or not, each with up to three of a few dozen shared passages."""
+    draw = random.Random(percent)
+    passages = [words(f"passage{number}.", draw.randrange(4, 100 - percent)) for number in range(60)]
+    texts = [sum(draw.sample(passages, draw.randint(1, 3)), words("t", draw.randint(52, 60))) for _ in range(500)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = jaccard_groups(rows, 3, percent)
+    assert 20 < len({row[2] for row in expected}) < 480
+    with limited(spark, task_rows=2000, broadcast_rows=20):
+        assert_rows(similar_groups(doc_table(spark, rows), 3, percent / 100), expected)
+
+
 def test_one_row_of_each_group_stays(spark, tiny_limits):
     near = {number: " ".join(words("w", 60) + [f"end{number}"]) for number in range(10, 50)}
     docs = doc_table(spark, [*near.items(), (10, near[10]), (1, None), (2, ""), (3, "other")], clashing=True)
