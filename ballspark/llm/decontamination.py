@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
-from ballspark.functions.columns import evaluated_once
+from ballspark.functions.columns import array_literal, evaluated_once
 from ballspark.limits import Limits
-from ballspark.llm.documents import KEY, attach, doc_id_of, join_side, key_columns, measured, unused_name
+from ballspark.llm.documents import KEY, attach, doc_id_of, key_columns, measured, unused_name
 from ballspark.llm.storage import materialize
 from ballspark.operators.partitioning import group_sizes, lookup_join, skewed_join
 
@@ -58,9 +58,18 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_item_words: int = 1
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no item."""
+    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no item.
+
+    If the contaminated documents are too many to broadcast, only the rows that pass a Bloom filter of their ids
+    are shuffled to meet them.
+    """
     matches = _matches(docs, benchmark, shingle_words, threshold, min_item_words)
-    return attach(docs, join_side(matches.select(*KEY).distinct()), unused_name(docs), "anti")
+    contaminated, fits = measured(matches.select(*KEY).distinct())
+    if fits:
+        return attach(docs, F.broadcast(contaminated), unused_name(docs), "anti")
+    own, wanted = F.xxhash64(key_columns()[0]), contaminated.select(F.xxhash64("id"))
+    doubtful = attach(_screened(docs, own, wanted), contaminated.hint("merge"), unused_name(docs), "anti")
+    return _screened(docs, own, wanted, "anti").union(doubtful)
 
 
 def _matches(
@@ -77,7 +86,7 @@ def _matches(
     widths = [width for (width,) in items.select("width").distinct().collect()] or [shingle_words]
 
     candidates = materialize(_candidates(docs, _sketches(items, threshold), widths))
-    return _with_item_facts(materialize(_verified(docs, candidates, items)), named.drop("words"), "item")
+    return _with_item_facts(materialize(_verified(docs, candidates, items, widths)), named.drop("words"), "item")
 
 
 def _with_item_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -137,22 +146,26 @@ def _candidates(docs: DataFrame, sketches: DataFrame, widths: list[int]) -> Data
     # Hashing skips nulls, so a shingle that runs off the end only repeats a shorter one.
     hashes = [F.xxhash64(*(F.get("words", F.col("at") + word) for word in range(width))) for width in widths]
     shingles = places.select(*KEY, (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"))
-    hits = _with_item_facts(materialize(_screened(shingles, sketches).distinct()), sketches, "hash")
+    passed = materialize(_screened(shingles, F.col("hash"), sketches.select("hash")).distinct())
+    hits = _with_item_facts(passed, sketches, "hash")
     counts = hits.groupBy(*KEY, "item", "width", "sure_hits").count()
     return counts.where("count >= sure_hits").select(*KEY, "item", "width")
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """The candidates that share enough shingles, compared as text, with ``n_shingles`` and ``n_shared``.
 
     Both sides meet by document and shingle. So a page that reprints a whole benchmark is read once, not once
-    for each item, and neither such a page nor an item that many pages quote falls to one task.
+    for each item, and neither such a page nor an item that many pages quote falls to one task. The texts to read
+    again are chosen by a Bloom filter, so none is shuffled, however many candidates there are.
     """
-    suspects = attach(docs, join_side(candidates.drop("item").distinct()), "suspect", "inner")
-    suspects = suspects.select("suspect.*", evaluated_once(_words()).alias("words"))
-    listed, hashed = F.explode("shingles").alias("shingle"), F.xxhash64("shingle").alias("hash")
-    held = suspects.select(*KEY, F.explode(_shingles()).alias("shingle")).select("*", hashed)
-    held = _screened(held, items.select(listed).select(hashed)).drop("hash").distinct()
+    at_every_width = docs.select(*key_columns(), "text", F.explode(array_literal(widths, "int")).alias("width"))
+    suspect = F.xxhash64("id", "width")
+    suspects = _screened(at_every_width, suspect, candidates.select(suspect))
+    suspects = suspects.select(*KEY, "width", evaluated_once(_words()).alias("words"))
+    listed, hashed = F.explode("shingles").alias("shingle"), F.xxhash64("shingle")
+    held = suspects.select(*KEY, F.explode(_shingles()).alias("shingle"))
+    held = _screened(held, hashed, items.select(listed).select(hashed)).distinct()
     asked = _with_item_facts(candidates, items.drop("words", "width"), "item")
     asked = asked.select(*KEY, "item", "n_shingles", "needed", listed)
     shared = asked.join(held.hint("merge"), [*KEY, "shingle"], "semi")
@@ -160,12 +173,21 @@ def _verified(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataF
     return counts.where("n_shared >= needed").drop("needed")
 
 
-def _screened(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles whose ``hash`` passes a Bloom filter of the wanted ones, so that few are shuffled.
+def _screened(rows: DataFrame, own: Column, wanted: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose ``own`` hash passes a Bloom filter of the ``wanted`` ones, or with "anti" all other rows.
 
     The filter is a table of at most ``broadcast_rows`` words, in one of which a hash sets three bits.
     """
-    slot = F.pmod(F.shiftright("hash", 18), Limits.of(wanted).broadcast_rows)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("word"))
-    return shingles.join(F.broadcast(words), (slot == F.col("slot")) & (F.col("word").bitwiseAND(bits) == bits), "semi")
+
+    def slot(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 18), Limits.of(wanted).broadcast_rows)
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    theirs, name = F.col("hash"), unused_name(rows)
+    words = wanted.toDF("hash").groupBy(slot(theirs).alias("slot")).agg(F.bit_or(bits(theirs)).alias("word"))
+    passes = (slot(own) == F.col(name)["slot"]) & (F.col(name)["word"].bitwiseAND(bits(own)) == bits(own))
+    return rows.join(F.broadcast(words.select(F.struct("*").alias(name))), passes, how)

@@ -55,12 +55,6 @@ def measured(df: DataFrame, payload_bytes: Column | int = 0) -> tuple[DataFrame,
     return stored, (size.get["bytes"] or 0) <= Limits.of(df).broadcast_rows * ROW_BYTES
 
 
-def join_side(df: DataFrame) -> DataFrame:
-    """Store a table of narrow rows and mark it for a broadcast join if its size allows, else for a merge join."""
-    stored, fits = measured(df)
-    return F.broadcast(stored) if fits else stored.hint("merge")
-
-
 def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Add to ``docs`` the struct column ``name`` with their row of ``facts``, which has at most one per key."""
     same_key = [own == F.col(name)[part] for own, part in zip(key_columns(), KEY, strict=True)]

@@ -8,7 +8,8 @@ import pytest
 from ballspark.llm import queries
 from ballspark.llm.decontamination import drop_contaminated, find_contamination
 from ballspark.operators.partitioning import small_table
-from tests.helpers import assert_rows
+from tests.conftest import limited
+from tests.helpers import assert_rows, with_shuffle_bytes
 from tests.llm.corpora import ODD_TEXTS, doc_table, odd_rows, prose, read_rows
 
 
@@ -70,6 +71,20 @@ def test_a_page_that_reprints_thousands_of_items(spark):
     assert_rows(find_contamination(docs, item_table(spark, items)), expected)
 
 
+def test_clean_texts_are_not_shuffled_when_the_matches_are_too_many_to_broadcast(spark, tmp_path):
+    draw, item = random.Random(0), prose(1, 12)
+    rows = [(doc_id, draw.randbytes(3000).hex(" ", 30) + f" {item}" * (doc_id % 10 == 0)) for doc_id in range(1000)]
+    doc_table(spark, rows).write.parquet(f"{tmp_path}/docs")
+
+    def clean():
+        return drop_contaminated(spark.read.parquet(f"{tmp_path}/docs"), item_table(spark, [(1, item)])).collect()
+
+    with limited(spark, broadcast_rows=50):
+        kept, shuffled = with_shuffle_bytes(spark, clean, tmp_path)
+    assert_rows(kept, [row for row in rows if row[0] % 10])
+    assert shuffled < sum(len(text) for _, text in rows) / 5
+
+
 def test_odd_rows(spark, either_route):
     rows, ending = odd_rows(), " ".join(prose(3, 120_000).split()[-12:])
     items = [(1, ending), (1, ending), (2, ending), (None, prose(2, 20)), (3, prose(4, 30)), (3, "ab " * 9)]
