@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Thousands of tiny jobs end before an optimizing compiler or a large young heap would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

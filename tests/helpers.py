@@ -3,7 +3,10 @@
 import json
 import math
 import random
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -106,6 +109,41 @@ def with_shuffle_bytes(spark, action, folder):
     return result, sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
+@contextmanager
+def losing_shuffles(spark, every):
+    """Make Spark lose all shuffle output, as it does with an executor, once in ``every`` so many jobs."""
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+    jobs, outputs = context.dagScheduler().numTotalJobs, context.env().mapOutputTracker()
+
+    def lose_output():
+        last_loss = jobs()
+        while not finished.wait(0.005):
+            if (job := jobs()) >= last_loss + every:
+                outputs.removeOutputsOnExecutor("driver")
+                last_loss = job
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_output)
+        try:
+            yield
+        finally:
+            finished.set()
+        losses.result()
+
+
+def assert_survives_lost_shuffles(spark, query, folder):
+    """A query gives the same rows under losses, which get more frequent until one hits output that is still needed."""
+    expected, written_once = with_shuffle_bytes(spark, lambda: rows_of(query()), folder)
+    assert expected
+    for every in (3, 2, 1):
+        with losing_shuffles(spark, every):
+            found, written = with_shuffle_bytes(spark, lambda: rows_of(query()), folder)
+        assert_rows(found, expected)
+        if written > written_once:
+            return
+    raise AssertionError("nothing had to be computed again")
+
+
 def rows_of(table):
     return [tuple(row) for row in (table.collect() if isinstance(table, DataFrame) else table)]
 
