@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ballspark.checkpoints import checkpoint
-from ballspark.kernels.arrays import axes_reader, group_rows, whole_runs
+from ballspark.kernels.arrays import axes_reader, blocks, group_rows, to_vectors
+from ballspark.kernels.distances import slabs
 from ballspark.limits import shuffle_partitions
 from ballspark.operators.partitioning import group_sizes, schema_with
 from ballspark.operators.ranking import first_rows
@@ -39,6 +42,7 @@ def pick_per_group(
     """The points that ``choose`` picks from each group, given in ``order``, with the further ``fields``.
 
     Every group must fit into a task. Python gets many groups at a time, so that tiny ones cost little.
+    Of a long one it keeps only the numbers, and lets go of them before it gathers the next.
     If the only key counts ``numbered`` groups, they are dealt out in turn instead of by hash.
     """
     kept = [*keys, "point_id", "coords"]
@@ -46,16 +50,11 @@ def pick_per_group(
     arrow_schema = to_arrow_schema(schema)
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_runs(batches, "_run"):
-            amounts, places = block[amount].to_numpy(), block["_place"].to_numpy()
-            axes_of, found = axes_reader(block["coords"]), []
-            for rows in group_rows(block, ["_run", *keys]):
-                rows = rows[places[rows].argsort()]
-                picks, *columns = choose(axes_of(rows), amounts[rows])
-                found.append((rows[picks], *columns))
-            picked, *columns = map(np.concatenate, zip(*found, strict=True))
-            added = [pa.array(column, from_pandas=True) for column in columns]
-            table = pa.table([*block.select(kept).take(picked).columns, *added], arrow_schema.names)
+        for names, gathered in _whole_groups(batches, ["_run", *keys], amount):
+            ids, coords, *columns = zip(*(_choose_from(pieces, choose) for pieces in gathered), strict=True)
+            named = names.take(np.repeat(np.arange(len(ids)), [len(own) for own in ids])).select(keys)
+            added = [pa.array(np.concatenate(column), from_pandas=True) for column in columns]
+            table = pa.table([*named.columns, *map(pa.concat_arrays, (ids, coords)), *added], arrow_schema.names)
             yield from table.cast(arrow_schema).to_batches()
 
     run = F.col(keys[0]) if numbered else F.xxhash64(F.lit(0), *keys)
@@ -65,6 +64,62 @@ def pick_per_group(
     return placed.sortWithinPartitions("_run").mapInArrow(pick, schema)
 
 
+class _Piece(NamedTuple):
+    """The rows that one group has in one block, copied so that they do not keep the block alive."""
+
+    ids: pa.Array
+    places: np.ndarray
+    amounts: np.ndarray
+    axes: np.ndarray
+
+
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], amount: str
+) -> Iterator[tuple[pa.Table, list[list[_Piece]]]]:
+    """For a partition sorted by ``_run``, the keys and the pieces of its groups, as soon as their run has ended."""
+    names, pieces = None, []
+
+    def release(count: int) -> tuple[pa.Table, list[list[_Piece]]]:
+        groups = group_rows(names.slice(0, count), keys)
+        gathered = [[pieces[at] for at in own] for own in groups]
+        del pieces[:count]
+        return names.take([own[0] for own in groups]), gathered
+
+    for block in blocks(batches):
+        members = sorted(group_rows(block, keys), key=itemgetter(0))
+        pieces.extend(_cut(block, members, amount))
+        heads = block.select(keys).take([rows[0] for rows in members])
+        names = heads if names is None else pa.concat_tables([names, heads]).combine_chunks()
+        runs = names["_run"].to_pylist()
+        if ended := runs.index(runs[-1]):
+            yield release(ended)
+            names = names.slice(ended)
+    if pieces:
+        yield release(len(pieces))
+
+
+def _cut(block: pa.Table, members: Iterable[np.ndarray], amount: str) -> list[_Piece]:
+    ids, axes_of = block["point_id"].combine_chunks(), axes_reader(block["coords"])
+    places, amounts = block["_place"].to_numpy(), block[amount].to_numpy()
+    return [_Piece(ids.take(rows), places[rows], amounts[rows], axes_of(rows)) for rows in members]
+
+
+def _choose_from(pieces: list[_Piece], choose: Chooser) -> tuple[Sequence, ...]:
+    """The ids, coordinates and further columns of a group's picks. This empties ``pieces``, to free them early."""
+    ids, places, amounts, axes = zip(*pieces, strict=True)
+    pieces.clear()
+    axes = np.concatenate(axes, axis=1)
+    amounts = np.concatenate(amounts)
+    places = np.concatenate(places)
+    order = places.argsort()
+    del places
+    amounts = amounts[order]
+    for some in slabs(*axes.shape):
+        axes[some] = axes[some].take(order, 1)
+    picks, *columns = choose(axes, amounts)
+    return pa.concat_arrays(ids).take(order[picks]), to_vectors(axes[:, picks]), *columns
+
+
 def split_large_groups(
     points: DataFrame, keys: Sequence[str], max_rows: int, batch_size: int
 ) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:

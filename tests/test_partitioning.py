@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -70,6 +71,52 @@ def test_groups_arrive_whole_and_in_order_however_blocks_cut_them(spark):
     assert_rows(picks, table.groupBy("key").agg(F.min("point_id"), F.min("coords"), F.sum("weight")))
 
 
+def test_long_groups_that_hash_alike_stay_apart_and_keep_their_ids(spark):
+    # Nulls do not enter a hash, so (1, null) and (null, 1) share one.
+    keys = "if(id % 2 = 0, 1, NULL) AS a", "if(id % 2 = 1, 1, NULL) AS b", "double('nan') AS c"
+    point_id, coords = f"nullif(id, 0) + {2**62} AS point_id", "array_repeat(double(id), int(1 + id % 2)) AS coords"
+    table = spark.range(150_000).selectExpr("id", point_id, coords, "1D AS weight", *keys)
+
+    def first_two(axes, weights):
+        return [0, 1], [weights.sum()] * 2
+
+    picks = pick_per_group(table, ["a", "b", "c"], F.col("id"), first_two, "size double").where("isnan(c)").drop("c")
+    even = [(1, None, None, [0.0]), (1, None, 2**62 + 2, [2.0])]
+    odd = [(None, 1, 2**62 + 1, [1.0, 1.0]), (None, 1, 2**62 + 3, [3.0, 3.0])]
+    assert_rows(picks, [(*row, 75_000.0) for row in even + odd])
+
+
+def test_a_task_holds_one_long_group_at_a_time_and_few_copies_of_it(spark, monkeypatch):
+    size, columns = 400_000, ("id AS point_id", "array_repeat(double(id), 3) AS coords", "1D AS weight")
+    table = spark.range(3 * size).selectExpr(*columns, "int(id % 3) AS key")
+    peak, map_in_arrow = spark.sparkContext.accumulator(0), type(table).mapInArrow
+
+    def map_measured(rows, work, schema):
+        def measured(batches):
+            start, arrow_bytes = pa.total_allocated_bytes(), 0
+            tracemalloc.start()
+            try:
+                for batch in work(batches):
+                    arrow_bytes = max(arrow_bytes, pa.total_allocated_bytes() - start)
+                    yield batch
+                peak.add(arrow_bytes + tracemalloc.get_traced_memory()[1])
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, measured, schema)
+
+    def first_point(axes, weights):
+        return [0], [weights.sum()]
+
+    monkeypatch.setattr(type(table), "mapInArrow", map_measured)
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        picks = pick_per_group(table, ["key"], F.col("point_id"), first_point, "size double", numbered=3)
+        assert_rows(picks, [(key, key, [float(key)] * 3, float(size)) for key in range(3)])
+    # A point has six numbers: its id, its place in the order, its weight and three coordinates.
+    group_bytes = size * 6 * 8
+    assert group_bytes / 2 < peak.value < 2 * group_bytes
+
+
 def test_first_rows_pass_a_middle_layer_on_a_large_cluster(spark, skewed, tiny_limits):
     with configured(spark, {"spark.sql.shuffle.partitions": 400}):
         first = ranking.first_rows(skewed, [F.desc("value"), "row"], 30)
