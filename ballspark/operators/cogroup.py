@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ballspark.checkpoints import checkpoint_counted
 from ballspark.limits import Limits
@@ -30,11 +31,14 @@ class TiledRows:
         """Whether no tile has to be split, even if it holds all rows and gets so many visitors."""
         return visitors + self.count <= self.limits.small_rows
 
-    def meet(self, visits: DataFrame, count: int, work: TileWork, schema: str, outer: bool = False) -> DataFrame:
-        """Run ``work`` on each ``tile`` of the ``count`` stored visits; on those without members only if ``outer``.
+    def meet(
+        self, visits: DataFrame, count: float, work: TileWork, schema: StructType | str, outer: bool = False
+    ) -> DataFrame:
+        """Run ``work`` on each ``tile`` of up to ``count`` visits; on those without members only if ``outer``.
 
         A tile with too many visitors is repeated in several lanes, each with a share of them, and
         one with too many members is cut into parts, each of which sees every visitor of its lane.
+        The visits are read twice for that, so store them if they are costly to compute.
         """
         if self.has_room_for(count):
             visitors, members = (group_over_tasks(side, ["tile"], "tile") for side in (visits, self.rows))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint, checkpoint_counted
@@ -28,7 +28,7 @@ from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import Boxes, PointTree, Splits
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.cogroup import TiledRows, TileWork
-from ballspark.operators.partitioning import hash_sample, hash_share, skewed_join
+from ballspark.operators.partitioning import hash_sample, hash_share, schema_with, skewed_join
 from ballspark.operators.points import by_location, dimension_of
 
 SAMPLES_PER_TILE = 16
@@ -37,6 +37,8 @@ SMALLEST_TILE = 512
 MOST_SUB_TILES = 32
 # With fewer samples per sub-tile, the nearest of them is so far off that it leaves a query several to visit.
 DENSE_SAMPLES = 128
+# With fewer members along each axis of a sub-tile, most points are about as close to a cut as to a member.
+WIDE_TILE = 8
 
 ANSWER_FIELDS = "point_id long, squared double, nearest_id long"
 
@@ -110,6 +112,12 @@ class Tiling:
         sizes = pa.table({"tile": np.arange(len(self.sizes)), "size": self.sizes})
         return self.locations.sparkSession.createDataFrame(sizes)
 
+    @property
+    def tiled_rows(self) -> TiledRows:
+        """The locations in their sub-tiles, ready to meet visitors."""
+        sizes = self.size_table if self.fine_splits is self.splits else None
+        return TiledRows(self.stored, self.count, self.limits, sizes)
+
     def join(
         self,
         queries: DataFrame,
@@ -139,7 +147,7 @@ class Tiling:
 
         fields = ", ".join(filter(None, ["point_id long, coords array<double>, tile long, reach double", carried]))
         visits = queries.withColumn("point_id", F.col("point_id").cast("long")).mapInArrow(route, fields)
-        tiled = TiledRows(self.stored, self.count, self.limits, self.size_table if fine_splits is self.splits else None)
+        tiled = self.tiled_rows
         if tiled.has_room_for(most_visitors):
             return tiled.meet(visits, most_visitors, work, schema, outer)
         return tiled.meet(*checkpoint_counted(visits), work, schema, outer)
@@ -196,10 +204,28 @@ def _directory(
 
 
 def with_nearest_member(points: DataFrame, tiling: Tiling) -> DataFrame:
-    """Add to every row the ``nearest_id`` and ``distance`` of ``nearest_members``, from one search per location."""
-    places, count = checkpoint_counted(_merged(points.withColumn("_rows", F.lit(1)), ["_rows"]))
-    found = places.join(nearest_members(places, tiling, count), "point_id").drop("point_id", "_rows")
-    return skewed_join(points, checkpoint(found), places.drop("point_id"), width=dimension_of(places))
+    """Add to every row the ``nearest_id`` and ``distance`` of ``nearest_members``.
+
+    A row is shuffled once, to its own tile, and takes its answer along from there. Only the rows that are as close
+    to a cut as to that answer are searched further. This needs tiles that are wide, and that a task sees whole.
+    """
+    is_wide = tiling.count >= len(tiling.fine_splits.axis) * WIDE_TILE ** dimension_of(points)
+    if not is_wide or tiling.sizes.max() > tiling.limits.task_rows:
+        return _with_answers_by_location(points, tiling)
+    at_home = checkpoint(_answers_at_home(points, tiling))
+    settled = at_home.where("_settled").select(*points.columns, "nearest_id", F.sqrt("_squared").alias("distance"))
+    unsettled = at_home.where("NOT _settled").select(*points.columns, "_squared")
+    searched = _with_answers_by_location(unsettled, tiling, F.min("_squared").alias("squared"))
+    return settled.unionByName(searched.drop("_squared"))
+
+
+def _with_answers_by_location(points: DataFrame, tiling: Tiling, *bound: Column) -> DataFrame:
+    """``with_nearest_member`` by one search per location, within the aggregate ``bound`` if there is one."""
+    places = by_location(points, F.count("*").alias("_rows"), *bound)
+    places, count = checkpoint_counted(places.withColumn("point_id", F.monotonically_increasing_id()))
+    found = places.select("point_id", "coords").join(nearest_members(places, tiling, count), "point_id")
+    sizes = places.select("coords", "_rows")
+    return skewed_join(points, checkpoint(found.drop("point_id")), sizes, width=dimension_of(places))
 
 
 def nearest_members(queries: DataFrame, tiling: Tiling, count: int, elsewhere: bool = False) -> DataFrame:
@@ -209,13 +235,17 @@ def nearest_members(queries: DataFrame, tiling: Tiling, count: int, elsewhere: b
     if there is no other. The nearest sampled member bounds the search, and so the tiles to visit.
 
     The sample is bounded, so it thins out as the table grows. A query then searches its own tile first, and
-    travels on only if a cut lies no farther off than what it found there.
+    travels on only if a cut lies no farther off than what it found there. Queries that have been there already
+    bring that distance along, as the column ``squared``.
     """
-    queries = queries.select("point_id", "coords")
-    if tiling.sample.num_rows >= min(tiling.count, DENSE_SAMPLES * len(tiling.fine_splits.axis)):
-        found = _answers_within(queries.withColumn("squared", F.lit(math.inf)), tiling, elsewhere, count)
+    located = queries.select("point_id", "coords")
+    if "squared" in queries.columns:
+        found = _answers_within(queries.select("point_id", "coords", "squared"), tiling, elsewhere, count)
+    elif tiling.sample.num_rows >= min(tiling.count, DENSE_SAMPLES * len(tiling.fine_splits.axis)):
+        found = _answers_within(located.withColumn("squared", F.lit(math.inf)), tiling, elsewhere, count)
     else:
-        at_home = checkpoint(_answers_at_home(queries, tiling, elsewhere, count))
+        answers = ["point_id", "_squared AS squared", "nearest_id", "if(_settled, NULL, coords) AS coords"]
+        at_home = checkpoint(_answers_at_home(located, tiling, elsewhere, count).selectExpr(*answers))
         unsettled = at_home.where("coords IS NOT NULL").drop("nearest_id")
         found = at_home.drop("coords").union(_answers_within(unsettled, tiling, elsewhere))
     best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
@@ -235,21 +265,22 @@ def _answers(visitors: pa.Table, members: pa.Table, elsewhere: bool, bound: np.n
     return pa.table({"point_id": visitors["point_id"], "squared": squares, "nearest_id": nearest_ids})
 
 
-def _answers_at_home(queries: DataFrame, tiling: Tiling, elsewhere: bool, count: int) -> DataFrame:
-    """The answers of each query's own sub-tile, with its ``coords`` if another may have one as good, or else null."""
-    splits, fine_splits = tiling.splits, tiling.fine_splits
-
-    def visit(block: pa.Table) -> Iterator[dict]:
-        # A negative reach crosses no cut, not even one that runs through the query.
-        yield {"row": np.arange(block.num_rows), "tile": splits.leaf_of(to_axes(block["coords"])), "reach": -1.0}
+def _answers_at_home(rows: DataFrame, tiling: Tiling, elsewhere: bool = False, count: float = math.inf) -> DataFrame:
+    """Add the answer of each row's own sub-tile: ``nearest_id``, ``_squared``, and ``_settled`` if no other can tie."""
+    fine_splits, names = tiling.fine_splits, rows.columns
+    # Further columns travel under names that cannot clash with those of the join.
+    aliases = [name if name in ("point_id", "coords") else f"_column{at}" for at, name in enumerate(names)]
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         found = _answers(visitors, members, elsewhere)
         settled = found["squared"].to_numpy() < fine_splits.clearance(to_axes(visitors["coords"]))
-        return found.append_column("coords", visitors["coords"].take(pa.array(np.arange(len(settled)), mask=settled)))
+        columns = [*visitors.select(aliases).columns, found["nearest_id"], found["squared"], settled]
+        return pa.table(columns, [*names, "nearest_id", "_squared", "_settled"])
 
-    schema = f"{ANSWER_FIELDS}, coords array<double>"
-    return tiling.join(queries, visit, search, schema, outer=True, most_visitors=count)
+    schema = schema_with(rows, names, "nearest_id long, _squared double, _settled boolean")
+    # A tile is cheaper to look up twice, for the count and for the shuffle, than the rows are to store with it.
+    visits = _with_tile(rows.toDF(*aliases), fine_splits)
+    return tiling.tiled_rows.meet(visits, count, search, schema, True)
 
 
 def _answers_within(queries: DataFrame, tiling: Tiling, elsewhere: bool, count: float = math.inf) -> DataFrame:

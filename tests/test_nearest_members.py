@@ -1,4 +1,6 @@
-"""The nearest-member search when the sample is thin, as it is for billions of points."""
+"""The nearest-member search that starts in a point's own tile, as it does for billions of points."""
+
+from datetime import date
 
 import numpy as np
 import pytest
@@ -8,12 +10,13 @@ from hypothesis import strategies as st
 from ballspark.kernels.boxes import PointTree
 from ballspark.kernels.distances import squared_matrix
 from ballspark.operators import tiles
-from ballspark.operators.centers import assign_nearest
+from ballspark.operators.centers import assign_nearest, with_nearest
 from ballspark.operators.cogroup import TiledRows
 from ballspark.operators.neighborhoods import nearest_neighbors
+from ballspark.operators.partitioning import small_table
 from tests import brute_force
 from tests.conftest import limited
-from tests.helpers import assert_rows, blobs, center_table, point_table
+from tests.helpers import assert_rows, blobs, center_table, point_table, with_shuffle_bytes
 
 # Every point has up to four neighbors at the same distance, and cuts run through whole rows of points.
 LATTICE = {(37 * i) % 400: (float(i % 20), float(i // 20)) for i in range(400)}
@@ -63,6 +66,47 @@ def test_searching_at_home_first_saves_most_visits(spark, visits, monkeypatch):
     assert at_home == 40_000 and abroad < in_one_pass / 4
 
 
+def test_points_are_shuffled_about_once_to_meet_many_sites(spark, tmp_path):
+    coords = "array(double(hash(id, 1)), double(hash(id, 2))) AS coords"
+    points = spark.range(100_000).selectExpr("id AS point_id", coords)
+    sites = spark.range(-4000, 0).selectExpr("id AS site_id", coords)
+
+    def assigned():
+        return assign_nearest(points, sites, "site_id").toArrow().sort_by("point_id")
+
+    expected = assigned()
+    _, once = with_shuffle_bytes(spark, lambda: points.repartition("point_id").toArrow(), tmp_path)
+    with limited(spark, broadcast_rows=1000):
+        found, written = with_shuffle_bytes(spark, assigned, tmp_path)
+    assert found.to_pydict() == expected.to_pydict()
+    assert written < 2 * once
+
+
+@pytest.mark.parametrize("task_rows", [1000, 150, 50], ids=["whole tiles", "sub-tiles", "tiles beyond a task"])
+def test_sites_across_a_cut_are_found_and_win_ties(spark, task_rows):
+    sites = {(37 * i) % 576: (float(i % 24), float(i // 24)) for i in range(576)}
+    between = {i: (i % 49 / 2 - 0.5, i // 49 / 2 - 0.5) for i in range(49 * 49)}
+    points = between | dict.fromkeys(range(-200, 0), (11.5, 11.5)) | {5000: (-1e7, 1e7)}
+    with limited(spark, broadcast_rows=8, tile_rows=150, task_rows=task_rows):
+        assigned = assign_nearest(point_table(spark, points), center_table(spark, sites))
+        assert_rows(assigned, brute_force.assigned(points, sites))
+
+
+@pytest.mark.parametrize("count", [0, 120])
+def test_odd_rows_and_further_columns_come_back_as_with_few_sites(spark, count):
+    rows = [
+        (i % 50 or None, [i % 40 / 2, i // 7 / 1], [None, "", "é"][i % 3], date(2024, 1, 1) if i % 2 else None, [i])
+        for i in range(count)
+    ]
+    schema = "point_id int, coords array<double>, tile string, part date, squared array<long>"
+    points, sites = small_table(spark, rows + rows[:9], schema), center_table(spark, LATTICE)
+    expected = with_nearest(points, sites)
+    with limited(spark, broadcast_rows=8, tile_rows=100):
+        found = with_nearest(points, sites)
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, expected)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-5, 5), st.floats(-1e6, 1e6)), min_size=1, max_size=40), st.integers(0, 4))
 def test_no_other_leaf_has_a_point_within_the_clearance(points, depth):
