Shuffle the purchases only once in buyer_suggestions

Symptom: buyer_suggestions wrote and read 425 MB of shuffle for 33 MB of input (4 million invoice lines).
Evidence: After the 63 MB distinct, the pairs were shuffled again for each grouping and join, and the join chain ran twice: two identical stages read 70 MB each.
Fix: Partition the purchases by customer once and keep that partitioning, joining only the size-checked part of each chart that buyers can reach. Buyers with many purchases stay spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1335 -> 932 s, shuffle 5.83 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.50 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 6641 -> 2690 s, shuffle 38.27 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 3.00 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1207 -> 772 s, shuffle 4.66 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.52 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballspark.arguments import require_integer
 from ballspark.checkpoints import checkpoint
-from ballspark.operators.partitioning import lookup_join, numbered_copies
-from ballspark.operators.popularity import count_buyers, distinct_pairs, with_popularity_rank
+from ballspark.limits import Limits, shuffle_partitions
+from ballspark.operators.partitioning import group_sizes, lookup_join, numbered_copies
+from ballspark.operators.popularity import count_buyers, distinct_pairs, filter_purchases, with_popularity_rank
 from ballspark.operators.ranking import top_per_group
+from ballspark.session import session_setting
+
+# Light buyers need so little of a chart that the charts of about this many countries can be broadcast to them.
+BROADCAST_CHARTS = 256
 
 
 def buyer_suggestions(transactions: DataFrame, count: int) -> DataFrame:
@@ -20,19 +28,62 @@ def buyer_suggestions(transactions: DataFrame, count: int) -> DataFrame:
 
     Buyers never meet the whole catalog: someone with n purchases finds their suggestions among the first
     n + ``count`` places of the country's chart, so the work stays in proportion to the purchases.
+
+    The purchases of light buyers are shuffled once, by customer, and the top of the charts comes to them. Those of
+    heavy buyers stay spread over all tasks. The transactions are read three times for that, so store them if they
+    are costly to compute.
     """
     require_integer("count", count, 1)
-    pairs = checkpoint(distinct_pairs(transactions, by=["country"]))
+    spark = transactions.sparkSession
+    light, heavy = _light_and_heavy(filter_purchases(transactions))
+    with _reusing_partitions(spark):
+        # Both steps of the aggregation run in the same task, which therefore gets half the usual share of rows.
+        by_buyer = light.repartition(2 * shuffle_partitions(light), "customer_id")
+        light_pairs = checkpoint(distinct_pairs(by_buyer, by=["country"]))
+    heavy_pairs = checkpoint(distinct_pairs(heavy, by=["country"]))
+    popularity = count_buyers(light_pairs.union(heavy_pairs).where("country IS NOT NULL"), ["country"])
+    chart = checkpoint(with_popularity_rank(popularity, "place", ["country"]))
+    with _reusing_partitions(spark):
+        for_light = _suggest(light_pairs, chart, count)
+    return for_light.union(_suggest(heavy_pairs, chart, count))
+
+
+def _light_and_heavy(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The purchases of the buyers who made few of them, and those of the others."""
+    few = Limits.of(purchases).broadcast_rows // BROADCAST_CHARTS
+    heavy = checkpoint(group_sizes(purchases, ["customer_id"]).where(F.col("_rows") > few).drop("_rows"))
+    return tuple(lookup_join(purchases, heavy, ["customer_id"], how) for how in ("anti", "semi"))
+
+
+@contextmanager
+def _reusing_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let checkpoints remember their partitioning, and joins make do with a partitioning by one of their keys."""
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+    ):
+        yield
+
+
+def _suggest(pairs: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The suggestions for some buyers, from all of their distinct ``pairs`` per country."""
     located = F.col("country").isNotNull()
-    chart = checkpoint(with_popularity_rank(count_buyers(pairs.where(located), ["country"]), "place", ["country"]))
     home = F.min(F.when(located, F.struct(-F.col("count"), "country")))["country"].alias("country")
-    baskets = pairs.groupBy("customer_id", "country").count().groupBy("customer_id")
+    baskets = checkpoint(pairs.groupBy("customer_id", "country").count()).groupBy("customer_id")
     buyers = checkpoint(baskets.agg(home, (F.sum("count") + count).alias("depth")).where(located))
 
     at_home = lookup_join(pairs.drop("country"), buyers, ["customer_id"])
-    taken = lookup_join(at_home, chart, ["country", "product_id"]).where("place <= depth")
-    free = numbered_copies(buyers, "depth", "place").join(taken, ["customer_id", "place"], "anti")
-    best = top_per_group(free, ["customer_id"], ["place"], count)
-    return lookup_join(best, chart, ["country", "place"]).select(
+    in_reach = _down_to(chart, buyers, "depth").drop("popularity")
+    placed = lookup_join(at_home, in_reach, ["country", "product_id"])
+    taken = checkpoint(placed.where("place <= depth").select("customer_id", "place"))
+    free = numbered_copies(buyers, "depth", "place").join(taken.hint("merge"), ["customer_id", "place"], "anti")
+    best = checkpoint(top_per_group(free.drop("depth"), ["customer_id"], ["place"], count))
+    return lookup_join(best, _down_to(chart, best, "place"), ["country", "place"]).select(
         "customer_id", "rank", "country", "product_id", "popularity"
     )
+
+
+def _down_to(chart: DataFrame, rows: DataFrame, place: str) -> DataFrame:
+    """Each country's chart down to the last ``place`` that any of its ``rows`` asks for."""
+    needed = rows.groupBy("country").agg(F.max(place).alias("last_place"))
+    return lookup_join(chart, needed, ["country"]).where("place <= last_place").drop("last_place")
