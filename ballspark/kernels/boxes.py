Let tiles overlap so that nearest_sites rarely searches twice

Symptom: Once the sites are too many to broadcast, nearest_sites goes from 6 CPU seconds and no shuffle (1 million points) to 161 s and 495 MB (10 million points, 300,000 sites).
Evidence: 863,000 points lay closer to the edge of their tile than to its nearest site, and went through a second search with its own groupings and joins.
Fix: Copy about one layer of sites across every cut, so that points near an edge are settled in their own tile, and store the few others once. Results stay exact; there is no overlap if a tile would outgrow a task.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1024 -> 526 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 3338 -> 1341 s, shuffle 9.44 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.81 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 369 -> 102 MB; with hot keys, at 1 GB of input CPU 916 -> 597 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -84,15 +84,44 @@ class Splits:
             node = 2 * node + (queries[self.axis[node], everyone] >= self.value[node])
         return node - leaves
 
-    def clearance(self, queries: np.ndarray) -> np.ndarray:
-        """The squared distance from each query to the nearest cut around its leaf. No other leaf has a nearer point."""
+    def clearance(self, queries: np.ndarray, margins: np.ndarray | float = 0.0) -> np.ndarray:
+        """The squared distance from each query to the nearest end of its leaf, which is ``margins`` past its cuts.
+
+        No point outside the leaf is nearer.
+        """
         everyone, least = np.arange(queries.shape[1]), np.full(queries.shape[1], np.inf)
-        node = np.ones_like(everyone)
+        node, margins = np.ones_like(everyone), np.broadcast_to(margins, len(self.axis))
         for _ in range(len(self.axis).bit_length() - 1):
-            offset = queries[self.axis[node], everyone] - self.value[node]
-            node, least = 2 * node + (offset >= 0), np.minimum(least, np.square(offset))
+            place, cut = queries[self.axis[node], everyone], self.value[node]
+            end = np.where(place >= cut, cut - margins[node], cut + margins[node])
+            node, least = 2 * node + (place >= cut), np.minimum(least, np.square(place - end))
         return least
 
+    def margins(self, sample: np.ndarray, count: int) -> np.ndarray:
+        """For every cut, the distance that takes in about one layer of the ``count`` points behind ``sample``."""
+        everyone, margins = np.arange(sample.shape[1]), np.zeros(len(self.axis))
+        node = np.ones_like(everyone)
+        for level in range(len(self.axis).bit_length() - 1):
+            offset = sample[self.axis[node], everyone] - self.value[node]
+            gaps = np.abs(offset)[np.lexsort((np.abs(offset), node))]
+            nodes, sizes = np.unique(node, return_counts=True)
+            # A cube of n points has n ** (1 / dimension) layers, two of which touch the cut.
+            touching = np.ceil(2 * sizes / (count / 2**level) ** (1 / len(sample))).astype(np.int64)
+            margins[nodes] = gaps[sizes.cumsum() - sizes + np.minimum(touching, sizes - 1)]
+            node = 2 * node + (offset >= 0)
+        return margins
+
+    def leaves_holding(self, points: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(point, leaf) pairs for leaves that end ``margins`` past their cuts, and so overlap."""
+        point = np.arange(points.shape[1])
+        node = np.ones_like(point)
+        for _ in range(len(self.axis).bit_length() - 1):
+            place, cut = points[self.axis[node], point], self.value[node]
+            own_side = 2 * node + (place >= cut)
+            crosses = np.where(place >= cut, place < cut + margins[node], place > cut - margins[node])
+            point, node = np.concatenate([point, point[crosses]]), np.concatenate([own_side, own_side[crosses] ^ 1])
+        return point, node - len(self.axis)
+
     def leaves_near(self, queries: np.ndarray, node: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(query, leaf) pairs below each query's ``node``, crossing the cuts within its squared ``reach``."""
         leaves, query = len(self.axis), np.arange(len(node))

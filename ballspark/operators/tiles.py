@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import Boxes, PointTree, Splits
 from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.cogroup import TiledRows, TileWork
-from ballspark.operators.partitioning import hash_sample, hash_share, schema_with, skewed_join
+from ballspark.operators.partitioning import group_sizes, hash_sample, hash_share, schema_with, skewed_join
 from ballspark.operators.points import by_location, dimension_of
 
 SAMPLES_PER_TILE = 16
@@ -206,19 +206,37 @@ def _directory(
 def with_nearest_member(points: DataFrame, tiling: Tiling) -> DataFrame:
     """Add to every row the ``nearest_id`` and ``distance`` of ``nearest_members``.
 
-    A row is shuffled once, to its own tile, and takes its answer along from there. Only the rows that are as close
-    to a cut as to that answer are searched further. This needs tiles that are wide, and that a task sees whole.
+    A row is shuffled once, to its own tile, and takes its answer along from there. Tiles overlap by a layer of
+    members, so only the few rows that are as close to the end of the overlap as to that answer are searched further.
+    This needs tiles that are wide, and that a task sees whole.
     """
     is_wide = tiling.count >= len(tiling.fine_splits.axis) * WIDE_TILE ** dimension_of(points)
     if not is_wide or tiling.sizes.max() > tiling.limits.task_rows:
         return _with_answers_by_location(points, tiling)
-    at_home = checkpoint(_answers_at_home(points, tiling))
+    at_home = checkpoint(_answers_at_home(points, tiling.fine_splits, *_overlapping(tiling)))
     settled = at_home.where("_settled").select(*points.columns, "nearest_id", F.sqrt("_squared").alias("distance"))
-    unsettled = at_home.where("NOT _settled").select(*points.columns, "_squared")
+    unsettled = checkpoint(at_home.where("NOT _settled").select(*points.columns, "_squared"))
     searched = _with_answers_by_location(unsettled, tiling, F.min("_squared").alias("squared"))
     return settled.unionByName(searched.drop("_squared"))
 
 
+def _overlapping(tiling: Tiling) -> tuple[TiledRows, np.ndarray | float]:
+    """Sub-tiles that also hold the members just past their cuts, if a task has room for those, and their margins."""
+    splits = tiling.fine_splits
+    margins = splits.margins(to_axes(tiling.sample["coords"]), tiling.count)
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            row, tile = splits.leaves_holding(to_axes(block["coords"]), margins)
+            yield from block.take(row).append_column("tile", pa.array(tile)).to_batches()
+
+    members, count = checkpoint_counted(tiling.locations.mapInArrow(place, tiling.stored.schema))
+    if group_sizes(members, ["tile"]).where(F.col("_rows") > tiling.limits.task_rows).isEmpty():
+        # The sizes leave the overlap out, so that it does not raise the visitors that a task holds at once.
+        return replace(tiling.tiled_rows, rows=members, count=count), margins
+    return tiling.tiled_rows, 0.0
+
+
 def _with_answers_by_location(points: DataFrame, tiling: Tiling, *bound: Column) -> DataFrame:
     """``with_nearest_member`` by one search per location, within the aggregate ``bound`` if there is one."""
     places = by_location(points, F.count("*").alias("_rows"), *bound)
@@ -245,7 +263,8 @@ def nearest_members(queries: DataFrame, tiling: Tiling, count: int, elsewhere: b
         found = _answers_within(located.withColumn("squared", F.lit(math.inf)), tiling, elsewhere, count)
     else:
         answers = ["point_id", "_squared AS squared", "nearest_id", "if(_settled, NULL, coords) AS coords"]
-        at_home = checkpoint(_answers_at_home(located, tiling, elsewhere, count).selectExpr(*answers))
+        at_home = _answers_at_home(located, tiling.fine_splits, tiling.tiled_rows, elsewhere=elsewhere, count=count)
+        at_home = checkpoint(at_home.selectExpr(*answers))
         unsettled = at_home.where("coords IS NOT NULL").drop("nearest_id")
         found = at_home.drop("coords").union(_answers_within(unsettled, tiling, elsewhere))
     best = F.min(F.when(F.col("nearest_id").isNotNull(), F.struct("squared", "nearest_id")))
@@ -265,22 +284,29 @@ def _answers(visitors: pa.Table, members: pa.Table, elsewhere: bool, bound: np.n
     return pa.table({"point_id": visitors["point_id"], "squared": squares, "nearest_id": nearest_ids})
 
 
-def _answers_at_home(rows: DataFrame, tiling: Tiling, elsewhere: bool = False, count: float = math.inf) -> DataFrame:
+def _answers_at_home(
+    rows: DataFrame,
+    fine_splits: Splits,
+    tiled: TiledRows,
+    margins: np.ndarray | float = 0.0,
+    elsewhere: bool = False,
+    count: float = math.inf,
+) -> DataFrame:
     """Add the answer of each row's own sub-tile: ``nearest_id``, ``_squared``, and ``_settled`` if no other can tie."""
-    fine_splits, names = tiling.fine_splits, rows.columns
+    names = rows.columns
     # Further columns travel under names that cannot clash with those of the join.
     aliases = [name if name in ("point_id", "coords") else f"_column{at}" for at, name in enumerate(names)]
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         found = _answers(visitors, members, elsewhere)
-        settled = found["squared"].to_numpy() < fine_splits.clearance(to_axes(visitors["coords"]))
+        settled = found["squared"].to_numpy() < fine_splits.clearance(to_axes(visitors["coords"]), margins)
         columns = [*visitors.select(aliases).columns, found["nearest_id"], found["squared"], settled]
         return pa.table(columns, [*names, "nearest_id", "_squared", "_settled"])
 
     schema = schema_with(rows, names, "nearest_id long, _squared double, _settled boolean")
     # A tile is cheaper to look up twice, for the count and for the shuffle, than the rows are to store with it.
     visits = _with_tile(rows.toDF(*aliases), fine_splits)
-    return tiling.tiled_rows.meet(visits, count, search, schema, True)
+    return tiled.meet(visits, count, search, schema, True)
 
 
 def _answers_within(queries: DataFrame, tiling: Tiling, elsewhere: bool, count: float = math.inf) -> DataFrame:

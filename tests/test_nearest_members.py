@@ -82,6 +82,18 @@ def test_points_are_shuffled_about_once_to_meet_many_sites(spark, tmp_path):
     assert written < 2 * once
 
 
+def test_overlapping_tiles_leave_few_points_to_search_again(spark, visits):
+    coords = "array(double(hash(id, 1)), double(hash(id, 2)), double(hash(id, 3))) AS coords"
+    points = spark.range(50_000).selectExpr("id AS point_id", coords)
+    sites = spark.range(-40_000, 0).selectExpr("id AS site_id", coords)
+    expected = assign_nearest(points, sites, "site_id").toArrow().sort_by("point_id")
+    with limited(spark, broadcast_rows=1000, tile_rows=6000):
+        found = assign_nearest(points, sites, "site_id").toArrow().sort_by("point_id")
+    assert found.to_pydict() == expected.to_pydict()
+    at_home, abroad = visits
+    assert at_home == 50_000 and abroad < at_home / 50
+
+
 @pytest.mark.parametrize("task_rows", [1000, 150, 50], ids=["whole tiles", "sub-tiles", "tiles beyond a task"])
 def test_sites_across_a_cut_are_found_and_win_ties(spark, task_rows):
     sites = {(37 * i) % 576: (float(i % 24), float(i // 24)) for i in range(576)}
@@ -92,6 +104,16 @@ def test_sites_across_a_cut_are_found_and_win_ties(spark, task_rows):
         assert_rows(assigned, brute_force.assigned(points, sites))
 
 
+def test_tiles_that_fill_a_task_do_not_overlap(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MOST_SUB_TILES", 1)
+    points = {i: (i % 41 / 2 - 0.5, i // 41 / 2 - 0.5) for i in range(41 * 41)}
+    with limited(spark, broadcast_rows=8, tile_rows=150):
+        tiling = tiles.Tiling.of(point_table(spark, LATTICE))
+        with limited(spark, task_rows=int(tiling.sizes.max())):
+            assigned = assign_nearest(point_table(spark, points), center_table(spark, LATTICE))
+            assert_rows(assigned, brute_force.assigned(points, LATTICE))
+
+
 @pytest.mark.parametrize("count", [0, 120])
 def test_odd_rows_and_further_columns_come_back_as_with_few_sites(spark, count):
     rows = [
@@ -114,3 +136,15 @@ def test_no_other_leaf_has_a_point_within_the_clearance(points, depth):
     splits = PointTree(axes, depth).splits
     apart = np.not_equal.outer(splits.leaf_of(axes), splits.leaf_of(axes))
     assert (squared_matrix(axes, axes) >= splits.clearance(axes)[:, None])[apart].all()
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-5, 5), st.floats(-1e6, 1e6)), min_size=1, max_size=60), st.integers(0, 4))
+def test_an_overlapping_leaf_holds_every_point_within_the_clearance_once(points, depth):
+    axes = np.array(points, dtype=np.float64).T
+    splits = PointTree(axes[:, ::2], depth).splits
+    margins, held = splits.margins(axes[:, ::2], len(points)), np.zeros((len(points), 1 << depth))
+    np.add.at(held, splits.leaves_holding(axes, margins), 1)
+    outside = held[:, splits.leaf_of(axes)].T == 0
+    assert held.max() == 1 and not outside.diagonal().any()
+    assert (squared_matrix(axes, axes) >= splits.clearance(axes, margins)[:, None])[outside].all()
