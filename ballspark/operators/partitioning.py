@@ -132,11 +132,15 @@ def merge_summaries(partial: DataFrame, condense: Callable[[pa.Table], pa.Table]
 
 
 def drop_nearby_repeats(df: DataFrame) -> DataFrame:
-    """Drop the rows that repeat within a block. Unlike a partial aggregate, this works on streams."""
+    """Drop the rows that repeat within a block. Unlike a partial aggregate, this works on streams.
+
+    Each block comes out sorted, since a shuffle compresses rows better when equal values follow each other.
+    """
+    order = [(name, "ascending") for name in df.columns]
 
     def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            yield from block.group_by(block.column_names, use_threads=False).aggregate([]).to_batches()
+            yield from block.group_by(block.column_names, use_threads=False).aggregate([]).sort_by(order).to_batches()
 
     return df.mapInArrow(distinct, df.schema)
 

@@ -5,6 +5,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from ballspark.operators.cogroup import TiledRows
 from ballspark.operators.groups import pick_per_group, split_large_groups
 from ballspark.operators.partitioning import small_table
 from tests.conftest import TINY_LIMITS, configured
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, with_shuffle_bytes
 
 DRAW = random.Random(1)
 SKEWED = [(row, "hot" if row % 3 == 0 else f"key{row % 20}", float(DRAW.randrange(40))) for row in range(600)]
@@ -201,3 +202,23 @@ def test_row_numbers_follow_all_columns_and_count_repeats(spark, either_route):
         seen[key] += 1
         expected.append((key, value, seen[key]))
     assert_rows(ranking.with_row_number(small_table(spark, rows, "key string, value double"), ["key"]), expected)
+
+
+def test_dropping_nearby_repeats_keeps_every_odd_row_once(spark):
+    days, products = [date(2024, 3, 1), None], ["é", "e\u0301", "a ", "a", "A", "", None]
+    rows = [(day, product, customer) for customer in (2**40, None, -1) for product in products for day in days]
+    for distinct in (rows, []):
+        table = small_table(spark, distinct * 2, "day date, product string, customer long").coalesce(1)
+        assert_rows(partitioning.drop_nearby_repeats(table), distinct)
+
+
+def test_dropping_nearby_repeats_makes_even_distinct_rows_cheaper_to_shuffle(spark, tmp_path):
+    product = "string(hash(int(pow(1000, pmod(hash(id), 1000) / 1000)))) AS product"
+    rows = spark.range(0, 100_000, 1, 2).selectExpr(product, "id * 7919 % 100003 AS customer")
+
+    def shuffled(table):
+        return with_shuffle_bytes(spark, lambda: table.repartition(*table.columns).toArrow(), tmp_path)
+
+    (expected, plain), (found, written) = shuffled(rows), shuffled(partitioning.drop_nearby_repeats(rows))
+    assert found.sort_by("customer").to_pydict() == expected.sort_by("customer").to_pydict()
+    assert written < 0.8 * plain
