Send a tile's sites to each task only once in nearest_sites

Symptom: With too many sites to broadcast, nearest_sites wrote and read 441 MB of shuffle for 10 million points and 300,000 sites.
Evidence: The search stage read 14.3 million rows for 9.9 million points, because a tile's sites were shuffled and indexed again for every lane of 50,000 points, and every row carried four grouping keys.
Fix: Line the lanes up over the tasks by their rows and let those in one task share their sites. Points pass through a block at a time, sorted by one key, and a hot tile is still spread over the tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1024 -> 526 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 3338 -> 1341 s, shuffle 9.44 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.81 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 369 -> 102 MB; with hot keys, at 1 GB of input CPU 916 -> 597 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballspark.checkpoints import checkpoint_counted
-from ballspark.limits import Limits
+from ballspark.kernels.arrays import blocks, groups
+from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators.partitioning import group_over_tasks
 
-# Gets the visitors of a tile and its members, the latter in id order.
-TileWork = Callable[[pa.Table, pa.Table], pa.Table]
+# Gets the visitors of a tile and its members, the latter in id order or as a ``TileIndex`` has prepared them.
+TileWork = Callable[[pa.Table, Any], pa.Table]
+
+# Prepares the members of a tile, in id order, for any number of visitors.
+TileIndex = Callable[[pa.Table], Any]
 
 
 @dataclass(frozen=True)
@@ -32,13 +38,22 @@ class TiledRows:
         return visitors + self.count <= self.limits.small_rows
 
     def meet(
-        self, visits: DataFrame, count: float, work: TileWork, schema: StructType | str, outer: bool = False
+        self,
+        visits: DataFrame,
+        count: float,
+        work: TileWork,
+        schema: StructType | str,
+        outer: bool = False,
+        index: TileIndex | None = None,
     ) -> DataFrame:
         """Run ``work`` on each ``tile`` of up to ``count`` visits; on those without members only if ``outer``.
 
         A tile with too many visitors is repeated in several lanes, each with a share of them, and
         one with too many members is cut into parts, each of which sees every visitor of its lane.
         The visits are read twice for that, so store them if they are costly to compute.
+
+        Work that treats each visitor on its own can name an ``index``. Unless a tile has to be cut, the lanes
+        in one task then share their members, which are shuffled and indexed once for all of them.
         """
         if self.has_room_for(count):
             visitors, members = (group_over_tasks(side, ["tile"], "tile") for side in (visits, self.rows))
@@ -46,18 +61,55 @@ class TiledRows:
             layout, listed = checkpoint_counted(self._layout(visits))
             # If the layout lists all visited tiles, the members of the others are not even shuffled.
             how = "inner" if listed < self.limits.max_tiles else "left"
+            if index and layout.where("parts > 1").isEmpty():
+                return self._meet_in_shared_lanes(visits, _in_equal_shares(layout), how, work, schema, outer, index)
+            layout = layout.drop("rows")
             visitors = _lay_out(visits.join(F.broadcast(layout), "tile", how), hashed="lane", repeated="part")
             members = _lay_out(self.rows.join(F.broadcast(layout), "tile", how), hashed="part", repeated="lane")
 
         def work_if_visited(left: pa.Table, right: pa.Table) -> pa.Table:
             if left.num_rows and (outer or right.num_rows):
-                return work(left, right.sort_by("point_id"))
+                ordered = right.sort_by("point_id")
+                return work(left, index(ordered) if index else ordered)
             return pa.table({})
 
         return visitors.cogroup(members).applyInArrow(work_if_visited, schema)
 
+    def _meet_in_shared_lanes(
+        self,
+        visits: DataFrame,
+        shares: DataFrame,
+        how: str,
+        work: TileWork,
+        schema: StructType | str,
+        outer: bool,
+        index: TileIndex,
+    ) -> DataFrame:
+        """Give a task the members of a tile and then its visitors, a block at a time, both without their ``tile``."""
+        visitor_names, member_names = visits.drop("tile").columns, self.rows.drop("tile").columns
+        # Both sides travel as one table, in which they share only the columns that have the same type.
+        members = self.rows.withColumnsRenamed(
+            {name: f"_member_{name}" for name, kind in self.rows.dtypes if (name, kind) not in visits.dtypes}
+        )
+        member_fields = members.drop("tile").columns
+
+        def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (piece for block in blocks(batches) for piece in groups(block, "_turn"))
+            for _, own in groupby(pieces, lambda piece: piece[0] // 2):
+                held, indexed = [], None
+                for turn, rows in own:
+                    if turn % 2 == 0:
+                        held.append(rows)
+                    elif held or outer:
+                        if indexed is None:
+                            whole = pa.concat_tables(held or [rows.slice(0, 0)]).select(member_fields)
+                            indexed = index(whole.rename_columns(member_names).sort_by("point_id"))
+                        yield from work(rows.select(visitor_names), indexed).to_batches()
+
+        return _in_turns(members, visits, shares, how).mapInArrow(serve, schema)
+
     def _layout(self, visits: DataFrame) -> DataFrame:
-        """The ``lanes`` and ``parts`` of the visited tiles, from exact counts, the most crowded first."""
+        """The ``lanes``, ``parts`` and ``rows`` of the visited tiles, from exact counts, the most crowded first."""
         limits, sizes = self.limits, self.sizes or self.rows.groupBy("tile").agg(F.count("*").alias("size"))
         # A lane should take more visitors than the members that have to be repeated for it.
         lane_rows = f"least(greatest(2 * size, {limits.tile_rows}), {limits.task_rows})"
@@ -66,12 +118,44 @@ class TiledRows:
             .count()
             .join(sizes, "tile", "left")
             .withColumn("size", F.greatest("size", F.lit(1)))
-            .selectExpr("tile", f"ceil(count / {lane_rows}) AS lanes", f"ceil(size / {limits.task_rows}) AS parts")
+            .selectExpr(
+                "tile",
+                f"ceil(count / {lane_rows}) AS lanes",
+                f"ceil(size / {limits.task_rows}) AS parts",
+                "count + size AS rows",
+            )
             .orderBy(F.expr("-lanes * parts"), "tile")
             .limit(limits.max_tiles)
         )
 
 
+def _in_equal_shares(layout: DataFrame) -> DataFrame:
+    """Line the tiles up over the tasks by their rows: where each has its ``first_lane``, and its ``lane_width``."""
+    tiles = layout.toArrow().sort_by("tile")
+    rows, lanes = tiles["rows"].to_numpy(), tiles["lanes"].to_numpy()
+    width = rows * shuffle_partitions(layout) / rows.sum()
+    shares = {"tile": tiles["tile"], "lanes": lanes, "first_lane": width.cumsum() - width, "lane_width": width / lanes}
+    return layout.sparkSession.createDataFrame(pa.table(shares))
+
+
+def _in_turns(members: DataFrame, visits: DataFrame, shares: DataFrame, how: str) -> DataFrame:
+    """Both sides in the tasks of their lanes, by ``_turn``: an even one for a tile's members, the next for visitors."""
+    tasks, tile, lanes = shuffle_partitions(visits), F.col("tile"), F.coalesce("lanes", F.lit(1))
+
+    def task_of(lane: Column) -> Column:
+        return F.coalesce(F.col("first_lane") + lane * F.col("lane_width"), F.pmod(tile, tasks)).cast("int")
+
+    def placed(side: DataFrame, turn: Column, task: Column) -> DataFrame:
+        located = side.join(F.broadcast(shares), "tile", how)
+        return located.select(task.alias("_task"), turn.alias("_turn"), *side.drop("tile").columns)
+
+    every_task = F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), lanes - 1), task_of)))
+    visitors = placed(visits, 2 * tile + 1, task_of(F.pmod(F.xxhash64("point_id"), lanes)))
+    both = visitors.unionByName(placed(members, 2 * tile, every_task), allowMissingColumns=True)
+    # By a single number, Spark sorts without comparing rows.
+    return both.repartitionById(tasks, "_task").drop("_task").sortWithinPartitions("_turn")
+
+
 def _lay_out(side: DataFrame, hashed: str, repeated: str) -> GroupedData:
     """Group one side by tile, lane and part: a row goes to one ``hashed`` and to every ``repeated``."""
     placed = side.selectExpr(

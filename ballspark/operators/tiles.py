@@ -275,12 +275,24 @@ def nearest_members(queries: DataFrame, tiling: Tiling, count: int, elsewhere: b
     )
 
 
-def _answers(visitors: pa.Table, members: pa.Table, elsewhere: bool, bound: np.ndarray | float = np.inf) -> pa.Table:
+@dataclass(frozen=True)
+class _Members:
+    """The ids of a tile's members and, if there are any, the tree to search them."""
+
+    ids: np.ndarray
+    tree: PointTree | None
+
+    @classmethod
+    def of(cls, members: pa.Table) -> _Members:
+        return cls(members["point_id"].to_numpy(), PointTree(to_axes(members["coords"])) if members.num_rows else None)
+
+
+def _answers(visitors: pa.Table, members: _Members, elsewhere: bool, bound: np.ndarray | float = np.inf) -> pa.Table:
     """The ``ANSWER_FIELDS`` of every visitor; infinity and null if no member is within the squared ``bound``."""
     squares, nearest_ids = np.full(visitors.num_rows, np.inf), pa.nulls(visitors.num_rows, pa.int64())
-    if members.num_rows:
-        position, squares = PointTree(to_axes(members["coords"])).nearest(to_axes(visitors["coords"]), elsewhere, bound)
-        nearest_ids = pa.array(members["point_id"].to_numpy()[position], mask=position < 0)
+    if members.tree:
+        position, squares = members.tree.nearest(to_axes(visitors["coords"]), elsewhere, bound)
+        nearest_ids = pa.array(members.ids[position], mask=position < 0)
     return pa.table({"point_id": visitors["point_id"], "squared": squares, "nearest_id": nearest_ids})
 
 
@@ -297,7 +309,7 @@ def _answers_at_home(
     # Further columns travel under names that cannot clash with those of the join.
     aliases = [name if name in ("point_id", "coords") else f"_column{at}" for at, name in enumerate(names)]
 
-    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+    def search(visitors: pa.Table, members: _Members) -> pa.Table:
         found = _answers(visitors, members, elsewhere)
         settled = found["squared"].to_numpy() < fine_splits.clearance(to_axes(visitors["coords"]), margins)
         columns = [*visitors.select(aliases).columns, found["nearest_id"], found["squared"], settled]
@@ -306,7 +318,7 @@ def _answers_at_home(
     schema = schema_with(rows, names, "nearest_id long, _squared double, _settled boolean")
     # A tile is cheaper to look up twice, for the count and for the shuffle, than the rows are to store with it.
     visits = _with_tile(rows.toDF(*aliases), fine_splits)
-    return tiled.meet(visits, count, search, schema, True)
+    return tiled.meet(visits, count, search, schema, True, _Members.of)
 
 
 def _answers_within(queries: DataFrame, tiling: Tiling, elsewhere: bool, count: float = math.inf) -> DataFrame:
@@ -321,7 +333,7 @@ def _answers_within(queries: DataFrame, tiling: Tiling, elsewhere: bool, count:
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         bound = visitors["reach"].to_numpy()
-        found = _answers(visitors, members, elsewhere, bound)
+        found = _answers(visitors, _Members.of(members), elsewhere, bound)
         # A query with a finite bound is sure to be answered by some other tile.
         return found.filter(found["nearest_id"].is_valid().to_numpy() | np.isinf(bound))
 

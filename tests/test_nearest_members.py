@@ -1,14 +1,18 @@
 """The nearest-member search that starts in a point's own tile, as it does for billions of points."""
 
+from collections import Counter
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ballspark.kernels.boxes import PointTree
 from ballspark.kernels.distances import squared_matrix
+from ballspark.limits import Limits, shuffle_partitions
 from ballspark.operators import tiles
 from ballspark.operators.centers import assign_nearest, with_nearest
 from ballspark.operators.cogroup import TiledRows
@@ -16,7 +20,7 @@ from ballspark.operators.neighborhoods import nearest_neighbors
 from ballspark.operators.partitioning import small_table
 from tests import brute_force
 from tests.conftest import limited
-from tests.helpers import assert_rows, blobs, center_table, point_table, with_shuffle_bytes
+from tests.helpers import assert_rows, blobs, center_table, point_table, rows_of, with_shuffle_bytes
 
 # Every point has up to four neighbors at the same distance, and cuts run through whole rows of points.
 LATTICE = {(37 * i) % 400: (float(i % 20), float(i // 20)) for i in range(400)}
@@ -82,6 +86,40 @@ def test_points_are_shuffled_about_once_to_meet_many_sites(spark, tmp_path):
     assert written < 2 * once
 
 
+def test_the_sites_of_a_crowded_tile_are_not_shuffled_again_for_every_lane(spark, tmp_path):
+    coords = "array(double(hash(id, 1)), double(hash(id, 2))) AS coords"
+    points = spark.range(200_000).selectExpr("id AS point_id", coords)
+    sites = spark.range(-4000, 0).selectExpr("id AS site_id", coords)
+
+    def assigned():
+        return assign_nearest(points, sites, "site_id").toArrow().sort_by("point_id")
+
+    expected = assigned()
+    _, once = with_shuffle_bytes(spark, lambda: points.repartition("point_id").toArrow(), tmp_path)
+    with limited(spark, broadcast_rows=1000, tile_rows=1200):
+        found, written = with_shuffle_bytes(spark, assigned, tmp_path)
+    assert found.to_pydict() == expected.to_pydict()
+    assert written < 1.35 * once
+
+
+@pytest.mark.parametrize("outer", [False, True])
+@pytest.mark.parametrize("max_tiles", [2, 100], ids=["crowded tiles listed", "all tiles listed"])
+def test_lanes_that_share_members_spread_a_hot_tile_evenly(spark, max_tiles, outer):
+    members = spark.range(40).selectExpr("39 - id AS point_id", "id % 4 AS tile")
+    visitors = spark.range(6000).selectExpr("int(id) AS point_id", "if(id < 500, id % 5, 1) AS tile")
+
+    def work(own, ids):
+        return pa.table({"point_id": own["point_id"], "seen": pa.array([ids] * own.num_rows, pa.list_(pa.int64()))})
+
+    tiled = TiledRows(members, 40, Limits(task_rows=100, tile_rows=50, max_tiles=max_tiles))
+    met = tiled.meet(visitors, 6000, work, "point_id int, seen array<long>", outer, lambda own: own[0].to_pylist())
+    found = rows_of(met.select("*", F.spark_partition_id()))
+    expected = [(i, [j for j in range(40) if (39 - j) % 4 == tile]) for i, tile in rows_of(visitors)]
+    assert_rows([row[:2] for row in found], [row for row in expected if outer or row[1]])
+    shares = Counter(task for _, _, task in found)
+    assert max(shares.values()) < 1.2 * len(found) / shuffle_partitions(visitors)
+
+
 def test_overlapping_tiles_leave_few_points_to_search_again(spark, visits):
     coords = "array(double(hash(id, 1)), double(hash(id, 2)), double(hash(id, 3))) AS coords"
     points = spark.range(50_000).selectExpr("id AS point_id", coords)

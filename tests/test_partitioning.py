@@ -222,3 +222,16 @@ def test_dropping_nearby_repeats_makes_even_distinct_rows_cheaper_to_shuffle(spa
     (expected, plain), (found, written) = shuffled(rows), shuffled(partitioning.drop_nearby_repeats(rows))
     assert found.sort_by("customer").to_pydict() == expected.sort_by("customer").to_pydict()
     assert written < 0.8 * plain
+
+
+@pytest.mark.parametrize("task_rows", [10_000, 100, 10], ids=["small tables", "shared lanes", "tiles in parts"])
+def test_work_gets_the_index_of_the_members_on_every_route(spark, task_rows):
+    def side(count):
+        return spark.range(count).selectExpr("id AS point_id", "id % 2 AS tile")
+
+    def pairs(visitors, ids):
+        return pa.table({"pairs": [visitors.num_rows * sum(ids)]})
+
+    members = TiledRows(side(60), 60, Limits(task_rows=task_rows, tile_rows=20))
+    met = members.meet(side(300), 300, pairs, "pairs long", index=lambda own: own["point_id"].to_pylist())
+    assert sum(row.pairs for row in met.collect()) == 150 * sum(range(60))
