Look up a point's tile inside the Spark plan in nearest_sites

Symptom: nearest_sites took 112 CPU seconds for 10 million points and 300,000 sites, against 6 s for a tenth of both.
Evidence: Every point went to Python and back twice only to learn its tile; the counting and routing scans took 34 of 117 task seconds.
Fix: Follow the cuts with built-in column expressions, for up to 16,384 tiles. More cuts would bloat the plan and still go to Python. A point without coordinates still fails the job.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1024 -> 526 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 3338 -> 1341 s, shuffle 9.44 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.81 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 369 -> 102 MB; with hot keys, at 1 GB of input CPU 916 -> 597 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballspark.checkpoints import checkpoint, checkpoint_counted
-from ballspark.functions.columns import evaluated_once
+from ballspark.functions.columns import array_literal, evaluated_once
 from ballspark.kernels.arrays import blocks, to_axes
 from ballspark.kernels.boxes import Boxes, PointTree, Splits
 from ballspark.limits import Limits, shuffle_partitions
@@ -39,6 +39,8 @@ MOST_SUB_TILES = 32
 DENSE_SAMPLES = 128
 # With fewer members along each axis of a sub-tile, most points are about as close to a cut as to a member.
 WIDE_TILE = 8
+# The cuts of up to this many tiles are constants of the plan. More would bloat it, and go to Python instead.
+PLANNED_TILES = 16_384
 
 ANSWER_FIELDS = "point_id long, squared double, nearest_id long"
 
@@ -163,6 +165,16 @@ def _in_whole_tiles(stored: DataFrame, splits: Splits, fine_splits: Splits) -> D
 
 
 def _with_tile(points: DataFrame, splits: Splits) -> DataFrame:
+    if len(splits.axis) <= PLANNED_TILES:
+        tile, points = F.col("tile"), points.withColumn("tile", F.lit(0))
+        for level in range(len(splits.axis).bit_length() - 1):
+            nodes = slice(1 << level, 2 << level)
+            axis = F.get(array_literal(splits.axis[nodes].tolist(), "int"), tile)
+            cut = F.get(array_literal(splits.value[nodes].tolist(), "double"), tile)
+            points = points.withColumn("tile", 2 * tile + (F.get("coords", axis) >= cut).cast("int"))
+        found = F.coalesce(tile.cast("long"), F.raise_error("a point lacks a coordinate"))
+        return points.withColumn("tile", evaluated_once(found))
+
     @F.arrow_udf("long")
     def tile_of(coords: pa.Array) -> pa.Array:
         return pa.array(splits.leaf_of(to_axes(coords)))

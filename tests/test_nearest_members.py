@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ballspark.kernels.boxes import PointTree
@@ -120,6 +121,25 @@ def test_lanes_that_share_members_spread_a_hot_tile_evenly(spark, max_tiles, out
     assert max(shares.values()) < 1.2 * len(found) / shuffle_partitions(visitors)
 
 
+@pytest.mark.parametrize(("depth", "in_python"), [(0, False), (5, False), (14, False), (15, True)])
+def test_tiles_are_looked_up_without_python_unless_the_cuts_are_very_many(spark, capsys, depth, in_python):
+    odd = [(-0.0, 0.0), (0.1 + 0.2, 0.3), (0.3, 5e-324), (-1e150, 1e150)]
+    points = LATTICE | dict(enumerate(odd * 3, 1000))
+    axes = np.array(list(points.values())).T
+    splits = PointTree(axes, depth).splits
+    tiled = tiles._with_tile(point_table(spark, points), splits).where("tile IS NOT NULL")
+    assert_rows(tiled.drop("coords"), zip(points, splits.leaf_of(axes).tolist(), strict=True))
+    tiled.explain()
+    assert ("Python" in capsys.readouterr().out) == in_python
+
+
+@pytest.mark.parametrize("coords", [None, [], [None, None]])
+def test_a_point_without_coordinates_fails_the_job_instead_of_getting_lost(spark, coords):
+    splits = PointTree(np.array(list(LATTICE.values())).T, 3).splits
+    with pytest.raises(PySparkException):
+        tiles._with_tile(point_table(spark, LATTICE | {1000: coords}), splits).collect()
+
+
 def test_overlapping_tiles_leave_few_points_to_search_again(spark, visits):
     coords = "array(double(hash(id, 1)), double(hash(id, 2)), double(hash(id, 3))) AS coords"
     points = spark.range(50_000).selectExpr("id AS point_id", coords)
